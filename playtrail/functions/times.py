@@ -33,7 +33,9 @@ def parse_wall(text: Column) -> Column:
 
 def wall_text(wall: Column) -> Column:
     """A wall time of whole seconds as padded day-first text."""
-    return F.regexp_replace(wall.cast("string"), r"\A(.+)-(\d\d)-(\d\d) ", "$3/$2/$1 - ")
+    iso = wall.cast("string")
+    year, month, day, clock = iso.substr(1, 4), iso.substr(6, 2), iso.substr(9, 2), iso.substr(12, 8)
+    return F.concat_ws(" - ", F.concat_ws("/", day, month, year), clock)
 
 
 def wall_seconds(wall: Column) -> Column:
@@ -76,11 +78,6 @@ def weekday_name(day: Column) -> Column:
     return F.get(F.lit(list(WEEKDAYS)), F.weekday(day))
 
 
-def weekday_number(name: Column) -> Column:
-    """A weekday name's place in the week, from 1 for Monday."""
-    return F.array_position(F.lit(list(WEEKDAYS)), name)
-
-
 def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))

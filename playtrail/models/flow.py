@@ -4,10 +4,15 @@ All take the result of ``artist_moves``. The graph stays distributed: a pass is
 with the artists' current values and an aggregation, and only a few sums are collected per pass.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.session import materialize
+from playtrail.operators.joins import skew_join
+from playtrail.session import cached_by, materialize
 
 _STEPS_PER_CHECK = 5
 # If all artists changed scene at once, neighbours would swap scenes forever.
@@ -25,32 +30,30 @@ def artist_influence(moves: DataFrame, damping: float = 0.85, tolerance: float =
     """
     moves = materialize(moves)
     ends = moves.selectExpr("stack(2, target, moves, 0L, source, 0L, moves) AS (artist, moves_in, moves_out)")
-    artists = ends.groupBy("artist").agg(*(F.sum(name).alias(name) for name in ("moves_in", "moves_out")))
+    artists = materialize(ends.groupBy("artist").agg(*(F.sum(name).alias(name) for name in ("moves_in", "moves_out"))))
+    count, all_moves = artists.agg(F.count("*"), F.sum("moves_in")).first()
+    if not count:
+        return artists.withColumn("score", F.lit(0.0))
+
     # A weightless loop keeps an artist without inflow in the table and shows its previous mass.
-    edges = materialize(
+    shares = (
         moves.join(artists.withColumnRenamed("artist", "source"), "source")
         .selectExpr("source AS artist", "target", "moves / moves_out AS share", "false AS is_dead_end")
         .union(artists.selectExpr("artist", "artist", "0D", "moves_out = 0"))
     )
-    step = [
-        F.expr(f"1 + {damping}D * sum(share * mass) AS mass"),
-        F.expr("max(if(artist = target, mass, NULL)) AS previous"),
-        F.expr("bool_or(is_dead_end) AS is_dead_end"),
-    ]
-
-    masses = edges.where("artist = target").select("artist", F.lit(1 / (1 - damping)).alias("mass"))
-    while True:
-        for _ in range(_STEPS_PER_CHECK):
-            flows = edges.join(masses.select("artist", "mass"), "artist")
-            masses = flows.groupBy("target").agg(*step).withColumnRenamed("target", "artist")
-        masses = materialize(masses)
-        count, total, stuck, change = masses.selectExpr(
-            "count(*)", "sum(mass)", "sum(if(is_dead_end, mass, 0))", "max(abs(mass - previous))"
-        ).first()
-        if not count or change <= tolerance / 2:
-            return artists.join(masses.select("artist", (F.col("mass") / (total or 1.0)).alias("score")), "artist")
-        # Scaling to the total that the fixed point must have removes the slowest part of the error.
-        masses = masses.withColumn("mass", F.col("mass") * (count / ((1 - damping) * total + damping * stuck)))
+    masses = artists.withColumn("mass", 1 + F.col("moves_in") * (count / all_moves * damping / (1 - damping)))
+    with cached_by(shares, "artist") as edges:
+        while True:
+            for _ in range(_STEPS_PER_CHECK):
+                masses = _pass_on(edges, masses, damping)
+            masses = materialize(masses)
+            total, stuck, change = masses.selectExpr(
+                "sum(mass)", "sum(if(is_dead_end, mass, 0))", "max(abs(mass - previous))"
+            ).first()
+            if change <= tolerance / 2:
+                return artists.join(masses.select("artist", (F.col("mass") / total).alias("score")), "artist")
+            # Scaling to the total that the fixed point must have removes the slowest part of the error.
+            masses = masses.withColumn("mass", F.col("mass") * (count / ((1 - damping) * total + damping * stuck)))
 
 
 def artist_scenes(moves: DataFrame, min_gain: float = 0.005, max_passes: int = 40) -> DataFrame:
@@ -59,22 +62,22 @@ def artist_scenes(moves: DataFrame, min_gain: float = 0.005, max_passes: int = 4
     Every artist starts alone. In each pass, most artists join the neighbouring scene that raises
     modularity most, until a pass has gained less than ``min_gain``. The best division is returned.
     """
-    edges, artists, volume = _undirected(moves)
-    scenes = best = artists.withColumn("label", F.col("artist"))
-    best_modularity = float("-inf")
-    for turn in range(max_passes if volume else 0):
-        choices = materialize(_scene_choices(edges, scenes, volume))
-        modularity = choices.agg(F.sum("surplus")).first()[0] / volume
-        gain = modularity - best_modularity
-        if gain > 0:
-            best, best_modularity = choices, modularity
-        # The first passes only pair up artists, and may gain little although much is left to gain.
-        if gain < min_gain and turn > 3:
-            break
-        is_moving = F.pmod(F.xxhash64("artist", F.lit(turn)), F.lit(100)) < _MOVING_PERCENT
-        scenes = choices.withColumn("label", F.when(is_moving, F.col("choice")).otherwise(F.col("label")))
+    with _undirected(moves) as (edges, artists, volume):
+        scenes = best = artists.withColumn("label", F.col("artist"))
+        best_modularity = float("-inf")
+        for turn in range(max_passes if volume else 0):
+            choices = materialize(_scene_choices(edges, scenes, volume))
+            modularity = choices.agg(F.sum("surplus")).first()[0] / volume
+            gain = modularity - best_modularity
+            if gain > 0:
+                best, best_modularity = choices, modularity
+            # The first passes only pair up artists, and may gain little although much is left to gain.
+            if gain < min_gain and turn > 3:
+                break
+            is_moving = F.pmod(F.xxhash64("artist", F.lit(str(turn))), F.lit(100)) < _MOVING_PERCENT
+            scenes = choices.withColumn("label", F.when(is_moving, F.col("choice")).otherwise(F.col("label")))
     names = best.groupBy("label").agg(F.min("artist").alias("scene"), F.count("*").alias("scene_size"))
-    return best.join(names, "label").select("artist", "moves", "scene", "scene_size")
+    return skew_join(best, names, "label").select("artist", "moves", "scene", "scene_size")
 
 
 def artist_vectors(moves: DataFrame, dimensions: int = 32, passes: int = 5) -> DataFrame:
@@ -83,37 +86,52 @@ def artist_vectors(moves: DataFrame, dimensions: int = 32, passes: int = 5) -> D
     Vectors start out random. Each pass averages them over the moves and takes out the overall mean,
     a power iteration that keeps what sets regions of the graph apart and lets the rest fade.
     """
-    edges, artists, volume = _undirected(moves)
-    loops = artists.select("artist", "artist", F.col("moves") * _INERTIA)
-    pulls = edges.union(loops).toDF("artist", "neighbour", "weight")
-    axes = range(dimensions)
-
-    def array_of(element: str) -> str:
-        return f"array({', '.join(element.format(axis=axis) for axis in axes)})"
-
-    vectors = _normalized(artists.withColumn("raw", F.expr(array_of("xxhash64(artist, {axis}) / 1e19"))))
-    for _ in range(passes if volume else 0):
-        centre = vectors.selectExpr(array_of("sum(moves * embedding[{axis}]) / sum(moves)")).first()[0]
-        # Taking out slightly less than the whole mean keeps vectors that equal it from vanishing.
-        shift = f"array({', '.join(f'{0.999 * value!r}D' for value in centre)})"
-        averaged = (
-            pulls.join(vectors.selectExpr("artist AS neighbour", "moves", "embedding"), "neighbour")
-            .groupBy("artist")
-            .agg(
-                F.expr("max(if(artist = neighbour, moves, NULL)) AS moves"),
-                F.expr(array_of("sum(weight * embedding[{axis}]) / sum(weight)")).alias("raw"),
+
+    def array_of(element: str) -> Column:
+        return F.expr(f"array({', '.join(element.format(axis=axis) for axis in range(dimensions))})")
+
+    with _undirected(moves) as (edges, artists, volume):
+        vectors = _normalized(artists.withColumn("raw", array_of("xxhash64(artist, {axis}) / 1e19")))
+        for _ in range(passes if volume else 0):
+            mean = vectors.select(array_of("sum(moves * embedding[{axis}]) / sum(moves)")).first()[0]
+            # Taking out slightly less than the whole mean keeps vectors that equal it from vanishing.
+            centred = F.zip_with("raw", F.lit(0.999 * np.array(mean)), lambda value, shift: value - shift)
+            averaged = (
+                edges.join(vectors.withColumnRenamed("artist", "neighbour"), "neighbour")
+                .select("artist", "weight", "embedding", F.lit(None).alias("moves"))
+                .union(vectors.select("artist", F.col("moves") * _INERTIA, "embedding", "moves"))
+                .groupBy("artist")
+                .agg(
+                    F.max("moves").alias("moves"),
+                    array_of("sum(weight * embedding[{axis}]) / sum(weight)").alias("raw"),
+                )
             )
-        )
-        vectors = materialize(_normalized(averaged.withColumn("raw", F.expr(f"zip_with(raw, {shift}, (x, c) -> x - c)"))))
+            vectors = materialize(_normalized(averaged.withColumn("raw", centred)))
     return vectors
 
 
-def _undirected(moves: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+def _pass_on(edges: DataFrame, masses: DataFrame, damping: float) -> DataFrame:
+    """One step of the PageRank iteration."""
+    return (
+        edges.join(masses.select("artist", "mass"), "artist")
+        .groupBy("target")
+        .agg(
+            F.expr(f"1 + {damping}D * sum(share * mass) AS mass"),
+            F.expr("max(if(artist = target, mass, NULL)) AS previous"),
+            F.expr("bool_or(is_dead_end) AS is_dead_end"),
+        )
+        .withColumnRenamed("target", "artist")
+    )
+
+
+@contextmanager
+def _undirected(moves: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, int]]:
     """The edges in both directions, each artist's moves to or from it, and the sum of those."""
-    both_ways = moves.selectExpr("stack(2, source, target, target, source) AS (artist, neighbour)", "moves")
-    edges = materialize(both_ways.groupBy("artist", "neighbour").agg(F.sum("moves").alias("weight")))
-    artists = materialize(edges.groupBy("artist").agg(F.sum("weight").alias("moves")))
-    return edges, artists, artists.agg(F.sum("moves")).first()[0] or 0
+    ends = "stack(2, source, target, target, source) AS (artist, neighbour)"
+    both_ways = materialize(moves).selectExpr(ends, "moves").groupBy("artist", "neighbour")
+    with cached_by(both_ways.agg(F.sum("moves").alias("weight")), "neighbour") as edges:
+        artists = materialize(edges.groupBy(F.col("neighbour").alias("artist")).agg(F.sum("weight").alias("moves")))
+        yield edges, artists, artists.agg(F.sum("moves")).first()[0] or 0
 
 
 def _scene_choices(edges: DataFrame, scenes: DataFrame, volume: int) -> DataFrame:

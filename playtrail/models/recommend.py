@@ -13,15 +13,16 @@ from playtrail.defaults import CHART_SIZE
 from playtrail.functions.names import lead_artist
 from playtrail.operators.charts import artist_plays
 from playtrail.operators.groups import stack
+from playtrail.operators.joins import lookup
 from playtrail.operators.ranking import number_rows, top_k
 from playtrail.operators.sequences import slice_by_time, with_previous
 from playtrail.schemas import LISTENER, SONG, TIME_ORDER
-from playtrail.session import materialize
+from playtrail.session import concurrently, materialize
 
 _POINTS = 1_000_000_000
 # What the next song is drawn from, and how much each source counts: the songs that followed the
 # last song, those that followed its lead artist, and the listener's own favourites.
-_NEXT_SONG_WEIGHTS = {"after_song": 0.55, "after_artist": 0.3, "listener_id": 0.15}
+_NEXT_SONG_WEIGHTS = {"after_song": 0.55, "after_artist": 0.3, "own": 0.15}
 
 
 def recommend_artists(plays: DataFrame, cutoff: date, n: int = CHART_SIZE, neighbours: int = 30) -> DataFrame:
@@ -65,25 +66,31 @@ def next_songs(plays: DataFrame, n: int = CHART_SIZE, neighbours: int = 20) -> D
     Three distributions are mixed, each modelled by its ``neighbours`` likeliest songs. The most
     played songs fill any places left.
     """
-    keyed = plays.withColumn("pick", F.xxhash64(*SONG))
-    songs = materialize(keyed.groupBy("pick", *SONG).count())
-    lead = F.xxhash64(lead_artist(F.col("artists")))
-    steps = materialize(
-        keyed.select("listener_id", *TIME_ORDER, "pick", lead.alias("lead"))
-    ).withColumn("context", F.struct(F.col("pick").alias("after_song"), F.col("lead").alias("after_artist")))
-
-    sources = list(_NEXT_SONG_WEIGHTS)
+    keyed = plays.withColumns({"pick": F.xxhash64(*SONG), "lead": F.xxhash64(lead_artist(F.col("artists")))})
+    songs, steps = concurrently(
+        plays.sparkSession,
+        lambda: materialize(keyed.groupBy("pick", *SONG).count()),
+        lambda: materialize(keyed.select("listener_id", *TIME_ORDER, "pick", "lead")),
+    )
+    steps = steps.withColumn("context", F.expr("struct(pick AS after_song, lead AS after_artist, listener_id AS own)"))
+
+    def by_source(rows: DataFrame, keep: str, context: str) -> DataFrame:
+        return rows.select(keep, f"{context}.*").unpivot(keep, list(_NEXT_SONG_WEIGHTS), "source", "given").dropna()
+
     examples = with_previous(slice_by_time(steps), LISTENER, TIME_ORDER, "context", "before")
-    observed = examples.select("pick", "listener_id", "before.*").unpivot("pick", sources, "source", "given").dropna()
-    model = _likeliest(observed, ["source", "given"], neighbours)
-    last = steps.groupBy("listener_id").agg(F.max_by("context", F.struct(*TIME_ORDER)).alias("context"))
-    asked = last.selectExpr("listener_id AS asker", "listener_id", "context.*").unpivot("asker", sources, "source", "given")
+    model = _likeliest(by_source(examples, "pick", "before"), ["source", "given"], neighbours)
+    last = materialize(steps.groupBy("listener_id").agg(F.max_by("context", F.struct(*TIME_ORDER)).alias("context")))
 
     weight = F.create_map(*(F.lit(part) for entry in _NEXT_SONG_WEIGHTS.items() for part in entry))[F.col("source")]
-    votes = asked.join(model, ["source", "given"]).select("asker", "pick", _points(weight * F.col("chance")))
-    most_played = [song.pick for song in songs.orderBy(F.desc("count"), *SONG).take(n)]
-    fillers = last.select("listener_id", F.explode(F.lit(most_played).cast("array<bigint>")).alias("pick"), _points(F.lit(0)))
-    scored = fillers.union(votes).groupBy("listener_id", "pick").agg(F.sum("points").alias("points")).join(songs, "pick")
+    votes = by_source(last, "listener_id", "context").join(model, ["source", "given"])
+    most_played = F.lit([song.pick for song in songs.orderBy(F.desc("count"), *SONG).take(n)]).cast("array<bigint>")
+    scored = (
+        votes.select("listener_id", "pick", _points(weight * F.col("chance")))
+        .union(last.select("listener_id", F.explode(most_played), _points(F.lit(0))))
+        .groupBy("listener_id", "pick")
+        .agg(F.sum("points").alias("points"))
+        .join(songs, "pick")
+    )
     picks = top_k(scored, LISTENER, [F.desc("points"), F.desc("count"), *SONG], n, rank="pick_rank")
     return picks.select("listener_id", "pick_rank", *SONG)
 
@@ -91,7 +98,7 @@ def next_songs(plays: DataFrame, n: int = CHART_SIZE, neighbours: int = 20) -> D
 def predict_next_song(plays: DataFrame, n: int = CHART_SIZE) -> DataFrame:
     """Hold out each listener's last play, predict it from all other plays, and mark the hits."""
     lasts = materialize(plays.groupBy("listener_id").agg(F.max(F.struct(*TIME_ORDER, *SONG)).alias("last")))
-    earlier = plays.join(lasts.select("last.play_id"), "play_id", "left_anti")
+    earlier = lookup(plays, lasts.select("last.play_id"), "play_id", "left_anti")
     is_hit = (F.col("song_name") == F.col("last.song_name")) & (F.col("artists") == F.col("last.artists"))
     return next_songs(earlier, n).join(lasts, "listener_id").withColumn("is_hit", is_hit).drop("last")
 
@@ -101,7 +108,7 @@ def _likeliest(observed: DataFrame, given: list[str], k: int) -> DataFrame:
 
     One is added to each context's total, so that a context seen once or twice counts for less.
     """
-    counts = observed.groupBy(*given, "pick").count()
+    counts = materialize(observed.groupBy(*given, "pick").count())
     totals = counts.groupBy(*given).agg(F.sum("count").alias("total"))
     likeliest = top_k(counts, given, [F.desc("count"), "pick"], k).join(totals, given)
     return likeliest.select(*given, "pick", (F.col("count") / (F.col("total") + 1)).alias("chance"))

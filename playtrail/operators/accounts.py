@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.components import connected_components
+from playtrail.operators.joins import lookup, skew_join
 from playtrail.operators.ranking import top_k
 from playtrail.schemas import LISTENER, SONG
 from playtrail.session import materialize
@@ -21,24 +22,30 @@ def linked_listeners(plays: DataFrame, min_events: int = 10) -> DataFrame:
     shared = materialize(_possibly_shared(heard))
 
     lowest = shared.groupBy("event").agg(F.min("listener_id").alias("partner"))
-    accounts = connected_components(_links(shared.join(lowest, "event"), min_events)).toDF("listener_id", "account_id")
+    accounts = _accounts(_links(skew_join(shared, lowest, "event"), min_events))
     unsettled = materialize(_unsettled(shared, accounts, min_events))
     if not unsettled.isEmpty():
-        links = accounts.union(_links_across_accounts(unsettled, min_events))
-        accounts = connected_components(links).toDF(*accounts.columns)
+        accounts = _accounts(accounts.union(_links_across_accounts(unsettled, min_events)))
 
     sizes = accounts.groupBy("account_id").agg(F.count("*").alias("account_size"))
-    events = heard.join(accounts, "listener_id").groupBy("account_id").agg(F.count_distinct("event").alias("account_events"))
-    return accounts.join(sizes.join(events, "account_id"), "account_id").select(
-        "listener_id", "account_id", "account_size", "account_events"
+    events = (
+        lookup(heard, accounts, "listener_id")
+        .groupBy("account_id")
+        .agg(F.count_distinct("event").alias("account_events"))
     )
+    described = skew_join(accounts, sizes.join(events, "account_id"), "account_id")
+    return described.select("listener_id", "account_id", "account_size", "account_events")
+
+
+def _accounts(links: DataFrame) -> DataFrame:
+    return connected_components(links).toDF("listener_id", "account_id")
 
 
 def _possibly_shared(heard: DataFrame) -> DataFrame:
     """The distinct rows whose event, going by its hash, has more than one listener."""
     hashed = heard.withColumn("hash", F.xxhash64("event"))
     shared = hashed.groupBy("hash").agg((F.min("listener_id") < F.max("listener_id")).alias("shared")).where("shared")
-    return hashed.join(shared, "hash", "left_semi").distinct().drop("hash")
+    return lookup(hashed, materialize(shared), "hash", "left_semi").drop("hash").distinct()
 
 
 def _links(meetings: DataFrame, min_events: int) -> DataFrame:
@@ -47,7 +54,7 @@ def _links(meetings: DataFrame, min_events: int) -> DataFrame:
 
 def _unsettled(shared: DataFrame, accounts: DataFrame, min_events: int) -> DataFrame:
     """The rows of events that span accounts, for the listeners who have enough of those to link."""
-    labelled = shared.join(accounts, "listener_id", "left").withColumn(
+    labelled = skew_join(shared, accounts, "listener_id", "left").withColumn(
         "account_id", F.coalesce("account_id", "listener_id")
     )
     spanning = (
@@ -57,9 +64,9 @@ def _unsettled(shared: DataFrame, accounts: DataFrame, min_events: int) -> DataF
         .agg(F.sum("count").alias("crowd"), F.max(F.struct("count", "account_id")).alias("largest"))
         .where("largest.count < crowd")
     )
-    rows = labelled.join(spanning, "event")
+    rows = skew_join(labelled, spanning, "event")
     eligible = rows.groupBy("listener_id").count().where(F.col("count") >= min_events)
-    return rows.join(eligible, "listener_id", "left_semi")
+    return skew_join(rows, eligible, "listener_id", "left_semi")
 
 
 def _links_across_accounts(unsettled: DataFrame, min_events: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.numbers import or_zero
@@ -28,17 +28,17 @@ def rolling_audience(plays: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> Dat
     last_day = F.max("played_at_date").over(calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     until_next_row = F.datediff(F.lead("played_at_date").over(calendar), "played_at_date")
     reach = F.least(F.greatest("stay", until_next_row) - 1, F.datediff(last_day, "played_at_date"))
-    age = F.col("age")
+
+    def total(name: str, days: Column) -> Column:
+        return or_zero(F.sum(F.when(F.col("age") < days, F.col(name))))
+
     return (
         stays.withColumn("reach", reach)
         .withColumn("age", F.explode(F.sequence(F.lit(0), "reach")))
-        .groupBy(F.date_add("played_at_date", age).alias("calendar_date"))
+        .groupBy(F.date_add("played_at_date", "age").alias("calendar_date"))
         .agg(
-            or_zero(F.sum(F.when(age == 0, F.col("plays")))).alias("plays"),
-            *(
-                or_zero(F.sum(F.when(age < F.least("stay", F.lit(span)), F.col("listeners")))).alias(f"listeners_{span}d")
-                for span in spans
-            ),
+            total("plays", F.lit(1)).alias("plays"),
+            *(total("listeners", F.least("stay", F.lit(span))).alias(f"listeners_{span}d") for span in spans),
         )
     )
 

@@ -9,6 +9,7 @@ from playtrail.functions.names import base_title, fold_name, lead_artist
 from playtrail.operators.charts import artist_plays
 from playtrail.operators.components import connected_components
 from playtrail.operators.groups import list_pairs
+from playtrail.operators.joins import skew_join
 from playtrail.schemas import OVERALL, SONG
 from playtrail.session import materialize
 
@@ -83,7 +84,7 @@ def collaboration_groups(plays: DataFrame) -> DataFrame:
         .agg((F.count_distinct("partner") - 1).alias("partners"))
     )
     sizes = groups.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return artists.join(groups.join(sizes, "group_name"), "artist", "left").select(
+    return artists.join(skew_join(groups, sizes, "group_name"), "artist", "left").select(
         "artist",
         F.coalesce("group_name", "artist").alias("group_name"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -103,7 +104,7 @@ def name_variants(plays: DataFrame) -> DataFrame:
         )
         .where(F.col("spellings") > 1)
     )
-    return spellings.join(groups, "folded").select("artist", "folded", "plays", "group_plays", "main_spelling")
+    return skew_join(spellings, groups, "folded").select("artist", "folded", "plays", "group_plays", "main_spelling")
 
 
 def shared_album_names(plays: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def shared_album_names(plays: DataFrame) -> DataFrame:
         .where(F.col("lead_artists") > 1)
     )
     share = F.col("plays") / F.col("album_plays")
-    return releases.join(shared, "album").select(*releases.columns, "lead_artists", share.alias("album_share"))
+    return skew_join(releases, shared, "album").select(*releases.columns, "lead_artists", share.alias("album_share"))
 
 
 def match_song_versions(plays: DataFrame) -> DataFrame:
@@ -148,7 +149,7 @@ def match_song_versions(plays: DataFrame) -> DataFrame:
     works = versions.groupBy("work").agg(
         F.min(preference).alias("main"), F.count("*").alias("versions"), F.sum("plays").alias("work_plays")
     )
-    return versions.join(works, "work").select(
+    return skew_join(versions, works, "work").select(
         *SONG,
         "plays",
         F.col("main.song_name").alias("main_song_name"),

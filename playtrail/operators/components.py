@@ -8,6 +8,7 @@ edges never grows. A node's neighbours are only ever aggregated, so hubs are saf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.operators.joins import skew_join
 from playtrail.session import materialize
 
 
@@ -30,14 +31,14 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
-    handed = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    handed = skew_join(edges, _lowest_neighbours(edges, "low"), "low", "left")
     return handed.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     attached = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_lowest_neighbours(edges, "high"), "high")
+    joined = skew_join(edges, _lowest_neighbours(edges, "high"), "high")
     return joined.select(attached.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.numbers import or_zero
 from playtrail.functions.payloads import parse_object
 from playtrail.operators.groups import side_by_side
+from playtrail.operators.joins import skew_join
 from playtrail.operators.sequences import slice_by_quantile, with_running_sum
 from playtrail.schemas import LISTENER
 
@@ -13,7 +14,7 @@ from playtrail.schemas import LISTENER
 def with_total(gains: DataFrame, counters: DataFrame, gained: str = "new_plays") -> DataFrame:
     """Add ``total_plays``: the listener's counter, 0 if there is none, plus the ``gained`` column."""
     total = or_zero("play_count") + F.col(gained)
-    return gains.join(counters, "listener_id", "left").select(*gains.columns, total.alias("total_plays"))
+    return skew_join(gains, counters, "listener_id", "left").select(*gains.columns, total.alias("total_plays"))
 
 
 def ledger_entries(polls: DataFrame, counters: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.payloads import is_json_null, parse_string_list
 from playtrail.functions.times import parse_wall, utc_wall, wall_text, weekday_name
 from playtrail.operators.history import stored_keys
+from playtrail.operators.joins import skew_join
 from playtrail.operators.sequences import slice_by_quantile, with_running_sum
 from playtrail.schemas import LISTENER, NAMES, PLAY_KEY
 from playtrail.session import materialize
@@ -34,10 +35,9 @@ def convert_tracks(exports: DataFrame) -> DataFrame:
     """Each distinct exported row with a typed time and artist list; either is null if unreadable."""
     text = F.col("artists")
     artists = F.when(is_json_null(text), F.array()).otherwise(F.array_compact(parse_string_list(text)))
+    local = parse_wall(F.col("played_at")).alias("played_at_local")
     distinct = exports.select(*ROW_KEY, "played_at", *NAMES).distinct()
-    return distinct.select(
-        *ROW_KEY, parse_wall(F.col("played_at")).alias("played_at_local"), "song_name", artists.alias("artists"), "album"
-    )
+    return distinct.select(*ROW_KEY, local, "song_name", artists.alias("artists"), "album")
 
 
 def import_outcomes(exports: DataFrame, history: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def import_outcomes(exports: DataFrame, history: DataFrame) -> DataFrame:
         .when(F.col("row_id") == F.col("first_row_id"), "inserted")
         .otherwise("duplicate")
     )
-    judged = sound.join(new_keys, list(PLAY_KEY), "left").select(*rows.columns, outcome.alias("outcome"))
+    judged = skew_join(sound, new_keys, PLAY_KEY, "left").select(*rows.columns, outcome.alias("outcome"))
     return judged.unionByName(rows.where(fault.isNotNull()).withColumn("outcome", fault))
 
 
@@ -74,7 +74,7 @@ def audit_track_exports(exports: DataFrame) -> DataFrame:
     )
     broken = checked.unpivot(list(ROW_KEY), list(rules), "broken_rule", "is_broken").where("is_broken")
     timed = checked.where(local.isNotNull())
-    repeats = timed.join(_first_rows(timed).where("row_count > 1"), list(PLAY_KEY)).where("row_id > first_row_id")
+    repeats = skew_join(timed, _first_rows(timed).where("row_count > 1"), PLAY_KEY).where("row_id > first_row_id")
     return broken.drop("is_broken").unionByName(repeats.select(*ROW_KEY, F.lit("repeated_key").alias("broken_rule")))
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from playtrail import defaults
 from playtrail.functions.numbers import or_zero
 from playtrail.functions.times import instant_of, local_wall
+from playtrail.operators.joins import lookup, skew_join
 from playtrail.operators.pages import calendar_columns
 from playtrail.operators.ranking import top_k
 from playtrail.operators.sequences import SLICE, slice_by_quantile, within_slice
 from playtrail.operators.settings import with_settings
 from playtrail.schemas import ARRIVAL, CALENDAR, LISTENER, NAMES, PLAY_KEY, TIME_ORDER
+from playtrail.session import materialize
 
 
 def first_arrivals(plays: DataFrame, arrival: Sequence[str] = ARRIVAL, *figures: Column) -> DataFrame:
@@ -106,23 +108,26 @@ def zone_changes(plays: DataFrame, listeners: DataFrame) -> DataFrame:
 
     Where plays come to share a key, the first arrival is ``kept``. An unknown zone moves nothing.
     """
-    new_local = F.coalesce(local_wall(F.col("played_at_utc"), F.col("zone")), "played_at_local")
-    rezoned = with_settings(plays, listeners, "zone").select(
-        "play_id", "listener_id", F.col("played_at_local").alias("old_local"), new_local.alias("new_local")
+    times = plays.select("play_id", "listener_id", F.col("played_at_local").alias("old_local"), "played_at_utc")
+    moved = materialize(
+        with_settings(times, listeners, "zone")
+        .withColumn("new_local", local_wall(F.col("played_at_utc"), F.col("zone")))
+        .where(F.col("new_local") != F.col("old_local"))
+        .drop("played_at_utc", "zone")
     )
+    # Stored keys are unique, so a play that stays can only meet another on a key that one moves to.
+    entered = moved.select("listener_id", F.col("new_local").alias("played_at_local")).distinct()
+    holders = lookup(plays.where(on_dates(local_dates(moved, "new_local"))), entered, PLAY_KEY, "left_semi")
+    staying = holders.join(moved, "play_id", "left_anti").select("play_id", *PLAY_KEY, "played_at_local")
+    rivals = moved.union(staying)
+
     key = ["listener_id", "new_local"]
-    moves = F.col("new_local") != F.col("old_local")
-    entered_keys = (
-        rezoned.groupBy(*key)
-        .agg(F.min("play_id").alias("_holder"), F.bool_or(moves).alias("_entered"))
-        .where("_entered")
-    )
     changes = (
-        rezoned.join(entered_keys, key)
-        .withColumn("kept", F.col("play_id") == F.col("_holder"))
-        .where(moves | ~F.col("kept"))
+        skew_join(rivals, rivals.groupBy(*key).agg(F.min("play_id").alias("first_id")), key)
+        .withColumn("kept", F.col("play_id") == F.col("first_id"))
+        .where("new_local != old_local OR NOT kept")
     )
-    return calendar_columns(changes, "new_local").select(*rezoned.columns, *CALENDAR, "kept")
+    return calendar_columns(changes, "new_local").select(*moved.columns, *CALENDAR, "kept")
 
 
 def apply_zone_changes(plays: DataFrame, changes: DataFrame) -> DataFrame:
@@ -130,7 +135,7 @@ def apply_zone_changes(plays: DataFrame, changes: DataFrame) -> DataFrame:
     corrected = {"played_at_local": "new_local", **{name: name for name in CALENDAR}}
     by_play = changes.select("play_id", F.struct("kept", *corrected.values()).alias("_change"))
     return (
-        plays.join(by_play, "play_id", "left")
+        lookup(plays, by_play, "play_id", "left")
         .where(F.col("_change").isNull() | F.col("_change.kept"))
         .withColumns({name: F.coalesce(f"_change.{source}", name) for name, source in corrected.items()})
         .select(*plays.columns)

@@ -76,7 +76,8 @@ def poll_gaps(pages: DataFrame, listeners: DataFrame, history: DataFrame) -> Dat
         with_settings(ordered, listeners, "page_size")
         .where(F.col("items") >= F.col("page_size"))
         .join(stored, "listener_id", "left")
-        .select("batch_id", "listener_id", F.greatest("stored_until", "polled_until").alias("known_until"), "resumes_at")
+        .withColumn("known_until", F.greatest("stored_until", "polled_until"))
+        .select("batch_id", "listener_id", "known_until", "resumes_at")
         .where(F.col("resumes_at") > F.col("known_until"))
         .withColumn("gap_seconds", seconds_between(F.col("known_until"), F.col("resumes_at")))
     )

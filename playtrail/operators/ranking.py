@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtrail.operators.joins import skew_join
 from playtrail.session import materialize
 
 Order = Sequence[Column | str]
@@ -47,10 +48,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> tup
 def _rank_all(rows: DataFrame, by: Sequence[str], order: Order, rank: str) -> DataFrame:
     numbered, _ = number_rows(rows, [*by, *order], rank, start=1)
     if by:
-        earlier = numbered.groupBy(F.struct(*by).alias("_group")).agg((F.min(rank) - 1).alias("_earlier"))
-        numbered = (
-            numbered.withColumn("_group", F.struct(*by))
-            .join(earlier, "_group")
-            .withColumn(rank, F.col(rank) - F.col("_earlier"))
-        )
+        grouped = numbered.withColumn("_group", F.struct(*by))
+        earlier = grouped.groupBy("_group").agg((F.min(rank) - 1).alias("_earlier"))
+        numbered = skew_join(grouped, earlier, "_group").withColumn(rank, F.col(rank) - F.col("_earlier"))
     return numbered.select(*rows.columns, F.col(rank).cast("int"))

@@ -35,17 +35,16 @@ def slice_with_lookback(plays: DataFrame, seconds: int) -> DataFrame:
     return plays.withColumn(SLICE, F.explode(F.sequence(own, reached))).withColumn("is_lookback", F.col(SLICE) != own)
 
 
-def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[float]:
-    """Ascending values that divide a numeric column into up to ``parts`` ranges of like size."""
-    shares = [part / parts for part in range(1, parts)]
-    return sorted(set(rows.approxQuantile(column, shares, 0.1 / parts))) if shares else []
+def slice_by_quantile(rows: DataFrame, column: str, parts: int | None = None) -> DataFrame:
+    """Cut along an id or time of unknown spread into up to ``parts`` ranges of like size.
 
-
-def slice_by_quantile(rows: DataFrame, column: str) -> DataFrame:
-    """Cut along an id of unknown spread, so that no slice outgrows an average shuffle task."""
-    cuts = quantile_cuts(rows, column, shuffle_width(rows.sparkSession)) or [0.0]
-    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=SLICE)
-    return ranges.transform(rows).withColumn(SLICE, F.col(SLICE).cast("int"))
+    By default no range outgrows an average shuffle task. Finding the cuts reads the column once.
+    """
+    parts = parts or shuffle_width(rows.sparkSession)
+    placed = rows.withColumn("_position", F.col(column).cast("double"))
+    cuts = placed.approxQuantile("_position", [part / parts for part in range(parts)], 0.1 / parts) or [0.0]
+    ranges = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_position", outputCol=SLICE)
+    return ranges.transform(placed).withColumn(SLICE, F.col(SLICE).cast("int")).drop("_position")
 
 
 def within_slice(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -84,42 +83,6 @@ def with_earlier_max(rows: DataFrame, by: Sequence[str], order: Sequence[str], v
     return _with_carry(rows, by, value, F.max).withColumn(name, largest).drop("_carry", SLICE)
 
 
-def with_run_number(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    breaks: Callable[[Column, Column], Column],
-    name: str,
-) -> DataFrame:
-    """Number each group's runs from 1; a run ends where ``breaks(value, next value)`` holds."""
-    inside = within_slice(by, order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = rows.withColumns(
-        {
-            "_breaks": breaks(F.lag(value).over(inside), F.col(value)),
-            "_opens": F.lag(SLICE).over(inside).isNull(),
-            "_closes": F.lead(SLICE).over(inside).isNull(),
-        }
-    ).withColumn("_breaks", F.count_if("_breaks").over(so_far))
-
-    # A slice's first row may start a run; its last row brings the runs that started inside it.
-    across = Window.partitionBy(*by).orderBy(*order)
-    starts_run = F.coalesce(breaks(F.lag(value).over(across), F.col(value)), F.lit(True))
-    first_runs = (
-        local.where("_opens OR _closes")
-        .withColumn("_started", F.when(F.col("_opens"), starts_run.cast("long")).otherwise(F.col("_breaks")))
-        .withColumn("_first_run", F.sum("_started").over(across))
-        .where("_opens")
-        .select(*by, SLICE, "_first_run")
-    )
-    return (
-        local.join(first_runs, [*by, SLICE], "left")
-        .withColumn(name, F.col("_first_run") + F.col("_breaks"))
-        .drop("_breaks", "_opens", "_closes", "_first_run", SLICE)
-    )
-
-
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

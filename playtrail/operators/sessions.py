@@ -5,17 +5,10 @@ from pyspark.sql import functions as F
 
 from playtrail.defaults import SESSION_GAP_SECONDS
 from playtrail.functions.names import lead_artist
-from playtrail.functions.times import pause_exceeds
+from playtrail.functions.times import pause_exceeds, period_number
 from playtrail.operators.charts import SUBJECT, in_chart, mentions
 from playtrail.operators.ranking import top_k
-from playtrail.operators.sequences import (
-    SLICE,
-    slice_by_time,
-    slice_with_lookback,
-    with_previous,
-    with_run_number,
-    within_slice,
-)
+from playtrail.operators.sequences import SLICE, slice_by_time, slice_with_lookback, with_previous, within_slice
 from playtrail.operators.statistics import count_unique
 from playtrail.schemas import LISTENER, SONG, TIME_ORDER
 
@@ -28,16 +21,10 @@ def listening_sessions(plays: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Data
     A shared account may never pause, so a session is not assumed to fit into one task.
     """
     session = ["listener_id", "session_no"]
-    numbered = with_run_number(
-        slice_by_time(plays.select("listener_id", *TIME_ORDER, *SONG)),
-        LISTENER,
-        TIME_ORDER,
-        "played_at_utc",
-        lambda earlier, later: pause_exceeds(earlier, later, gap),
-        "session_no",
-    )
+    gridded = plays.withColumn("cell", period_number(F.col("played_at_utc"), gap))
+    cells = _number_spans(_cell_spans(gridded, "played_at_utc"), gap).select("listener_id", "cell", "session_no")
     return (
-        mentions(numbered, [*session, "played_at_utc"], albums=False)
+        mentions(gridded.join(cells, ["listener_id", "cell"]), [*session, "played_at_utc"], albums=False)
         .groupBy(*session, *SUBJECT)
         .agg(F.min("played_at_utc").alias("first"), F.max("played_at_utc").alias("last"), F.count("*").alias("plays"))
         .groupBy(*session)
@@ -52,38 +39,38 @@ def listening_sessions(plays: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Data
 
 
 def session_spans(events: DataFrame, instant: str, gap: int, known: DataFrame | None = None) -> DataFrame:
-    """Each listener's events as spans without a pause above ``gap``, merged with ``known`` spans.
-
-    Events are merged within weeks first. What is left of a listener is then bounded by the
-    calendar, as spans lie more than ``gap`` apart.
-    """
-    points = events.select(
-        "listener_id", F.col(instant).alias("started_at"), F.col(instant).alias("ended_at"), F.lit(1).alias("events")
+    """Each listener's events as spans without a pause above ``gap``, merged with ``known`` spans."""
+    spans = _cell_spans(events.withColumn("cell", period_number(F.col(instant), gap)), instant).drop("cell")
+    return (
+        _number_spans(spans if known is None else spans.unionByName(known), gap)
+        .groupBy("listener_id", "session_no")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("events").alias("events"),
+        )
+        .drop("session_no")
     )
-    pieces = _merge_spans(slice_by_time(points, "started_at"), ["listener_id", SLICE], gap).drop(SLICE)
-    return _merge_spans(pieces if known is None else pieces.unionByName(known), ["listener_id"], gap)
 
 
 def repeat_runs(plays: DataFrame) -> DataFrame:
-    """Every run of two or more consecutive plays of one song, whatever the pauses in it."""
-    songs = slice_by_time(plays.select("listener_id", *TIME_ORDER, F.struct(*SONG).alias("song")))
+    """Every run of two or more consecutive plays of one song, whatever the pauses in it.
+
+    Runs are found within weeks. Only those at a week's edge meet per listener, to be joined up.
+    """
+    in_order = Window.partitionBy("listener_id", "inner_week").orderBy("started_at", "first_play_id")
+    continues = F.col("opens_week") & F.col("song").eqNullSafe(F.lag("song").over(in_order))
     return (
-        with_run_number(songs, LISTENER, TIME_ORDER, "song", lambda earlier, later: earlier != later, "run_no")
-        .groupBy("listener_id", "run_no", "song")
+        _weekly_runs(plays)
+        .withColumn("run_no", F.count_if(~continues).over(in_order))
+        .groupBy("listener_id", "inner_week", "run_no", "song")
         .agg(
-            F.min(F.struct(*TIME_ORDER)).alias("first"),
-            F.max("played_at_utc").alias("ended_at"),
-            F.count("*").alias("plays"),
+            F.min(F.struct("started_at", "first_play_id")).alias("first"),
+            F.sum("plays").alias("plays"),
+            F.max("ended_at").alias("ended_at"),
         )
         .where(F.col("plays") > 1)
-        .select(
-            F.col("first.play_id").alias("first_play_id"),
-            "listener_id",
-            "song.*",
-            "plays",
-            F.col("first.played_at_utc").alias("started_at"),
-            "ended_at",
-        )
+        .select("first.first_play_id", "listener_id", "song.*", "plays", "first.started_at", "ended_at")
     )
 
 
@@ -121,17 +108,52 @@ def artist_moves(plays: DataFrame) -> DataFrame:
     return steps.where("source != target").groupBy("source", "target").agg(F.count("*").alias("moves"))
 
 
-def _merge_spans(spans: DataFrame, by: list[str], gap: int) -> DataFrame:
-    in_order = Window.partitionBy(*by).orderBy("started_at")
+def _cell_spans(gridded: DataFrame, instant: str) -> DataFrame:
+    """One span per cell of a time grid as wide as the gap, within which no pause can end a session.
+
+    However dense a listener's events are, the calendar bounds what is left of them.
+    """
+    return gridded.groupBy("listener_id", "cell").agg(
+        F.min(instant).alias("started_at"), F.max(instant).alias("ended_at"), F.count("*").alias("events")
+    )
+
+
+def _number_spans(spans: DataFrame, gap: int) -> DataFrame:
+    in_order = Window.partitionBy("listener_id").orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_pause = pause_exceeds(reached, F.col("started_at"), gap)
+    return spans.withColumn("session_no", F.count_if(after_pause).over(in_order) + 1)
+
+
+def _weekly_runs(plays: DataFrame) -> DataFrame:
+    """The repeats within each listener's week, and its first and last run even if they are one play."""
+    week = within_slice(LISTENER, TIME_ORDER)
+    song = F.col("song")
+    bounds = (
+        slice_by_time(plays.select("listener_id", *TIME_ORDER, F.struct(*SONG).alias("song")))
+        .withColumns(
+            {
+                "place": F.row_number().over(week),
+                "starts": ~song.eqNullSafe(F.lag(song).over(week)),
+                "ends": ~song.eqNullSafe(F.lead(song).over(week)),
+                "closes_week": F.lead("play_id").over(week).isNull(),
+            }
+        )
+        .where("starts != ends OR place = 1 OR closes_week")
+    )
+    here = F.struct("place", *TIME_ORDER)
+    opens_week = F.col("first.place") == 1
     return (
-        spans.withColumn("opens", pause_exceeds(reached, F.col("started_at"), gap))
-        .withColumn("span_no", F.count_if("opens").over(in_order))
-        .groupBy(*by, "span_no")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("events").alias("events"),
+        bounds.withColumn("first", F.when(F.col("starts"), here).otherwise(F.lag(here).over(week)))
+        .where("ends")
+        .select(
+            "listener_id",
+            "song",
+            opens_week.alias("opens_week"),
+            F.when(~opens_week & ~F.col("closes_week"), F.col(SLICE)).alias("inner_week"),
+            F.col("first.play_id").alias("first_play_id"),
+            F.col("first.played_at_utc").alias("started_at"),
+            F.col("played_at_utc").alias("ended_at"),
+            (F.col("place") - F.col("first.place") + 1).alias("plays"),
         )
-        .drop("span_no")
     )

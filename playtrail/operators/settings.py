@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtrail import defaults
 from playtrail.functions.zones import zone_id
 from playtrail.operators.groups import listener_ids
+from playtrail.operators.joins import lookup
 
 
 def resolve_settings(listeners: DataFrame, *others: DataFrame) -> DataFrame:
@@ -33,7 +34,10 @@ def with_settings(rows: DataFrame, listeners: DataFrame, *names: str) -> DataFra
 
     ``zone`` is null for a listener whose zone name is unknown.
     """
-    return _effective(rows.join(listeners, "listener_id", "left")).select(*rows.columns, *names)
+    fallbacks = {"zone": defaults.ZONE, "snapshot_size": defaults.SNAPSHOT_SIZE, "page_size": defaults.PAGE_SIZE}
+    settings = _effective(listeners).select("listener_id", *names, F.lit(True).alias("_is_set"))
+    values = [F.when(F.col("_is_set"), F.col(name)).otherwise(fallbacks[name]).alias(name) for name in names]
+    return lookup(rows, settings, "listener_id", "left").select(*rows.columns, *values)
 
 
 def _effective(settings: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.operators.joins import skew_join
 from playtrail.operators.related import heard_artists
 from playtrail.session import materialize, ship_by_value, shuffle_width
 
@@ -59,10 +60,10 @@ def similar_listeners(plays: DataFrame, threshold: float = 0.4, bucket_limit: in
 
 def _candidates(signatures: DataFrame, threshold: float, bucket_limit: int) -> DataFrame:
     """Likely pairs. Listeners with one signature enter the buckets once, as one ``taste``."""
-    tastes = signatures.dropDuplicates(["taste"])
-    entries = tastes.select(F.explode("bands").alias("bucket"), F.struct("taste", "size", "fingerprint").alias("member"))
+    member = F.struct("taste", "size", "fingerprint").alias("member")
+    entries = signatures.dropDuplicates(["taste"]).select(F.explode("bands").alias("bucket"), member)
     shared_buckets = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    members = entries.join(shared_buckets, "bucket").withColumn("parts", F.ceil(F.col("count") / bucket_limit))
+    members = skew_join(entries, shared_buckets, "bucket").withColumn("parts", F.ceil(F.col("count") / bucket_limit))
 
     def side(name: str, part: Column) -> DataFrame:
         placed = members.select("bucket", part.alias("part"), F.col("member").alias(name))

@@ -1,6 +1,6 @@
 """All statistics of a history in one row per group."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from playtrail.defaults import SUMMARY_CHART_SIZE
 from playtrail.functions.numbers import average_per_day, or_zero
-from playtrail.functions.times import weekday_number
+from playtrail.functions.times import WEEKDAYS
 from playtrail.operators.charts import CHARTS, in_chart, rank_subjects, subject_plays
 from playtrail.operators.groups import side_by_side
-from playtrail.operators.statistics import busiest, plays_by_hour, plays_by_weekday
+from playtrail.operators.statistics import busiest
 from playtrail.operators.streaks import active_days, activity, with_run_id
 from playtrail.schemas import LISTENER
 
@@ -29,12 +29,7 @@ def stats_summary(
     ``total_plays`` is the lifetime counter from ``counters``, or the number of plays if there is
     no such table. Groups that occur only in ``counters`` or ``listeners`` get zeros and empty lists.
     """
-    parts = [
-        *_chart_figures(subject_plays(plays, by), by, n),
-        activity(plays, as_of, by),
-        _histogram(plays_by_hour(plays, by), by, "hour", F.col("played_at_hour")),
-        _histogram(plays_by_weekday(plays, by), by, "weekday", weekday_number(F.col("played_at_weekday"))),
-    ]
+    parts = [*_chart_figures(subject_plays(plays, by), by, n), activity(plays, as_of, by), _histograms(plays, by)]
     if counters is not None:
         parts.append(counters.groupBy(*by).agg(F.sum("play_count").alias("play_count")))
     if listeners is not None:
@@ -108,9 +103,18 @@ def _calendar_figures(plays: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _histogram(counts: DataFrame, by: Sequence[str], unit: str, place: Column) -> DataFrame:
-    entry = F.struct(place, F.struct(F.col(f"played_at_{unit}").alias(unit), "plays").alias("entry"))
-    return counts.groupBy(*by).agg(_sorted_entries(entry).alias(f"plays_by_{unit}"))
+def _histograms(plays: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Both histograms, without their empty buckets, from one count per hour of the week."""
+
+    def histogram(unit: str, buckets: Iterable) -> Column:
+        entries = (
+            f"named_struct('{unit}', {bucket!r}, 'plays', sum(if(played_at_{unit} = {bucket!r}, count, 0)))"
+            for bucket in buckets
+        )
+        return F.expr(f"filter(array({', '.join(entries)}), entry -> entry.plays > 0)").alias(f"plays_by_{unit}")
+
+    counts = plays.groupBy(*by, "played_at_hour", "played_at_weekday").count()
+    return counts.groupBy(*by).agg(histogram("hour", range(24)), histogram("weekday", WEEKDAYS))
 
 
 def _sorted_entries(placed_entry: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playtrail.defaults import CHART_SIZE, SUMMARY_CHART_SIZE
 from playtrail.functions.zones import today
 from playtrail.operators.charts import artist_plays, rank_artists
+from playtrail.operators.joins import skew_join
 from playtrail.operators.ranking import top_k
 from playtrail.schemas import LISTENER, SONG
 
@@ -57,7 +58,7 @@ def taste_diversity(plays: DataFrame) -> DataFrame:
     audiences = counts.groupBy("artist").agg(F.count_if(F.col("plays") > 0).cast("double").alias("audience"))
     everyone = counts.where(F.col("plays") > 0).agg(F.count_distinct("listener_id")).scalar()
     sums = (
-        counts.join(audiences, "artist")
+        skew_join(counts, audiences, "artist")
         .groupBy("listener_id")
         .agg(
             F.sum("plays").alias("credits"),

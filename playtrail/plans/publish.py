@@ -9,10 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.operators.joins import lookup
 from playtrail.operators.reports import with_report
 from playtrail.operators.snapshots import build_snapshots
 from playtrail.operators.summary import stats_summary
-from playtrail.session import materialize
+from playtrail.session import concurrently, materialize
 from playtrail.sources.layout import COUNTERS, HISTORY, REPORT_BACKUPS, REPORTS, SNAPSHOT_BACKUPS, SNAPSHOTS
 from playtrail.sources.store import Commit
 
@@ -24,30 +25,40 @@ def save_snapshots(commit: Commit, snapshots: DataFrame) -> None:
 
 def publish_snapshots(commit: Commit, listeners: DataFrame, only: DataFrame | None = None) -> None:
     """Rebuild the snapshots from the history, for everyone or for the listeners in ``only``."""
-    history, counters = (_restricted(commit.read(table), only) for table in (HISTORY, COUNTERS))
-    save_snapshots(commit, build_snapshots(history, listeners, counters))
+    save_snapshots(commit, build_snapshots(_history_of(commit, only), listeners, commit.read(COUNTERS)))
 
 
 def publish_reports(
     commit: Commit, listeners: DataFrame, as_of: date | None = None, only: DataFrame | None = None
 ) -> None:
     """Rebuild the reports from the history, for everyone or for the listeners in ``only``."""
-    history, counters = (_restricted(commit.read(table), only) for table in (HISTORY, COUNTERS))
-    summary = stats_summary(history, counters, _restricted(listeners, only), as_of)
+    counters = commit.read(COUNTERS)
+    if only is not None:
+        counters, listeners = counters.join(only, "listener_id", "left_semi"), only
+    summary = stats_summary(_history_of(commit, only), counters, listeners, as_of)
     reports = with_report(summary).withColumn("top_artist", F.get("top_artists", 0)["name"])
     commit.upsert(REPORTS, _stamped(commit, reports), backup=REPORT_BACKUPS)
 
 
+def publish(commit: Commit, listeners: DataFrame, as_of: date | None = None, only: DataFrame | None = None) -> None:
+    """Rebuild both documents, for everyone or for the listeners in ``only``."""
+    concurrently(
+        commit.spark,
+        lambda: publish_snapshots(commit, listeners, only),
+        lambda: publish_reports(commit, listeners, as_of, only),
+    )
+
+
 def refresh_changed(commit: Commit, gained: DataFrame, listeners: DataFrame, as_of: date | None = None) -> None:
-    """Republish both documents of the listeners who have a play in ``gained``, and of nobody else."""
+    """Republish for the listeners who have a play in ``gained``, and for nobody else."""
     changed = materialize(gained.select("listener_id").distinct())
     if not changed.isEmpty():
-        publish_snapshots(commit, listeners, only=changed)
-        publish_reports(commit, listeners, as_of, only=changed)
+        publish(commit, listeners, as_of, only=changed)
 
 
-def _restricted(rows: DataFrame, only: DataFrame | None) -> DataFrame:
-    return rows if only is None else rows.join(only, "listener_id", "left_semi")
+def _history_of(commit: Commit, only: DataFrame | None) -> DataFrame:
+    history = commit.read(HISTORY)
+    return history if only is None else lookup(history, only, "listener_id", "left_semi")
 
 
 def _stamped(commit: Commit, documents: DataFrame) -> DataFrame:

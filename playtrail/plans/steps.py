@@ -73,7 +73,6 @@ def advance_counters(commit: Commit, checked: DataFrame, added: DataFrame) -> No
     after its listener's zone name was corrected.
     """
     page = ["batch_id", "listener_id"]
-    entered = commit.read(LEDGER).select("batch_id", F.lit(0).cast("long").alias("new_plays"))
     polls = materialize(
         stack(checked.select(*page), added.where(F.col("batch_id").isNotNull()).select(*page, "play_id"))
         .groupBy(*page)
@@ -82,7 +81,8 @@ def advance_counters(commit: Commit, checked: DataFrame, added: DataFrame) -> No
     first_poll = polls.agg(F.min("batch_id")).first()[0]
     if first_poll is None:
         return
-    unentered = polls.join(entered.where(F.col("batch_id") >= first_poll), ["batch_id", "new_plays"], "left_anti")
+    entered = commit.read(LEDGER).where(F.col("batch_id") >= first_poll).select(F.col("batch_id").alias("entered_id"))
+    unentered = polls.join(entered, F.expr("batch_id = entered_id AND new_plays = 0"), "left_anti")
     entries = materialize(ledger_entries(unentered, commit.read(COUNTERS)))
     commit.append(LEDGER, entries)
     commit.upsert(COUNTERS, entries.groupBy("listener_id").agg(F.max("total_plays").alias("play_count")))

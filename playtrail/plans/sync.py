@@ -18,7 +18,7 @@ from playtrail.operators.snapshots import render_snapshots, snapshot_states, usa
 from playtrail.plans.publish import refresh_changed, save_snapshots
 from playtrail.plans.steps import add_plays, advance_counters, quarantine, refuse_any
 from playtrail.schemas import ARRIVAL, LISTENER, NAMES, PLAY_KEY
-from playtrail.session import materialize
+from playtrail.session import concurrently, materialize
 from playtrail.sources.layout import COUNTERS, HISTORY, REJECTED_ITEMS
 from playtrail.sources.store import Commit, Store
 
@@ -67,12 +67,13 @@ def ingest(
     """The writes of ``sync_plays`` inside a given commit. Returns the checked items and added plays."""
     if strict:
         refuse_any(resolve_settings(listeners).where(~F.col("is_valid")), "some settings are invalid")
-    checked = _check_pages(commit, pages, listeners, strict)
-    incoming = valid_plays(checked).select(*_INCOMING)
-    if snapshots is not None:
-        # Their null batch_id puts snapshot entries before every polled item.
-        incoming = stack(incoming, _snapshot_plays(snapshots, listeners))
-    added = add_plays(commit, incoming)
+    checked, migrated = concurrently(
+        commit.spark,
+        lambda: _check_pages(commit, pages, listeners, strict),
+        lambda: [] if snapshots is None else [_snapshot_plays(snapshots, listeners)],
+    )
+    # Their null batch_id puts snapshot entries before every polled item.
+    added = add_plays(commit, stack(valid_plays(checked).select(*_INCOMING), *migrated))
     advance_counters(commit, checked, added)
     refresh_changed(commit, added.where(F.col("batch_id").isNotNull()), listeners, as_of)
     return checked, added

@@ -8,10 +8,20 @@ from playtrail.operators.exports import BAD_OUTCOMES, ROW_KEY, import_outcomes,
 from playtrail.operators.history import with_instants
 from playtrail.plans.steps import append_new
 from playtrail.session import materialize
-from playtrail.sources.layout import EXPORT, HISTORY, REJECTED_EXPORTS, RESTORED_PLAYS
+from playtrail.sources.layout import COUNTERS, EXPORT, HISTORY, REJECTED_EXPORTS, RESTORED_PLAYS
 from playtrail.sources.store import Store
 
 
+def adopt_history(store: Store, plays_path: str | None, counters_path: str | None = None) -> None:
+    """Start an empty store from existing Parquet tables, which stay where they are and must not change."""
+    with store.commit() as commit:
+        if commit.folders:
+            raise ValueError(f"only an empty store can adopt tables, and {store.root} is not empty")
+        for table, path in ((HISTORY, plays_path), (COUNTERS, counters_path)):
+            if path is not None:
+                commit.adopt(table, path)
+
+
 def import_tracks(store: Store, exports: DataFrame, listeners: DataFrame) -> DataFrame:
     """Merge exported tables into the history and return every row's outcome.
 

@@ -6,9 +6,8 @@ from string import Template
 
 from pyspark.sql import SparkSession
 
+from playtrail.plans.transfer import adopt_history
 from playtrail.session import scratch_path
-from playtrail.sources import files
-from playtrail.sources.layout import COUNTERS, HISTORY
 from playtrail.sources.store import Store
 from playtrail.sources.tables import Tables
 
@@ -26,10 +25,7 @@ def new_store(spark: SparkSession) -> Store:
 def store_over(tables: Tables) -> Store:
     """A new store whose history and counters start as the input tables, which are not copied."""
     store = new_store(tables.spark)
-    with store.commit() as commit:
-        for table, name in ((HISTORY, "plays"), (COUNTERS, "play_counters")):
-            if files.exists(tables.spark, tables.path(name)):
-                commit.adopt(table, tables.path(name))
+    adopt_history(store, tables.path("plays"), tables.path("play_counters"))
     return store
 
 

@@ -39,7 +39,8 @@ def backup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def retain_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that each listener's snapshot keeps: the last ones by arrival."""
     tables = Tables(spark, data_dir)
-    return history.retain_last(tables.plays.select("listener_id", "play_id", "played_at_local", *NAMES), tables.listeners)
+    kept = history.retain_last(tables.plays, tables.listeners)
+    return kept.select("listener_id", "play_id", "played_at_local", *NAMES)
 
 
 def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +65,7 @@ def refresh_changed(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     tables = Tables(spark, data_dir)
     store = store_over(tables)
     with store.commit() as commit:
-        publish.publish_snapshots(commit, tables.listeners)
-        publish.publish_reports(commit, tables.listeners, as_of)
+        publish.publish(commit, tables.listeners, as_of)
     with store.commit() as commit:
         sync.ingest(commit, tables.poll_pages, tables.listeners, as_of=as_of)
 

@@ -108,7 +108,8 @@ def migrate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_plays(spark: SparkSession, data_dir: str, as_of: date = AS_OF, strict: bool = False) -> DataFrame:
     """Run a whole sync, and return for each listener what it added and refused."""
     tables = Tables(spark, data_dir)
-    return sync.sync_plays(store_over(tables), tables.poll_pages, tables.listeners, tables.snapshot_files, as_of, strict)
+    store = store_over(tables)
+    return sync.sync_plays(store, tables.poll_pages, tables.listeners, tables.snapshot_files, as_of, strict)
 
 
 def upsert_artist_totals(spark: SparkSession, data_dir: str) -> DataFrame:

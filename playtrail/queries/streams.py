@@ -4,14 +4,18 @@ The table is replayed in several batches with a stop and a restart between them,
 returns the table that the stream has kept.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from playtrail.queries.common import AS_OF, new_store, store_over
-from playtrail.schemas import ARRIVAL, NAMES, PLAY_KEY
+from playtrail.schemas import ARRIVAL, NAMES, PLAY_KEY, SONG
 from playtrail.sources.layout import HISTORY
+from playtrail.sources.store import Store
 from playtrail.sources.tables import Tables
 from playtrail.streaming import pages, plays
 from playtrail.streaming.replay import replay
@@ -55,34 +59,38 @@ def stream_poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures over all listeners, with past days corrected for late plays."""
-    store = new_store(spark)
-    replay(Tables(spark, data_dir).plays, "play_id", lambda landed: plays.stream_daily_stats(landed, store))
-    return store.read(plays.LIVE_DAILY_STATS)
+    columns = ("listener_id", "played_at_date", *SONG)
+    return _replay_plays(spark, data_dir, columns, plays.stream_daily_stats).read(plays.LIVE_DAILY_STATS)
 
 
 def stream_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's top five artists, kept up to date as plays arrive."""
-    store = new_store(spark)
-    replay(Tables(spark, data_dir).plays, "play_id", lambda landed: plays.stream_top_artists(landed, store))
-    return store.read(plays.LIVE_TOP_ARTISTS)
+    columns = ("listener_id", "artists")
+    return _replay_plays(spark, data_dir, columns, plays.stream_top_artists).read(plays.LIVE_TOP_ARTISTS)
 
 
 def stream_artist_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten artists of 24-hour windows that start every six hours."""
-    store = new_store(spark)
-    replay(Tables(spark, data_dir).plays, "play_id", lambda landed: plays.stream_artist_windows(landed, store))
-    return store.read(plays.LIVE_ARTIST_WINDOWS)
+    columns = ("played_at_utc", "artists")
+    return _replay_plays(spark, data_dir, columns, plays.stream_artist_windows).read(plays.LIVE_ARTIST_WINDOWS)
 
 
 def stream_streaks(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each listener's streaks, with late plays joining the runs on both sides of their day."""
-    store = new_store(spark)
-    replay(Tables(spark, data_dir).plays, "play_id", lambda landed: plays.stream_streaks(landed, store, as_of))
-    return store.read(plays.LIVE_STREAKS)
+    columns = ("listener_id", "played_at_date")
+    return _replay_plays(spark, data_dir, columns, partial(plays.stream_streaks, as_of=as_of)).read(plays.LIVE_STREAKS)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's sessions, extended and merged as late plays arrive."""
-    store = new_store(spark)
-    replay(Tables(spark, data_dir).plays, "play_id", lambda landed: plays.stream_sessions(landed, store))
+    store = _replay_plays(spark, data_dir, ("listener_id", "played_at_utc"), plays.stream_sessions)
     return store.read(plays.LIVE_SESSIONS).withColumnRenamed("events", "plays")
+
+
+def _replay_plays(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], job: Callable[[DataFrame, Store], StreamingQuery]
+) -> Store:
+    """Run a job over all plays in arrival order, landing only the ``columns`` that it reads."""
+    store = new_store(spark)
+    replay(Tables(spark, data_dir).plays.select("play_id", *columns), "play_id", lambda landed: job(landed, store))
+    return store

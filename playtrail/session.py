@@ -2,9 +2,14 @@
 
 import sys
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -19,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def session_builder(app_name: str = "playtrail") -> SparkSession.Builder:
     """A builder with the recommended settings. Results are the same on any other session."""
@@ -52,6 +59,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Hold ``rows`` partitioned and sorted by ``key`` for a block, so repeated joins leave them in place."""
+    cached = rows.repartition(shuffle_width(rows.sparkSession), key).sortWithinPartitions(key).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, str(value))
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once, so that their Spark jobs fill each other's idle executors.
+
+    Returns their results in order. An error is raised only after all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -34,12 +34,20 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a small UTF-8 file appear whole or not at all. An existing file is never replaced."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    with closing(system.create(draft, False)) as stream:
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
         stream.write(bytearray(text.encode()))
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Make a finished file or folder appear under a path that is still free."""
+    system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    system.mkdirs(new_location.getParent())
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise FileExistsError(new_path)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtrail.session import empty_table
+from playtrail.session import empty_table, setting
 from playtrail.sources import files
 
 DATE_FOLDER = "/played_at_date="
 # A keyed table is merged into one folder when reading it would take more than this many.
 MAX_UPSERT_FOLDERS = 32
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -80,7 +82,9 @@ class Version:
             scans.append(self.spark.read.schema(schema).parquet(*flat))
         if dated:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
-            scans.append(reader.parquet(*dated).select(*table.columns))
+            # Spark would otherwise start a task for each date folder just to list it.
+            with setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+                scans.append(reader.parquet(*dated).select(*table.columns))
         return reduce(DataFrame.unionByName, scans) if scans else empty_table(self.spark, schema)
 
 
@@ -92,6 +96,8 @@ class Commit(Version):
 
     def adopt(self, table: Table, path: str) -> None:
         """Take existing Parquet data into a table where it lies, without copying or changing it."""
+        if not files.exists(self.spark, path):
+            raise FileNotFoundError(path)
         self._add(table, [files.qualified(self.spark, path)])
 
     def append(self, table: Table, rows: DataFrame, by_date: bool = False) -> None:

@@ -16,9 +16,10 @@ class Tables:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def path(self, name: str) -> str:
-        """Where the table of that name lies."""
-        return f"{self.folder}/{name}.parquet"
+    def path(self, name: str) -> str | None:
+        """Where the table of that name lies, if it has been written."""
+        path = f"{self.folder}/{name}.parquet"
+        return path if files.exists(self.spark, path) else None
 
     @property
     def plays(self) -> DataFrame:
@@ -38,24 +39,28 @@ class Tables:
     @property
     def poll_pages(self) -> DataFrame:
         """The raw answers to polls for recent plays."""
-        return self._read("poll_pages", schemas.POLL_PAGES)
+        return self._spread(self._read("poll_pages", schemas.POLL_PAGES), "batch_id")
 
     @property
     def snapshot_files(self) -> DataFrame:
         """Each listener's JSON snapshot."""
-        return self._read("snapshot_files", schemas.SNAPSHOT_FILES)
+        return self._spread(self._read("snapshot_files", schemas.SNAPSHOT_FILES), "listener_id")
 
     @property
     def snapshot_backups(self) -> DataFrame:
         """Earlier versions of the snapshots."""
-        return self._read("snapshot_backups", schemas.SNAPSHOT_BACKUPS)
+        return self._spread(self._read("snapshot_backups", schemas.SNAPSHOT_BACKUPS), "backup_id")
 
     @property
     def track_exports(self) -> DataFrame:
         """History tables exported from single-listener databases."""
-        return self._read("track_exports", schemas.TRACK_EXPORTS)
+        return self._spread(self._read("track_exports", schemas.TRACK_EXPORTS), "listener_id", "row_id")
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        if not files.exists(self.spark, self.path(name)):
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        path = self.path(name)
+        return self.spark.read.schema(schema).parquet(path) if path else empty_table(self.spark, schema)
+
+    def _spread(self, text: DataFrame, *key: str) -> DataFrame:
+        """Share out text that compresses into fewer splits than there are cores to parse it."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return text.repartition(cores, *key) if text.rdd.getNumPartitions() < cores else text

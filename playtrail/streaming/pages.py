@@ -109,8 +109,8 @@ def stream_poll_outages(
         may_change = F.col("next_ok_at").isNull() | (F.unix_micros("next_ok_at") >= earliest)
         commit.upsert(POLL_OUTAGES, outages.where(may_change), removed=commit.read(POLL_OUTAGES).where(may_change))
 
-    succeeded = F.col("page.items").isNotNull().alias("succeeded")
-    return start_stream(parse_pages(pages).select("listener_id", "fetched_at", succeeded), store, "outages", alert, every)
+    results = parse_pages(pages).selectExpr("listener_id", "fetched_at", "page.items IS NOT NULL AS succeeded")
+    return start_stream(results, store, "outages", alert, every)
 
 
 def _silences(healthy: DataFrame, now_micros: int, patience: int) -> DataFrame:

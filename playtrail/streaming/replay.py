@@ -3,11 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtrail.operators.sequences import quantile_cuts
+from playtrail.operators.sequences import SLICE, slice_by_quantile
 from playtrail.session import scratch_path
+from playtrail.sources import files
 
 
 def replay(table: DataFrame, order: str, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3) -> None:
@@ -17,9 +17,11 @@ def replay(table: DataFrame, order: str, start: Callable[[DataFrame], StreamingQ
     delivery is taken in by a query that resumes from the saved progress and state.
     """
     spark = table.sparkSession
-    landing = scratch_path(spark, "landing")
-    position = F.col(order).cast("double")
-    cuts = quantile_cuts(table.select(position), order, deliveries)
-    for low, high in zip([float("-inf"), *cuts], [*cuts, float("inf")]):
-        table.where((position > low) & (position <= high)).write.mode("append").parquet(landing)
-        start(spark.readStream.schema(table.schema).parquet(landing)).awaitTermination()
+    staging, landing = scratch_path(spark, "staging"), scratch_path(spark, "landing")
+    slice_by_quantile(table, order, deliveries).withColumnRenamed(SLICE, "delivery").write.parquet(
+        staging, partitionBy="delivery"
+    )
+    for name in sorted(files.list_names(spark, staging), key=lambda name: int(name.partition("=")[2])):
+        files.move(spark, f"{staging}/{name}", f"{landing}/{name}")
+        landed = spark.readStream.schema(table.schema).parquet(landing, recursiveFileLookup=True)
+        start(landed).awaitTermination()

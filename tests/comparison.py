@@ -32,7 +32,7 @@ def rows(frame: DataFrame) -> list[tuple]:
 def assert_matches_sql(frame: DataFrame, data_dir, sql: str) -> None:
     """Assert that column names, types and rows are those of the statement."""
     with connect(data_dir) as connection:
-        expected = connection.execute(sql).to_arrow_table()
+        expected = connection.sql(sql).to_arrow_table()
     actual = frame.toArrow()
     assert _layout(actual) == _layout(expected)
     assert_same_rows(_plain_rows(actual), _plain_rows(expected))
