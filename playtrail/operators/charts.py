@@ -28,7 +28,9 @@ def artist_credits(plays: DataFrame) -> DataFrame:
 
 def artist_plays(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
     """The credits of each ``artist`` in each group, as ``plays``."""
-    return artist_credits(plays).groupBy(*by, "artist").agg(F.count("*").alias("plays"))
+    # Joins on the artist imply this filter. Stating it once lets all readers share one shuffle.
+    credits = artist_credits(plays).where(F.col("artist").isNotNull())
+    return credits.groupBy(*by, "artist").agg(F.count("*").alias("plays"))
 
 
 def mentions(plays: DataFrame, keep: Sequence[str], albums: bool = True) -> DataFrame:

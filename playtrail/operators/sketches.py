@@ -63,6 +63,8 @@ def heavy_songs(plays: DataFrame, share: float = 0.001) -> DataFrame:
     merged = (
         songs.groupBy("branch")
         .agg(F.expr(f"approx_top_k_accumulate(song, {tracked})").alias("sketch"), F.count("*").alias("plays"))
+        # Without a grouping key, a task that gets no rows would fail on its empty sketch.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("plays").alias("total_plays"))
     )
     return (

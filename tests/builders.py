@@ -70,6 +70,21 @@ def frame(schema: str, rows) -> DataFrame:
     return SparkSession.active().createDataFrame(_arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def plays_frame(rows) -> DataFrame:
+    """A ``plays`` table."""
+    return frame(schemas.PLAYS, rows)
+
+
+def pages_frame(*rows) -> DataFrame:
+    """A ``poll_pages`` table."""
+    return frame(schemas.POLL_PAGES, rows)
+
+
+def listeners_frame(*rows) -> DataFrame:
+    """A ``listeners`` table."""
+    return frame(schemas.LISTENERS, rows)
+
+
 def write_tables(folder: Path, **tables) -> str:
     """Write all input tables to a folder; those not given are empty."""
     folder.mkdir(exist_ok=True)
