@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, this type has the statistics that let scans skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One sync compiles more than the default of 100 classes, and a stream would do so in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _SETTINGS_LOCK = threading.RLock()

@@ -15,6 +15,7 @@ FROM_LAST = """
     SELECT *, row_number() OVER (PARTITION BY listener_id ORDER BY played_at_utc DESC, play_id DESC) AS from_last
     FROM plays
 """
+LEARNING_SONGS = f"SELECT song_name, artists FROM ({FROM_LAST}) WHERE from_last > 1"
 
 
 def altered(data_dir: str, folder, sql: str) -> str:
@@ -31,8 +32,13 @@ def by_listener(result: list[tuple]) -> dict[int, list[tuple]]:
     return grouped
 
 
+def heard_artists(data_dir: str) -> dict[int, set[str]]:
+    lists = sql_rows(data_dir, f"SELECT listener_id, list(artist) FROM ({HEARD}) GROUP BY listener_id")
+    return {listener: set(artists) for listener, artists in lists}
+
+
 def test_every_listener_gets_a_full_list_of_unheard_artists(spark, data_dir):
-    heard = {listener: {artist for (artist,) in own} for listener, own in by_listener(sql_rows(data_dir, HEARD)).items()}
+    heard = heard_artists(data_dir)
     everyone = set().union(*heard.values())
     picks = by_listener(rows(predictions.recommend_artists(spark, data_dir)))
     assert set(picks) == {listener for listener in heard if heard[listener] != everyone}
@@ -47,14 +53,17 @@ def test_every_listener_gets_a_full_list_of_unheard_artists(spark, data_dir):
 def test_recommendations_beat_the_most_widely_heard_artists(spark, large_dir):
     later = set(sql_rows(large_dir, HEARD.replace("<=", ">")))
     popular = sql_rows(large_dir, f"SELECT artist FROM ({HEARD}) GROUP BY artist ORDER BY count(*) DESC, artist")
-    heard = {listener: set(own) for listener, own in by_listener(sql_rows(large_dir, HEARD)).items()}
-    baseline = {(listener, *pick) for listener in heard for pick in [a for a in popular if a not in heard[listener]][:10]}
+    baseline = {
+        (listener, pick)
+        for listener, heard in heard_artists(large_dir).items()
+        for pick in [artist for (artist,) in popular if artist not in heard][:10]
+    }
     picks = rows(predictions.recommend_artists(spark, large_dir).select("listener_id", "artist"))
     assert len(later.intersection(picks)) >= 1.3 * len(later & baseline)
 
 
 def test_every_listener_with_a_past_gets_ten_known_songs(spark, data_dir):
-    known = {str(song) for song in sql_rows(data_dir, f"SELECT song_name, artists FROM ({FROM_LAST}) WHERE from_last > 1")}
+    known = {str(song) for song in sql_rows(data_dir, LEARNING_SONGS)}
     held_out = by_listener(
         sql_rows(
             data_dir,
@@ -74,9 +83,9 @@ def test_next_songs_beat_the_most_played_songs(spark, large_dir):
     [(baseline,)] = sql_rows(
         large_dir,
         f"""
-        SELECT count(*) FROM ({FROM_LAST}) SEMI JOIN (
-            SELECT song_name, artists FROM ({FROM_LAST}) WHERE from_last > 1 GROUP BY ALL ORDER BY count(*) DESC LIMIT 10
-        ) USING (song_name, artists) WHERE from_last = 1
+        SELECT count(*) FROM ({FROM_LAST})
+        SEMI JOIN ({LEARNING_SONGS} GROUP BY ALL ORDER BY count(*) DESC LIMIT 10) USING (song_name, artists)
+        WHERE from_last = 1
         """,
     )
     assert predictions.predict_next_song(spark, large_dir).where("is_hit").count() >= 5 * baseline
@@ -94,8 +103,8 @@ def test_held_out_songs_do_not_influence_the_picks(spark, sample_dir, tmp_path):
 )
 def test_plays_after_the_cutoff_influence_only_the_outcome(spark, sample_dir, tmp_path, query):
     past_dir = altered(sample_dir, tmp_path, f"FROM plays WHERE played_at_date <= '{CUTOFF}'")
-    with_future, without = (rows(query(spark, tables).drop("lapsed", "actual_plays")) for tables in (sample_dir, past_dir))
-    assert_same_rows(with_future, without)
+    with_future, without = (query(spark, tables).drop("lapsed", "actual_plays") for tables in (sample_dir, past_dir))
+    assert_same_rows(rows(with_future), rows(without))
 
 
 def test_every_recent_listener_gets_a_lapse_risk(spark, data_dir):
@@ -109,7 +118,7 @@ def test_every_recent_listener_gets_a_lapse_risk(spark, data_dir):
 
 
 def test_lapse_risk_ranks_those_who_lapse_higher(spark, large_dir):
-    risks, lapsed = map(np.array, zip(*rows(predictions.predict_lapse(spark, large_dir).select("lapse_risk", "lapsed"))))
+    *_, risks, lapsed = map(np.array, zip(*rows(predictions.predict_lapse(spark, large_dir))))
     assert (np.sign(np.subtract.outer(risks[lapsed], risks[~lapsed])).mean() + 1) / 2 >= 0.7
 
 

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -22,6 +23,25 @@ def queries_with_sql():
                 yield pytest.param(query, sql_name, id=name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running several at a time because each keeps only one core busy."""
+
+    def compare(query, sql_name: str, data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), data_dir, equivalent_sql(sql_name))
+
+    pool = ThreadPoolExecutor(4)
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            compare, case["query"], case["sql_name"], request.getfixturevalue(f"{case['tables']}_dir")
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
 @pytest.mark.parametrize("query, sql_name", list(queries_with_sql()))
-def test_query_equals_its_sql(spark, data_dir, query, sql_name):
-    assert_matches_sql(query(spark, data_dir), data_dir, equivalent_sql(sql_name))
+def test_query_equals_its_sql(comparisons, query, sql_name, tables):
+    comparisons[query, tables].result()

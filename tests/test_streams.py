@@ -1,5 +1,6 @@
 """Streams give the batch results whatever the order, the batch boundaries, restarts and replays."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -78,7 +79,9 @@ def test_a_late_play_merges_two_sessions(spark, store, tmp_path):
     assert rows(store.read(plays.LIVE_SESSIONS)) == [(1, utc("2024-01-01 10:00"), utc("2024-01-01 11:00"), 3)]
 
 
-@pytest.mark.parametrize("job, table", [(pages.stream_dedup, pages.DISTINCT_PLAYS), (pages.stream_ingest, layout.HISTORY)])
+@pytest.mark.parametrize(
+    "job, table", [(pages.stream_dedup, pages.DISTINCT_PLAYS), (pages.stream_ingest, layout.HISTORY)]
+)
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_batch_that_is_replayed_after_a_crash_is_written_once(
     spark, store, tmp_path, monkeypatch, job, table, committed
@@ -105,7 +108,8 @@ def test_a_batch_that_is_replayed_after_a_crash_is_written_once(
 
 
 def test_bounded_deduplication_forgets_old_keys(spark, store, tmp_path):
-    feed = Feed(spark, tmp_path, schemas.POLL_PAGES, lambda s: pages.stream_dedup(s, store, listeners_frame(), "48 hours"))
+    start = partial(pages.stream_dedup, store=store, listeners=listeners_frame(), horizon="48 hours")
+    feed = Feed(spark, tmp_path, schemas.POLL_PAGES, start)
     old = [item(f"2024-01-01T10:0{minute}:00Z") for minute in range(5)]
     feed.deliver(page(1, 1, old))
     feed.deliver(page(2, 1, [item("2024-01-09T10:00:00Z"), *old]))
@@ -114,7 +118,9 @@ def test_bounded_deduplication_forgets_old_keys(spark, store, tmp_path):
     assert store.read(pages.DISTINCT_PLAYS).count() == 6
 
 
-@pytest.mark.parametrize("query, horizon", [(streams.stream_dedup, "1000 years"), (streams.stream_dedup_bounded, "48 hours")])
+@pytest.mark.parametrize(
+    "query, horizon", [(streams.stream_dedup, "1000 years"), (streams.stream_dedup_bounded, "48 hours")]
+)
 def test_deduplication_emits_each_key_once_from_one_valid_item(spark, data_dir, query, horizon):
     tables = Tables(spark, data_dir)
     emitted = query(spark, data_dir)

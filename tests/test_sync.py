@@ -85,7 +85,7 @@ def test_a_second_run_on_the_written_state_changes_nothing(spark, awkward_dir):
     assert all(None not in row[:10] for row in history)
 
 
-@pytest.mark.parametrize("last_written", [layout.HISTORY, layout.COUNTERS, layout.REPORTS], ids=lambda table: table.name)
+@pytest.mark.parametrize("last_written", [layout.HISTORY, layout.COUNTERS, layout.REPORTS])
 def test_a_rerun_after_a_stop_between_writes_neither_loses_nor_doubles(store, monkeypatch, last_written):
     write = Commit._write
 

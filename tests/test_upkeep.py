@@ -51,7 +51,8 @@ def test_an_export_replaces_the_earlier_one(tables, store):
 
 def test_an_import_keeps_stored_plays_quarantines_bad_rows_and_inserts_once(tables):
     store = store_over(tables)
-    outcomes = dict(rows(transfer.import_tracks(store, tables.track_exports, tables.listeners).groupBy("outcome").count()))
+    first = transfer.import_tracks(store, tables.track_exports, tables.listeners)
+    outcomes = dict(rows(first.groupBy("outcome").count()))
     history = store.read(layout.HISTORY).select(*tables.plays.columns)
     assert tables.plays.exceptAll(history).isEmpty()
     assert history.count() == tables.plays.count() + outcomes["inserted"]
