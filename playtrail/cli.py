@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from playtrail import defaults, schemas
 from playtrail.operators import charts, streaks, summary
-from playtrail.operators.settings import resolve_settings
 from playtrail.plans import maintenance, publish, sync, transfer
 from playtrail.session import empty_table, session_builder
 from playtrail.sources import landing
@@ -35,6 +34,7 @@ OPTIONS = {
     "--files": dict(help="new folder in which to put each document as a file of its own as well"),
     "--as-of": dict(type=date.fromisoformat, help="the date from which current streaks count back; by default today"),
     "--strict": dict(action="store_true", help="fail on bad settings, pages or items instead of setting them aside"),
+    "--no-publish": dict(action="store_true", help="leave snapshots and reports to a later sync"),
     "--every": dict(help="keep running, at an interval such as '30 minutes'; by default stop when caught up"),
     "--listener": dict(type=int, help="only this listener; by default all listeners together"),
     "-n": dict(type=int, default=defaults.CHART_SIZE, help="the length of the chart"),
@@ -54,11 +54,8 @@ class Run:
         return self.spark.read.schema(schema).parquet(path) if path else empty_table(self.spark, schema)
 
     def listeners(self) -> DataFrame:
-        """The listeners' settings, with a warning if some are invalid."""
-        listeners = self.parquet(self.args.listeners, schemas.LISTENERS)
-        if invalid := resolve_settings(listeners).where(~F.col("is_valid")).count():
-            log.warning("%d listeners have an unknown zone or a size out of range", invalid)
-        return listeners
+        """The listeners' settings."""
+        return self.parquet(self.args.listeners, schemas.LISTENERS)
 
     def chosen(self, table: Table) -> DataFrame:
         """A table of the store, narrowed to ``--listener`` if that was given."""
@@ -76,7 +73,9 @@ def _sync(run: Run) -> DataFrame:
     """Merge landed pages into the history, advance the counters and republish."""
     pages = landing.read_page_files(run.spark, run.args.pages)
     snapshots = landing.read_snapshot_files(run.spark, run.args.snapshots) if run.args.snapshots else None
-    outcome = sync.sync_plays(run.store, pages, run.listeners(), snapshots, run.args.as_of, run.args.strict)
+    outcome = sync.sync_plays(
+        run.store, pages, run.listeners(), snapshots, run.args.as_of, run.args.strict, not run.args.no_publish
+    )
     figures = [name for name in outcome.columns if name != "listener_id"]
     return outcome.agg(*(F.sum(F.col(name).cast("long")).alias(name) for name in figures)).fillna(0)
 
@@ -140,6 +139,11 @@ def _compact(run: Run) -> DataFrame:
     return maintenance.compact_history(run.store).agg(F.count_if("rewritten").alias("rewritten_dates"))
 
 
+def _superseded(run: Run) -> DataFrame:
+    """List the folders that the store no longer uses, for a retention policy to delete."""
+    return run.spark.createDataFrame([(path,) for path in run.store.superseded_paths()], "path STRING")
+
+
 def _stats(run: Run) -> DataFrame:
     """Show totals, distinct counts, top lists, streaks, daily average and histograms."""
     return summary.stats_summary(run.chosen(HISTORY), run.chosen(COUNTERS), as_of=run.args.as_of, by=schemas.OVERALL)
@@ -167,7 +171,7 @@ def _top_songs(run: Run) -> DataFrame:
 
 COMMANDS: dict[str, tuple[Callable[[Run], DataFrame], Sequence[str]]] = {
     "adopt": (_adopt, ["--plays", "--counters"]),
-    "sync": (_sync, ["--pages", "--snapshots", "--listeners", "--as-of", "--strict"]),
+    "sync": (_sync, ["--pages", "--snapshots", "--listeners", "--as-of", "--strict", "--no-publish"]),
     "stream": (_stream, ["--pages", "--listeners", "--as-of", "--every"]),
     "migrate": (_migrate, ["--snapshots", "--listeners"]),
     "publish": (_publish, ["--listeners", "--as-of", "--files"]),
@@ -176,6 +180,7 @@ COMMANDS: dict[str, tuple[Callable[[Run], DataFrame], Sequence[str]]] = {
     "restore": (_restore, ["--backups", "--listeners"]),
     "rezone": (_rezone, ["--listeners"]),
     "compact": (_compact, []),
+    "superseded": (_superseded, []),
     "stats": (_stats, ["--listener", "--as-of"]),
     "streak": (_streak, ["--listener", "--as-of"]),
     "top-artists": (_top_artists, ["--listener", "-n"]),

@@ -34,7 +34,7 @@ def parse_wall(text: Column) -> Column:
 def wall_text(wall: Column) -> Column:
     """A wall time of whole seconds as padded day-first text."""
     iso = wall.cast("string")
-    year, month, day, clock = iso.substr(1, 4), iso.substr(6, 2), iso.substr(9, 2), iso.substr(12, 8)
+    year, month, day, clock = F.substring_index(iso, "-", 1), iso.substr(-14, 2), iso.substr(-11, 2), iso.substr(-8, 8)
     return F.concat_ws(" - ", F.concat_ws("/", day, month, year), clock)
 
 

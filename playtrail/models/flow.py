@@ -39,7 +39,7 @@ def artist_influence(moves: DataFrame, damping: float = 0.85, tolerance: float =
     shares = (
         moves.join(artists.withColumnRenamed("artist", "source"), "source")
         .selectExpr("source AS artist", "target", "moves / moves_out AS share", "false AS is_dead_end")
-        .union(artists.selectExpr("artist", "artist", "0D", "moves_out = 0"))
+        .unionByName(artists.selectExpr("artist", "artist AS target", "0D AS share", "moves_out = 0 AS is_dead_end"))
     )
     masses = artists.withColumn("mass", 1 + F.col("moves_in") * (count / all_moves * damping / (1 - damping)))
     with cached_by(shares, "artist") as edges:
@@ -113,7 +113,7 @@ def artist_vectors(moves: DataFrame, dimensions: int = 32, passes: int = 5) -> D
 def _pass_on(edges: DataFrame, masses: DataFrame, damping: float) -> DataFrame:
     """One step of the PageRank iteration."""
     return (
-        edges.join(masses.select("artist", "mass"), "artist")
+        edges.join(masses.select("artist", "mass").hint("merge"), "artist")
         .groupBy("target")
         .agg(
             F.expr(f"1 + {damping}D * sum(share * mass) AS mass"),
@@ -140,7 +140,7 @@ def _scene_choices(edges: DataFrame, scenes: DataFrame, volume: int) -> DataFram
     ties = (
         edges.join(scenes.selectExpr("artist AS neighbour", "label AS option"), "neighbour")
         .select("artist", "option", "weight")
-        .union(scenes.selectExpr("artist", "label", "0L"))
+        .unionByName(scenes.selectExpr("artist", "label AS option", "0L AS weight"))
         .groupBy("artist", "option")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -149,7 +149,7 @@ def _scene_choices(edges: DataFrame, scenes: DataFrame, volume: int) -> DataFram
     others_moves = F.col("option_moves") - F.when(is_own, F.col("moves")).otherwise(0)
     share = F.col("moves") / volume
     return (
-        ties.join(sizes, "option")
+        skew_join(ties, sizes, "option")
         .join(scenes, "artist")
         .groupBy("artist", "moves", "label")
         .agg(

@@ -13,7 +13,7 @@ from playtrail.defaults import CHART_SIZE
 from playtrail.functions.names import lead_artist
 from playtrail.operators.charts import artist_plays
 from playtrail.operators.groups import stack
-from playtrail.operators.joins import lookup
+from playtrail.operators.joins import lookup, skew_join
 from playtrail.operators.ranking import number_rows, top_k
 from playtrail.operators.sequences import slice_by_time, with_previous
 from playtrail.schemas import LISTENER, SONG, TIME_ORDER
@@ -43,7 +43,8 @@ def recommend_artists(plays: DataFrame, cutoff: date, n: int = CHART_SIZE, neigh
     popular, _ = number_rows(heard.groupBy("artist").count(), [F.desc("count"), "artist"], "place")
     model = _likeliest(sequels, ["artist"], neighbours).join(popular.selectExpr("artist AS pick", "place"), "pick")
 
-    votes = heard.join(model, "artist").select("listener_id", "place", _points(F.sqrt("plays") * F.col("chance")))
+    strength = F.sqrt("plays") * F.col("chance")
+    votes = skew_join(heard, model, "artist").select("listener_id", "place", _points(strength))
     # Among the first places, as many as a listener has heard plus n, at least n are unheard.
     spare_places = F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") + n - 1))
     fillers = heard.groupBy("listener_id").count().select("listener_id", spare_places.alias("place"), _points(F.lit(0)))
@@ -82,7 +83,7 @@ def next_songs(plays: DataFrame, n: int = CHART_SIZE, neighbours: int = 20) -> D
     last = materialize(steps.groupBy("listener_id").agg(F.max_by("context", F.struct(*TIME_ORDER)).alias("context")))
 
     weight = F.create_map(*(F.lit(part) for entry in _NEXT_SONG_WEIGHTS.items() for part in entry))[F.col("source")]
-    votes = by_source(last, "listener_id", "context").join(model, ["source", "given"])
+    votes = skew_join(by_source(last, "listener_id", "context"), model, ["source", "given"])
     most_played = F.lit([song.pick for song in songs.orderBy(F.desc("count"), *SONG).take(n)]).cast("array<bigint>")
     scored = (
         votes.select("listener_id", "pick", _points(weight * F.col("chance")))

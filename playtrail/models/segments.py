@@ -27,7 +27,8 @@ def listener_segments(plays: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
             F.transform("counts", lambda count: count / F.col("plays")).alias("shares"),
         )
     )
-    if k == 1 or profiles.isEmpty():
+    profiles_differ = profiles.select(F.min("shares") != F.max("shares")).first()[0]
+    if k == 1 or not profiles_differ:
         clustered = profiles.withColumn("cluster", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("shares")))

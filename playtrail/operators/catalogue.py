@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.functions.names import base_title, fold_name, lead_artist
+from playtrail.defaults import CHART_SIZE
+from playtrail.functions.names import base_title, fold_name, lead_artist, song_label
 from playtrail.operators.charts import artist_plays
 from playtrail.operators.components import connected_components
 from playtrail.operators.groups import list_pairs
 from playtrail.operators.joins import skew_join
+from playtrail.operators.ranking import top_k
 from playtrail.schemas import OVERALL, SONG
 from playtrail.session import materialize
 
@@ -159,6 +161,14 @@ def match_song_versions(plays: DataFrame) -> DataFrame:
     )
 
 
+def top_works(plays: DataFrame, n: int | None = CHART_SIZE) -> DataFrame:
+    """The song chart with all versions of a work counted together, under its main version."""
+    works = match_song_versions(plays).where("song_name = main_song_name AND artists = main_artists")
+    label = song_label(F.col("song_name"), F.col("artists")).alias("song")
+    ranked = top_k(works, OVERALL, [F.desc("work_plays"), *SONG], n)
+    return ranked.select("chart_rank", label, F.col("work_plays").alias("plays"), "versions")
+
+
 def _count_plays(plays: DataFrame, by: Sequence[str]) -> DataFrame:
     return plays.groupBy(*by).agg(F.count("*").alias("plays"))
 

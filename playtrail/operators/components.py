@@ -21,8 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    centres = edges.select("low").distinct().select("low", "low")
-    return edges.union(centres).toDF("node", "component")
+    leaves = edges.toDF("node", "component")
+    return leaves.unionByName(leaves.withColumn("node", F.col("component")).distinct())
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Keeping a history unique: merging arrivals into it, cutting it and moving it to other zones."""
 
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
-from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from playtrail import defaults
 from playtrail.functions.numbers import or_zero
 from playtrail.functions.times import instant_of, local_wall
-from playtrail.operators.joins import lookup, skew_join
+from playtrail.operators import joins
 from playtrail.operators.pages import calendar_columns
 from playtrail.operators.ranking import top_k
 from playtrail.operators.sequences import SLICE, slice_by_quantile, within_slice
@@ -34,24 +35,36 @@ def dedup_plays(plays: DataFrame) -> DataFrame:
     return first_arrivals(polled, ARRIVAL, F.count("*").alias("copies"))
 
 
-def local_dates(plays: DataFrame, local: str = "played_at_local") -> list[date]:
-    """The distinct dates of a local time column, a list that the calendar bounds."""
-    days = plays.select(F.col(local).cast("date")).dropna().distinct()
-    return sorted(day for (day,) in days.collect())
+def date_counts(plays: DataFrame, local: str = "played_at_local") -> dict[str, int]:
+    """The rows on each date of a local time column, by ISO date. The calendar bounds what is collected."""
+    days = plays.groupBy(F.col(local).cast("date").alias("day")).count().dropna()
+    return dict(days.select(F.col("day").cast("string"), "count").collect())
 
 
-def on_dates(days: Iterable[date]) -> Column:
-    """A filter on ``played_at_date`` that reaches the scan and prunes folders and row groups."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"played_at_date IN ({literals})") if literals else F.lit(False)
+def on_dates(days: Iterable[str], day: str = "played_at_date") -> Column:
+    """A filter on ISO dates that reaches the scan, where it prunes folders and row groups."""
+    literals = ", ".join(f"DATE '{text}'" for text in days)
+    return F.expr(f"{day} IN ({literals})") if literals else F.lit(False)
 
 
-def stored_keys(history: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The keys that the history holds on the dates of ``incoming``; other dates are not read.
+def stored_rivals(history: DataFrame, incoming: DataFrame) -> DataFrame:
+    """A part of the history that holds every stored play with the key of an ``incoming`` one.
 
-    Finding the dates runs ``incoming``, so materialize it first if it is costly.
+    Only the incoming dates are read. Most of those have just a few late plays; their keys are
+    broadcast, up to a fixed total, so that only the busy dates' stored plays are ever shuffled.
+    Counting the dates runs ``incoming``, so materialize it first if it is costly.
     """
-    return history.where(on_dates(local_dates(incoming))).select(*PLAY_KEY)
+    counts = date_counts(incoming)
+    days = sorted(counts, key=counts.get)
+    quiet = bisect_right(list(accumulate(map(counts.get, days))), joins.BROADCAST_ROWS)
+    few_keys = incoming.where(on_dates(days[:quiet], "date(played_at_local)")).select(*PLAY_KEY)
+    matches = history.where(on_dates(days[:quiet])).join(F.broadcast(few_keys), list(PLAY_KEY), "left_semi")
+    return matches.unionByName(history.where(on_dates(days[quiet:])))
+
+
+def stored_keys(history: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The keys of ``stored_rivals``, to be joined with the incoming plays."""
+    return stored_rivals(history, incoming).select(*PLAY_KEY)
 
 
 def new_plays(incoming: DataFrame, history: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
@@ -90,13 +103,13 @@ def retain_last(plays: DataFrame, listeners: DataFrame) -> DataFrame:
     sliced = slice_by_quantile(plays, "play_id")
     later_slices = Window.partitionBy("listener_id").orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     counts = sliced.groupBy("listener_id", SLICE).count().withColumn("_later", F.sum("count").over(later_slices))
-    rooms = (
+    rooms = materialize(
         with_settings(counts, listeners, "snapshot_size")
         .select("listener_id", SLICE, (F.col("snapshot_size") - or_zero("_later")).alias("_room"))
         .where(F.col("_room") > 0)
     )
     return (
-        sliced.join(rooms, ["listener_id", SLICE])
+        sliced.join(F.broadcast(rooms) if joins.is_small(rooms) else rooms, ["listener_id", SLICE])
         .withColumn("_place", F.row_number().over(within_slice(LISTENER, [F.desc("play_id")])))
         .where(F.col("_place") <= F.col("_room"))
         .select(*plays.columns)
@@ -116,14 +129,15 @@ def zone_changes(plays: DataFrame, listeners: DataFrame) -> DataFrame:
         .drop("played_at_utc", "zone")
     )
     # Stored keys are unique, so a play that stays can only meet another on a key that one moves to.
-    entered = moved.select("listener_id", F.col("new_local").alias("played_at_local")).distinct()
-    holders = lookup(plays.where(on_dates(local_dates(moved, "new_local"))), entered, PLAY_KEY, "left_semi")
-    staying = holders.join(moved, "play_id", "left_anti").select("play_id", *PLAY_KEY, "played_at_local")
-    rivals = moved.union(staying)
+    holders = stored_rivals(plays, moved.withColumnRenamed("new_local", "played_at_local"))
+    staying = holders.join(moved, "play_id", "left_anti").selectExpr(
+        "play_id", "listener_id", "played_at_local AS old_local", "played_at_local AS new_local"
+    )
+    rivals = moved.unionByName(staying)
 
     key = ["listener_id", "new_local"]
     changes = (
-        skew_join(rivals, rivals.groupBy(*key).agg(F.min("play_id").alias("first_id")), key)
+        joins.skew_join(rivals, rivals.groupBy(*key).agg(F.min("play_id").alias("first_id")), key)
         .withColumn("kept", F.col("play_id") == F.col("first_id"))
         .where("new_local != old_local OR NOT kept")
     )
@@ -135,7 +149,7 @@ def apply_zone_changes(plays: DataFrame, changes: DataFrame) -> DataFrame:
     corrected = {"played_at_local": "new_local", **{name: name for name in CALENDAR}}
     by_play = changes.select("play_id", F.struct("kept", *corrected.values()).alias("_change"))
     return (
-        lookup(plays, by_play, "play_id", "left")
+        joins.lookup(plays, by_play, "play_id", "left")
         .where(F.col("_change").isNull() | F.col("_change.kept"))
         .withColumns({name: F.coalesce(f"_change.{source}", name) for name, source in corrected.items()})
         .select(*plays.columns)

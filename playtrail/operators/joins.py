@@ -21,8 +21,11 @@ def skew_join(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how:
     return left.join(right, [*key, "_hash"], how).drop("_hash")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join with a stored table of narrow rows: by broadcast if it counts few, else by ``skew_join``."""
-    if table.count() > BROADCAST_ROWS:
-        return skew_join(rows, table, key, how)
-    return rows.join(F.broadcast(table), key if isinstance(key, str) else list(key), how)
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table of narrow rows counts few enough of them to be broadcast."""
+    return table.count() <= BROADCAST_ROWS
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join with a stored table of narrow rows: by broadcast if it is small, else by ``skew_join``."""
+    return rows.join(F.broadcast(table), key, how) if is_small(table) else skew_join(rows, table, key, how)

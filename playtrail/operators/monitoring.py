@@ -102,7 +102,8 @@ def key_collisions(polled: DataFrame) -> DataFrame:
 def ingest_lag(plays: DataFrame) -> DataFrame:
     """Per UTC day of storage, exact percentiles of the seconds from playing to storing.
 
-    The percentiles are read off a histogram of lags, so no task holds a whole day's values.
+    The percentiles are read off a histogram of lags, so no task holds a whole day's values. What
+    is broadcast has one row per day.
     """
     stored = plays.where(F.col("created_at").isNotNull()).select(
         utc_wall(F.col("created_at")).cast("date").alias("stored_date"),
@@ -122,7 +123,7 @@ def ingest_lag(plays: DataFrame) -> DataFrame:
         return F.min(F.when(F.col("covered") * 100 >= F.col("plays") * percent, F.col("lag")))
 
     return (
-        cumulative.join(days, "stored_date")
+        cumulative.join(F.broadcast(days), "stored_date")
         .groupBy(*days.columns)
         .agg(percentile(50).alias("median_lag"), percentile(95).alias("p95_lag"))
         .select("stored_date", "plays", "median_lag", "p95_lag", "max_lag", "late_plays", "dates_touched")

@@ -1,9 +1,12 @@
 """Advancing snapshots page by page, with the snapshot itself as the only memory of plays seen.
 
-Whether an item is appended depends on what all earlier pages evicted, so a listener's pages have to
-be taken in sequence. That step is kept as thin as possible: parsing, validation and joining the
-names back run in parallel, and the sequence sees only one short array of integers per page. It
-streams through them and holds no more than one snapshot, however many pages a listener has.
+Whether an item is appended depends on what earlier pages evicted, so pages have to be taken in
+sequence. That step is kept thin: it sees one short array of integers per page, while parsing and
+joining the names back are ordinary Spark work.
+
+A listener with very many pages is cut into *legs* that roll side by side, each at first from an
+empty list. A leg rolls again whenever the leg before it ends on another list than it started from,
+so the result is exact. A bounded list soon forgets its start, and two passes are usually enough.
 """
 
 from collections import Counter, deque
@@ -16,68 +19,94 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.times import wall_seconds
 from playtrail.operators.groups import stack
+from playtrail.operators.sequences import slice_by_quantile, with_running_sum
 from playtrail.operators.settings import with_settings
-from playtrail.schemas import ARRIVAL, NAMES, PLAY_KEY
+from playtrail.schemas import ARRIVAL, LISTENER, NAMES, PLAY_KEY
 from playtrail.session import materialize, ship_by_value
 
-_SURVIVORS = "listener_id BIGINT, appended BIGINT, row_ids ARRAY<BIGINT>"
-_LISTENERS_PER_BATCH = 1000
+_LEG = ["listener_id", "leg"]
+_ROLLED = "listener_id LONG, leg LONG, start ARRAY<LONG>, appended LONG, seconds ARRAY<LONG>, ids ARRAY<LONG>"
+_LEGS_PER_BATCH = 1000
 
 
-def roll_entries(entries: DataFrame, polled: DataFrame, listeners: DataFrame) -> DataFrame:
+def roll_entries(entries: DataFrame, polled: DataFrame, listeners: DataFrame, leg_pages: int = 20_000) -> DataFrame:
     """The elements of each listener's list after all ``polled`` plays, starting from ``entries``.
 
     ``batch_id`` is the page that appended an element and null for one from the file. ``appended``
     counts all elements that the listener's pages appended, including those cut off again.
     """
-    ship_by_value(__name__)
-    candidates = materialize(
-        stack(polled.select(*PLAY_KEY, *NAMES, *ARRIVAL), entries.select(*PLAY_KEY, *NAMES, "item_pos"))
-        .withColumn("row_id", F.monotonically_increasing_id())
+    elements = stack(polled.select(*PLAY_KEY, *NAMES, *ARRIVAL), entries.select(*PLAY_KEY, *NAMES, "item_pos"))
+    elements = materialize(elements.withColumn("id", F.monotonically_increasing_id()))
+    item = F.struct("item_pos", wall_seconds(F.col("played_at_local")).alias("second"), "id")
+    lists = materialize(
+        elements.groupBy("listener_id", "batch_id")
+        .agg(F.sort_array(F.collect_list(item)).alias("items"))
+        .selectExpr("listener_id", "batch_id", "0L AS leg", "items.second AS seconds", "items.id AS ids")
     )
-    item = F.struct("item_pos", wall_seconds(F.col("played_at_local")).alias("second"), "row_id")
-    pages = candidates.groupBy("listener_id", "batch_id").agg(F.sort_array(F.collect_list(item)).alias("items"))
     survivors = (
-        with_settings(pages, listeners, "snapshot_size")
-        .repartition("listener_id")
-        .sortWithinPartitions("listener_id", F.asc_nulls_first("batch_id"))
-        .select(
-            "listener_id",
-            "snapshot_size",
-            F.col("batch_id").isNull().alias("is_file"),
-            F.col("items.second").alias("seconds"),
-            F.col("items.row_id").alias("row_ids"),
-        )
-        .mapInPandas(_roll_partition, _SURVIVORS)
-        .select("appended", F.posexplode("row_ids").alias("item_pos", "row_id"))
+        _roll_listeners(lists.where("batch_id IS NULL"), lists.where("batch_id IS NOT NULL"), listeners, leg_pages)
+        .groupBy("listener_id")
+        .agg(F.sum("appended").alias("appended"), F.max_by("ids", "leg").alias("ids"))
+        .select("appended", F.posexplode("ids").alias("item_pos", "id"))
     )
-    return survivors.join(candidates.drop("item_pos"), "row_id").select(
+    return survivors.join(elements.drop("item_pos"), "id").select(
         "listener_id", "item_pos", "played_at_local", *NAMES, "batch_id", "appended"
     )
 
 
+def _roll_listeners(files: DataFrame, pages: DataFrame, listeners: DataFrame, leg_pages: int) -> DataFrame:
+    """Every leg, rolled from the list on which the leg before it really ends."""
+    if pages.groupBy("listener_id").count().where(F.col("count") > leg_pages).isEmpty():
+        return _roll_legs(files, pages, listeners)
+
+    numbered = with_running_sum(slice_by_quantile(pages, "batch_id"), LISTENER, ["batch_id"], F.lit(1), "page_no")
+    pages = materialize(numbered.withColumn("leg", F.floor((F.col("page_no") - 1) / leg_pages)))
+    rolled = materialize(_roll_legs(files, pages, listeners))
+    while not (starts := materialize(_corrected_starts(rolled))).isEmpty():
+        again = _roll_legs(starts, pages.join(starts, _LEG, "left_semi"), listeners)
+        rolled = materialize(rolled.join(starts, _LEG, "left_anti").unionByName(again))
+    return rolled
+
+
+def _corrected_starts(rolled: DataFrame) -> DataFrame:
+    handed_on = rolled.selectExpr("listener_id", "leg + 1 AS leg", "seconds", "ids")
+    return handed_on.join(rolled.select(*_LEG, "start"), _LEG).where("ids != start").drop("start")
+
+
+def _roll_legs(starts: DataFrame, pages: DataFrame, listeners: DataFrame) -> DataFrame:
+    ship_by_value(__name__)
+    return (
+        with_settings(stack(pages, starts), listeners, "snapshot_size")
+        .repartition(*_LEG)
+        .sortWithinPartitions(*_LEG, F.asc_nulls_first("batch_id"))
+        .select(*_LEG, "snapshot_size", F.col("batch_id").isNull().alias("is_start"), "seconds", "ids")
+        .mapInPandas(_roll_partition, _ROLLED)
+    )
+
+
 def _roll_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     pages = (page for batch in batches for page in batch.itertuples(index=False))
-    rolled = ((listener_id, *_roll(own)) for listener_id, own in groupby(pages, lambda page: page.listener_id))
-    while chunk := list(islice(rolled, _LISTENERS_PER_BATCH)):
-        yield pd.DataFrame(chunk, columns=["listener_id", "appended", "row_ids"])
+    rolled = ((*leg, *_roll(own)) for leg, own in groupby(pages, lambda page: (page.listener_id, page.leg)))
+    while legs := list(islice(rolled, _LEGS_PER_BATCH)):
+        yield pd.DataFrame(legs)
 
 
-def _roll(pages: Iterable) -> tuple[int, list[int]]:
-    """How many items one listener's pages append, and the rows that are left in the end."""
-    kept, held, appended = deque(), Counter(), 0
+def _roll(pages: Iterable) -> tuple[list[int], int, list[int], list[int]]:
+    """For one leg: the ids it starts from, how many items it appends, and its final seconds and ids."""
+    start, appended, kept, held = [], 0, deque(), Counter()
     for page in pages:
         length_before = len(kept)
-        for second, row_id in zip(page.seconds.tolist(), page.row_ids.tolist()):
-            if page.is_file or second not in held:
-                kept.append((second, row_id))
+        for second, element_id in zip(page.seconds.tolist(), page.ids.tolist()):
+            if page.is_start or second not in held:
+                kept.append((second, element_id))
                 held[second] += 1
-        if page.is_file or len(kept) == length_before:
-            continue
-        appended += len(kept) - length_before
-        while len(kept) > page.snapshot_size:
-            second, _ = kept.popleft()
-            held[second] -= 1
-            if not held[second]:
-                del held[second]
-    return appended, [row_id for _, row_id in kept]
+        if page.is_start:
+            start = page.ids.tolist()
+        elif len(kept) > length_before:
+            appended += len(kept) - length_before
+            while len(kept) > page.snapshot_size:
+                second, _ = kept.popleft()
+                held[second] -= 1
+                if not held[second]:
+                    del held[second]
+    return start, appended, [second for second, _ in kept], [element_id for _, element_id in kept]

@@ -72,8 +72,12 @@ def _candidates(signatures: DataFrame, threshold: float, bucket_limit: int) -> D
     in_own_part = side("a", F.pmod("member.taste", "parts"))
     in_every_part = side("b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     near = in_own_part.join(in_every_part, ["bucket", "part"]).where(_may_be_similar(threshold))
-    alike = signatures.groupBy("taste").count().where(F.col("count") > 1).select("taste", "taste")
-    taste_pairs = near.select("a.taste", "b.taste").union(alike).toDF("taste_a", "taste_b").distinct()
+    alike = signatures.groupBy("taste").count().where(F.col("count") > 1)
+    taste_pairs = (
+        near.selectExpr("a.taste AS taste_a", "b.taste AS taste_b")
+        .unionByName(alike.selectExpr("taste AS taste_a", "taste AS taste_b"))
+        .distinct()
+    )
     return (
         taste_pairs.join(signatures.selectExpr("taste AS taste_a", "listener_id AS a", "size AS size_a"), "taste_a")
         .join(signatures.selectExpr("taste AS taste_b", "listener_id AS b", "size AS size_b"), "taste_b")

@@ -23,13 +23,15 @@ def stats_summary(
     as_of: date | None = None,
     by: Sequence[str] = LISTENER,
     n: int = SUMMARY_CHART_SIZE,
+    charts: Sequence[str] = CHARTS,
 ) -> DataFrame:
     """Totals, distinct counts, top lists, streaks, daily average and histograms of each group.
 
     ``total_plays`` is the lifetime counter from ``counters``, or the number of plays if there is
     no such table. Groups that occur only in ``counters`` or ``listeners`` get zeros and empty lists.
+    There is a top list of ``n`` entries for each of ``charts``.
     """
-    parts = [*_chart_figures(subject_plays(plays, by), by, n), activity(plays, as_of, by), _histograms(plays, by)]
+    parts = [*_chart_figures(plays, by, n, charts), activity(plays, as_of, by), _histograms(plays, by)]
     if counters is not None:
         parts.append(counters.groupBy(*by).agg(F.sum("play_count").alias("play_count")))
     if listeners is not None:
@@ -39,7 +41,7 @@ def stats_summary(
         *by,
         or_zero("plays" if counters is None else "play_count").alias("total_plays"),
         *(or_zero(f"unique_{chart}s").alias(f"unique_{chart}s") for chart in CHARTS),
-        *(_or_empty(f"top_{chart}s") for chart in CHARTS),
+        *(_or_empty(f"top_{chart}s") for chart in charts),
         or_zero("current_streak").alias("current_streak"),
         or_zero("longest_streak").alias("longest_streak"),
         average_per_day(F.col("plays"), F.col("active_days")).alias("daily_average"),
@@ -59,7 +61,7 @@ def year_in_review(plays: DataFrame) -> DataFrame:
         .groupBy(*by)
         .agg(F.count("*").alias("new_artists"))
     )
-    parts = [*_chart_figures(subject_plays(plays, by), by, 1), _calendar_figures(plays, by), discoveries]
+    parts = [*_chart_figures(plays, by, 1, CHARTS), _calendar_figures(plays, by), discoveries]
     return side_by_side(by, *parts).select(
         *by,
         "plays",
@@ -72,14 +74,19 @@ def year_in_review(plays: DataFrame) -> DataFrame:
     )
 
 
-def _chart_figures(subjects: DataFrame, by: Sequence[str], n: int) -> tuple[DataFrame, DataFrame]:
-    """Distinct counts and top lists. Both read ``plays``, which lets them share one shuffle."""
+def _chart_figures(plays: DataFrame, by: Sequence[str], n: int, charts: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Distinct counts and top lists.
+
+    The counts and the choice of charts both go through ``plays``. That keeps the optimizer from
+    tailoring the aggregation to either branch, so the two share one scan and one shuffle.
+    """
+    subjects = subject_plays(plays, by)
     counts = subjects.groupBy(*by).agg(*(F.count(in_chart(chart)).alias(f"unique_{chart}s") for chart in CHARTS))
     entry = F.struct("chart_rank", F.struct("name", "plays").alias("entry"))
     lists = (
-        rank_subjects(subjects, by, n)
+        rank_subjects(subjects.where(F.coalesce(*map(in_chart, charts), F.lit(0)) > 0), by, n)
         .groupBy(*by)
-        .agg(*(_sorted_entries(in_chart(chart, entry)).alias(f"top_{chart}s") for chart in CHARTS))
+        .agg(*(_sorted_entries(in_chart(chart, entry)).alias(f"top_{chart}s") for chart in charts))
     )
     return counts, lists
 

@@ -1,9 +1,10 @@
-"""Jobs that rewrite part of the stored history. Folders of other dates are neither read nor written."""
+"""Jobs that rewrite part of the stored history. The folders of unaffected dates stay as they are."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrail.operators.history import apply_zone_changes, local_dates, zone_changes
+from playtrail.operators.history import apply_zone_changes, date_counts, on_dates, zone_changes
+from playtrail.operators.joins import lookup
 from playtrail.plans.rollups import invalidate_rollups
 from playtrail.session import materialize, shuffle_width
 from playtrail.sources.layout import DISPLACED_PLAYS, HISTORY
@@ -20,9 +21,10 @@ def rezone_history(store: Store, listeners: DataFrame) -> DataFrame:
     with store.commit() as commit:
         history = commit.read(HISTORY)
         changes = materialize(zone_changes(history, listeners))
-        days = local_dates(changes, "old_local")
+        days = date_counts(changes, "old_local")
         if days:
-            commit.append(DISPLACED_PLAYS, history.join(changes.where(~F.col("kept")), "play_id", "left_semi"))
+            dropped = changes.where(~F.col("kept")).select("play_id")
+            commit.append(DISPLACED_PLAYS, lookup(history.where(on_dates(days)), dropped, "play_id", "left_semi"))
             commit.rewrite_dates(HISTORY, days, lambda plays: apply_zone_changes(plays, changes))
             invalidate_rollups(commit)
     return changes
@@ -66,7 +68,7 @@ def compact_history(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> Data
         census = materialize(file_census(commit.read(HISTORY)).withColumn("rewritten", is_scattered))
         # One row per date: the calendar bounds what is collected and broadcast here.
         plan = census.where("rewritten").select("played_at_date", F.least(needed, "files").alias("parts"))
-        parts = dict(plan.collect())
+        parts = dict(plan.select(F.col("played_at_date").cast("string"), "parts").collect())
 
         def merge(plays: DataFrame) -> DataFrame:
             part = F.pmod(F.xxhash64("play_id"), F.col("parts"))

@@ -13,8 +13,16 @@ from playtrail.operators.joins import lookup
 from playtrail.operators.reports import with_report
 from playtrail.operators.snapshots import build_snapshots
 from playtrail.operators.summary import stats_summary
-from playtrail.session import concurrently, materialize
-from playtrail.sources.layout import COUNTERS, HISTORY, REPORT_BACKUPS, REPORTS, SNAPSHOT_BACKUPS, SNAPSHOTS
+from playtrail.session import concurrently
+from playtrail.sources.layout import (
+    COUNTERS,
+    HISTORY,
+    OUTDATED_LISTENERS,
+    REPORT_BACKUPS,
+    REPORTS,
+    SNAPSHOT_BACKUPS,
+    SNAPSHOTS,
+)
 from playtrail.sources.store import Commit
 
 
@@ -35,7 +43,7 @@ def publish_reports(
     counters = commit.read(COUNTERS)
     if only is not None:
         counters, listeners = counters.join(only, "listener_id", "left_semi"), only
-    summary = stats_summary(_history_of(commit, only), counters, listeners, as_of)
+    summary = stats_summary(_history_of(commit, only), counters, listeners, as_of, charts=["artist"])
     reports = with_report(summary).withColumn("top_artist", F.get("top_artists", 0)["name"])
     commit.upsert(REPORTS, _stamped(commit, reports), backup=REPORT_BACKUPS)
 
@@ -49,11 +57,17 @@ def publish(commit: Commit, listeners: DataFrame, as_of: date | None = None, onl
     )
 
 
-def refresh_changed(commit: Commit, gained: DataFrame, listeners: DataFrame, as_of: date | None = None) -> None:
-    """Republish for the listeners who have a play in ``gained``, and for nobody else."""
-    changed = materialize(gained.select("listener_id").distinct())
-    if not changed.isEmpty():
-        publish(commit, listeners, as_of, only=changed)
+def mark_outdated(commit: Commit, gained: DataFrame) -> None:
+    """Note the listeners who have a play in ``gained`` for the next ``refresh_changed``."""
+    if not gained.isEmpty():
+        commit.append(OUTDATED_LISTENERS, gained.select("listener_id").distinct())
+
+
+def refresh_changed(commit: Commit, listeners: DataFrame, as_of: date | None = None) -> None:
+    """Republish for the listeners who have gained plays since the last refresh, and for nobody else."""
+    if commit.paths(OUTDATED_LISTENERS):
+        publish(commit, listeners, as_of, only=commit.read(OUTDATED_LISTENERS))
+        commit.clear(OUTDATED_LISTENERS)
 
 
 def _history_of(commit: Commit, only: DataFrame | None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The writes from which the ingest jobs are put together. Each works inside one commit."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,14 @@ from playtrail.operators.groups import stack
 from playtrail.operators.history import new_plays
 from playtrail.operators.pages import calendar_columns
 from playtrail.operators.ranking import number_rows
+from playtrail.operators.settings import resolve_settings
 from playtrail.schemas import ARRIVAL
 from playtrail.session import empty_table, materialize
 from playtrail.sources.layout import COUNTERS, HISTORY, LEDGER, REJECTED_ITEMS
 from playtrail.sources.store import Commit, Version
 
+log = logging.getLogger(__name__)
+
 LAST_PLAY_ID = "last_play_id"
 
 
@@ -22,19 +26,23 @@ class RejectedInput(ValueError):
     """Raised in strict mode, before anything is written, for input that would be set aside."""
 
 
-def refuse_any(problems: DataFrame, what: str) -> None:
-    """Raise ``RejectedInput`` with an example if there are any ``problems``."""
-    example = problems.first()
-    if example is not None:
-        raise RejectedInput(f"{what}, for example {example.asDict()}")
+def check_settings(listeners: DataFrame, strict: bool = False) -> None:
+    """Warn of unknown zones and of sizes out of range, or fail on them if ``strict``."""
+    invalid = resolve_settings(listeners).where(~F.col("is_valid"))
+    count, example = invalid.agg(F.count("*"), F.min("listener_id")).first()
+    message = f"the settings of {count} listeners are invalid, for example those of listener {example}"
+    if count and strict:
+        raise RejectedInput(message)
+    if count:
+        log.warning(message)
 
 
 def quarantine(commit: Commit, faults: DataFrame, strict: bool = False) -> None:
     """Set bad items and unreadable pages aside with their reason, or fail on them if ``strict``."""
-    if strict:
-        refuse_any(faults, "the pages hold faults")
-    else:
+    if not strict:
         commit.upsert(REJECTED_ITEMS, faults.hint("rebalance"))
+    elif example := faults.first():
+        raise RejectedInput(f"the pages hold faults, for example {example.asDict()}")
 
 
 def last_play_id(version: Version) -> int:
@@ -74,7 +82,7 @@ def advance_counters(commit: Commit, checked: DataFrame, added: DataFrame) -> No
     """
     page = ["batch_id", "listener_id"]
     polls = materialize(
-        stack(checked.select(*page), added.where(F.col("batch_id").isNotNull()).select(*page, "play_id"))
+        stack(checked.select(*page), added.select(*page, "play_id"))
         .groupBy(*page)
         .agg(F.count("play_id").alias("new_plays"))
     )

@@ -13,10 +13,9 @@ from playtrail.operators.groups import side_by_side, stack
 from playtrail.operators.history import with_instants
 from playtrail.operators.pages import WHOLE_PAGE, check_items, faults, normalize_plays, valid_plays
 from playtrail.operators.rolling import roll_entries
-from playtrail.operators.settings import resolve_settings
 from playtrail.operators.snapshots import render_snapshots, snapshot_states, usable_entries
-from playtrail.plans.publish import refresh_changed, save_snapshots
-from playtrail.plans.steps import add_plays, advance_counters, quarantine, refuse_any
+from playtrail.plans.publish import mark_outdated, refresh_changed, save_snapshots
+from playtrail.plans.steps import add_plays, advance_counters, check_settings, quarantine
 from playtrail.schemas import ARRIVAL, LISTENER, NAMES, PLAY_KEY
 from playtrail.session import concurrently, materialize
 from playtrail.sources.layout import COUNTERS, HISTORY, REJECTED_ITEMS
@@ -32,14 +31,20 @@ def sync_plays(
     snapshots: DataFrame | None = None,
     as_of: date | None = None,
     strict: bool = False,
+    publish: bool = True,
 ) -> DataFrame:
     """The regular run: backfill ``snapshots``, merge ``pages``, count, and republish what changed.
 
     Returns one row per listener with what the run added and refused, and the totals after it.
     With ``strict``, invalid settings or any fault in the pages raise ``RejectedInput`` instead.
+    Publishing reads the changed listeners' whole histories; a run that does not ``publish`` leaves
+    that to the next one that does.
     """
+    check_settings(listeners, strict)
     with store.commit() as commit:
-        checked, added = ingest(commit, pages, listeners, snapshots, as_of, strict)
+        checked, added = ingest(commit, pages, listeners, snapshots, strict)
+        if publish:
+            refresh_changed(commit, listeners, as_of)
 
     is_rejected_item = F.col("reason").isNotNull() & (F.col("item_pos") != WHOLE_PAGE)
     named = [table.select("listener_id") for table in (listeners, snapshots) if table is not None]
@@ -53,7 +58,7 @@ def sync_plays(
         commit.read(HISTORY).groupBy("listener_id").agg(F.count("*").alias("history_plays")),
         *named,
     )
-    return figures.fillna(0).withColumn("refreshed", F.col("new_plays") > 0)
+    return figures.fillna(0).withColumn("refreshed", F.lit(publish) & (F.col("new_plays") > 0))
 
 
 def ingest(
@@ -61,12 +66,9 @@ def ingest(
     pages: DataFrame,
     listeners: DataFrame,
     snapshots: DataFrame | None = None,
-    as_of: date | None = None,
     strict: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """The writes of ``sync_plays`` inside a given commit. Returns the checked items and added plays."""
-    if strict:
-        refuse_any(resolve_settings(listeners).where(~F.col("is_valid")), "some settings are invalid")
+    """All of a sync but publishing, inside a given commit. Returns the checked items and added plays."""
     checked, migrated = concurrently(
         commit.spark,
         lambda: _check_pages(commit, pages, listeners, strict),
@@ -74,8 +76,8 @@ def ingest(
     )
     # Their null batch_id puts snapshot entries before every polled item.
     added = add_plays(commit, stack(valid_plays(checked).select(*_INCOMING), *migrated))
-    advance_counters(commit, checked, added)
-    refresh_changed(commit, added.where(F.col("batch_id").isNotNull()), listeners, as_of)
+    polled = added.where(F.col("batch_id").isNotNull())
+    concurrently(commit.spark, lambda: advance_counters(commit, checked, polled), lambda: mark_outdated(commit, polled))
     return checked, added
 
 
@@ -86,18 +88,10 @@ def reject_items(store: Store, pages: DataFrame, listeners: DataFrame, strict: b
     return commit.read(REJECTED_ITEMS)
 
 
-def append_plays(
-    store: Store, pages: DataFrame, listeners: DataFrame, counted: bool = True, strict: bool = False
-) -> DataFrame:
-    """Merge pages into the history and, if ``counted``, the counters, but publish nothing.
-
-    Returns the added plays.
-    """
+def append_plays(store: Store, pages: DataFrame, listeners: DataFrame, strict: bool = False) -> DataFrame:
+    """Backfill the history from pages, leaving counters and documents alone. Returns the added plays."""
     with store.commit() as commit:
-        checked = _check_pages(commit, pages, listeners, strict)
-        added = add_plays(commit, valid_plays(checked).select(*_INCOMING))
-        if counted:
-            advance_counters(commit, checked, added)
+        added = add_plays(commit, valid_plays(_check_pages(commit, pages, listeners, strict)).select(*_INCOMING))
     return added
 
 

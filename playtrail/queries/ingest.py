@@ -85,7 +85,7 @@ def append_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the polled plays whose key is absent, and read back the whole merged history."""
     tables = Tables(spark, data_dir)
     store = store_over(tables)
-    sync.append_plays(store, tables.poll_pages, tables.listeners, counted=False)
+    sync.append_plays(store, tables.poll_pages, tables.listeners)
     is_new = F.col("batch_id").isNotNull().alias("is_new")
     return store.read(HISTORY).select(*PLAY_KEY, "played_at_utc", "played_at_date", *NAMES, is_new)
 
@@ -93,9 +93,9 @@ def append_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def total_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance the lifetime counters, and read back what each poll added and the total after it."""
     tables = Tables(spark, data_dir)
-    store = store_over(tables)
-    sync.append_plays(store, tables.poll_pages, tables.listeners)
-    return store.read(LEDGER)
+    with store_over(tables).commit() as commit:
+        sync.ingest(commit, tables.poll_pages, tables.listeners)
+    return commit.read(LEDGER)
 
 
 def migrate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,5 +117,5 @@ def upsert_artist_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = store_over(tables)
     rollups.update_artist_totals(store)
-    sync.append_plays(store, tables.poll_pages, tables.listeners, counted=False)
+    sync.append_plays(store, tables.poll_pages, tables.listeners)
     return rollups.update_artist_totals(store)

@@ -34,3 +34,8 @@ def shared_album_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_song_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every song with the main version of its work, so that charts can count versions together."""
     return catalogue.match_song_versions(Tables(spark, data_dir).plays)
+
+
+def top_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played songs when live, remastered and other versions count as one."""
+    return catalogue.top_works(Tables(spark, data_dir).plays)

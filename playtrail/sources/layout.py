@@ -20,6 +20,8 @@ REPORTS = Table(
     key=schemas.LISTENER,
 )
 REPORT_BACKUPS = Table("report_backups", REPORTS.schema)
+# The listeners who have gained polled plays since their documents were last published.
+OUTDATED_LISTENERS = Table("outdated_listeners", "listener_id BIGINT")
 
 REJECTED_ITEMS = Table(
     "rejected_items",

@@ -9,13 +9,15 @@ Nothing is overwritten or deleted. A store takes one writer at a time.
 """
 
 import json
+import posixpath
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, field
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +27,8 @@ from pyspark.sql.types import StructType
 from playtrail.session import empty_table, setting
 from playtrail.sources import files
 
+COMMITS_FOLDER = "commits"
+STREAMS_FOLDER = "streams"
 DATE_FOLDER = "/played_at_date="
 # A keyed table is merged into one folder when reading it would take more than this many.
 MAX_UPSERT_FOLDERS = 32
@@ -132,13 +136,12 @@ class Commit(Version):
             self._add(backup, written)
 
     def rewrite_dates(
-        self, table: Table, days: Collection[date], change: Callable[[DataFrame], DataFrame], by_date: bool = False
+        self, table: Table, days: Collection[str], change: Callable[[DataFrame], DataFrame], by_date: bool = False
     ) -> None:
-        """Pass every folder that may hold one of ``days`` through ``change``; the others stay."""
-        names = {day.isoformat() for day in days}
+        """Pass every folder that may hold one of the ISO ``days`` through ``change``; the others stay."""
         touched, untouched = [], []
         for folder in self.folders.get(table.name, []):
-            is_other_date = DATE_FOLDER in folder and folder.partition(DATE_FOLDER)[2] not in names
+            is_other_date = DATE_FOLDER in folder and folder.partition(DATE_FOLDER)[2] not in days
             (untouched if is_other_date else touched).append(folder)
         rows = change(self._scan(table, table.schema, touched))
         self.folders[table.name] = untouched + self._write(table, rows.select(*table.columns), by_date)
@@ -188,8 +191,26 @@ class Store:
             saved = json.dumps({"folders": draft.folders, "marks": draft.marks})
             files.create_text(self.spark, self._commit_file(draft.number), saved)
 
+    def superseded_paths(self) -> list[str]:
+        """The folders of finished or failed jobs that the latest version does not use.
+
+        They only serve readers of earlier versions, and are what a retention policy may delete.
+        """
+        latest = self.latest()
+        used = {folder for folders in latest.folders.values() for folder in folders}
+        partly_used = {folder.partition(DATE_FOLDER)[0] for folder in used} - used
+        folders = []
+        for table in self._list("") if latest.number else []:
+            for write in [] if table in (COMMITS_FOLDER, STREAMS_FOLDER) else self._list(table):
+                if int(re.search(r"write=c(\d+)-", write)[1]) <= latest.number:
+                    folders += self._list(write) if write in partly_used else [write]
+        return [f"{self.root}/{folder}" for folder in folders if folder not in used]
+
+    def _list(self, folder: str) -> list[str]:
+        return [posixpath.join(folder, name) for name in files.list_names(self.spark, f"{self.root}/{folder}")]
+
     def _commit_file(self, number: int) -> str:
-        return f"{self.root}/commits/{number:012d}.json"
+        return f"{self.root}/{COMMITS_FOLDER}/{number:012d}.json"
 
     def _is_unused(self, number: int) -> bool:
         return not files.exists(self.spark, self._commit_file(number))

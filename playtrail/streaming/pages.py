@@ -12,6 +12,8 @@ from playtrail.functions.times import pause_exceeds, seconds_between
 from playtrail.operators.counters import with_total
 from playtrail.operators.history import stored_keys
 from playtrail.operators.pages import normalize_plays, parse_pages
+from playtrail.plans.publish import refresh_changed
+from playtrail.plans.steps import check_settings
 from playtrail.plans.sync import ingest
 from playtrail.schemas import LISTENER, NAMES, PLAY_KEY
 from playtrail.session import materialize
@@ -37,12 +39,25 @@ _LATEST_POLL = "latest_poll_micros"
 
 
 def stream_ingest(
-    pages: DataFrame, store: Store, listeners: DataFrame, as_of: date | None = None, every: str | None = None
+    pages: DataFrame,
+    store: Store,
+    listeners: DataFrame,
+    as_of: date | None = None,
+    every: str | None = None,
+    batches_per_refresh: int = 1,
 ) -> StreamingQuery:
-    """Sync each batch of pages into the store. The history is the only state, so no play is too late."""
-    return start_stream(
-        pages, store, "ingest", lambda commit, batch: ingest(commit, batch, listeners, as_of=as_of), every
-    )
+    """Sync each batch of pages into the store. The history is the only state, so no play is too late.
+
+    Republishing costs far more than ingesting, so it can be limited to every few batches.
+    """
+
+    def sync_batch(commit: Commit, batch: DataFrame) -> None:
+        ingest(commit, batch, listeners)
+        if commit.number % batches_per_refresh == 0:
+            refresh_changed(commit, listeners, as_of)
+
+    check_settings(listeners)
+    return start_stream(pages, store, "ingest", sync_batch, every)
 
 
 def distinct_plays(pages: DataFrame, listeners: DataFrame, horizon: str | None = None) -> DataFrame:

@@ -46,26 +46,35 @@ LIVE_SESSIONS = span_table("live_sessions")
 def stream_daily_stats(plays: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``LIVE_DAILY_STATS``: each date's plays and exact distinct listeners, artists and songs.
 
-    The state has a key per date and member instead of a set per date, so a busy date is spread over
-    all tasks.
+    The state is a count per date and member instead of a set per date, so a busy date is spread over
+    all tasks and a popular member is summed before the shuffle. Each batch adds the members that it
+    has seen first to the stored figures.
     """
     day = "played_at_date"
-    first_sightings = stack(mentions(plays, [day], albums=False), plays.select(day, "listener_id")).dropDuplicates()
-    changed_days = (
-        stack(first_sightings.select(day, "chart", "listener_id"), plays.select(day, F.lit(True).alias("is_play")))
-        .groupBy(day)
-        .agg(
-            F.count("is_play").alias("play_count"),
-            F.count("listener_id").alias("listeners"),
-            count_unique("artist"),
-            count_unique("song"),
-        )
+    # A row with neither a chart nor a listener counts the date's plays themselves.
+    members = stack(mentions(plays, [day], albums=False), plays.select(day, "listener_id"), plays.select(day))
+    changed = (
+        members.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*members.columns)
+        .agg(F.count("*").alias("plays"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .selectExpr(day, "chart", "listener_id", "plays", "is_new", "chart IS NULL AND listener_id IS NULL AS is_day")
+        .where("is_new OR is_day")
     )
 
     def publish(commit: Commit, batch: DataFrame) -> None:
-        commit.upsert(LIVE_DAILY_STATS, batch)
+        gains = materialize(
+            batch.groupBy(day).agg(
+                F.max(F.when(F.col("is_day"), F.col("plays"))).alias("play_count"),
+                F.count("listener_id").alias("listeners"),
+                count_unique("artist"),
+                count_unique("song"),
+            )
+        )
+        both = commit.read(LIVE_DAILY_STATS).join(gains, day, "left_semi").unionByName(gains)
+        sums = (F.sum(name).alias(name) for name in ("listeners", "unique_artists", "unique_songs"))
+        commit.upsert(LIVE_DAILY_STATS, both.groupBy(day).agg(F.max("play_count").alias("play_count"), *sums))
 
-    return start_stream(changed_days, store, LIVE_DAILY_STATS.name, publish, every, "update")
+    return start_stream(changed, store, LIVE_DAILY_STATS.name, publish, every, "update")
 
 
 def stream_top_artists(

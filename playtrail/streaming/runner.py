@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playtrail.sources.store import Commit, Store
+from playtrail.sources.store import STREAMS_FOLDER, Commit, Store
 
 
 def start_stream(
@@ -34,6 +34,6 @@ def start_stream(
                 # The stream's own state still has to advance, which it does as the rows are read.
                 batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/streams/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).foreachBatch(commit_batch).start()
+    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(commit_batch)
+    return writer.start(checkpointLocation=f"{store.root}/{STREAMS_FOLDER}/{name}")

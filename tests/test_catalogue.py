@@ -4,7 +4,7 @@ import re
 import unicodedata
 from collections import defaultdict
 
-from playtrail.operators.catalogue import match_song_versions
+from playtrail.operators.catalogue import match_song_versions, top_works
 from playtrail.queries import repertoire
 from tests.builders import play, plays_frame
 from tests.comparison import rows, sql_rows
@@ -42,14 +42,15 @@ def test_versions_of_a_work_are_joined_and_namesakes_stay_apart():
         [("", [""])],
     ]
     songs = [song for work in works for song in work]
-    matched = match_song_versions(plays_frame(play(n, n, "2024-01-01", *song) for n, song in enumerate(songs)))
+    plays = plays_frame(play(n, n, "2024-01-01", *song) for n, song in enumerate(songs))
     expected = [
         (*song, work.count(song), *work[0], len({str(version) for version in work}), len(work))
         for work in works
         for place, song in enumerate(work)
         if work.index(song) == place
     ]
-    assert rows(matched) == sorted(expected)
+    assert rows(match_song_versions(plays)) == sorted(expected)
+    assert rows(top_works(plays, 2)) == [(1, "Echo - Ann", 7, 6), (2, "Echo - ", 2, 2)]
 
 
 def test_every_song_belongs_to_exactly_one_work(spark, data_dir):

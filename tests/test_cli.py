@@ -53,6 +53,7 @@ def test_sync_from_files_then_report(run, tmp_path):
         "tracks": [entry("01/01/2024 - 09:00:00"), entry("02/01/2024 - 10:00:00", "Duet", ["Zoë", "Ann"])],
     }
     assert run("compact") == [{"rewritten_dates": 2}]
+    assert sum("/history/" in row["path"] for row in run("superseded")) == 2
     assert run("restore") == [{"restored_plays": 0}]
 
 

@@ -5,8 +5,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from playtrail.models.segments import listener_segments
 from playtrail.queries import predictions
 from playtrail.queries.common import CUTOFF, equivalent_sql
+from tests.builders import play, plays_frame
 from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows, sql_rows
 
 HEARD = f"SELECT DISTINCT listener_id, unnest(artists) AS artist FROM plays WHERE played_at_date <= '{CUTOFF}'"
@@ -152,3 +154,8 @@ def test_segments_are_consistent_and_tighter_than_one_group(spark, data_dir):
         assert all(result[list(segments).index(segment)][0] == segment for segment in segments)
         assert [row[4] for row in result] == pytest.approx(((shares - means) ** 2).sum(axis=1))
         assert ((shares - means) ** 2).sum() <= 0.75 * ((shares - shares.mean(axis=0)) ** 2).sum()
+
+
+def test_listeners_with_equal_profiles_form_one_segment():
+    plays = plays_frame(play(n, n, "2024-01-01 10:00") for n in (1, 2))
+    assert rows(listener_segments(plays)) == [(1, 1, 10, 1, 0.0), (2, 1, 10, 1, 0.0)]

@@ -1,7 +1,6 @@
 """Plans stay in the JVM, read no more than they need, and do not send a hot listener to one task."""
 
 import re
-from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,9 +73,9 @@ def test_looking_for_stored_keys_opens_only_the_incoming_dates(store):
     stored = plays_frame(play(day, 1, f"2024-01-0{day} 10:00") for day in range(1, 6))
     with store.commit() as commit:
         commit.append(HISTORY, stack(stored, frame(HISTORY.schema, [])), by_date=True)
-    keys = history.stored_keys(store.read(HISTORY), plays_frame([play(9, 1, "2024-01-03 12:00")]))
+    keys = history.stored_keys(store.read(HISTORY), plays_frame([play(9, 1, "2024-01-03 10:00")]))
     assert re.search(r"PartitionFilters: \[[^]]*played_at_date = 2024-01-03", plan_of(keys))
-    assert history.local_dates(keys) == [date(2024, 1, 3)]
+    assert history.date_counts(keys) == {"2024-01-03": 1}
 
 
 def test_a_hot_key_is_split_even_between_two_steps_on_that_key(eager_to_split):
@@ -93,6 +92,11 @@ def test_tables_too_large_to_broadcast_give_the_same_results(eager_to_split, awk
     assert_matches_sql(refreshed, awkward_dir, equivalent_sql("refresh_changed"))
 
 
+def test_stored_keys_are_found_on_quiet_and_on_busy_dates(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    assert_matches_sql(ingest.migrate_snapshot(spark, awkward_dir), awkward_dir, equivalent_sql("migrate_snapshot"))
+
+
 def test_slices_of_one_listener_are_even_however_its_ids_are_spread(spark):
     ids = spark.range(8000).selectExpr("0L AS listener_id", "id", "if(id < 7990, id, id * 1000000000000) AS play_id")
     sliced = sequences.slice_by_quantile(ids, "play_id")

@@ -7,7 +7,8 @@ import pytest
 
 from playtrail import schemas
 from playtrail.operators.pages import normalize_plays
-from playtrail.operators.snapshots import clean_snapshot
+from playtrail.operators.rolling import roll_entries
+from playtrail.operators.snapshots import clean_snapshot, usable_entries
 from playtrail.plans import sync
 from playtrail.plans.steps import RejectedInput
 from playtrail.queries import documents
@@ -70,6 +71,12 @@ def test_the_first_arrival_keeps_a_local_second(store):
     ]
 
 
+def test_a_time_at_the_end_of_the_calendar_does_not_stop_the_job(store):
+    pages = pages_frame(page(1, 1, [item("9999-12-31T23:59:59Z"), item("0001-01-01T00:00:00Z")]))
+    tokyo = listeners_frame((1, "Asia/Tokyo", None, None))
+    assert [sync.append_plays(store, pages, tokyo).count() for _ in range(2)] == [2, 0]
+
+
 def test_a_second_run_on_the_written_state_changes_nothing(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     store = store_over(tables)
@@ -115,13 +122,20 @@ def test_strict_mode_fails_before_any_write(store, tmp_path, payload, settings):
 
 def test_a_page_counts_once_its_listeners_zone_is_corrected(store):
     pages = pages_frame(poll(1, "ba"))
-    sync.append_plays(store, pages, listeners_frame((1, "Europe/Lundon", None, None)))
+    sync.sync_plays(store, pages, listeners_frame((1, "Europe/Lundon", None, None)))
     assert rows(store.read(layout.REJECTED_ITEMS).select("reason")) == [("unknown_zone",)] * 2
     assert rows(store.read(layout.COUNTERS)) == [(1, 0)]
-    sync.append_plays(store, pages, listeners_frame((1, "Europe/London", None, None)))
+    sync.sync_plays(store, pages, listeners_frame((1, "Europe/London", None, None)), publish=False)
     assert rows(store.read(layout.COUNTERS)) == [(1, 2)]
 
 
+def test_publishing_that_was_put_off_is_made_up_by_the_next_run(store):
+    sync.sync_plays(store, pages_frame(poll(1, "ba")), listeners_frame(), publish=False)
+    assert published_songs(store) == {}
+    sync.sync_plays(store, pages_frame(), listeners_frame())
+    assert published_songs(store) == {1: (2, "ba")}
+
+
 def test_migration_inserts_usable_entries_once_and_leaves_the_counters(store):
     entries = [
         entry("01/07/2024 - 09:00:00"),
@@ -156,7 +170,7 @@ def test_rolling_appends_an_evicted_play_again_and_saves_only_changed_snapshots(
     assert published_songs(store) == {1: (17, "edzc")}
 
 
-def test_rolling_equals_a_plain_loop_over_the_pages(spark, data_dir):
+def rolled_by_a_plain_loop(data_dir: str) -> list[tuple]:
     def select(columns: str, name: str, rest: str = "") -> list[tuple]:
         return sql_rows(data_dir, f"SELECT listener_id, {columns} FROM ({equivalent_sql(name)}) {rest}")
 
@@ -172,8 +186,19 @@ def test_rolling_equals_a_plain_loop_over_the_pages(spark, data_dir):
                 grown.append(polled)
                 lists[listener] = grown[-sizes[listener] :]
 
-    expected = [(listener, n, *held) for listener, kept in sorted(lists.items()) for n, held in enumerate(kept)]
-    assert rows(documents.roll_snapshot(spark, data_dir)) == expected
+    return [(listener, n, *held) for listener, kept in sorted(lists.items()) for n, held in enumerate(kept)]
+
+
+def test_rolling_equals_a_plain_loop_over_the_pages(spark, data_dir):
+    assert rows(documents.roll_snapshot(spark, data_dir)) == rolled_by_a_plain_loop(data_dir)
+
+
+def test_rolling_in_legs_gives_the_same_lists_and_counts(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    inputs = usable_entries(tables.snapshot_files), normalize_plays(tables.poll_pages, tables.listeners)
+    in_legs = rows(roll_entries(*inputs, tables.listeners, leg_pages=5))
+    assert in_legs == rows(roll_entries(*inputs, tables.listeners))
+    assert [row[:-1] for row in in_legs] == rolled_by_a_plain_loop(awkward_dir)
 
 
 def test_local_times_do_not_depend_on_the_sessions_zone(spark, awkward_dir):

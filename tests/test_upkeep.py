@@ -116,6 +116,11 @@ def test_compaction_merges_scattered_dates_and_survives_a_stop(store, monkeypatc
     assert compact_folder in store.latest().paths(layout.HISTORY)
     assert maintenance.compact_history(store).where("rewritten").isEmpty()
 
+    # One date of the first append, both other appends, and what the stopped compaction wrote.
+    superseded = tuple(store.superseded_paths())
+    assert len(superseded) == 4
+    assert not any(path.startswith(superseded) for path in store.latest().paths(layout.HISTORY))
+
 
 def test_compaction_spreads_a_large_date_over_several_files(store):
     for part in range(6):
@@ -129,7 +134,7 @@ def test_compaction_spreads_a_large_date_over_several_files(store):
 
 def test_rollups_take_each_play_once_and_start_afresh_after_rezoning(store):
     def add(batch_id, *items):
-        sync.append_plays(store, pages_frame(page(batch_id, 1, list(items))), listeners_frame(), counted=False)
+        sync.append_plays(store, pages_frame(page(batch_id, 1, list(items))), listeners_frame())
 
     add(1, item("2024-01-31T23:00:00Z", artists=["Ann", "Ann", "Bo"]))
     rollups.update_artist_totals(store)
