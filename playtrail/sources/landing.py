@@ -6,38 +6,32 @@ so multi-line and corrupt ones are no different from rows of the input tables. S
 zero bytes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail import schemas
 from playtrail.session import empty_table
 from playtrail.sources import files
 
-_PAGE_FILE = "value STRING, listener_id BIGINT, batch_id BIGINT"
-_SNAPSHOT_FILE = "value STRING, listener_id BIGINT"
+_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed pages, with each file's time of writing as ``fetched_at``; none without the folder."""
-    if not files.exists(spark, folder):
-        return empty_table(spark, schemas.POLL_PAGES)
-    return _as_pages(spark.read.schema(_PAGE_FILE).text(folder, wholetext=True))
+    """The pages in a landing folder, with each file's time of writing as ``fetched_at``."""
+    return _as_pages(spark.read.text(folder, **_WHOLE_FILES))
 
 
 def stream_page_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Pages as a stream that follows the folder."""
-    reader = spark.readStream.schema(_PAGE_FILE)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _as_pages(reader.text(folder, wholetext=True))
+    limit = {} if max_files_per_batch is None else {"maxFilesPerTrigger": max_files_per_batch}
+    return _as_pages(spark.readStream.options(**limit).text(folder, **_WHOLE_FILES))
 
 
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each listener's snapshot file; none without the folder."""
     if not files.exists(spark, folder):
         return empty_table(spark, schemas.SNAPSHOT_FILES)
-    documents = spark.read.schema(_SNAPSHOT_FILE).text(folder, wholetext=True)
-    return documents.select("listener_id", F.col("value").alias("payload"))
+    return spark.read.text(folder, **_WHOLE_FILES).select(_path_id("listener_id"), F.col("value").alias("payload"))
 
 
 def write_document_files(documents: DataFrame, text_column: str, folder: str) -> None:
@@ -52,4 +46,11 @@ def write_document_files(documents: DataFrame, text_column: str, folder: str) ->
 
 def _as_pages(documents: DataFrame) -> DataFrame:
     fetched_at = F.col("_metadata.file_modification_time").alias("fetched_at")
-    return documents.select("batch_id", "listener_id", fetched_at, F.col("value").alias("payload"))
+    return documents.select(_path_id("batch_id"), _path_id("listener_id"), fetched_at, F.col("value").alias("payload"))
+
+
+def _path_id(name: str) -> Column:
+    """An id from a file's path. Unlike partition discovery, this also works while the folder is empty."""
+    path = F.col("_metadata.file_path")
+    number = F.regexp_extract(path, rf"/{name}=(-?\d+)/", 1).try_cast("long")
+    return F.coalesce(number, F.raise_error(F.concat(F.lit(f"no folder {name}=<id> in "), path))).alias(name)

@@ -58,6 +58,8 @@ def test_sync_from_files_then_report(run, tmp_path):
 
 
 def test_the_stream_resumes_with_the_files_that_landed_meanwhile(run, tmp_path):
+    (tmp_path / "pages").mkdir()
+    assert run("stream", "--pages", tmp_path / "pages") == [{"history_plays": 0}]
     land_page(tmp_path / "pages", 1, 1, item("2024-01-02T10:00:00Z"))
     assert run("stream", "--pages", tmp_path / "pages") == [{"history_plays": 1}]
     land_page(tmp_path / "pages", 1, 2, item("2024-01-02T11:00:00Z"), item("2024-01-02T10:00:00Z"))
@@ -82,5 +84,7 @@ def test_failures_are_logged_and_give_status_one(tmp_path, caplog):
     land_page(tmp_path / "pages", 1, 1, item("never"))
     assert main(["sync", store, "--pages", str(tmp_path / "pages"), "--strict"]) == 1
     assert main(["top-artists", store, "-n", "-1"]) == 1
-    assert main(["import", store, "--exports", str(tmp_path / "nowhere")]) == 1
-    assert all(text in caplog.text for text in ("bad_time", "negative", "nowhere"))
+    assert main(["sync", store, "--pages", str(tmp_path / "nowhere")]) == 1
+    land(tmp_path / "pages/stray", "{}")
+    assert main(["sync", store, "--pages", str(tmp_path / "pages")]) == 1
+    assert all(text in caplog.text for text in ("bad_time", "negative", "nowhere", "stray"))
