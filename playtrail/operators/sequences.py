@@ -20,6 +20,9 @@ from playtrail.session import shuffle_width
 
 SLICE = "_slice"
 
+_MAX_RANGES = 1024
+_SAMPLE_PER_RANGE = 200
+
 
 def slice_by_time(rows: DataFrame, instant: str = "played_at_utc") -> DataFrame:
     """Cut into weeks. With one play per listener and second, that bounds a slice of plays."""
@@ -38,12 +41,16 @@ def slice_with_lookback(plays: DataFrame, seconds: int) -> DataFrame:
 def slice_by_quantile(rows: DataFrame, column: str, parts: int | None = None) -> DataFrame:
     """Cut along an id or time of unknown spread into up to ``parts`` ranges of like size.
 
-    By default no range outgrows an average shuffle task. Finding the cuts reads the column once.
+    By default there are as many ranges as shuffle tasks. As in Spark's own range partitioning, every
+    row gets a range, and only the places of the cuts come from a sample of bounded size.
     """
-    parts = parts or shuffle_width(rows.sparkSession)
+    parts = parts or min(shuffle_width(rows.sparkSession), _MAX_RANGES)
     placed = rows.withColumn("_position", F.col(column).cast("double"))
-    cuts = placed.approxQuantile("_position", [part / parts for part in range(parts)], 0.1 / parts) or [0.0]
-    ranges = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_position", outputCol=SLICE)
+    wanted = parts * _SAMPLE_PER_RANGE
+    sample = placed.select("_position").sample(wanted / max(rows.count(), wanted), seed=0)
+    positions = sorted(position for (position,) in sample.collect()) or [0.0]
+    cuts = {positions[len(positions) * part // parts] for part in range(1, parts)} or {positions[0]}
+    ranges = Bucketizer(splits=[-math.inf, *sorted(cuts), math.inf], inputCol="_position", outputCol=SLICE)
     return ranges.transform(placed).withColumn(SLICE, F.col(SLICE).cast("int")).drop("_position")
 
 

@@ -18,7 +18,7 @@ from playtrail.operators.joins import skew_join
 from playtrail.operators.related import heard_artists
 from playtrail.session import materialize, ship_by_value, shuffle_width
 
-BAND_WIDTH = 4
+MAX_HASHES = 1024
 MISS_RATE = 0.015
 FINGERPRINT_WORDS = 8
 # The fingerprint test allows this many standard deviations more differing bits than expected.
@@ -36,13 +36,13 @@ def similar_listeners(plays: DataFrame, threshold: float = 0.4, bucket_limit: in
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, got {threshold}")
     heard = materialize(heard_artists(plays))
-    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**BAND_WIDTH)))
+    banding = _banding(threshold)
     ship_by_value(__name__)
     signatures = materialize(
         heard.select("listener_id", F.xxhash64("artist").alias("token"))
         .repartition(shuffle_width(plays.sparkSession), "listener_id")
         .sortWithinPartitions("listener_id")
-        .mapInPandas(lambda batches: _sign(batches, bands), _SIGNATURES)
+        .mapInPandas(lambda batches: _sign(batches, *banding), _SIGNATURES)
         .withColumn("taste", F.xxhash64("size", "bands"))
     )
     first, second = (heard.withColumnRenamed("listener_id", name) for name in ("listener_a", "listener_b"))
@@ -58,6 +58,15 @@ def similar_listeners(plays: DataFrame, threshold: float = 0.4, bucket_limit: in
     )
 
 
+def _banding(threshold: float) -> tuple[int, int]:
+    """The number and width of bands: the widest that reach ``MISS_RATE`` within ``MAX_HASHES``."""
+    for width in range(16, 0, -1):
+        bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**width)))
+        if bands * width <= MAX_HASHES:
+            break
+    return bands, width
+
+
 def _candidates(signatures: DataFrame, threshold: float, bucket_limit: int) -> DataFrame:
     """Likely pairs. Listeners with one signature enter the buckets once, as one ``taste``."""
     member = F.struct("taste", "size", "fingerprint").alias("member")
@@ -97,9 +106,9 @@ def _may_be_similar(threshold: float) -> Column:
     )
 
 
-def _sign(batches: Iterator[pd.DataFrame], bands: int) -> Iterator[pd.DataFrame]:
+def _sign(batches: Iterator[pd.DataFrame], bands: int, width: int) -> Iterator[pd.DataFrame]:
     """Signatures from rows sorted by listener. A batch's last listener is carried into the next."""
-    hashes = max(bands * BAND_WIDTH, _FINGERPRINT_BITS)
+    hashes = max(bands * width, _FINGERPRINT_BITS)
     factors = np.random.default_rng(0).integers(2**64, size=(hashes, 1), dtype=np.uint64) | np.uint64(1)
     pending = None
     for batch in batches:
@@ -111,16 +120,16 @@ def _sign(batches: Iterator[pd.DataFrame], bands: int) -> Iterator[pd.DataFrame]
                 sizes[0] += last_size
                 minima[0] = np.minimum(minima[0], last_minima)
             else:
-                yield _signature_rows(*pending, bands)
+                yield _signature_rows(*pending, bands, width)
         if len(ids) > 1:
-            yield _signature_rows(ids[:-1], sizes[:-1], minima[:-1], bands)
+            yield _signature_rows(ids[:-1], sizes[:-1], minima[:-1], bands, width)
         pending = ids[-1:], sizes[-1:], minima[-1:]
     if pending is not None:
-        yield _signature_rows(*pending, bands)
+        yield _signature_rows(*pending, bands, width)
 
 
-def _signature_rows(ids: np.ndarray, sizes: np.ndarray, minima: np.ndarray, bands: int) -> pd.DataFrame:
-    buckets = minima[:, : bands * BAND_WIDTH].reshape(len(ids), bands, BAND_WIDTH).sum(axis=2).astype(np.int64)
+def _signature_rows(ids: np.ndarray, sizes: np.ndarray, minima: np.ndarray, bands: int, width: int) -> pd.DataFrame:
+    buckets = minima[:, : bands * width].reshape(len(ids), bands, width).sum(axis=2).astype(np.int64)
     middle_bits = (minima[:, :_FINGERPRINT_BITS] >> np.uint64(32)) & np.uint64(1)
     fingerprints = np.ascontiguousarray(np.packbits(middle_bits.astype(np.uint8), axis=1)).view(np.int64)
     return pd.DataFrame({"listener_id": ids, "size": sizes, "bands": list(buckets), "fingerprint": list(fingerprints)})

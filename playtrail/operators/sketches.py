@@ -10,13 +10,14 @@ from playtrail.operators.charts import top_artists
 from playtrail.operators.groups import list_pairs
 from playtrail.operators.streaks import active_days
 from playtrail.schemas import SONG
-from playtrail.session import shuffle_width
 
 # Sketches hold 2 ** 14 entries, for a standard error of about 0.8 percent.
 SKETCH_BITS = 14
 SKETCHED = ("listeners", "unique_artists", "unique_albums", "unique_songs")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_MERGE_BRANCHES = 512
+
 
 def daily_sketches(plays: DataFrame) -> DataFrame:
     """Per date: the exact plays, and HyperLogLog sketches of listeners, artists, albums and songs.
@@ -56,10 +57,10 @@ def heavy_songs(plays: DataFrame, share: float = 0.001) -> DataFrame:
     """Every song with at least ``share`` of all plays, and none with less than half of that.
 
     Each task keeps one frequent-items sketch, whose estimates are too high by at most 0.35 times
-    ``share`` of all plays. The sketches are merged in two levels, so that no task merges them all.
+    ``share`` of all plays.
     """
-    tracked, fan_in = math.ceil(10 / share), shuffle_width(plays.sparkSession)
-    songs = plays.select((F.spark_partition_id() % fan_in).alias("branch"), F.to_json(F.struct(*SONG)).alias("song"))
+    tracked = math.ceil(10 / share)
+    songs = plays.select(_merge_branch(), F.to_json(F.struct(*SONG)).alias("song"))
     merged = (
         songs.groupBy("branch")
         .agg(F.expr(f"approx_top_k_accumulate(song, {tracked})").alias("sketch"), F.count("*").alias("plays"))
@@ -101,10 +102,12 @@ def audience_overlap(plays: DataFrame, n: int = CHART_SIZE) -> DataFrame:
     """
     top = top_artists(plays, n).select("artist")
     audiences = (
-        plays.select("listener_id", F.explode("artists").alias("artist"))
+        plays.select(_merge_branch(), "listener_id", F.explode("artists").alias("artist"))
         .join(F.broadcast(top), "artist", "left_semi")
-        .groupBy("artist")
+        .groupBy("artist", "branch")
         .agg(F.theta_sketch_agg("listener_id", SKETCH_BITS).alias("sketch"))
+        .groupBy("artist")
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
         .agg(F.sort_array(F.collect_list(F.struct("artist", "sketch"))).alias("audiences"))
     )
 
@@ -119,3 +122,8 @@ def audience_overlap(plays: DataFrame, n: int = CHART_SIZE) -> DataFrame:
         either.alias("either_listeners"),
         F.least(both, either).alias("both_listeners"),
     )
+
+
+def _merge_branch() -> Column:
+    """A key by which to merge the tasks' sketches in two levels, so that no task merges them all."""
+    return (F.spark_partition_id() % _MERGE_BRANCHES).alias("branch")

@@ -31,12 +31,13 @@ def rezone_history(store: Store, listeners: DataFrame) -> DataFrame:
 
 
 def file_census(history: DataFrame) -> DataFrame:
-    """Per date of a stored history: its ``files``, its ``bytes`` and whether it has its own folders.
+    """The ``files`` and ``bytes`` of a stored history for each date and date ``folder``.
 
-    A file that holds several dates is shared out among them by their rows.
+    ``folder`` is null for files of mixed dates, whose bytes are shared out among them by their rows.
     """
     split = ["path", "split_start", "split_bytes"]
     share = F.col("count") / F.sum("count").over(Window.partitionBy(*split))
+    folder = F.regexp_substr("path", F.lit(f"{HISTORY.name}/write=[^/]+{DATE_FOLDER}[^/]+"))
     return (
         history.select(
             "played_at_date",
@@ -47,28 +48,34 @@ def file_census(history: DataFrame) -> DataFrame:
         .groupBy("played_at_date", *split)
         .count()
         .withColumn("bytes", share * F.col("split_bytes"))
-        .groupBy("played_at_date")
-        .agg(
-            F.count_distinct("path").alias("files"),
-            F.ceil(F.sum("bytes")).alias("bytes"),
-            F.bool_and(F.col("path").contains(DATE_FOLDER)).alias("in_date_folders"),
-        )
+        .groupBy("played_at_date", folder.alias("folder"))
+        .agg(F.count_distinct("path").alias("files"), F.ceil(F.sum("bytes")).alias("bytes"))
     )
 
 
 def compact_history(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge each date's small files into one folder with files of about ``target_bytes``.
 
-    A large date is spread over as many tasks as it gets files. Dates that are already compact stay
-    as they are. Returns the ``file_census`` from before, with ``rewritten`` for each date.
+    Folders whose files are large enough stay as they are, so a few late plays do not cause a whole
+    date to be rewritten. Returns each date's ``files`` from before, and whether it was ``rewritten``.
     """
     with store.commit() as commit:
-        needed = F.ceil(F.col("bytes") / target_bytes)
-        is_scattered = (F.col("files") >= 2 * needed) | ~F.col("in_date_folders")
-        census = materialize(file_census(commit.read(HISTORY)).withColumn("rewritten", is_scattered))
-        # One row per date: the calendar bounds what is collected and broadcast here.
-        plan = census.where("rewritten").select("played_at_date", F.least(needed, "files").alias("parts"))
+        census = materialize(file_census(commit.read(HISTORY)))
+        is_full = F.col("folder").isNotNull() & (F.col("bytes") / F.col("files") >= target_bytes / 2)
+        plan = (
+            census.where(~is_full)
+            .groupBy("played_at_date")
+            .agg(
+                F.sum("files").alias("files"),
+                F.ceil(F.sum("bytes") / target_bytes).alias("parts"),
+                F.bool_or(F.col("folder").isNull()).alias("is_mixed"),
+            )
+            .where("is_mixed OR files > parts")
+            .select("played_at_date", "parts")
+        )
+        # A row per date or folder: the calendar bounds what is collected and broadcast here.
         parts = dict(plan.select(F.col("played_at_date").cast("string"), "parts").collect())
+        full = {folder for (folder,) in census.where(is_full).select("folder").collect()}
 
         def merge(plays: DataFrame) -> DataFrame:
             part = F.pmod(F.xxhash64("play_id"), F.col("parts"))
@@ -80,5 +87,5 @@ def compact_history(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> Data
             )
 
         if parts:
-            commit.rewrite_dates(HISTORY, parts, merge, by_date=True)
-    return census
+            commit.rewrite_dates(HISTORY, parts, merge, by_date=True, spare=full)
+    return census.groupBy("played_at_date").agg(F.sum("files").alias("files")).withColumn("rewritten", on_dates(parts))

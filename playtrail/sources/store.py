@@ -136,13 +136,18 @@ class Commit(Version):
             self._add(backup, written)
 
     def rewrite_dates(
-        self, table: Table, days: Collection[str], change: Callable[[DataFrame], DataFrame], by_date: bool = False
+        self,
+        table: Table,
+        days: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        by_date: bool = False,
+        spare: Collection[str] = (),
     ) -> None:
-        """Pass every folder that may hold one of the ISO ``days`` through ``change``; the others stay."""
+        """Pass the folders that may hold one of the ISO ``days`` through ``change``, but for the ``spare`` ones."""
         touched, untouched = [], []
         for folder in self.folders.get(table.name, []):
             is_other_date = DATE_FOLDER in folder and folder.partition(DATE_FOLDER)[2] not in days
-            (untouched if is_other_date else touched).append(folder)
+            (untouched if is_other_date or folder in spare else touched).append(folder)
         rows = change(self._scan(table, table.schema, touched))
         self.folders[table.name] = untouched + self._write(table, rows.select(*table.columns), by_date)
 

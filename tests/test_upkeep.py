@@ -30,7 +30,7 @@ def append(store, plays, by_date=False) -> None:
 
 def files_per_day(store) -> dict[int, int]:
     census = maintenance.file_census(store.read(layout.HISTORY))
-    return dict(rows(census.select(F.day("played_at_date"), "files")))
+    return dict(rows(census.groupBy(F.day("played_at_date")).sum("files")))
 
 
 def test_an_export_imports_back_to_the_same_plays_in_the_same_order(spark, tables, store):
@@ -132,6 +132,16 @@ def test_compaction_spreads_a_large_date_over_several_files(store):
     assert rows(store.read(layout.HISTORY).select("play_id")) == [(n,) for n in range(3000)]
 
 
+def test_a_late_play_does_not_make_compaction_rewrite_a_full_folder(store):
+    append(store, [play(n, n, "2024-01-01 10:00", f"Song {n}") for n in range(2000)], by_date=True)
+    [full_folder] = store.latest().paths(layout.HISTORY)
+    size = maintenance.file_census(store.read(layout.HISTORY)).first()["bytes"]
+    append(store, [play(2000, 1, "2024-01-01 11:00")])
+    maintenance.compact_history(store, target_bytes=size)
+    assert full_folder in store.latest().paths(layout.HISTORY)
+    assert (store.read(layout.HISTORY).count(), files_per_day(store)) == (2001, {1: 2})
+
+
 def test_rollups_take_each_play_once_and_start_afresh_after_rezoning(store):
     def add(batch_id, *items):
         sync.append_plays(store, pages_frame(page(batch_id, 1, list(items))), listeners_frame())
