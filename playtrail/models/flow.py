@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.functions.numbers import or_zero
+from playtrail.operators.groups import stack
 from playtrail.operators.joins import skew_join
 from playtrail.session import cached_by, materialize
 
@@ -56,7 +58,7 @@ def artist_influence(moves: DataFrame, damping: float = 0.85, tolerance: float =
             masses = masses.withColumn("mass", F.col("mass") * (count / ((1 - damping) * total + damping * stuck)))
 
 
-def artist_scenes(moves: DataFrame, min_gain: float = 0.005, max_passes: int = 40) -> DataFrame:
+def artist_scenes(moves: DataFrame, min_gain: float = 0.003, max_passes: int = 40) -> DataFrame:
     """Divide the artists into scenes within which most moves stay, each named by its lowest artist.
 
     Every artist starts alone. In each pass, most artists join the neighbouring scene that raises
@@ -80,7 +82,7 @@ def artist_scenes(moves: DataFrame, min_gain: float = 0.005, max_passes: int = 4
     return skew_join(best, names, "label").select("artist", "moves", "scene", "scene_size")
 
 
-def artist_vectors(moves: DataFrame, dimensions: int = 32, passes: int = 5) -> DataFrame:
+def artist_vectors(moves: DataFrame, dimensions: int = 32, passes: int = 4) -> DataFrame:
     """A unit vector per artist, such that artists between whom listeners move lie close together.
 
     Vectors start out random. Each pass averages them over the moves and takes out the overall mean,
@@ -96,15 +98,11 @@ def artist_vectors(moves: DataFrame, dimensions: int = 32, passes: int = 5) -> D
             mean = vectors.select(array_of("sum(moves * embedding[{axis}]) / sum(moves)")).first()[0]
             # Taking out slightly less than the whole mean keeps vectors that equal it from vanishing.
             centred = F.zip_with("raw", F.lit(0.999 * np.array(mean)), lambda value, shift: value - shift)
+            neighbours = vectors.selectExpr("artist AS neighbour", "embedding").hint("merge")
             averaged = (
-                edges.join(vectors.withColumnRenamed("artist", "neighbour"), "neighbour")
-                .select("artist", "weight", "embedding", F.lit(None).alias("moves"))
-                .union(vectors.select("artist", F.col("moves") * _INERTIA, "embedding", "moves"))
-                .groupBy("artist")
-                .agg(
-                    F.max("moves").alias("moves"),
-                    array_of("sum(weight * embedding[{axis}]) / sum(weight)").alias("raw"),
-                )
+                stack(edges.join(neighbours, "neighbour"), vectors.withColumn("weight", F.col("moves") * _INERTIA))
+                .groupBy("artist", "moves")
+                .agg(array_of("sum(weight * embedding[{axis}]) / sum(weight)").alias("raw"))
             )
             vectors = materialize(_normalized(averaged.withColumn("raw", centred)))
     return vectors
@@ -126,36 +124,34 @@ def _pass_on(edges: DataFrame, masses: DataFrame, damping: float) -> DataFrame:
 
 @contextmanager
 def _undirected(moves: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, int]]:
-    """The edges in both directions, each artist's moves to or from it, and the sum of those."""
+    """The edges in both directions, each artist's ``moves`` to or from it, and the sum of those.
+
+    Edges carry their artist's ``moves`` as well, which saves every pass a join.
+    """
     ends = "stack(2, source, target, target, source) AS (artist, neighbour)"
-    both_ways = materialize(moves).selectExpr(ends, "moves").groupBy("artist", "neighbour")
-    with cached_by(both_ways.agg(F.sum("moves").alias("weight")), "neighbour") as edges:
-        artists = materialize(edges.groupBy(F.col("neighbour").alias("artist")).agg(F.sum("weight").alias("moves")))
-        yield edges, artists, artists.agg(F.sum("moves")).first()[0] or 0
+    both_ways = materialize(moves).selectExpr(ends, "moves AS weight")
+    artists = materialize(both_ways.groupBy("artist").agg(F.sum("weight").alias("moves")))
+    edges = both_ways.groupBy("artist", "neighbour").agg(F.sum("weight").alias("weight"))
+    with cached_by(skew_join(edges, artists, "artist"), "neighbour") as cached:
+        yield cached, artists, artists.agg(F.sum("moves")).first()[0] or 0
 
 
 def _scene_choices(edges: DataFrame, scenes: DataFrame, volume: int) -> DataFrame:
     """Each artist's best ``choice`` of scene, and its ``surplus`` of moves in its present one over chance."""
-    scenes = scenes.select("artist", "moves", "label")
+    sizes = scenes.groupBy("label").agg(F.sum("moves").alias("scene_moves"))
+    members = skew_join(scenes, sizes, "label").select("artist", "moves", "label", "scene_moves")
+    neighbours = members.selectExpr("artist AS neighbour", "label", "scene_moves")
     ties = (
-        edges.join(scenes.selectExpr("artist AS neighbour", "label AS option"), "neighbour")
-        .select("artist", "option", "weight")
-        .unionByName(scenes.selectExpr("artist", "label AS option", "0L AS weight"))
-        .groupBy("artist", "option")
-        .agg(F.sum("weight").alias("weight"))
+        stack(edges.join(neighbours.hint("merge"), "neighbour"), members.withColumn("is_own", F.lit(True)))
+        .groupBy(*members.columns)
+        .agg(or_zero(F.sum("weight")).alias("weight"), (F.count("is_own") > 0).alias("is_own"))
     )
-    sizes = scenes.groupBy(F.col("label").alias("option")).agg(F.sum("moves").alias("option_moves"))
-    is_own = F.col("option") == F.col("label")
-    others_moves = F.col("option_moves") - F.when(is_own, F.col("moves")).otherwise(0)
-    share = F.col("moves") / volume
-    return (
-        skew_join(ties, sizes, "option")
-        .join(scenes, "artist")
-        .groupBy("artist", "moves", "label")
-        .agg(
-            F.max(F.struct(F.col("weight") - share * others_moves, is_own, "option"))["option"].alias("choice"),
-            F.max(F.when(is_own, F.col("weight") - share * F.col("option_moves"))).alias("surplus"),
-        )
+    is_own, share = F.col("is_own"), F.col("moves") / volume
+    others_moves = F.col("scene_moves") - F.when(is_own, F.col("moves")).otherwise(0)
+    return ties.groupBy("artist", "moves").agg(
+        F.max(F.when(is_own, F.col("label"))).alias("label"),
+        F.max(F.struct(F.col("weight") - share * others_moves, is_own, "label"))["label"].alias("choice"),
+        F.max(F.when(is_own, F.col("weight") - share * F.col("scene_moves"))).alias("surplus"),
     )
 
 

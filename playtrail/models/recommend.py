@@ -1,119 +1,85 @@
-"""What to play next: artists that a listener has not heard, and the likely next song.
+"""Recommending artists that listeners of like taste hear.
 
-Both are neighbourhood models learned from what follows what in the histories. Scores are summed as
-whole numbers of points, so that the picks do not depend on the order in which Spark adds them.
+Listeners are clustered into taste groups, and each group ranks all artists by how many of its members
+hear them. A listener's picks are the first unheard artists of that ranking. They lie within as many
+places as the listener has heard artists, plus the length of the list, so finding them exactly takes
+work in proportion to the history and never scores every artist for every listener.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.defaults import CHART_SIZE
-from playtrail.functions.names import lead_artist
+from playtrail.functions.numbers import or_zero
 from playtrail.operators.charts import artist_plays
-from playtrail.operators.groups import stack
 from playtrail.operators.joins import lookup, skew_join
-from playtrail.operators.ranking import number_rows, top_k
-from playtrail.operators.sequences import slice_by_time, with_previous
-from playtrail.schemas import LISTENER, SONG, TIME_ORDER
-from playtrail.session import concurrently, materialize
+from playtrail.operators.ranking import top_k
+from playtrail.schemas import LISTENER
+from playtrail.session import cached_by, empty_table, materialize
 
-_POINTS = 1_000_000_000
-# What the next song is drawn from, and how much each source counts: the songs that followed the
-# last song, those that followed its lead artist, and the listener's own favourites.
-_NEXT_SONG_WEIGHTS = {"after_song": 0.55, "after_artist": 0.3, "own": 0.15}
+_TASTE_FEATURES = 4096
+# Each group is ranked as if it had this many average listeners as extra members.
+_PRIOR_LISTENERS = 10
 
 
-def recommend_artists(plays: DataFrame, cutoff: date, n: int = CHART_SIZE, neighbours: int = 30) -> DataFrame:
+def recommend_artists(plays: DataFrame, cutoff: date, n: int = CHART_SIZE, groups: int = 16) -> DataFrame:
     """For each listener, ``n`` unheard artists, learned from the plays up to ``cutoff``.
 
-    The model holds, for each artist, the ``neighbours`` artists most often credited on the next
-    play. Every artist that a listener has heard votes for those. The most widely heard artists fill
-    any places left, so a list is short only if the listener has heard nearly everyone.
+    ``score`` estimates the share of the listener's taste group that hears the artist.
     """
-    past = plays.where(F.col("played_at_date") <= cutoff)
-    heard = materialize(artist_plays(past))
-    steps = past.select("listener_id", *TIME_ORDER, "artists", lead_artist(F.col("artists")).alias("lead"))
-    sequels = (
-        with_previous(slice_by_time(steps), LISTENER, TIME_ORDER, "lead", "artist")
-        .select("artist", F.explode("artists").alias("pick"))
-        .where("artist != pick")
-    )
-    popular, _ = number_rows(heard.groupBy("artist").count(), [F.desc("count"), "artist"], "place")
-    model = _likeliest(sequels, ["artist"], neighbours).join(popular.selectExpr("artist AS pick", "place"), "pick")
+    heard = materialize(artist_plays(plays.where(F.col("played_at_date") <= cutoff)))
+    if heard.isEmpty():
+        return empty_table(plays.sparkSession, "listener_id BIGINT, pick_rank INT, artist STRING, score DOUBLE")
+    members = taste_groups(heard, groups)
+    heard = lookup(heard, members, "listener_id")
+    rankings = materialize(_group_rankings(heard, dict(members.groupBy("taste").count().collect())))
 
-    strength = F.sqrt("plays") * F.col("chance")
-    votes = skew_join(heard, model, "artist").select("listener_id", "place", _points(strength))
-    # Among the first places, as many as a listener has heard plus n, at least n are unheard.
-    spare_places = F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") + n - 1))
-    fillers = heard.groupBy("listener_id").count().select("listener_id", spare_places.alias("place"), _points(F.lit(0)))
-    known = heard.join(popular, "artist").select("listener_id", "place", F.lit(True).alias("is_heard"))
-    unheard = (
-        stack(votes, fillers, known)
-        .groupBy("listener_id", "place")
-        .agg(F.sum("points").alias("points"), F.max("is_heard").alias("is_heard"))
-        .where(F.col("is_heard").isNull())
-    )
-    picks = top_k(unheard, LISTENER, [F.desc("points"), "place"], n, rank="pick_rank")
-    return picks.join(popular, "place").select(
-        "listener_id", "pick_rank", "artist", (F.col("points") / _POINTS).alias("score")
-    )
+    places = F.explode(F.sequence(F.lit(1), F.col("artists_heard").cast("int") + n)).alias("place")
+    heard_places = skew_join(heard, rankings, ["taste", "artist"])
+    unheard = members.select("listener_id", "taste", places).join(heard_places, ["listener_id", "place"], "left_anti")
+    picks = skew_join(top_k(unheard, LISTENER, ["place"], n, rank="pick_rank"), rankings, ["taste", "place"])
+    return picks.select("listener_id", "pick_rank", "artist", "score")
 
 
-def next_songs(plays: DataFrame, n: int = CHART_SIZE, neighbours: int = 20) -> DataFrame:
-    """The ``n`` songs that each listener is most likely to play after the last one in ``plays``.
+def taste_groups(heard: DataFrame, groups: int, seed: int = 1) -> DataFrame:
+    """Each listener's ``taste`` group and number of ``artists_heard``, from ``artist_plays``.
 
-    Three distributions are mixed, each modelled by its ``neighbours`` likeliest songs. The most
-    played songs fill any places left.
+    The groups come from spherical k-means over the square roots of the credits. Artists are hashed
+    to a fixed number of tokens first, which bounds what is gathered for even the broadest listener.
     """
-    keyed = plays.withColumns({"pick": F.xxhash64(*SONG), "lead": F.xxhash64(lead_artist(F.col("artists")))})
-    songs, steps = concurrently(
-        plays.sparkSession,
-        lambda: materialize(keyed.groupBy("pick", *SONG).count()),
-        lambda: materialize(keyed.select("listener_id", *TIME_ORDER, "pick", "lead")),
+    bags = (
+        heard.groupBy("listener_id", F.pmod(F.xxhash64("artist"), F.lit(8 * _TASTE_FEATURES)).alias("token"))
+        .agg(F.count("*").alias("artists"), F.ceil(F.sqrt(F.sum("plays"))).cast("int").alias("weight"))
+        .groupBy("listener_id")
+        .agg(
+            F.sum("artists").alias("artists_heard"),
+            F.flatten(F.collect_list(F.array_repeat("token", "weight"))).alias("tokens"),
+        )
     )
-    steps = steps.withColumn("context", F.expr("struct(pick AS after_song, lead AS after_artist, listener_id AS own)"))
-
-    def by_source(rows: DataFrame, keep: str, context: str) -> DataFrame:
-        return rows.select(keep, f"{context}.*").unpivot(keep, list(_NEXT_SONG_WEIGHTS), "source", "given").dropna()
-
-    examples = with_previous(slice_by_time(steps), LISTENER, TIME_ORDER, "context", "before")
-    model = _likeliest(by_source(examples, "pick", "before"), ["source", "given"], neighbours)
-    last = materialize(steps.groupBy("listener_id").agg(F.max_by("context", F.struct(*TIME_ORDER)).alias("context")))
-
-    weight = F.create_map(*(F.lit(part) for entry in _NEXT_SONG_WEIGHTS.items() for part in entry))[F.col("source")]
-    votes = skew_join(by_source(last, "listener_id", "context"), model, ["source", "given"])
-    most_played = F.lit([song.pick for song in songs.orderBy(F.desc("count"), *SONG).take(n)]).cast("array<bigint>")
-    scored = (
-        votes.select("listener_id", "pick", _points(weight * F.col("chance")))
-        .union(last.select("listener_id", F.explode(most_played), _points(F.lit(0))))
-        .groupBy("listener_id", "pick")
-        .agg(F.sum("points").alias("points"))
-        .join(songs, "pick")
+    points = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_TASTE_FEATURES).transform(bags)
+    k_means = KMeans(k=groups, predictionCol="taste", distanceMeasure="cosine", solver="row", maxIter=10, seed=seed)
+    # The fixed order of the cached rows makes the seeded start, and so the groups, repeatable.
+    with cached_by(points.drop("tokens"), "listener_id") as ordered:
+        return materialize(k_means.fit(ordered).transform(ordered).drop("features"))
+
+
+def _group_rankings(heard: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Every artist's ``score`` and ``place`` in each of the few groups, whose ``sizes`` are given."""
+    audiences = (
+        heard.groupBy("artist", "taste")
+        .count()
+        .groupBy("artist")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("taste", "count"))).alias("by_taste"),
+            (F.sum("count") / sum(sizes.values())).alias("reach"),
+        )
     )
-    picks = top_k(scored, LISTENER, [F.desc("points"), F.desc("count"), *SONG], n, rank="pick_rank")
-    return picks.select("listener_id", "pick_rank", *SONG)
-
-
-def predict_next_song(plays: DataFrame, n: int = CHART_SIZE) -> DataFrame:
-    """Hold out each listener's last play, predict it from all other plays, and mark the hits."""
-    lasts = materialize(plays.groupBy("listener_id").agg(F.max(F.struct(*TIME_ORDER, *SONG)).alias("last")))
-    earlier = lookup(plays, lasts.select("last.play_id"), "play_id", "left_anti")
-    is_hit = (F.col("song_name") == F.col("last.song_name")) & (F.col("artists") == F.col("last.artists"))
-    return next_songs(earlier, n).join(lasts, "listener_id").withColumn("is_hit", is_hit).drop("last")
-
-
-def _likeliest(observed: DataFrame, given: list[str], k: int) -> DataFrame:
-    """The ``k`` most frequent values of ``pick`` for each context, with their ``chance`` in it.
-
-    One is added to each context's total, so that a context seen once or twice counts for less.
-    """
-    counts = materialize(observed.groupBy(*given, "pick").count())
-    totals = counts.groupBy(*given).agg(F.sum("count").alias("total"))
-    likeliest = top_k(counts, given, [F.desc("count"), "pick"], k).join(totals, given)
-    return likeliest.select(*given, "pick", (F.col("count") / (F.col("total") + 1)).alias("chance"))
-
-
-def _points(score: Column) -> Column:
-    return F.ceil(score * _POINTS).alias("points")
+    groups = [F.struct(F.lit(taste).alias("taste"), F.lit(size).alias("size")) for taste, size in sizes.items()]
+    listeners = or_zero(F.try_element_at("by_taste", "taste")) + _PRIOR_LISTENERS * F.col("reach")
+    score = listeners / (F.col("size") + _PRIOR_LISTENERS)
+    scored = audiences.select("*", F.inline(F.array(*groups))).select("taste", "artist", score.alias("score"))
+    return top_k(scored, ["taste"], [F.desc("score"), "artist"], None, rank="place")

@@ -1,20 +1,23 @@
 """Clustering listeners by the hours of the day in which they listen."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.session import materialize
+from playtrail.session import concurrently, materialize
 
 _HOURS = range(24)
 
 
-def listener_segments(plays: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
+def listener_segments(plays: DataFrame, k: int = 5, starts: int = 4) -> DataFrame:
     """Divide listeners into at most ``k`` segments by k-means over their shares of plays per hour.
 
     A segment is named by its lowest listener id, and ``distance`` is the squared distance from a
-    listener's shares to the mean of the segment.
+    listener's shares to the mean of the segment. The best of several random ``starts`` is kept:
+    starts chosen by distance would waste segments on outliers, the listeners with a play or two.
     """
     counts = F.expr(f"array({', '.join(f'count_if(played_at_hour = {hour})' for hour in _HOURS)})")
     profiles = materialize(
@@ -27,12 +30,14 @@ def listener_segments(plays: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
             F.transform("counts", lambda count: count / F.col("plays")).alias("shares"),
         )
     )
-    profiles_differ = profiles.select(F.min("shares") != F.max("shares")).first()[0]
-    if k == 1 or not profiles_differ:
+    if k == 1 or profiles.isEmpty():
         clustered = profiles.withColumn("cluster", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-        clustered = KMeans(predictionCol="cluster", k=k, seed=seed, tol=1e-3).fit(points).transform(points)
+        k_means = KMeans(predictionCol="cluster", k=k, initMode="random", solver="row", tol=2e-3)
+        fits = (partial(k_means.fit, points, {k_means.seed: seed}) for seed in range(starts))
+        best = min(concurrently(plays.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+        clustered = best.transform(points)
 
     mean = F.expr(f"array({', '.join(f'avg(shares[{hour}])' for hour in _HOURS)})")
     segments = clustered.groupBy("cluster").agg(F.min("listener_id").alias("segment"), mean.alias("mean"))

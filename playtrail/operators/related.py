@@ -11,7 +11,7 @@ many listeners is split into shards whose counts Spark adds up.
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from playtrail.session import materialize, ship_by_value, shuffle_width
 
 _TILE = ("block", "other_block", "shard", "shards")
 _OVERLAPS = "artist_id BIGINT, related_id BIGINT, shared_listeners BIGINT"
+_RUNS_PER_STEP = 2048
 
 
 def heard_artists(plays: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def heard_artists(plays: DataFrame) -> DataFrame:
 
 
 def related_artists(
-    plays: DataFrame, n: int = CHART_SIZE, block_size: int = 1024, shard_size: int = 5_000_000
+    plays: DataFrame, n: int = CHART_SIZE, block_size: int = 2048, shard_size: int = 5_000_000
 ) -> DataFrame:
     """For each artist, the ``n`` artists whose audience has the highest Jaccard similarity.
 
@@ -48,7 +49,7 @@ def related_artists(
         "listener_id", "block AS other_block", "shards", "members.offset AS columns", "members.audience AS column_sizes"
     )
 
-    def count_tile(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_tile(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _count_tile(key, batches, block_size, n)
 
     ship_by_value(__name__)
@@ -58,7 +59,7 @@ def related_artists(
         .withColumn("shard", F.pmod(F.xxhash64("listener_id"), "shards"))
         .repartition(shuffle_width(plays.sparkSession), *_TILE)
         .groupBy(*_TILE)
-        .applyInPandas(count_tile, _OVERLAPS)
+        .applyInArrow(count_tile, _OVERLAPS)
         .groupBy("artist_id", "related_id")
         .agg(F.sum("shared_listeners").alias("shared_listeners"))
     )
@@ -85,18 +86,17 @@ def _place_artists(heard: DataFrame, block_size: int, shard_size: int) -> DataFr
     )
 
 
-def _count_tile(key: tuple, batches: Iterator[pd.DataFrame], side: int, n: int) -> Iterator[pd.DataFrame]:
-    block, other_block, _, shards = key
-    counts = np.zeros((side, side), np.int32)
+def _count_tile(key: tuple, batches: Iterator[pa.RecordBatch], side: int, n: int) -> Iterator[pa.RecordBatch]:
+    block, other_block, _, shards = (part.as_py() for part in key)
+    counts = np.zeros((side, side), np.int64)
     row_sizes, column_sizes = np.zeros((2, side), np.int64)
     for batch in batches:
-        row_sizes[np.concatenate(batch["rows"].values)] = np.concatenate(batch["row_sizes"].values)
-        column_sizes[np.concatenate(batch["columns"].values)] = np.concatenate(batch["column_sizes"].values)
-        for rows, columns in zip(batch["rows"], batch["columns"]):
-            counts[rows[:, None], columns] += 1
+        row_sizes[batch["rows"].flatten().to_numpy()] = batch["row_sizes"].flatten().to_numpy()
+        column_sizes[batch["columns"].flatten().to_numpy()] = batch["column_sizes"].flatten().to_numpy()
+        _add_listeners(counts, batch["rows"], batch["columns"])
 
     rows, columns = np.flatnonzero(row_sizes), np.flatnonzero(column_sizes)
-    shared = counts[rows[:, None], columns].astype(np.int64)
+    shared = counts[rows[:, None], columns]
     if block == other_block:
         np.fill_diagonal(shared, 0)
     similarity = shared / (row_sizes[rows, None] + column_sizes[columns] - shared)
@@ -109,9 +109,27 @@ def _count_tile(key: tuple, batches: Iterator[pd.DataFrame], side: int, n: int)
         yield _best_per_row(column_ids, row_ids, shared.T, similarity.T, keep)
 
 
+def _add_listeners(counts: np.ndarray, rows: pa.ListArray, columns: pa.ListArray) -> None:
+    """For each listener, add 1 to the cells where that listener's rows and columns cross."""
+    heights, widths = rows.value_lengths().to_numpy(), columns.value_lengths().to_numpy()
+    all_columns = columns.flatten().to_numpy()
+    # One run per listener and row: its first cell in the matrix, and where its columns lie.
+    runs = np.stack(
+        [
+            rows.flatten().to_numpy() * len(counts),
+            np.repeat(widths.cumsum() - widths, heights),
+            np.repeat(widths, heights),
+        ]
+    )
+    for first in range(0, runs.shape[1], _RUNS_PER_STEP):
+        row_starts, column_starts, lengths = runs[:, first : first + _RUNS_PER_STEP]
+        places = np.arange(lengths.sum()) + np.repeat(column_starts - (lengths.cumsum() - lengths), lengths)
+        np.add.at(counts.reshape(-1), np.repeat(row_starts, lengths) + all_columns[places], 1)
+
+
 def _best_per_row(
     row_ids: np.ndarray, column_ids: np.ndarray, shared: np.ndarray, similarity: np.ndarray, n: int
-) -> pd.DataFrame:
+) -> pa.RecordBatch:
     """The ``n`` most similar cells of each row that have a shared listener, leftmost first on ties."""
     chosen = shared > 0
     if 0 < n < len(column_ids):
@@ -119,6 +137,6 @@ def _best_per_row(
         above, level = similarity > cut, similarity == cut
         chosen &= above | (level & (level.cumsum(axis=1) <= n - above.sum(axis=1, keepdims=True)))
     rows, columns = np.nonzero(chosen)
-    return pd.DataFrame(
+    return pa.record_batch(
         {"artist_id": row_ids[rows], "related_id": column_ids[columns], "shared_listeners": shared[rows, columns]}
     )

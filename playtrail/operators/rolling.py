@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.times import wall_seconds
@@ -69,8 +69,9 @@ def _roll_listeners(files: DataFrame, pages: DataFrame, listeners: DataFrame, le
 
 
 def _corrected_starts(rolled: DataFrame) -> DataFrame:
-    handed_on = rolled.selectExpr("listener_id", "leg + 1 AS leg", "seconds", "ids")
-    return handed_on.join(rolled.select(*_LEG, "start"), _LEG).where("ids != start").drop("start")
+    in_order = Window.partitionBy("listener_id").orderBy("leg")
+    handed_on = (F.lag(name).over(in_order).alias(name) for name in ("seconds", "ids"))
+    return rolled.select(*_LEG, "start", *handed_on).where("ids != start").drop("start")
 
 
 def _roll_legs(starts: DataFrame, pages: DataFrame, listeners: DataFrame) -> DataFrame:

@@ -69,10 +69,20 @@ def _banding(threshold: float) -> tuple[int, int]:
 
 def _candidates(signatures: DataFrame, threshold: float, bucket_limit: int) -> DataFrame:
     """Likely pairs. Listeners with one signature enter the buckets once, as one ``taste``."""
-    member = F.struct("taste", "size", "fingerprint").alias("member")
-    entries = signatures.dropDuplicates(["taste"]).select(F.explode("bands").alias("bucket"), member)
+    tastes = materialize(
+        signatures.groupBy("taste").agg(
+            F.count("*").alias("listeners"),
+            F.any_value("bands").alias("bands"),
+            F.any_value(F.struct("taste", "size", "fingerprint")).alias("member"),
+        )
+    )
+    entries = tastes.select("taste", F.explode("bands").alias("bucket"))
     shared_buckets = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    members = skew_join(entries, shared_buckets, "bucket").withColumn("parts", F.ceil(F.col("count") / bucket_limit))
+    members = materialize(
+        skew_join(entries, shared_buckets, "bucket")
+        .join(tastes, "taste")
+        .select("bucket", "member", F.ceil(F.col("count") / bucket_limit).alias("parts"))
+    )
 
     def side(name: str, part: Column) -> DataFrame:
         placed = members.select("bucket", part.alias("part"), F.col("member").alias(name))
@@ -81,7 +91,7 @@ def _candidates(signatures: DataFrame, threshold: float, bucket_limit: int) -> D
     in_own_part = side("a", F.pmod("member.taste", "parts"))
     in_every_part = side("b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     near = in_own_part.join(in_every_part, ["bucket", "part"]).where(_may_be_similar(threshold))
-    alike = signatures.groupBy("taste").count().where(F.col("count") > 1)
+    alike = tastes.where(F.col("listeners") > 1)
     taste_pairs = (
         near.selectExpr("a.taste AS taste_a", "b.taste AS taste_b")
         .unionByName(alike.selectExpr("taste AS taste_a", "taste AS taste_b"))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtrail.models import outlook, recommend, segments
+from playtrail.models import next_song, outlook, recommend, segments
 from playtrail.queries.common import CUTOFF
 from playtrail.sources.tables import Tables
 
@@ -16,7 +16,7 @@ def recommend_artists(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
 
 def predict_next_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten guesses at each listener's held-out last play."""
-    return recommend.predict_next_song(Tables(spark, data_dir).plays)
+    return next_song.predict_next_song(Tables(spark, data_dir).plays)
 
 
 def predict_lapse(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
