@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playtrail.operators.history import apply_zone_changes, date_counts, on_dates, zone_changes
 from playtrail.operators.joins import lookup
+from playtrail.plans.publish import mark_outdated
 from playtrail.plans.rollups import invalidate_rollups
 from playtrail.session import materialize, shuffle_width
 from playtrail.sources.layout import DISPLACED_PLAYS, HISTORY
@@ -27,6 +28,7 @@ def rezone_history(store: Store, listeners: DataFrame) -> DataFrame:
             commit.append(DISPLACED_PLAYS, lookup(history.where(on_dates(days)), dropped, "play_id", "left_semi"))
             commit.rewrite_dates(HISTORY, days, lambda plays: apply_zone_changes(plays, changes))
             invalidate_rollups(commit)
+            mark_outdated(commit, changes)
     return changes
 
 

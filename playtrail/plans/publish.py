@@ -57,14 +57,14 @@ def publish(commit: Commit, listeners: DataFrame, as_of: date | None = None, onl
     )
 
 
-def mark_outdated(commit: Commit, gained: DataFrame) -> None:
-    """Note the listeners who have a play in ``gained`` for the next ``refresh_changed``."""
-    if not gained.isEmpty():
-        commit.append(OUTDATED_LISTENERS, gained.select("listener_id").distinct())
+def mark_outdated(commit: Commit, changed: DataFrame) -> None:
+    """Note the listeners who have a play in ``changed`` for the next ``refresh_changed``."""
+    if not changed.isEmpty():
+        commit.append(OUTDATED_LISTENERS, changed.select("listener_id").distinct())
 
 
 def refresh_changed(commit: Commit, listeners: DataFrame, as_of: date | None = None) -> None:
-    """Republish for the listeners who have gained plays since the last refresh, and for nobody else."""
+    """Republish for the listeners whose history has changed since the last refresh, and for nobody else."""
     if commit.paths(OUTDATED_LISTENERS):
         publish(commit, listeners, as_of, only=commit.read(OUTDATED_LISTENERS))
         commit.clear(OUTDATED_LISTENERS)

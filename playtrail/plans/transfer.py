@@ -1,4 +1,4 @@
-"""Jobs that move whole histories into and out of a store."""
+"""Jobs that move whole histories into and out of a store. The next sync republishes what they change."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtrail.operators.backups import backed_up_plays
 from playtrail.operators.exports import BAD_OUTCOMES, ROW_KEY, import_outcomes, to_export_layout
 from playtrail.operators.history import with_instants
+from playtrail.plans.publish import mark_outdated
 from playtrail.plans.steps import append_new
 from playtrail.session import materialize
 from playtrail.sources.layout import COUNTERS, EXPORT, HISTORY, REJECTED_EXPORTS, RESTORED_PLAYS
@@ -32,7 +33,7 @@ def import_tracks(store: Store, exports: DataFrame, listeners: DataFrame) -> Dat
         bad = judged.where(F.col("outcome").isin(*BAD_OUTCOMES)).select(*ROW_KEY, "outcome")
         commit.upsert(REJECTED_EXPORTS, exports.join(bad, list(ROW_KEY)).distinct())
         inserted = judged.where(F.col("outcome") == "inserted")
-        append_new(commit, with_instants(inserted, listeners), arrival=["row_id"])
+        mark_outdated(commit, append_new(commit, with_instants(inserted, listeners), arrival=["row_id"]))
     return judged
 
 
@@ -52,5 +53,5 @@ def restore_from_backups(store: Store, backups: DataFrame, listeners: DataFrame)
         restored = materialize(backed_up_plays(backups, commit.read(HISTORY)))
         commit.replace(RESTORED_PLAYS, restored)
         missing = with_instants(restored.where(~F.col("in_history")), listeners)
-        append_new(commit, missing, arrival=["first_backup_id", "item_pos"])
+        mark_outdated(commit, append_new(commit, missing, arrival=["first_backup_id", "item_pos"]))
     return commit.read(RESTORED_PLAYS)

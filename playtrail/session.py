@@ -13,6 +13,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -64,7 +65,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
     """Hold ``rows`` partitioned and sorted by ``key`` for a block, so repeated joins leave them in place."""
-    cached = rows.repartition(shuffle_width(rows.sparkSession), key).sortWithinPartitions(key).persist()
+    tasks = min(shuffle_width(rows.sparkSession), 2 * rows.sparkSession.sparkContext.defaultParallelism)
+    cached = rows.repartition(tasks, key).sortWithinPartitions(key).persist()
     try:
         cached.count()
         yield cached
@@ -96,7 +98,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -20,7 +20,7 @@ REPORTS = Table(
     key=schemas.LISTENER,
 )
 REPORT_BACKUPS = Table("report_backups", REPORTS.schema)
-# The listeners who have gained polled plays since their documents were last published.
+# The listeners whose documents the next refresh has to rebuild.
 OUTDATED_LISTENERS = Table("outdated_listeners", "listener_id BIGINT")
 
 REJECTED_ITEMS = Table(

@@ -27,12 +27,11 @@ from pyspark.sql.types import StructType
 from playtrail.session import empty_table, setting
 from playtrail.sources import files
 
-COMMITS_FOLDER = "commits"
-STREAMS_FOLDER = "streams"
 DATE_FOLDER = "/played_at_date="
 # A keyed table is merged into one folder when reading it would take more than this many.
 MAX_UPSERT_FOLDERS = 32
 
+_WRITE_FOLDER = re.compile(r"\w+/write=c(?P<commit>\d+)-\w+")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -76,20 +75,25 @@ class Version:
         return [self._absolute(folder) for folder in self.folders.get(table.name, [])]
 
     def _absolute(self, folder: str) -> str:
-        return folder if ":" in folder else f"{self.root}/{folder}"
+        return folder if _is_adopted(folder) else f"{self.root}/{folder}"
 
     def _scan(self, table: Table, schema: str, folders: Sequence[str]) -> DataFrame:
-        flat = [self._absolute(folder) for folder in folders if DATE_FOLDER not in folder]
-        dated = [self._absolute(folder) for folder in folders if DATE_FOLDER in folder]
-        scans = []
-        if flat:
-            scans.append(self.spark.read.schema(schema).parquet(*flat))
-        if dated:
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
+        def parquet(*paths: str, **options: str) -> DataFrame:
+            return self.spark.read.schema(schema).options(**options).parquet(*map(self._absolute, paths))
+
+        # Adopted data may be partitioned in its own way, so each such path is read by itself.
+        scans = [parquet(folder) for folder in folders if _is_adopted(folder)]
+        own = [folder for folder in folders if not _is_adopted(folder)]
+        if flat := [folder for folder in own if DATE_FOLDER not in folder]:
+            scans.append(parquet(*flat))
+        if dated := [folder for folder in own if DATE_FOLDER in folder]:
             # Spark would otherwise start a task for each date folder just to list it.
             with setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-                scans.append(reader.parquet(*dated).select(*table.columns))
-        return reduce(DataFrame.unionByName, scans) if scans else empty_table(self.spark, schema)
+                scans.append(parquet(*dated, basePath=f"{self.root}/{table.name}"))
+        if not scans:
+            return empty_table(self.spark, schema)
+        columns = StructType.fromDDL(schema).names
+        return reduce(DataFrame.union, (scan.select(*columns) for scan in scans))
 
 
 @dataclass
@@ -204,18 +208,23 @@ class Store:
         latest = self.latest()
         used = {folder for folders in latest.folders.values() for folder in folders}
         partly_used = {folder.partition(DATE_FOLDER)[0] for folder in used} - used
-        folders = []
-        for table in self._list("") if latest.number else []:
-            for write in [] if table in (COMMITS_FOLDER, STREAMS_FOLDER) else self._list(table):
-                if int(re.search(r"write=c(\d+)-", write)[1]) <= latest.number:
-                    folders += self._list(write) if write in partly_used else [write]
+        tables = self._list("") if latest.number else []
+        writes = (_WRITE_FOLDER.fullmatch(folder) for table in tables for folder in self._list(table))
+        # A higher number may belong to a job that is still running.
+        settled = [write[0] for write in writes if write and int(write["commit"]) <= latest.number]
+        folders = [folder for write in settled for folder in (self._list(write) if write in partly_used else [write])]
         return [f"{self.root}/{folder}" for folder in folders if folder not in used]
 
     def _list(self, folder: str) -> list[str]:
         return [posixpath.join(folder, name) for name in files.list_names(self.spark, f"{self.root}/{folder}")]
 
     def _commit_file(self, number: int) -> str:
-        return f"{self.root}/{COMMITS_FOLDER}/{number:012d}.json"
+        return f"{self.root}/commits/{number:012d}.json"
 
     def _is_unused(self, number: int) -> bool:
         return not files.exists(self.spark, self._commit_file(number))
+
+
+def _is_adopted(folder: str) -> bool:
+    """Adopted data is listed by its full address, and the store's own folders relative to its root."""
+    return ":" in folder

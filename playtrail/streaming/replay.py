@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playtrail.operators.sequences import SLICE, slice_by_quantile
-from playtrail.session import scratch_path
+from playtrail.session import SHUFFLE_SETTING, scratch_path, setting, shuffle_width
 from playtrail.sources import files
 
+_ROWS_PER_STATE_PART = 100_000
+
 
 def replay(table: DataFrame, order: str, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3) -> None:
     """Land all rows in a few deliveries of ascending ``order``, and run the stream after each.
@@ -18,10 +20,13 @@ def replay(table: DataFrame, order: str, start: Callable[[DataFrame], StreamingQ
     """
     spark = table.sparkSession
     staging, landing = scratch_path(spark, "staging"), scratch_path(spark, "landing")
-    slice_by_quantile(table, order, deliveries).withColumnRenamed(SLICE, "delivery").write.parquet(
-        staging, partitionBy="delivery"
-    )
+    staged = slice_by_quantile(table, order, deliveries).withColumnRenamed(SLICE, "delivery")
+    staged.write.parquet(staging, partitionBy="delivery")
+    # Spark never coalesces a stream's state, so a small table should not get a cluster's worth of it.
+    needed = max(spark.sparkContext.defaultParallelism, table.count() // _ROWS_PER_STATE_PART)
+    state_parts = min(shuffle_width(spark), needed)
     for name in sorted(files.list_names(spark, staging), key=lambda name: int(name.partition("=")[2])):
         files.move(spark, f"{staging}/{name}", f"{landing}/{name}")
-        landed = spark.readStream.schema(table.schema).parquet(landing, recursiveFileLookup=True)
-        start(landed).awaitTermination()
+        with setting(spark, SHUFFLE_SETTING, state_parts):
+            query = start(spark.readStream.schema(table.schema).parquet(landing, recursiveFileLookup=True))
+        query.awaitTermination()

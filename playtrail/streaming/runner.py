@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playtrail.sources.store import STREAMS_FOLDER, Commit, Store
+from playtrail.sources.store import Commit, Store
 
 
 def start_stream(
@@ -36,4 +36,4 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(commit_batch)
-    return writer.start(checkpointLocation=f"{store.root}/{STREAMS_FOLDER}/{name}")
+    return writer.start(checkpointLocation=f"{store.root}/streams/{name}")

@@ -107,6 +107,15 @@ def test_a_batch_that_is_replayed_after_a_crash_is_written_once(
         assert store.read(layout.REPORT_BACKUPS).count() == 2
 
 
+def test_a_stream_that_refreshes_less_often_covers_the_batches_between(spark, store, tmp_path):
+    start = partial(pages.stream_ingest, store=store, listeners=listeners_frame(), batches_per_refresh=2)
+    feed = Feed(spark, tmp_path, schemas.POLL_PAGES, start)
+    feed.deliver(page(1, 1, [item("2024-01-01T10:00:00Z")]))
+    assert store.read(layout.REPORTS).isEmpty()
+    feed.deliver(page(2, 2, [item("2024-01-01T10:00:00Z")]))
+    assert rows(store.read(layout.REPORTS).select("listener_id")) == [(1,), (2,)]
+
+
 def test_bounded_deduplication_forgets_old_keys(spark, store, tmp_path):
     start = partial(pages.stream_dedup, store=store, listeners=listeners_frame(), horizon="48 hours")
     feed = Feed(spark, tmp_path, schemas.POLL_PAGES, start)

@@ -93,6 +93,7 @@ def test_rezoning_leaves_the_folders_of_other_dates_alone(store):
     _, other_date = store.latest().paths(layout.HISTORY)
     maintenance.rezone_history(store, listeners_frame((1, "Asia/Tokyo", None, None)))
     assert other_date in store.latest().paths(layout.HISTORY)
+    assert rows(store.read(layout.OUTDATED_LISTENERS)) == [(1,)]
     local = store.read(layout.HISTORY).select("play_id", "played_at_local")
     assert rows(local) == [(1, wall("2024-01-02 08:00")), (2, wall("2024-01-02 12:00"))]
 
@@ -163,6 +164,17 @@ def test_rollups_take_each_play_once_and_start_afresh_after_rezoning(store):
     assert rows(periods) == [("2024", 2), ("2024-01", 1), ("2024-02", 1), ("all", 2)]
 
 
+def test_a_table_partitioned_by_date_can_be_adopted_added_to_and_compacted(store, tmp_path):
+    existing = plays_frame([play(7, 1, "2024-01-01 10:00"), play(8, 1, "2024-01-02 10:00")])
+    existing.write.parquet(str(tmp_path / "plays"), partitionBy="played_at_date")
+    transfer.adopt_history(store, str(tmp_path / "plays"))
+    pages = pages_frame(page(1, 1, [item("2024-01-02T11:00:00Z"), item("2024-01-02T10:00:00Z")]))
+    sync.append_plays(store, pages, listeners_frame())
+    maintenance.compact_history(store)
+    assert rows(store.read(layout.HISTORY).select("play_id", F.day("played_at_date"))) == [(7, 1), (8, 2), (9, 2)]
+    assert files_per_day(store) == {1: 1, 2: 1}
+
+
 def test_only_an_empty_store_adopts_tables(tables):
     with pytest.raises(ValueError, match="not empty"):
         transfer.adopt_history(store_over(tables), tables.path("plays"))
