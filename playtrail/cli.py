@@ -135,7 +135,8 @@ def _rezone(run: Run) -> DataFrame:
 
 
 def _compact(run: Run) -> DataFrame:
-    """Merge the history's small files into one folder per date."""
+    """Merge the history's small files into one folder per date, and those of the ledger and backups."""
+    maintenance.compact_logs(run.store)
     return maintenance.compact_history(run.store).agg(F.count_if("rewritten").alias("rewritten_dates"))
 
 

@@ -1,4 +1,4 @@
-"""Jobs that rewrite part of the stored history. The folders of unaffected dates stay as they are."""
+"""Jobs that rewrite part of a store. Unaffected folders stay as they are."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from playtrail.operators.joins import lookup
 from playtrail.plans.publish import mark_outdated
 from playtrail.plans.rollups import invalidate_rollups
 from playtrail.session import materialize, shuffle_width
-from playtrail.sources.layout import DISPLACED_PLAYS, HISTORY
+from playtrail.sources.layout import DISPLACED_PLAYS, HISTORY, LEDGER, REPORT_BACKUPS, SNAPSHOT_BACKUPS
 from playtrail.sources.store import DATE_FOLDER, Store
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -91,3 +91,10 @@ def compact_history(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> Data
         if parts:
             commit.rewrite_dates(HISTORY, parts, merge, by_date=True, spare=full)
     return census.groupBy("played_at_date").agg(F.sum("files").alias("files")).withColumn("rewritten", on_dates(parts))
+
+
+def compact_logs(store: Store) -> None:
+    """Merge the folders that each sync adds to the ledger and the backups. Earlier merges stay."""
+    with store.commit() as commit:
+        for table in (LEDGER, SNAPSHOT_BACKUPS, REPORT_BACKUPS):
+            commit.merge_recent(table)

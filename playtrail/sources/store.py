@@ -155,6 +155,15 @@ class Commit(Version):
         rows = change(self._scan(table, table.schema, touched))
         self.folders[table.name] = untouched + self._write(table, rows.select(*table.columns), by_date)
 
+    def merge_recent(self, table: Table) -> None:
+        """Merge what was appended to an ever-growing table since the last merge into one folder."""
+        mark = f"{table.name}/merged_folders"
+        folders, merged = self.folders.get(table.name, []), self.marks.get(mark, 0)
+        if len(folders) > merged + 1:
+            recent = self._scan(table, table.schema, folders[merged:])
+            folders[merged:] = self._write(table, recent)
+            self.marks[mark] = len(folders)
+
     def _add(self, table: Table, folders: Sequence[str]) -> None:
         self.folders.setdefault(table.name, []).extend(folders)
 

@@ -75,6 +75,18 @@ def test_many_upserts_are_merged_while_backups_keep_every_version(store, monkeyp
     assert rows(store.read(VERSIONS)) == [(0, "v0"), (0, "v3"), (1, "v1"), (2, "v2")]
 
 
+def test_merging_appends_rewrites_only_those_since_the_last_merge(store):
+    merged_folders = []
+    for first in (0, 2):
+        with store.commit() as commit:
+            commit.append(LOG, lines((first, "a")))
+            commit.append(LOG, lines((first + 1, "b")))
+            commit.merge_recent(LOG)
+        merged_folders.append(commit.paths(LOG)[-1])
+    assert store.latest().paths(LOG) == merged_folders
+    assert rows(store.read(LOG)) == [(0, "a"), (1, "b"), (2, "a"), (3, "b")]
+
+
 def test_the_latest_commit_is_found_and_idle_jobs_add_none(store):
     for number in range(1, 19):
         with store.commit() as commit:
