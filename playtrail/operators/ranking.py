@@ -34,9 +34,12 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> tup
 
     The rows are sorted by range into a checkpoint. Only one count per partition is collected.
     """
-    placed = materialize(
-        rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
-    )
+    return number_in_place(rows.orderBy(*order), name, start)
+
+
+def number_in_place(rows: DataFrame, name: str, start: int = 0) -> tuple[DataFrame, int]:
+    """Like ``number_rows``, for rows whose partitions are already in order, within and among themselves."""
+    placed = materialize(rows.withColumns({"_part": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}))
     parts = sorted(placed.groupBy("_part").agg(F.min("_slot"), F.count("*")).collect())
     firsts = list(accumulate((size for _, _, size in parts), initial=start))
     shifts = {part: first - slot for (part, slot, _), first in zip(parts, firsts)}
