@@ -95,7 +95,7 @@ def _suspects(lines: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = skew_join(segments, shared, "segment").groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("wanted"))
     split = attach(texts, stored(wanted, "suspect-places"), "inner")
     split = split.select(*document_key(), F.split("text", "\n").alias("lines"), "wanted")
-    picked = split.select(*DOCUMENT_KEY, F.expr("inline(transform(wanted, n -> struct(n AS line_no, lines[n] AS line)))"))
+    picked = split.selectExpr(*DOCUMENT_KEY, "inline(transform(wanted, n -> struct(n AS line_no, lines[n] AS line)))")
     return number_rows(stored(picked, "suspect-lines"), _PLACE, "line_id")[0]
 
 

@@ -15,7 +15,6 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from playtrail.llm.corpus import PORTION_BYTES, arrow_schema, record_batch, stor
 from playtrail.operators.joins import skew_join
 from playtrail.session import shuffle_width
 from playtrail.sources import files
+from playtrail.sources.task_files import BUFFER_BYTES, locate, whole_file
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 128 << 20
@@ -206,26 +206,23 @@ def _number(fields: dict[str, str], name: str) -> int | None:
 
 
 def _write_files(members: Iterator[bytes], folder: str, archive_bytes: int) -> Iterator[tuple[str, int, int]]:
-    """Fill one task's archives. Each gets its name only when it is whole."""
-    system, base = _locate(folder)
+    """Fill one task's archives, and give the path, records and bytes of each."""
+    system, base = locate(folder)
     for number, first in enumerate(members):
         name = f"part-{TaskContext.get().partitionId():05}-{number:03}.warc.gz"
-        draft = f"{base}/_draft-{uuid.uuid4().hex}"
-        system.create_dir(base)
         records = size = 0
-        with system.open_output_stream(draft, compression=None, buffer_size=PORTION_BYTES) as stream:
+        with whole_file(system, f"{base}/{name}") as stream:
             for member in chain([first], members):
                 records, size = records + 1, size + stream.write(member)
                 if size >= archive_bytes:
                     break
-        system.move(draft, f"{base}/{name}")
         yield f"{folder}/{name}", records, size
 
 
 def _gzip_members(archive: str) -> Iterator[tuple[int, int, bytes]]:
     """The offset, compressed length and content of each gzip member of a file."""
-    system, path = _locate(archive)
-    with system.open_input_stream(path, compression=None, buffer_size=PORTION_BYTES) as stream:
+    system, path = locate(archive)
+    with system.open_input_stream(path, compression=None, buffer_size=BUFFER_BYTES) as stream:
         offset, pending = 0, b""
         while pending := pending or stream.read(_READ_BYTES):
             inflater = zlib.decompressobj(_GZIP)
@@ -238,8 +235,3 @@ def _gzip_members(archive: str) -> Iterator[tuple[int, int, bytes]]:
             pending = inflater.unused_data
             yield offset, length - len(pending), b"".join(parts)
             offset += length - len(pending)
-
-
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a path as Hadoop writes it."""
-    return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
