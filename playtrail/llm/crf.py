@@ -14,6 +14,7 @@ OFFSETS = (-2, -1, 0, 1, 2)
 
 _EDGE_FEATURE = "edge"
 _FORBIDDEN = -1e4
+_DECAY = 0.85
 
 
 class Chains:
@@ -58,11 +59,11 @@ class Crf:
         chains: Chains,
         tags: np.ndarray,
         allowed: np.ndarray,
-        epochs: int = 60,
-        penalty: float = 0.3,
-        rate: float = 0.5,
+        epochs: int = 80,
+        penalty: float = 0.1,
+        rate: float = 0.25,
     ) -> "Crf":
-        """Maximise the L2-penalised likelihood of ``tags`` by a fixed number of AdaGrad ``epochs``.
+        """Maximise the L2-penalised likelihood of ``tags`` by a fixed number of Adam ``epochs``.
 
         ``described`` has the features of each token type, and ``allowed`` says which tag may follow which.
         """
@@ -75,18 +76,20 @@ class Crf:
         for before, here in chains.links():
             np.add.at(seen, (tags[before], tags[here]), 1)
 
-        squares = [np.full(weights.shape, 1e-8), np.full(allowed.shape, 1e-8)]
-        for _ in range(epochs):
+        neighbours = [near % len(present) for near in chains.neighbours]
+        moments = [np.zeros((2, *weights.shape)), np.zeros((2, *allowed.shape))]
+        for epoch in range(1, epochs + 1):
             errors, expected = model._marginals(model._emissions(present, chains), chains)
             errors[tags, np.arange(len(tags))] -= 1
-            by_type = [[np.bincount(near % len(present), row, len(present)) for row in errors] for near in chains.neighbours]
+            by_type = [[np.bincount(near, row, len(present)) for row in errors] for near in neighbours]
             gradients = (
                 (np.array(by_type) @ present).transpose(0, 2, 1) + penalty * model.weights,
                 (expected - seen + penalty * model.transitions) * allowed,
             )
-            for values, gradient, square in zip((model.weights, model.transitions), gradients, squares):
-                square += gradient**2
-                values -= rate * gradient / np.sqrt(square)
+            for values, gradient, moment in zip((model.weights, model.transitions), gradients, moments):
+                moment += (1 - _DECAY) * (np.stack([gradient, gradient**2]) - moment)
+                mean, square = moment / (1 - _DECAY**epoch)
+                values -= rate * min(1, 3 * (1 - epoch / epochs)) * mean / (np.sqrt(square) + 1e-8)
         return model
 
     def decode(self, described: Sequence[Sequence[str]], chains: Chains) -> np.ndarray:

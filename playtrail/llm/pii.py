@@ -99,8 +99,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add the ``spans`` of each whole text: ``kind``, ``start``, ``end`` and whether it was found ``by_pattern``.
 
     Positions count code points from 0, with the end excluded. Spans are ordered by start and then as in
-    ``PATTERNS``. Those of different patterns may overlap; one of the tagger that touches any of them is
-    left out. A null or empty text has no spans.
+    ``PATTERNS``. Those of different patterns may overlap. One of the tagger is left out if it touches any
+    of them, or if it is a card or IP number that fails its check. A null or empty text has no spans.
     """
     shared = share(docs, tagger)
 
@@ -111,7 +111,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         for kind, start, end in shared.value.spans("\n".join(texts)):
             row = bisect_left(offsets, start + 1) - 1
             tagged[row].append((kind, start - offsets[row], end - offsets[row]))
-        return [[_combine(pattern_spans(text), spans) for text, spans in zip(texts, tagged)]]
+        return [[_combine(text, spans) for text, spans in zip(texts, tagged)]]
 
     return annotate(docs, search, _SPANS, text_bytes())
 
@@ -157,8 +157,14 @@ def _is_valid(kind: str, match: str) -> bool:
     return 14 <= len(digits) <= 19 and sum(map(int, luhn_terms)) % 10 == 0
 
 
-def _combine(matched: list[Span], tagged: list[Span]) -> list[tuple]:
+def _combine(text: str, tagged: list[Span]) -> list[tuple]:
+    matched = pattern_spans(text)
     starts = [start for _, start, _ in matched]
     reaches = list(accumulate((end for _, _, end in matched), max, initial=0))
-    added = [(kind, start, end, False) for kind, start, end in tagged if reaches[bisect_left(starts, end)] <= start]
-    return sorted([(*span, True) for span in matched] + added, key=lambda span: span[1])
+    spans = [(*span, True) for span in matched]
+    for kind, start, end in tagged:
+        value = text[start:end]
+        is_possible = kind not in ("card", "ip") or (PATTERNS[kind].fullmatch(value) and _is_valid(kind, value))
+        if is_possible and reaches[bisect_left(starts, end)] <= start:
+            spans.append((kind, start, end, False))
+    return sorted(spans, key=lambda span: span[1])

@@ -44,10 +44,10 @@ _PUNCTUATION = ("",) * 12 + (",", ",", ".", ".", ":", ";", "?", "!")
 _DECORATIONS = ("!!", "...", "**", "#", "$", "%", "&", ")")
 
 
-def starter_examples(spark: SparkSession, lines: int = 2000, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, lines: int = 3000, seed: int = 0) -> DataFrame:
     """So many labelled lines, the same for one seed."""
     chance = random.Random(seed)
-    batch = record_batch([_line(chance) for _ in range(lines)], arrow_schema(EXAMPLES))
+    batch = record_batch([_line(chance) if n % 10 else _listing(chance) for n in range(lines)], arrow_schema(EXAMPLES))
     return spark.createDataFrame(pa.Table.from_batches([batch]))
 
 
@@ -56,7 +56,9 @@ def _line(chance: random.Random) -> tuple[str, list[tuple]]:
     text, spans = "", []
     endings = _DECORATIONS if chance.random() < 0.1 else _PUNCTUATION
     for _ in range(chance.randint(1, 14)):
-        draw = chance.random()
+        # Capitals straight after a name would read as a part of it.
+        follows_name = spans and spans[-1][0] == "name" and spans[-1][2] == len(text) - 1
+        draw = 1 if follows_name else chance.random()
         if draw < 0.1:
             kind, leads, forms = chance.choice(PERSONAL_TEMPLATES)
             text += f"{chance.choice(leads)} ".lstrip()
@@ -70,6 +72,12 @@ def _line(chance: random.Random) -> tuple[str, list[tuple]]:
     return text.upper() if chance.random() < 0.08 else text, spans
 
 
+def _listing(chance: random.Random) -> tuple[str, list[tuple]]:
+    """A heading or list: a long row of like words, which is no name however many capitals it has."""
+    word = chance.choice(["{Word}", "{Word}", "{WORD}", "{word}", "at"]) + chance.choice(["", "", ",", ".", "!"])
+    return _fill(" ".join([word] * chance.randint(3, 30)), chance), []
+
+
 def _fill(template: str, chance: random.Random) -> str:
     def draw(characters: str, shortest: int, longest: int) -> str:
         return "".join(chance.choices(characters, k=chance.randint(shortest, longest)))
