@@ -96,7 +96,7 @@ def _suspects(lines: DataFrame, texts: DataFrame) -> DataFrame:
     split = attach(texts, stored(wanted, "suspect-places"), "inner")
     split = split.select(*document_key(), F.split("text", "\n").alias("lines"), "wanted")
     picked = split.selectExpr(*DOCUMENT_KEY, "inline(transform(wanted, n -> struct(n AS line_no, lines[n] AS line)))")
-    return number_rows(stored(picked, "suspect-lines"), _PLACE, "line_id")[0]
+    return number_rows(stored(picked.distinct(), "suspect-lines"), _PLACE, "line_id")[0]
 
 
 def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
