@@ -23,10 +23,12 @@ def backed_up_plays(backups: DataFrame, history: DataFrame) -> DataFrame:
 def backup_changes(backups: DataFrame) -> DataFrame:
     """What each readable version added and evicted, and the counted plays that it does not show.
 
-    A version's times come from one document, so they are compared as arrays and never exploded.
+    A version's times come from one document, so they are compared as arrays and never exploded. A
+    version whose ``tracks`` are null or absent has none.
     """
     times = F.transform("document.tracks", lambda entry: F.when(~has_null_name(entry), parse_wall(entry["played_at"])))
-    version = F.struct("backup_id", "document.total_plays", F.array_compact(times).alias("times"))
+    times = F.coalesce(F.array_compact(times), F.array())
+    version = F.struct("backup_id", "document.total_plays", times.alias("times"))
     outlined = parse_snapshots(backups).select(
         "backup_id", "listener_id", F.when(F.col("document").isNotNull(), version).alias("this")
     )

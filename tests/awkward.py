@@ -57,14 +57,16 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     documents = {listener: _documents(rng, plays, listener) for listener in (1, 2, 4, 6, 31)}
     unreadable = _unreadable("tracks", entry("01/07/2024 - 09:00:00"))
     files = [(listener, versions[0]) for listener, versions in documents.items()]
-    backups = [(listener, text) for listener, versions in documents.items() for text in [*versions, *unreadable[:3]]]
+    without_entries = ["{}", '{"tracks": null, "total_plays": 3}']
+    odd_versions = [*unreadable[:3], *without_entries]
+    backups = [(listener, text) for listener, versions in documents.items() for text in [*versions, *odd_versions]]
     rng.shuffle(backups)
     return {
         "plays": plays,
         "listeners": LISTENERS,
         "play_counters": COUNTERS,
         "poll_pages": _pages(rng, plays),
-        "snapshot_files": files + list(enumerate([*unreadable, "{}", '{"tracks": null, "total_plays": 3}'], start=40)),
+        "snapshot_files": files + list(enumerate([*unreadable, *without_entries], start=40)),
         "snapshot_backups": [(n**3, listener, utc("2024-10-01"), text) for n, (listener, text) in enumerate(backups)],
         "track_exports": _exports(rng, plays),
     }
