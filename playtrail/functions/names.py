@@ -9,8 +9,10 @@ VERSION_WORDS = (
     "acoustic", "bonus track", "demo", "edit", "extended", "instrumental", "live", "mix", "mono",
     "remaster", "remastered", "remix", "stereo", "unplugged", "version",
 )
+# Version words that may follow anything, such as a remixer's name or "radio".
+VERSION_NOUNS = ("edit", "mix", "remaster", "remix", "version")
 # Words with which such a note starts when it only credits guests.
-GUEST_WORDS = ("feat", "featuring", "ft", "with")
+GUEST_WORDS = ("feat", "featuring", "ft")
 
 
 def song_label(song_name: Column, artists: Column) -> Column:
@@ -36,11 +38,33 @@ def fold_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(normalized_lower(name), r"[ \t\v]+", " "))
 
 
-def base_title(folded_title: Column) -> Column:
-    """A folded title without notes such as ``(2011 remaster)``, ``[demo]`` or ``- radio edit``."""
-    version = rf"\b(?:{'|'.join(VERSION_WORDS)})\b"
-    guest = rf"(?:{'|'.join(GUEST_WORDS)})\b"
-    bracketed = rf" ?[(\[](?={guest}|[^()\[\]]*{version})[^()\[\]]*+[)\]]"
-    dashed = rf" - (?={guest}|(?:(?! - ).)*?{version})(?:(?! - ).)*+"
-    bare = F.trim(F.regexp_replace(F.regexp_replace(folded_title, bracketed, ""), dashed, ""))
-    return F.coalesce(F.nullif(bare, F.lit("")), folded_title)
+def base_title(folded_title: Column, folded_credits: Column | None = None) -> Column:
+    """A folded title without notes such as ``(2011 remaster)``, ``[demo]`` or ``- radio edit``.
+
+    The whole note must name a version or guests. One that starts with "with" counts only if a name of
+    ``folded_credits`` follows.
+    """
+    word = f"(?:{'|'.join(VERSION_WORDS)})"
+
+    def note(text: str) -> str:
+        phrases = (
+            rf"(?:\d{{4}} )?{word}(?:[ ,/]+(?:{word}|\d{{4}}))*",
+            rf"live (?:at|from|in|on) {text}",
+            rf"{text} (?:{'|'.join(VERSION_NOUNS)})",
+            rf"(?:{'|'.join(GUEST_WORDS)})\b{text}",
+        )
+        return f"(?:{'|'.join(phrases)})"
+
+    def without_guest(title: Column, name: Column) -> Column:
+        for opening, closing in ((" (with ", ")"), (" [with ", "]")):
+            title = F.replace(title, F.concat(F.lit(opening), name, F.lit(closing)))
+        ending = F.concat(F.lit(" - with "), name)
+        return F.when(title.endswith(ending), F.left(title, F.length(title) - F.length(ending))).otherwise(title)
+
+    bracketed = r" ?[(\[]" + note(r"[^()\[\]]+") + r"[)\]]"
+    dashed = " - " + note(".+?") + "$"
+    parts = F.split(F.regexp_replace(folded_title, bracketed, ""), "(?= - )")
+    bare = F.array_join(F.filter(parts, lambda part: ~part.rlike(f"^{dashed}")), "")
+    if folded_credits is not None:
+        bare = F.aggregate(folded_credits, bare, without_guest)
+    return F.coalesce(F.nullif(F.trim(bare), F.lit("")), folded_title)

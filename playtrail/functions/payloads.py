@@ -1,10 +1,13 @@
 """Strict JSON decoding. Left alone, Spark ignores trailing text and reads numbers as strings."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_FIELD = "__end_of_payload__"
+# Drawn anew by each process, so that no payload can imitate it.
+_END_FIELD = f"end_{secrets.token_hex(16)}"
 
 _SPACE = r"[ \t\r\n]*+"
 _STRING_OR_NULL = rf'{_SPACE}(?:"(?:[^"\\]++|\\.)*+"|null){_SPACE}'

@@ -137,7 +137,9 @@ def match_song_versions(plays: DataFrame) -> DataFrame:
         _count_plays(plays, SONG)
         .select("*", F.posexplode_outer("artists").alias("credit_pos", "artist"))
         .withColumns({"folded_title": fold_name(F.col("song_name")), "artist": fold_name(F.col("artist"))})
-        .withColumn("title", base_title(F.col("folded_title")))
+        .withColumn("credits", F.split(fold_name(F.array_join("artists", "\0")), " ?\0 ?"))
+        .withColumn("title", base_title(F.col("folded_title"), F.col("credits")))
+        .drop("credits")
         .withColumn("claim", F.to_json(F.struct("title", "artist")))
     )
     is_lead = F.col("credit_pos").isNull() | (F.col("credit_pos") == 0)

@@ -108,7 +108,16 @@ def test_averages_are_rounded_from_the_exact_double():
         ["echo - part two", "Echo - Part Two - Live at the Hall"],
         ["alive (oliver)", "Alive (Oliver)"],
         ["(live)", "(Live)"],
+        ["act ii - long live the king", "Act II - Long Live the King (Remastered 2011)"],
+        ["stay - with me", "Stay - With Me - with Bo", "Stay - With Me (with Bo) [Cy's Remix]"],
     ],
 )
 def test_only_version_notes_leave_a_title(titles):
-    assert set(evaluate(names.base_title(names.fold_name(F.col("x"))), "x STRING", titles)) == {titles[0]}
+    title = names.base_title(names.fold_name(F.col("x")), F.lit(["ann", "bo"]))
+    assert set(evaluate(title, "x STRING", titles)) == {titles[0]}
+
+
+def test_a_payload_cannot_imitate_the_end_of_its_own_text():
+    # Made-up payloads that guess at the marker.
+    forged = ['{},{"__end_of_payload__":true}] junk', '{},{"end":true}]']
+    assert evaluate(payloads.parse_object(F.col("x"), "n: INT").isNull(), "x STRING", forged) == [True, True]
