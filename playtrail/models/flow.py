@@ -4,6 +4,7 @@ All take the result of ``artist_moves``. The graph stays distributed: a pass is
 with the artists' current values and an aggregation, and only a few sums are collected per pass.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,6 +17,8 @@ from playtrail.operators.groups import stack
 from playtrail.operators.joins import skew_join
 from playtrail.session import cached_by, materialize
 
+log = logging.getLogger(__name__)
+
 _STEPS_PER_CHECK = 5
 # If all artists changed scene at once, neighbours would swap scenes forever.
 _MOVING_PERCENT = 70
@@ -62,7 +65,8 @@ def artist_scenes(moves: DataFrame, min_gain: float = 0.003, max_passes: int = 4
     """Divide the artists into scenes within which most moves stay, each named by its lowest artist.
 
     Every artist starts alone. In each pass, most artists join the neighbouring scene that raises
-    modularity most, until a pass has gained less than ``min_gain``. The best division is returned.
+    modularity most, until a pass has gained less than ``min_gain``. The best division is returned,
+    with a logged warning if ``max_passes`` end the search while it is still gaining.
     """
     with _undirected(moves) as (edges, artists, volume):
         scenes = best = artists.withColumn("label", F.col("artist"))
@@ -78,6 +82,8 @@ def artist_scenes(moves: DataFrame, min_gain: float = 0.003, max_passes: int = 4
                 break
             is_moving = F.pmod(F.xxhash64("artist", F.lit(str(turn))), F.lit(100)) < _MOVING_PERCENT
             scenes = choices.withColumn("label", F.when(is_moving, F.col("choice")).otherwise(F.col("label")))
+            if turn == max_passes - 1:
+                log.warning("the scenes were still improving after %d passes", max_passes)
     names = best.groupBy("label").agg(F.min("artist").alias("scene"), F.count("*").alias("scene_size"))
     return skew_join(best, names, "label").select("artist", "moves", "scene", "scene_size")
 
@@ -86,7 +92,9 @@ def artist_vectors(moves: DataFrame, dimensions: int = 32, passes: int = 4) -> D
     """A unit vector per artist, such that artists between whom listeners move lie close together.
 
     Vectors start out random. Each pass averages them over the moves and takes out the overall mean,
-    a power iteration that keeps what sets regions of the graph apart and lets the rest fade.
+    a power iteration that keeps what sets regions of the graph apart and lets the rest fade. The number
+    of ``passes`` is how far likeness reaches, not a limit on convergence: at the fixed point all
+    vectors would lie on one line.
     """
 
     def array_of(element: str) -> Column:

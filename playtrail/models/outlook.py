@@ -4,11 +4,12 @@ Both models learn from earlier *origins*, whole horizons before the cutoff, whos
 then. Origin 0 is the cutoff itself: it is scored and never trained on.
 """
 
+import logging
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +17,12 @@ from playtrail.operators.charts import artist_plays
 from playtrail.operators.streaks import active_days
 from playtrail.session import materialize
 
+log = logging.getLogger(__name__)
+
 HORIZON_DAYS = 28
 # Ranges of days before an origin, from which an artist's next four weeks are forecast.
 _FORECAST_LAGS = ((0, 7), (7, 14), (14, 28), (28, 56), (56, 112))
+_RIDGE = 1.0
 
 
 def predict_lapse(plays: DataFrame, cutoff: date, origins: int = 8) -> DataFrame:
@@ -26,10 +30,14 @@ def predict_lapse(plays: DataFrame, cutoff: date, origins: int = 8) -> DataFrame
 
     The model is a logistic regression on how recently, how often and for how long a listener has
     played. ``lapsed`` shows what the later plays say.
+
+    ``origins`` bounds the labelled examples to so many per listener, from the latest horizons; their
+    features still cover the whole history. If all examples have one outcome, or there are none, no
+    regression exists: a warning is logged and every listener gets the smoothed share of lapses.
     """
     age = F.col("age")
     examples = materialize(
-        _seen_from_origins(active_days(plays), cutoff, origins)
+        _seen_from_origins(active_days(plays), cutoff, F.sequence(F.lit(0), F.lit(origins)))
         .groupBy("listener_id", "origin")
         .agg(
             F.count_if(_aged(0, HORIZON_DAYS)).alias("active_days"),
@@ -54,17 +62,23 @@ def predict_lapse(plays: DataFrame, cutoff: date, origins: int = 8) -> DataFrame
         scored = LogisticRegression(regParam=0.01, tol=1e-4).fit(training).transform(current)
         risk = vector_to_array(F.col("probability"))[1]
     else:
-        # A history too short to show both outcomes teaches no more than a base rate.
+        log.warning("%d of %d examples lapsed, so every listener gets the same risk", lapses, count)
         scored, risk = current, F.lit((lapses + 1) / (count + 2))
     return scored.select("listener_id", "active_days", "idle_days", risk.alias("lapse_risk"), "lapsed")
 
 
-def forecast_artist_plays(plays: DataFrame, cutoff: date, origins: int = 4) -> DataFrame:
+def forecast_artist_plays(plays: DataFrame, cutoff: date) -> DataFrame:
     """For each artist credited up to ``cutoff``, a ``forecast`` of the credits in the next four weeks.
 
-    One linear model over the credits of earlier weeks serves all artists. Examples are weighted
-    down by their size, since larger counts scatter more and would otherwise decide the fit alone.
+    One linear model over the credits of earlier weeks serves all artists, fitted on every origin of
+    the history. Examples are weighted down by their size, since larger counts scatter more and would
+    otherwise decide the fit alone. A ridge penalty draws the coefficients towards repeating the last
+    four weeks, so the fit exists however few the examples are.
     """
+    # A day shows from the cutoff, and from the earlier origins whose lags or horizon reach it.
+    latest = F.floor(F.datediff(F.lit(cutoff), "played_at_date") / HORIZON_DAYS).cast("int") + 1
+    reaching = F.sequence(latest - _FORECAST_LAGS[-1][1] // HORIZON_DAYS, latest)
+    origins = F.array_prepend(F.filter(reaching, lambda origin: origin > 0), 0)
     examples = materialize(
         _seen_from_origins(artist_plays(plays, ["played_at_date"]), cutoff, origins)
         .groupBy("artist", "origin")
@@ -77,30 +91,21 @@ def forecast_artist_plays(plays: DataFrame, cutoff: date, origins: int = 4) -> D
         )
         .where(F.col("tenure") >= 0)
     )
-    typical = F.col("level") / 4 + 1
-    examples = examples.withColumns({"features": array_to_vector(F.col("lags")), "weight": F.pow(typical, -1.3)})
-    training, current = examples.where("origin > 0 AND level > 0"), examples.where("origin = 0")
-
-    count, spread = training.agg(F.count("*"), F.stddev_pop("actual_plays")).first()
-    if count > 10 * len(_FORECAST_LAGS) and spread > 0:
-        regression = LinearRegression(
-            labelCol="actual_plays", weightCol="weight", fitIntercept=False, regParam=0.01, solver="normal"
-        )
-        scored, forecast = regression.fit(training).transform(current), F.greatest("prediction", F.lit(0.0))
-    else:
-        # With too little to learn from, the best guess is that things stay as they are.
-        scored, forecast = current, F.col("recent_plays").cast("double")
-    return scored.select("artist", "recent_plays", forecast.alias("forecast"), "actual_plays")
+    lags = [F.col("lags")[number] for number in range(len(_FORECAST_LAGS))]
+    weight = F.pow(F.col("level") / 4 + 1, -1.3)
+    sums = (F.sum(weight * lag * other) for lag in lags for other in [*lags, F.col("actual_plays")])
+    moments = np.nan_to_num(np.array(examples.where("origin > 0").agg(*sums).first(), float)).reshape(len(lags), -1)
+    repeating = np.array([stop <= HORIZON_DAYS for _, stop in _FORECAST_LAGS])
+    coefficients = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(lags)), moments[:, -1] + _RIDGE * repeating)
+
+    forecast = F.greatest(sum(lag * share for lag, share in zip(lags, coefficients.tolist())), F.lit(0.0))
+    return examples.where("origin = 0").select("artist", "recent_plays", forecast.alias("forecast"), "actual_plays")
 
 
-def _seen_from_origins(days: DataFrame, cutoff: date, origins: int) -> DataFrame:
+def _seen_from_origins(days: DataFrame, cutoff: date, origins: Column) -> DataFrame:
     """Daily rows once per origin, with their ``age`` in days; ages within the horizon ahead are negative."""
     age = F.datediff(F.lit(cutoff), "played_at_date") - F.col("origin") * HORIZON_DAYS
-    return (
-        days.withColumn("origin", F.explode(F.sequence(F.lit(0), F.lit(origins))))
-        .withColumn("age", age)
-        .where(F.col("age") >= -HORIZON_DAYS)
-    )
+    return days.withColumn("origin", F.explode(origins)).withColumn("age", age).where(F.col("age") >= -HORIZON_DAYS)
 
 
 def _aged(start: int, stop: int) -> Column:

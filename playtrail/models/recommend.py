@@ -6,6 +6,7 @@ places as the listener has heard artists, plus the length of the list, so findin
 work in proportion to the history and never scores every artist for every listener.
 """
 
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -21,6 +22,8 @@ from playtrail.operators.ranking import top_k
 from playtrail.schemas import LISTENER
 from playtrail.session import cached_by, empty_table, materialize
 
+log = logging.getLogger(__name__)
+
 _TASTE_FEATURES = 4096
 # Each group is ranked as if it had this many average listeners as extra members.
 _PRIOR_LISTENERS = 10
@@ -45,11 +48,12 @@ def recommend_artists(plays: DataFrame, cutoff: date, n: int = CHART_SIZE, group
     return picks.select("listener_id", "pick_rank", "artist", "score")
 
 
-def taste_groups(heard: DataFrame, groups: int, seed: int = 1) -> DataFrame:
+def taste_groups(heard: DataFrame, groups: int, seed: int = 1, max_passes: int = 10) -> DataFrame:
     """Each listener's ``taste`` group and number of ``artists_heard``, from ``artist_plays``.
 
     The groups come from spherical k-means over the square roots of the credits. Artists are hashed
     to a fixed number of tokens first, which bounds what is gathered for even the broadest listener.
+    A warning is logged if the groups are still moving after ``max_passes``.
     """
     bags = (
         heard.groupBy("listener_id", F.pmod(F.xxhash64("artist"), F.lit(8 * _TASTE_FEATURES)).alias("token"))
@@ -61,10 +65,13 @@ def taste_groups(heard: DataFrame, groups: int, seed: int = 1) -> DataFrame:
         )
     )
     points = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_TASTE_FEATURES).transform(bags)
-    k_means = KMeans(k=groups, predictionCol="taste", distanceMeasure="cosine", solver="row", maxIter=10, seed=seed)
+    k_means = KMeans(k=groups, predictionCol="taste", distanceMeasure="cosine", solver="row", seed=seed)
     # The fixed order of the cached rows makes the seeded start, and so the groups, repeatable.
     with cached_by(points.drop("tokens"), "listener_id") as ordered:
-        return materialize(k_means.fit(ordered).transform(ordered).drop("features"))
+        model = k_means.setMaxIter(max_passes).fit(ordered)
+        if model.summary.numIter == max_passes:
+            log.warning("the taste groups had not settled before the last of %d passes", max_passes)
+        return materialize(model.transform(ordered).drop("features"))
 
 
 def _group_rankings(heard: DataFrame, sizes: dict[int, int]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Clustering listeners by the hours of the day in which they listen."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -9,15 +10,18 @@ from pyspark.sql import functions as F
 
 from playtrail.session import concurrently, materialize
 
+log = logging.getLogger(__name__)
+
 _HOURS = range(24)
 
 
-def listener_segments(plays: DataFrame, k: int = 5, starts: int = 4) -> DataFrame:
+def listener_segments(plays: DataFrame, k: int = 5, starts: int = 4, max_passes: int = 20) -> DataFrame:
     """Divide listeners into at most ``k`` segments by k-means over their shares of plays per hour.
 
     A segment is named by its lowest listener id, and ``distance`` is the squared distance from a
     listener's shares to the mean of the segment. The best of several random ``starts`` is kept:
     starts chosen by distance would waste segments on outliers, the listeners with a play or two.
+    A warning is logged if that start is still moving after ``max_passes``.
     """
     counts = F.expr(f"array({', '.join(f'count_if(played_at_hour = {hour})' for hour in _HOURS)})")
     profiles = materialize(
@@ -34,9 +38,11 @@ def listener_segments(plays: DataFrame, k: int = 5, starts: int = 4) -> DataFram
         clustered = profiles.withColumn("cluster", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-        k_means = KMeans(predictionCol="cluster", k=k, initMode="random", solver="row", tol=2e-3)
+        k_means = KMeans(predictionCol="cluster", k=k, initMode="random", solver="row", tol=2e-3, maxIter=max_passes)
         fits = (partial(k_means.fit, points, {k_means.seed: seed}) for seed in range(starts))
         best = min(concurrently(plays.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+        if best.summary.numIter == max_passes:
+            log.warning("the segments had not settled before the last of %d passes", max_passes)
         clustered = best.transform(points)
 
     mean = F.expr(f"array({', '.join(f'avg(shares[{hour}])' for hour in _HOURS)})")

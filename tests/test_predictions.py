@@ -1,14 +1,16 @@
 """Models give complete results on any input, beat plain baselines, and never see held-out plays."""
 
 from collections import defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
 
+from playtrail.models import outlook
 from playtrail.models.segments import listener_segments
 from playtrail.queries import predictions
 from playtrail.queries.common import CUTOFF, equivalent_sql
-from tests.builders import play, plays_frame
+from tests.builders import play, plays_frame, utc
 from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows, sql_rows
 
 HEARD = f"SELECT DISTINCT listener_id, unnest(artists) AS artist FROM plays WHERE played_at_date <= '{CUTOFF}'"
@@ -134,6 +136,16 @@ def test_every_known_artist_gets_a_forecast(spark, data_dir):
     assert_matches_sql(result.where("forecast BETWEEN 0 AND 1e18").drop("forecast"), data_dir, facts)
 
 
+def test_a_dozen_artists_teach_the_forecast_from_their_earliest_months():
+    # Each artist had 40 plays in one week and none in the months after, all long before the cutoff.
+    bursts = [(artist, utc("2023-06-01") + timedelta(days=7 * (artist % 4))) for artist in range(11)]
+    bursts.append((11, utc("2024-09-26")))
+    plays = [(artist, start + timedelta(minutes=n)) for artist, start in bursts for n in range(40)]
+    history = plays_frame(play(n, artist, at, artists=[str(artist)]) for n, (artist, at) in enumerate(plays))
+    latest = outlook.forecast_artist_plays(history, CUTOFF).where("artist = '11'").first()
+    assert latest.recent_plays == 40 and latest.forecast < 2
+
+
 def test_forecasts_beat_repeating_the_last_four_weeks(spark, large_dir):
     errors = predictions.forecast_artist_plays(spark, large_dir).selectExpr(
         "sum(abs(forecast - actual_plays))", "sum(abs(recent_plays - actual_plays))"
