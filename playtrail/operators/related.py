@@ -3,9 +3,9 @@
 Joining the history with itself would emit a row for every two artists of every listener, which one
 broad account makes ruinous. Here the overlap matrix is computed as a blocked matrix product instead.
 Artists are cut into blocks by popularity, and a *tile* is a pair of blocks. A task streams the
-listeners who touch both blocks through one fixed-size matrix of counts, and passes on only each
-artist's best partners in that tile. A broad listener is spread over the tiles, and a tile with very
-many listeners is split into shards whose counts Spark adds up.
+listeners who touch both blocks through the tile's counts. A broad listener is spread over the tiles,
+and a tile with very many listeners is split into shards, whose counts are merged as arrays. Rows are
+made only for each artist's best partners in a tile.
 """
 
 from collections.abc import Iterator
@@ -19,9 +19,15 @@ from playtrail.defaults import CHART_SIZE
 from playtrail.operators.ranking import number_rows, top_k
 from playtrail.session import materialize, ship_by_value, shuffle_width
 
-_TILE = ("block", "other_block", "shard", "shards")
+_TILE = ("block", "other_block")
+_SHARD = (*_TILE, "shard", "shards")
+_SIDES = ("rows", "row_sizes", "columns", "column_sizes")
+_ARRAYS = (*_SIDES, "cells", "counts")
+_COUNTED = ", ".join([*(f"{name} BIGINT" for name in _TILE), *(f"{name} ARRAY<BIGINT>" for name in _ARRAYS)])
 _OVERLAPS = "artist_id BIGINT, related_id BIGINT, shared_listeners BIGINT"
 _RUNS_PER_STEP = 2048
+# A task pairs this many of a listener's blocks with the others.
+_BLOCKS_PER_LANE = 8
 
 
 def heard_artists(plays: DataFrame) -> DataFrame:
@@ -38,31 +44,8 @@ def related_artists(
     over its artists, that one task takes. Neither affects the result.
     """
     heard = materialize(heard_artists(plays))
-    artists = _place_artists(heard, block_size, shard_size)
-    strips = (
-        heard.join(artists, "artist")
-        .groupBy("listener_id", "block", "shards")
-        .agg(F.collect_list(F.struct("offset", "audience")).alias("members"))
-    )
-    rows = strips.selectExpr("listener_id", "block", "members.offset AS rows", "members.audience AS row_sizes")
-    columns = strips.selectExpr(
-        "listener_id", "block AS other_block", "shards", "members.offset AS columns", "members.audience AS column_sizes"
-    )
-
-    def count_tile(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _count_tile(key, batches, block_size, n)
-
-    ship_by_value(__name__)
-    overlaps = (
-        rows.join(columns, "listener_id")
-        .where("block <= other_block")
-        .withColumn("shard", F.pmod(F.xxhash64("listener_id"), "shards"))
-        .repartition(shuffle_width(plays.sparkSession), *_TILE)
-        .groupBy(*_TILE)
-        .applyInArrow(count_tile, _OVERLAPS)
-        .groupBy("artist_id", "related_id")
-        .agg(F.sum("shared_listeners").alias("shared_listeners"))
-    )
+    artists = place_artists(heard, block_size, shard_size)
+    overlaps = tile_overlaps(block_pairs(heard.join(artists, "artist")), block_size, n)
     related = artists.selectExpr("artist_id AS related_id", "artist AS related_artist", "audience AS related_audience")
     scored = (
         overlaps.join(related, "related_id")
@@ -73,7 +56,49 @@ def related_artists(
     return ranked.select("artist", "related_rank", "related_artist", "shared_listeners", "similarity")
 
 
-def _place_artists(heard: DataFrame, block_size: int, shard_size: int) -> DataFrame:
+def block_pairs(heard: DataFrame) -> DataFrame:
+    """For every two blocks that a listener touches, the listener's artists in each as ``rows`` and ``columns``.
+
+    The blocks of a broad listener are dealt into lanes, which are paired in tasks of their own.
+    """
+    in_order = Window.partitionBy("listener_id").orderBy("block")
+    strips = (
+        heard.groupBy("listener_id", "block", "shards")
+        .agg(F.collect_list(F.struct("offset", "audience")).alias("members"))
+        .withColumn("lane", F.floor((F.row_number().over(in_order) - 1) / _BLOCKS_PER_LANE))
+    )
+    rows = strips.selectExpr("listener_id", "lane", "block", "members.offset AS rows", "members.audience AS row_sizes")
+    columns = strips.selectExpr(
+        *("listener_id", "explode(sequence(0, lane)) AS lane", "block AS other_block", "shards"),
+        *("members.offset AS columns", "members.audience AS column_sizes"),
+    )
+    return rows.join(columns, ["listener_id", "lane"]).where("block <= other_block")
+
+
+def tile_overlaps(pairs: DataFrame, side: int, n: int) -> DataFrame:
+    """The ``shared_listeners`` of each artist with its best ``n`` partners in each tile."""
+
+    def count_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, other_block, _, shards = (part.as_py() for part in key)
+        tile = _Tile(block, other_block, side)
+        for batch in batches:
+            tile.add_listeners(batch)
+        # One of several shards has seen only some of the listeners, so it cannot rule out any partner.
+        yield tile.as_arrays(n if shards == 1 else None)
+
+    def merge_shards(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = _Tile(*(part.as_py() for part in key), side)
+        for batch in batches:
+            tile.add_shards(batch)
+        yield from tile.best_partners(n)
+
+    ship_by_value(__name__)
+    shards = pairs.withColumn("shard", F.pmod(F.xxhash64("listener_id"), "shards"))
+    counted = shards.repartition(shuffle_width(pairs.sparkSession), *_SHARD).groupBy(*_SHARD)
+    return counted.applyInArrow(count_shard, _COUNTED).groupBy(*_TILE).applyInArrow(merge_shards, _OVERLAPS)
+
+
+def place_artists(heard: DataFrame, block_size: int, shard_size: int) -> DataFrame:
     """Give each artist a block by popularity and, so that tiles can break ties, an offset by name."""
     audiences = heard.groupBy("artist").agg(F.count("*").alias("audience"))
     ranked, _ = number_rows(audiences, [F.desc("audience"), "artist"], "popularity")
@@ -86,57 +111,87 @@ def _place_artists(heard: DataFrame, block_size: int, shard_size: int) -> DataFr
     )
 
 
-def _count_tile(key: tuple, batches: Iterator[pa.RecordBatch], side: int, n: int) -> Iterator[pa.RecordBatch]:
-    block, other_block, _, shards = (part.as_py() for part in key)
-    counts = np.zeros((side, side), np.int64)
-    row_sizes, column_sizes = np.zeros((2, side), np.int64)
-    for batch in batches:
-        row_sizes[batch["rows"].flatten().to_numpy()] = batch["row_sizes"].flatten().to_numpy()
-        column_sizes[batch["columns"].flatten().to_numpy()] = batch["column_sizes"].flatten().to_numpy()
-        _add_listeners(counts, batch["rows"], batch["columns"])
-
-    rows, columns = np.flatnonzero(row_sizes), np.flatnonzero(column_sizes)
-    shared = counts[rows[:, None], columns]
-    if block == other_block:
-        np.fill_diagonal(shared, 0)
-    similarity = shared / (row_sizes[rows, None] + column_sizes[columns] - shared)
-    row_ids, column_ids = block * side + rows, other_block * side + columns
-
-    # A shard has seen only some of the tile's listeners, so it cannot rule out any partner.
-    keep = n if shards == 1 else side
-    yield _best_per_row(row_ids, column_ids, shared, similarity, keep)
-    if block != other_block:
-        yield _best_per_row(column_ids, row_ids, shared.T, similarity.T, keep)
-
-
-def _add_listeners(counts: np.ndarray, rows: pa.ListArray, columns: pa.ListArray) -> None:
-    """For each listener, add 1 to the cells where that listener's rows and columns cross."""
-    heights, widths = rows.value_lengths().to_numpy(), columns.value_lengths().to_numpy()
-    all_columns = columns.flatten().to_numpy()
-    # One run per listener and row: its first cell in the matrix, and where its columns lie.
-    runs = np.stack(
-        [
-            rows.flatten().to_numpy() * len(counts),
-            np.repeat(widths.cumsum() - widths, heights),
-            np.repeat(widths, heights),
-        ]
-    )
-    for first in range(0, runs.shape[1], _RUNS_PER_STEP):
-        row_starts, column_starts, lengths = runs[:, first : first + _RUNS_PER_STEP]
-        places = np.arange(lengths.sum()) + np.repeat(column_starts - (lengths.cumsum() - lengths), lengths)
-        np.add.at(counts.reshape(-1), np.repeat(row_starts, lengths) + all_columns[places], 1)
-
-
-def _best_per_row(
-    row_ids: np.ndarray, column_ids: np.ndarray, shared: np.ndarray, similarity: np.ndarray, n: int
-) -> pa.RecordBatch:
-    """The ``n`` most similar cells of each row that have a shared listener, leftmost first on ties."""
-    chosen = shared > 0
-    if 0 < n < len(column_ids):
-        cut = np.partition(similarity, -n, axis=1)[:, [-n]]
-        above, level = similarity > cut, similarity == cut
-        chosen &= above | (level & (level.cumsum(axis=1) <= n - above.sum(axis=1, keepdims=True)))
-    rows, columns = np.nonzero(chosen)
-    return pa.record_batch(
-        {"artist_id": row_ids[rows], "related_id": column_ids[columns], "shared_listeners": shared[rows, columns]}
-    )
+class _Tile:
+    """The shared listeners of two blocks' artists. They are listed by cell while few, and then kept in a matrix."""
+
+    def __init__(self, block: int, other_block: int, side: int):
+        self.block, self.other_block, self.side = block, other_block, side
+        self.row_sizes, self.column_sizes = np.zeros((2, side), np.int64)
+        self.listed = [np.empty((2, 0), np.int64)]
+        self.room = side**2 // 32
+        self.matrix: np.ndarray | None = None
+
+    def add_listeners(self, batch: pa.RecordBatch) -> None:
+        """For each listener, add 1 to the cells where that listener's rows and columns cross."""
+        rows, columns = self._note_sizes(batch)
+        heights, widths = batch["rows"].value_lengths().to_numpy(), batch["columns"].value_lengths().to_numpy()
+        # One run per listener and row: its first cell in the matrix, and where its columns lie.
+        runs = np.stack([rows * self.side, np.repeat(widths.cumsum() - widths, heights), np.repeat(widths, heights)])
+        for first in range(0, runs.shape[1], _RUNS_PER_STEP):
+            row_starts, column_starts, lengths = runs[:, first : first + _RUNS_PER_STEP]
+            places = np.arange(lengths.sum()) + np.repeat(column_starts - (lengths.cumsum() - lengths), lengths)
+            self._add(np.repeat(row_starts, lengths) + columns[places], 1)
+
+    def add_shards(self, batch: pa.RecordBatch) -> None:
+        """Add what ``as_arrays`` gave for other listeners."""
+        self._note_sizes(batch)
+        self._add(batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
+
+    def as_arrays(self, n: int | None) -> pa.RecordBatch:
+        """One row with all counts, or with those that are among an artist's best ``n``."""
+        cells, counts = self._counted()
+        if n is not None:
+            kept = np.union1d(*self._best(cells, counts, n))
+            cells, counts = cells[kept], counts[kept]
+        rows, columns = np.flatnonzero(self.row_sizes), np.flatnonzero(self.column_sizes)
+        values = self.block, self.other_block, rows, self.row_sizes[rows], columns, self.column_sizes[columns]
+        return pa.record_batch([[value] for value in (*values, cells, counts)], names=[*_TILE, *_ARRAYS])
+
+    def best_partners(self, n: int) -> Iterator[pa.RecordBatch]:
+        """The best ``n`` partners of each artist of either block."""
+        cells, counts = self._counted()
+        ids = self.block * self.side + cells // self.side, self.other_block * self.side + cells % self.side
+        views = list(zip(self._best(cells, counts, n), (ids, ids[::-1])))
+        for best, (own, other) in views[: 1 if self.block == self.other_block else 2]:
+            yield pa.record_batch({"artist_id": own[best], "related_id": other[best], "shared_listeners": counts[best]})
+
+    def _note_sizes(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        rows, row_sizes, columns, column_sizes = (batch[name].flatten().to_numpy() for name in _SIDES)
+        self.row_sizes[rows], self.column_sizes[columns] = row_sizes, column_sizes
+        return rows, columns
+
+    def _add(self, cells: np.ndarray, counts: np.ndarray | int) -> None:
+        self.room -= len(cells)
+        if self.room >= 0:
+            self.listed.append(np.stack(np.broadcast_arrays(cells, counts)))
+            return
+        if self.matrix is None:
+            self.matrix = np.zeros(self.side**2, np.int64)
+            np.add.at(self.matrix, *np.hstack(self.listed))
+        np.add.at(self.matrix, cells, counts)
+
+    def _counted(self) -> tuple[np.ndarray, np.ndarray]:
+        """The cells of two different artists with a shared listener, in order, and their counts."""
+        if self.matrix is None:
+            listed_cells, listed_counts = np.hstack(self.listed)
+            cells, places = np.unique(listed_cells, return_inverse=True)
+            counts = np.bincount(places, listed_counts).astype(np.int64)
+        else:
+            cells = np.flatnonzero(self.matrix)
+            counts = self.matrix[cells]
+        is_pair = (cells % (self.side + 1) > 0) | (self.block != self.other_block)
+        return cells[is_pair], counts[is_pair]
+
+    def _best(self, cells: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the cells are among the best ``n`` of their row, and which of their column."""
+        rows, columns = np.divmod(cells, self.side)
+        similarity = counts / (self.row_sizes[rows] + self.column_sizes[columns] - counts)
+        return self._leaders(rows, columns, similarity, n), self._leaders(columns, rows, similarity, n)
+
+    def _leaders(self, own: np.ndarray, other: np.ndarray, similarity: np.ndarray, n: int) -> np.ndarray:
+        # The least of the maxima of n classes of partners is a floor that spares sorting most of them.
+        maxima = np.zeros((self.side, max(n, 1)))
+        np.maximum.at(maxima.reshape(-1), own * maxima.shape[1] + other % maxima.shape[1], similarity)
+        places = np.flatnonzero(similarity >= maxima.min(axis=1)[own])
+        places = places[np.lexsort((other[places], -similarity[places], own[places]))]
+        return places[np.arange(len(places)) - np.searchsorted(own[places], own[places]) < n]

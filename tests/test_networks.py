@@ -7,11 +7,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playtrail.models import flow
+from playtrail.operators import related
 from playtrail.operators.accounts import linked_listeners
 from playtrail.operators.components import connected_components
-from playtrail.operators.related import related_artists
 from playtrail.operators.similar import similar_listeners
 from playtrail.queries import networks
 from playtrail.queries.common import equivalent_sql
@@ -101,8 +102,17 @@ def test_vectors_have_unit_length_and_lie_close_along_moves(spark, data_dir, sam
 
 @pytest.mark.parametrize("block_size, shard_size", [(3, 1000), (12, 1000), (7, 10)])
 def test_related_artists_do_not_depend_on_tiles_or_shards(spark, awkward_dir, block_size, shard_size):
-    related = related_artists(Tables(spark, awkward_dir).plays, block_size=block_size, shard_size=shard_size)
-    assert_matches_sql(related, awkward_dir, equivalent_sql("related_artists"))
+    found = related.related_artists(Tables(spark, awkward_dir).plays, block_size=block_size, shard_size=shard_size)
+    assert_matches_sql(found, awkward_dir, equivalent_sql("related_artists"))
+
+
+def test_sharded_tiles_emit_only_their_best_and_a_broad_listener_is_paired_in_lanes(spark):
+    heard = spark.range(3 * 320).selectExpr("id % 3 AS listener_id", "string(id DIV 3) AS artist")
+    pairs = related.block_pairs(heard.join(related.place_artists(heard, block_size=16, shard_size=10), "artist"))
+    assert rows(pairs.where("listener_id = 0").groupBy("lane").count()) == [(0, 132), (1, 68), (2, 10)]
+    emitted = related.tile_overlaps(pairs, 16, 10).groupBy("artist_id", F.expr("related_id DIV 16"))
+    per_tile = emitted.agg(F.count("*").alias("partners"), F.min("shared_listeners").alias("shared"))
+    assert rows(per_tile.groupBy("partners", "shared").count()) == [(10, 3, 320 * 20)]
 
 
 def test_links_are_found_where_every_shared_event_has_another_lowest_listener(spark, tmp_path):
