@@ -13,6 +13,7 @@ from playtrail.functions.times import (
     seconds_between,
     utc_wall,
 )
+from playtrail.operators.joins import skew_join
 from playtrail.operators.pages import WHOLE_PAGE, check_items, parse_pages
 from playtrail.operators.sequences import (
     SLICE,
@@ -72,10 +73,9 @@ def poll_gaps(pages: DataFrame, listeners: DataFrame, history: DataFrame) -> Dat
         slice_by_quantile(spans, "batch_id"), LISTENER, ["batch_id"], F.col("ends_at"), "polled_until"
     )
     stored = history.groupBy("listener_id").agg(F.max("played_at_utc").alias("stored_until"))
+    full = with_settings(ordered, listeners, "page_size").where(F.col("items") >= F.col("page_size"))
     return (
-        with_settings(ordered, listeners, "page_size")
-        .where(F.col("items") >= F.col("page_size"))
-        .join(stored, "listener_id", "left")
+        skew_join(full, stored, "listener_id", "left")
         .withColumn("known_until", F.greatest("stored_until", "polled_until"))
         .select("batch_id", "listener_id", "known_until", "resumes_at")
         .where(F.col("resumes_at") > F.col("known_until"))

@@ -25,6 +25,11 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One sync compiles more than the default of 100 classes, and a stream would do so in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every key that they have seen, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _SETTINGS_LOCK = threading.RLock()
@@ -65,8 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
     """Hold ``rows`` partitioned and sorted by ``key`` for a block, so repeated joins leave them in place."""
-    tasks = min(shuffle_width(rows.sparkSession), 2 * rows.sparkSession.sparkContext.defaultParallelism)
-    cached = rows.repartition(tasks, key).sortWithinPartitions(key).persist()
+    cached = rows.repartition(shuffle_width(rows.sparkSession), key).sortWithinPartitions(key).persist()
     try:
         cached.count()
         yield cached

@@ -13,7 +13,7 @@ from playtrail.queries import documents, figures, habits, health, ingest, rankin
 from playtrail.queries.common import equivalent_sql
 from playtrail.schemas import LISTENER
 from playtrail.sources.layout import HISTORY
-from tests.builders import frame, play, plays_frame
+from tests.builders import frame, item, page, play, plays_frame, write_tables
 from tests.comparison import assert_matches_sql, rows
 
 
@@ -85,6 +85,15 @@ def test_a_hot_key_is_split_even_between_two_steps_on_that_key(eager_to_split):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_listeners_pages_are_split_where_they_meet_the_history(eager_to_split, tmp_path):
+    pages = [page(n, n % 1000 * (n % 2), [item(f"2024-10-26T10:00:00.{n:06}Z")]) for n in range(12_000)]
+    listeners = [(n, None, None, 1) for n in range(1000)]
+    folder = write_tables(tmp_path, plays=[play(1, 0, "2024-01-01")], poll_pages=pages, listeners=listeners)
+    gaps = health.poll_gaps(eager_to_split, folder)
+    assert gaps.collect()
+    assert re.search(r"\w+Join.*", plan_of(gaps))[0].startswith("SortMergeJoin(skew=true) [listener_id, _hash]")
+
+
 def test_tables_too_large_to_broadcast_give_the_same_results(eager_to_split, awkward_dir, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     assert "Broadcast" not in plan_of(ingest.normalize_plays(eager_to_split, awkward_dir))
