@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from playtrail import defaults, schemas
 from playtrail.operators import charts, streaks, summary
-from playtrail.plans import maintenance, publish, sync, transfer
+from playtrail.operators.settings import Defaults, with_defaults
+from playtrail.plans import folders, maintenance, publish, sync, transfer
+from playtrail.plans.steps import check_settings
 from playtrail.session import empty_table, session_builder
 from playtrail.sources import landing
-from playtrail.sources.layout import COUNTERS, EXPORT, HISTORY, REPORTS, SNAPSHOT_BACKUPS, SNAPSHOTS
+from playtrail.sources.layout import COUNTERS, HISTORY, KEYED_TABLES, REPORTS, SNAPSHOT_BACKUPS
 from playtrail.sources.store import Store, Table
-from playtrail.streaming.pages import stream_ingest
+from playtrail.streaming import pages, plays
 
 log = logging.getLogger("playtrail")
 
@@ -31,7 +33,11 @@ OPTIONS = {
     "--exports": dict(required=True, help="Parquet table of exported rows"),
     "--backups": dict(help="Parquet table of snapshot versions; by default those that the store has kept"),
     "--to": dict(required=True, help="folder to write to"),
-    "--files": dict(help="new folder in which to put each document as a file of its own as well"),
+    "--files": dict(help="folder in which to keep listener_id=<id>/snapshot.json and report.md up to date"),
+    "--zone": dict(default=defaults.ZONE, help="the time zone of listeners who have set none"),
+    "--snapshot-size": dict(type=int, default=defaults.SNAPSHOT_SIZE, help="for listeners who have set no valid one"),
+    "--page-size": dict(type=int, default=defaults.PAGE_SIZE, help="for listeners who have set no valid one"),
+    "--reread": dict(action="store_true", help="read pages that earlier runs took again, as after correcting a zone"),
     "--as-of": dict(type=date.fromisoformat, help="the date from which current streaks count back; by default today"),
     "--strict": dict(action="store_true", help="fail on bad settings, pages or items instead of setting them aside"),
     "--no-publish": dict(action="store_true", help="leave snapshots and reports to a later sync"),
@@ -39,6 +45,7 @@ OPTIONS = {
     "--listener": dict(type=int, help="only this listener; by default all listeners together"),
     "-n": dict(type=int, default=defaults.CHART_SIZE, help="the length of the chart"),
 }
+SETTINGS = ("--listeners", "--zone", "--snapshot-size", "--page-size")
 
 
 @dataclass
@@ -54,8 +61,9 @@ class Run:
         return self.spark.read.schema(schema).parquet(path) if path else empty_table(self.spark, schema)
 
     def listeners(self) -> DataFrame:
-        """The listeners' settings."""
-        return self.parquet(self.args.listeners, schemas.LISTENERS)
+        """The listeners' settings as they are now, with the run's defaults."""
+        fallback = Defaults(self.args.zone, self.args.snapshot_size, self.args.page_size)
+        return with_defaults(self.parquet(self.args.listeners, schemas.LISTENERS), fallback)
 
     def chosen(self, table: Table) -> DataFrame:
         """A table of the store, narrowed to ``--listener`` if that was given."""
@@ -70,20 +78,20 @@ def _adopt(run: Run) -> DataFrame:
 
 
 def _sync(run: Run) -> DataFrame:
-    """Merge landed pages into the history, advance the counters and republish."""
-    pages = landing.read_page_files(run.spark, run.args.pages)
-    snapshots = landing.read_snapshot_files(run.spark, run.args.snapshots) if run.args.snapshots else None
-    outcome = sync.sync_plays(
-        run.store, pages, run.listeners(), snapshots, run.args.as_of, run.args.strict, not run.args.no_publish
-    )
+    """Merge newly landed pages into the history, advance the counters and republish."""
+    args = run.args
+    snapshots = landing.read_snapshot_files(run.spark, args.snapshots) if args.snapshots else None
+    options = {"as_of": args.as_of, "strict": args.strict, "publish": not args.no_publish, "reread": args.reread}
+    outcome = folders.sync_folders(run.store, args.pages, args.files, run.listeners(), snapshots, **options)
     figures = [name for name in outcome.columns if name != "listener_id"]
     return outcome.agg(*(F.sum(F.col(name).cast("long")).alias(name) for name in figures)).fillna(0)
 
 
 def _stream(run: Run) -> DataFrame:
     """Sync pages as they land, resuming where the last run stopped."""
-    pages = landing.stream_page_files(run.spark, run.args.pages)
-    stream_ingest(pages, run.store, run.listeners(), run.args.as_of, run.args.every).awaitTermination()
+    args = run.args
+    check_settings(run.listeners())
+    pages.stream_folders(run.store, args.pages, args.files, run.listeners, args.as_of, args.every).awaitTermination()
     return run.store.read(HISTORY).agg(F.count("*").alias("history_plays"))
 
 
@@ -100,8 +108,7 @@ def _publish(run: Run) -> DataFrame:
     with run.store.commit() as commit:
         publish.publish(commit, run.listeners(), run.args.as_of)
     if run.args.files:
-        landing.write_document_files(commit.read(SNAPSHOTS), "payload", f"{run.args.files}/snapshots")
-        landing.write_document_files(commit.read(REPORTS), "report", f"{run.args.files}/reports")
+        folders.write_documents(run.store, run.args.files)
     return commit.read(REPORTS).agg(F.count("*").alias("reports"))
 
 
@@ -113,9 +120,8 @@ def _import(run: Run) -> DataFrame:
 
 def _export(run: Run) -> DataFrame:
     """Export the history in the text layout of a single-listener database."""
-    target = Store(run.spark, run.args.to)
-    exported = transfer.export_tracks(run.chosen(HISTORY), target)
-    return exported.agg(F.count("*").alias("plays"), F.lit(target.latest().paths(EXPORT)[0]).alias("path"))
+    exported = transfer.export_tracks(run.chosen(HISTORY), run.args.to)
+    return exported.agg(F.count("*").alias("plays"), F.lit(run.args.to).alias("path"))
 
 
 def _restore(run: Run) -> DataFrame:
@@ -135,8 +141,8 @@ def _rezone(run: Run) -> DataFrame:
 
 
 def _compact(run: Run) -> DataFrame:
-    """Merge the history's small files into one folder per date, and those of the ledger and backups."""
-    maintenance.compact_logs(run.store)
+    """Merge the history's small files into one folder per date, and those of the other tables."""
+    maintenance.compact_logs(run.store, [*KEYED_TABLES, *pages.KEYED_TABLES, *plays.KEYED_TABLES])
     return maintenance.compact_history(run.store).agg(F.count_if("rewritten").alias("rewritten_dates"))
 
 
@@ -172,14 +178,14 @@ def _top_songs(run: Run) -> DataFrame:
 
 COMMANDS: dict[str, tuple[Callable[[Run], DataFrame], Sequence[str]]] = {
     "adopt": (_adopt, ["--plays", "--counters"]),
-    "sync": (_sync, ["--pages", "--snapshots", "--listeners", "--as-of", "--strict", "--no-publish"]),
-    "stream": (_stream, ["--pages", "--listeners", "--as-of", "--every"]),
-    "migrate": (_migrate, ["--snapshots", "--listeners"]),
-    "publish": (_publish, ["--listeners", "--as-of", "--files"]),
-    "import": (_import, ["--exports", "--listeners"]),
+    "sync": (_sync, ["--pages", "--files", "--snapshots", *SETTINGS, "--as-of", "--strict", "--no-publish", "--reread"]),
+    "stream": (_stream, ["--pages", "--files", *SETTINGS, "--as-of", "--every"]),
+    "migrate": (_migrate, ["--snapshots", *SETTINGS]),
+    "publish": (_publish, [*SETTINGS, "--as-of", "--files"]),
+    "import": (_import, ["--exports", *SETTINGS]),
     "export": (_export, ["--to", "--listener"]),
-    "restore": (_restore, ["--backups", "--listeners"]),
-    "rezone": (_rezone, ["--listeners"]),
+    "restore": (_restore, ["--backups", *SETTINGS]),
+    "rezone": (_rezone, SETTINGS),
     "compact": (_compact, []),
     "superseded": (_superseded, []),
     "stats": (_stats, ["--listener", "--as-of"]),

@@ -28,6 +28,11 @@ def zone_id(name_column: str) -> Column:
     return F.expr(f"CASE WHEN {name_column} IN ({listed}) THEN {name_column} {unlisted} END")
 
 
+def known_zone(name: str) -> str | None:
+    """What ``zone_id`` gives for one name."""
+    return name if name in _listed_zones() else _UNLISTED_ZONES.get(name)
+
+
 def today(zone: str = defaults.ZONE) -> date:
     """The current date in a zone, whatever the zone of this machine."""
     return datetime.now(ZoneInfo(zone)).date()

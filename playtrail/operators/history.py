@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail import defaults
-from playtrail.functions.numbers import or_zero
 from playtrail.functions.times import instant_of, local_wall
+from playtrail.functions.zones import known_zone
 from playtrail.operators import joins
+from playtrail.operators.groups import stack
 from playtrail.operators.pages import calendar_columns
-from playtrail.operators.ranking import top_k
-from playtrail.operators.sequences import SLICE, slice_by_quantile, within_slice
-from playtrail.operators.settings import with_settings
+from playtrail.operators.ranking import early_cut_limit, top_k
+from playtrail.operators.settings import defaults_of, resolve_settings, with_settings
 from playtrail.schemas import ARRIVAL, CALENDAR, LISTENER, NAMES, PLAY_KEY, TIME_ORDER
 from playtrail.session import materialize
 
@@ -73,10 +73,8 @@ def new_plays(incoming: DataFrame, history: DataFrame, arrival: Sequence[str] =
 
 
 def union_history(history: DataFrame, added: DataFrame) -> DataFrame:
-    """Stored and added plays together, in the columns that they share and told apart by ``is_new``."""
-    shared = [name for name in history.columns if name in added.columns]
-    stored = history.select(*shared, F.lit(False).alias("is_new"))
-    return stored.unionByName(added.select(*shared, F.lit(True).alias("is_new")))
+    """Stored and added plays together, told apart by ``is_new``. A column that one side lacks is null there."""
+    return stack(history.withColumn("is_new", F.lit(False)), added.withColumn("is_new", F.lit(True)))
 
 
 def with_instants(plays: DataFrame, listeners: DataFrame) -> DataFrame:
@@ -84,7 +82,8 @@ def with_instants(plays: DataFrame, listeners: DataFrame) -> DataFrame:
 
     The wall time is read in the listener's zone, or in the default zone if that is unknown.
     """
-    instant = instant_of(F.col("played_at_local"), F.coalesce("zone", F.lit(defaults.ZONE)))
+    fallback = known_zone(defaults_of(listeners).zone_name)
+    instant = instant_of(F.col("played_at_local"), F.coalesce("zone", F.lit(fallback)))
     return with_settings(plays, listeners, "zone").withColumn("played_at_utc", instant).drop("zone")
 
 
@@ -95,25 +94,31 @@ def recent_plays(plays: DataFrame, n: int = defaults.PAGE_SIZE) -> DataFrame:
 
 
 def retain_last(plays: DataFrame, listeners: DataFrame) -> DataFrame:
-    """Each listener's last plays by arrival, as many as that listener's snapshot size.
+    """Each listener's last plays by arrival, up to the added ``snapshot_size``, with ``recency`` 1 for the last.
 
-    Counts per slice of ``play_id`` tell how much room the later slices leave, so only slices that
-    reach into the snapshot are ranked, and each on its own.
+    One pass that cuts every listener in every task serves all ordinary sizes. Only if someone wants
+    more than that, and has it, are that listener's earlier plays ranked by a range sort.
     """
-    sliced = slice_by_quantile(plays, "play_id")
-    later_slices = Window.partitionBy("listener_id").orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    counts = sliced.groupBy("listener_id", SLICE).count().withColumn("_later", F.sum("count").over(later_slices))
-    rooms = materialize(
-        with_settings(counts, listeners, "snapshot_size")
-        .select("listener_id", SLICE, (F.col("snapshot_size") - or_zero("_later")).alias("_room"))
-        .where(F.col("_room") > 0)
-    )
-    return (
-        sliced.join(F.broadcast(rooms) if joins.is_small(rooms) else rooms, ["listener_id", SLICE])
-        .withColumn("_place", F.row_number().over(within_slice(LISTENER, [F.desc("play_id")])))
-        .where(F.col("_place") <= F.col("_room"))
-        .select(*plays.columns)
-    )
+    largest = resolve_settings(listeners).agg(F.max("snapshot_size")).first()[0] or 0
+    wanted = max(largest, defaults_of(listeners).snapshot_size)
+    depth = min(wanted, early_cut_limit(plays.sparkSession))
+
+    def last(rows: DataFrame, count: int | None, skipped: int) -> DataFrame:
+        ranked = top_k(rows, LISTENER, [F.desc("play_id")], count, rank="recency")
+        ranked = ranked.withColumn("recency", F.col("recency") + skipped)
+        return with_settings(ranked, listeners, "snapshot_size").where("recency <= snapshot_size")
+
+    if wanted == depth:
+        return last(plays, depth, 0)
+    kept = materialize(last(plays, depth, 0))
+    unfilled = kept.where((F.col("recency") == depth) & (F.col("snapshot_size") > depth))
+    return kept if unfilled.isEmpty() else kept.unionByName(last(plays_before(plays, unfilled), None, depth))
+
+
+def plays_before(plays: DataFrame, marks: DataFrame) -> DataFrame:
+    """The plays that arrived before a listener's one play in the stored table ``marks``."""
+    bounds = marks.select("listener_id", F.col("play_id").alias("_bound"))
+    return joins.lookup(plays, bounds, "listener_id").where("play_id < _bound").select(*plays.columns)
 
 
 def zone_changes(plays: DataFrame, listeners: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A table of ids, numbers, times and zone names with this many rows takes some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
+FILTER_ROWS = 100
 
 
 def skew_join(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,6 +27,19 @@ def is_small(table: DataFrame) -> bool:
     return table.count() <= BROADCAST_ROWS
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join with a stored table of narrow rows: by broadcast if it is small, else by ``skew_join``."""
     return rows.join(F.broadcast(table), key, how) if is_small(table) else skew_join(rows, table, key, how)
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of the stored table ``keys`` in all of its columns.
+
+    A few keys also become a filter on the first column, which lets the scan skip row groups.
+    """
+    first = keys.columns[0]
+    values = [value for (value,) in keys.select(first).take(FILTER_ROWS + 1)]
+    if len(values) <= FILTER_ROWS:
+        rows = rows.where(F.col(first).isin(list(set(values))))
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi") if len(keys.columns) > 1 else rows
+    return lookup(rows, keys, keys.columns, "left_semi")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrail.operators.joins import skew_join
@@ -12,6 +12,11 @@ from playtrail.session import materialize
 Order = Sequence[Column | str]
 
 
+def early_cut_limit(spark: SparkSession) -> int:
+    """The greatest number of rows per group to which Spark cuts in every task before it shuffles."""
+    return max(1, int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")))
+
+
 def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int | None, rank: str = "chart_rank") -> DataFrame:
     """The first ``k`` rows of each group under a total ``order``, numbered from 1 in ``rank``.
 
@@ -20,8 +25,7 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int | None, rank:
     """
     if k is not None and k < 0:
         raise ValueError(f"the number of rows to keep must not be negative, got {k}")
-    early_cut_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if k is None or k > early_cut_limit:
+    if k is None or k > early_cut_limit(rows.sparkSession):
         ranked = _rank_all(rows, by, order, rank)
     else:
         contenders = rows if by else rows.orderBy(*order).limit(k)

@@ -1,24 +1,29 @@
 """Advancing snapshots page by page, with the snapshot itself as the only memory of plays seen.
 
-Whether an item is appended depends on what earlier pages evicted, so pages have to be taken in
+A list that never overflows holds the first arrival of each second, which is an aggregation. For the
+others, whether an item is appended depends on what earlier pages evicted, so pages have to be taken in
 sequence. That step is kept thin: it sees one short array of integers per page, while parsing and
 joining the names back are ordinary Spark work.
 
 A listener with very many pages is cut into *legs* that roll side by side, each at first from an
 empty list. A leg rolls again whenever the leg before it ends on another list than it started from,
-so the result is exact. A bounded list soon forgets its start, and two passes are usually enough.
+so the result is exact. A leg that overflows mostly forgets its start, and one that does not is taken
+to repeat known plays and to hand its list on. Where both guesses hold, two passes are enough.
 """
 
 from collections import Counter, deque
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import count, groupby, islice
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.times import wall_seconds
 from playtrail.operators.groups import stack
+from playtrail.operators.history import first_arrivals
+from playtrail.operators.joins import lookup
+from playtrail.operators.ranking import top_k
 from playtrail.operators.sequences import slice_by_quantile, with_running_sum
 from playtrail.operators.settings import with_settings
 from playtrail.schemas import ARRIVAL, LISTENER, NAMES, PLAY_KEY
@@ -35,7 +40,20 @@ def roll_entries(entries: DataFrame, polled: DataFrame, listeners: DataFrame, le
     ``batch_id`` is the page that appended an element and null for one from the file. ``appended``
     counts all elements that the listener's pages appended, including those cut off again.
     """
-    elements = stack(polled.select(*PLAY_KEY, *NAMES, *ARRIVAL), entries.select(*PLAY_KEY, *NAMES, "item_pos"))
+    polled = materialize(polled.select(*PLAY_KEY, *NAMES, *ARRIVAL))
+    entries = materialize(entries.select(*PLAY_KEY, *NAMES, "item_pos"))
+    uncut = materialize(stack(first_arrivals(polled).join(entries, list(PLAY_KEY), "left_anti"), entries))
+    lengths = uncut.groupBy("listener_id").agg(F.count("*").alias("length"), F.count("batch_id").alias("appended"))
+    fitting = with_settings(lengths, listeners, "snapshot_size").where("length <= snapshot_size OR appended = 0")
+    fitting = materialize(fitting.select("listener_id", "appended"))
+
+    whole = top_k(lookup(uncut, fitting, "listener_id"), LISTENER, ARRIVAL, None, rank="place")
+    overflowing = lookup(stack(polled, entries), fitting, "listener_id", "left_anti")
+    rolled = _roll_overflowing(overflowing, listeners, leg_pages)
+    return rolled.unionByName(whole.withColumn("item_pos", F.col("place") - 1).select(*rolled.columns))
+
+
+def _roll_overflowing(elements: DataFrame, listeners: DataFrame, leg_pages: int) -> DataFrame:
     elements = materialize(elements.withColumn("id", F.monotonically_increasing_id()))
     item = F.struct("item_pos", wall_seconds(F.col("played_at_local")).alias("second"), "id")
     lists = materialize(
@@ -62,16 +80,22 @@ def _roll_listeners(files: DataFrame, pages: DataFrame, listeners: DataFrame, le
     numbered = with_running_sum(slice_by_quantile(pages, "batch_id"), LISTENER, ["batch_id"], F.lit(1), "page_no")
     pages = materialize(numbered.withColumn("leg", F.floor((F.col("page_no") - 1) / leg_pages)))
     rolled = materialize(_roll_legs(files, pages, listeners))
-    while not (starts := materialize(_corrected_starts(rolled))).isEmpty():
-        again = _roll_legs(starts, pages.join(starts, _LEG, "left_semi"), listeners)
-        rolled = materialize(rolled.join(starts, _LEG, "left_anti").unionByName(again))
-    return rolled
-
-
-def _corrected_starts(rolled: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("listener_id").orderBy("leg")
-    handed_on = (F.lag(name).over(in_order).alias(name) for name in ("seconds", "ids"))
-    return rolled.select(*_LEG, "start", *handed_on).where("ids != start").drop("start")
+    hands_on_own = (F.col("leg") == 0) | (F.col("appended") > F.size("ids"))
+    for passes in count():
+        starts = materialize(_corrected_starts(rolled, F.lit(True) if passes else hands_on_own))
+        if not starts.isEmpty():
+            again = _roll_legs(starts, pages.join(starts, _LEG, "left_semi"), listeners)
+            rolled = materialize(rolled.join(starts, _LEG, "left_anti").unionByName(again))
+        elif passes:
+            return rolled
+
+
+def _corrected_starts(rolled: DataFrame, hands_on_own: Column) -> DataFrame:
+    """The legs that did not start from the list of the last leg before them that ``hands_on_own``."""
+    earlier = Window.partitionBy("listener_id").orderBy("leg").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = F.last(F.when(hands_on_own, F.struct("seconds", "ids")), ignorenulls=True).over(earlier)
+    corrected = rolled.select(*_LEG, "start", handed_on.alias("list")).where("list.ids != start")
+    return corrected.select(*_LEG, "list.*")
 
 
 def _roll_legs(starts: DataFrame, pages: DataFrame, listeners: DataFrame) -> DataFrame:

@@ -1,13 +1,47 @@
 """Listeners' settings, with the defaults filled in."""
 
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail import defaults
-from playtrail.functions.zones import zone_id
+from playtrail.functions.zones import known_zone, zone_id
 from playtrail.operators.groups import listener_ids
 from playtrail.operators.joins import lookup
 
+# The service sends no longer pages.
+MAX_PAGE_SIZE = 50
+_MAX_SNAPSHOT_SIZE = 2**31 - 1
+
+
+@dataclass(frozen=True)
+class Defaults:
+    """What holds for the listeners of a deployment who have set nothing valid themselves."""
+
+    zone_name: str = defaults.ZONE
+    snapshot_size: int = defaults.SNAPSHOT_SIZE
+    page_size: int = defaults.PAGE_SIZE
+
+
+def with_defaults(listeners: DataFrame, fallback: Defaults) -> DataFrame:
+    """The settings with a deployment's own defaults, which every job that is given this table applies.
+
+    They travel in the table's schema. Invalid ones raise ``ValueError``.
+    """
+    if known_zone(fallback.zone_name) is None:
+        raise ValueError(f"the default zone {fallback.zone_name!r} is no IANA name")
+    if not 1 <= fallback.snapshot_size <= _MAX_SNAPSHOT_SIZE:
+        raise ValueError(f"the default snapshot size must be a positive 32-bit number, got {fallback.snapshot_size}")
+    if not 1 <= fallback.page_size <= MAX_PAGE_SIZE:
+        raise ValueError(f"the default page size must be from 1 to {MAX_PAGE_SIZE}, got {fallback.page_size}")
+    return listeners.withMetadata("zone_name", {"defaults": asdict(fallback)})
+
+
+def defaults_of(listeners: DataFrame) -> Defaults:
+    """The defaults that go with a table of settings."""
+    return Defaults(**listeners.schema["zone_name"].metadata.get("defaults", {}))
+
 
 def resolve_settings(listeners: DataFrame, *others: DataFrame) -> DataFrame:
     """The effective settings of each listener in any of the tables, and whether they are valid.
@@ -30,23 +64,24 @@ def resolve_settings(listeners: DataFrame, *others: DataFrame) -> DataFrame:
 
 
 def with_settings(rows: DataFrame, listeners: DataFrame, *names: str) -> DataFrame:
-    """Add the listener's ``zone``, ``snapshot_size`` or ``page_size`` to each row.
+    """Add the listener's ``zone``, ``zone_name``, ``snapshot_size`` or ``page_size`` to each row.
 
     ``zone`` is null for a listener whose zone name is unknown.
     """
-    fallbacks = {"zone": defaults.ZONE, "snapshot_size": defaults.SNAPSHOT_SIZE, "page_size": defaults.PAGE_SIZE}
+    fallbacks = asdict(defaults_of(listeners))
+    fallbacks["zone"] = known_zone(fallbacks["zone_name"])
     settings = _effective(listeners).select("listener_id", *names, F.lit(True).alias("_is_set"))
     values = [F.when(F.col("_is_set"), F.col(name)).otherwise(fallbacks[name]).alias(name) for name in names]
     return lookup(rows, settings, "listener_id", "left").select(*rows.columns, *values)
 
 
 def _effective(settings: DataFrame) -> DataFrame:
-    history_size, fetch_limit = F.col("max_history_size"), F.col("fetch_limit")
+    fallback, history_size, fetch_limit = defaults_of(settings), F.col("max_history_size"), F.col("fetch_limit")
     return settings.withColumns(
         {
-            "zone_name": F.coalesce("zone_name", F.lit(defaults.ZONE)),
-            "snapshot_size": F.when(history_size > 0, history_size).otherwise(defaults.SNAPSHOT_SIZE),
-            "page_size": F.when(fetch_limit.between(1, defaults.PAGE_SIZE), fetch_limit).otherwise(defaults.PAGE_SIZE),
+            "zone_name": F.coalesce("zone_name", F.lit(fallback.zone_name)),
+            "snapshot_size": F.when(history_size > 0, history_size).otherwise(fallback.snapshot_size),
+            "page_size": F.when(fetch_limit.between(1, MAX_PAGE_SIZE), fetch_limit).otherwise(fallback.page_size),
         }
     ).withColumn("zone", zone_id("zone_name"))
 

@@ -16,6 +16,10 @@ SNAPSHOT_FIELDS = """
 """
 _OUTLINE_FIELDS = "total_plays: BIGINT, tracks: ARRAY<STRUCT<played_at: STRING>>"
 
+# What a snapshot needs of a play, and how many plays one row of a stored snapshot holds at most.
+ENTRY_COLUMNS = ("play_id", *PLAY_KEY, *NAMES)
+PART_ENTRIES = 10_000
+
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Replace ``payload`` by the struct ``document``, which is null if the payload is unreadable."""
@@ -34,6 +38,8 @@ def snapshot_entries(snapshots: DataFrame) -> DataFrame:
     entries = parsed.select(*file_columns, "document.total_plays", "document.tracks").select(
         *file_columns, "total_plays", F.posexplode_outer("tracks").alias("item_pos", "entry")
     )
+    if "first_pos" in file_columns:
+        entries = entries.withColumn("item_pos", F.col("item_pos") + or_zero("first_pos"))
     entry = F.col("entry")
     fault = (
         F.when(entry["played_at"].isNull() | (entry["played_at"] == ""), "no_time")
@@ -86,31 +92,55 @@ def snapshot_states(snapshots: DataFrame) -> DataFrame:
         "document.total_plays",
         or_zero(F.array_size(times)).cast("long").alias("entries"),
         or_zero(F.array_size(F.array_distinct(F.array_compact(times)))).cast("long").alias("distinct_times"),
-        F.get(times, 0).alias("first_played_at"),
         F.try_element_at(times, F.lit(-1)).alias("last_played_at"),
     )
 
 
+def published_outlines(snapshots: DataFrame) -> DataFrame:
+    """The total, the number of entries and the first and last time of each rendered snapshot."""
+    return snapshot_entries(snapshots).groupBy("listener_id").agg(
+        F.max("total_plays").alias("total_plays"),
+        F.count("*").alias("entries"),
+        F.min_by("played_at", "item_pos").alias("first_played_at"),
+        F.max_by("played_at", "item_pos").alias("last_played_at"),
+    )
+
+
 def read_snapshot(snapshots: DataFrame, listeners: DataFrame) -> DataFrame:
     """The state of every listener's snapshot; a listener without a file has a missing one."""
-    states = snapshot_states(snapshots).drop("first_played_at")
+    states = snapshot_states(snapshots)
     everyone = states.join(listeners.select("listener_id"), "listener_id", "full")
     return everyone.fillna({"status": "missing", "entries": 0, "distinct_times": 0})
 
 
-def render_snapshots(entries: DataFrame, order: str, counters: DataFrame) -> DataFrame:
-    """One JSON ``payload`` per listener from plays that are already cut to the snapshot size."""
+def render_snapshots(entries: DataFrame, counters: DataFrame) -> DataFrame:
+    """Each listener's JSON ``payload``, from plays that are cut to size and have ``recency`` 1 for the last.
+
+    A snapshot of more than ``PART_ENTRIES`` comes as several rows. Each is a document by itself, with
+    the entries from position ``first_pos`` on, and ``document_pieces`` joins them again.
+    """
     track = F.struct(*NAMES, wall_text(F.col("played_at_local")).alias("played_at"))
-    tracks = F.sort_array(F.collect_list(F.struct(order, track.alias("track"))))["track"]
+    tracks = F.sort_array(F.collect_list(F.struct("recency", track.alias("track"))), asc=False)["track"]
+    parts = entries.groupBy("listener_id", F.ceil(F.col("recency") / PART_ENTRIES)).agg(
+        tracks.alias("tracks"), F.max("recency").alias("reach")
+    )
+    first_pos = F.max("reach").over(Window.partitionBy("listener_id")) - F.col("reach")
     document = F.struct(or_zero("play_count").alias("total_plays"), "tracks")
-    return (
-        entries.groupBy("listener_id")
-        .agg(tracks.alias("tracks"))
-        .join(counters, "listener_id", "left")
-        .select("listener_id", F.to_json(document).alias("payload"))
+    return parts.join(counters, "listener_id", "left").select(
+        "listener_id", first_pos.alias("first_pos"), F.to_json(document).alias("payload")
     )
 
 
+def document_pieces(snapshots: DataFrame) -> DataFrame:
+    """Rendered snapshots as pieces of ``text`` that, in order of ``position``, spell one document per listener."""
+    position = or_zero("first_pos")
+    without_end = F.left("payload", F.length("payload") - len("]}"))
+    text = F.when(position == 0, without_end).otherwise(F.regexp_replace(without_end, r"\A[^\[]*\[", ","))
+    piece = F.struct(position.cast("long").alias("position"), text.alias("text"))
+    end = F.when(position == 0, F.struct(F.lit(2**31).alias("position"), F.lit("]}").alias("text")))
+    return snapshots.select("listener_id", F.inline(F.array_compact(F.array(piece, end))))
+
+
 def build_snapshots(plays: DataFrame, listeners: DataFrame, counters: DataFrame) -> DataFrame:
     """The snapshot of each listener in ``plays``: the lifetime total and the last plays by arrival."""
-    return render_snapshots(retain_last(plays, listeners), "play_id", counters)
+    return render_snapshots(retain_last(plays.select(*ENTRY_COLUMNS), listeners), counters)

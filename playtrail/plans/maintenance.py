@@ -1,5 +1,7 @@
 """Jobs that rewrite part of a store. Unaffected folders stay as they are."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from playtrail.operators.joins import lookup
 from playtrail.plans.publish import mark_outdated
 from playtrail.plans.rollups import invalidate_rollups
 from playtrail.session import materialize, shuffle_width
-from playtrail.sources.layout import DISPLACED_PLAYS, HISTORY, LEDGER, REPORT_BACKUPS, SNAPSHOT_BACKUPS
-from playtrail.sources.store import DATE_FOLDER, Store
+from playtrail.sources.layout import DISPLACED_PLAYS, HISTORY, KEYED_TABLES, LOG_TABLES
+from playtrail.sources.store import DATE_FOLDER, Store, Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -17,8 +19,13 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 def rezone_history(store: Store, listeners: DataFrame) -> DataFrame:
     """Move the history to the listeners' current zones and return the plays that this changed.
 
-    Plays that lose their key to an earlier arrival are set aside as they were stored.
+    Plays that lose their key to an earlier arrival are set aside as they were stored. The rewritten
+    plays go into folders by their new date, so date filters go on skipping the others.
     """
+
+    def move(plays: DataFrame) -> DataFrame:
+        return apply_zone_changes(plays, changes).hint("rebalance", "played_at_date")
+
     with store.commit() as commit:
         history = commit.read(HISTORY)
         changes = materialize(zone_changes(history, listeners))
@@ -26,7 +33,7 @@ def rezone_history(store: Store, listeners: DataFrame) -> DataFrame:
         if days:
             dropped = changes.where(~F.col("kept")).select("play_id")
             commit.append(DISPLACED_PLAYS, lookup(history.where(on_dates(days)), dropped, "play_id", "left_semi"))
-            commit.rewrite_dates(HISTORY, days, lambda plays: apply_zone_changes(plays, changes))
+            commit.rewrite_dates(HISTORY, days, move, by_date=True)
             invalidate_rollups(commit)
             mark_outdated(commit, changes)
     return changes
@@ -93,8 +100,10 @@ def compact_history(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> Data
     return census.groupBy("played_at_date").agg(F.sum("files").alias("files")).withColumn("rewritten", on_dates(parts))
 
 
-def compact_logs(store: Store) -> None:
-    """Merge the folders that each sync adds to the ledger and the backups. Earlier merges stay."""
+def compact_logs(store: Store, keyed: Sequence[Table] = KEYED_TABLES) -> None:
+    """Merge the folders that each run adds to the other tables. Earlier merges of the logs stay."""
     with store.commit() as commit:
-        for table in (LEDGER, SNAPSHOT_BACKUPS, REPORT_BACKUPS):
+        for table in LOG_TABLES:
             commit.merge_recent(table)
+        for table in keyed:
+            commit.merge_updates(table)

@@ -9,18 +9,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.joins import lookup
+from playtrail.functions.zones import today
 from playtrail.operators.reports import with_report
-from playtrail.operators.snapshots import build_snapshots
+from playtrail.operators.settings import defaults_of
+from playtrail.operators.snapshots import build_snapshots, render_snapshots
 from playtrail.operators.summary import stats_summary
-from playtrail.session import concurrently
+from playtrail.plans.digests import summarize, update_digests
+from playtrail.session import concurrently, materialize
 from playtrail.sources.layout import (
     COUNTERS,
     HISTORY,
+    LISTENER_FIGURES,
     OUTDATED_LISTENERS,
     REPORT_BACKUPS,
     REPORTS,
     SNAPSHOT_BACKUPS,
+    SNAPSHOT_TAILS,
     SNAPSHOTS,
 )
 from playtrail.sources.store import Commit
@@ -31,29 +35,22 @@ def save_snapshots(commit: Commit, snapshots: DataFrame) -> None:
     commit.upsert(SNAPSHOTS, _stamped(commit, snapshots), backup=SNAPSHOT_BACKUPS)
 
 
-def publish_snapshots(commit: Commit, listeners: DataFrame, only: DataFrame | None = None) -> None:
-    """Rebuild the snapshots from the history, for everyone or for the listeners in ``only``."""
-    save_snapshots(commit, build_snapshots(_history_of(commit, only), listeners, commit.read(COUNTERS)))
+def publish_snapshots(commit: Commit, listeners: DataFrame) -> None:
+    """Rebuild everyone's snapshot from the history."""
+    save_snapshots(commit, build_snapshots(commit.read(HISTORY), listeners, commit.read(COUNTERS)))
 
 
-def publish_reports(
-    commit: Commit, listeners: DataFrame, as_of: date | None = None, only: DataFrame | None = None
-) -> None:
-    """Rebuild the reports from the history, for everyone or for the listeners in ``only``."""
-    counters = commit.read(COUNTERS)
-    if only is not None:
-        counters, listeners = counters.join(only, "listener_id", "left_semi"), only
-    summary = stats_summary(_history_of(commit, only), counters, listeners, as_of, charts=["artist"])
-    reports = with_report(summary).withColumn("top_artist", F.get("top_artists", 0)["name"])
-    commit.upsert(REPORTS, _stamped(commit, reports), backup=REPORT_BACKUPS)
+def publish_reports(commit: Commit, listeners: DataFrame, as_of: date | None = None) -> None:
+    """Rebuild everyone's report from the history."""
+    as_of = as_of or today(defaults_of(listeners).zone_name)
+    summaries = stats_summary(commit.read(HISTORY), commit.read(COUNTERS), listeners, as_of, charts=["artist"])
+    _save_reports(commit, summaries)
 
 
-def publish(commit: Commit, listeners: DataFrame, as_of: date | None = None, only: DataFrame | None = None) -> None:
-    """Rebuild both documents, for everyone or for the listeners in ``only``."""
+def publish(commit: Commit, listeners: DataFrame, as_of: date | None = None) -> None:
+    """Rebuild both documents of everyone from the history."""
     concurrently(
-        commit.spark,
-        lambda: publish_snapshots(commit, listeners, only),
-        lambda: publish_reports(commit, listeners, as_of, only),
+        commit.spark, lambda: publish_snapshots(commit, listeners), lambda: publish_reports(commit, listeners, as_of)
     )
 
 
@@ -64,15 +61,28 @@ def mark_outdated(commit: Commit, changed: DataFrame) -> None:
 
 
 def refresh_changed(commit: Commit, listeners: DataFrame, as_of: date | None = None) -> None:
-    """Republish for the listeners whose history has changed since the last refresh, and for nobody else."""
-    if commit.paths(OUTDATED_LISTENERS):
-        publish(commit, listeners, as_of, only=commit.read(OUTDATED_LISTENERS))
-        commit.clear(OUTDATED_LISTENERS)
+    """Republish for the listeners whose history has changed since the last refresh, and for nobody else.
+
+    The documents equal those of ``publish``, but come from the listeners' digests.
+    """
+    if not commit.paths(OUTDATED_LISTENERS):
+        return
+    outdated = commit.read(OUTDATED_LISTENERS)
+    as_of = as_of or today(defaults_of(listeners).zone_name)
+    counters, _ = concurrently(
+        commit.spark, lambda: materialize(commit.read(COUNTERS, outdated)), lambda: update_digests(commit, listeners)
+    )
+    concurrently(
+        commit.spark,
+        lambda: save_snapshots(commit, render_snapshots(commit.read(SNAPSHOT_TAILS, outdated), counters)),
+        lambda: _save_reports(commit, summarize(commit.read(LISTENER_FIGURES, outdated), counters, as_of)),
+    )
+    commit.clear(OUTDATED_LISTENERS)
 
 
-def _history_of(commit: Commit, only: DataFrame | None) -> DataFrame:
-    history = commit.read(HISTORY)
-    return history if only is None else lookup(history, only, "listener_id", "left_semi")
+def _save_reports(commit: Commit, summaries: DataFrame) -> None:
+    reports = with_report(summaries).withColumn("top_artist", F.get("top_artists", 0)["name"])
+    commit.upsert(REPORTS, _stamped(commit, reports), backup=REPORT_BACKUPS)
 
 
 def _stamped(commit: Commit, documents: DataFrame) -> DataFrame:

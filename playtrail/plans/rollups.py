@@ -12,10 +12,10 @@ from playtrail.operators.charts import artist_credits
 from playtrail.operators.sketches import daily_sketches, merge_sketches
 from playtrail.plans.steps import last_play_id
 from playtrail.session import materialize
-from playtrail.sources.layout import ARTIST_TOTALS, DAILY_SKETCHES, HISTORY
+from playtrail.sources.layout import ARTIST_TOTALS, DAILY_SKETCHES, HISTORY, LISTENER_FIGURES
 from playtrail.sources.store import Commit, Store, Table
 
-ROLLUPS = (ARTIST_TOTALS, DAILY_SKETCHES)
+ROLLUPS = (ARTIST_TOTALS, DAILY_SKETCHES, LISTENER_FIGURES)
 
 
 def update_artist_totals(store: Store) -> DataFrame:
@@ -24,14 +24,15 @@ def update_artist_totals(store: Store) -> DataFrame:
     Returns the whole table, with the credits that this update ``added`` and its ``merge_action``.
     """
     with store.commit() as commit:
-        plays = _take_unseen_plays(commit, ARTIST_TOTALS)
+        plays = take_unseen_plays(commit, ARTIST_TOTALS)
         if plays is not None:
-            gains = (
+            gains = materialize(
                 artist_credits(plays)
                 .groupBy(*ARTIST_TOTALS.key)
                 .agg(F.count("*").alias("gain"), F.max("played_at_local").alias("latest"))
             )
-            merged = gains.join(commit.read(ARTIST_TOTALS), list(ARTIST_TOTALS.key), "left").withColumns(
+            stored = commit.read(ARTIST_TOTALS, gains.select(*ARTIST_TOTALS.key))
+            merged = gains.join(stored, list(ARTIST_TOTALS.key), "left").withColumns(
                 {
                     "plays": or_zero("plays") + F.col("gain"),
                     "last_played_at": F.greatest("last_played_at", "latest"),
@@ -51,12 +52,12 @@ def update_artist_totals(store: Store) -> DataFrame:
 def update_daily_sketches(store: Store) -> DataFrame:
     """Merge new plays, however late, into the sketches of their dates, and return all sketches."""
     with store.commit() as commit:
-        plays = _take_unseen_plays(commit, DAILY_SKETCHES)
+        plays = take_unseen_plays(commit, DAILY_SKETCHES)
         if plays is not None:
             sketches = daily_sketches(plays)
             if commit.paths(DAILY_SKETCHES):
                 fresh = materialize(sketches)
-                stored = commit.read(DAILY_SKETCHES).join(fresh, "played_at_date", "left_semi")
+                stored = commit.read(DAILY_SKETCHES, fresh.select("played_at_date"))
                 sketches = merge_sketches(fresh.unionByName(stored), "played_at_date")
             commit.upsert(DAILY_SKETCHES, sketches)
     return commit.read(DAILY_SKETCHES)
@@ -68,7 +69,7 @@ def invalidate_rollups(commit: Commit) -> None:
         commit.marks.pop(table.name, None)
 
 
-def _take_unseen_plays(commit: Commit, table: Table) -> DataFrame | None:
+def take_unseen_plays(commit: Commit, table: Table) -> DataFrame | None:
     """The plays that the table does not cover yet, if any, moving its mark past them."""
     covered, last_id = commit.marks.get(table.name), last_play_id(commit)
     if covered == last_id:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playtrail.operators.counters import ledger_entries
 from playtrail.operators.groups import stack
 from playtrail.operators.history import new_plays
-from playtrail.operators.pages import calendar_columns
+from playtrail.operators.pages import calendar_columns, faults
 from playtrail.operators.ranking import number_rows
 from playtrail.operators.settings import resolve_settings
 from playtrail.schemas import ARRIVAL
@@ -37,12 +37,15 @@ def check_settings(listeners: DataFrame, strict: bool = False) -> None:
         log.warning(message)
 
 
-def quarantine(commit: Commit, faults: DataFrame, strict: bool = False) -> None:
-    """Set bad items and unreadable pages aside with their reason, or fail on them if ``strict``."""
-    if not strict:
-        commit.upsert(REJECTED_ITEMS, faults.hint("rebalance"))
-    elif example := faults.first():
+def quarantine(commit: Commit, checked: DataFrame, strict: bool = False) -> None:
+    """Set the faults of stored ``checked`` items aside with their reason, or fail on them if ``strict``.
+
+    A page that is checked again loses the faults that it no longer has, as after a corrected zone.
+    """
+    if strict and (example := faults(checked).first()):
         raise RejectedInput(f"the pages hold faults, for example {example.asDict()}")
+    earlier = commit.read(REJECTED_ITEMS, checked.where("item_pos <= 0").select("batch_id"))
+    commit.upsert(REJECTED_ITEMS, faults(checked).hint("rebalance"), removed=earlier)
 
 
 def last_play_id(version: Version) -> int:
@@ -57,17 +60,22 @@ def add_plays(commit: Commit, incoming: DataFrame, arrival: Sequence[str] = ARRI
     return append_new(commit, new_plays(incoming, commit.read(HISTORY), arrival), arrival)
 
 
+def as_stored(fresh: DataFrame, arrival: Sequence[str], last_id: int) -> tuple[DataFrame, int]:
+    """New plays as rows of the history, and their count. Ids follow ``last_id`` and each listener's ``arrival``."""
+    numbered, count = number_rows(fresh, ["listener_id", *arrival], "play_id", start=last_id + 1)
+    rows = stack(empty_table(fresh.sparkSession, HISTORY.schema), calendar_columns(numbered))
+    return rows.select(*HISTORY.columns), count
+
+
 def append_new(commit: Commit, fresh: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Append plays whose keys are known to be distinct and new, and return them as stored.
 
-    They get ids above all earlier ones, rising with ``arrival`` for each listener. All go into one
-    folder, sorted by date: a folder per date would mean a tiny file for every date that a late
-    play touches. Compaction moves them into date folders later.
+    All go into one folder, sorted by date: a folder per date would mean a tiny file for every date
+    that a late play touches. Compaction moves them into date folders later.
     """
     last_id = last_play_id(commit)
-    numbered, count = number_rows(fresh, ["listener_id", *arrival], "play_id", start=last_id + 1)
-    stamped = calendar_columns(numbered).withColumn("created_at", F.lit(commit.started_at))
-    added = stack(empty_table(commit.spark, HISTORY.schema), stamped).select(*HISTORY.columns)
+    added, count = as_stored(fresh, arrival, last_id)
+    added = added.withColumn("created_at", F.lit(commit.started_at))
     if count:
         commit.append(HISTORY, added.sortWithinPartitions("played_at_date", "play_id"))
         commit.marks[LAST_PLAY_ID] = last_id + count
@@ -91,6 +99,6 @@ def advance_counters(commit: Commit, checked: DataFrame, added: DataFrame) -> No
         return
     entered = commit.read(LEDGER).where(F.col("batch_id") >= first_poll).select(F.col("batch_id").alias("entered_id"))
     unentered = polls.join(entered, F.expr("batch_id = entered_id AND new_plays = 0"), "left_anti")
-    entries = materialize(ledger_entries(unentered, commit.read(COUNTERS)))
+    entries = materialize(ledger_entries(unentered, commit.read(COUNTERS, polls.select("listener_id"))))
     commit.append(LEDGER, entries)
     commit.upsert(COUNTERS, entries.groupBy("listener_id").agg(F.max("total_plays").alias("play_count")))

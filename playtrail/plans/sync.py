@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.groups import side_by_side, stack
-from playtrail.operators.history import with_instants
-from playtrail.operators.pages import WHOLE_PAGE, check_items, faults, normalize_plays, valid_plays
+from playtrail.operators.history import new_plays, with_instants
+from playtrail.operators.joins import skew_join
+from playtrail.operators.pages import WHOLE_PAGE, check_items, normalize_plays, valid_plays
 from playtrail.operators.rolling import roll_entries
 from playtrail.operators.snapshots import render_snapshots, snapshot_states, usable_entries
+from playtrail.plans.digests import history_sizes
 from playtrail.plans.publish import mark_outdated, refresh_changed, save_snapshots
-from playtrail.plans.steps import add_plays, advance_counters, check_settings, quarantine
+from playtrail.plans.steps import add_plays, advance_counters, as_stored, check_settings, quarantine
 from playtrail.schemas import ARRIVAL, LISTENER, NAMES, PLAY_KEY
 from playtrail.session import concurrently, materialize
-from playtrail.sources.layout import COUNTERS, HISTORY, REJECTED_ITEMS
+from playtrail.sources.layout import COUNTERS, REJECTED_ITEMS
 from playtrail.sources.store import Commit, Store
 
 _INCOMING = (*PLAY_KEY, "played_at_utc", *NAMES, *ARRIVAL)
@@ -37,14 +39,26 @@ def sync_plays(
 
     Returns one row per listener with what the run added and refused, and the totals after it.
     With ``strict``, invalid settings or any fault in the pages raise ``RejectedInput`` instead.
-    Publishing reads the changed listeners' whole histories; a run that does not ``publish`` leaves
-    that to the next one that does.
+    A run that does not ``publish`` leaves that to the next one that does.
     """
-    check_settings(listeners, strict)
     with store.commit() as commit:
-        checked, added = ingest(commit, pages, listeners, snapshots, strict)
-        if publish:
-            refresh_changed(commit, listeners, as_of)
+        return sync_within(commit, pages, listeners, snapshots, as_of, strict, publish)
+
+
+def sync_within(
+    commit: Commit,
+    pages: DataFrame,
+    listeners: DataFrame,
+    snapshots: DataFrame | None = None,
+    as_of: date | None = None,
+    strict: bool = False,
+    publish: bool = True,
+) -> DataFrame:
+    """``sync_plays`` as a part of a given commit."""
+    check_settings(listeners, strict)
+    checked, added = ingest(commit, pages, listeners, snapshots, strict)
+    if publish:
+        refresh_changed(commit, listeners, as_of)
 
     is_rejected_item = F.col("reason").isNotNull() & (F.col("item_pos") != WHOLE_PAGE)
     named = [table.select("listener_id") for table in (listeners, snapshots) if table is not None]
@@ -55,7 +69,7 @@ def sync_plays(
         ),
         checked.groupBy("listener_id").agg(F.count_if(is_rejected_item).alias("rejected_items")),
         commit.read(COUNTERS).withColumnRenamed("play_count", "total_plays"),
-        commit.read(HISTORY).groupBy("listener_id").agg(F.count("*").alias("history_plays")),
+        history_sizes(commit),
         *named,
     )
     return figures.fillna(0).withColumn("refreshed", F.lit(publish) & (F.col("new_plays") > 0))
@@ -74,24 +88,29 @@ def ingest(
         lambda: _check_pages(commit, pages, listeners, strict),
         lambda: [] if snapshots is None else [_snapshot_plays(snapshots, listeners)],
     )
-    # Their null batch_id puts snapshot entries before every polled item.
-    added = add_plays(commit, stack(valid_plays(checked).select(*_INCOMING), *migrated))
+    added = add_plays(commit, _incoming(checked, *migrated))
     polled = added.where(F.col("batch_id").isNotNull())
     concurrently(commit.spark, lambda: advance_counters(commit, checked, polled), lambda: mark_outdated(commit, polled))
     return checked, added
 
 
+def preview_sync(history: DataFrame, pages: DataFrame, listeners: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The plays that a sync would add, as it would store them but for ``created_at``. Nothing is written."""
+    incoming = _incoming(materialize(check_items(pages, listeners)), _snapshot_plays(snapshots, listeners))
+    return as_stored(new_plays(incoming, history), ARRIVAL, history.agg(F.max("play_id")).first()[0] or 0)[0]
+
+
 def reject_items(store: Store, pages: DataFrame, listeners: DataFrame, strict: bool = False) -> DataFrame:
     """Only validate pages and quarantine their faults. Returns the whole quarantine."""
     with store.commit() as commit:
-        quarantine(commit, faults(check_items(pages, listeners)), strict)
+        _check_pages(commit, pages, listeners, strict)
     return commit.read(REJECTED_ITEMS)
 
 
 def append_plays(store: Store, pages: DataFrame, listeners: DataFrame, strict: bool = False) -> DataFrame:
     """Backfill the history from pages, leaving counters and documents alone. Returns the added plays."""
     with store.commit() as commit:
-        added = add_plays(commit, valid_plays(_check_pages(commit, pages, listeners, strict)).select(*_INCOMING))
+        added = add_plays(commit, _incoming(_check_pages(commit, pages, listeners, strict)))
     return added
 
 
@@ -114,15 +133,22 @@ def roll_snapshot(store: Store, snapshots: DataFrame, pages: DataFrame, listener
         snapshot_states(snapshots).select("listener_id", "total_plays"),
     )
     counters = totals.groupBy("listener_id").agg(F.sum("total_plays").alias("play_count"))
+    lengths = skew_join(changed, changed.groupBy("listener_id").count(), "listener_id")
     with store.commit() as commit:
         if not changed.isEmpty():
-            save_snapshots(commit, render_snapshots(changed, "item_pos", counters))
+            counted_back = lengths.withColumn("recency", (F.col("count") - F.col("item_pos")).cast("int"))
+            save_snapshots(commit, render_snapshots(counted_back, counters))
     return entries.drop("appended")
 
 
+def _incoming(checked: DataFrame, *migrated: DataFrame) -> DataFrame:
+    """Polled and migrated plays. Their null ``batch_id`` puts snapshot entries before every polled item."""
+    return stack(valid_plays(checked).select(*_INCOMING), *migrated)
+
+
 def _check_pages(commit: Commit, pages: DataFrame, listeners: DataFrame, strict: bool) -> DataFrame:
     checked = materialize(check_items(pages, listeners))
-    quarantine(commit, faults(checked), strict)
+    quarantine(commit, checked, strict)
     return checked
 
 

@@ -39,7 +39,7 @@ def backup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def retain_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that each listener's snapshot keeps: the last ones by arrival."""
     tables = Tables(spark, data_dir)
-    kept = history.retain_last(tables.plays, tables.listeners)
+    kept = history.retain_last(tables.plays.select(*snapshots.ENTRY_COLUMNS), tables.listeners)
     return kept.select("listener_id", "play_id", "played_at_local", *NAMES)
 
 
@@ -72,6 +72,6 @@ def refresh_changed(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
     is_rebuilt = F.col("backup_id") == commit.number
     gains = commit.read(LEDGER).groupBy("listener_id").agg(F.sum("new_plays").alias("new_plays"))
-    outlines = snapshots.snapshot_states(commit.read(SNAPSHOTS).where(is_rebuilt)).drop("status", "distinct_times")
+    outlines = snapshots.published_outlines(commit.read(SNAPSHOTS).where(is_rebuilt))
     reports = commit.read(REPORTS).where(is_rebuilt).select("listener_id", "top_artist", "unique_songs")
     return gains.join(outlines, "listener_id").join(reports, "listener_id")

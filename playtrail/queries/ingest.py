@@ -9,7 +9,6 @@ from playtrail.operators import history, pages, settings
 from playtrail.plans import rollups, sync
 from playtrail.queries.common import AS_OF, new_store, store_over
 from playtrail.schemas import ARRIVAL, CALENDAR, NAMES, PLAY_KEY
-from playtrail.session import materialize
 from playtrail.sources.layout import HISTORY, LEDGER
 from playtrail.sources.tables import Tables
 
@@ -66,14 +65,19 @@ def dedup_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The polled plays that a sync would add to the history, without writing anything."""
-    polled = materialize(normalize_plays(spark, data_dir).select(*PLAY_KEY, "played_at_utc", *NAMES, *ARRIVAL))
-    return history.new_plays(polled, Tables(spark, data_dir).plays)
+    """The polled plays that a sync would add after backfilling the snapshots, without writing anything."""
+    polled = _preview(Tables(spark, data_dir)).where(F.col("batch_id").isNotNull())
+    return polled.select(*PLAY_KEY, "played_at_utc", *NAMES, *ARRIVAL)
 
 
 def union_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history as it would be after a sync, without writing anything."""
-    return history.union_history(Tables(spark, data_dir).plays, new_plays(spark, data_dir))
+    """The history as it would be after a sync, with ``play_id`` in order of arrival, without writing anything."""
+    tables = Tables(spark, data_dir)
+    return history.union_history(tables.plays, _preview(tables)).select(*HISTORY.columns, "is_new")
+
+
+def _preview(tables: Tables) -> DataFrame:
+    return sync.preview_sync(tables.plays, tables.poll_pages, tables.listeners, tables.snapshot_files)
 
 
 def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-SELECT * EXCLUDE (copies) FROM $dedup_plays ANTI JOIN plays USING (listener_id, played_at_local)
+SELECT * FROM $unstored_plays ANTI JOIN $migrate_snapshot USING (listener_id, played_at_local)

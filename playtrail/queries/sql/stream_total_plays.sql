@@ -1,3 +1,3 @@
 SELECT listener_id, count(*) AS new_plays, coalesce(max(play_count), 0) + count(*) AS total_plays
-FROM $new_plays LEFT JOIN play_counters USING (listener_id)
+FROM $unstored_plays LEFT JOIN play_counters USING (listener_id)
 GROUP BY listener_id

@@ -2,7 +2,7 @@ WITH migrated AS (FROM $migrate_snapshot),
 facts AS (
     SELECT listener_id, 'stored' AS fact FROM plays
     UNION ALL SELECT listener_id, 'migrated' FROM migrated
-    UNION ALL SELECT listener_id, 'new' FROM $new_plays ANTI JOIN migrated USING (listener_id, played_at_local)
+    UNION ALL SELECT listener_id, 'new' FROM $unstored_plays ANTI JOIN migrated USING (listener_id, played_at_local)
     UNION ALL SELECT listener_id, 'rejected' FROM $reject_items WHERE item_pos >= 0
     UNION ALL SELECT listener_id, 'named' FROM poll_pages
     UNION ALL SELECT listener_id, 'named' FROM listeners

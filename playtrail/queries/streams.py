@@ -5,20 +5,24 @@ returns the table that the stream has kept.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playtrail.operators.settings import Defaults, with_defaults
+from playtrail.operators.snapshots import snapshot_entries
+from playtrail.plans.steps import check_settings
 from playtrail.queries.common import AS_OF, new_store, store_over
-from playtrail.schemas import ARRIVAL, NAMES, PLAY_KEY, SONG
-from playtrail.sources.layout import HISTORY
+from playtrail.schemas import ARRIVAL, LISTENERS, NAMES, PLAY_KEY, SONG
+from playtrail.session import scratch_path
+from playtrail.sources.layout import HISTORY, PAGE_SETTINGS, SNAPSHOTS
 from playtrail.sources.store import Store
 from playtrail.sources.tables import Tables
 from playtrail.streaming import pages, plays
-from playtrail.streaming.replay import replay
+from playtrail.streaming.replay import replay, running
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -30,6 +34,38 @@ def stream_ingest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     return added.select(*PLAY_KEY, "played_at_utc", *NAMES, *ARRIVAL)
 
 
+def stream_live_settings(
+    spark: SparkSession,
+    data_dir: str,
+    fallback: Defaults = Defaults("America/New_York", snapshot_size=40, page_size=20),
+    configured_at: datetime = datetime(2024, 10, 27, 12, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Ingest all pages in one running stream, during which the listeners' settings come into force.
+
+    Pages fetched before ``configured_at`` meet only the ``fallback``. Returns each stored play with the
+    settings that applied to it, and whether the listener's published snapshot shows it.
+    """
+    tables, store = Tables(spark, data_dir), new_store(spark)
+    configuration = scratch_path(spark, "settings")
+    tables.listeners.limit(0).write.parquet(configuration)
+
+    def settings() -> DataFrame:
+        return with_defaults(spark.read.schema(LISTENERS).parquet(configuration), fallback)
+
+    check_settings(settings())
+    landed, is_early = tables.poll_pages, F.col("fetched_at") < configured_at
+    with running(landed, lambda stream: pages.stream_ingest(stream, store, settings, AS_OF, "0 seconds")) as deliver:
+        deliver(landed.where(is_early))
+        tables.listeners.write.mode("append").parquet(configuration)
+        deliver(landed.where(~is_early))
+
+    shown = snapshot_entries(store.read(SNAPSHOTS)).select(*PLAY_KEY, F.lit(True).alias("in_snapshot"))
+    stored = store.read(HISTORY).join(store.read(PAGE_SETTINGS), ["batch_id", "listener_id"])
+    return stored.join(shown, list(PLAY_KEY), "left").fillna({"in_snapshot": False}).select(
+        *PLAY_KEY, *ARRIVAL, "played_at_utc", *NAMES, "zone_name", "snapshot_size", "page_size", "in_snapshot"
+    )
+
+
 def stream_dedup(spark: SparkSession, data_dir: str, horizon: str | None = None) -> DataFrame:
     """Each polled play once, however often polls repeat it and, without a ``horizon``, however late."""
     tables, store = Tables(spark, data_dir), new_store(spark)

@@ -1,7 +1,8 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -50,6 +57,36 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise FileExistsError(new_path)
 
 
+def replace(spark: SparkSession, path: str, new_path: str) -> None:
+    """Make a finished file appear under a path, in place of the earlier version there."""
+    _, location = _locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(location.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(location, _locate(spark, new_path)[1], options)
+
+
+def copy(spark: SparkSession, path: str, new_path: str) -> str:
+    """Copy a small file to a path that is still free, and return that path."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as source, closing(system.create(_locate(spark, new_path)[1], False)) as target:
+        source.transferTo(target)
+    return new_path
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder that readers of ``parent`` do not see, for the length of a block."""
+    draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    system.mkdirs(location)
+    try:
+        yield draft
+    finally:
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

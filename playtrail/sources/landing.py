@@ -2,55 +2,132 @@
 
 A poller saves each answer as ``listener_id=<id>/batch_id=<id>/<any name>``, and a listener's
 snapshot lies at ``listener_id=<id>/<any name>``. Files are read whole and decoded by the operators,
-so multi-line and corrupt ones are no different from rows of the input tables. Spark skips files of
-zero bytes.
+so empty, multi-line and corrupt ones are no different from rows of the input tables. Tasks list and
+read them. Names that start with a dot or an underscore are passed over, so a poller can use one for a
+file that it is still writing.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail import schemas
-from playtrail.session import empty_table
+from playtrail.session import empty_table, materialize, ship_by_value, shuffle_width
 from playtrail.sources import files
+from playtrail.sources.task_files import locate, whole_file
 
-_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
-
+log = logging.getLogger(__name__)
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages in a landing folder, with each file's time of writing as ``fetched_at``."""
-    return _as_pages(spark.read.text(folder, **_WHOLE_FILES))
+PAGE_IDS = ("listener_id", "batch_id")
 
+_LISTED = "name STRING, bytes BIGINT, written_micros BIGINT"
+_LISTED_FIELDS = pa.schema({"name": pa.string(), "bytes": pa.int64(), "written_micros": pa.int64()})
+_FILES_AT_ONCE = 256
 
-def stream_page_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Pages as a stream that follows the folder."""
-    limit = {} if max_files_per_batch is None else {"maxFilesPerTrigger": max_files_per_batch}
-    return _as_pages(spark.readStream.options(**limit).text(folder, **_WHOLE_FILES))
+ship_by_value(__name__)
 
 
-def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each listener's snapshot file; none without the folder."""
+def list_files(spark: SparkSession, folder: str, *ids: str) -> DataFrame:
+    """Each file's ``path``, ``bytes``, ``written_at`` and ``ids``, or the ``fault`` that its path lacks one."""
     if not files.exists(spark, folder):
-        return empty_table(spark, schemas.SNAPSHOT_FILES)
-    return spark.read.text(folder, **_WHOLE_FILES).select(_path_id("listener_id"), F.col("value").alias("payload"))
+        raise FileNotFoundError(folder)
+    folder = files.qualified(spark, folder)
+    root = spark.range(1, numPartitions=1).selectExpr("'' AS name", "bigint(NULL) AS bytes", "0L AS written_micros")
+    top = materialize(root.mapInArrow(lambda batches: _expand(batches, folder, False), _LISTED))
+    found = top.repartition(shuffle_width(spark)).mapInArrow(lambda batches: _expand(batches, folder, True), _LISTED)
 
+    numbers = {name: F.regexp_extract("path", rf"/{name}=(-?\d+)/", 1).try_cast("long") for name in ids}
+    fault = F.coalesce(*(F.when(F.col(name).isNull(), f"no folder {name}=<id>") for name in ids))
+    path, written_at = F.concat(F.lit(folder), "name"), F.timestamp_micros("written_micros")
+    listed = found.where("bytes IS NOT NULL").select(path.alias("path"), "bytes", written_at.alias("written_at"))
+    return listed.withColumns(numbers).withColumn("fault", fault)
 
-def write_document_files(documents: DataFrame, text_column: str, folder: str) -> None:
-    """Write each listener's document as one UTF-8 file under a ``folder`` that must not exist yet.
 
-    This suits handing documents out to some listeners. For all of them, the store's tables avoid
-    a file per listener.
-    """
-    one_task_each = documents.select("listener_id", text_column).repartition("listener_id")
-    one_task_each.write.partitionBy("listener_id").text(folder)
+def describe_strays(listed: DataFrame) -> str | None:
+    """A message about the listed files that have a fault, if there are any."""
+    count, example = listed.where("fault IS NOT NULL").agg(F.count("*"), F.min(F.struct("path", "fault"))).first()
+    return f"{count} stray files, for example {example.path}: {example.fault}" if count else None
 
 
-def _as_pages(documents: DataFrame) -> DataFrame:
-    fetched_at = F.col("_metadata.file_modification_time").alias("fetched_at")
-    return documents.select(_path_id("batch_id"), _path_id("listener_id"), fetched_at, F.col("value").alias("payload"))
+def load_pages(listed: DataFrame) -> DataFrame:
+    """The listed page files without a fault, with each file's time of writing as ``fetched_at``."""
+    return _with_payload(listed).selectExpr("batch_id", "listener_id", "written_at AS fetched_at", "payload")
 
 
-def _path_id(name: str) -> Column:
-    """An id from a file's path. Unlike partition discovery, this also works while the folder is empty."""
-    path = F.col("_metadata.file_path")
-    number = F.regexp_extract(path, rf"/{name}=(-?\d+)/", 1).try_cast("long")
-    return F.coalesce(number, F.raise_error(F.concat(F.lit(f"no folder {name}=<id> in "), path))).alias(name)
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages in a landing folder. Stray files are logged and left out."""
+    return load_pages(_list_and_warn(spark, folder, *PAGE_IDS))
+
+
+def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's snapshot file; none without the folder. Stray files are logged and left out."""
+    if not files.exists(spark, folder):
+        return empty_table(spark, schemas.SNAPSHOT_FILES)
+    return _with_payload(_list_and_warn(spark, folder, "listener_id")).select("listener_id", "payload")
+
+
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream that has a batch whenever files have landed, even if only empty ones."""
+    return spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
+
+
+def write_document_files(pieces: DataFrame, folder: str) -> None:
+    """Write or replace ``folder/listener_id=<id>/<name>`` with the pieces of ``text`` in order of ``position``."""
+    folder = files.qualified(pieces.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = locate(folder)
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for (listener_id, name), own in groupby(rows, itemgetter("listener_id", "name")):
+            with whole_file(system, f"{base}/listener_id={listener_id}/{name}") as stream:
+                for piece in own:
+                    stream.write(piece["text"].encode())
+        return iter(())
+
+    spread = pieces.repartition(shuffle_width(pieces.sparkSession), "listener_id", "name")
+    ordered = spread.sortWithinPartitions("listener_id", "name", "position")
+    ordered.mapInArrow(write, "listener_id BIGINT").write.format("noop").mode("append").save()
+
+
+def _list_and_warn(spark: SparkSession, folder: str, *ids: str) -> DataFrame:
+    listed = materialize(list_files(spark, folder, *ids))
+    if strays := describe_strays(listed):
+        log.warning(strays)
+    return listed
+
+
+def _expand(batches: Iterator[pa.RecordBatch], folder: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder, which has no ``bytes``, by what it holds."""
+    system, base = locate(folder)
+    for batch in batches:
+        yield batch.filter(batch["bytes"].is_valid()).cast(_LISTED_FIELDS)
+        for name in batch["name"].filter(batch["bytes"].is_null()).to_pylist():
+            found = [
+                {"name": below, "bytes": entry.size, "written_micros": (entry.mtime_ns or 0) // 1000}
+                for entry in system.get_file_info(fs.FileSelector(base + name, recursive=recursive))
+                if "/." not in (below := entry.path.removeprefix(base)) and "/_" not in below
+            ]
+            yield pa.RecordBatch.from_pylist(found, _LISTED_FIELDS)
+
+
+def _with_payload(listed: DataFrame) -> DataFrame:
+    def read(path: str) -> str:
+        system, location = locate(path)
+        with system.open_input_stream(location) as stream:
+            return stream.read().decode(errors="replace")
+
+    @F.arrow_udf("string")
+    def payloads(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            for start in range(0, len(paths), _FILES_AT_ONCE):
+                yield pa.array(map(read, paths[start : start + _FILES_AT_ONCE].to_pylist()), pa.string())
+
+    # Paths are too small for Spark to share out the work that they stand for.
+    spread = listed.where("fault IS NULL").repartition(shuffle_width(listed.sparkSession))
+    return spread.withColumn("payload", payloads("path"))

@@ -9,7 +9,8 @@ COUNTERS = Table("counters", schemas.PLAY_COUNTERS, key=schemas.LISTENER)
 LEDGER = Table("ledger", "batch_id BIGINT, listener_id BIGINT, new_plays BIGINT, total_plays BIGINT")
 
 # Snapshots and their backups have the layout of the input tables, so the same operators read them.
-SNAPSHOTS = Table("snapshots", schemas.SNAPSHOT_BACKUPS, key=schemas.LISTENER)
+# A long snapshot takes several rows, each with its entries from ``first_pos`` on.
+SNAPSHOTS = Table("snapshots", f"{schemas.SNAPSHOT_BACKUPS}, first_pos INT", key=schemas.LISTENER)
 SNAPSHOT_BACKUPS = Table("snapshot_backups", SNAPSHOTS.schema)
 REPORTS = Table(
     "reports",
@@ -23,6 +24,34 @@ REPORT_BACKUPS = Table("report_backups", REPORTS.schema)
 # The listeners whose documents the next refresh has to rebuild.
 OUTDATED_LISTENERS = Table("outdated_listeners", "listener_id BIGINT")
 
+# What a refresh needs instead of the history. ``subject`` is a digest of an artist, album or song.
+SNAPSHOT_TAILS = Table(
+    "snapshot_tails",
+    """
+    listener_id BIGINT, play_id BIGINT, played_at_local TIMESTAMP_NTZ, song_name STRING, artists ARRAY<STRING>,
+    album STRING, recency INT, snapshot_size INT
+    """,
+    key=schemas.LISTENER,
+)
+SUBJECT_TOTALS = Table(
+    "subject_totals", "listener_id BIGINT, subject BINARY, plays BIGINT", key=("listener_id", "subject")
+)
+LISTENER_FIGURES = Table(
+    "listener_figures",
+    """
+    listener_id BIGINT, plays BIGINT, unique_artists BIGINT, unique_albums BIGINT, unique_songs BIGINT,
+    top_artists ARRAY<STRUCT<name: STRING, plays: BIGINT>>, days ARRAY<DATE>, hours ARRAY<BIGINT>
+    """,
+    key=schemas.LISTENER,
+)
+
+# Every landed file that a run has seen, with the ``fault`` for which it was set aside, if any.
+LANDED_FILES = Table("landed_files", "path STRING, bytes BIGINT, fault STRING")
+# The settings under which a stream stored the plays of a page.
+PAGE_SETTINGS = Table(
+    "page_settings", "batch_id BIGINT, listener_id BIGINT, zone_name STRING, snapshot_size INT, page_size INT"
+)
+
 REJECTED_ITEMS = Table(
     "rejected_items",
     "batch_id BIGINT, item_pos INT, listener_id BIGINT, reason STRING, played_at STRING",
@@ -31,7 +60,6 @@ REJECTED_ITEMS = Table(
 REJECTED_EXPORTS = Table("rejected_exports", f"{schemas.TRACK_EXPORTS}, outcome STRING", key=("listener_id", "row_id"))
 DISPLACED_PLAYS = Table("displaced_plays", HISTORY.schema)
 
-EXPORT = Table("export", schemas.TRACK_EXPORTS)
 RESTORED_PLAYS = Table(
     "restored_plays",
     """
@@ -53,3 +81,10 @@ DAILY_SKETCHES = Table(
     """,
     key=("played_at_date",),
 )
+
+# The tables to which every run adds a folder: those that only grow, and those that are updated by key.
+LOG_TABLES = (LEDGER, SNAPSHOT_BACKUPS, REPORT_BACKUPS, LANDED_FILES, PAGE_SETTINGS)
+KEYED_TABLES = (
+    *(COUNTERS, SNAPSHOTS, REPORTS, SNAPSHOT_TAILS, SUBJECT_TOTALS, LISTENER_FIGURES),
+    *(REJECTED_ITEMS, REJECTED_EXPORTS, ARTIST_TOTALS, DAILY_SKETCHES),
+)

@@ -24,12 +24,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtrail.operators.joins import matching
 from playtrail.session import empty_table, setting
 from playtrail.sources import files
 
 DATE_FOLDER = "/played_at_date="
-# A keyed table is merged into one folder when reading it would take more than this many.
-MAX_UPSERT_FOLDERS = 32
 
 _WRITE_FOLDER = re.compile(r"\w+/write=c(?P<commit>\d+)-\w+")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -37,7 +36,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. In one with a ``key``, a later row supersedes those with the same key."""
+    """A table of a store. In one with a ``key``, a commit's rows supersede all earlier ones with their key."""
 
     name: str
     schema: str
@@ -59,16 +58,27 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows; none before its first write."""
+    def read(self, table: Table, only: DataFrame | None = None, after: int = 0) -> DataFrame:
+        """The table's current rows; none before its first write.
+
+        ``only`` is a stored table of some of the key columns. The rows that it does not name are
+        dropped as they are scanned, so an update shuffles no more than the keys that it touches.
+        With ``after``, the same goes for the keys that have not changed since that commit.
+        """
+        return self._current(table, only, after).select(*table.columns)
+
+    def _current(self, table: Table, only: DataFrame | None = None, after: int = 0) -> DataFrame:
         folders = self.folders.get(table.name, [])
-        if not table.key:
-            return self._scan(table, table.schema, folders)
-        rows = self._scan(table, f"{table.schema}, _commit BIGINT, _removed BOOLEAN", folders)
-        if len(folders) > 1:
+        schema = f"{table.schema}, _commit BIGINT, _removed BOOLEAN" if table.key else table.schema
+        rows = self._scan(table, schema, folders)
+        if after:
+            rows = rows.where(F.col("_commit") > after)
+        if only is not None and folders:
+            rows = matching(rows, only)
+        if table.key and len(folders) > 1:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_commit"), "_removed")
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where("_removed IS NOT TRUE").select(*table.columns)
+            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        return rows.where("_removed IS NOT TRUE") if table.key else rows
 
     def paths(self, table: Table) -> list[str]:
         """Where the table's Parquet files lie."""
@@ -128,8 +138,6 @@ class Commit(Version):
         Only the changes are written, at most once per table and commit. The ``backup`` table
         shares the written folder, and so keeps every version of a row at no extra cost.
         """
-        if len(self.folders.get(table.name, [])) >= MAX_UPSERT_FOLDERS:
-            self.replace(table, self.read(table))
         changes = rows.select(*table.columns, F.lit(False).alias("_removed"))
         if removed is not None:
             tombstones = removed.select(*table.key, F.lit(True).alias("_removed"))
@@ -164,6 +172,11 @@ class Commit(Version):
             folders[merged:] = self._write(table, recent)
             self.marks[mark] = len(folders)
 
+    def merge_updates(self, table: Table) -> None:
+        """Merge the folders of a keyed table into one, in order of key so that lookups skip most of it."""
+        if len(self.folders.get(table.name, [])) > 1:
+            self.folders[table.name] = self._write(table, self._current(table).orderBy(*table.key))
+
     def _add(self, table: Table, folders: Sequence[str]) -> None:
         self.folders.setdefault(table.name, []).extend(folders)
 

@@ -1,5 +1,6 @@
 """Streams over poll pages. Each takes a streaming DataFrame in the layout of ``poll_pages``."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -10,13 +11,19 @@ from playtrail.defaults import POLL_DELAY_SECONDS, POLL_INTERVAL_SECONDS
 from playtrail.functions.numbers import or_zero
 from playtrail.functions.times import pause_exceeds, seconds_between
 from playtrail.operators.counters import with_total
+from playtrail.operators.groups import stack
 from playtrail.operators.history import stored_keys
+from playtrail.operators.joins import lookup
 from playtrail.operators.pages import normalize_plays, parse_pages
+from playtrail.operators.settings import with_settings
+from playtrail.plans.folders import take_new_pages, write_documents
 from playtrail.plans.publish import refresh_changed
 from playtrail.plans.steps import check_settings
 from playtrail.plans.sync import ingest
 from playtrail.schemas import LISTENER, NAMES, PLAY_KEY
-from playtrail.session import materialize
+from playtrail.session import concurrently, materialize
+from playtrail.sources.landing import watch_folder
+from playtrail.sources.layout import PAGE_SETTINGS
 from playtrail.sources.store import Commit, Store, Table
 from playtrail.streaming.runner import start_stream
 from playtrail.streaming.spans import extend_spans, span_table
@@ -35,31 +42,66 @@ POLL_OUTAGES = Table(
     "listener_id BIGINT, last_ok_at TIMESTAMP_LTZ, next_ok_at TIMESTAMP_LTZ, silent_seconds BIGINT",
     key=("listener_id", "last_ok_at"),
 )
+LAST_SUCCESSES = Table("last_successes", "listener_id BIGINT, last_ok_at TIMESTAMP_LTZ")
+KEYED_TABLES = (LIVE_TOTALS, HEALTHY_POLLING, POLL_OUTAGES)
 _LATEST_POLL = "latest_poll_micros"
 
 
 def stream_ingest(
     pages: DataFrame,
     store: Store,
-    listeners: DataFrame,
+    listeners: DataFrame | Callable[[], DataFrame],
     as_of: date | None = None,
     every: str | None = None,
-    batches_per_refresh: int = 1,
 ) -> StreamingQuery:
     """Sync each batch of pages into the store. The history is the only state, so no play is too late.
 
-    Republishing costs far more than ingesting, so it can be limited to every few batches.
+    If ``listeners`` is a function, it is asked for the settings afresh in each batch. A batch publishes
+    in the commit that stores its plays, so a stream that stops has published everything.
     """
 
     def sync_batch(commit: Commit, batch: DataFrame) -> None:
-        ingest(commit, batch, listeners)
-        if commit.number % batches_per_refresh == 0:
-            refresh_changed(commit, listeners, as_of)
+        _sync_batch(commit, batch, listeners() if callable(listeners) else listeners, as_of)
 
-    check_settings(listeners)
     return start_stream(pages, store, "ingest", sync_batch, every)
 
 
+def stream_folders(
+    store: Store,
+    landing: str,
+    output: str | None,
+    listeners: Callable[[], DataFrame],
+    as_of: date | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Like ``stream_ingest``, from page files to the document files in ``output``.
+
+    Spark's file source has no row for an empty file, so it only tells that something has landed. The
+    files are then taken in as by a sync, and those that a sync has already taken are not read again.
+    """
+
+    def sync_batch(commit: Commit, _: DataFrame) -> None:
+        _sync_batch(commit, take_new_pages(commit, landing), listeners(), as_of)
+
+    def write_files() -> None:
+        if output:
+            write_documents(store, output)
+
+    return start_stream(watch_folder(store.spark, landing), store, "landing", sync_batch, every, then=write_files)
+
+
+def _sync_batch(commit: Commit, pages: DataFrame, listeners: DataFrame, as_of: date | None) -> None:
+    # All steps of a batch must see the same settings, even if their table is replaced meanwhile.
+    listeners = materialize(listeners)
+    check_settings(listeners)
+    _, added = ingest(commit, pages, listeners)
+    polls = added.select("batch_id", "listener_id").distinct()
+    in_force = with_settings(polls, listeners, "zone_name", "snapshot_size", "page_size")
+    concurrently(
+        commit.spark, lambda: commit.append(PAGE_SETTINGS, in_force), lambda: refresh_changed(commit, listeners, as_of)
+    )
+
+
 def distinct_plays(pages: DataFrame, listeners: DataFrame, horizon: str | None = None) -> DataFrame:
     """The stream of valid plays, with each key once in the batch that first brings it.
 
@@ -92,8 +134,9 @@ def stream_total_plays(
 
     def count(commit: Commit, batch: DataFrame) -> None:
         keys = materialize(batch)
-        gains = keys.join(stored_keys(history, keys), list(PLAY_KEY), "left_anti").groupBy("listener_id").count()
-        so_far = gains.join(commit.read(LIVE_TOTALS), "listener_id", "left").select(
+        unstored = keys.join(stored_keys(history, keys), list(PLAY_KEY), "left_anti")
+        gains = materialize(unstored.groupBy("listener_id").count())
+        so_far = gains.join(commit.read(LIVE_TOTALS, gains.select("listener_id")), "listener_id", "left").select(
             "listener_id", (or_zero("new_plays") + F.col("count")).alias("new_plays")
         )
         commit.upsert(LIVE_TOTALS, with_total(so_far, counters))
@@ -119,21 +162,26 @@ def stream_poll_outages(
         if latest is None:
             return
         commit.marks[_LATEST_POLL] = max(latest, commit.marks.get(_LATEST_POLL, latest))
-        extend_spans(commit, HEALTHY_POLLING, polls.where("succeeded"), "fetched_at", patience)
-        outages = _silences(commit.read(HEALTHY_POLLING), commit.marks[_LATEST_POLL], patience)
+        touched = extend_spans(commit, HEALTHY_POLLING, polls.where("succeeded"), "fetched_at", patience)
+        # Only the batch's listeners have their pauses worked out again. The others' last one just grows.
+        silent = lookup(commit.read(LAST_SUCCESSES), touched, "listener_id", "left_anti")
+        pauses = materialize(stack(_pauses(commit.read(HEALTHY_POLLING, touched)), silent))
+        commit.replace(LAST_SUCCESSES, pauses.where(F.col("next_ok_at").isNull()))
         may_change = F.col("next_ok_at").isNull() | (F.unix_micros("next_ok_at") >= earliest)
-        commit.upsert(POLL_OUTAGES, outages.where(may_change), removed=commit.read(POLL_OUTAGES).where(may_change))
+        outages = _silences(pauses.where(may_change), commit.marks[_LATEST_POLL], patience)
+        commit.upsert(POLL_OUTAGES, outages, removed=commit.read(POLL_OUTAGES, touched).where(may_change))
 
     results = parse_pages(pages).selectExpr("listener_id", "fetched_at", "page.items IS NOT NULL AS succeeded")
     return start_stream(results, store, "outages", alert, every)
 
 
-def _silences(healthy: DataFrame, now_micros: int, patience: int) -> DataFrame:
-    """The time after each span of regular polls, up to the next span or else up to now."""
+def _pauses(healthy: DataFrame) -> DataFrame:
+    """The time from each span of regular polls to the next, which is null after a listener's last."""
     next_start = F.lead("started_at").over(Window.partitionBy("listener_id").orderBy("started_at"))
+    return healthy.select("listener_id", F.col("ended_at").alias("last_ok_at"), next_start.alias("next_ok_at"))
+
+
+def _silences(pauses: DataFrame, now_micros: int, patience: int) -> DataFrame:
+    """The pauses that outlast ``patience``. One without an end counts up to now."""
     start, end = F.col("last_ok_at"), F.coalesce("next_ok_at", F.timestamp_micros(F.lit(now_micros)))
-    return (
-        healthy.select("listener_id", F.col("ended_at").alias("last_ok_at"), next_start.alias("next_ok_at"))
-        .where(pause_exceeds(start, end, patience))
-        .withColumn("silent_seconds", seconds_between(start, end))
-    )
+    return pauses.where(pause_exceeds(start, end, patience)).withColumn("silent_seconds", seconds_between(start, end))

@@ -41,6 +41,7 @@ LIVE_STREAKS = Table(
     key=LISTENER,
 )
 LIVE_SESSIONS = span_table("live_sessions")
+KEYED_TABLES = (LIVE_DAILY_STATS, LIVE_TOP_ARTISTS, LIVE_ARTIST_WINDOWS, LIVE_STREAKS, LIVE_SESSIONS)
 
 
 def stream_daily_stats(plays: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -70,7 +71,7 @@ def stream_daily_stats(plays: DataFrame, store: Store, every: str | None = None)
                 count_unique("song"),
             )
         )
-        both = commit.read(LIVE_DAILY_STATS).join(gains, day, "left_semi").unionByName(gains)
+        both = commit.read(LIVE_DAILY_STATS, gains.select(day)).unionByName(gains)
         sums = (F.sum(name).alias(name) for name in ("listeners", "unique_artists", "unique_songs"))
         commit.upsert(LIVE_DAILY_STATS, both.groupBy(day).agg(F.max("play_count").alias("play_count"), *sums))
 
@@ -132,7 +133,7 @@ def _stream_chart(plays: DataFrame, store: Store, table: Table, by: str, n: int,
 
     def publish(commit: Commit, batch: DataFrame) -> None:
         risers = materialize(rank_artists(batch, [by], n))
-        holders = commit.read(table).join(risers, by, "left_semi")
+        holders = commit.read(table, risers.where("chart_rank = 1").select(by))
         contenders = holders.unionByName(risers).groupBy(by, "artist").agg(F.max("plays").alias("plays"))
         commit.upsert(table, rank_artists(contenders, [by], n))
 

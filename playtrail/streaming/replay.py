@@ -1,6 +1,7 @@
 """Feeding a stored table through a streaming job, as when a new stream catches up on the past."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -30,3 +31,25 @@ def replay(table: DataFrame, order: str, start: Callable[[DataFrame], StreamingQ
         with setting(spark, SHUFFLE_SETTING, state_parts):
             query = start(spark.readStream.schema(table.schema).parquet(landing, recursiveFileLookup=True))
         query.awaitTermination()
+
+
+@contextmanager
+def running(table: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> Iterator[Callable[[DataFrame], None]]:
+    """Keep one query running for a block, with a function that lands rows of ``table`` and waits for it."""
+    spark = table.sparkSession
+    landing = scratch_path(spark, "landing")
+    files.make_folder(spark, landing)
+    query = start(spark.readStream.schema(table.schema).parquet(landing, recursiveFileLookup=True))
+
+    def deliver(rows: DataFrame) -> None:
+        staging = scratch_path(spark, "delivery")
+        rows.write.parquet(staging)
+        files.move(spark, staging, f"{landing}/{staging.rpartition('/')[2]}")
+        # The first wait may end on a look at the folder that began before the rows had landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+    try:
+        yield deliver
+    finally:
+        query.stop()

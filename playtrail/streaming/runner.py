@@ -15,8 +15,9 @@ def start_stream(
     apply_batch: Callable[[Commit, DataFrame], object],
     every: str | None = None,
     output_mode: str = "append",
+    then: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
-    """Run ``apply_batch`` on each micro-batch, in a commit of its own.
+    """Run ``apply_batch`` on each micro-batch, in a commit of its own, and ``then`` after that commit.
 
     With ``every``, such as ``"30 minutes"``, the stream keeps running; without, it stops when it
     has caught up. Progress and state are kept in the store under ``name``, and a stream that is
@@ -33,6 +34,7 @@ def start_stream(
             else:
                 # The stream's own state still has to advance, which it does as the rows are read.
                 batch.write.format("noop").mode("append").save()
+        then()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(commit_batch)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.times import pause_exceeds
+from playtrail.operators.joins import lookup
 from playtrail.operators.sessions import session_spans
+from playtrail.session import materialize
 from playtrail.sources.store import Commit, Table
 
 
@@ -18,14 +20,18 @@ def span_table(name: str) -> Table:
     return Table(name, schema, key=("listener_id", "started_at"))
 
 
-def extend_spans(commit: Commit, table: Table, events: DataFrame, instant: str, gap: int) -> None:
-    """Merge events into the stored spans, removing the spans that a merge replaces."""
+def extend_spans(commit: Commit, table: Table, events: DataFrame, instant: str, gap: int) -> DataFrame:
+    """Merge events into the stored spans, writing only the spans that change. Returns the events' listeners."""
     extents = events.groupBy("listener_id").agg(F.min(instant).alias("first"), F.max(instant).alias("last"))
-    in_reach = (
-        commit.read(table)
-        .join(extents, "listener_id")
+    extents = materialize(extents)
+    touched = extents.select("listener_id")
+    known = materialize(
+        lookup(commit.read(table, touched), extents, "listener_id")
         .where(~pause_exceeds(F.col("ended_at"), F.col("first"), gap))
         .where(~pause_exceeds(F.col("last"), F.col("started_at"), gap))
         .select(*table.columns)
     )
-    commit.upsert(table, session_spans(events, instant, gap, known=in_reach), removed=in_reach)
+    merged = materialize(session_spans(events, instant, gap, known))
+    changed, absorbed = merged.join(known, table.columns, "left_anti"), known.join(merged, list(table.key), "left_anti")
+    commit.upsert(table, changed, removed=absorbed)
+    return touched

@@ -93,6 +93,17 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def land(folder: Path, text: str) -> None:
+    """Save a document in a folder of its own."""
+    folder.mkdir(parents=True)
+    (folder / "document.json").write_text(text, encoding="utf-8")
+
+
+def land_page(folder: Path, listener_id: int, batch_id: int, *items) -> None:
+    """Save a page where a poller would."""
+    land(folder / f"listener_id={listener_id}/batch_id={batch_id}", json.dumps({"items": items}, indent=2))
+
+
 def _arrow_table(schema: str, rows) -> pa.Table:
     layout = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(layout.names, row, strict=True)) for row in rows], layout)

@@ -1,12 +1,13 @@
 """The command line, from landed JSON files to printed results."""
 
 import json
-from pathlib import Path
 
 import pytest
 
 from playtrail.cli import main
-from tests.builders import entry, item, snapshot
+from playtrail.sources.layout import REJECTED_ITEMS
+from tests.builders import entry, item, land, land_page, snapshot
+from tests.comparison import rows
 
 
 @pytest.fixture
@@ -20,15 +21,6 @@ def run(tmp_path, capsys):
     return run_command
 
 
-def land(folder: Path, text: str) -> None:
-    folder.mkdir(parents=True)
-    (folder / "document.json").write_text(text, encoding="utf-8")
-
-
-def land_page(folder: Path, listener_id: int, batch_id: int, *items) -> None:
-    land(folder / f"listener_id={listener_id}/batch_id={batch_id}", json.dumps({"items": items}, indent=2))
-
-
 def test_sync_from_files_then_report(run, tmp_path):
     pages, snapshots = tmp_path / "pages", tmp_path / "snapshots"
     land_page(pages, 1, 1, item("2024-01-02T10:00:00Z", "Duet", ["Zoë", "Ann"]), item("never"))
@@ -47,8 +39,7 @@ def test_sync_from_files_then_report(run, tmp_path):
     assert run("streak", "--listener", 1, "--as-of", "2024-01-03") == [{"current_streak": 2, "longest_streak": 2}]
 
     assert run("publish", "--files", tmp_path / "out") == [{"reports": 2}]
-    [document] = (tmp_path / "out/snapshots/listener_id=1").glob("*.txt")
-    assert json.loads(document.read_text(encoding="utf-8")) == {
+    assert json.loads((tmp_path / "out/listener_id=1/snapshot.json").read_text(encoding="utf-8")) == {
         "total_plays": 1,
         "tracks": [entry("01/01/2024 - 09:00:00"), entry("02/01/2024 - 10:00:00", "Duet", ["Zoë", "Ann"])],
     }
@@ -57,13 +48,17 @@ def test_sync_from_files_then_report(run, tmp_path):
     assert run("restore") == [{"restored_plays": 0}]
 
 
-def test_the_stream_resumes_with_the_files_that_landed_meanwhile(run, tmp_path):
+def test_the_stream_resumes_with_the_files_that_landed_meanwhile(run, store, tmp_path):
     (tmp_path / "pages").mkdir()
     assert run("stream", "--pages", tmp_path / "pages") == [{"history_plays": 0}]
     land_page(tmp_path / "pages", 1, 1, item("2024-01-02T10:00:00Z"))
     assert run("stream", "--pages", tmp_path / "pages") == [{"history_plays": 1}]
     land_page(tmp_path / "pages", 1, 2, item("2024-01-02T11:00:00Z"), item("2024-01-02T10:00:00Z"))
     assert run("stream", "--pages", tmp_path / "pages") == [{"history_plays": 2}]
+    land(tmp_path / "pages/listener_id=1/batch_id=3", "")
+    assert run("stream", "--pages", tmp_path / "pages", "--files", tmp_path / "out") == [{"history_plays": 2}]
+    assert rows(store.read(REJECTED_ITEMS)) == [(3, -1, 1, "unreadable_page", None)]
+    assert "**2** songs" in (tmp_path / "out/listener_id=1/report.md").read_text(encoding="utf-8")
 
 
 def test_adopt_export_import_and_rezone(run, tmp_path, awkward_dir):
@@ -86,5 +81,8 @@ def test_failures_are_logged_and_give_status_one(tmp_path, caplog):
     assert main(["top-artists", store, "-n", "-1"]) == 1
     assert main(["sync", store, "--pages", str(tmp_path / "nowhere")]) == 1
     land(tmp_path / "pages/stray", "{}")
-    assert main(["sync", store, "--pages", str(tmp_path / "pages")]) == 1
-    assert all(text in caplog.text for text in ("bad_time", "negative", "nowhere", "stray"))
+    assert main(["sync", store, "--pages", str(tmp_path / "pages"), "--strict"]) == 1
+    for default in (["--zone", "Mars/Olympus"], ["--snapshot-size", "0"], ["--page-size", "51"]):
+        assert main(["stream", store, "--pages", str(tmp_path / "pages"), *default]) == 1
+    complaints = ("bad_time", "negative", "nowhere", "stray", "Mars/Olympus", "snapshot size", "page size")
+    assert all(text in caplog.text for text in complaints)

@@ -12,7 +12,7 @@ from playtrail import queries
 from playtrail.queries.common import equivalent_sql
 from tests.comparison import assert_matches_sql
 
-SQL_UNDER_OTHER_NAME = {"stream_ingest": "new_plays", "stream_poll_outages": "poll_outages"}
+SQL_UNDER_OTHER_NAME = {"stream_ingest": "unstored_plays", "stream_poll_outages": "poll_outages"}
 
 
 def queries_with_sql():

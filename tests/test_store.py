@@ -4,7 +4,6 @@ import shutil
 
 import pytest
 
-from playtrail.sources import store as store_module
 from playtrail.sources.store import Store, Table
 from tests.builders import frame
 from tests.comparison import rows
@@ -65,12 +64,24 @@ def test_upserts_update_insert_and_remove(store):
     assert rows(store.read(KEYED)) == [(1, "a"), (2, "B"), (4, "D")]
 
 
-def test_many_upserts_are_merged_while_backups_keep_every_version(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 2)
+def test_all_rows_of_a_key_are_superseded_together_and_reads_can_be_narrowed(store):
+    with store.commit() as commit:
+        commit.upsert(KEYED, lines((1, "a"), (1, "b"), (1, "c"), (2, "d"), (3, "e")))
+    with store.commit() as commit:
+        commit.upsert(KEYED, lines((1, "A"), (1, "B")))
+    assert rows(commit.read(KEYED, only=frame("id INT", [(1,), (3,)]))) == [(1, "A"), (1, "B"), (3, "e")]
+    with store.commit() as commit:
+        commit.merge_updates(KEYED)
+    assert rows(commit.read(KEYED, after=1)) == [(1, "A"), (1, "B")]
+
+
+def test_many_upserts_are_merged_while_backups_keep_every_version(store):
     for number in range(4):
         with store.commit() as commit:
             commit.upsert(KEYED, lines((number % 3, f"v{number}")), backup=VERSIONS)
-    assert len(store.latest().paths(KEYED)) == 2
+    with store.commit() as commit:
+        commit.merge_updates(KEYED)
+    assert len(store.latest().paths(KEYED)) == 1
     assert rows(store.read(KEYED)) == [(0, "v3"), (1, "v1"), (2, "v2")]
     assert rows(store.read(VERSIONS)) == [(0, "v0"), (0, "v3"), (1, "v1"), (2, "v2")]
 

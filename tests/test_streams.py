@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from playtrail import schemas
 from playtrail.operators.pages import normalize_plays
+from playtrail.operators.snapshots import snapshot_entries
 from playtrail.queries import streams
 from playtrail.queries.common import AS_OF, equivalent_sql
 from playtrail.sources import files, layout
 from playtrail.sources.tables import Tables
 from playtrail.streaming import pages, plays
-from playtrail.streaming.replay import replay
-from tests.builders import frame, item, listeners_frame, page, play, utc
+from playtrail.streaming.replay import replay, running
+from tests.builders import frame, item, listeners_frame, page, pages_frame, play, utc
 from tests.comparison import assert_matches_sql, rows, sql_rows
 
 
@@ -107,13 +108,16 @@ def test_a_batch_that_is_replayed_after_a_crash_is_written_once(
         assert store.read(layout.REPORT_BACKUPS).count() == 2
 
 
-def test_a_stream_that_refreshes_less_often_covers_the_batches_between(spark, store, tmp_path):
-    start = partial(pages.stream_ingest, store=store, listeners=listeners_frame(), batches_per_refresh=2)
-    feed = Feed(spark, tmp_path, schemas.POLL_PAGES, start)
-    feed.deliver(page(1, 1, [item("2024-01-01T10:00:00Z")]))
-    assert store.read(layout.REPORTS).isEmpty()
-    feed.deliver(page(2, 2, [item("2024-01-01T10:00:00Z")]))
-    assert rows(store.read(layout.REPORTS).select("listener_id")) == [(1,), (2,)]
+def test_a_running_stream_uses_a_changed_zone_in_its_next_batch_and_has_published_when_it_stops(store):
+    settings = [listeners_frame((1, "UTC", None, None))]
+    start = partial(pages.stream_ingest, store=store, listeners=lambda: settings[-1], every="0 seconds")
+    with running(pages_frame(), start) as deliver:
+        deliver(pages_frame(page(1, 1, [item("2024-01-01T10:00:00Z")])))
+        settings.append(listeners_frame((1, "Asia/Tokyo", 7, None)))
+        deliver(pages_frame(page(2, 1, [item("2024-01-01T11:00:00Z")])))
+    assert rows(store.read(layout.PAGE_SETTINGS)) == [(1, 1, "UTC", 200, 50), (2, 1, "Asia/Tokyo", 7, 50)]
+    published = snapshot_entries(store.read(layout.SNAPSHOTS)).select("played_at")
+    assert rows(published) == [("01/01/2024 - 10:00:00",), ("01/01/2024 - 20:00:00",)]
 
 
 def test_bounded_deduplication_forgets_old_keys(spark, store, tmp_path):

@@ -6,17 +6,18 @@ from datetime import date
 import pytest
 
 from playtrail import schemas
+from playtrail.operators import rolling
 from playtrail.operators.pages import normalize_plays
 from playtrail.operators.rolling import roll_entries
 from playtrail.operators.snapshots import clean_snapshot, usable_entries
 from playtrail.plans import sync
 from playtrail.plans.steps import RejectedInput
-from playtrail.queries import documents
+from playtrail.queries import documents, ingest
 from playtrail.queries.common import equivalent_sql, store_over
 from playtrail.sources import layout
 from playtrail.sources.store import Commit
 from playtrail.sources.tables import Tables
-from tests.builders import entry, frame, item, listeners_frame, page, pages_frame, snapshot, utc, wall
+from tests.builders import entry, frame, item, listeners_frame, page, pages_frame, play, snapshot, utc, wall, write_tables
 from tests.comparison import rows, sql_rows
 
 AS_OF = date(2024, 7, 1)
@@ -127,6 +128,7 @@ def test_a_page_counts_once_its_listeners_zone_is_corrected(store):
     assert rows(store.read(layout.COUNTERS)) == [(1, 0)]
     sync.sync_plays(store, pages, listeners_frame((1, "Europe/London", None, None)), publish=False)
     assert rows(store.read(layout.COUNTERS)) == [(1, 2)]
+    assert rows(store.read(layout.REJECTED_ITEMS)) == []
 
 
 def test_publishing_that_was_put_off_is_made_up_by_the_next_run(store):
@@ -201,6 +203,39 @@ def test_rolling_in_legs_gives_the_same_lists_and_counts(spark, awkward_dir):
     assert [row[:-1] for row in in_legs] == rolled_by_a_plain_loop(awkward_dir)
 
 
+@pytest.mark.parametrize("size, passes", [(4, 2), (200, 1)])
+def test_repeated_pages_roll_in_a_fixed_number_of_passes(monkeypatch, size, passes):
+    calls, roll_legs = [], rolling._roll_legs
+    monkeypatch.setattr(rolling, "_roll_legs", lambda *arguments: calls.append(1) or roll_legs(*arguments))
+    listeners = listeners_frame((1, None, size, None))
+    polled = normalize_plays(pages_frame(poll(0, "abcde"), *(poll(n, "de") for n in range(1, 16))), listeners)
+    rolled = roll_entries(usable_entries(frame(schemas.SNAPSHOT_FILES, [])), polled, listeners, leg_pages=2)
+    assert rows(rolled.select("song_name", "batch_id", "appended")) == [(song, 0, 5) for song in "abcde"[-size:]]
+    assert len(calls) == passes
+
+
+def test_a_preview_shows_what_a_sync_then_stores(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        plays=[play(7, 1, "2024-07-01 10:00", "a", zone="Europe/London")],
+        snapshot_files=[(1, snapshot([entry("01/07/2024 - 11:01:00", "backed up")]))],
+        poll_pages=[poll(5, "dcba")],
+    )
+    previewed = ingest.union_history(spark, folder)
+    assert rows(previewed.select("play_id", "song_name", "batch_id", "item_pos", "played_at_hour", "is_new")) == [
+        (7, "a", None, None, 11, False),
+        (8, "backed up", None, 0, 11, True),
+        (9, "d", 5, 0, 11, True),
+        (10, "c", 5, 1, 11, True),
+    ]
+    assert rows(ingest.new_plays(spark, folder).select("song_name")) == [("c",), ("d",)]
+
+    tables = Tables(spark, folder)
+    store = store_over(tables)
+    sync.sync_plays(store, tables.poll_pages, tables.listeners, tables.snapshot_files, publish=False)
+    assert rows(store.read(layout.HISTORY).drop("created_at")) == rows(previewed.drop("created_at", "is_new"))
+
+
 def test_local_times_do_not_depend_on_the_sessions_zone(spark, awkward_dir):
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")

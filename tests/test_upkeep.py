@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,11 +10,13 @@ from playtrail import schemas
 from playtrail.operators.groups import stack
 from playtrail.operators.sketches import unique_rollup
 from playtrail.plans import maintenance, publish, rollups, sync, transfer
-from playtrail.queries.common import new_store, store_over
+from playtrail.queries.common import store_over
+from playtrail.session import setting
 from playtrail.sources import files, layout
 from playtrail.sources.tables import Tables
 from tests.builders import frame, item, listeners_frame, page, pages_frame, play, plays_frame, utc, wall
 from tests.comparison import rows
+from tests.metering import metered
 
 CONTENT = (*schemas.PLAY_KEY, *schemas.NAMES, *schemas.CALENDAR)
 
@@ -33,20 +36,29 @@ def files_per_day(store) -> dict[int, int]:
     return dict(rows(census.groupBy(F.day("played_at_date")).sum("files")))
 
 
-def test_an_export_imports_back_to_the_same_plays_in_the_same_order(spark, tables, store):
-    exported = transfer.export_tracks(tables.plays, new_store(spark))
+def test_an_export_imports_back_to_the_same_plays_in_the_same_order(tables, store, tmp_path):
+    exported = transfer.export_tracks(tables.plays, str(tmp_path / "first"))
     transfer.import_tracks(store, exported, tables.listeners)
     assert rows(store.read(layout.HISTORY).select(*CONTENT)) == rows(tables.plays.select(*CONTENT))
-    again = transfer.export_tracks(store.read(layout.HISTORY), new_store(spark))
+    again = transfer.export_tracks(store.read(layout.HISTORY), str(tmp_path / "second"))
     assert rows(again.drop("created_at")) == rows(exported.drop("created_at"))
 
 
-def test_an_export_replaces_the_earlier_one(tables, store):
-    transfer.export_tracks(tables.plays, store)
-    transfer.export_tracks(plays_frame([play(5, 1, "2024-02-07 06:03:48.9", lag=None)]), store)
-    assert rows(store.read(layout.EXPORT)) == [
-        (1, 1, "Intro", '["Ann"]', "Hits", "07/02/2024 - 06:03:48", "2024-02-07", 6, "Wednesday", None)
-    ]
+def test_a_plain_reader_sees_only_the_latest_export(spark, tables, tmp_path):
+    folder = tmp_path / "export"
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", 100):
+        transfer.export_tracks(tables.plays, str(folder))
+    assert len(list(folder.glob("*.parquet"))) > 1
+    transfer.export_tracks(plays_frame([play(5, 1, "2024-02-07 06:03:48.9", lag=None)]), str(folder))
+    latest = [(1, 1, "Intro", '["Ann"]', "Hits", "07/02/2024 - 06:03:48", "2024-02-07", 6, "Wednesday", None)]
+    assert [tuple(row.values()) for row in pq.read_table(folder).to_pylist()] == latest
+    assert rows(spark.read.parquet(str(folder))) == latest
+
+
+def test_an_export_refuses_a_folder_with_other_files(tables, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        transfer.export_tracks(tables.plays, str(tmp_path))
 
 
 def test_an_import_keeps_stored_plays_quarantines_bad_rows_and_inserts_once(tables):
@@ -98,6 +110,15 @@ def test_rezoning_leaves_the_folders_of_other_dates_alone(store):
     assert rows(local) == [(1, wall("2024-01-02 08:00")), (2, wall("2024-01-02 12:00"))]
 
 
+def test_a_date_filter_still_skips_folders_after_rezoning(spark, store):
+    append(store, [play(10 * day + n, n, f"2024-01-0{day} 20:00") for day in range(1, 6) for n in (1, 2)], by_date=True)
+    maintenance.rezone_history(store, listeners_frame((1, "Asia/Tokyo", None, None)))
+    assert [path[-10:] for path in store.latest().paths(layout.HISTORY)] == [f"2024-01-0{day}" for day in range(1, 7)]
+    with metered(spark) as work:
+        assert rows(store.read(layout.HISTORY).where("played_at_date = '2024-01-03'").select("play_id")) == [(21,), (32,)]
+    assert work.rows_read == 2
+
+
 def test_compaction_merges_scattered_dates_and_survives_a_stop(store, monkeypatch):
     append(store, [play(1, 1, "2024-01-01 10:00"), play(2, 1, "2024-01-02 10:00")], by_date=True)
     append(store, [play(3, 1, "2024-01-02 11:00"), play(4, 1, "2024-01-03 11:00")], by_date=True)
