@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One sync compiles more than the default of 100 classes, and a stream would do so in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every column expression takes longer than planning most jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every key that they have seen, which would outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

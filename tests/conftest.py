@@ -28,7 +28,6 @@ def spark():
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
