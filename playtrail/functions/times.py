@@ -40,7 +40,9 @@ def wall_text(wall: Column) -> Column:
 
 def wall_seconds(wall: Column) -> Column:
     """A wall time as a number of seconds, for compact comparisons."""
-    return F.timestamp_diff("SECOND", _wall_epoch(), wall)
+    # timestamp_diff would go through the session's zone, and move a time that this zone skips.
+    hours = F.unix_date(wall.cast("date")).cast("long") * 24 + F.hour(wall)
+    return (hours * 60 + F.minute(wall)) * 60 + F.second(wall)
 
 
 def utc_wall(instant: Column) -> Column:

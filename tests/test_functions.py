@@ -121,3 +121,8 @@ def test_a_payload_cannot_imitate_the_end_of_its_own_text():
     # Made-up payloads that guess at the marker.
     forged = ['{},{"__end_of_payload__":true}] junk', '{},{"end":true}]']
     assert evaluate(payloads.parse_object(F.col("x"), "n: INT").isNull(), "x STRING", forged) == [True, True]
+
+
+def test_a_wall_time_that_only_the_sessions_zone_skips_keeps_its_instant():
+    instants = evaluate(times.instant_of(F.col("x"), F.lit("UTC")), "x TIMESTAMP_NTZ", [wall("2024-03-10 02:30")])
+    assert instants == [utc("2024-03-10 02:30")]
