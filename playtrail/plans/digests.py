@@ -81,12 +81,18 @@ def _update_tails(commit: Commit, plays: DataFrame, changed: DataFrame | None, l
 
 
 def _update_figures(commit: Commit, plays: DataFrame, changed: DataFrame | None) -> None:
+    totals = _raised_totals(commit, plays)
+    figures = _merged_figures(commit.read(LISTENER_FIGURES, changed), plays, totals)
+    concurrently(
+        commit.spark, lambda: commit.upsert(SUBJECT_TOTALS, totals), lambda: commit.upsert(LISTENER_FIGURES, figures)
+    )
+
+
+def _merged_figures(former: DataFrame, plays: DataFrame, totals: DataFrame) -> DataFrame:
     """Totals only grow, so a listener's top artists are among the former ones and those just played."""
-    totals = _update_subject_totals(commit, plays)
-    former = commit.read(LISTENER_FIGURES, changed)
     holders = former.select("listener_id", F.inline("top_artists").alias("artist", "plays"))
     contenders = stack(totals.where("chart = 'artist'"), holders).groupBy("listener_id", "artist")
-    chart = rank_artists(contenders.agg(F.max("plays").alias("plays")), LISTENER, SUMMARY_CHART_SIZE)
+    leaders = rank_artists(contenders.agg(F.max("plays").alias("plays")), LISTENER, SUMMARY_CHART_SIZE)
 
     def per_hour(element: str) -> str:
         return f"array({', '.join(element.format(hour=hour) for hour in range(24))}) AS hours"
@@ -99,18 +105,17 @@ def _update_figures(commit: Commit, plays: DataFrame, changed: DataFrame | None)
     discoveries = totals.where("is_new").groupBy("listener_id").agg(
         *(F.count(in_chart(chart)).alias(name) for chart, name in _UNIQUE_COUNTS.items())
     )
-    places = chart.selectExpr("listener_id", "struct(chart_rank, struct(artist AS name, plays) AS entry) AS place")
-    figures = stack(former.drop("top_artists"), calendar, discoveries, places).groupBy("listener_id").agg(
+    places = leaders.selectExpr("listener_id", "struct(chart_rank, struct(artist AS name, plays) AS entry) AS place")
+    return stack(former.drop("top_artists"), calendar, discoveries, places).groupBy("listener_id").agg(
         *(F.sum(name).alias(name) for name in ("plays", *_UNIQUE_COUNTS.values())),
         F.sort_array(F.collect_list("place"))["entry"].alias("top_artists"),
         F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
         F.expr(per_hour("sum(hours[{hour}])")),
     )
-    commit.upsert(LISTENER_FIGURES, figures)
 
 
-def _update_subject_totals(commit: Commit, plays: DataFrame) -> DataFrame:
-    """Raise and return the totals of the subjects of ``plays``, with whether each ``is_new`` to its listener."""
+def _raised_totals(commit: Commit, plays: DataFrame) -> DataFrame:
+    """The new totals of the subjects of ``plays``, with whether each ``is_new`` to its listener."""
     key = list(SUBJECT_TOTALS.key)
     gains = materialize(
         subject_plays(plays, LISTENER).select(
@@ -123,7 +128,4 @@ def _update_subject_totals(commit: Commit, plays: DataFrame) -> DataFrame:
     )
     totals = gains.join(commit.read(SUBJECT_TOTALS, gains.select(*key)), key, "left")
     totals = totals.withColumns({"is_new": F.col("plays").isNull(), "plays": or_zero("plays") + F.col("gain")})
-    if commit.paths(SUBJECT_TOTALS):
-        totals = materialize(totals)
-    commit.upsert(SUBJECT_TOTALS, totals)
-    return totals
+    return materialize(totals) if commit.paths(SUBJECT_TOTALS) else totals
