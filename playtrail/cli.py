@@ -46,6 +46,7 @@ OPTIONS = {
     "-n": dict(type=int, default=defaults.CHART_SIZE, help="the length of the chart"),
 }
 SETTINGS = ("--listeners", "--zone", "--snapshot-size", "--page-size")
+INGEST = ("--pages", "--files", *SETTINGS, "--as-of")
 
 
 @dataclass
@@ -178,8 +179,8 @@ def _top_songs(run: Run) -> DataFrame:
 
 COMMANDS: dict[str, tuple[Callable[[Run], DataFrame], Sequence[str]]] = {
     "adopt": (_adopt, ["--plays", "--counters"]),
-    "sync": (_sync, ["--pages", "--files", "--snapshots", *SETTINGS, "--as-of", "--strict", "--no-publish", "--reread"]),
-    "stream": (_stream, ["--pages", "--files", *SETTINGS, "--as-of", "--every"]),
+    "sync": (_sync, [*INGEST, "--snapshots", "--strict", "--no-publish", "--reread"]),
+    "stream": (_stream, [*INGEST, "--every"]),
     "migrate": (_migrate, ["--snapshots", *SETTINGS]),
     "publish": (_publish, [*SETTINGS, "--as-of", "--files"]),
     "import": (_import, ["--exports", *SETTINGS]),

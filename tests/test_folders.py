@@ -32,7 +32,8 @@ def test_runs_take_each_file_once_and_replace_only_changed_documents(store, tmp_
     (pages / "README.txt").write_text("Pages land here.")
     assert run() == [(1, 1, 1), (2, 1, 0), (3, 0, 0)]
     assert "README.txt" in caplog.text
-    assert rows(store.read(layout.REJECTED_ITEMS).select("batch_id", "reason")) == [(1, "bad_time"), (3, "unreadable_page")]
+    quarantined = store.read(layout.REJECTED_ITEMS).select("batch_id", "reason")
+    assert rows(quarantined) == [(1, "bad_time"), (3, "unreadable_page")]
     assert rows(store.read(layout.LEDGER).where("listener_id = 3")) == [(3, 3, 0, 0)]
 
     untouched = {path: path.stat().st_mtime_ns for path in (out / "listener_id=2").iterdir()}

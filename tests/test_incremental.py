@@ -39,8 +39,9 @@ def one_play(batch_id: int):
 
 def test_a_sync_of_one_play_reads_no_more_from_a_longer_history(spark, tmp_path):
     def rows_read(count: int) -> int:
-        first = plays_frame([play(0, 1, "2024-01-01")]).withColumn("play_id", F.explode(F.expr(f"sequence(1L, {count})")))
-        history = first.withColumn("played_at_local", F.expr("timestampadd(MINUTE, play_id, played_at_local)"))
+        ids = F.explode(F.expr(f"sequence(1L, {count})"))
+        history = plays_frame([play(0, 1, "2024-01-01")]).withColumn("play_id", ids)
+        history = history.withColumn("played_at_local", F.expr("timestampadd(MINUTE, play_id, played_at_local)"))
         store = store_with(spark, tmp_path / str(count), calendar_columns(history))
         sync.sync_plays(store, one_play(1), listeners_frame(), as_of=AS_OF)
         with metered(spark) as work:

@@ -17,7 +17,19 @@ from playtrail.queries.common import equivalent_sql, store_over
 from playtrail.sources import layout
 from playtrail.sources.store import Commit
 from playtrail.sources.tables import Tables
-from tests.builders import entry, frame, item, listeners_frame, page, pages_frame, play, snapshot, utc, wall, write_tables
+from tests.builders import (
+    entry,
+    frame,
+    item,
+    listeners_frame,
+    page,
+    pages_frame,
+    play,
+    snapshot,
+    utc,
+    wall,
+    write_tables,
+)
 from tests.comparison import rows, sql_rows
 
 AS_OF = date(2024, 7, 1)

@@ -115,8 +115,8 @@ def test_a_date_filter_still_skips_folders_after_rezoning(spark, store):
     maintenance.rezone_history(store, listeners_frame((1, "Asia/Tokyo", None, None)))
     assert [path[-10:] for path in store.latest().paths(layout.HISTORY)] == [f"2024-01-0{day}" for day in range(1, 7)]
     with metered(spark) as work:
-        assert rows(store.read(layout.HISTORY).where("played_at_date = '2024-01-03'").select("play_id")) == [(21,), (32,)]
-    assert work.rows_read == 2
+        found = rows(store.read(layout.HISTORY).where("played_at_date = '2024-01-03'").select("play_id"))
+    assert (found, work.rows_read) == ([(21,), (32,)], 2)
 
 
 def test_compaction_merges_scattered_dates_and_survives_a_stop(store, monkeypatch):

@@ -65,7 +65,8 @@ def test_repeats_ignore_albums_and_pauses(spark, folder):
 
 
 def test_only_a_full_page_that_does_not_reach_back_shows_a_gap(spark, folder):
-    assert rows(health.poll_gaps(spark, folder)) == [(2, 1, utc("2024-01-02 10:00"), utc("2024-01-02 11:00:01.9"), 3601)]
+    expected = [(2, 1, utc("2024-01-02 10:00"), utc("2024-01-02 11:00:01.9"), 3601)]
+    assert rows(health.poll_gaps(spark, folder)) == expected
 
 
 def test_a_burst_counts_less_than_half_an_hour_back(spark, folder):
