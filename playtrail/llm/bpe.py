@@ -7,7 +7,6 @@ cut where the split pattern always ends a match, which bounds the work per call
 import base64
 import os
 import re
-from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 

@@ -81,7 +81,8 @@ def write_archives(
         raise FileExistsError(folder)
     location = files.qualified(spark, folder)
     time = F.lit(UNKNOWN_TIME) if captured_at is None else F.coalesce(captured_at, F.lit(UNKNOWN_TIME))
-    capture = F.struct(F.col("page_id").cast("long").alias("page_id"), "url", time.alias("captured_at"))
+    url = F.col("url").cast("string").alias("url")
+    capture = F.struct(F.col("page_id").cast("long").alias("page_id"), url, time.alias("captured_at"))
     rows = pages.select(capture.alias("capture"), text_bytes("html").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
 

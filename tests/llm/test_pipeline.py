@@ -17,7 +17,8 @@ def lines(sample_dir) -> list[str]:
     """Long lines of English samples that have little in common."""
     sample = pq.read_table(f"{sample_dir}/documents.parquet", filters=[("lang", "=", "en")])
     every = (line for text in sample["text"].to_pylist() for line in text.split("\n"))
-    return list({line[:9]: line for line in every if line.count(" ") > 90 and line[1:].split()[1].islower()}.values())[::9]
+    by_opening = {line[:9]: line for line in every if line.count(" ") > 90 and line[1:].split()[1].islower()}
+    return list(by_opening.values())[::9]
 
 
 def write_tables(spark, folder, rows: list[tuple], items: list[tuple]) -> str:
