@@ -15,7 +15,7 @@ from playtrail.operators.joins import skew_join
 from playtrail.operators.pages import WHOLE_PAGE, check_items, normalize_plays, valid_plays
 from playtrail.operators.rolling import roll_entries
 from playtrail.operators.snapshots import render_snapshots, snapshot_states, usable_entries
-from playtrail.plans.digests import history_sizes
+from playtrail.plans.digests import history_sizes, update_digests
 from playtrail.plans.publish import mark_outdated, refresh_changed, save_snapshots
 from playtrail.plans.steps import add_plays, advance_counters, as_stored, check_settings, quarantine
 from playtrail.schemas import ARRIVAL, LISTENER, NAMES, PLAY_KEY
@@ -56,7 +56,7 @@ def sync_within(
 ) -> DataFrame:
     """``sync_plays`` as a part of a given commit."""
     check_settings(listeners, strict)
-    checked, added = ingest(commit, pages, listeners, snapshots, strict)
+    checked, added = ingest(commit, pages, listeners, snapshots, strict, digest=publish)
     if publish:
         refresh_changed(commit, listeners, as_of)
 
@@ -81,8 +81,12 @@ def ingest(
     listeners: DataFrame,
     snapshots: DataFrame | None = None,
     strict: bool = False,
+    digest: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """All of a sync but publishing, inside a given commit. Returns the checked items and added plays."""
+    """All of a sync but publishing, inside a given commit. Returns the checked items and added plays.
+
+    With ``digest``, what a following refresh needs is brought up to date while the counters advance.
+    """
     checked, migrated = concurrently(
         commit.spark,
         lambda: _check_pages(commit, pages, listeners, strict),
@@ -90,7 +94,12 @@ def ingest(
     )
     added = add_plays(commit, _incoming(checked, *migrated))
     polled = added.where(F.col("batch_id").isNotNull())
-    concurrently(commit.spark, lambda: advance_counters(commit, checked, polled), lambda: mark_outdated(commit, polled))
+    concurrently(
+        commit.spark,
+        lambda: advance_counters(commit, checked, polled),
+        lambda: mark_outdated(commit, polled),
+        lambda: update_digests(commit, listeners) if digest else None,
+    )
     return checked, added
 
 

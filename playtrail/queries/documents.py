@@ -67,7 +67,7 @@ def refresh_changed(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     with store.commit() as commit:
         publish.publish(commit, tables.listeners, as_of)
     with store.commit() as commit:
-        sync.ingest(commit, tables.poll_pages, tables.listeners)
+        sync.ingest(commit, tables.poll_pages, tables.listeners, digest=True)
         publish.refresh_changed(commit, tables.listeners, as_of)
 
     is_rebuilt = F.col("backup_id") == commit.number

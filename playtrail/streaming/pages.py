@@ -94,7 +94,7 @@ def _sync_batch(commit: Commit, pages: DataFrame, listeners: DataFrame, as_of: d
     # All steps of a batch must see the same settings, even if their table is replaced meanwhile.
     listeners = materialize(listeners)
     check_settings(listeners)
-    _, added = ingest(commit, pages, listeners)
+    _, added = ingest(commit, pages, listeners, digest=True)
     polls = added.select("batch_id", "listener_id").distinct()
     in_force = with_settings(polls, listeners, "zone_name", "snapshot_size", "page_size")
     concurrently(
