@@ -18,16 +18,17 @@ class Work:
 @contextmanager
 def metered(spark: SparkSession) -> Iterator[Work]:
     """The work of the stages that run in a block, filled in when it ends."""
-    context = spark.sparkContext._jsc.sc()
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
 
-    def probe() -> int:
-        """Run a job of one stage, and return that stage's number."""
-        spark.range(1, numPartitions=1).collect()
+    def stages_since(first: int) -> Iterator:
         context.listenerBus().waitUntilEmpty()
-        return context.statusStore().jobsList(None).head().stageIds().head()
+        any_status, no_quantiles = gateway.jvm.java.util.ArrayList(), gateway.new_array(gateway.jvm.double, 0)
+        latest_first = context.statusStore().stageList(any_status, False, False, no_quantiles, any_status).iterator()
+        while latest_first.hasNext() and (stage := latest_first.next()).stageId() >= first:
+            yield stage
 
-    work, first = Work(), probe() + 1
+    work, first = Work(), next((stage.stageId() + 1 for stage in stages_since(0)), 0)
     yield work
-    for stage in map(context.statusStore().lastStageAttempt, range(first, probe())):
+    for stage in stages_since(first):
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()

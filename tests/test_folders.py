@@ -49,6 +49,14 @@ def test_runs_take_each_file_once_and_replace_only_changed_documents(store, tmp_
     assert len(list(out.glob("*/*"))) == 4 and untouched == {path: path.stat().st_mtime_ns for path in untouched}
 
 
+def test_rereading_brings_in_what_a_misspelt_zone_kept_out(store, tmp_path):
+    land_page(tmp_path / "pages", 1, 1, item("2024-01-02T10:00:00Z"))
+    for zone, reread, plays in [("Europe/Lundon", False, 0), ("Europe/London", True, 1)]:
+        listeners = listeners_frame((1, zone, None, None))
+        folders.sync_folders(store, str(tmp_path / "pages"), None, listeners, publish=False, reread=reread)
+        assert (store.read(layout.HISTORY).count(), store.read(layout.LANDED_FILES).count()) == (plays, 1)
+
+
 def test_a_long_snapshot_is_stored_in_parts_and_written_as_one_document(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(snapshots, "PART_ENTRIES", 3)
     # In this session only two rows per listener are cut early, so the others take the range sort.

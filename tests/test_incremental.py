@@ -84,7 +84,7 @@ def test_artist_totals_shuffle_only_the_touched_keys(spark, tmp_path):
         sync.append_plays(store, one_play(batch_id), listeners_frame())
         with metered(spark) as work:
             totals = rollups.update_artist_totals(store)
-    assert work.rows_shuffled < 10
+    assert 0 < work.rows_shuffled < 10
     assert rows(totals.groupBy("plays").count()) == [(1, LISTENERS - 1), (4, 1)]
 
 
@@ -94,7 +94,7 @@ def test_sessions_shuffle_only_the_touched_listener(spark, store):
         deliver(plays_frame(play(day, 1, f"2024-02-{day} 10:00") for day in range(10, 15)))
         with metered(spark) as work:
             deliver(plays_frame([play(1, 1, "2024-01-01 10:10"), play(2, 1, "2024-03-01 10:00")]))
-    assert work.rows_shuffled < LISTENERS / 10
+    assert 0 < work.rows_shuffled < LISTENERS / 10
     assert rows(store.latest().read(plays.LIVE_SESSIONS, after=2).select("events")) == [(1,), (2,)]
 
 
@@ -104,6 +104,6 @@ def test_outages_shuffle_only_the_touched_listener(spark, store):
             deliver(pages_frame(*(page(n, n, [], f"2024-10-26 {hour}:00") for n in range(LISTENERS))))
         with metered(spark) as work:
             deliver(pages_frame(page(1, 1, [], "2024-10-26 12:00")))
-    assert work.rows_shuffled < LISTENERS / 10
+    assert 0 < work.rows_shuffled < LISTENERS / 10
     alerts = store.read(pages.POLL_OUTAGES).groupBy(F.isnull("next_ok_at"), "silent_seconds").count()
     assert rows(alerts) == [(False, 3600, LISTENERS + 1), (True, 3600, LISTENERS - 1)]
