@@ -1,8 +1,8 @@
 """What the operators on documents share.
 
 A table of documents has an integer ``doc_id`` and a ``text``. Operators return one row for each of
-its rows, repeated ones included. They keep its other columns, except those that they replace by a
-result of the same name.
+its rows, repeated ones included. Those that add columns keep the others, but for any that has the name
+of a result.
 """
 
 import pickle
