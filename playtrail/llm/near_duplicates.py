@@ -70,12 +70,14 @@ def _cluster(docs: DataFrame, similarity: Similarity) -> DataFrame:
     firsts = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     classed = skew_join(linkable, firsts, "fingerprint")
     members = stored(_shared_buckets(classed.where("doc_id = first")), "band-buckets")
+    # Both comparisons need these texts, and fetching them is the only shuffle of the whole corpus.
+    candidates = stored(skew_join(texts, members.select("doc_id").distinct(), "doc_id").distinct(), "candidate-texts")
 
-    first_links = _compare(_against_the_first(members), texts, similarity)
+    first_links = _compare(_against_the_first(members), candidates, similarity)
     components = connected_components(classed.select("doc_id", "first").union(first_links))
     strays = stored(_across_components(members, components), "open-buckets")
     if not strays.isEmpty():
-        components = connected_components(components.union(_compare(strays, texts, similarity)))
+        components = connected_components(components.union(_compare(strays, candidates, similarity)))
 
     labelled = _with_component(sketches, components)
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
