@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.llm.corpus import DOCUMENT_KEY, arrow_schema, attach, document_key, stored, text_rows
+from playtrail.llm.corpus import DOCUMENT_KEY, annotate, arrow_schema, attach, document_key, stored, text_bytes, text_rows
 from playtrail.llm.hashing import GOLDEN_GAMMA, mix
 from playtrail.operators.joins import skew_join
 from playtrail.operators.ranking import number_rows
@@ -110,7 +110,27 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
 
     earlier = suspects.select(F.col("line_id").alias("earlier_id"), F.col("line").alias("earlier_line"))
     compared = skew_join(pairs.join(suspects, "line_id"), earlier, "earlier_id")
-    return compared.where(F.levenshtein("line", "earlier_line", max_edits) >= 0).select(*_PLACE)
+
+    def confirm(*sides: list[bytes]) -> list:
+        return [[_within(_points(one), _points(other), max_edits) for one, other in zip(*sides)]]
+
+    confirmed = annotate(compared, confirm, "is_near boolean", text_bytes("line"), text_bytes("earlier_line"))
+    return confirmed.where("is_near").select(*_PLACE)
+
+
+def _within(one: np.ndarray, other: np.ndarray, edits: int) -> bool:
+    """Whether the edit distance is at most ``edits``. Unlike Spark's function, this is linear in the length."""
+    shorter, longer = sorted((len(one), len(other)))
+    differences = np.flatnonzero(one[:shorter] != other[:shorter])
+    if not len(differences) or longer - shorter > edits:
+        return longer - shorter <= edits
+    at = differences[0]
+    skips = ((1, 1), (1, 0), (0, 1)) if edits else ()
+    return any(_within(one[at + own :], other[at + theirs :], edits - 1) for own, theirs in skips)
+
+
+def _points(line: bytes) -> np.ndarray:
+    return np.frombuffer(line.decode(errors="replace").encode("utf-32-le"), "<u4")
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -121,7 +141,7 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for line_id, line in chain.from_iterable(text_rows(batches, "line")):
-            for variants, deleted in _neighbourhood(line.decode(errors="replace"), max_edits):
+            for variants, deleted in _neighbourhood(_points(line), max_edits):
                 held.append(np.stack([np.full(len(variants), line_id), variants, deleted]))
                 count += len(variants)
                 if count >= _VARIANTS_AT_ONCE:
@@ -133,13 +153,12 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     return lines.select("line_id", F.col("line").cast("binary")).mapInArrow(emit, schema)
 
 
-def _neighbourhood(line: str, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The variants of a line in chunks.
+def _neighbourhood(points: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The variants of a line's code points, in chunks.
 
     A variant's hash adds up a hash of each character with its position. Running sums for every
     possible shift then give it in constant time, without building the variant.
     """
-    points = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
     positions = np.arange(len(points), dtype=np.uint64) - np.arange(max_edits + 1, dtype=np.uint64)[:, None]
     sums = np.zeros((max_edits + 1, len(points) + 1), np.uint64)
     np.cumsum(mix(points + (positions + np.uint64(1)) * GOLDEN_GAMMA), axis=1, out=sums[:, 1:])

@@ -2,6 +2,8 @@
 
 import random
 
+import duckdb
+import pyarrow as pa
 import pytest
 
 from playtrail.llm import lines, queries
@@ -10,25 +12,28 @@ from tests.llm.samples import documents, odd_rows, ordered, prose, values
 COLUMNS = ("doc_id", "n_lines", "removed_lines", "kept_text")
 
 
-def within(one: str, other: str, edits: int) -> bool:
-    same = next((at for at, pair in enumerate(zip(one, other)) if pair[0] != pair[1]), None)
-    if same is None or abs(len(one) - len(other)) > edits:
-        return abs(len(one) - len(other)) <= edits
-    skips = ((1, 1), (1, 0), (0, 1))
-    return edits > 0 and any(within(one[same + a :], other[same + b :], edits - 1) for a, b in skips)
-
-
 def brute_force(rows: list[tuple], edits: int, min_near: int) -> list[tuple]:
-    earlier, results = [], []
-    for doc_id, text in sorted(rows):
-        own, removed = text.split("\n"), []
-        for number, line in enumerate(own):
-            if line.strip(" \t\v\f\r"):
-                if any(within(line, old, edits * (min(len(line), len(old)) >= min_near)) for old in earlier):
-                    removed.append(number)
-                earlier.append(line)
-        kept = "\n".join(line for number, line in enumerate(own) if number not in removed)
-        results.append((doc_id, len(own), removed, kept))
+    texts = [(doc_id, text.split("\n")) for doc_id, text in sorted(rows)]
+    placed = [(doc_id, n, line) for doc_id, own in texts for n, line in enumerate(own) if line.strip(" \t\v\f\r")]
+    # DuckDB counts edits of bytes, so every character is given one of its own.
+    codes = {ord(character): code for code, character in enumerate({*"".join(row[2] for row in placed)}, 1)}
+    assert len(codes) < 128
+    with duckdb.connect() as connection:
+        coded = {"place": range(len(placed)), "line": [row[2].translate(codes) for row in placed]}
+        connection.register("lines", pa.table(coded))
+        repeats = connection.sql(
+            f"""
+            SELECT DISTINCT later.place FROM lines AS later JOIN lines AS earlier ON earlier.place < later.place
+            WHERE if(least(len(later.line), len(earlier.line)) >= {min_near}
+                    AND abs(len(later.line) - len(earlier.line)) <= {edits},
+                levenshtein(later.line, earlier.line) <= {edits}, later.line = earlier.line)
+            """
+        ).fetchall()
+    gone = {placed[place][:2] for (place,) in repeats}
+    results = []
+    for doc_id, own in texts:
+        removed = [n for n in range(len(own)) if (doc_id, n) in gone]
+        results.append((doc_id, len(own), removed, "\n".join(line for n, line in enumerate(own) if n not in removed)))
     return ordered(results)
 
 
