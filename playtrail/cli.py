@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from playtrail import defaults, schemas
 from playtrail.operators import charts, streaks, summary
 from playtrail.operators.settings import Defaults, with_defaults
-from playtrail.plans import folders, maintenance, publish, sync, transfer
+from playtrail.plans import erasure, folders, maintenance, publish, sync, transfer
 from playtrail.plans.steps import check_settings
 from playtrail.session import empty_table, session_builder
 from playtrail.sources import landing
-from playtrail.sources.layout import COUNTERS, HISTORY, KEYED_TABLES, REPORTS, SNAPSHOT_BACKUPS
+from playtrail.sources.layout import COUNTERS, HISTORY, KEYED_TABLES, REPORTS, SNAPSHOT_BACKUPS, TABLES
 from playtrail.sources.store import Store, Table
+from playtrail.sources.tables import Tables
 from playtrail.streaming import pages, plays
 
 log = logging.getLogger("playtrail")
@@ -32,6 +33,8 @@ OPTIONS = {
     "--counters": dict(help="Parquet table of lifetime counters"),
     "--exports": dict(required=True, help="Parquet table of exported rows"),
     "--backups": dict(help="Parquet table of snapshot versions; by default those that the store has kept"),
+    "--tables": dict(help="folder of input tables, as <name>.parquet, that the store is to keep from now on"),
+    "--before": dict(required=True, type=datetime.fromisoformat, help="a date or time, in UTC unless it has an offset"),
     "--to": dict(required=True, help="folder to write to"),
     "--files": dict(help="folder in which to keep listener_id=<id>/snapshot.json and report.md up to date"),
     "--zone": dict(default=defaults.ZONE, help="the time zone of listeners who have set none"),
@@ -147,9 +150,22 @@ def _compact(run: Run) -> DataFrame:
     return maintenance.compact_history(run.store).agg(F.count_if("rewritten").alias("rewritten_dates"))
 
 
+def _erase(run: Run) -> DataFrame:
+    """Erase the listeners whose last play and last poll lie before a time."""
+    args = run.args
+    polls = landing.list_files(run.spark, args.pages, *landing.PAGE_IDS).where("fault IS NULL")
+    if args.tables:
+        erasure.adopt_inputs(run.store, Tables(run.spark, args.tables))
+    cutoff = args.before.replace(tzinfo=args.before.tzinfo or timezone.utc)
+    tables = [*TABLES, *pages.TABLES, *plays.KEYED_TABLES]
+    account = erasure.erase_listeners(run.store, cutoff, polls.withColumnRenamed("written_at", "fetched_at"), tables)
+    return account.agg(F.count_if("erased").alias("erased"), F.sum("rows_removed").alias("rows_removed")).fillna(0)
+
+
 def _superseded(run: Run) -> DataFrame:
-    """List the folders that the store no longer uses, for a retention policy to delete."""
-    return run.spark.createDataFrame([(path,) for path in run.store.superseded_paths()], "path STRING")
+    """List the folders and document files that the store no longer uses, for a retention policy to delete."""
+    unused = run.spark.createDataFrame([(path,) for path in run.store.superseded_paths()], "path STRING")
+    return unused.union(folders.withdrawn_documents(run.store, run.args.files)) if run.args.files else unused
 
 
 def _stats(run: Run) -> DataFrame:
@@ -188,7 +204,8 @@ COMMANDS: dict[str, tuple[Callable[[Run], DataFrame], Sequence[str]]] = {
     "restore": (_restore, ["--backups", *SETTINGS]),
     "rezone": (_rezone, SETTINGS),
     "compact": (_compact, []),
-    "superseded": (_superseded, []),
+    "erase": (_erase, ["--before", "--pages", "--tables"]),
+    "superseded": (_superseded, ["--files"]),
     "stats": (_stats, ["--listener", "--as-of"]),
     "streak": (_streak, ["--listener", "--as-of"]),
     "top-artists": (_top_artists, ["--listener", "-n"]),

@@ -76,3 +76,14 @@ def write_documents(store: Store, output: str) -> None:
         named = snapshots.withColumn("name", F.lit(SNAPSHOT_FILE)), reports.withColumn("name", F.lit(REPORT_FILE))
         landing.write_document_files(stack(*named), output)
         commit.marks[mark] = commit.number
+
+
+def withdrawn_documents(store: Store, output: str) -> DataFrame:
+    """The ``path`` of each snapshot and report in ``output`` that the store no longer has, as after an erasure."""
+    version = store.latest()
+    listed = materialize(landing.list_files(store.spark, output, "listener_id").where("fault IS NULL"))
+    withdrawn = (
+        listed.where(F.col("path").endswith(f"/{name}")).join(version.read(table), "listener_id", "left_anti")
+        for name, table in ((SNAPSHOT_FILE, SNAPSHOTS), (REPORT_FILE, REPORTS))
+    )
+    return stack(*withdrawn).select("path")

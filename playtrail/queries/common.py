@@ -1,6 +1,6 @@
 """What the ready-made queries share."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 from importlib import resources
 from string import Template
 
@@ -12,9 +12,10 @@ from playtrail.sources.store import Store
 from playtrail.sources.tables import Tables
 
 # Queries default to fixed dates, so that they give the same rows whenever they run: the day that
-# counts as today, and the last day from which models learn.
+# counts as today, the last day from which models learn, and when a listener must have been active to stay.
 AS_OF = date(2024, 10, 25)
 CUTOFF = date(2024, 9, 27)
+GONE_BEFORE = datetime(2023, 10, 26, tzinfo=timezone.utc)
 
 
 def new_store(spark: SparkSession) -> Store:

@@ -75,16 +75,21 @@ def copy(spark: SparkSession, path: str, new_path: str) -> str:
     return new_path
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 @contextmanager
 def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder that readers of ``parent`` do not see, for the length of a block."""
     draft = f"{parent}/_draft-{uuid.uuid4().hex}"
-    system, location = _locate(spark, draft)
-    system.mkdirs(location)
+    make_folder(spark, draft)
     try:
         yield draft
     finally:
-        system.delete(location, True)
+        discard(spark, draft)
 
 
 def _locate(spark: SparkSession, path: str):

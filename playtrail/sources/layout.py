@@ -82,9 +82,24 @@ DAILY_SKETCHES = Table(
     key=("played_at_date",),
 )
 
+# The inputs that a store may keep as well, by their names in a folder of input tables.
+POLL_PAGES = Table("poll_pages", schemas.POLL_PAGES)
+TRACK_EXPORTS = Table("track_exports", schemas.TRACK_EXPORTS)
+INPUT_TABLES = {
+    "listeners": Table("listeners", schemas.LISTENERS),
+    "poll_pages": POLL_PAGES,
+    "snapshot_files": Table("snapshot_files", schemas.SNAPSHOT_FILES),
+    "snapshot_backups": Table("received_backups", schemas.SNAPSHOT_BACKUPS),
+    "track_exports": TRACK_EXPORTS,
+}
+
 # The tables to which every run adds a folder: those that only grow, and those that are updated by key.
 LOG_TABLES = (LEDGER, SNAPSHOT_BACKUPS, REPORT_BACKUPS, LANDED_FILES, PAGE_SETTINGS)
 KEYED_TABLES = (
     *(COUNTERS, SNAPSHOTS, REPORTS, SNAPSHOT_TAILS, SUBJECT_TOTALS, LISTENER_FIGURES),
     *(REJECTED_ITEMS, REJECTED_EXPORTS, ARTIST_TOTALS, DAILY_SKETCHES),
 )
+TABLES = (
+    *(HISTORY, OUTDATED_LISTENERS, DISPLACED_PLAYS, RESTORED_PLAYS),
+    *(*LOG_TABLES, *KEYED_TABLES, *INPUT_TABLES.values()),
+)

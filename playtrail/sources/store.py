@@ -5,7 +5,7 @@ stops halfway. So every write goes to a new folder, and the job ends by saving o
 that lists the folders now in force. Readers follow the latest list: they never see the folders of
 a failed job, and running that job again is safe.
 
-Nothing is overwritten or deleted. A store takes one writer at a time.
+Nothing is overwritten, and nothing that an earlier run wrote is deleted. A store takes one writer at a time.
 """
 
 import json
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtrail.operators.joins import matching
+from playtrail.operators.joins import lookup, matching
 from playtrail.session import empty_table, setting
 from playtrail.sources import files
 
@@ -47,6 +47,11 @@ class Table:
         """The declared column names, in order."""
         return StructType.fromDDL(self.schema).names
 
+    @property
+    def stored_schema(self) -> str:
+        """The layout of the files, in which a keyed row also has its commit and whether it removes its key."""
+        return f"{self.schema}, _commit BIGINT, _removed BOOLEAN" if self.key else self.schema
+
 
 @dataclass
 class Version:
@@ -69,8 +74,7 @@ class Version:
 
     def _current(self, table: Table, only: DataFrame | None = None, after: int = 0) -> DataFrame:
         folders = self.folders.get(table.name, [])
-        schema = f"{table.schema}, _commit BIGINT, _removed BOOLEAN" if table.key else table.schema
-        rows = self._scan(table, schema, folders)
+        rows = self._scan(table, table.stored_schema, folders)
         if after:
             rows = rows.where(F.col("_commit") > after)
         if only is not None and folders:
@@ -111,6 +115,7 @@ class Commit(Version):
     """The next version while a job builds it. The job reads its own writes; nobody else does yet."""
 
     started_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
+    written: set[str] = field(default_factory=set)
 
     def adopt(self, table: Table, path: str) -> None:
         """Take existing Parquet data into a table where it lies, without copying or changing it."""
@@ -165,7 +170,7 @@ class Commit(Version):
 
     def merge_recent(self, table: Table) -> None:
         """Merge what was appended to an ever-growing table since the last merge into one folder."""
-        mark = f"{table.name}/merged_folders"
+        mark = _merged_mark(table)
         folders, merged = self.folders.get(table.name, []), self.marks.get(mark, 0)
         if len(folders) > merged + 1:
             recent = self._scan(table, table.schema, folders[merged:])
@@ -177,12 +182,19 @@ class Commit(Version):
         if len(self.folders.get(table.name, [])) > 1:
             self.folders[table.name] = self._write(table, self._current(table).orderBy(*table.key))
 
+    def purge(self, table: Table, keys: DataFrame) -> None:
+        """Rewrite a table without the rows that the stored table ``keys`` names, if any of its folders holds one."""
+        if not matching(self._scan(table, table.stored_schema, self.folders.get(table.name, [])), keys).isEmpty():
+            self.folders[table.name] = self._write(table, lookup(self._current(table), keys, keys.columns, "left_anti"))
+            self.marks.pop(_merged_mark(table), None)
+
     def _add(self, table: Table, folders: Sequence[str]) -> None:
         self.folders.setdefault(table.name, []).extend(folders)
 
     def _write(self, table: Table, rows: DataFrame, by_date: bool = False) -> list[str]:
         folder = f"{table.name}/write=c{self.number}-{uuid.uuid4().hex}"
         rows.write.parquet(self._absolute(folder), partitionBy="played_at_date" if by_date else None)
+        self.written.add(self._absolute(folder))
         if not by_date:
             return [folder]
         return [f"{folder}/{name}" for name in files.list_names(self.spark, self._absolute(folder))]
@@ -194,6 +206,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, root)
+        self._written: set[str] = set()
 
     def latest(self) -> Version:
         """The last committed version. It stays the same while later jobs commit."""
@@ -221,6 +234,7 @@ class Store:
         if (draft.folders, draft.marks) != (base.folders, base.marks):
             saved = json.dumps({"folders": draft.folders, "marks": draft.marks})
             files.create_text(self.spark, self._commit_file(draft.number), saved)
+        self._written |= draft.written
 
     def superseded_paths(self) -> list[str]:
         """The folders of finished or failed jobs that the latest version does not use.
@@ -237,6 +251,13 @@ class Store:
         folders = [folder for write in settled for folder in (self._list(write) if write in partly_used else [write])]
         return [f"{self.root}/{folder}" for folder in folders if folder not in used]
 
+    def discard_superseded(self) -> list[str]:
+        """Remove the superseded folders that this very object wrote, and return all others."""
+        superseded = self.superseded_paths()
+        for path in self._written.intersection(superseded):
+            files.discard(self.spark, path)
+        return [path for path in superseded if path not in self._written]
+
     def _list(self, folder: str) -> list[str]:
         return [posixpath.join(folder, name) for name in files.list_names(self.spark, f"{self.root}/{folder}")]
 
@@ -247,6 +268,10 @@ class Store:
         return not files.exists(self.spark, self._commit_file(number))
 
 
+def _merged_mark(table: Table) -> str:
+    return f"{table.name}/merged_folders"
+
+
 def _is_adopted(folder: str) -> bool:
     """Adopted data is listed by its full address, and the store's own folders relative to its root."""
     return ":" in folder

@@ -44,6 +44,7 @@ POLL_OUTAGES = Table(
 )
 LAST_SUCCESSES = Table("last_successes", "listener_id BIGINT, last_ok_at TIMESTAMP_LTZ")
 KEYED_TABLES = (LIVE_TOTALS, HEALTHY_POLLING, POLL_OUTAGES)
+TABLES = (DISTINCT_PLAYS, LAST_SUCCESSES, *KEYED_TABLES)
 _LATEST_POLL = "latest_poll_micros"
 
 

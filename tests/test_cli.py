@@ -1,12 +1,13 @@
 """The command line, from landed JSON files to printed results."""
 
 import json
+import os
 
 import pytest
 
 from playtrail.cli import main
 from playtrail.sources.layout import REJECTED_ITEMS
-from tests.builders import entry, item, land, land_page, snapshot
+from tests.builders import entry, item, land, land_page, snapshot, utc
 from tests.comparison import rows
 
 
@@ -86,3 +87,16 @@ def test_failures_are_logged_and_give_status_one(tmp_path, caplog):
         assert main(["stream", store, "--pages", str(tmp_path / "pages"), *default]) == 1
     complaints = ("bad_time", "negative", "nowhere", "stray", "Mars/Olympus", "snapshot size", "page size")
     assert all(text in caplog.text for text in complaints)
+
+
+def test_erase_spares_recently_polled_listeners_and_lists_withdrawn_files(run, tmp_path):
+    pages, out = tmp_path / "pages", tmp_path / "out"
+    for listener in (1, 2):
+        land_page(pages, listener, listener, item("2020-01-02T10:00:00Z"))
+    os.utime(pages / "listener_id=1/batch_id=1/document.json", (utc("2020-01-03").timestamp(),) * 2)
+    run("sync", "--pages", pages, "--files", out)
+
+    assert run("erase", "--before", "2021-01-01", "--pages", pages) == [{"erased": 1, "rows_removed": 2}]
+    withdrawn = [row["path"].partition("/out/")[2] for row in run("superseded", "--files", out)]
+    assert sorted(filter(None, withdrawn)) == ["listener_id=1/report.md", "listener_id=1/snapshot.json"]
+    assert run("sync", "--pages", pages)[0]["history_plays"] == 1
