@@ -10,6 +10,7 @@ are still too large continue on the next, so a few deep buckets do not double al
 """
 
 import math
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -32,22 +33,23 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
     ``shard_id`` is, in binary, a 1 followed by the shard's ``shard_depth`` hash bits. ``shard_bytes``
     and ``shard_docs`` are the shard's totals. A null text has no bytes, and a row without an id is
-    placed by its text. Rows with one id stay together: if they exceed ``max_bytes`` by themselves, as
-    one very long text may, they get a shard of their own, which is the only kind that can be too large.
+    placed by its text. Rows with one id stay together if they fit into a shard, and are scattered if they
+    do not. A single text over ``max_bytes`` gets a shard of its own, the only kind that can be too large.
     """
     if max_bytes < 1:
         raise ValueError(f"max_bytes must be positive, got {max_bytes}")
+    key = f"hash_{uuid.uuid4().hex}"
     sized = docs.drop(*_SHARD_COLUMNS).withColumn("n_bytes", F.octet_length(text_bytes()).cast("long"))
-    sizes = stored(sized.select(shard_hash().alias("hash"), "n_bytes"), "document-sizes")
+    sized, sizes = _divisible(sized.withColumn(key, shard_hash()), key, max_bytes)
 
     placed, levels = sized.alias("_docs"), []
     for bits, entries in _directory_levels(sizes, max_bytes):
         level = f"_level_{bits}"
-        directory = F.broadcast(entries) if is_small(entries) else entries
-        placed = placed.join(directory.alias(level), _bucket(shard_hash(), bits) == F.col(f"{level}.entry"), "left")
+        directory = _broadcast_if_small(entries).alias(level)
+        placed = placed.join(directory, _bucket(F.col(key), bits) == F.col(f"{level}.entry"), "left")
         levels.append(level)
     shard = [F.coalesce(*(f"{level}.{name}" for level in levels)).alias(name) for name in _SHARD_COLUMNS]
-    return placed.select("_docs.*", *shard)
+    return placed.select("_docs.*", *shard).drop(key)
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -66,6 +68,28 @@ def shard_hash() -> Column:
     return F.shiftrightunsigned(full, 64 - _HASH_BITS)
 
 
+def _divisible(sized: DataFrame, key: str, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows, with a salted ``key`` where equal ones would overfill a shard, and a stored table of their sizes."""
+
+    def measure(rows: DataFrame) -> DataFrame:
+        return stored(rows.select(F.col(key).alias("hash"), "n_bytes"), "document-sizes")
+
+    sizes = measure(sized)
+    totals = sizes.groupBy(F.col("hash").alias(key)).agg(F.count("*").alias("n_docs"), F.sum("n_bytes").alias("total"))
+    crowded = stored(totals.where((F.col("n_docs") > 1) & (F.col("total") > max_bytes)).select(key), "crowded-hashes")
+    if crowded.isEmpty():
+        return sized, sizes
+    hot, others = (sized.join(_broadcast_if_small(crowded), key, how) for how in ("left_semi", "left_anti"))
+    salted = F.shiftrightunsigned(F.xxhash64(key, F.monotonically_increasing_id()), 64 - _HASH_BITS)
+    # A task that ran again could draw other salts, so they are written down before anything relies on them.
+    scattered = others.union(stored(hot.withColumn(key, salted), "scattered-documents"))
+    return scattered, measure(scattered)
+
+
+def _broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if is_small(table) else table
+
+
 def _bucket(hashed: Column, depth: Column | int) -> Column:
     """The id of the bucket that holds a hash at some depth."""
     return F.call_function("shiftright", hashed.bitwiseOR(1 << _HASH_BITS), F.lit(_HASH_BITS) - depth)

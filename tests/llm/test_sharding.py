@@ -1,5 +1,7 @@
 """Extendible hashing against buckets that are split one at a time."""
 
+from collections import defaultdict
+
 import pytest
 
 from playtrail.llm import queries, sharding
@@ -16,7 +18,7 @@ def split(bucket: list[tuple], limit: int, shard_id: int = 1, depth: int = 0) ->
     return [row for bit, half in enumerate(halves) for row in split(half, limit, 2 * shard_id + bit, depth + 1)]
 
 
-@pytest.mark.parametrize("limit", [700, 10**9])
+@pytest.mark.parametrize("limit", [1400, 10**9])
 def test_only_oversized_buckets_split(spark, limit):
     rows = [(n, "é" * (n * 37 % 150)) for n in range(200)] + [(500, "x" * 5000), *odd_rows(600)]
     docs = documents(spark, rows)
@@ -24,7 +26,25 @@ def test_only_oversized_buckets_split(spark, limit):
     expected = split([(doc_id, len((text or "").encode()), bits) for doc_id, text, bits in hashed], limit)
     found = values(sharding.assign_shards(docs, limit), *COLUMNS)
     assert found == ordered(expected)
-    assert {row[0] for row in found if row[4] > limit} <= {500, 607}
+    assert {row[0] for row in found if row[4] > limit} <= {500}
+
+
+def test_rows_of_one_id_are_scattered_if_they_overfill_a_shard(spark):
+    limit = 700
+    rows = [(n, "é" * (n * 37 % 150)) for n in range(100)] + [(500, "x" * 5000)] * 2 + odd_rows(600)
+    rows += [(7, "a copy " * 9), (None, "no id " * 9)] * 100
+    placed = sharding.assign_shards(documents(spark, rows), limit).checkpoint()
+    assert values(placed, "doc_id", "text", "_hash") == ordered((*row, "x") for row in rows)
+
+    found = values(placed, *COLUMNS)
+    below = defaultdict(list)
+    for _, size, shard_id, depth, _, _ in found:
+        for level in range(depth + 1):
+            below[shard_id >> level].append(size)
+    for _, _, shard_id, _, total, count in found:
+        assert (total, count) == (sum(below[shard_id]), len(below[shard_id]))
+        assert total <= limit or count == 1
+        assert sum(below[shard_id >> 1]) > limit
 
 
 def test_each_shard_is_one_file_with_all_of_its_texts(spark, tmp_path):
