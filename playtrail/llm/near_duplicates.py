@@ -28,6 +28,8 @@ from playtrail.operators.components import connected_components
 from playtrail.operators.joins import skew_join
 
 _PAIRS_AT_ONCE = 20_000
+# Mostly a few documents probe a large group of copies, which then spreads over blocks as thin as this.
+_LEAST_FILL = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class Similarity:
 
     Two sets of shingles of ``shingle_words`` words are linked if they share ``percent`` of their union.
     The default bands miss a pair at exactly 75 percent about twice in a million, and closer pairs far
-    less often. One side of a tile holds about ``block_docs`` documents or ``block_shingles`` shingles.
+    less often. One side of a tile holds up to about ``block_docs`` documents or ``block_shingles`` shingles.
     """
 
     shingle_words: int = 5
@@ -130,7 +132,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _compare(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed links between the components of each group's probes and targets."""
     load = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / similarity.block_docs))
-    tiles = deal_into_tiles(groups.withColumn("load", load), "doc_id")
+    tiles = deal_into_tiles(groups.withColumn("load", load), "doc_id", _LEAST_FILL)
     tiles = skew_join(tiles, texts.select("doc_id", "text"), "doc_id")
     links = tiles.groupBy(*TILE).applyInArrow(lambda tile: _link_tile(tile, similarity), "one long, other long")
     return stored(links, "confirmed-links")

@@ -1,6 +1,6 @@
 """Comparing the probes of a group with its targets in tiles of bounded size, however large the group is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.joins import skew_join
@@ -8,16 +8,23 @@ from playtrail.operators.joins import skew_join
 TILE = ("group_id", "probe_block", "target_block")
 
 
-def deal_into_tiles(members: DataFrame, member_id: str) -> DataFrame:
+def deal_into_tiles(members: DataFrame, member_id: str, least_fill: float = 1.0) -> DataFrame:
     """Add the ``TILE`` columns, so that each probe meets each target of its group in exactly one tile.
 
     ``members`` has ``group_id``, ``is_probe`` and ``load``, the share of a block that the row fills.
     Each side of a group is hashed into as many blocks as it fills, and a row is repeated once for
     every block of the other side. Groups with only one side are left out.
+
+    A light side is cheap to repeat, so the side facing it is spread over blocks of only twice its load,
+    down to ``least_fill``. The further repeats add at most half of the spread side's load.
     """
+
+    def count_blocks(own: Column, other: Column) -> Column:
+        return F.ceil(own / F.least(F.greatest(2 * other, F.lit(least_fill)), F.lit(1.0)))
+
+    probes, targets = (F.sum(F.when(is_own, F.col("load"))) for is_own in (F.col("is_probe"), ~F.col("is_probe")))
     blocks = members.groupBy("group_id").agg(
-        F.ceil(F.sum(F.when(F.col("is_probe"), F.col("load")))).alias("probe_blocks"),
-        F.ceil(F.sum(F.when(~F.col("is_probe"), F.col("load")))).alias("target_blocks"),
+        count_blocks(probes, targets).alias("probe_blocks"), count_blocks(targets, probes).alias("target_blocks")
     )
     dealt = skew_join(members, blocks.where("probe_blocks > 0 AND target_blocks > 0"), "group_id")
     for side, is_own in (("probe", F.col("is_probe")), ("target", ~F.col("is_probe"))):
