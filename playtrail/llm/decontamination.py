@@ -7,6 +7,10 @@ are then compared. The masks are chosen so that no overlap within the tolerance
 
 A Bloom filter of the benchmark's hashes stops nearly all of the corpus's before they are shuffled. It
 has a fixed greatest size, so the benchmark itself may be of any size.
+
+A phrase that many items share, such as the wording of a prompt, would align every document that has it
+with all of them. Around such crowded seeds, masks as long as a whole window take over. They match only
+where there is an overlap, so the alignments grow with the result and not with documents times items.
 """
 
 from collections.abc import Sequence
@@ -24,6 +28,9 @@ from playtrail.operators.joins import skew_join
 _MAX_FILTER_WORDS = 1 << 22
 _FILTER_BIT_SHIFTS = (58, 52, 46)
 
+# For a seed in more items than this, trying every whole-window mask is cheaper than trying every item.
+CROWDED_ITEMS = 32
+
 
 def _read_offsets(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "1"]
@@ -51,6 +58,18 @@ class Tolerance:
             if not any(read.isdisjoint(changed) for read in placements):
                 raise ValueError(f"the masks miss a window with substitutions at {changed}")
 
+    @property
+    def shortest(self) -> int:
+        """The fewest tokens that can overlap."""
+        return min(map(len, self.masks))
+
+    @property
+    def whole_masks(self) -> list[str]:
+        """One mask for each way in which a window, or a shorter item, can overlap."""
+        choices = combinations(range(self.window), self.substitutions)
+        windows = ["".join("0" if at in changed else "1" for at in range(self.window)) for changed in choices]
+        return windows + ["1" * length for length in range(self.shortest, self.window)]
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """One row for each alignment of a document with an item (``item_id``, ``text``) that has an overlap.
@@ -59,17 +78,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance =
     the overlapping windows in the document, counted from 0 with the end excluded, and ``n_substituted``
     tokens between them differ. Items with equal tokens count as the one with the smallest id.
     """
-    texts = docs.select("doc_id", "text")
-    passages = benchmark.groupBy(_tokens().alias("words")).agg(F.min("item_id").alias("item_id"))
-    passages = stored(passages.withColumn("passage", F.monotonically_increasing_id()), "benchmark-passages")
-    known = stored(_seeds(passages, ["passage"], F.col("words"), tolerance), "benchmark-seeds")
-
-    seeds = _seeds(texts.select(*document_key(), "text"), DOCUMENT_KEY, _tokens(), tolerance)
-    hits = skew_join(_possibly_known(seeds, known), known.withColumnRenamed("position", "item_position"), "seed")
-    hits = hits.selectExpr(*DOCUMENT_KEY, "passage", "position - item_position AS shift").distinct()
-    hits = skew_join(hits, passages.select("passage", F.size("words").alias("length")), "passage")
-    alignments = hits.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("passage", "shift", "length")).alias("hits"))
-    return _verify(_aligned_tokens(texts, stored(alignments, "seed-hits"), passages), tolerance)
+    return _overlaps(docs, benchmark, tolerance, every_item=True)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -94,10 +103,26 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, with all their columns."""
-    contaminated = find_overlaps(docs, benchmark, tolerance).select(*DOCUMENT_KEY).distinct()
+    contaminated = _overlaps(docs, benchmark, tolerance, every_item=False).select(*DOCUMENT_KEY).distinct()
     return attach(docs, stored(contaminated, "contaminated-documents"), "left_anti")
 
 
+def _overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, every_item: bool) -> DataFrame:
+    """The verified alignments. Unless ``every_item`` is wanted, one stands for a crowd with the same window."""
+    texts = docs.select("doc_id", "text")
+    passages = benchmark.groupBy(_tokens().alias("words")).agg(F.min("item_id").alias("item_id"))
+    passages = stored(passages.withColumn("passage", F.monotonically_increasing_id()), "benchmark-passages")
+    known = stored(_seeds(passages, ["passage"], F.col("words"), tolerance), "benchmark-seeds")
+    seeds = _possibly_known(_seeds(texts.select(*document_key(), "text"), DOCUMENT_KEY, _tokens(), tolerance), known)
+    seeds, known = _lengthen_crowded(seeds, known, texts, passages, tolerance, every_item)
+
+    hits = skew_join(seeds, known.withColumnRenamed("position", "item_position"), "seed")
+    hits = hits.selectExpr(*DOCUMENT_KEY, "passage", "position - item_position AS shift").distinct()
+    hits = skew_join(hits, passages.select("passage", F.size("words").alias("length")), "passage")
+    alignments = hits.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("passage", "shift", "length")).alias("hits"))
+    return _verify(_aligned_tokens(texts, stored(alignments, "seed-hits"), passages), tolerance)
+
+
 def _tokens() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
@@ -105,7 +130,7 @@ def _tokens() -> Column:
 def _seeds(rows: DataFrame, key: Sequence[str], tokens: Column, tolerance: Tolerance) -> DataFrame:
     """The ``seed`` of every mask at every ``position`` where it fits."""
     hashed = rows.select(*key, F.transform(tokens, lambda token: F.xxhash64(token)).alias("hashes"))
-    last = F.size("hashes") - min(map(len, tolerance.masks))
+    last = F.size("hashes") - tolerance.shortest
     placed = hashed.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     position = F.col("position")
     seeds = [
@@ -118,6 +143,57 @@ def _seeds(rows: DataFrame, key: Sequence[str], tokens: Column, tolerance: Toler
     return placed.select(*key, "position", F.explode(F.array(*seeds)).alias("seed")).where("seed IS NOT NULL")
 
 
+def _lengthen_crowded(
+    seeds: DataFrame, known: DataFrame, texts: DataFrame, passages: DataFrame, tolerance: Tolerance, every_item: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' and the items' seeds, with those of whole windows in place of the crowded ones."""
+    sizes = known.groupBy("seed").agg(F.count_distinct("passage").alias("items"))
+    crowded = stored(sizes.where(F.col("items") > CROWDED_ITEMS).select("seed"), "crowded-seeds")
+    if crowded.isEmpty():
+        return seeds, known
+
+    def crowded_positions(side: DataFrame, *key: str) -> DataFrame:
+        return skew_join(side, crowded, "seed").groupBy(*key).agg(F.collect_set("position").alias("positions"))
+
+    items = passages.join(crowded_positions(known, "passage"), "passage").withColumn("length", F.size("words"))
+    in_items = _window_seeds(items, ["passage", "length"], F.col("words"), tolerance)
+    in_items = in_items.where(F.length("mask") == F.least("length", F.lit(tolerance.window)))
+    in_items = stored(in_items.drop("length", "mask"), "benchmark-windows")
+
+    seeds = stored(seeds, "document-seeds")
+    marked = attach(texts, stored(crowded_positions(seeds, *DOCUMENT_KEY), "crowded-positions"), "inner")
+    in_texts = _window_seeds(marked.select(*document_key(), "text", "positions"), DOCUMENT_KEY, _tokens(), tolerance)
+
+    # An unchanged window matches under every mask. Seeds found at the same places become one, to align once.
+    places = in_items.groupBy("seed").agg(F.bit_xor(F.xxhash64("passage", "position")).alias("places"))
+
+    def merged(side: DataFrame, *key: str) -> DataFrame:
+        return skew_join(side, places, "seed").select(*key, "position", F.col("places").alias("seed")).distinct()
+
+    long_seeds, long_known = merged(_possibly_known(in_texts, in_items), *DOCUMENT_KEY), merged(in_items, "passage")
+    if not every_item:
+        firsts = long_known.groupBy("seed").agg(F.min(F.struct("passage", "position")).alias("first"))
+        long_known = firsts.select("seed", "first.*")
+    return seeds.unionByName(long_seeds), skew_join(known, crowded, "seed", "left_anti").unionByName(long_known)
+
+
+def _window_seeds(rows: DataFrame, key: Sequence[str], tokens: Column, tolerance: Tolerance) -> DataFrame:
+    """The ``seed`` of every whole ``mask``, for each window that could hold a seed at one of the ``positions``."""
+
+    def starts_before(position: Column) -> Column:
+        return F.sequence(F.greatest(position - (tolerance.window - tolerance.shortest), F.lit(0)), position)
+
+    def window_at(start: Column) -> Column:
+        return F.struct(start.alias("position"), F.slice("tokens", start + 1, tolerance.window).alias("window"))
+
+    starts = F.array_distinct(F.flatten(F.transform("positions", starts_before)))
+    tokenized = rows.select(*key, "positions", tokens.alias("tokens"))
+    windows = tokenized.select(*key, F.inline(F.transform(starts, window_at)))
+    masked = windows.withColumn("mask", F.explode(F.lit(tolerance.whole_masks))).where("length(mask) <= size(window)")
+    read = (F.when(F.substring("mask", at + 1, 1) == "1", F.col("window")[at]) for at in range(tolerance.window))
+    return masked.select(*key, "position", "mask", F.xxhash64("mask", *read).alias("seed"))
+
+
 def _possibly_known(seeds: DataFrame, known: DataFrame) -> DataFrame:
     """The seeds that pass a Bloom filter of the known ones."""
     words = min(1 << known.count().bit_length(), _MAX_FILTER_WORDS)

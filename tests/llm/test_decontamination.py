@@ -33,7 +33,9 @@ def brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
     return ordered((doc_id, bool(item_ids), item_ids) for doc_id, item_ids in found)
 
 
-def test_flags_equal_those_of_all_windows(spark):
+@pytest.mark.parametrize("crowded_items", [decontamination.CROWDED_ITEMS, 0])
+def test_flags_equal_those_of_all_windows(spark, monkeypatch, crowded_items):
+    monkeypatch.setattr(decontamination, "CROWDED_ITEMS", crowded_items)
     chance = random.Random(1)
     items = [(n, prose(n, length)) for n, length in enumerate([7, 8, 12, 13, 14, 20, 40])]
     items += [(20, None), (21, ""), (22, prose(-1, 30)), (23, "ha " * 30)]
@@ -51,6 +53,26 @@ def test_flags_equal_those_of_all_windows(spark):
     assert 60 < sum(row[1] for row in expected) < 240
 
 
+def test_a_prompt_that_many_items_share_aligns_only_real_overlaps(spark, monkeypatch):
+    brief, lengthy = prose(1000, 9), prose(1001, 14)
+    items = [(n, f"{brief if n < 50 else lengthy} {prose(n, 10)}") for n in range(100)] + [(100, f"{brief} end")]
+    clean = [(n, f"{prose(n + 200, 5)} {brief} {prose(n + 300, 10)}") for n in range(40)]
+    rows = [*clean, (40, f"{brief} changed {' '.join(words(7, 4)[1:])}"), (41, lengthy), (42, f"{brief} end")]
+    docs, known = documents(spark, rows), benchmark(spark, items)
+
+    alignments, verify = [], decontamination._verify
+
+    def counting(aligned, tolerance):
+        alignments.append(dict(values(aligned.groupBy("doc_id").count(), "doc_id", "count")))
+        return verify(aligned, tolerance)
+
+    monkeypatch.setattr(decontamination, "_verify", counting)
+    flagged = decontamination.flag_contaminated(docs, known)
+    assert values(flagged, "doc_id", "contaminated", "item_ids") == brute_force(rows, items)
+    assert values(decontamination.drop_contaminated(docs, known), "doc_id", "text") == ordered(clean)
+    assert alignments == [{40: 1, 41: 50, 42: 1}, {40: 1, 41: 1, 42: 1}]
+
+
 def test_an_overlap_has_its_extent_and_equal_items_count_once(spark):
     passage = words(1, 20)
     changed = [word if at not in (4, 9, 14) else "other" for at, word in enumerate(passage)]
