@@ -2,6 +2,7 @@
 
 All take the result of ``artist_moves``. The graph stays distributed: a pass is a join of the edges
 with the artists' current values and an aggregation, and only a few sums are collected per pass.
+The edges of a hub are spread over several tasks.
 """
 
 import logging
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.numbers import or_zero
 from playtrail.operators.groups import stack
-from playtrail.operators.joins import skew_join
-from playtrail.session import cached_by, materialize
+from playtrail.operators.joins import Join, repeated_join, skew_join
+from playtrail.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -42,15 +43,15 @@ def artist_influence(moves: DataFrame, damping: float = 0.85, tolerance: float =
 
     # A weightless loop keeps an artist without inflow in the table and shows its previous mass.
     shares = (
-        moves.join(artists.withColumnRenamed("artist", "source"), "source")
+        skew_join(moves, artists.withColumnRenamed("artist", "source"), "source")
         .selectExpr("source AS artist", "target", "moves / moves_out AS share", "false AS is_dead_end")
         .unionByName(artists.selectExpr("artist", "artist AS target", "0D AS share", "moves_out = 0 AS is_dead_end"))
     )
     masses = artists.withColumn("mass", 1 + F.col("moves_in") * (count / all_moves * damping / (1 - damping)))
-    with cached_by(shares, "artist") as edges:
+    with repeated_join(shares, "artist", "target") as along_edges:
         while True:
             for _ in range(_STEPS_PER_CHECK):
-                masses = _pass_on(edges, masses, damping)
+                masses = _pass_on(along_edges, masses, damping)
             masses = materialize(masses)
             total, stuck, change = masses.selectExpr(
                 "sum(mass)", "sum(if(is_dead_end, mass, 0))", "max(abs(mass - previous))"
@@ -68,11 +69,11 @@ def artist_scenes(moves: DataFrame, min_gain: float = 0.003, max_passes: int = 4
     modularity most, until a pass has gained less than ``min_gain``. The best division is returned,
     with a logged warning if ``max_passes`` end the search while it is still gaining.
     """
-    with _undirected(moves) as (edges, artists, volume):
+    with _undirected(moves) as (along_edges, artists, volume):
         scenes = best = artists.withColumn("label", F.col("artist"))
         best_modularity = float("-inf")
         for turn in range(max_passes if volume else 0):
-            choices = materialize(_scene_choices(edges, scenes, volume))
+            choices = materialize(_scene_choices(along_edges, scenes, volume))
             modularity = choices.agg(F.sum("surplus")).first()[0] / volume
             gain = modularity - best_modularity
             if gain > 0:
@@ -100,15 +101,15 @@ def artist_vectors(moves: DataFrame, dimensions: int = 32, passes: int = 4) -> D
     def array_of(element: str) -> Column:
         return F.expr(f"array({', '.join(element.format(axis=axis) for axis in range(dimensions))})")
 
-    with _undirected(moves) as (edges, artists, volume):
+    with _undirected(moves) as (along_edges, artists, volume):
         vectors = _normalized(artists.withColumn("raw", array_of("xxhash64(artist, {axis}) / 1e19")))
         for _ in range(passes if volume else 0):
             mean = vectors.select(array_of("sum(moves * embedding[{axis}]) / sum(moves)")).first()[0]
             # Taking out slightly less than the whole mean keeps vectors that equal it from vanishing.
             centred = F.zip_with("raw", F.lit(0.999 * np.array(mean)), lambda value, shift: value - shift)
-            neighbours = vectors.selectExpr("artist AS neighbour", "embedding").hint("merge")
+            neighbours = vectors.selectExpr("artist AS neighbour", "embedding")
             averaged = (
-                stack(edges.join(neighbours, "neighbour"), vectors.withColumn("weight", F.col("moves") * _INERTIA))
+                stack(along_edges(neighbours), vectors.withColumn("weight", F.col("moves") * _INERTIA))
                 .groupBy("artist", "moves")
                 .agg(array_of("sum(weight * embedding[{axis}]) / sum(weight)").alias("raw"))
             )
@@ -116,10 +117,10 @@ def artist_vectors(moves: DataFrame, dimensions: int = 32, passes: int = 4) -> D
     return vectors
 
 
-def _pass_on(edges: DataFrame, masses: DataFrame, damping: float) -> DataFrame:
+def _pass_on(along_edges: Join, masses: DataFrame, damping: float) -> DataFrame:
     """One step of the PageRank iteration."""
     return (
-        edges.join(masses.select("artist", "mass").hint("merge"), "artist")
+        along_edges(masses.select("artist", "mass"))
         .groupBy("target")
         .agg(
             F.expr(f"1 + {damping}D * sum(share * mass) AS mass"),
@@ -131,8 +132,8 @@ def _pass_on(edges: DataFrame, masses: DataFrame, damping: float) -> DataFrame:
 
 
 @contextmanager
-def _undirected(moves: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, int]]:
-    """The edges in both directions, each artist's ``moves`` to or from it, and the sum of those.
+def _undirected(moves: DataFrame) -> Iterator[tuple[Join, DataFrame, int]]:
+    """A join with the edges in both directions, each artist's ``moves`` to or from it, and the sum of those.
 
     Edges carry their artist's ``moves`` as well, which saves every pass a join.
     """
@@ -140,17 +141,17 @@ def _undirected(moves: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, int]]:
     both_ways = materialize(moves).selectExpr(ends, "moves AS weight")
     artists = materialize(both_ways.groupBy("artist").agg(F.sum("weight").alias("moves")))
     edges = both_ways.groupBy("artist", "neighbour").agg(F.sum("weight").alias("weight"))
-    with cached_by(skew_join(edges, artists, "artist"), "neighbour") as cached:
-        yield cached, artists, artists.agg(F.sum("moves")).first()[0] or 0
+    with repeated_join(skew_join(edges, artists, "artist"), "neighbour", "artist") as along_edges:
+        yield along_edges, artists, artists.agg(F.sum("moves")).first()[0] or 0
 
 
-def _scene_choices(edges: DataFrame, scenes: DataFrame, volume: int) -> DataFrame:
+def _scene_choices(along_edges: Join, scenes: DataFrame, volume: int) -> DataFrame:
     """Each artist's best ``choice`` of scene, and its ``surplus`` of moves in its present one over chance."""
     sizes = scenes.groupBy("label").agg(F.sum("moves").alias("scene_moves"))
     members = skew_join(scenes, sizes, "label").select("artist", "moves", "label", "scene_moves")
     neighbours = members.selectExpr("artist AS neighbour", "label", "scene_moves")
     ties = (
-        stack(edges.join(neighbours.hint("merge"), "neighbour"), members.withColumn("is_own", F.lit(True)))
+        stack(along_edges(neighbours), members.withColumn("is_own", F.lit(True)))
         .groupBy(*members.columns)
         .agg(or_zero(F.sum("weight")).alias("weight"), (F.count("is_own") > 0).alias("is_own"))
     )

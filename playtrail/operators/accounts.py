@@ -6,14 +6,16 @@ the copies of an account. So each listener is first compared with the lowest id
 which settles plain copies; a second, exact step looks at just the events that still span accounts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.components import connected_components
-from playtrail.operators.joins import lookup, skew_join
+from playtrail.operators.joins import every_lane, lookup, own_lane, skew_join
 from playtrail.operators.ranking import top_k
 from playtrail.schemas import LISTENER, SONG
-from playtrail.session import materialize
+from playtrail.session import materialize, shuffle_width
+
+LANE_LISTENERS = 1000
 
 
 def linked_listeners(plays: DataFrame, min_events: int = 10) -> DataFrame:
@@ -21,8 +23,7 @@ def linked_listeners(plays: DataFrame, min_events: int = 10) -> DataFrame:
     heard = plays.select("listener_id", F.struct("played_at_utc", *SONG).alias("event"))
     shared = materialize(_possibly_shared(heard))
 
-    lowest = shared.groupBy("event").agg(F.min("listener_id").alias("partner"))
-    accounts = _accounts(_links(skew_join(shared, lowest, "event"), min_events))
+    accounts = _accounts(_links(skew_join(shared, _lowest(shared, "event"), "event"), min_events))
     unsettled = materialize(_unsettled(shared, accounts, min_events))
     if not unsettled.isEmpty():
         accounts = _accounts(accounts.union(_links_across_accounts(unsettled, min_events)))
@@ -41,6 +42,10 @@ def _accounts(links: DataFrame) -> DataFrame:
     return connected_components(links).toDF("listener_id", "account_id")
 
 
+def _lowest(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.min("listener_id").alias("partner"))
+
+
 def _possibly_shared(heard: DataFrame) -> DataFrame:
     """The distinct rows whose event, going by its hash, has more than one listener."""
     hashed = heard.withColumn("hash", F.xxhash64("event"))
@@ -70,21 +75,41 @@ def _unsettled(shared: DataFrame, accounts: DataFrame, min_events: int) -> DataF
 
 
 def _links_across_accounts(unsettled: DataFrame, min_events: int) -> DataFrame:
-    """All links between listeners of different accounts.
+    """Links enough to join up all accounts between whose listeners there is one.
+
+    Listeners with the same events have the same partners, so the lowest of them searches for all.
+    """
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "event")) for seed in range(2))
+    listeners = unsettled.groupBy("listener_id").agg(F.array(*hashes).alias("digest"))
+    twins = materialize(skew_join(listeners, _lowest(listeners, "digest"), "digest").drop("digest"))
+    searching = skew_join(unsettled, twins.where("listener_id = partner"), "listener_id", "left_semi")
+    candidates = _candidates(searching, min_events).unionByName(twins.where("listener_id != partner"))
+
+    partner_events = unsettled.selectExpr("listener_id AS partner", "event")
+    meetings = skew_join(unsettled, candidates, "listener_id").join(partner_events, ["partner", "event"], "left_semi")
+    return _links(meetings, min_events)
+
+
+def _candidates(unsettled: DataFrame, min_events: int) -> DataFrame:
+    """The pairs of listeners of different accounts that may be linked.
 
     The least crowded event that two linked listeners share cannot be among the ``min_events - 1``
     most crowded of either, so those propose no candidates. Nor are members of an event's largest
-    account compared with each other.
+    account compared with each other. What is left of a crowd is spread over several tasks.
     """
     most_crowded = top_k(unsettled, LISTENER, [F.desc("crowd"), "event"], min_events - 1)
     telling = unsettled.join(most_crowded, ["listener_id", "event"], "left_anti")
-    candidates = (
-        telling.where("account_id != largest.account_id")
-        .join(telling.selectExpr("event", "listener_id AS partner", "account_id AS partner_account"), "event")
+    width = shuffle_width(unsettled.sparkSession)
+    lanes = F.least(F.ceil(F.col("crowd") / LANE_LISTENERS), F.lit(width))
+
+    def dealt(side: DataFrame, lane: Column) -> DataFrame:
+        return side.select("event", lane.alias("lane"), "listener_id", "account_id").repartition(width, "event", "lane")
+
+    outsiders = dealt(telling.where("account_id != largest.account_id"), every_lane(lanes))
+    everyone = dealt(telling, own_lane(lanes, "listener_id")).toDF("event", "lane", "partner", "partner_account")
+    return (
+        outsiders.join(everyone, ["event", "lane"])
         .where("account_id != partner_account")
         .selectExpr("greatest(listener_id, partner) AS listener_id", "least(listener_id, partner) AS partner")
         .distinct()
     )
-    partner_events = unsettled.selectExpr("listener_id AS partner", "event")
-    meetings = candidates.join(unsettled, "listener_id").join(partner_events, ["partner", "event"], "left_semi")
-    return _links(meetings, min_events)

@@ -1,13 +1,19 @@
 """Joins of many rows with a table that has one row per key, where a single key may be very hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.session import cached_by, materialize
+
 # A table of ids, numbers, times and zone names with this many rows takes some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 FILTER_ROWS = 100
+LANE_ROWS = 100_000
+
+Join = Callable[[DataFrame], DataFrame]
 
 
 def skew_join(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,6 +38,38 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "
     return rows.join(F.broadcast(table), key, how) if is_small(table) else skew_join(rows, table, key, how)
 
 
+def own_lane(lanes: Column, member: str) -> Column:
+    """The one of a hot key's ``lanes`` to which a row belongs."""
+    return F.pmod(F.xxhash64(member), lanes)
+
+
+def every_lane(lanes: Column) -> Column:
+    """Repeats a row in all of its key's ``lanes``, where it meets each row of the other side once."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), lanes - 1))
+
+
+@contextmanager
+def repeated_join(rows: DataFrame, key: str, member: str) -> Iterator[Join]:
+    """Hold ``rows`` in place for a block, and give it a function that joins them with a table on ``key``.
+
+    Adaptive execution cannot split a cached partition. So a key with more than ``LANE_ROWS`` rows is dealt
+    into lanes by its ``member`` column, and only the table's row for that key is repeated.
+    """
+    rows = materialize(rows)
+    hot = materialize(rows.groupBy(key).agg(F.ceil(F.count("*") / LANE_ROWS).alias("_lanes")).where("_lanes > 1"))
+    if hot.isEmpty():
+        with cached_by(rows, key) as cached:
+            yield lambda table: cached.join(table.hint("merge"), key)
+        return
+
+    def dealt(side: DataFrame, lane: Column) -> DataFrame:
+        return lookup(side, hot, key, "left").withColumn("_lane", lane).drop("_lanes")
+
+    lanes = F.coalesce("_lanes", F.lit(1))
+    with cached_by(dealt(rows, own_lane(lanes, member)), key, "_lane") as cached:
+        yield lambda table: cached.join(dealt(table, every_lane(lanes)).hint("merge"), [key, "_lane"]).drop("_lane")
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of the stored table ``keys`` in all of its columns.
 

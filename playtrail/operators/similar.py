@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.joins import skew_join
+from playtrail.operators.joins import every_lane, own_lane, skew_join
 from playtrail.operators.related import heard_artists
 from playtrail.session import materialize, ship_by_value, shuffle_width
 
@@ -88,8 +88,8 @@ def _candidates(signatures: DataFrame, threshold: float, bucket_limit: int) -> D
         placed = members.select("bucket", part.alias("part"), F.col("member").alias(name))
         return placed.repartition(shuffle_width(signatures.sparkSession), "bucket", "part")
 
-    in_own_part = side("a", F.pmod("member.taste", "parts"))
-    in_every_part = side("b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    in_own_part = side("a", own_lane(F.col("parts"), "member.taste"))
+    in_every_part = side("b", every_lane(F.col("parts")))
     near = in_own_part.join(in_every_part, ["bucket", "part"]).where(_may_be_similar(threshold))
     alike = tastes.where(F.col("listeners") > 1)
     taste_pairs = (

@@ -70,9 +70,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+def cached_by(rows: DataFrame, *key: str) -> Iterator[DataFrame]:
     """Hold ``rows`` partitioned and sorted by ``key`` for a block, so repeated joins leave them in place."""
-    cached = rows.repartition(shuffle_width(rows.sparkSession), key).sortWithinPartitions(key).persist()
+    cached = rows.repartition(shuffle_width(rows.sparkSession), *key).sortWithinPartitions(*key).persist()
     try:
         cached.count()
         yield cached

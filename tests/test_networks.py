@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtrail.models import flow
-from playtrail.operators import related
+from playtrail.operators import accounts, joins, related
 from playtrail.operators.accounts import linked_listeners
 from playtrail.operators.components import connected_components
 from playtrail.operators.similar import similar_listeners
@@ -75,6 +75,19 @@ def test_influence_handles_dead_ends_cycles_and_islands():
     assert_is_pagerank(rows(flow.artist_influence(frame(MOVES, moves))), moves)
 
 
+def test_graph_models_are_the_same_with_a_hubs_edges_in_lanes(monkeypatch):
+    spokes = [f"artist {n}" for n in range(12)]
+    moves = [("hub", spoke, n + 1) for n, spoke in enumerate(spokes)] + [(spoke, "hub", 2) for spoke in spokes[::2]]
+    graph = frame(MOVES, moves)
+    scenes, vectors = rows(flow.artist_scenes(graph, max_passes=2)), rows(flow.artist_vectors(graph, 4, passes=1))
+
+    monkeypatch.setattr(joins, "LANE_ROWS", 3)
+    assert_is_pagerank(rows(flow.artist_influence(graph)), moves)
+    assert rows(flow.artist_scenes(graph, max_passes=2)) == scenes
+    in_lanes = rows(flow.artist_vectors(graph, 4, passes=1))
+    assert np.array([row[2] for row in in_lanes]) == pytest.approx(np.array([row[2] for row in vectors]))
+
+
 def test_scenes_divide_the_artists_and_keep_moves_inside(spark, data_dir, sample_dir):
     artists, matrix = move_matrix(sql_rows(data_dir, MOVES_SQL))
     degrees = matrix.sum(axis=0) + matrix.sum(axis=1)
@@ -131,6 +144,26 @@ def test_links_are_found_where_every_shared_event_has_another_lowest_listener(sp
     assert_matches_sql(linked, data_dir, equivalent_sql("linked_listeners"))
 
 
+def test_hidden_copies_search_as_one_listener_and_a_crowd_in_lanes_loses_no_link(spark, tmp_path, monkeypatch):
+    decoys = [(event, event) for event in range(20)]
+    copies = [(listener, event) for listener in range(100, 160) for event in range(12)]
+    chain = [(200 + first, event) for first in range(2, 10) for event in range(first, first + 11)]
+    heard = [(listener, utc("2024-01-01") + timedelta(minutes=event)) for listener, event in decoys + copies + chain]
+    data_dir = write_tables(tmp_path, plays=[play(n, *row) for n, row in enumerate(heard)])
+    searchers, search = set(), accounts._candidates
+
+    def noting(unsettled, min_events):
+        searchers.update(listener for (listener,) in rows(unsettled.select("listener_id")))
+        return search(unsettled, min_events)
+
+    monkeypatch.setattr(accounts, "_candidates", noting)
+    monkeypatch.setattr(accounts, "LANE_LISTENERS", 2)
+    linked = linked_listeners(Tables(spark, data_dir).plays)
+    assert searchers == {100, *range(202, 210)}
+    assert Counter(row[1] for row in rows(linked)) == {100: 68}
+    assert_matches_sql(linked, data_dir, equivalent_sql("linked_listeners"))
+
+
 def test_similar_listeners_are_exact_and_nearly_complete(spark, data_dir):
     found, expected = rows(networks.approx_similar_listeners(spark, data_dir)), similar_pairs(data_dir)
     assert len(found) == len(set(found)) >= 0.9 * len(expected)

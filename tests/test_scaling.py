@@ -1,6 +1,7 @@
 """Plans stay in the JVM, read no more than they need, and do not send a hot listener to one task."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,16 @@ def test_a_hot_key_is_split_even_between_two_steps_on_that_key(eager_to_split):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_key_that_is_held_for_repeated_joins_spans_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "LANE_ROWS", 100)
+    events = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id % 1000 + 1) AS key")
+    with joins.repeated_join(events, "key", "id") as join:
+        joined = join(spark.range(1001).toDF("key"))
+        placed = rows(joined.select("id", "key", F.spark_partition_id()))
+    assert [row[:2] for row in placed] == rows(events)
+    assert max(Counter(task for _, key, task in placed if key == 0).values()) < 1000
+
+
 def test_a_hot_listeners_pages_are_split_where_they_meet_the_history(eager_to_split, tmp_path):
     pages = [page(n, n % 1000 * (n % 2), [item(f"2024-10-26T10:00:00.{n:06}Z")]) for n in range(12_000)]
     listeners = [(n, None, None, 1) for n in range(1000)]
