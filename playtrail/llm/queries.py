@@ -18,7 +18,9 @@ from playtrail.llm import (
     neighbours,
     pii,
     pii_examples,
+    quality,
     sharding,
+    spelling,
     substrings,
     warc,
 )
@@ -113,3 +115,18 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     digest = F.sha2(listed(matched), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, pii.PATTERNS), digest, listed("spans").alias("spans"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main measurements, whether it fails the base policy, and the web policy's verdict."""
+    ledger = quality.write_ledger(read_table(spark, folder, "documents"), scratch_path(spark, "quality-ledger"))
+    return quality.apply_policy(ledger, quality.WEB_POLICY).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        (~quality.BASE_POLICY.keeps(F.col("failed_bits"))).alias("base_failed"),
+        *("kept", "policy_version", "failed_bits", "failed_rules", "decisive_rules"),
+    )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recurring word of the documents, with the more frequent spelling that is one edit away."""
+    return spelling.group_variants(spelling.count_words(spelling.letter_runs(read_table(spark, folder, "documents"))))
