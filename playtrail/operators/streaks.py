@@ -6,7 +6,7 @@ Plays are reduced to one row per group and date first, so the calendar bounds ev
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.numbers import or_zero
@@ -53,18 +53,26 @@ def activity(plays: DataFrame, as_of: date | None = None, by: Sequence[str] = LI
     The current streak counts back from ``as_of`` (today by default), and is still alive if it
     reached the day before. Later dates count only towards the longest streak.
     """
-    day = F.lit(as_of or today())
-    is_alive = (F.col("start_date") <= day) & (F.col("end_date") >= F.date_sub(day, 1))
-    days_so_far = F.datediff(F.least("end_date", day), "start_date").cast("long") + 1
+    return counted_activity(active_days(plays, by), as_of, by)
+
+
+def counted_activity(counts: DataFrame, as_of: date | None, by: Sequence[str], *figures: Column) -> DataFrame:
+    """``activity`` and any further aggregate ``figures``, from the ``plays`` of each date or of parts of it."""
+    day, last_day = F.col("played_at_date"), F.lit(as_of or today())
+    in_order = Window.partitionBy(*by).orderBy(day)
+    stepped = counts.withColumn("step", F.datediff(day, F.lag(day).over(in_order)))
+    run_start = F.max(F.when(F.coalesce(F.col("step") > 1, F.lit(True)), day)).over(in_order)
+    streak = F.col("streak")
     return (
-        day_runs(active_days(plays, by), by)
+        stepped.withColumn("streak", F.datediff(day, run_start).cast("long") + 1)
         .groupBy(*by)
         .agg(
             or_zero(F.sum("plays")).alias("plays"),
-            or_zero(F.sum("run_days")).alias("active_days"),
-            F.max("end_date").alias("last_active"),
-            or_zero(F.max(F.when(is_alive, days_so_far))).alias("current_streak"),
-            or_zero(F.max("run_days")).alias("longest_streak"),
+            F.count_if(~F.col("step").eqNullSafe(0)).alias("active_days"),
+            F.max(day).alias("last_active"),
+            or_zero(F.max(F.when(day.between(F.date_sub(last_day, 1), last_day), streak))).alias("current_streak"),
+            or_zero(F.max(streak)).alias("longest_streak"),
+            *figures,
         )
     )
 

@@ -12,8 +12,8 @@ from playtrail.functions.times import WEEKDAYS
 from playtrail.operators.charts import CHARTS, in_chart, rank_subjects, subject_plays
 from playtrail.operators.groups import side_by_side
 from playtrail.operators.statistics import busiest
-from playtrail.operators.streaks import active_days, activity, with_run_id
-from playtrail.schemas import LISTENER
+from playtrail.operators.streaks import active_days, counted_activity, with_run_id
+from playtrail.schemas import CALENDAR, LISTENER
 
 
 def stats_summary(
@@ -30,8 +30,12 @@ def stats_summary(
     ``total_plays`` is the lifetime counter from ``counters``, or the number of plays if there is
     no such table. Groups that occur only in ``counters`` or ``listeners`` get zeros and empty lists.
     There is a top list of ``n`` entries for each of ``charts``.
+
+    The plays are read twice: their names for the charts, and their calendar for everything else.
     """
-    parts = [*_chart_figures(plays, by, n, charts), activity(plays, as_of, by), _histograms(plays, by)]
+    hourly = plays.groupBy(*by, *CALENDAR).agg(F.count("*").alias("plays"))
+    calendar = counted_activity(hourly, as_of, by, _histogram("hour", range(24)), _histogram("weekday", WEEKDAYS))
+    parts = [*_chart_figures(plays, by, n, charts), calendar]
     if counters is not None:
         parts.append(counters.groupBy(*by).agg(F.sum("play_count").alias("play_count")))
     if listeners is not None:
@@ -110,18 +114,13 @@ def _calendar_figures(plays: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _histograms(plays: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Both histograms, without their empty buckets, from one count per hour of the week."""
-
-    def histogram(unit: str, buckets: Iterable) -> Column:
-        entries = (
-            f"named_struct('{unit}', {bucket!r}, 'plays', sum(if(played_at_{unit} = {bucket!r}, count, 0)))"
-            for bucket in buckets
-        )
-        return F.expr(f"filter(array({', '.join(entries)}), entry -> entry.plays > 0)").alias(f"plays_by_{unit}")
-
-    counts = plays.groupBy(*by, "played_at_hour", "played_at_weekday").count()
-    return counts.groupBy(*by).agg(histogram("hour", range(24)), histogram("weekday", WEEKDAYS))
+def _histogram(unit: str, buckets: Iterable) -> Column:
+    """An aggregate of counted ``plays`` by hour or weekday, without its empty buckets."""
+    entries = (
+        f"named_struct('{unit}', {bucket!r}, 'plays', sum(if(played_at_{unit} = {bucket!r}, plays, 0)))"
+        for bucket in buckets
+    )
+    return F.expr(f"filter(array({', '.join(entries)}), entry -> entry.plays > 0)").alias(f"plays_by_{unit}")
 
 
 def _sorted_entries(placed_entry: Column) -> Column:

@@ -10,12 +10,15 @@ from playtrail import session
 from playtrail.operators import history, joins, sequences
 from playtrail.operators.groups import stack
 from playtrail.operators.ranking import number_rows
+from playtrail.operators.summary import stats_summary
 from playtrail.queries import documents, figures, habits, health, ingest, rankings
 from playtrail.queries.common import equivalent_sql
 from playtrail.schemas import LISTENER
 from playtrail.sources.layout import HISTORY
+from playtrail.sources.tables import Tables
 from tests.builders import frame, item, page, play, plays_frame, write_tables
 from tests.comparison import assert_matches_sql, rows
+from tests.metering import metered
 
 
 def plan_of(result) -> str:
@@ -70,6 +73,16 @@ def test_branches_share_their_large_shuffle(spark, sample_dir, query):
     assert "ReusedExchange" in plan_of(result)
 
 
+@pytest.mark.parametrize("by", [LISTENER, ()])
+def test_the_summary_scans_the_plays_twice(spark, sample_dir, by):
+    plays = Tables(spark, sample_dir).plays
+    summary = stats_summary(plays, by=by)
+    with metered(spark) as work:
+        summary.collect()
+    assert plan_of(summary).partition("== Initial Plan ==")[0].count("FileScan") == 2
+    assert work.rows_read == 2 * plays.count()
+
+
 def test_looking_for_stored_keys_opens_only_the_incoming_dates(store):
     stored = plays_frame(play(day, 1, f"2024-01-0{day} 10:00") for day in range(1, 6))
     with store.commit() as commit:
