@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtrail.operators import audience, sessions, taste
+from playtrail.operators import audience, durations, sessions, taste
 from playtrail.queries.common import AS_OF
 from playtrail.sources.tables import Tables
 
@@ -14,6 +14,11 @@ def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.listening_sessions(Tables(spark, data_dir).plays)
 
 
+def listening_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's monthly listening time and skipped plays, estimated from the spacing of plays."""
+    return durations.listening_time(Tables(spark, data_dir).plays)
+
+
 def repeat_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a listener played one song on repeat."""
     return sessions.repeat_runs(Tables(spark, data_dir).plays)
