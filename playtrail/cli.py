@@ -14,11 +14,20 @@ from pyspark.sql import functions as F
 from playtrail import defaults, schemas
 from playtrail.operators import charts, streaks, summary
 from playtrail.operators.settings import Defaults, with_defaults
-from playtrail.plans import erasure, folders, maintenance, publish, sync, transfer
+from playtrail.plans import erasure, folders, maintenance, merging, publish, sync, transfer, warehouse
 from playtrail.plans.steps import check_settings
 from playtrail.session import empty_table, session_builder
-from playtrail.sources import landing
-from playtrail.sources.layout import COUNTERS, HISTORY, KEYED_TABLES, REPORTS, SNAPSHOT_BACKUPS, TABLES
+from playtrail.sources import exports, landing
+from playtrail.sources.layout import (
+    COUNTERS,
+    HISTORY,
+    KEYED_TABLES,
+    RECEIVED_BACKUPS,
+    REPORTS,
+    SNAPSHOT_BACKUPS,
+    TABLES,
+)
+from playtrail.sources.listing import list_files
 from playtrail.sources.store import Store, Table
 from playtrail.sources.tables import Tables
 from playtrail.streaming import pages, plays
@@ -26,12 +35,12 @@ from playtrail.streaming import pages, plays
 log = logging.getLogger("playtrail")
 
 OPTIONS = {
-    "--pages": dict(required=True, help="folder of landed pages, as listener_id=<id>/batch_id=<id>/<file>"),
+    "--pages": dict(required=True, help="folder of pages, as [landed_on=<date>/]listener_id=<id>/batch_id=<id>/<file>"),
     "--snapshots": dict(help="folder of snapshot files, as listener_id=<id>/<file>"),
     "--listeners": dict(help="Parquet table of listeners' settings; without it, the defaults apply to everyone"),
     "--plays": dict(required=True, help="Parquet table of plays"),
     "--counters": dict(help="Parquet table of lifetime counters"),
-    "--exports": dict(required=True, help="Parquet table of exported rows"),
+    "--exports": dict(required=True, help="Parquet table of exported rows, or a folder of exports"),
     "--backups": dict(help="Parquet table of snapshot versions; by default those that the store has kept"),
     "--tables": dict(help="folder of input tables, as <name>.parquet, that the store is to keep from now on"),
     "--before": dict(required=True, type=datetime.fromisoformat, help="a date or time, in UTC unless it has an offset"),
@@ -41,6 +50,9 @@ OPTIONS = {
     "--snapshot-size": dict(type=int, default=defaults.SNAPSHOT_SIZE, help="for listeners who have set no valid one"),
     "--page-size": dict(type=int, default=defaults.PAGE_SIZE, help="for listeners who have set no valid one"),
     "--reread": dict(action="store_true", help="read pages that earlier runs took again, as after correcting a zone"),
+    "--sweep": dict(action="store_true", help="list all landed files, and not only those past the last run's marks"),
+    "--everyone": dict(action="store_true", help="report the totals of all listeners, and not only of the polled ones"),
+    "--exported": dict(help="a folder of exports whose earlier versions are to be listed too"),
     "--as-of": dict(type=date.fromisoformat, help="the date from which current streaks count back; by default today"),
     "--strict": dict(action="store_true", help="fail on bad settings, pages or items instead of setting them aside"),
     "--no-publish": dict(action="store_true", help="leave snapshots and reports to a later sync"),
@@ -71,8 +83,10 @@ class Run:
 
     def chosen(self, table: Table) -> DataFrame:
         """A table of the store, narrowed to ``--listener`` if that was given."""
-        rows = self.store.read(table)
-        return rows if self.args.listener is None else rows.where(F.col("listener_id") == self.args.listener)
+        if self.args.listener is None:
+            return self.store.read(table)
+        only = self.spark.range(1).select(F.lit(self.args.listener).cast("long").alias("listener_id"))
+        return self.store.latest().read(table, only)
 
 
 def _adopt(run: Run) -> DataFrame:
@@ -85,7 +99,8 @@ def _sync(run: Run) -> DataFrame:
     """Merge newly landed pages into the history, advance the counters and republish."""
     args = run.args
     snapshots = landing.read_snapshot_files(run.spark, args.snapshots) if args.snapshots else None
-    options = {"as_of": args.as_of, "strict": args.strict, "publish": not args.no_publish, "reread": args.reread}
+    options = {name: getattr(args, name) for name in ("as_of", "strict", "everyone", "sweep", "reread")}
+    options["publish"] = not args.no_publish
     outcome = folders.sync_folders(run.store, args.pages, args.files, run.listeners(), snapshots, **options)
     figures = [name for name in outcome.columns if name != "listener_id"]
     return outcome.agg(*(F.sum(F.col(name).cast("long")).alias(name) for name in figures)).fillna(0)
@@ -116,16 +131,32 @@ def _publish(run: Run) -> DataFrame:
     return commit.read(REPORTS).agg(F.count("*").alias("reports"))
 
 
+def _resize(run: Run) -> DataFrame:
+    """Republish the snapshots that a changed snapshot size makes longer or shorter."""
+    with run.store.commit() as commit:
+        count = publish.resize_snapshots(commit, run.listeners())
+    if run.args.files:
+        folders.write_documents(run.store, run.args.files)
+    return run.spark.range(1).select(F.lit(count).alias("resized_snapshots"))
+
+
 def _import(run: Run) -> DataFrame:
     """Merge tables exported from single-listener databases into the history."""
-    exports = run.parquet(run.args.exports, schemas.TRACK_EXPORTS)
-    return transfer.import_tracks(run.store, exports, run.listeners()).groupBy("outcome").count().orderBy("outcome")
+    rows = exports.read_export(run.spark, run.args.exports)
+    return transfer.import_tracks(run.store, rows, run.listeners()).groupBy("outcome").count().orderBy("outcome")
 
 
 def _export(run: Run) -> DataFrame:
     """Export the history in the text layout of a single-listener database."""
     exported = transfer.export_tracks(run.chosen(HISTORY), run.args.to)
-    return exported.agg(F.count("*").alias("plays"), F.lit(run.args.to).alias("path"))
+    path = exports.current_export(run.spark, run.args.to)
+    return exported.agg(F.count("*").alias("plays"), F.lit(path).alias("path"))
+
+
+def _warehouse(run: Run) -> DataFrame:
+    """Load the plays added since the last load into a warehouse of plays, songs, albums and artists."""
+    count = warehouse.load_history(Store(run.spark, run.args.to), run.store)
+    return run.spark.range(1).select(F.lit(count).alias("loaded_plays"))
 
 
 def _restore(run: Run) -> DataFrame:
@@ -144,6 +175,20 @@ def _rezone(run: Run) -> DataFrame:
     return changes.agg(F.count_if("kept").alias("moved_plays"), F.count_if(~F.col("kept")).alias("dropped_plays"))
 
 
+def _merge_accounts(run: Run) -> DataFrame:
+    """Merge the listener ids that track one account into the lowest of them."""
+    judged = merging.merge_accounts(run.store, run.listeners(), run.args.as_of)
+    if run.args.files:
+        folders.write_documents(run.store, run.args.files)
+    return judged.groupBy("outcome").count().orderBy("outcome")
+
+
+def _thin(run: Run) -> DataFrame:
+    """Drop the backed-up snapshot versions whose plays other versions hold as well."""
+    own, received = (maintenance.thin_backups(run.store, table) for table in (SNAPSHOT_BACKUPS, RECEIVED_BACKUPS))
+    return own.union(received).groupBy("outcome").count().orderBy("outcome")
+
+
 def _compact(run: Run) -> DataFrame:
     """Merge the history's small files into one folder per date, and those of the other tables."""
     maintenance.compact_logs(run.store, [*KEYED_TABLES, *pages.KEYED_TABLES, *plays.KEYED_TABLES])
@@ -151,20 +196,21 @@ def _compact(run: Run) -> DataFrame:
 
 
 def _erase(run: Run) -> DataFrame:
-    """Erase the listeners whose last play and last poll lie before a time."""
+    """Erase the listeners whose last play and last poll lie before a time, and list what is left to delete."""
     args = run.args
-    polls = landing.list_files(run.spark, args.pages, *landing.PAGE_IDS).where("fault IS NULL")
+    polls = landing.with_ids(list_files(run.spark, args.pages).files, *landing.PAGE_IDS).where("fault IS NULL")
     if args.tables:
         erasure.adopt_inputs(run.store, Tables(run.spark, args.tables))
     cutoff = args.before.replace(tzinfo=args.before.tzinfo or timezone.utc)
     tables = [*TABLES, *pages.TABLES, *plays.KEYED_TABLES]
     account = erasure.erase_listeners(run.store, cutoff, polls.withColumnRenamed("written_at", "fetched_at"), tables)
-    return account.agg(F.count_if("erased").alias("erased"), F.sum("rows_removed").alias("rows_removed")).fillna(0)
+    return account.where("erased").select("listener_id", "rows_removed", "documents_left", "awaiting_deletion")
 
 
 def _superseded(run: Run) -> DataFrame:
     """List the folders and document files that the store no longer uses, for a retention policy to delete."""
-    unused = run.spark.createDataFrame([(path,) for path in run.store.superseded_paths()], "path STRING")
+    earlier = exports.superseded_exports(run.spark, run.args.exported) if run.args.exported else []
+    unused = run.spark.createDataFrame([(path,) for path in run.store.superseded_paths() + earlier], "path STRING")
     return unused.union(folders.withdrawn_documents(run.store, run.args.files)) if run.args.files else unused
 
 
@@ -195,17 +241,21 @@ def _top_songs(run: Run) -> DataFrame:
 
 COMMANDS: dict[str, tuple[Callable[[Run], DataFrame], Sequence[str]]] = {
     "adopt": (_adopt, ["--plays", "--counters"]),
-    "sync": (_sync, [*INGEST, "--snapshots", "--strict", "--no-publish", "--reread"]),
+    "sync": (_sync, [*INGEST, "--snapshots", "--strict", "--no-publish", "--everyone", "--sweep", "--reread"]),
     "stream": (_stream, [*INGEST, "--every"]),
     "migrate": (_migrate, ["--snapshots", *SETTINGS]),
     "publish": (_publish, [*SETTINGS, "--as-of", "--files"]),
+    "resize": (_resize, [*SETTINGS, "--files"]),
     "import": (_import, ["--exports", *SETTINGS]),
     "export": (_export, ["--to", "--listener"]),
+    "warehouse": (_warehouse, ["--to"]),
     "restore": (_restore, ["--backups", *SETTINGS]),
     "rezone": (_rezone, SETTINGS),
+    "merge-accounts": (_merge_accounts, [*SETTINGS, "--as-of", "--files"]),
+    "thin": (_thin, []),
     "compact": (_compact, []),
     "erase": (_erase, ["--before", "--pages", "--tables"]),
-    "superseded": (_superseded, ["--files"]),
+    "superseded": (_superseded, ["--files", "--exported"]),
     "stats": (_stats, ["--listener", "--as-of"]),
     "streak": (_streak, ["--listener", "--as-of"]),
     "top-artists": (_top_artists, ["--listener", "-n"]),

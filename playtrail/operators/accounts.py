@@ -1,4 +1,4 @@
-"""Finding listener ids that track one and the same account.
+"""Finding listener ids that track one and the same account, and merging their plays.
 
 An *event* is an instant with a song. Two listeners are linked if they share enough events, and an
 account is whatever chains of links connect. Pairing all listeners of an event would be quadratic in
@@ -9,28 +9,32 @@ which settles plain copies; a second, exact step looks at just the events that s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.functions.times import local_wall
 from playtrail.operators.components import connected_components
 from playtrail.operators.joins import every_lane, lookup, own_lane, skew_join
 from playtrail.operators.ranking import top_k
+from playtrail.operators.settings import with_settings
 from playtrail.schemas import LISTENER, SONG
 from playtrail.session import materialize, shuffle_width
 
+MIN_SHARED_EVENTS = 10
 LANE_LISTENERS = 1000
 
 
-def linked_listeners(plays: DataFrame, min_events: int = 10) -> DataFrame:
-    """Each linked listener's account, with its number of listeners and of distinct events."""
-    heard = plays.select("listener_id", F.struct("played_at_utc", *SONG).alias("event"))
-    shared = materialize(_possibly_shared(heard))
-
+def find_accounts(plays: DataFrame, min_events: int = MIN_SHARED_EVENTS) -> DataFrame:
+    """A stored table of each linked ``listener_id`` with its ``account_id``, the lowest id of its account."""
+    shared = materialize(_possibly_shared(_heard(plays)))
     accounts = _accounts(_links(skew_join(shared, _lowest(shared, "event"), "event"), min_events))
     unsettled = materialize(_unsettled(shared, accounts, min_events))
-    if not unsettled.isEmpty():
-        accounts = _accounts(accounts.union(_links_across_accounts(unsettled, min_events)))
+    return accounts if unsettled.isEmpty() else _accounts(accounts.union(_links_across_accounts(unsettled, min_events)))
 
+
+def linked_listeners(plays: DataFrame, min_events: int = MIN_SHARED_EVENTS) -> DataFrame:
+    """Each linked listener's account, with its number of listeners and of distinct events."""
+    accounts = find_accounts(plays, min_events)
     sizes = accounts.groupBy("account_id").agg(F.count("*").alias("account_size"))
     events = (
-        lookup(heard, accounts, "listener_id")
+        lookup(_heard(plays), accounts, "listener_id")
         .groupBy("account_id")
         .agg(F.count_distinct("event").alias("account_events"))
     )
@@ -38,6 +42,37 @@ def linked_listeners(plays: DataFrame, min_events: int = 10) -> DataFrame:
     return described.select("listener_id", "account_id", "account_size", "account_events")
 
 
+def merge_outcomes(plays: DataFrame, accounts: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Each play of a retired id, with its ``account_id``, its local time in that account's zone and its ``outcome``.
+
+    An account's own plays come first, and then the others by ``play_id``. A play is a ``duplicate`` if an earlier
+    one has its event, and a ``collision`` if an earlier one that stays has its local time. Otherwise it is ``moved``.
+    Where the account's zone is unknown, the stored local time stays.
+    """
+    linked = lookup(plays, accounts, "listener_id").withColumn("owner_id", F.col("listener_id"))
+    zoned = with_settings(linked.withColumn("listener_id", F.col("account_id")), listeners, "zone")
+    is_retired = F.col("owner_id") != F.col("account_id")
+    local = F.coalesce(F.when(is_retired, local_wall(F.col("played_at_utc"), F.col("zone"))), "played_at_local")
+    rivals = materialize(zoned.withColumns({"played_at_local": local, "is_retired": is_retired}))
+
+    def winners(rows: DataFrame, *key: str) -> DataFrame:
+        """The first retired play of each key that no play of the account itself has."""
+        first, is_free = F.min("play_id").alias("play_id"), F.every("is_retired").alias("is_free")
+        return rows.groupBy("account_id", *key).agg(first, is_free).where("is_free").select("play_id")
+
+    retired = rivals.where("is_retired")
+    novel = materialize(retired.join(winners(rivals, "played_at_utc", *SONG), "play_id", "left_semi"))
+    moved = winners(novel.unionByName(rivals.where("NOT is_retired")), "played_at_local")
+    wins = novel.select("play_id").union(moved).groupBy("play_id").count()
+    outcome = F.get(F.lit(["duplicate", "collision", "moved"]), F.coalesce("count", F.lit(0)).cast("int"))
+    judged = retired.join(wins, "play_id", "left").withColumn("listener_id", F.col("owner_id"))
+    return judged.select(*plays.columns, "account_id", outcome.alias("outcome"))
+
+
+def _heard(plays: DataFrame) -> DataFrame:
+    return plays.select("listener_id", F.struct("played_at_utc", *SONG).alias("event"))
+
+
 def _accounts(links: DataFrame) -> DataFrame:
     return connected_components(links).toDF("listener_id", "account_id")
 

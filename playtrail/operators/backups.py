@@ -24,7 +24,7 @@ def backup_changes(backups: DataFrame) -> DataFrame:
     """What each readable version added and evicted, and the counted plays that it does not show.
 
     A version's times come from one document, so they are compared as arrays and never exploded. A
-    version whose ``tracks`` are null or absent has none.
+    version whose ``tracks`` are null or absent has none. The rows of a version that is stored in parts count as one.
     """
     times = F.transform("document.tracks", lambda entry: F.when(~has_null_name(entry), parse_wall(entry["played_at"])))
     times = F.coalesce(F.array_compact(times), F.array())
@@ -33,6 +33,9 @@ def backup_changes(backups: DataFrame) -> DataFrame:
         "backup_id", "listener_id", F.when(F.col("document").isNotNull(), version).alias("this")
     )
     readable = materialize(outlined).where(F.col("this").isNotNull())
+    if "first_pos" in backups.columns:
+        whole = F.any_value("this").withField("times", F.flatten(F.collect_list("this.times")))
+        readable = readable.groupBy("backup_id", "listener_id").agg(whole.alias("this"))
     pairs = with_previous(slice_by_quantile(readable, "backup_id"), LISTENER, ["backup_id"], "this", "previous")
     return (
         pairs.where(F.col("previous").isNotNull())

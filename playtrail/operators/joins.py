@@ -10,7 +10,6 @@ from playtrail.session import cached_by, materialize
 
 # A table of ids, numbers, times and zone names with this many rows takes some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
-FILTER_ROWS = 100
 LANE_ROWS = 100_000
 
 Join = Callable[[DataFrame], DataFrame]
@@ -68,16 +67,3 @@ def repeated_join(rows: DataFrame, key: str, member: str) -> Iterator[Join]:
     lanes = F.coalesce("_lanes", F.lit(1))
     with cached_by(dealt(rows, own_lane(lanes, member)), key, "_lane") as cached:
         yield lambda table: cached.join(dealt(table, every_lane(lanes)).hint("merge"), [key, "_lane"]).drop("_lane")
-
-
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with a row of the stored table ``keys`` in all of its columns.
-
-    A few keys also become a filter on the first column, which lets the scan skip row groups.
-    """
-    first = keys.columns[0]
-    values = [value for (value,) in keys.select(first).take(FILTER_ROWS + 1)]
-    if len(values) <= FILTER_ROWS:
-        rows = rows.where(F.col(first).isin(list(set(values))))
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi") if len(keys.columns) > 1 else rows
-    return lookup(rows, keys, keys.columns, "left_semi")

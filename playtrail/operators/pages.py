@@ -30,9 +30,10 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
     Parsing comes first, so that only the fields in use are shuffled. A stream keeps its repeats:
     dropping them would take state for every page ever seen, and plays are deduplicated anyway.
+    Pages that name their ``page_file`` are distinct already.
     """
     parsed = parse_pages(pages)
-    return parsed if pages.isStreaming else parsed.dropDuplicates(["batch_id"])
+    return parsed if pages.isStreaming or _file_of(pages) else parsed.dropDuplicates(["batch_id", "listener_id"])
 
 
 def flatten_items(parsed: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def flatten_items(parsed: DataFrame) -> DataFrame:
 def read_pages(pages: DataFrame) -> DataFrame:
     """One row per item of each distinct readable page, before any validation."""
     items = flatten_items(distinct_pages(pages)).where(F.col("item_pos") != WHOLE_PAGE)
-    return items.select(*ARRIVAL, "listener_id", "played_at", *NAMES)
+    return items.select(*ARRIVAL, "listener_id", "played_at", *NAMES, *_file_of(pages))
 
 
 def parse_play_times(items: DataFrame) -> DataFrame:
@@ -98,8 +99,9 @@ def check_items(pages: DataFrame, listeners: DataFrame) -> DataFrame:
         .when(~is_complete, "missing_field")
         .when(F.col("zone").isNull(), "unknown_zone")
     )
+    times = ("played_at", "played_at_utc", "played_at_local")
     return localize_plays(parse_play_times(items)).select(
-        *ARRIVAL, "listener_id", *NAMES, "played_at", "played_at_utc", "played_at_local", reason.alias("reason")
+        *ARRIVAL, "listener_id", *NAMES, *times, reason.alias("reason"), *_file_of(pages)
     )
 
 
@@ -111,9 +113,15 @@ def valid_plays(checked: DataFrame) -> DataFrame:
 
 def faults(checked: DataFrame) -> DataFrame:
     """The refused items and unreadable pages in the result of ``check_items``."""
-    return checked.where(F.col("reason").isNotNull()).select(*ARRIVAL, "listener_id", "reason", "played_at")
+    refused = checked.where(F.col("reason").isNotNull())
+    return refused.select(*ARRIVAL, "listener_id", "reason", "played_at", *_file_of(checked))
 
 
 def normalize_plays(pages: DataFrame, listeners: DataFrame) -> DataFrame:
     """One typed play per valid item; a play that comes in several pages keeps a row for each."""
     return valid_plays(check_items(pages, listeners))
+
+
+def _file_of(rows: DataFrame) -> list[str]:
+    """The column that only pages from files have."""
+    return [name for name in rows.columns if name == "page_file"]

@@ -1,27 +1,30 @@
 """What is kept about each listener so that documents can be rebuilt without reading the history.
 
-These are the plays in the snapshot, the total of every artist, album and song, and one row of figures
-that the calendar bounds. They are built from the history once, and again after rezoning. From then on an
-update reads only the plays added since the last, however they came in.
+These are the plays in the snapshot, the total of every artist, album and song, one row of figures that
+the calendar bounds, and the dates on which the listener's arrivals lie. They are built from the history once,
+and again after rezoning. From then on an update reads only the plays added since the last, however they came
+in, and only the buckets of their listeners.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.defaults import SUMMARY_CHART_SIZE
 from playtrail.functions.numbers import average_per_day, or_zero
 from playtrail.operators.charts import CHARTS, SUBJECT, in_chart, rank_artists, subject_plays
 from playtrail.operators.groups import stack
-from playtrail.operators.history import plays_before, retain_last
+from playtrail.operators.history import date_counts, on_dates, plays_before, retain_last
+from playtrail.operators.joins import lookup
+from playtrail.operators.selection import Selection
 from playtrail.operators.settings import with_settings
 from playtrail.operators.snapshots import ENTRY_COLUMNS
 from playtrail.operators.streaks import activity
-from playtrail.plans.rollups import take_unseen_plays
+from playtrail.plans.rollups import take_unseen_plays, unseen_plays
 from playtrail.schemas import LISTENER
 from playtrail.session import concurrently, materialize
-from playtrail.sources.layout import HISTORY, LISTENER_FIGURES, SNAPSHOT_TAILS, SUBJECT_TOTALS
+from playtrail.sources.layout import ARRIVAL_RUNS, DIGESTS, HISTORY, LISTENER_FIGURES, SNAPSHOT_TAILS, SUBJECT_TOTALS
 from playtrail.sources.store import Commit, Version
 
 _UNIQUE_COUNTS = {chart: f"unique_{chart}s" for chart in CHARTS}
@@ -29,28 +32,46 @@ _UNIQUE_COUNTS = {chart: f"unique_{chart}s" for chart in CHARTS}
 
 def update_digests(commit: Commit, listeners: DataFrame) -> None:
     """Merge the plays that the digests do not cover yet into those of their listeners."""
+    if not commit.paths(ARRIVAL_RUNS):
+        commit.marks.pop(LISTENER_FIGURES.name, None)
     plays = take_unseen_plays(commit, LISTENER_FIGURES)
     if plays is None:
         return
     changed = None
     if commit.paths(LISTENER_FIGURES):
         plays = materialize(plays)
-        changed = materialize(plays.select("listener_id").distinct())
+        changed = Selection.of(materialize(plays.select("listener_id").distinct()))
     else:
-        commit.clear(SNAPSHOT_TAILS)
-        commit.clear(SUBJECT_TOTALS)
+        for table in DIGESTS:
+            commit.clear(table)
     concurrently(
         commit.spark,
-        lambda: _update_tails(commit, plays, changed, listeners),
         lambda: _update_figures(commit, plays, changed),
+        lambda: update_tails(commit, changed, listeners, plays),
+        lambda: commit.upsert(ARRIVAL_RUNS, _arrival_runs(plays), size=changed and changed.count),
     )
 
 
-def history_sizes(version: Version) -> DataFrame:
-    """Each listener's ``history_plays``, counting only the plays that the digests do not cover."""
-    plays, covered = version.read(HISTORY).withColumn("plays", F.lit(1)), version.marks.get(LISTENER_FIGURES.name)
-    if covered is not None:
-        plays = stack(plays.where(F.col("play_id") > covered), version.read(LISTENER_FIGURES))
+def update_tails(commit: Commit, changed: Selection | None, listeners: DataFrame, *added: DataFrame) -> None:
+    """Cut the plays kept for the ``changed`` listeners, if there are any, and the ``added`` ones to today's sizes."""
+    candidates = list(added)
+    if changed is not None:
+        tails = materialize(commit.read(SNAPSHOT_TAILS, changed))
+        candidates.append(tails)
+        # Only a listener who has raised the size of a full snapshot needs older plays again.
+        oldest = tails.where("recency = snapshot_size").select("listener_id", "play_id", "recency")
+        outgrown = materialize(with_settings(oldest, listeners, "snapshot_size").where("snapshot_size > recency"))
+        if not outgrown.isEmpty():
+            candidates.append(materialize(_read_backwards(commit, outgrown)))
+    plays = stack(*(rows.select(*ENTRY_COLUMNS) for rows in candidates))
+    commit.upsert(SNAPSHOT_TAILS, retain_last(plays, listeners), size=plays.count())
+
+
+def history_sizes(version: Version, only: Selection | None = None) -> DataFrame:
+    """The ``history_plays`` of all or ``only`` some listeners, counting just the plays that the digests lack."""
+    plays = unseen_plays(version, LISTENER_FIGURES, only).withColumn("plays", F.lit(1))
+    if LISTENER_FIGURES.name in version.marks:
+        plays = stack(plays, version.read(LISTENER_FIGURES, only))
     return plays.groupBy("listener_id").agg(F.sum("plays").alias("history_plays"))
 
 
@@ -67,24 +88,35 @@ def summarize(figures: DataFrame, counters: DataFrame, as_of: date) -> DataFrame
     )
 
 
-def _update_tails(commit: Commit, plays: DataFrame, changed: DataFrame | None, listeners: DataFrame) -> None:
-    candidates = [plays]
-    if changed is not None:
-        tails = materialize(commit.read(SNAPSHOT_TAILS, changed))
-        candidates.append(tails)
-        # Only a listener who has raised the size of a full snapshot needs older plays again.
-        oldest = tails.where("recency = snapshot_size").drop("snapshot_size")
-        outgrown = with_settings(oldest, listeners, "snapshot_size").where("snapshot_size > recency")
-        if not outgrown.isEmpty():
-            candidates.append(plays_before(commit.read(HISTORY), outgrown))
-    commit.upsert(SNAPSHOT_TAILS, retain_last(stack(*(rows.select(*ENTRY_COLUMNS) for rows in candidates)), listeners))
+def _arrival_runs(plays: DataFrame) -> DataFrame:
+    return plays.groupBy("listener_id", "played_at_date").agg(
+        F.min("play_id").alias("first_id"), F.max("play_id").alias("last_id"), F.count("*").alias("plays")
+    )
 
 
-def _update_figures(commit: Commit, plays: DataFrame, changed: DataFrame | None) -> None:
+def _read_backwards(version: Version, outgrown: DataFrame) -> DataFrame:
+    """Enough of the plays before each listener's ``play_id`` to fill a snapshot of the new ``snapshot_size``.
+
+    The walk goes back through the listener's arrival runs, and stops at the one that fills the snapshot.
+    Only the dates of the runs that reach past its start are read, so a late play costs one more date.
+    """
+    runs = lookup(version.read(ARRIVAL_RUNS, outgrown.select("listener_id")), outgrown, "listener_id")
+    own = Window.partitionBy("listener_id")
+    walked = runs.withColumn("is_full", F.sum("plays").over(own.orderBy(F.desc("first_id"))) >= F.col("snapshot_size"))
+    walked = walked.withColumn("stop_id", F.max(F.when(F.col("is_full"), F.col("first_id"))).over(own))
+    needed = walked.where("first_id < play_id AND (stop_id IS NULL OR last_id >= stop_id)")
+    places = materialize(needed.select("listener_id", "played_at_date").distinct())
+    return plays_before(version.read(HISTORY, places, where=on_dates(date_counts(places, "played_at_date"))), outgrown)
+
+
+def _update_figures(commit: Commit, plays: DataFrame, changed: Selection | None) -> None:
     totals = _raised_totals(commit, plays)
     figures = _merged_figures(commit.read(LISTENER_FIGURES, changed), plays, totals)
+    subjects, owners = totals.agg(F.count("*"), F.approx_count_distinct("listener_id", 0.2)).first()
     concurrently(
-        commit.spark, lambda: commit.upsert(SUBJECT_TOTALS, totals), lambda: commit.upsert(LISTENER_FIGURES, figures)
+        commit.spark,
+        lambda: commit.upsert(LISTENER_FIGURES, figures, size=owners),
+        lambda: commit.upsert(SUBJECT_TOTALS, totals, size=subjects),
     )
 
 

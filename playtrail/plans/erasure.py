@@ -2,8 +2,8 @@
 
 The erasure is one commit, so a run that stops loses nobody's rows and the next one does the whole of it.
 Afterwards no folder in force holds a row of theirs, not even one that a later row had superseded.
-Superseded folders are removed if this run wrote them. Those of earlier runs are not the library's to
-delete: the erasure is complete once a retention policy has cleared ``Store.superseded_paths``.
+Superseded folders are removed if this run wrote them. Those of earlier runs and published files are not the
+library's to delete, so the result lists them for each listener, and goes on doing so until they are gone.
 """
 
 import logging
@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.numbers import or_zero
 from playtrail.operators.groups import side_by_side, stack
-from playtrail.operators.history import date_counts
-from playtrail.operators.joins import lookup, matching
-from playtrail.plans.steps import LAST_PLAY_ID, last_play_id
+from playtrail.operators.joins import lookup
+from playtrail.plans.folders import document_files, output_folders
+from playtrail.plans.rollups import forget_sketches
+from playtrail.plans.steps import remove_plays
 from playtrail.schemas import LISTENER
-from playtrail.session import concurrently, materialize
+from playtrail.session import concurrently, empty_table, materialize
 from playtrail.sources import layout
-from playtrail.sources.layout import COUNTERS, DAILY_SKETCHES, HISTORY, INPUT_TABLES, POLL_PAGES, REPORTS, SNAPSHOTS
-from playtrail.sources.store import DATE_FOLDER, Commit, Store, Table, Version
+from playtrail.sources.layout import COUNTERS, HISTORY, INPUT_TABLES, POLL_PAGES, REPORTS, SNAPSHOTS
+from playtrail.sources.listing import path_of
+from playtrail.sources.store import Commit, Store, Table, Version
 from playtrail.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -46,8 +48,12 @@ def erase_listeners(
     """Erase everyone whose last play and last poll lie before ``cutoff``, and account for every listener.
 
     ``polls`` (``listener_id``, ``fetched_at``) count beside the pages that the store keeps. A listener
-    with neither a play nor a poll stays. ``rows_removed`` and ``rows_left`` count the distinct rows of
-    the history, the counters and the kept input tables, and ``documents_left`` the published documents.
+    with neither a play nor a poll stays. ``rows_removed`` and ``rows_left`` count the distinct rows in
+    force of the history, the counters and the kept input tables. ``documents_left`` counts the files in the
+    folders to which the store publishes, or its own documents if there is no such folder.
+
+    ``awaiting_deletion`` has the superseded folders and the document files that still hold data of a listener
+    whom the store no longer knows, be it since an earlier erasure. Erasing is complete when it is empty.
     A store that has any table besides ``tables`` is refused, so that none is overlooked.
 
     The names of landed files stay, or a sync would take those pages in again. So do the checkpoints
@@ -63,21 +69,42 @@ def erase_listeners(
         gone = census.where("erased").select("listener_id")
         if not gone.isEmpty():
             _remove(commit, gone, tables)
-    if remaining := store.discard_superseded():
-        log.warning("%d superseded folders may hold erased listeners until they are deleted", len(remaining))
-
-    documents = stack(*(commit.read(table).select("listener_id").distinct() for table in (SNAPSHOTS, REPORTS)))
-    published = documents.groupBy("listener_id").agg(F.count("*").alias("documents_left"))
-    return side_by_side(LISTENER, census, _row_counts(commit, "rows_left"), published).select(
+    superseded = store.discard_superseded()
+
+    on_disk = document_files(commit, *output_folders(commit))
+    stored = stack(*(commit.read(table).select("listener_id").distinct() for table in (SNAPSHOTS, REPORTS)))
+    published = (on_disk if output_folders(commit) else stored).groupBy("listener_id").count()
+    leftovers = _leftovers(commit, tables, stack(on_disk, _holders(commit, superseded)))
+    if count := leftovers.count():
+        log.warning("%d erased listeners still have data in files that await deletion", count)
+    return side_by_side(LISTENER, census, _row_counts(commit, "rows_left"), published, leftovers).select(
         "listener_id",
         "last_active_at",
-        F.coalesce("erased", F.lit(False)).alias("erased"),
+        F.coalesce("erased", F.col("paths").isNotNull()).alias("erased"),
         (or_zero("rows_before") - or_zero("rows_left")).alias("rows_removed"),
         or_zero("rows_left").alias("rows_left"),
-        or_zero("documents_left").alias("documents_left"),
+        or_zero("count").alias("documents_left"),
+        F.coalesce("paths", F.array()).alias("awaiting_deletion"),
     )
 
 
+def _holders(version: Version, folders: Sequence[str]) -> DataFrame:
+    """Each listener with the ``path`` of every Parquet folder, at or below the given ones, that has a row of theirs."""
+    if not folders:
+        return empty_table(version.spark, "listener_id BIGINT, path STRING")
+    rows = version.spark.read.schema("listener_id BIGINT").parquet(*folders, recursiveFileLookup=True)
+    held = rows.select("listener_id", "_metadata.file_path").dropna().distinct()
+    return held.select("listener_id", F.regexp_replace(path_of(F.col("file_path")), r"/[^/]+\z", "").alias("path"))
+
+
+def _leftovers(version: Version, tables: Sequence[Table], traces: DataFrame) -> DataFrame:
+    """The ``paths`` of the traces of each listener who is in no table in force."""
+    known = stack(*(version.read(table).select("listener_id") for table in tables if "listener_id" in table.columns))
+    unknown = traces.select("listener_id").distinct().join(known.distinct(), "listener_id", "left_anti")
+    theirs = lookup(traces, materialize(unknown), "listener_id", "left_semi")
+    return materialize(theirs.groupBy("listener_id").agg(F.sort_array(F.collect_set("path")).alias("paths")))
+
+
 def _last_activity(version: Version, polls: DataFrame | None) -> DataFrame:
     sources = [(version.read(HISTORY), "played_at_utc"), (version.read(POLL_PAGES), "fetched_at")]
     if polls is not None:
@@ -98,23 +125,7 @@ def _row_counts(version: Version, name: str) -> DataFrame:
 
 
 def _remove(commit: Commit, gone: DataFrame, tables: Sequence[Table]) -> None:
-    # The ids of erased plays are never given out again.
-    commit.marks[LAST_PLAY_ID] = last_play_id(commit)
     personal = {table for table in tables if commit.paths(table) and "listener_id" in table.columns}
     steps = (partial(commit.purge, table, gone) for table in personal - {HISTORY})
-    concurrently(commit.spark, partial(_remove_plays, commit, gone), *steps)
-    # Nobody can be taken out of a sketch, so the next update builds them afresh.
-    commit.clear(DAILY_SKETCHES)
-    commit.marks.pop(DAILY_SKETCHES.name, None)
-
-
-def _remove_plays(commit: Commit, gone: DataFrame) -> None:
-    """Rewrite only the date folders in which one of the listeners has a play."""
-    by_date = any(DATE_FOLDER in path for path in commit.paths(HISTORY))
-
-    def without_them(plays: DataFrame) -> DataFrame:
-        kept = lookup(plays, gone, "listener_id", "left_anti")
-        return kept.hint("rebalance", "played_at_date") if by_date else kept
-
-    if days := date_counts(matching(commit.read(HISTORY), gone), "played_at_local"):
-        commit.rewrite_dates(HISTORY, days, without_them, by_date)
+    concurrently(commit.spark, partial(remove_plays, commit, gone), *steps)
+    forget_sketches(commit)

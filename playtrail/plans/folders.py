@@ -1,7 +1,8 @@
 """The scheduled sync from files to files: landed pages in, each listener's two documents out.
 
-The store notes which files it has taken, in the commit that stores their plays. It also notes up to
-which commit the documents have been written out, so a run that stops before that is completed by the next.
+The store notes which files it has taken and how far it has listed the landing folder, in the commit that
+stores their plays. It also notes up to which commit the documents have been written out, so a run that stops
+before that is completed by the next.
 """
 
 import logging
@@ -14,16 +15,19 @@ from playtrail.operators.groups import stack
 from playtrail.operators.snapshots import document_pieces
 from playtrail.plans.steps import RejectedInput
 from playtrail.plans.sync import sync_within
-from playtrail.session import materialize
-from playtrail.sources import files, landing
-from playtrail.sources.layout import LANDED_FILES, REPORTS, SNAPSHOTS
-from playtrail.sources.store import Commit, Store
+from playtrail.session import empty_table
+from playtrail.sources import documents, files, landing
+from playtrail.sources.layout import LANDED_FILES, LANDING_MARKS, REPORTS, SNAPSHOTS
+from playtrail.sources.listing import DAY_FOLDER, Listing, list_files
+from playtrail.sources.store import Commit, Store, Version
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT_FILE = "snapshot.json"
 REPORT_FILE = "report.md"
 
+_OUTPUT_MARK = "documents/"
+
 
 def sync_folders(
     store: Store,
@@ -34,54 +38,97 @@ def sync_folders(
     as_of: date | None = None,
     strict: bool = False,
     publish: bool = True,
+    everyone: bool = False,
+    sweep: bool = False,
     reread: bool = False,
 ) -> DataFrame:
     """Sync the newly landed page files, and replace the files in ``output`` of the listeners who gained plays.
 
-    The other arguments and the result are those of ``sync_plays``. With ``reread``, files that earlier
-    runs took are read again, which brings in the items that a since corrected zone kept out.
+    A run lists only what lies beyond the marks of the last, or has visibly changed before them. A ``sweep``
+    lists everything, and so also finds a file that was put into a past day or rewritten in an old batch. With
+    ``reread``, all files are read again too, which brings in the items that a since corrected zone kept out.
+    The other arguments and the result are those of ``sync_plays``.
     """
+    folder = files.qualified(store.spark, pages_folder)
     with store.commit() as commit:
-        pages = take_new_pages(commit, pages_folder, strict, reread)
-        outcome = sync_within(commit, pages, listeners, snapshots, as_of, strict, publish)
+        listing = list_files(store.spark, folder) if sweep or reread else list_past_marks(commit, folder)
+        pages = take_pages(commit, listing, strict, reread)
+        outcome = sync_within(commit, pages, listeners, snapshots, as_of, strict, publish, everyone)
+        advance_marks(commit, folder, listing)
     if output:
         write_documents(store, output)
     return outcome
 
 
-def take_new_pages(commit: Commit, folder: str, strict: bool = False, reread: bool = False) -> DataFrame:
-    """The pages whose files no earlier run has taken at their present size.
+def list_past_marks(version: Version, folder: str) -> Listing:
+    """The files that may be new. The day before the latest stays open, for polls that were under way at midnight."""
+    latest_day = version.marks.get(f"landing/{folder}", 0)
+    return list_files(version.spark, folder, version.read(LANDING_MARKS), date.fromordinal(max(latest_day - 1, 1)))
+
+
+def advance_marks(commit: Commit, folder: str, listing: Listing) -> None:
+    """Note that the files of a listing have been dealt with. A day that lies in the future closes no other."""
+    day = F.regexp_extract("path", f"/{DAY_FOLDER.pattern}/", 1).try_cast("date")
+    count, latest = listing.files.agg(F.count("*"), F.max(F.when(day <= commit.started_at.date(), day))).first()
+    if latest:
+        commit.marks[f"landing/{folder}"] = max(latest.toordinal(), commit.marks.get(f"landing/{folder}", 0))
+    if count and listing.marks is not None:
+        elsewhere = commit.read(LANDING_MARKS).where(~F.col("path").startswith(f"{folder}/"))
+        commit.replace(LANDING_MARKS, stack(elsewhere, listing.marks).hint("rebalance"))
+
+
+def take_pages(commit: Commit, listing: Listing, strict: bool = False, reread: bool = False) -> DataFrame:
+    """Note the listed files that no earlier run has taken at their present size, and return their pages.
 
     A stray file is noted with its fault and logged, or raises ``RejectedInput`` if ``strict``.
     """
-    listed = landing.list_files(commit.spark, folder, *landing.PAGE_IDS)
-    if reread:
-        listed = materialize(listed)
-    unseen = materialize(listed.join(commit.read(LANDED_FILES), ["path", "bytes"], "left_anti"))
+    listed, identity = landing.with_ids(listing.files, *landing.PAGE_IDS), ["path", "bytes"]
+    batch = F.col("batch_id")
+    first, last, has_loose = listed.agg(F.min(batch), F.max(batch), F.bool_or(batch.isNull())).first()
+    near = batch.between(first, last) | (batch.isNull() & F.lit(bool(has_loose)))
+    taken = commit.read(LANDED_FILES, listed.select(*identity), where=near).select(*identity, F.lit(True).alias("seen"))
+    listed = listed.join(taken, identity, "left")
+    loaded = landing.load_page_files(listing, listed if reread else listed.where("seen IS NULL"))
+    unseen = loaded.where("seen IS NULL")
     if strays := landing.describe_strays(unseen):
         if strict:
             raise RejectedInput(strays)
         log.warning(strays)
-    commit.append(LANDED_FILES, unseen)
-    return landing.load_pages(listed if reread else unseen)
+    if not unseen.isEmpty():
+        commit.append(LANDED_FILES, unseen.select(*LANDED_FILES.columns).hint("rebalance").sortWithinPartitions(batch))
+    return landing.pages_in(loaded)
 
 
 def write_documents(store: Store, output: str) -> None:
     """Bring ``output/listener_id=<id>/`` up to date with the documents published since it was last written."""
-    mark = f"documents/{files.qualified(store.spark, output)}"
+    mark = _OUTPUT_MARK + files.qualified(store.spark, output)
     with store.commit() as commit:
         written = commit.marks.get(mark, 0) if files.exists(store.spark, output) else 0
         snapshots = document_pieces(commit.read(SNAPSHOTS, after=written))
         reports = commit.read(REPORTS, after=written).selectExpr("listener_id", "0L AS position", "report AS text")
         named = snapshots.withColumn("name", F.lit(SNAPSHOT_FILE)), reports.withColumn("name", F.lit(REPORT_FILE))
-        landing.write_document_files(stack(*named), output)
+        documents.write_document_files(stack(*named), output)
         commit.marks[mark] = commit.number
 
 
+def output_folders(version: Version) -> list[str]:
+    """The folders to which documents have been written out."""
+    return [mark.removeprefix(_OUTPUT_MARK) for mark in version.marks if mark.startswith(_OUTPUT_MARK)]
+
+
+def document_files(version: Version, *outputs: str) -> DataFrame:
+    """The ``listener_id`` and ``path`` of each snapshot and report that lies in one of the folders."""
+    spark = version.spark
+    found = (list_files(spark, output).files for output in outputs if files.exists(spark, output))
+    listed = landing.with_ids(stack(empty_table(spark, "path STRING"), *found), "listener_id")
+    is_document = F.substring_index("path", "/", -1).isin(SNAPSHOT_FILE, REPORT_FILE)
+    return listed.where(F.col("fault").isNull() & is_document).select("listener_id", "path")
+
+
 def withdrawn_documents(store: Store, output: str) -> DataFrame:
     """The ``path`` of each snapshot and report in ``output`` that the store no longer has, as after an erasure."""
     version = store.latest()
-    listed = materialize(landing.list_files(store.spark, output, "listener_id").where("fault IS NULL"))
+    listed = document_files(version, output)
     withdrawn = (
         listed.where(F.col("path").endswith(f"/{name}")).join(version.read(table), "listener_id", "left_anti")
         for name, table in ((SNAPSHOT_FILE, SNAPSHOTS), (REPORT_FILE, REPORTS))

@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from playtrail.operators.history import apply_zone_changes, date_counts, on_dates, zone_changes
 from playtrail.operators.joins import lookup
+from playtrail.operators.thinning import VERSION, thinning_outcomes
 from playtrail.plans.publish import mark_outdated
 from playtrail.plans.rollups import invalidate_rollups
 from playtrail.session import materialize, shuffle_width
-from playtrail.sources.layout import DISPLACED_PLAYS, HISTORY, KEYED_TABLES, LOG_TABLES
-from playtrail.sources.store import DATE_FOLDER, Store, Table
+from playtrail.sources.layout import (
+    DISPLACED_PLAYS,
+    HISTORY,
+    KEYED_TABLES,
+    LOG_TABLES,
+    SNAPSHOT_BACKUPS,
+    UNREADABLE_BACKUPS,
+)
+from playtrail.sources.partitions import DATE_FOLDER
+from playtrail.sources.store import Store, Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -107,3 +116,23 @@ def compact_logs(store: Store, keyed: Sequence[Table] = KEYED_TABLES) -> None:
             commit.merge_recent(table)
         for table in keyed:
             commit.merge_updates(table)
+
+
+def thin_backups(store: Store, table: Table = SNAPSHOT_BACKUPS) -> DataFrame:
+    """Cut a table of snapshot versions down to those that every play needs, and return each version's outcome.
+
+    Kept versions stay unchanged, and unreadable ones move to ``UNREADABLE_BACKUPS``. Both happen in one commit,
+    so a stop loses nothing. A second run finds nothing to drop, and writes nothing.
+    """
+    with store.commit() as commit:
+        backups = commit.read(table)
+        outcomes = materialize(thinning_outcomes(backups))
+
+        def versions(outcome: str) -> DataFrame:
+            chosen = outcomes.where(F.col("outcome") == outcome).select(*VERSION)
+            return lookup(backups, chosen, list(VERSION), "left_semi")
+
+        if not outcomes.where("outcome != 'kept'").isEmpty():
+            commit.append(UNREADABLE_BACKUPS, versions("unreadable"))
+            commit.replace(table, versions("kept"))
+    return outcomes

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.zones import today
 from playtrail.operators.reports import with_report
-from playtrail.operators.settings import defaults_of
+from playtrail.operators.selection import Selection
+from playtrail.operators.settings import defaults_of, with_settings
 from playtrail.operators.snapshots import build_snapshots, render_snapshots
 from playtrail.operators.summary import stats_summary
-from playtrail.plans.digests import summarize, update_digests
+from playtrail.plans.digests import summarize, update_digests, update_tails
 from playtrail.session import concurrently, materialize
 from playtrail.sources.layout import (
     COUNTERS,
@@ -30,21 +31,22 @@ from playtrail.sources.layout import (
 from playtrail.sources.store import Commit
 
 
-def save_snapshots(commit: Commit, snapshots: DataFrame) -> None:
-    """Replace the snapshots of the listeners who have a row in ``snapshots``."""
-    commit.upsert(SNAPSHOTS, _stamped(commit, snapshots), backup=SNAPSHOT_BACKUPS)
+def save_snapshots(commit: Commit, snapshots: DataFrame, size: int | None = None) -> None:
+    """Replace the snapshots of the listeners who have a row in ``snapshots``, of whom there are about ``size``."""
+    commit.upsert(SNAPSHOTS, _stamped(commit, snapshots), backup=SNAPSHOT_BACKUPS, size=size)
 
 
 def publish_snapshots(commit: Commit, listeners: DataFrame) -> None:
     """Rebuild everyone's snapshot from the history."""
-    save_snapshots(commit, build_snapshots(commit.read(HISTORY), listeners, commit.read(COUNTERS)))
+    counters = commit.read(COUNTERS)
+    save_snapshots(commit, build_snapshots(commit.read(HISTORY), listeners, counters), counters.count() or None)
 
 
 def publish_reports(commit: Commit, listeners: DataFrame, as_of: date | None = None) -> None:
     """Rebuild everyone's report from the history."""
-    as_of = as_of or today(defaults_of(listeners).zone_name)
-    summaries = stats_summary(commit.read(HISTORY), commit.read(COUNTERS), listeners, as_of, charts=["artist"])
-    _save_reports(commit, summaries)
+    as_of, counters = as_of or today(defaults_of(listeners).zone_name), commit.read(COUNTERS)
+    summaries = stats_summary(commit.read(HISTORY), counters, listeners, as_of, charts=["artist"])
+    _save_reports(commit, summaries, counters.count() or None)
 
 
 def publish(commit: Commit, listeners: DataFrame, as_of: date | None = None) -> None:
@@ -67,22 +69,38 @@ def refresh_changed(commit: Commit, listeners: DataFrame, as_of: date | None = N
     """
     if not commit.paths(OUTDATED_LISTENERS):
         return
-    outdated = commit.read(OUTDATED_LISTENERS)
+    outdated = Selection.of(commit.read(OUTDATED_LISTENERS))
     as_of = as_of or today(defaults_of(listeners).zone_name)
-    counters, _ = concurrently(
-        commit.spark, lambda: materialize(commit.read(COUNTERS, outdated)), lambda: update_digests(commit, listeners)
-    )
+    update_digests(commit, listeners)
+    counters, tails, figures = (commit.read(table, outdated) for table in (COUNTERS, SNAPSHOT_TAILS, LISTENER_FIGURES))
     concurrently(
         commit.spark,
-        lambda: save_snapshots(commit, render_snapshots(commit.read(SNAPSHOT_TAILS, outdated), counters)),
-        lambda: _save_reports(commit, summarize(commit.read(LISTENER_FIGURES, outdated), counters, as_of)),
+        lambda: save_snapshots(commit, render_snapshots(tails, counters), outdated.count),
+        lambda: _save_reports(commit, summarize(figures, counters, as_of), outdated.count),
     )
     commit.clear(OUTDATED_LISTENERS)
 
 
-def _save_reports(commit: Commit, summaries: DataFrame) -> None:
+def resize_snapshots(commit: Commit, listeners: DataFrame) -> int:
+    """Republish the snapshots that a changed size lengthens or shortens, without waiting for a play, and count them.
+
+    A longer snapshot is filled by reading the history backwards, only as far and only on the dates that it needs.
+    """
+    update_digests(commit, listeners)
+    held = commit.read(SNAPSHOT_TAILS).groupBy("listener_id").agg(F.max("recency").alias("held"))
+    stored = with_settings(commit.read(LISTENER_FIGURES).select("listener_id", "plays"), listeners, "snapshot_size")
+    unfit = stored.join(held, "listener_id").where("least(plays, snapshot_size) != held")
+    resized = Selection.of(materialize(unfit.select("listener_id")))
+    if resized.count:
+        update_tails(commit, resized, listeners)
+        snapshots = render_snapshots(commit.read(SNAPSHOT_TAILS, resized), commit.read(COUNTERS, resized))
+        save_snapshots(commit, snapshots, resized.count)
+    return resized.count
+
+
+def _save_reports(commit: Commit, summaries: DataFrame, size: int | None) -> None:
     reports = with_report(summaries).withColumn("top_artist", F.get("top_artists", 0)["name"])
-    commit.upsert(REPORTS, _stamped(commit, reports), backup=REPORT_BACKUPS)
+    commit.upsert(REPORTS, _stamped(commit, reports), backup=REPORT_BACKUPS, size=size)
 
 
 def _stamped(commit: Commit, documents: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.numbers import or_zero
 from playtrail.operators.charts import artist_credits
+from playtrail.operators.selection import Selection
 from playtrail.operators.sketches import daily_sketches, merge_sketches
-from playtrail.plans.steps import last_play_id
+from playtrail.plans.steps import LAST_PLAY_ID, last_play_id
 from playtrail.session import materialize
 from playtrail.sources.layout import ARTIST_TOTALS, DAILY_SKETCHES, HISTORY, LISTENER_FIGURES
-from playtrail.sources.store import Commit, Store, Table
+from playtrail.sources.store import Commit, Store, Table, Version
 
 ROLLUPS = (ARTIST_TOTALS, DAILY_SKETCHES, LISTENER_FIGURES)
 
@@ -69,13 +70,32 @@ def invalidate_rollups(commit: Commit) -> None:
         commit.marks.pop(table.name, None)
 
 
+def forget_sketches(commit: Commit) -> None:
+    """Have the next update build the sketches afresh, because nobody can be taken out of one."""
+    commit.clear(DAILY_SKETCHES)
+    commit.marks.pop(DAILY_SKETCHES.name, None)
+
+
+def unseen_plays(version: Version, table: Table, only: Selection | None = None) -> DataFrame:
+    """The plays that the table does not cover yet. Folders from before its last update are not opened."""
+    covered = version.marks.get(table.name)
+    if covered is None:
+        return version.read(HISTORY, only)
+    return version.read(HISTORY, only, version.marks.get(_commit_mark(table), 0), F.col("play_id") > covered)
+
+
 def take_unseen_plays(commit: Commit, table: Table) -> DataFrame | None:
-    """The plays that the table does not cover yet, if any, moving its mark past them."""
+    """The ``unseen_plays``, if there are any, moving the table's mark past them."""
     covered, last_id = commit.marks.get(table.name), last_play_id(commit)
     if covered == last_id:
         return None
-    commit.marks[table.name] = last_id
     if covered is None:
         commit.clear(table)
-        return commit.read(HISTORY)
-    return commit.read(HISTORY).where(F.col("play_id") > covered)
+    plays = unseen_plays(commit, table)
+    # This commit may still add plays, so only the one before it is wholly covered.
+    commit.marks |= {table.name: last_id, _commit_mark(table): commit.number - 1, LAST_PLAY_ID: last_id}
+    return plays
+
+
+def _commit_mark(table: Table) -> str:
+    return f"{table.name}/covered_commit"

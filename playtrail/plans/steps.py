@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from playtrail.operators.counters import ledger_entries
 from playtrail.operators.groups import stack
-from playtrail.operators.history import new_plays
+from playtrail.operators.history import date_counts, new_plays
+from playtrail.operators.joins import lookup
 from playtrail.operators.pages import calendar_columns, faults
 from playtrail.operators.ranking import number_rows
+from playtrail.operators.selection import Selection
 from playtrail.operators.settings import resolve_settings
-from playtrail.schemas import ARRIVAL
-from playtrail.session import empty_table, materialize
+from playtrail.schemas import ARRIVAL, PAGE
+from playtrail.session import concurrently, empty_table, materialize
 from playtrail.sources.layout import COUNTERS, HISTORY, LEDGER, REJECTED_ITEMS
+from playtrail.sources.partitions import DATE_FOLDER
 from playtrail.sources.store import Commit, Version
 
 log = logging.getLogger(__name__)
@@ -37,15 +40,20 @@ def check_settings(listeners: DataFrame, strict: bool = False) -> None:
         log.warning(message)
 
 
-def quarantine(commit: Commit, checked: DataFrame, strict: bool = False) -> None:
-    """Set the faults of stored ``checked`` items aside with their reason, or fail on them if ``strict``.
+def refuse_faults(checked: DataFrame) -> None:
+    """Fail if any of the ``checked`` items or their pages has a fault."""
+    if example := faults(checked).first():
+        raise RejectedInput(f"the pages hold faults, for example {example.asDict()}")
+
+
+def quarantine(commit: Commit, checked: DataFrame) -> None:
+    """Set the faults of stored ``checked`` items aside with their reason.
 
     A page that is checked again loses the faults that it no longer has, as after a corrected zone.
     """
-    if strict and (example := faults(checked).first()):
-        raise RejectedInput(f"the pages hold faults, for example {example.asDict()}")
-    earlier = commit.read(REJECTED_ITEMS, checked.where("item_pos <= 0").select("batch_id"))
-    commit.upsert(REJECTED_ITEMS, faults(checked).hint("rebalance"), removed=earlier)
+    earlier = commit.read(REJECTED_ITEMS, checked.where("item_pos <= 0").select(*PAGE))
+    if size := faults(checked).count() or earlier.count():
+        commit.upsert(REJECTED_ITEMS, faults(checked).hint("rebalance"), removed=earlier, size=size)
 
 
 def last_play_id(version: Version) -> int:
@@ -56,8 +64,12 @@ def last_play_id(version: Version) -> int:
 
 
 def add_plays(commit: Commit, incoming: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
-    """Append the ``incoming`` plays whose key is new to the history, and return them as stored."""
-    return append_new(commit, new_plays(incoming, commit.read(HISTORY), arrival), arrival)
+    """Append the stored ``incoming`` plays whose key is new to the history, and return them as stored."""
+    owners, last_id = concurrently(
+        commit.spark, lambda: Selection.of(incoming.select("listener_id")), lambda: last_play_id(commit)
+    )
+    fresh = new_plays(incoming, commit.read(HISTORY, where=owners.condition), arrival)
+    return append_new(commit, fresh, arrival, last_id)
 
 
 def as_stored(fresh: DataFrame, arrival: Sequence[str], last_id: int) -> tuple[DataFrame, int]:
@@ -67,13 +79,13 @@ def as_stored(fresh: DataFrame, arrival: Sequence[str], last_id: int) -> tuple[D
     return rows.select(*HISTORY.columns), count
 
 
-def append_new(commit: Commit, fresh: DataFrame, arrival: Sequence[str]) -> DataFrame:
+def append_new(commit: Commit, fresh: DataFrame, arrival: Sequence[str], last_id: int | None = None) -> DataFrame:
     """Append plays whose keys are known to be distinct and new, and return them as stored.
 
     All go into one folder, sorted by date: a folder per date would mean a tiny file for every date
     that a late play touches. Compaction moves them into date folders later.
     """
-    last_id = last_play_id(commit)
+    last_id = last_play_id(commit) if last_id is None else last_id
     added, count = as_stored(fresh, arrival, last_id)
     added = added.withColumn("created_at", F.lit(commit.started_at))
     if count:
@@ -82,6 +94,24 @@ def append_new(commit: Commit, fresh: DataFrame, arrival: Sequence[str]) -> Data
     return added
 
 
+def remove_plays(commit: Commit, listeners: DataFrame) -> None:
+    """Take all plays of a stored table of listeners out of the history. Their ids are never given out again.
+
+    Of the date folders, only those in which one of the listeners has a play are rewritten.
+    """
+    commit.marks[LAST_PLAY_ID] = last_play_id(commit)
+    by_date = any(DATE_FOLDER in path for path in commit.paths(HISTORY))
+
+    def without_them(plays: DataFrame) -> DataFrame:
+        kept = lookup(plays, listeners, "listener_id", "left_anti")
+        if not by_date:
+            return kept
+        return kept.hint("rebalance", "played_at_date").sortWithinPartitions("played_at_date", "listener_id")
+
+    if days := date_counts(commit.read(HISTORY, listeners)):
+        commit.rewrite_dates(HISTORY, days, without_them, by_date)
+
+
 def advance_counters(commit: Commit, checked: DataFrame, added: DataFrame) -> None:
     """Enter each polled page in the ledger, and raise its listener's counter by the plays it added.
 
@@ -94,11 +124,12 @@ def advance_counters(commit: Commit, checked: DataFrame, added: DataFrame) -> No
         .groupBy(*page)
         .agg(F.count("play_id").alias("new_plays"))
     )
-    first_poll = polls.agg(F.min("batch_id")).first()[0]
+    first_poll, last_poll = polls.agg(F.min("batch_id"), F.max("batch_id")).first()
     if first_poll is None:
         return
-    entered = commit.read(LEDGER).where(F.col("batch_id") >= first_poll).select(F.col("batch_id").alias("entered_id"))
-    unentered = polls.join(entered, F.expr("batch_id = entered_id AND new_plays = 0"), "left_anti")
-    entries = materialize(ledger_entries(unentered, commit.read(COUNTERS, polls.select("listener_id"))))
+    idle, polled = polls.where("new_plays = 0").select(*page), Selection.of(polls.select("listener_id"))
+    entered = commit.read(LEDGER, idle, where=F.col("batch_id").between(first_poll, last_poll))
+    entries = materialize(ledger_entries(polls.join(entered, page, "left_anti"), commit.read(COUNTERS, polled)))
     commit.append(LEDGER, entries)
-    commit.upsert(COUNTERS, entries.groupBy("listener_id").agg(F.max("total_plays").alias("play_count")))
+    totals = entries.groupBy("listener_id").agg(F.max("total_plays").alias("play_count"))
+    commit.upsert(COUNTERS, totals, size=polled.count)

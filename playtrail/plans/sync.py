@@ -9,21 +9,23 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.operators.groups import side_by_side, stack
+from playtrail.functions.numbers import or_zero
+from playtrail.operators.groups import listener_ids, side_by_side, stack
 from playtrail.operators.history import new_plays, with_instants
 from playtrail.operators.joins import skew_join
 from playtrail.operators.pages import WHOLE_PAGE, check_items, normalize_plays, valid_plays
 from playtrail.operators.rolling import roll_entries
+from playtrail.operators.selection import Selection
 from playtrail.operators.snapshots import render_snapshots, snapshot_states, usable_entries
 from playtrail.plans.digests import history_sizes, update_digests
 from playtrail.plans.publish import mark_outdated, refresh_changed, save_snapshots
-from playtrail.plans.steps import add_plays, advance_counters, as_stored, check_settings, quarantine
-from playtrail.schemas import ARRIVAL, LISTENER, NAMES, PLAY_KEY
+from playtrail.plans.steps import add_plays, advance_counters, as_stored, check_settings, quarantine, refuse_faults
+from playtrail.schemas import ARRIVAL, CALENDAR, LISTENER
 from playtrail.session import concurrently, materialize
 from playtrail.sources.layout import COUNTERS, REJECTED_ITEMS
 from playtrail.sources.store import Commit, Store
 
-_INCOMING = (*PLAY_KEY, "played_at_utc", *NAMES, *ARRIVAL)
+_PAGE_ORDER = ("batch_id", "page_file", "item_pos")
 
 
 def sync_plays(
@@ -34,15 +36,17 @@ def sync_plays(
     as_of: date | None = None,
     strict: bool = False,
     publish: bool = True,
+    everyone: bool = False,
 ) -> DataFrame:
     """The regular run: backfill ``snapshots``, merge ``pages``, count, and republish what changed.
 
-    Returns one row per listener with what the run added and refused, and the totals after it.
+    Returns what the run added and refused, and the totals after it, for each listener whom it polled
+    or backfilled. With ``everyone`` all others have a row too, for which whole tables have to be read.
     With ``strict``, invalid settings or any fault in the pages raise ``RejectedInput`` instead.
     A run that does not ``publish`` leaves that to the next one that does.
     """
     with store.commit() as commit:
-        return sync_within(commit, pages, listeners, snapshots, as_of, strict, publish)
+        return sync_within(commit, pages, listeners, snapshots, as_of, strict, publish, everyone)
 
 
 def sync_within(
@@ -53,6 +57,7 @@ def sync_within(
     as_of: date | None = None,
     strict: bool = False,
     publish: bool = True,
+    everyone: bool = False,
 ) -> DataFrame:
     """``sync_plays`` as a part of a given commit."""
     check_settings(listeners, strict)
@@ -61,15 +66,16 @@ def sync_within(
         refresh_changed(commit, listeners, as_of)
 
     is_rejected_item = F.col("reason").isNotNull() & (F.col("item_pos") != WHOLE_PAGE)
-    named = [table.select("listener_id") for table in (listeners, snapshots) if table is not None]
+    named = [table.select("listener_id") for table in (listeners, snapshots) if everyone and table is not None]
+    involved = None if everyone else Selection.of(materialize(listener_ids(checked, added)))
     figures = side_by_side(
         LISTENER,
         added.groupBy("listener_id").agg(
             F.count_if(F.col("batch_id").isNull()).alias("migrated_plays"), F.count("batch_id").alias("new_plays")
         ),
         checked.groupBy("listener_id").agg(F.count_if(is_rejected_item).alias("rejected_items")),
-        commit.read(COUNTERS).withColumnRenamed("play_count", "total_plays"),
-        history_sizes(commit),
+        commit.read(COUNTERS, involved).withColumnRenamed("play_count", "total_plays"),
+        history_sizes(commit, involved),
         *named,
     )
     return figures.fillna(0).withColumn("refreshed", F.lit(publish) & (F.col("new_plays") > 0))
@@ -89,14 +95,15 @@ def ingest(
     """
     checked, migrated = concurrently(
         commit.spark,
-        lambda: _check_pages(commit, pages, listeners, strict),
+        lambda: _check_pages(pages, listeners, strict),
         lambda: [] if snapshots is None else [_snapshot_plays(snapshots, listeners)],
     )
-    added = add_plays(commit, _incoming(checked, *migrated))
+    added = add_plays(commit, _incoming(checked, *migrated), _PAGE_ORDER)
     polled = added.where(F.col("batch_id").isNotNull())
     concurrently(
         commit.spark,
         lambda: advance_counters(commit, checked, polled),
+        lambda: quarantine(commit, checked),
         lambda: mark_outdated(commit, polled),
         lambda: update_digests(commit, listeners) if digest else None,
     )
@@ -112,14 +119,16 @@ def preview_sync(history: DataFrame, pages: DataFrame, listeners: DataFrame, sna
 def reject_items(store: Store, pages: DataFrame, listeners: DataFrame, strict: bool = False) -> DataFrame:
     """Only validate pages and quarantine their faults. Returns the whole quarantine."""
     with store.commit() as commit:
-        _check_pages(commit, pages, listeners, strict)
+        quarantine(commit, _check_pages(pages, listeners, strict))
     return commit.read(REJECTED_ITEMS)
 
 
 def append_plays(store: Store, pages: DataFrame, listeners: DataFrame, strict: bool = False) -> DataFrame:
     """Backfill the history from pages, leaving counters and documents alone. Returns the added plays."""
     with store.commit() as commit:
-        added = add_plays(commit, _incoming(_check_pages(commit, pages, listeners, strict)))
+        checked = _check_pages(pages, listeners, strict)
+        quarantine(commit, checked)
+        added = add_plays(commit, _incoming(checked), _PAGE_ORDER)
     return added
 
 
@@ -130,35 +139,38 @@ def migrate_snapshot(store: Store, snapshots: DataFrame, listeners: DataFrame) -
     return added
 
 
-def roll_snapshot(store: Store, snapshots: DataFrame, pages: DataFrame, listeners: DataFrame) -> DataFrame:
+def roll_snapshot(
+    store: Store, snapshots: DataFrame, pages: DataFrame, listeners: DataFrame, counters: DataFrame
+) -> DataFrame:
     """Advance snapshots by pages without any history, and save those that gained an entry.
 
-    Returns the entries of all snapshots afterwards, changed or not.
+    Returns the entries of all snapshots afterwards, with ``total_plays``. In a changed snapshot that is the
+    listener's counter plus all appended items, even those cut off again; the others keep their old total.
     """
     entries = materialize(roll_entries(usable_entries(snapshots), normalize_plays(pages, listeners), listeners))
-    changed = entries.where(F.col("appended") > 0)
-    totals = stack(
-        changed.where(F.col("item_pos") == 0).select("listener_id", F.col("appended").alias("total_plays")),
-        snapshot_states(snapshots).select("listener_id", "total_plays"),
-    )
-    counters = totals.groupBy("listener_id").agg(F.sum("total_plays").alias("play_count"))
-    lengths = skew_join(changed, changed.groupBy("listener_id").count(), "listener_id")
+    lists = entries.groupBy("listener_id").agg(F.count("*").alias("length"), F.max("appended").alias("gain"))
+    total = F.when(F.col("gain") > 0, or_zero("play_count") + F.col("gain")).otherwise(F.col("total_plays"))
+    totals = side_by_side(LISTENER, lists, counters, snapshot_states(snapshots).select("listener_id", "total_plays"))
+    totals = materialize(totals.select("listener_id", "length", total.alias("total_plays")))
+    rolled = skew_join(entries, totals, "listener_id")
     with store.commit() as commit:
-        if not changed.isEmpty():
-            counted_back = lengths.withColumn("recency", (F.col("count") - F.col("item_pos")).cast("int"))
-            save_snapshots(commit, render_snapshots(counted_back, counters))
-    return entries.drop("appended")
+        if not entries.where("appended > 0").isEmpty():
+            changed = rolled.where("appended > 0").withColumn("recency", F.expr("int(length - item_pos)"))
+            advanced = totals.selectExpr("listener_id", "total_plays AS play_count")
+            save_snapshots(commit, render_snapshots(changed, advanced))
+    return rolled.drop("appended", "length")
 
 
 def _incoming(checked: DataFrame, *migrated: DataFrame) -> DataFrame:
     """Polled and migrated plays. Their null ``batch_id`` puts snapshot entries before every polled item."""
-    return stack(valid_plays(checked).select(*_INCOMING), *migrated)
+    return stack(valid_plays(checked).drop(*CALENDAR), *migrated)
 
 
-def _check_pages(commit: Commit, pages: DataFrame, listeners: DataFrame, strict: bool) -> DataFrame:
+def _check_pages(pages: DataFrame, listeners: DataFrame, strict: bool) -> DataFrame:
     checked = materialize(check_items(pages, listeners))
-    quarantine(commit, checked, strict)
-    return checked
+    if strict:
+        refuse_faults(checked)
+    return checked if "page_file" in checked.columns else checked.withColumn("page_file", F.lit(""))
 
 
 def _snapshot_plays(snapshots: DataFrame, listeners: DataFrame) -> DataFrame:

@@ -9,12 +9,10 @@ from playtrail.operators.history import with_instants
 from playtrail.plans.publish import mark_outdated
 from playtrail.plans.steps import append_new
 from playtrail.session import materialize
-from playtrail.sources import files
+from playtrail.sources.exports import read_export, write_export
 from playtrail.sources.layout import COUNTERS, HISTORY, REJECTED_EXPORTS, RESTORED_PLAYS
 from playtrail.sources.store import Store
 
-_EXPORT_FILE = "tracks-{:05}.parquet"
-
 
 def adopt_history(store: Store, plays_path: str | None, counters_path: str | None = None) -> None:
     """Start an empty store from existing Parquet tables, which stay where they are and must not change."""
@@ -41,30 +39,12 @@ def import_tracks(store: Store, exports: DataFrame, listeners: DataFrame) -> Dat
 
 
 def export_tracks(plays: DataFrame, folder: str) -> DataFrame:
-    """Write plays in the export layout as an ordinary Parquet folder, and return the export as written.
+    """Make plays in the export layout the folder's export in force, and return it as written.
 
-    An earlier export stays as it is until the new one has been computed, and is then replaced file by
-    file. A folder that holds anything else is refused.
+    Readers switch from an earlier export at once, or, if the job stops, not at all. A folder that holds
+    anything else is refused.
     """
-    spark = plays.sparkSession
-    folder = files.qualified(spark, folder)
-    earlier = files.list_names(spark, folder) if files.exists(spark, folder) else []
-    if foreign := set(earlier).difference(map(_EXPORT_FILE.format, range(len(earlier)))):
-        raise FileExistsError(f"{folder} holds {min(foreign)}, which is no part of an export")
-
-    exported = to_export_layout(plays)
-    with files.draft_folder(spark, folder) as draft:
-        exported.write.parquet(f"{draft}/rows")
-        parts = [f"{draft}/rows/{name}" for name in files.list_names(spark, f"{draft}/rows")]
-        # Where the earlier export had more files, files without rows take their place.
-        if len(parts) < len(earlier):
-            exported.limit(0).write.parquet(f"{draft}/blank")
-            [blank] = files.list_names(spark, f"{draft}/blank")
-            for number in range(len(parts), len(earlier)):
-                parts.append(files.copy(spark, f"{draft}/blank/{blank}", f"{draft}/{number}"))
-        for number, part in enumerate(parts):
-            files.replace(spark, part, f"{folder}/{_EXPORT_FILE.format(number)}")
-    return spark.read.schema(exported.schema).parquet(folder)
+    return read_export(plays.sparkSession, write_export(to_export_layout(plays), folder))
 
 
 def restore_from_backups(store: Store, backups: DataFrame, listeners: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtrail.operators import backups, history, snapshots
 from playtrail.operators.reports import TEXT_COLUMNS
-from playtrail.plans import publish, sync
+from playtrail.plans import digests, publish, sync
 from playtrail.queries.common import AS_OF, new_store, store_over
 from playtrail.schemas import NAMES
 from playtrail.sources.layout import LEDGER, REPORTS, SNAPSHOTS
@@ -28,7 +28,8 @@ def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def roll_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance each snapshot file poll by poll without the history, and return the final entries."""
     tables = Tables(spark, data_dir)
-    return sync.roll_snapshot(new_store(spark), tables.snapshot_files, tables.poll_pages, tables.listeners)
+    inputs = (tables.snapshot_files, tables.poll_pages, tables.listeners, tables.play_counters)
+    return sync.roll_snapshot(new_store(spark), *inputs)
 
 
 def backup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,21 @@ def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("listener_id", "item_pos", "total_plays", *NAMES, "played_at")
 
 
+def resize_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the listeners' settings into force in a store that ran on the defaults, and read back the new snapshots.
+
+    These are the ones that their listener's size makes longer or shorter than the default one.
+    """
+    tables = Tables(spark, data_dir)
+    store = store_over(tables)
+    with store.commit() as commit:
+        digests.update_digests(commit, tables.listeners.limit(0))
+    with store.commit() as commit:
+        publish.resize_snapshots(commit, tables.listeners)
+    entries = snapshots.snapshot_entries(commit.read(SNAPSHOTS))
+    return entries.select("listener_id", "item_pos", "total_plays", *NAMES, "played_at")
+
+
 def listener_reports(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish each listener's Markdown report, and read it back with its sections."""
     tables = Tables(spark, data_dir)

@@ -56,7 +56,7 @@ def normalize_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_items(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Quarantine every bad page and item with its reason; ``strict`` raises on the first instead."""
     tables = Tables(spark, data_dir)
-    return sync.reject_items(new_store(spark), tables.poll_pages, tables.listeners, strict)
+    return sync.reject_items(new_store(spark), tables.poll_pages, tables.listeners, strict).drop("page_file")
 
 
 def dedup_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +112,8 @@ def migrate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_plays(spark: SparkSession, data_dir: str, as_of: date = AS_OF, strict: bool = False) -> DataFrame:
     """Run a whole sync, and return for each listener what it added and refused."""
     tables = Tables(spark, data_dir)
-    store = store_over(tables)
-    return sync.sync_plays(store, tables.poll_pages, tables.listeners, tables.snapshot_files, as_of, strict)
+    inputs = (tables.poll_pages, tables.listeners, tables.snapshot_files)
+    return sync.sync_plays(store_over(tables), *inputs, as_of, strict, everyone=True)
 
 
 def upsert_artist_totals(spark: SparkSession, data_dir: str) -> DataFrame:

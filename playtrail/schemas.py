@@ -9,6 +9,8 @@ SONG = ("song_name", "artists")
 NAMES = ("song_name", "artists", "album")
 CALENDAR = ("played_at_date", "played_at_hour", "played_at_weekday")
 ARRIVAL = ("batch_id", "item_pos")
+# A batch folder may hold several files, each of which is a page of its own.
+PAGE = ("listener_id", "batch_id", "page_file")
 TIME_ORDER = ("played_at_utc", "play_id")
 
 PLAYS = """
@@ -26,3 +28,4 @@ TRACK_EXPORTS = """
     played_at STRING, played_at_date STRING, played_at_hour INT, played_at_weekday STRING,
     created_at STRING
 """
+LANDING_MARKS = "path STRING, last_batch BIGINT, checksums ARRAY<BIGINT>"

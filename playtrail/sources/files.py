@@ -4,7 +4,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -26,6 +27,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def inputs_of(scan: DataFrame) -> list[str]:
+    """The addresses of all files that a reader has listed, empty ones included, fetched in one call."""
+    return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles()).split()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder, unless it is there."""
     system, location = _locate(spark, path)
@@ -59,20 +65,21 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
 
 def replace(spark: SparkSession, path: str, new_path: str) -> None:
     """Make a finished file appear under a path, in place of the earlier version there."""
-    _, location = _locate(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(location.toUri(), spark._jsc.hadoopConfiguration())
-    context.rename(location, _locate(spark, new_path)[1], options)
-
-
-def copy(spark: SparkSession, path: str, new_path: str) -> str:
-    """Copy a small file to a path that is still free, and return that path."""
     system, location = _locate(spark, path)
-    with closing(system.open(location)) as source, closing(system.create(_locate(spark, new_path)[1], False)) as target:
-        source.transferTo(target)
-    return new_path
+    _, new_location = _locate(spark, new_path)
+    system.mkdirs(new_location.getParent())
+    if not system.exists(new_location) and system.rename(location, new_location):
+        return
+    hadoop, configuration = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    try:
+        context = hadoop.FileContext.getFileContext(location.toUri(), configuration)
+    except Py4JJavaError:
+        # Some object stores cannot rename over a file, but show a rewritten one only once it is closed.
+        hadoop.FileUtil.copy(system, location, system, new_location, False, True, configuration)
+    else:
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context.rename(location, new_location, options)
 
 
 def discard(spark: SparkSession, folder: str) -> None:

@@ -1,133 +1,124 @@
-"""JSON and Markdown documents as single files, read into and written from the table layouts.
+"""Pages and snapshots that have landed as single JSON files, read into the table layouts.
 
-A poller saves each answer as ``listener_id=<id>/batch_id=<id>/<any name>``, and a listener's
-snapshot lies at ``listener_id=<id>/<any name>``. Files are read whole and decoded by the operators,
-so empty, multi-line and corrupt ones are no different from rows of the input tables. Tasks list and
-read them. Names that start with a dot or an underscore are passed over, so a poller can use one for a
-file that it is still writing.
+A poller saves each answer as ``listener_id=<id>/batch_id=<id>/<any name>``, best under a folder
+``landed_on=<date>`` for the day in UTC, and a listener's snapshot lies at ``listener_id=<id>/<any name>``.
+Files may be compressed with gzip. They are read whole and decoded by the operators, so empty, multi-line and
+corrupt ones are no different from rows of the input tables.
+
+A page is identified by its listener, its batch and its file. So a second file in a batch folder never takes
+the place of the first: it is another page, a copy that counts once, or a stray that is reported.
 """
 
+import gzip
 import logging
-from collections.abc import Iterator
-from itertools import chain, groupby
-from operator import itemgetter
+import zlib
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrail import schemas
-from playtrail.session import empty_table, materialize, ship_by_value, shuffle_width
+from playtrail.functions.payloads import parse_object
+from playtrail.operators.groups import stack
+from playtrail.session import empty_table, materialize, ship_by_value
 from playtrail.sources import files
-from playtrail.sources.task_files import locate, whole_file
+from playtrail.sources.listing import Listing, list_files
 
 log = logging.getLogger(__name__)
 
 PAGE_IDS = ("listener_id", "batch_id")
+# A full page takes some 100 KB. A file of this size is something else, and would exhaust a task in every run.
+MAX_PAGE_BYTES = 16 << 20
 
-_LISTED = "name STRING, bytes BIGINT, written_micros BIGINT"
-_LISTED_FIELDS = pa.schema({"name": pa.string(), "bytes": pa.int64(), "written_micros": pa.int64()})
-_FILES_AT_ONCE = 256
+_GZIP_MAGIC = b"\x1f\x8b"
 
 ship_by_value(__name__)
 
 
-def list_files(spark: SparkSession, folder: str, *ids: str) -> DataFrame:
-    """Each file's ``path``, ``bytes``, ``written_at`` and ``ids``, or the ``fault`` that its path lacks one."""
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(folder)
-    folder = files.qualified(spark, folder)
-    root = spark.range(1, numPartitions=1).selectExpr("'' AS name", "bigint(NULL) AS bytes", "0L AS written_micros")
-    top = materialize(root.mapInArrow(lambda batches: _expand(batches, folder, False), _LISTED))
-    found = top.repartition(shuffle_width(spark)).mapInArrow(lambda batches: _expand(batches, folder, True), _LISTED)
-
+def with_ids(listed: DataFrame, *ids: str) -> DataFrame:
+    """Add the ``ids`` that the folders of each ``path`` give, or the ``fault`` that it lacks one."""
     numbers = {name: F.regexp_extract("path", rf"/{name}=(-?\d+)/", 1).try_cast("long") for name in ids}
     fault = F.coalesce(*(F.when(F.col(name).isNull(), f"no folder {name}=<id>") for name in ids))
-    path, written_at = F.concat(F.lit(folder), "name"), F.timestamp_micros("written_micros")
-    listed = found.where("bytes IS NOT NULL").select(path.alias("path"), "bytes", written_at.alias("written_at"))
     return listed.withColumns(numbers).withColumn("fault", fault)
 
 
+def load_page_files(listing: Listing, wanted: DataFrame) -> DataFrame:
+    """Read some files of a listing, with their ``PAGE_IDS``, into a stored table that tells what each is.
+
+    A stray has a ``fault``: it lies outside a batch folder, is far too large, or is unreadable beside a
+    readable file. One that ``is_copy`` equals another of its batch. All others are pages, readable or not.
+    """
+    too_large = F.when(F.col("bytes") > MAX_PAGE_BYTES, "too large for a page")
+    wanted = wanted.withColumn("fault", F.coalesce("fault", too_large))
+    batch = Window.partitionBy(*PAGE_IDS)
+    is_readable = F.when(F.count("*").over(batch) > 1, parse_object(F.col("payload"), "error: STRING").isNotNull())
+    loaded = _with_payload(listing, wanted, *PAGE_IDS).withColumn("is_readable", is_readable)
+    roles = {
+        "fault": F.when(~F.col("is_readable") & F.bool_or("is_readable").over(batch), "unreadable beside a page"),
+        "is_copy": F.lag("payload").over(batch.orderBy("payload", "path")).eqNullSafe(F.col("payload")),
+    }
+    return materialize(stack(loaded.withColumns(roles).drop("is_readable"), wanted.where("fault IS NOT NULL")))
+
+
+def pages_in(loaded: DataFrame) -> DataFrame:
+    """The pages among loaded files, each with its time of writing as ``fetched_at`` and its name as ``page_file``."""
+    name = F.regexp_extract("path", r"(?s)/batch_id=-?\d+/(.*)", 1)
+    return loaded.where("fault IS NULL AND NOT is_copy").select(
+        "batch_id", "listener_id", F.col("written_at").alias("fetched_at"), "payload", name.alias("page_file")
+    )
+
+
 def describe_strays(listed: DataFrame) -> str | None:
-    """A message about the listed files that have a fault, if there are any."""
+    """A message about the files that have a fault, if there are any."""
     count, example = listed.where("fault IS NOT NULL").agg(F.count("*"), F.min(F.struct("path", "fault"))).first()
     return f"{count} stray files, for example {example.path}: {example.fault}" if count else None
 
 
-def load_pages(listed: DataFrame) -> DataFrame:
-    """The listed page files without a fault, with each file's time of writing as ``fetched_at``."""
-    return _with_payload(listed).selectExpr("batch_id", "listener_id", "written_at AS fetched_at", "payload")
-
-
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """All pages in a landing folder. Stray files are logged and left out."""
-    return load_pages(_list_and_warn(spark, folder, *PAGE_IDS))
+    listing = list_files(spark, folder)
+    return pages_in(_warn_of_strays(load_page_files(listing, with_ids(listing.files, *PAGE_IDS))))
 
 
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each listener's snapshot file; none without the folder. Stray files are logged and left out."""
     if not files.exists(spark, folder):
         return empty_table(spark, schemas.SNAPSHOT_FILES)
-    return _with_payload(_list_and_warn(spark, folder, "listener_id")).select("listener_id", "payload")
+    listing = list_files(spark, folder)
+    listed = _warn_of_strays(with_ids(listing.files, "listener_id"))
+    return _with_payload(listing, listed, "listener_id").select("listener_id", "payload")
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream that has a batch whenever files have landed, even if only empty ones."""
-    return spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
-
-
-def write_document_files(pieces: DataFrame, folder: str) -> None:
-    """Write or replace ``folder/listener_id=<id>/<name>`` with the pieces of ``text`` in order of ``position``."""
-    folder = files.qualified(pieces.sparkSession, folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = locate(folder)
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for (listener_id, name), own in groupby(rows, itemgetter("listener_id", "name")):
-            with whole_file(system, f"{base}/listener_id={listener_id}/{name}") as stream:
-                for piece in own:
-                    stream.write(piece["text"].encode())
-        return iter(())
-
-    spread = pieces.repartition(shuffle_width(pieces.sparkSession), "listener_id", "name")
-    ordered = spread.sortWithinPartitions("listener_id", "name", "position")
-    ordered.mapInArrow(write, "listener_id BIGINT").write.format("noop").mode("append").save()
+    """The stream of the files that land in a folder, with the columns of Spark's binary file source."""
+    schema = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
+    # By default Spark passes over a file that was written a week before the latest, but no page is too late.
+    source = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, maxFileAge="36500d")
+    return source.load(folder, schema=schema).where(F.col("length") <= MAX_PAGE_BYTES)
 
 
-def _list_and_warn(spark: SparkSession, folder: str, *ids: str) -> DataFrame:
-    listed = materialize(list_files(spark, folder, *ids))
+def _warn_of_strays(listed: DataFrame) -> DataFrame:
     if strays := describe_strays(listed):
         log.warning(strays)
     return listed
 
 
-def _expand(batches: Iterator[pa.RecordBatch], folder: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder, which has no ``bytes``, by what it holds."""
-    system, base = locate(folder)
-    for batch in batches:
-        yield batch.filter(batch["bytes"].is_valid()).cast(_LISTED_FIELDS)
-        for name in batch["name"].filter(batch["bytes"].is_null()).to_pylist():
-            found = [
-                {"name": below, "bytes": entry.size, "written_micros": (entry.mtime_ns or 0) // 1000}
-                for entry in system.get_file_info(fs.FileSelector(base + name, recursive=recursive))
-                if "/." not in (below := entry.path.removeprefix(base)) and "/_" not in below
-            ]
-            yield pa.RecordBatch.from_pylist(found, _LISTED_FIELDS)
+def _with_payload(listing: Listing, wanted: DataFrame, *together: str) -> DataFrame:
+    loaded = listing.with_content(wanted.where("fault IS NULL"), *together)
+    return loaded.withColumn("payload", _as_text(F.col("content"))).drop("content")
 
 
-def _with_payload(listed: DataFrame) -> DataFrame:
-    def read(path: str) -> str:
-        system, location = locate(path)
-        with system.open_input_stream(location) as stream:
-            return stream.read().decode(errors="replace")
-
+def _as_text(content: Column) -> Column:
     @F.arrow_udf("string")
-    def payloads(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for paths in batches:
-            for start in range(0, len(paths), _FILES_AT_ONCE):
-                yield pa.array(map(read, paths[start : start + _FILES_AT_ONCE].to_pylist()), pa.string())
-
-    # Paths are too small for Spark to share out the work that they stand for.
-    spread = listed.where("fault IS NULL").repartition(shuffle_width(listed.sparkSession))
-    return spread.withColumn("payload", payloads("path"))
+    def decode(contents: pa.Array) -> pa.Array:
+        return pa.array((_unpacked(data).decode(errors="replace") for data in contents.to_pylist()), pa.string())
+
+    return decode(content)
+
+
+def _unpacked(data: bytes) -> bytes:
+    """A damaged archive stays as it is, and so is unreadable like any other corrupt file."""
+    try:
+        return gzip.decompress(data) if data.startswith(_GZIP_MAGIC) else data
+    except (OSError, EOFError, zlib.error):
+        return data

@@ -44,21 +44,36 @@ LISTENER_FIGURES = Table(
     """,
     key=schemas.LISTENER,
 )
+# Where to look for a listener's earlier arrivals: a row for each date to which an update added plays.
+ARRIVAL_RUNS = Table(
+    "arrival_runs",
+    "listener_id BIGINT, first_id BIGINT, last_id BIGINT, played_at_date DATE, plays BIGINT",
+    key=("listener_id", "first_id"),
+)
+DIGESTS = (SNAPSHOT_TAILS, SUBJECT_TOTALS, LISTENER_FIGURES, ARRIVAL_RUNS)
 
 # Every landed file that a run has seen, with the ``fault`` for which it was set aside, if any.
-LANDED_FILES = Table("landed_files", "path STRING, bytes BIGINT, fault STRING")
+LANDED_FILES = Table("landed_files", "path STRING, bytes BIGINT, fault STRING, batch_id BIGINT")
+# How far each listener's landing folder has been listed.
+LANDING_MARKS = Table("landing_marks", schemas.LANDING_MARKS)
 # The settings under which a stream stored the plays of a page.
 PAGE_SETTINGS = Table(
     "page_settings", "batch_id BIGINT, listener_id BIGINT, zone_name STRING, snapshot_size INT, page_size INT"
 )
 
+# ``page_file`` is the name of the file within its batch folder, and empty for a page from a table.
 REJECTED_ITEMS = Table(
     "rejected_items",
-    "batch_id BIGINT, item_pos INT, listener_id BIGINT, reason STRING, played_at STRING",
-    key=schemas.ARRIVAL,
+    "batch_id BIGINT, item_pos INT, listener_id BIGINT, reason STRING, played_at STRING, page_file STRING",
+    key=(*schemas.PAGE, "item_pos"),
 )
 REJECTED_EXPORTS = Table("rejected_exports", f"{schemas.TRACK_EXPORTS}, outcome STRING", key=("listener_id", "row_id"))
 DISPLACED_PLAYS = Table("displaced_plays", HISTORY.schema)
+UNREADABLE_BACKUPS = Table("unreadable_backups", schemas.SNAPSHOT_BACKUPS)
+
+# What merging accounts leaves. Rows are filed under the account's ``listener_id``, and so are erased with it.
+RETIRED_IDS = Table("retired_ids", "retired_id BIGINT, listener_id BIGINT", key=("retired_id",))
+UNMERGED_PLAYS = Table("unmerged_plays", f"{HISTORY.schema}, retired_id BIGINT, outcome STRING")
 
 RESTORED_PLAYS = Table(
     "restored_plays",
@@ -85,21 +100,23 @@ DAILY_SKETCHES = Table(
 # The inputs that a store may keep as well, by their names in a folder of input tables.
 POLL_PAGES = Table("poll_pages", schemas.POLL_PAGES)
 TRACK_EXPORTS = Table("track_exports", schemas.TRACK_EXPORTS)
+RECEIVED_BACKUPS = Table("received_backups", schemas.SNAPSHOT_BACKUPS)
 INPUT_TABLES = {
     "listeners": Table("listeners", schemas.LISTENERS),
     "poll_pages": POLL_PAGES,
     "snapshot_files": Table("snapshot_files", schemas.SNAPSHOT_FILES),
-    "snapshot_backups": Table("received_backups", schemas.SNAPSHOT_BACKUPS),
+    "snapshot_backups": RECEIVED_BACKUPS,
     "track_exports": TRACK_EXPORTS,
 }
 
 # The tables to which every run adds a folder: those that only grow, and those that are updated by key.
 LOG_TABLES = (LEDGER, SNAPSHOT_BACKUPS, REPORT_BACKUPS, LANDED_FILES, PAGE_SETTINGS)
 KEYED_TABLES = (
-    *(COUNTERS, SNAPSHOTS, REPORTS, SNAPSHOT_TAILS, SUBJECT_TOTALS, LISTENER_FIGURES),
-    *(REJECTED_ITEMS, REJECTED_EXPORTS, ARTIST_TOTALS, DAILY_SKETCHES),
+    *(COUNTERS, SNAPSHOTS, REPORTS, *DIGESTS),
+    *(REJECTED_ITEMS, REJECTED_EXPORTS, ARTIST_TOTALS, DAILY_SKETCHES, RETIRED_IDS),
 )
 TABLES = (
-    *(HISTORY, OUTDATED_LISTENERS, DISPLACED_PLAYS, RESTORED_PLAYS),
+    *(HISTORY, OUTDATED_LISTENERS, LANDING_MARKS),
+    *(DISPLACED_PLAYS, UNMERGED_PLAYS, RESTORED_PLAYS, UNREADABLE_BACKUPS),
     *(*LOG_TABLES, *KEYED_TABLES, *INPUT_TABLES.values()),
 )

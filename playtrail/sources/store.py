@@ -20,27 +20,31 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtrail.operators.joins import lookup, matching
-from playtrail.session import empty_table, setting
-from playtrail.sources import files
-
-DATE_FOLDER = "/played_at_date="
+from playtrail.operators.joins import lookup
+from playtrail.operators.selection import Selection
+from playtrail.schemas import LISTENER
+from playtrail.session import empty_table, materialize
+from playtrail.sources import files, partitions
+from playtrail.sources.partitions import DATE_FOLDER
 
 _WRITE_FOLDER = re.compile(r"\w+/write=c(?P<commit>\d+)-\w+")
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. In one with a ``key``, a commit's rows supersede all earlier ones with their key."""
+    """A table of a store. In one with a ``key``, a commit's rows supersede all earlier ones with their key.
+
+    If the key starts with the listener, rows lie in buckets of listeners, by key or in another ``order``.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -63,22 +67,26 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
-    def read(self, table: Table, only: DataFrame | None = None, after: int = 0) -> DataFrame:
+    def read(
+        self, table: Table, only: DataFrame | Selection | None = None, after: int = 0, where: Column | None = None
+    ) -> DataFrame:
         """The table's current rows; none before its first write.
 
-        ``only`` is a stored table of some of the key columns. The rows that it does not name are
-        dropped as they are scanned, so an update shuffles no more than the keys that it touches.
-        With ``after``, the same goes for the keys that have not changed since that commit.
+        ``only`` is a stored table of some of the key columns. Other listeners' buckets are not opened, and
+        other keys are dropped as they are scanned. With ``after``, only what was written since that commit
+        is read. ``where`` filters the scan, so if a row passes it, so must all that supersede that row.
         """
-        return self._current(table, only, after).select(*table.columns)
-
-    def _current(self, table: Table, only: DataFrame | None = None, after: int = 0) -> DataFrame:
-        folders = self.folders.get(table.name, [])
-        rows = self._scan(table, table.stored_schema, folders)
-        if after:
+        return self._current(table, only, after, where).select(*table.columns)
+
+    def _current(
+        self, table: Table, only: DataFrame | Selection | None = None, after: int = 0, where: Column | None = None
+    ) -> DataFrame:
+        folders = [folder for folder in self.folders.get(table.name, []) if not after or _commit_of(folder) > after]
+        rows = self._scan(table.stored_schema, folders, only)
+        if after and table.key:
             rows = rows.where(F.col("_commit") > after)
-        if only is not None and folders:
-            rows = matching(rows, only)
+        if where is not None:
+            rows = rows.where(where)
         if table.key and len(folders) > 1:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_commit"), "_removed")
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
@@ -91,23 +99,16 @@ class Version:
     def _absolute(self, folder: str) -> str:
         return folder if _is_adopted(folder) else f"{self.root}/{folder}"
 
-    def _scan(self, table: Table, schema: str, folders: Sequence[str]) -> DataFrame:
-        def parquet(*paths: str, **options: str) -> DataFrame:
-            return self.spark.read.schema(schema).options(**options).parquet(*map(self._absolute, paths))
-
-        # Adopted data may be partitioned in its own way, so each such path is read by itself.
-        scans = [parquet(folder) for folder in folders if _is_adopted(folder)]
-        own = [folder for folder in folders if not _is_adopted(folder)]
-        if flat := [folder for folder in own if DATE_FOLDER not in folder]:
-            scans.append(parquet(*flat))
-        if dated := [folder for folder in own if DATE_FOLDER in folder]:
-            # Spark would otherwise start a task for each date folder just to list it.
-            with setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-                scans.append(parquet(*dated, basePath=f"{self.root}/{table.name}"))
-        if not scans:
+    def _scan(self, schema: str, folders: Sequence[str], only: DataFrame | Selection | None = None) -> DataFrame:
+        if not folders:
             return empty_table(self.spark, schema)
-        columns = StructType.fromDDL(schema).names
-        return reduce(DataFrame.union, (scan.select(*columns) for scan in scans))
+        selection = None if only is None else Selection.of(only)
+        own = (self._absolute(folder) for folder in folders if not _is_adopted(folder))
+        # Adopted data may be partitioned in its own way, so each such path is read by itself.
+        scans = [self.spark.read.schema(schema).parquet(folder) for folder in folders if _is_adopted(folder)]
+        scans += partitions.scans(self.spark, own, schema, selection)
+        rows = reduce(DataFrame.union, (scan.select(*StructType.fromDDL(schema).names) for scan in scans))
+        return selection.narrow(rows) if selection else rows
 
 
 @dataclass
@@ -134,20 +135,27 @@ class Commit(Version):
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         self.folders[table.name] = self._write(table, rows.select(*table.columns))
+        self.marks.pop(_merged_mark(table), None)
 
     def upsert(
-        self, table: Table, rows: DataFrame, removed: DataFrame | None = None, backup: Table | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        backup: Table | None = None,
+        size: int | None = None,
     ) -> None:
         """Update or insert ``rows`` by key, and drop the other keys in ``removed``.
 
         Only the changes are written, at most once per table and commit. The ``backup`` table
-        shares the written folder, and so keeps every version of a row at no extra cost.
+        shares the written folder, and so keeps every version of a row at no extra cost. A caller
+        that knows the rough ``size`` of the changes saves the pass that counts them.
         """
         changes = rows.select(*table.columns, F.lit(False).alias("_removed"))
         if removed is not None:
             tombstones = removed.select(*table.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        written = self._write(table, changes.withColumn("_commit", F.lit(self.number).cast("long")))
+        written = self._write(table, changes.withColumn("_commit", F.lit(self.number).cast("long")), size=size)
         self._add(table, written)
         if backup is not None:
             self._add(backup, written)
@@ -165,7 +173,7 @@ class Commit(Version):
         for folder in self.folders.get(table.name, []):
             is_other_date = DATE_FOLDER in folder and folder.partition(DATE_FOLDER)[2] not in days
             (untouched if is_other_date or folder in spare else touched).append(folder)
-        rows = change(self._scan(table, table.schema, touched))
+        rows = change(self._scan(table.schema, touched))
         self.folders[table.name] = untouched + self._write(table, rows.select(*table.columns), by_date)
 
     def merge_recent(self, table: Table) -> None:
@@ -173,31 +181,35 @@ class Commit(Version):
         mark = _merged_mark(table)
         folders, merged = self.folders.get(table.name, []), self.marks.get(mark, 0)
         if len(folders) > merged + 1:
-            recent = self._scan(table, table.schema, folders[merged:])
+            recent = self._scan(table.schema, folders[merged:])
             folders[merged:] = self._write(table, recent)
             self.marks[mark] = len(folders)
 
     def merge_updates(self, table: Table) -> None:
-        """Merge the folders of a keyed table into one, in order of key so that lookups skip most of it."""
-        if len(self.folders.get(table.name, [])) > 1:
-            self.folders[table.name] = self._write(table, self._current(table).orderBy(*table.key))
+        """Merge the folders of a keyed table into one."""
+        if len(folders := self.folders.get(table.name, [])) > 1:
+            size = self._scan(table.schema, folders).count()
+            self.folders[table.name] = self._write(table, self._current(table), size=size)
 
     def purge(self, table: Table, keys: DataFrame) -> None:
         """Rewrite a table without the rows that the stored table ``keys`` names, if any of its folders holds one."""
-        if not matching(self._scan(table, table.stored_schema, self.folders.get(table.name, [])), keys).isEmpty():
+        if not self._scan(table.stored_schema, self.folders.get(table.name, []), keys).isEmpty():
             self.folders[table.name] = self._write(table, lookup(self._current(table), keys, keys.columns, "left_anti"))
             self.marks.pop(_merged_mark(table), None)
 
     def _add(self, table: Table, folders: Sequence[str]) -> None:
         self.folders.setdefault(table.name, []).extend(folders)
 
-    def _write(self, table: Table, rows: DataFrame, by_date: bool = False) -> list[str]:
-        folder = f"{table.name}/write=c{self.number}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._absolute(folder), partitionBy="played_at_date" if by_date else None)
-        self.written.add(self._absolute(folder))
-        if not by_date:
-            return [folder]
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, self._absolute(folder))]
+    def _write(self, table: Table, rows: DataFrame, by_date: bool = False, size: int | None = None) -> list[str]:
+        path = f"{self.root}/{table.name}/write=c{self.number}-{uuid.uuid4().hex}"
+        if table.key[:1] == LISTENER:
+            if size is None:
+                size = (rows := materialize(rows)).count()
+            paths = [path := partitions.write_bucketed(rows, path, table.order or table.key, size)]
+        else:
+            paths = partitions.write_plain(rows, path, by_date)
+        self.written.add(path)
+        return [written.removeprefix(f"{self.root}/") for written in paths]
 
 
 class Store:
@@ -272,6 +284,10 @@ def _merged_mark(table: Table) -> str:
     return f"{table.name}/merged_folders"
 
 
+def _commit_of(folder: str) -> int:
+    return 0 if _is_adopted(folder) else int(_WRITE_FOLDER.match(folder)["commit"])
+
+
 def _is_adopted(folder: str) -> bool:
     """Adopted data is listed by its full address, and the store's own folders relative to its root."""
     return ":" in folder

@@ -1,6 +1,7 @@
 """Single files as tasks read and write them, through Arrow's file systems.
 
-Spark's own readers skip empty files, and its writers cannot give a file its name.
+Spark's own readers skip empty files and gather every listing on the driver, and its writers cannot give a
+file its name. Arrow does not see Hadoop's settings, though, so it is used only where that is known to do no harm.
 """
 
 import uuid
@@ -10,14 +11,22 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 from playtrail.session import ship_by_value
 
 BUFFER_BYTES = 1 << 20
+# The schemes, separated by commas, under which Arrow on the executors finds the same files as Spark.
+SCHEMES_SETTING = "spark.playtrail.taskFileSchemes"
 
 ship_by_value(__name__)
 
 
+def can_open(spark: SparkSession, location: str) -> bool:
+    """Whether tasks may open an absolute path themselves. By default that holds for mounted folders only."""
+    return location.partition(":")[0] in spark.conf.get(SCHEMES_SETTING, "file").split(",")
+
+
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for an absolute path as Hadoop writes it."""
     return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))

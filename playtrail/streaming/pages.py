@@ -16,7 +16,7 @@ from playtrail.operators.history import stored_keys
 from playtrail.operators.joins import lookup
 from playtrail.operators.pages import normalize_plays, parse_pages
 from playtrail.operators.settings import with_settings
-from playtrail.plans.folders import take_new_pages, write_documents
+from playtrail.plans.folders import take_pages, write_documents
 from playtrail.plans.publish import refresh_changed
 from playtrail.plans.steps import check_settings
 from playtrail.plans.sync import ingest
@@ -24,8 +24,9 @@ from playtrail.schemas import LISTENER, NAMES, PLAY_KEY
 from playtrail.session import concurrently, materialize
 from playtrail.sources.landing import watch_folder
 from playtrail.sources.layout import PAGE_SETTINGS
+from playtrail.sources.listing import listing_of
 from playtrail.sources.store import Commit, Store, Table
-from playtrail.streaming.runner import start_stream
+from playtrail.streaming.runner import batch_files, start_stream
 from playtrail.streaming.spans import extend_spans, span_table
 
 DISTINCT_PLAYS = Table(
@@ -77,12 +78,14 @@ def stream_folders(
 ) -> StreamingQuery:
     """Like ``stream_ingest``, from page files to the document files in ``output``.
 
-    Spark's file source has no row for an empty file, so it only tells that something has landed. The
-    files are then taken in as by a sync, and those that a sync has already taken are not read again.
+    The file source's batch is what gets ingested, so the folder is listed once for it. Empty files are
+    quarantined, strays are reported, and files that a sync has taken are passed over. The source takes
+    each path once, so a poller must write under a hidden name until a file is complete.
     """
 
-    def sync_batch(commit: Commit, _: DataFrame) -> None:
-        _sync_batch(commit, take_new_pages(commit, landing), listeners(), as_of)
+    def sync_batch(commit: Commit, batch: DataFrame) -> None:
+        listing = listing_of(materialize(batch), batch_files(store, "landing"))
+        _sync_batch(commit, take_pages(commit, listing), listeners(), as_of)
 
     def write_files() -> None:
         if output:

@@ -1,10 +1,13 @@
 """Starting streams whose micro-batches commit to a store exactly once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playtrail.sources import files
 from playtrail.sources.store import Commit, Store
 
 
@@ -38,4 +41,21 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(commit_batch)
-    return writer.start(checkpointLocation=f"{store.root}/streams/{name}")
+    return writer.start(checkpointLocation=_checkpoint(store, name))
+
+
+def batch_files(store: Store, name: str) -> DataFrame:
+    """The address of each file in the running batch of a stream over one folder, from the stream's checkpoint.
+
+    The file source notes there what it has listed for the batch. That includes empty files, which give no rows.
+    """
+    spark, checkpoint = store.spark, _checkpoint(store, name)
+    batch_number = spark.sparkContext.getLocalProperty("streaming.sql.batchId")
+    offset = json.loads(files.read_text(spark, f"{checkpoint}/offsets/{batch_number}").splitlines()[-1])["logOffset"]
+    noted = f"{checkpoint}/sources/0/{offset}"
+    entries = spark.read.json(noted if files.exists(spark, noted) else f"{noted}.compact", "path STRING, batchId LONG")
+    return entries.where(F.col("batchId") == offset).select("path")
+
+
+def _checkpoint(store: Store, name: str) -> str:
+    return f"{store.root}/streams/{name}"

@@ -7,31 +7,50 @@ batch. Keeping the spans in a table instead lets a batch rewrite only those that
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.functions.times import pause_exceeds
+from playtrail.functions.times import DAY_SECONDS, pause_exceeds
+from playtrail.operators.groups import stack
 from playtrail.operators.joins import lookup
 from playtrail.operators.sessions import session_spans
 from playtrail.session import materialize
-from playtrail.sources.store import Commit, Table
+from playtrail.sources.store import Commit, Table, Version
 
 
 def span_table(name: str) -> Table:
-    """A table of each listener's spans, with the number of events in each."""
+    """A table of each listener's spans, with the number of events in each. The recent ones lie together."""
     schema = "listener_id BIGINT, started_at TIMESTAMP_LTZ, ended_at TIMESTAMP_LTZ, events BIGINT"
-    return Table(name, schema, key=("listener_id", "started_at"))
+    return Table(name, schema, key=("listener_id", "started_at"), order=("ended_at",))
 
 
 def extend_spans(commit: Commit, table: Table, events: DataFrame, instant: str, gap: int) -> DataFrame:
     """Merge events into the stored spans, writing only the spans that change. Returns the events' listeners."""
     extents = events.groupBy("listener_id").agg(F.min(instant).alias("first"), F.max(instant).alias("last"))
     extents = materialize(extents)
-    touched = extents.select("listener_id")
     known = materialize(
-        lookup(commit.read(table, touched), extents, "listener_id")
+        lookup(_spans_around(commit, table, extents, gap), extents, "listener_id")
         .where(~pause_exceeds(F.col("ended_at"), F.col("first"), gap))
         .where(~pause_exceeds(F.col("last"), F.col("started_at"), gap))
         .select(*table.columns)
     )
     merged = materialize(session_spans(events, instant, gap, known))
     changed, absorbed = merged.join(known, table.columns, "left_anti"), known.join(merged, list(table.key), "left_anti")
-    commit.upsert(table, changed, removed=absorbed)
-    return touched
+    commit.upsert(table, changed, removed=absorbed, size=merged.count())
+    return extents.select("listener_id")
+
+
+def _spans_around(version: Version, table: Table, extents: DataFrame, gap: int) -> DataFrame:
+    """Stored spans that include all within ``gap`` of a listener's extent, from scans bounded by listener and time.
+
+    Listeners whose events start over a day before most do are read apart, so one late event does not
+    open everybody's past. The end of a span only ever moves on, so a bound on it revives no earlier version.
+    """
+    start = F.unix_seconds("first")
+    usual = extents.agg(F.percentile_approx(start, 0.5, 100)).first()[0] if version.paths(table) else None
+    if usual is None:
+        return version.read(table).limit(0)
+    is_late = start < usual - DAY_SECONDS
+    parts = []
+    for late, first, last in extents.groupBy(is_late).agg(F.min(start), F.max(F.unix_seconds("last"))).collect():
+        since, until = (F.timestamp_seconds(F.lit(second)) for second in (first - gap, last + gap + 1))
+        near = (F.col("started_at") < until) & (F.col("ended_at").isNull() | (F.col("ended_at") >= since))
+        parts.append(version.read(table, extents.where(is_late == late).select("listener_id"), where=near))
+    return stack(*parts)

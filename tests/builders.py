@@ -93,15 +93,15 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
-def land(folder: Path, text: str) -> None:
-    """Save a document in a folder of its own."""
-    folder.mkdir(parents=True)
-    (folder / "document.json").write_text(text, encoding="utf-8")
+def land(folder: Path, content: str | bytes, name: str = "document.json") -> None:
+    """Save a document in a folder that need not exist yet."""
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
 
 
-def land_page(folder: Path, listener_id: int, batch_id: int, *items) -> None:
+def land_page(folder: Path, listener_id: int, batch_id: int, *items, name: str = "document.json") -> None:
     """Save a page where a poller would."""
-    land(folder / f"listener_id={listener_id}/batch_id={batch_id}", json.dumps({"items": items}, indent=2))
+    land(folder / f"listener_id={listener_id}/batch_id={batch_id}", json.dumps({"items": items}, indent=2), name)
 
 
 def _arrow_table(schema: str, rows) -> pa.Table:

@@ -1,6 +1,7 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -29,6 +30,7 @@ def spark():
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.hadoop.fs.viewfs.mounttable.cluster.link./disk", "file:///")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -78,3 +80,9 @@ def data_dir(request) -> str:
 def store(spark, tmp_path) -> Store:
     """A store that has not been written yet."""
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(params=["mounted", "through Spark only"])
+def address(request) -> Callable[[Path], str]:
+    """Spells a local path as it is, and in turn under a scheme that only Hadoop's file systems can open."""
+    return str if request.param == "mounted" else "viewfs://cluster/disk{}".format

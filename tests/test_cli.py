@@ -46,7 +46,11 @@ def test_sync_from_files_then_report(run, tmp_path):
     }
     assert run("compact") == [{"rewritten_dates": 2}]
     assert sum("/history/" in row["path"] for row in run("superseded")) == 2
+    assert run("resize", "--snapshot-size", 1) == [{"resized_snapshots": 1}]
+    assert run("thin") == [{"outcome": "dropped", "count": 2}, {"outcome": "kept", "count": 3}]
     assert run("restore") == [{"restored_plays": 0}]
+    assert run("warehouse", "--to", tmp_path / "warehouse") == [{"loaded_plays": 3}]
+    assert run("merge-accounts") == []
 
 
 def test_the_stream_resumes_with_the_files_that_landed_meanwhile(run, store, tmp_path):
@@ -58,7 +62,7 @@ def test_the_stream_resumes_with_the_files_that_landed_meanwhile(run, store, tmp
     assert run("stream", "--pages", tmp_path / "pages") == [{"history_plays": 2}]
     land(tmp_path / "pages/listener_id=1/batch_id=3", "")
     assert run("stream", "--pages", tmp_path / "pages", "--files", tmp_path / "out") == [{"history_plays": 2}]
-    assert rows(store.read(REJECTED_ITEMS)) == [(3, -1, 1, "unreadable_page", None)]
+    assert rows(store.read(REJECTED_ITEMS)) == [(3, -1, 1, "unreadable_page", None, "document.json")]
     assert "**2** songs" in (tmp_path / "out/listener_id=1/report.md").read_text(encoding="utf-8")
 
 
@@ -96,7 +100,8 @@ def test_erase_spares_recently_polled_listeners_and_lists_withdrawn_files(run, t
     os.utime(pages / "listener_id=1/batch_id=1/document.json", (utc("2020-01-03").timestamp(),) * 2)
     run("sync", "--pages", pages, "--files", out)
 
-    assert run("erase", "--before", "2021-01-01", "--pages", pages) == [{"erased": 1, "rows_removed": 2}]
+    [erased] = run("erase", "--before", "2021-01-01", "--pages", pages)
+    assert (erased["listener_id"], erased["rows_removed"], erased["documents_left"]) == (1, 2, 2)
     withdrawn = [row["path"].partition("/out/")[2] for row in run("superseded", "--files", out)]
     assert sorted(filter(None, withdrawn)) == ["listener_id=1/report.md", "listener_id=1/snapshot.json"]
-    assert run("sync", "--pages", pages)[0]["history_plays"] == 1
+    assert run("sync", "--pages", pages, "--sweep", "--everyone")[0]["history_plays"] == 1

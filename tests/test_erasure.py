@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from playtrail.plans import erasure, maintenance, rollups, sync
+from playtrail.plans import erasure, folders, maintenance, rollups, sync
 from playtrail.queries import upkeep
 from playtrail.sources.layout import DAILY_SKETCHES, HISTORY, TABLES
 from playtrail.sources.store import Commit, Store, Table
@@ -70,7 +70,7 @@ def test_a_rerun_after_a_stop_erases_from_every_table_and_spares_the_others(root
     assert store.read(HISTORY).count() == 4
 
     account = rows(erasure.erase_listeners(store, CUTOFF))
-    assert [row[2:] for row in account] == [(True, 3, 0, 0), (False, 0, 3, 2)]
+    assert [row[2:6] for row in account] == [(True, 3, 0, 0), (False, 0, 3, 2)]
     assert others_rows(store) == before
     assert later_date and set(later_date) < set(store.latest().paths(HISTORY))
     assert store.read(DAILY_SKETCHES).isEmpty()
@@ -80,14 +80,33 @@ def test_a_rerun_after_a_stop_erases_from_every_table_and_spares_the_others(root
     assert set(files_before) <= set(files_after)
     superseded = tuple(store.superseded_paths())
     assert all(path.startswith(superseded) for path, listeners in files_after.items() if GONE in listeners)
+    holders = sorted({path.rpartition("/")[0] for path, listeners in files_after.items() if GONE in listeners})
+    assert [row[6] for row in account] == [holders, []]
 
     number = store.latest().number
-    assert rows(erasure.erase_listeners(store, CUTOFF)) == account[1:]
+    assert rows(erasure.erase_listeners(store, CUTOFF)) == [(GONE, None, True, 0, 0, 0, holders), account[1]]
     assert store.latest().number == number
     added = sync.append_plays(store, pages_frame(page(4, 2, [item("2024-04-01T10:00:00Z")])), listeners_frame())
     assert rows(added.select("play_id")) == [(5,)]
 
 
+def test_published_files_count_until_they_are_really_gone(spark, root, tmp_path):
+    folders.write_documents(Store(spark, str(root)), str(tmp_path / "out"))
+    gone, other = rows(erasure.erase_listeners(Store(spark, str(root)), CUTOFF))
+    theirs = {f"file:{path}" for path in tmp_path.glob(f"out/listener_id={GONE}/*")}
+    assert gone[5] == len(theirs) == 2 and theirs < set(gone[6])
+
+    # What a retention policy would leave: a copy without the listed paths.
+    def listed(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if f"file:{folder}/{name}" in gone[6]]
+
+    cleared = shutil.copytree(root, tmp_path / "cleared", ignore=listed)
+    for path in theirs:
+        Path(path.removeprefix("file:")).unlink()
+    assert set().union(*listeners_by_file(cleared).values()) == {2}
+    assert rows(erasure.erase_listeners(Store(spark, str(cleared)), CUTOFF)) == [other]
+
+
 def test_superseded_folders_of_the_same_run_are_removed(tmp_path, store):
     old, recent = (page(n, n, [item(f"{year}-07-01T10:00:00Z")], f"{year}-07-02") for n, year in ((1, 2023), (2, 2024)))
     sync.append_plays(store, pages_frame(old, recent), listeners_frame())

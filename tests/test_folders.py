@@ -8,9 +8,9 @@ from playtrail.operators import snapshots
 from playtrail.operators.settings import Defaults, with_defaults
 from playtrail.plans import folders, publish
 from playtrail.queries.common import store_over
-from playtrail.sources import landing, layout
+from playtrail.sources import documents, layout
 from playtrail.sources.tables import Tables
-from tests.builders import entry, item, land, land_page, listeners_frame, play, write_tables
+from tests.builders import entry, frame, item, land, land_page, listeners_frame, play, write_tables
 from tests.comparison import rows
 
 
@@ -19,7 +19,7 @@ def test_runs_take_each_file_once_and_replace_only_changed_documents(store, tmp_
     listeners = with_defaults(listeners_frame(), Defaults("Asia/Tokyo", snapshot_size=1))
 
     def run() -> list[tuple]:
-        outcome = folders.sync_folders(store, str(pages), str(out), listeners)
+        outcome = folders.sync_folders(store, str(pages), str(out), listeners, everyone=True)
         return rows(outcome.select("listener_id", "new_plays", "rejected_items"))
 
     def stop(*_):
@@ -39,7 +39,7 @@ def test_runs_take_each_file_once_and_replace_only_changed_documents(store, tmp_
     untouched = {path: path.stat().st_mtime_ns for path in (out / "listener_id=2").iterdir()}
     land_page(pages, 1, 5, item("2024-01-02T11:00:00Z", "Zoë"))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(landing, "write_document_files", stop)
+        patch.setattr(documents, "write_document_files", stop)
         run()
     assert run() == [(1, 0, 0), (2, 0, 0), (3, 0, 0)]
 
@@ -57,7 +57,7 @@ def test_rereading_brings_in_what_a_misspelt_zone_kept_out(store, tmp_path):
         assert (store.read(layout.HISTORY).count(), store.read(layout.LANDED_FILES).count()) == (plays, 1)
 
 
-def test_a_long_snapshot_is_stored_in_parts_and_written_as_one_document(spark, tmp_path, monkeypatch):
+def test_a_long_snapshot_is_stored_in_parts_and_written_as_one_document(spark, tmp_path, monkeypatch, address):
     monkeypatch.setattr(snapshots, "PART_ENTRIES", 3)
     # In this session only two rows per listener are cut early, so the others take the range sort.
     session = spark.newSession()
@@ -67,7 +67,7 @@ def test_a_long_snapshot_is_stored_in_parts_and_written_as_one_document(spark, t
     store = store_over(tables)
     with store.commit() as commit:
         publish.publish_snapshots(commit, tables.listeners)
-    folders.write_documents(store, str(tmp_path / "out"))
+    folders.write_documents(store, address(tmp_path / "out"))
 
     stored = store.read(layout.SNAPSHOTS)
     assert rows(stored.select("first_pos")) == [(0,), (2,), (5,)]
@@ -77,3 +77,19 @@ def test_a_long_snapshot_is_stored_in_parts_and_written_as_one_document(spark, t
         "total_plays": 0,
         "tracks": [entry(f"01/01/2024 - 10:{n:02}:00", f"[{n}]}}") for n in range(2, 10)],
     }
+
+
+def test_documents_keep_their_paths_and_are_replaced_one_by_one(tmp_path, address):
+    def write(*pieces) -> dict[str, str]:
+        out, schema = tmp_path / "out put", "listener_id BIGINT, name STRING, position INT, text STRING"
+        documents.write_document_files(frame(schema, pieces), address(out))
+        found = (path for path in out.rglob("[!.]*") if path.is_file())
+        return {str(path.relative_to(out)): path.read_text(encoding="utf-8") for path in found}
+
+    first = write((1, "a.md", 1, "two"), (1, "a.md", 0, "one"), (1, "b 1+1.json", 0, "{}"), (-2, "a.md", 0, "Zoë\n"))
+    assert first == {
+        "listener_id=1/a.md": "one\ntwo\n",
+        "listener_id=1/b 1+1.json": "{}\n",
+        "listener_id=-2/a.md": "Zoë\n\n",
+    }
+    assert write((1, "a.md", 0, "new")) == first | {"listener_id=1/a.md": "new\n"} == write()

@@ -1,6 +1,7 @@
 """Syncing pages and snapshots into a store: outcomes, reruns, failures and what is published."""
 
 import json
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -109,8 +110,8 @@ def test_a_second_run_on_the_written_state_changes_nothing(spark, awkward_dir):
 def test_a_rerun_after_a_stop_between_writes_neither_loses_nor_doubles(store, monkeypatch, last_written):
     write = Commit._write
 
-    def write_then_stop(commit, table, *arguments):
-        written = write(commit, table, *arguments)
+    def write_then_stop(commit, table, *arguments, **options):
+        written = write(commit, table, *arguments, **options)
         if table == last_written:
             raise RuntimeError("stopped")
         return written
@@ -159,16 +160,18 @@ def test_migration_inserts_usable_entries_once_and_leaves_the_counters(store):
         entry("31/02/2024 - 10:00:00"),
         entry("03/07/2024 - 10:00:00", song=None),
         entry("31/03/2024 - 01:30:00", "Gap"),
+        entry("27/10/2024 - 01:30:00", "Twice"),
     ]
     files = frame(schemas.SNAPSHOT_FILES, [(1, snapshot(entries, total=900))])
     outcomes = [outcome for _, _, outcome, *_ in rows(clean_snapshot(files))]
-    assert outcomes == ["kept", "duplicate", "kept", "no_time", "bad_time", "null_field", "kept"]
+    assert outcomes == ["kept", "duplicate", "kept", "no_time", "bad_time", "null_field", "kept", "kept"]
 
     sync.migrate_snapshot(store, files, listeners_frame())
     assert rows(store.read(layout.HISTORY).select("play_id", *schemas.NAMES, "played_at_local", "played_at_utc")) == [
         (1, "Intro", ["Ann"], "Hits", wall("2024-07-01 09:00"), utc("2024-07-01 08:00")),
         (2, "", [], "", wall("2024-07-02 10:00"), utc("2024-07-02 09:00")),
         (3, "Gap", ["Ann"], "Hits", wall("2024-03-31 01:30"), utc("2024-03-31 01:30")),
+        (4, "Twice", ["Ann"], "Hits", wall("2024-10-27 01:30"), utc("2024-10-27 00:30")),
     ]
     assert rows(sync.migrate_snapshot(store, files, listeners_frame())) == []
     assert rows(store.read(layout.COUNTERS)) == []
@@ -177,11 +180,12 @@ def test_migration_inserts_usable_entries_once_and_leaves_the_counters(store):
 def test_rolling_appends_an_evicted_play_again_and_saves_only_changed_snapshots(store):
     files = frame(schemas.SNAPSHOT_FILES, [(1, snapshot([], 10)), (2, snapshot([entry("01/07/2024 - 11:00:00", "a")]))])
     pages = [poll(n, songs) for n, songs in enumerate(["cba", "edc", "ed", "z", "c"])] + [poll(9, "a", listener_id=2)]
-    entries = sync.roll_snapshot(store, files, pages_frame(*pages), listeners_frame((1, None, 4, None)))
-    assert [(row[0], row[3], row[6]) for row in rows(entries)] == [
-        (1, "e", 1), (1, "d", 1), (1, "z", 3), (1, "c", 4), (2, "a", None),
+    counters = frame(schemas.PLAY_COUNTERS, [(1, 100), (2, 200)])
+    entries = sync.roll_snapshot(store, files, pages_frame(*pages), listeners_frame((1, None, 4, None)), counters)
+    assert [(row[0], row[3], *row[6:]) for row in rows(entries)] == [
+        (1, "e", 1, 107), (1, "d", 1, 107), (1, "z", 3, 107), (1, "c", 4, 107), (2, "a", None, None),
     ]
-    assert published_songs(store) == {1: (17, "edzc")}
+    assert published_songs(store) == {1: (107, "edzc")}
 
 
 def rolled_by_a_plain_loop(data_dir: str) -> list[tuple]:
@@ -192,6 +196,8 @@ def rolled_by_a_plain_loop(data_dir: str) -> list[tuple]:
     sizes = dict(select("snapshot_size", "listener_settings"))
     usable = "WHERE played_at_local IS NOT NULL GROUP BY ALL"
     lists = dict(select(f"list(({element}, NULL) ORDER BY item_pos)", "clean_snapshot", usable))
+    totals = dict(select("total_plays", "read_snapshot"))
+    counters = Counter(dict(sql_rows(data_dir, "FROM play_counters WHERE play_count IS NOT NULL")))
     by_page = "GROUP BY listener_id, batch_id ORDER BY batch_id"
     for listener, items in select(f"list(({element}, batch_id) ORDER BY item_pos)", "normalize_plays", by_page):
         grown = list(lists.get(listener, []))
@@ -199,8 +205,9 @@ def rolled_by_a_plain_loop(data_dir: str) -> list[tuple]:
             if all(polled[0] != held[0] for held in grown):
                 grown.append(polled)
                 lists[listener] = grown[-sizes[listener] :]
+                totals[listener] = counters[listener] = counters[listener] + 1
 
-    return [(listener, n, *held) for listener, kept in sorted(lists.items()) for n, held in enumerate(kept)]
+    return [(owner, n, *held, totals[owner]) for owner, kept in sorted(lists.items()) for n, held in enumerate(kept)]
 
 
 def test_rolling_equals_a_plain_loop_over_the_pages(spark, data_dir):
@@ -212,7 +219,7 @@ def test_rolling_in_legs_gives_the_same_lists_and_counts(spark, awkward_dir):
     inputs = usable_entries(tables.snapshot_files), normalize_plays(tables.poll_pages, tables.listeners)
     in_legs = rows(roll_entries(*inputs, tables.listeners, leg_pages=5))
     assert in_legs == rows(roll_entries(*inputs, tables.listeners))
-    assert [row[:-1] for row in in_legs] == rolled_by_a_plain_loop(awkward_dir)
+    assert [row[:-1] for row in in_legs] == [row[:-1] for row in rolled_by_a_plain_loop(awkward_dir)]
 
 
 @pytest.mark.parametrize("size, passes", [(4, 2), (200, 1)])

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtrail import schemas
+from playtrail.operators.exports import to_export_layout
 from playtrail.operators.groups import stack
 from playtrail.operators.sketches import unique_rollup
 from playtrail.plans import maintenance, publish, rollups, sync, transfer
 from playtrail.queries.common import store_over
 from playtrail.session import setting
-from playtrail.sources import files, layout
+from playtrail.sources import exports, files, layout
 from playtrail.sources.tables import Tables
 from tests.builders import frame, item, listeners_frame, page, pages_frame, play, plays_frame, utc, wall
 from tests.comparison import rows
@@ -44,15 +45,34 @@ def test_an_export_imports_back_to_the_same_plays_in_the_same_order(tables, stor
     assert rows(again.drop("created_at")) == rows(exported.drop("created_at"))
 
 
-def test_a_plain_reader_sees_only_the_latest_export(spark, tables, tmp_path):
+def test_a_plain_reader_who_follows_the_pointer_sees_only_the_latest_export(spark, tables, tmp_path):
     folder = tmp_path / "export"
     with setting(spark, "spark.sql.files.maxRecordsPerFile", 100):
-        transfer.export_tracks(tables.plays, str(folder))
-    assert len(list(folder.glob("*.parquet"))) > 1
+        earlier = transfer.export_tracks(tables.plays, str(folder))
+    assert len(earlier.inputFiles()) > 1
     transfer.export_tracks(plays_frame([play(5, 1, "2024-02-07 06:03:48.9", lag=None)]), str(folder))
     latest = [(1, 1, "Intro", '["Ann"]', "Hits", "07/02/2024 - 06:03:48", "2024-02-07", 6, "Wednesday", None)]
-    assert [tuple(row.values()) for row in pq.read_table(folder).to_pylist()] == latest
-    assert rows(spark.read.parquet(str(folder))) == latest
+    in_force = folder / max(folder.glob("export-*.txt")).read_text().strip()
+    assert [tuple(row.values()) for row in pq.read_table(in_force).to_pylist()] == latest
+    assert rows(spark.read.parquet(str(in_force))) == rows(exports.read_export(spark, str(folder))) == latest
+    assert earlier.count() == tables.plays.count()
+
+
+@pytest.mark.parametrize("step", ["rows", "create_text", "move"])
+def test_an_export_that_stops_at_any_step_leaves_the_earlier_one(spark, tmp_path, monkeypatch, address, step):
+    folder = address(tmp_path / "export")
+    old, new = (plays_frame(play(n, 1, f"2024-02-07 06:0{n}") for n in range(count)) for count in (2, 3))
+    before = rows(transfer.export_tracks(old, folder))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="(?i)by.zero"):
+        if step == "rows":
+            exports.write_export(to_export_layout(new).withColumn("row_id", F.expr("1 div (row_id - 3)")), folder)
+        patch.setattr(files, step, lambda *_: 1 / 0)
+        transfer.export_tracks(new, folder)
+    assert rows(exports.read_export(spark, folder)) == before
+    assert exports.superseded_exports(spark, folder) == []
+
+    assert transfer.export_tracks(new, folder).count() == exports.read_export(spark, folder).count() == 3
+    assert len(exports.superseded_exports(spark, folder)) == 2
 
 
 def test_an_export_refuses_a_folder_with_other_files(tables, tmp_path):
