@@ -7,10 +7,8 @@ way a reader finds a whole document, the old or the new.
 """
 
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,8 +18,6 @@ from playtrail.sources import files
 from playtrail.sources.task_files import can_open, locate, whole_file
 
 _DOCUMENT = ("listener_id", "name")
-_RENAMING_THREADS = 32
-_NAMES_AT_ONCE = 10_000
 
 ship_by_value(__name__)
 
@@ -34,8 +30,10 @@ def write_document_files(pieces: DataFrame, folder: str) -> None:
     spark = pieces.sparkSession
     folder = files.qualified(spark, folder)
     ordered = pieces.repartition(shuffle_width(spark), *_DOCUMENT).sortWithinPartitions(*_DOCUMENT, "position")
-    write = _write_in_tasks if can_open(spark, folder) else _write_with_spark
-    write(ordered.select(*_DOCUMENT, "text"), folder)
+    if can_open(spark, folder):
+        _write_in_tasks(ordered, folder)
+    else:
+        files.write_named(ordered.select(*_DOCUMENT, "text"), folder, "listener_id={listener_id}/{name}")
 
 
 def _write_in_tasks(ordered: DataFrame, folder: str) -> None:
@@ -49,18 +47,3 @@ def _write_in_tasks(ordered: DataFrame, folder: str) -> None:
         return iter(())
 
     ordered.mapInArrow(write, "listener_id BIGINT").write.format("noop").mode("append").save()
-
-
-def _write_with_spark(ordered: DataFrame, folder: str) -> None:
-    spark = ordered.sparkSession
-
-    def put_in_place(path: str) -> None:
-        owner, name, _ = path.split("/")[-3:]
-        files.replace(spark, path, f"{folder}/{owner}/{unquote(name.removeprefix('name='))}")
-
-    with files.draft_folder(spark, folder) as draft, ThreadPoolExecutor(_RENAMING_THREADS) as pool:
-        ordered.write.partitionBy(*_DOCUMENT).option("maxRecordsPerFile", 0).text(f"{draft}/texts", compression="none")
-        written = spark.read.format("binaryFile").load(f"{draft}/texts", recursiveFileLookup=True)
-        paths = (path for (path,) in written.select("path").toLocalIterator(prefetchPartitions=True))
-        while some := list(islice(paths, _NAMES_AT_ONCE)):
-            list(pool.map(put_in_place, some))

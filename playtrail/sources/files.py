@@ -2,11 +2,17 @@
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from itertools import islice
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+_RENAMING_THREADS = 32
+_NAMES_AT_ONCE = 10_000
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -82,6 +88,26 @@ def replace(spark: SparkSession, path: str, new_path: str) -> None:
         context.rename(location, new_location, options)
 
 
+def write_named(lines: DataFrame, folder: str, template: str, separator: str = "\n") -> None:
+    """Write the last column to the files that ``template`` names from the others, in place of earlier versions.
+
+    The rows of a file must be in one partition, sorted by those other columns and then in their own order. Tasks
+    write all content through Spark's text writer. As in the commit of any job, the files are then renamed from here.
+    """
+    spark, naming = lines.sparkSession, lines.columns[:-1]
+
+    def put_in_place(path: str) -> None:
+        parts = dict(unquote(part).split("=", 1) for part in path.split("/")[-len(naming) - 1 : -1])
+        replace(spark, path, f"{folder}/{template.format(**parts)}")
+
+    with draft_folder(spark, folder) as draft, ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        lines.write.partitionBy(*naming).option("maxRecordsPerFile", 0).text(f"{draft}/texts", "none", separator)
+        written = spark.read.format("binaryFile").load(f"{draft}/texts", recursiveFileLookup=True)
+        paths = (path for (path,) in written.select("path").toLocalIterator(prefetchPartitions=True))
+        while some := list(islice(paths, _NAMES_AT_ONCE)):
+            list(pool.map(put_in_place, some))
+
+
 def discard(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller has made itself in this run."""
     system, location = _locate(spark, folder)
