@@ -8,7 +8,7 @@ the captures of one URL, so a URL that was crawled very often spreads over sever
 import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, islice, pairwise
+from itertools import islice, pairwise
 from typing import TypeVar
 from urllib.parse import urlsplit
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.llm.corpus import arrow_schema, record_batch, stored
-from playtrail.llm.warc import CAPTURES, Record, scan_archive, spread_archives
+from playtrail.llm.warc import CAPTURES, Record, scan_archives, spread_archives
 from playtrail.operators.joins import skew_join
 from playtrail.operators.ranking import number_in_place
 from playtrail.session import shuffle_width
@@ -109,8 +109,8 @@ def _sorted_runs(archives: DataFrame, run_captures: int) -> DataFrame:
         return *record[:-1], url_key(record.url), np.iinfo(np.int64).min if record.page_id is None else record.page_id
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
-            captures = map(describe, scan_archive(archive))
+        for records in scan_archives(batches):
+            captures = map(describe, records)
             while rows := list(islice(captures, run_captures)):
                 run = record_batch(rows, fields)
                 run = run.append_column("run", pa.repeat(run["offset"][0], len(rows))).sort_by(_ascending(_ORDER))

@@ -1,7 +1,8 @@
 """Writing pages to WARC 1.1 archives with repeated payloads stored once, and reading the archives back.
 
-Every record is a gzip member of its own, so an index can point straight at it. Tasks stream whole
-archives through Arrow's file systems and hold only a few records at a time.
+Every record is a gzip member of its own, so an index can point straight at it. Where tasks can open the
+folder, they stream whole archives and hold only a few records at a time. On every other Hadoop file system,
+archives go through Spark's own writer and reader, and a task that reads one holds all of it.
 """
 
 import hashlib
@@ -9,7 +10,8 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from itertools import chain
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from string import punctuation
 from typing import NamedTuple
 from urllib.parse import quote
@@ -19,11 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.llm.corpus import PORTION_BYTES, arrow_schema, record_batch, stored, text_bytes, text_rows
-from playtrail.operators.joins import skew_join
+from playtrail.llm.corpus import PORTION_BYTES, PORTION_ROWS, arrow_schema, record_batch, stored, text_bytes, text_rows
+from playtrail.operators.joins import lookup, skew_join
 from playtrail.session import shuffle_width
 from playtrail.sources import files
-from playtrail.sources.task_files import BUFFER_BYTES, locate, whole_file
+from playtrail.sources.task_files import BUFFER_BYTES, can_open, locate, whole_file
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 128 << 20
@@ -41,6 +43,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _READ_BYTES = 1 << 14
+_ARCHIVES = "archive string, records long, bytes long"
 
 
 class Record(NamedTuple):
@@ -74,7 +77,8 @@ def write_archives(
 
     A null page is empty, a missing URL is ``about:blank``, and a missing time is the start of 1970.
     White space and other characters that a URL cannot hold are percent-encoded. A repeated row gives
-    equal records, a row without an id is always a response, and other columns are ignored.
+    equal records, a row without an id is always a response, and other columns are ignored. An empty
+    table gives no archive.
     """
     spark = pages.sparkSession
     if files.exists(spark, folder):
@@ -99,14 +103,8 @@ def write_archives(
     )
     # With its rows in a fixed order, a task that is run again writes the same files.
     ordered = records.sortWithinPartitions("capture", "digest")
-    schema = "archive string, records long, bytes long"
-    fields = arrow_schema(schema)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (_format_record(*row) for row in chain.from_iterable(text_rows(batches, "payload")))
-        yield record_batch(list(_write_files(members, location, archive_bytes)), fields)
-
-    return stored(ordered.mapInArrow(write, schema), "archives")
+    write = _write_in_tasks if can_open(spark, location) else _write_with_spark
+    return write(ordered, location, archive_bytes)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,26 +123,37 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for archive in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
-            for record in scan_archive(archive):
-                rows.append(record)
-                held += record.length + len(record.payload or b"")
-                if held >= PORTION_BYTES:
-                    yield record_batch(rows, fields)
-                    rows, held = [], 0
+        for record in chain.from_iterable(scan_archives(batches)):
+            rows.append(record)
+            held += record.length + len(record.payload or b"")
+            if held >= PORTION_BYTES:
+                yield record_batch(rows, fields)
+                rows, held = [], 0
         yield record_batch(rows, fields)
 
     return spread_archives(archives).mapInArrow(read, RECORDS)
 
 
 def spread_archives(archives: DataFrame) -> DataFrame:
-    """Share out the paths evenly; they are far too small for Spark to do so by itself."""
-    return archives.select("archive").repartition(shuffle_width(archives.sparkSession))
+    """Each ``archive``, shared out evenly over tasks, with its ``content`` if they cannot open it themselves."""
+    spark, paths = archives.sparkSession, archives.select("archive")
+    folders = [folder for (folder,) in paths.select(F.regexp_replace("archive", r"/[^/]*\z", "")).distinct().collect()]
+    if all(can_open(spark, files.qualified(spark, folder)) for folder in folders):
+        return paths.repartition(shuffle_width(spark)).withColumn("content", F.lit(None).cast("binary"))
+    contents = spark.read.format("binaryFile").load(folders).selectExpr("path AS archive", "content")
+    return lookup(contents, paths, "archive", "left_semi")
+
 
+def scan_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[Record]]:
+    """``scan_archive`` for each row of ``spread_archives``."""
+    for batch in batches:
+        for archive, content in zip(batch["archive"].to_pylist(), batch["content"]):
+            yield scan_archive(archive, content.as_buffer())
 
-def scan_archive(archive: str) -> Iterator[Record]:
-    """The responses and revisits of one archive, in the order of the file."""
-    for offset, length, content in _gzip_members(archive):
+
+def scan_archive(archive: str, loaded: pa.Buffer | None = None) -> Iterator[Record]:
+    """The responses and revisits of one archive, in the order of the file. It is opened unless it is ``loaded``."""
+    for offset, length, content in _gzip_members(archive, loaded):
         header, block = _split_header(content)
         size = int(header["content-length"])
         if block[size:] != _BLANK_LINE:
@@ -206,24 +215,63 @@ def _number(fields: dict[str, str], name: str) -> int | None:
     return int(fields[name]) if name in fields else None
 
 
-def _write_files(members: Iterator[bytes], folder: str, archive_bytes: int) -> Iterator[tuple[str, int, int]]:
-    """Fill one task's archives, and give the path, records and bytes of each."""
-    system, base = locate(folder)
-    for number, first in enumerate(members):
-        name = f"part-{TaskContext.get().partitionId():05}-{number:03}.warc.gz"
-        records = size = 0
-        with whole_file(system, f"{base}/{name}") as stream:
-            for member in chain([first], members):
-                records, size = records + 1, size + stream.write(member)
-                if size >= archive_bytes:
-                    break
-        yield f"{folder}/{name}", records, size
+def _named_members(batches: Iterator[pa.RecordBatch], archive_bytes: int) -> Iterator[tuple[str, bytes]]:
+    """A task's records, each with the name of the archive that it goes into."""
+    number = size = 0
+    for row in chain.from_iterable(text_rows(batches, "payload")):
+        if size >= archive_bytes:
+            number, size = number + 1, 0
+        member = _format_record(*row)
+        size += len(member)
+        yield f"part-{TaskContext.get().partitionId():05}-{number:03}.warc.gz", member
+
+
+def _write_in_tasks(ordered: DataFrame, folder: str, archive_bytes: int) -> DataFrame:
+    fields = arrow_schema(_ARCHIVES)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = locate(folder)
+        for name, own in groupby(_named_members(batches, archive_bytes), itemgetter(0)):
+            with whole_file(system, f"{base}/{name}") as stream:
+                sizes = [stream.write(member) for _, member in own]
+            yield record_batch([(f"{folder}/{name}", len(sizes), sum(sizes))], fields)
+
+    return stored(ordered.mapInArrow(write, _ARCHIVES), "archives")
+
+
+def _write_with_spark(ordered: DataFrame, folder: str, archive_bytes: int) -> DataFrame:
+    """Spark's text writer passes any bytes through, but ends each row with a separator.
+
+    A gzip member under 16 MB ends in a zero byte, which can be that separator. A longer one is followed by
+    an empty one.
+    """
+    spark, schema = ordered.sparkSession, "name string, place long, line binary"
+    fields = arrow_schema(schema)
+
+    def as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            (name, place, (member + zlib.compress(b"", wbits=_GZIP) if member[-1] else member)[:-1])
+            for place, (name, member) in enumerate(_named_members(batches, archive_bytes))
+        )
+        while some := list(islice(rows, PORTION_ROWS)):
+            yield record_batch(some, fields)
+
+    lines = stored(ordered.mapInArrow(as_lines, schema), "archive-members")
+    by_archive = lines.repartition("name").sortWithinPartitions("name", "place")
+    files.write_named(by_archive.select("name", F.col("line").cast("string")), folder, "{name}", separator="\0")
+    archive = F.concat(F.lit(f"{folder}/"), "name").alias("archive")
+    sizes = lines.groupBy(archive).agg(F.count("*").alias("records"), F.sum(F.length("line") + 1).alias("bytes"))
+    return stored(sizes, "archives")
 
 
-def _gzip_members(archive: str) -> Iterator[tuple[int, int, bytes]]:
-    """The offset, compressed length and content of each gzip member of a file."""
+def _open(archive: str) -> pa.NativeFile:
     system, path = locate(archive)
-    with system.open_input_stream(path, compression=None, buffer_size=BUFFER_BYTES) as stream:
+    return system.open_input_stream(path, compression=None, buffer_size=BUFFER_BYTES)
+
+
+def _gzip_members(archive: str, loaded: pa.Buffer | None) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, compressed length and content of each gzip member of a file that has any."""
+    with _open(archive) if loaded is None else pa.BufferReader(loaded) as stream:
         offset, pending = 0, b""
         while pending := pending or stream.read(_READ_BYTES):
             inflater = zlib.decompressobj(_GZIP)
@@ -234,5 +282,6 @@ def _gzip_members(archive: str) -> Iterator[tuple[int, int, bytes]]:
                 parts.append(inflater.decompress(pending))
                 length += len(pending)
             pending = inflater.unused_data
-            yield offset, length - len(pending), b"".join(parts)
+            if content := b"".join(parts):
+                yield offset, length - len(pending), content
             offset += length - len(pending)

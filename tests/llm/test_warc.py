@@ -22,11 +22,11 @@ def pages(spark, rows):
     return table(spark, [(*row, "x", "x") for row in rows], SCHEMA)
 
 
-def test_pages_come_back_as_written_with_repeats_as_revisits(spark, tmp_path):
-    htmls = {1: TRICKY, 2: "é" * 50, 3: "é" * 50, 4: "x" * 99, 5: "x" * 99, 6: None, 7: "", 8: "long " * 900_000}
+def test_pages_come_back_as_written_with_repeats_as_revisits(spark, tmp_path, address):
+    htmls = {1: TRICKY, 2: "é" * 50, 3: "é" * 50, 4: "x" * 99, 5: "x" * 99, 6: None, 7: "", 8: "long " * 3_500_000}
     rows = [(page_id, f"http://example.org/{page_id}", html, None) for page_id, html in htmls.items()]
     rows += [(9, None, TRICKY, None), (None, "http://example.org/a b\r\nü", TRICKY, None), rows[0], rows[2]]
-    folder = str(tmp_path / "new folder")
+    folder = address(tmp_path / "new folder")
     warc.write_archives(pages(spark, rows), folder)
 
     expected = []
@@ -41,7 +41,7 @@ def test_pages_come_back_as_written_with_repeats_as_revisits(spark, tmp_path):
 
     def raw_fields(page_id: int) -> dict:
         archive, offset, length = values(records.where(f"page_id = {page_id}"), "archive", "offset", "length")[0]
-        content = gzip.decompress(Path(archive.removeprefix("file:")).read_bytes()[offset : offset + length])
+        content = gzip.decompress(next(tmp_path.rglob(Path(archive).name)).read_bytes()[offset : offset + length])
         version, *fields = content.partition(b"\r\n\r\n")[0].decode().split("\r\n")
         assert version == "WARC/1.1" and content.endswith(b"\r\n\r\n")
         return dict(field.split(": ", 1) for field in fields)
@@ -51,10 +51,10 @@ def test_pages_come_back_as_written_with_repeats_as_revisits(spark, tmp_path):
         warc.write_archives(pages(spark, rows), folder)
 
 
-def test_the_index_orders_all_captures_even_where_one_url_spans_ranges(spark, tmp_path):
+def test_the_index_orders_all_captures_even_where_one_url_spans_ranges(spark, tmp_path, address):
     urls = ["https://www.Hot.example/#top", "http://hot.example:80"] + [f"http://s{n}.example/?b&a" for n in range(4)]
     rows = [(n, urls[n % 6], f"page {n}", START + timedelta(minutes=n * 7 % 45)) for n in range(300)]
-    archives = warc.write_archives(pages(spark, rows), str(tmp_path / "warc"), "fetched", archive_bytes=6000)
+    archives = warc.write_archives(pages(spark, rows), address(tmp_path / "warc"), "fetched", archive_bytes=6000)
     assert archives.count() > 10
     index = capture_index.capture_histories(archives, run_captures=7, range_captures=25)
 
@@ -94,8 +94,12 @@ def test_the_loser_tree_merges_any_runs(runs):
     assert list(capture_index.merge_runs(runs)) == sorted(element for run in runs for element in run)
 
 
-def test_every_sample_page_is_read_back_with_its_digest(spark, sample_dir):
+def test_every_sample_page_and_a_copy_of_it_are_read_back(spark, sample_dir, tmp_path):
     source = queries.read_table(spark, sample_dir, "pages")
-    expected = source.selectExpr("page_id", "bigint(octet_length(html)) AS size", "sha2(html, 256) AS digest")
-    found = values(queries.warc_captures(spark, sample_dir), "page_id", "payload_bytes", "payload_digest")
-    assert found == values(expected, *expected.columns)
+    source = source.union(source.selectExpr("page_id + 1000000", "url", "html"))
+    source.write.parquet(str(tmp_path / "pages.parquet"))
+    first = "if(octet_length(html) >= 100, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL) AS first"
+    described = source.selectExpr("page_id", "octet_length(html) AS size", "sha2(html, 256) AS digest", first)
+    expected = described.selectExpr("* EXCEPT (first)", "nvl2(first, 'revisit', 'response') AS kind", "first")
+    found = queries.warc_captures(spark, str(tmp_path))
+    assert values(found, *found.columns[:5]) == values(expected, *expected.columns)
