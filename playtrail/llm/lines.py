@@ -21,13 +21,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.llm.corpus import DOCUMENT_KEY, annotate, arrow_schema, attach, document_key, stored, text_bytes, text_rows
+from playtrail.llm.corpus import (
+    DOCUMENT_KEY,
+    annotate,
+    arrow_schema,
+    attach,
+    document_key,
+    stored,
+    text_bytes,
+    text_rows,
+)
 from playtrail.llm.hashing import GOLDEN_GAMMA, mix
 from playtrail.operators.joins import skew_join
 from playtrail.operators.ranking import number_rows
 
 MAX_EDITS = 1
-MIN_NEAR_CHARACTERS = 20
 
 # Where a line stands. In this order, the columns say which of two lines is the earlier.
 _PLACE = (*DOCUMENT_KEY, "line_no")
@@ -35,19 +43,19 @@ _DIGEST = ("digest_high", "digest_low")
 _VARIANTS_AT_ONCE = 1 << 17
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near: int = MIN_NEAR_CHARACTERS) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near: int = 0) -> DataFrame:
     """Add ``n_lines``, ``n_removed``, the ``removed_lines`` counted from 0, and the ``kept_text``.
 
     Lines end at line feeds. One is removed if an earlier line of the input, by ``doc_id`` and position,
-    is at most ``max_edits`` insertions, deletions or substitutions of characters away. Lines shorter
-    than ``min_near`` characters only match exactly, and blank ones always stay. A line has about its
-    length to the power ``max_edits`` variants.
+    is at most ``max_edits`` insertions, deletions or substitutions of characters away, however short it
+    is. Blank lines always stay. To have headings and the like match only exactly, set ``min_near`` to the
+    length from which edits count. A line has about its length to the power ``max_edits`` variants.
 
     A null text has no lines and stays null. Equal rows with one id count as one document, and a row
-    without an id neither loses lines nor costs others any.
+    without an id neither loses lines nor costs others any. An empty table stays empty.
     """
-    if not 0 <= max_edits < min_near:
-        raise ValueError(f"max_edits must be from 0 to below min_near, got {max_edits}")
+    if max_edits < 0:
+        raise ValueError(f"max_edits must not be negative, got {max_edits}")
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     lines = stored(_describe_lines(texts, max_edits, min_near), "line-digests")
     firsts = lines.groupBy(*_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))

@@ -44,14 +44,14 @@ def edited(line: str, chance: random.Random, edits: int) -> str:
     return line
 
 
-@pytest.mark.parametrize("edits", [0, 1, 2])
-def test_removed_lines_equal_those_of_all_pairs(spark, edits):
+@pytest.mark.parametrize("edits, min_near", [(0, 0), (1, 0), (2, 0), (1, 6)])
+def test_removed_lines_equal_those_of_all_pairs(spark, edits, min_near):
     chance = random.Random(edits)
-    originals = ["", " \r", "aaaaaaaaaa", *("".join(chance.choices("abé😀 ", k=3 + n % 25)) for n in range(120))]
+    originals = ["", " \r", "aaaaaaaaaa", *("".join(chance.choices("abé😀 ", k=1 + n % 27)) for n in range(120))]
     texts = ([edited(chance.choice(originals), chance, chance.randint(0, 3)) for _ in range(12)] for _ in range(50))
     rows = [(n * 7 % 53, "\n".join(text)) for n, text in enumerate(texts)]
-    found = lines.dedup_lines(documents(spark, rows), edits, min_near=6)
-    assert values(found, *COLUMNS) == brute_force(rows, edits, 6)
+    found = lines.dedup_lines(documents(spark, rows), edits, min_near)
+    assert values(found, *COLUMNS) == brute_force(rows, edits, min_near)
 
 
 def test_long_lines_and_many_lines_around_one_variant(spark):
@@ -64,8 +64,8 @@ def test_long_lines_and_many_lines_around_one_variant(spark):
 
 def test_odd_rows_keep_their_texts(spark):
     rows = odd_rows(1)
-    found = lines.dedup_lines(documents(spark, [*rows, (99, f"{prose(-3, 70)}!\n\none\nOne")]))
-    assert values(found, "doc_id", "kept_text") == ordered([*rows, (99, "\nOne")])
+    found = lines.dedup_lines(documents(spark, [*rows, (99, f"{prose(-3, 70)}!\n\none\nOne\nTwo")]))
+    assert values(found, "doc_id", "kept_text") == ordered([*rows, (99, "\nTwo")])
     assert values(found.where("text IS NULL"), "n_lines", "n_removed") == [(0, 0), (0, 0)]
 
 
@@ -75,5 +75,5 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_smallest_sample_equals_all_pairs(spark, data_root):
     folder = str(data_root / "sf0.001")
-    expected = brute_force(values(queries.read_table(spark, folder, "documents"), "doc_id", "text"), 1, 20)
+    expected = brute_force(values(queries.read_table(spark, folder, "documents"), "doc_id", "text"), 1, 0)
     assert values(queries.line_dedup(spark, folder), *COLUMNS[:3]) == ordered(row[:3] for row in expected)
