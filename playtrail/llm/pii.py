@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,12 +46,10 @@ class Tagger:
     crf: Crf
 
     def spans(self, text: str) -> Iterator[Span]:
-        """The tagged spans of a text, which is decoded in stretches of whole lines, or else of whole words."""
+        """The tagged spans of a text, which is decoded in stretches of whole lines. A line is never cut."""
         start = 0
         while start < len(text):
-            limit = start + _STRETCH_CHARACTERS
-            cuts = (text.rfind(gap, start, limit) + 1 for gap in "\n " if limit < len(text))
-            end = next(filter(None, cuts), limit)
+            end = text.find("\n", start + _STRETCH_CHARACTERS) + 1 or len(text)
             for kind, first, last in self._decode(text[start:end]):
                 yield kind, start + first, start + last
             start = end
@@ -100,7 +99,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     Positions count code points from 0, with the end excluded. Spans are ordered by start and then as in
     ``PATTERNS``. Those of different patterns may overlap. One of the tagger is left out if it touches any
-    of them, or if it is a card or IP number that fails its check. A null or empty text has no spans.
+    of them, or if it is a card or IP number that fails its check. A null or empty text has no spans,
+    and an empty table stays empty. Each line is tagged as one sequence, at about 200 bytes of memory a word.
     """
     shared = share(docs, tagger)
 
@@ -119,17 +119,22 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 def redacted_text() -> Column:
     """``text`` with each of its ``spans`` replaced by the kind in brackets. Overlapping spans go as one."""
 
-    def append(done: Column, span: Column) -> Column:
-        plain = F.substring("text", done["end"] + 1, span["start"] - done["end"])
-        extended = F.concat(done["text"], plain, F.lit("["), span["kind"], F.lit("]"))
-        text = F.when(span["start"] >= done["end"], extended).otherwise(done["text"])
-        return F.struct(text.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array((_redacted(text.as_py(), own.as_py()) for text, own in zip(texts, spans)), pa.string())
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr("text", done["end"] + 1))
+    return redact("text", "spans")
 
-    nothing = F.struct(F.lit(""), F.lit(0)).cast("struct<text: string, end: int>")
-    return F.aggregate("spans", nothing, append, finish)
+
+def _redacted(text: str | None, spans: list[dict] | None) -> str | None:
+    if not text or not spans:
+        return text
+    pieces, reached = [], 0
+    for span in spans:
+        if span["start"] >= reached:
+            pieces += [text[reached : span["start"]], f"[{span['kind']}]"]
+        reached = max(reached, span["end"])
+    return "".join([*pieces, text[reached:]])
 
 
 def pattern_spans(text: str) -> list[Span]:

@@ -26,9 +26,6 @@ CUES = {
 # Besides white space, these separate tokens, as they do a setting from its value.
 SEPARATORS = '="<>|'
 
-# A line is one sequence. One with more tokens than this goes on in the next.
-CHAIN_TOKENS = 1024
-
 _SPACE = ord(" ")
 _CUE_WORDS = [word for words in CUES.values() for word in words]
 _CUE_ROLES = [None, *(role for role, words in CUES.items() for _ in words)]
@@ -36,7 +33,7 @@ _CORE = re.compile(r"[+(]?[Xx9](.*[Xx9])?")
 
 
 class Tokens(NamedTuple):
-    """Where each token lies and its type, the lengths of the sequences, and the features of each type."""
+    """Where each token lies and its type, the tokens on each line, and the features of each type."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -95,10 +92,7 @@ def _strings(characters: np.ndarray, lengths: np.ndarray) -> pa.Array:
 def _lengths(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
     line_ends = np.searchsorted(starts, np.flatnonzero(points == ord("\n")))
     lines = np.diff(line_ends, prepend=0, append=len(starts))
-    pieces = lines // CHAIN_TOKENS + 1
-    lengths = np.full(pieces.sum(), CHAIN_TOKENS)
-    lengths[pieces.cumsum() - 1] = lines % CHAIN_TOKENS
-    return lengths[lengths > 0]
+    return lines[lines > 0]
 
 
 def _core(shape: str) -> tuple[int, int]:

@@ -78,6 +78,14 @@ def test_the_tagger_finds_the_spans_of_unseen_lines(spark, tagger):
     assert len(found & wanted) >= 0.92 * max(len(found), len(wanted))
 
 
+@pytest.mark.parametrize("lead, value", [("Dr.", "Alice Quill"), ("password:", "hunter22"), ("call", "555-0142")])
+def test_a_span_is_found_wherever_it_lies_in_a_long_line_or_text(tagger, monkeypatch, lead, value):
+    monkeypatch.setattr(pii, "_STRETCH_CHARACTERS", 5120)
+    for filler in range(1015, 1035):
+        text = f"{'word ' * filler}{lead} {value} today\n" * 2
+        assert [text[start:end] for _, start, end in tagger.spans(text)] == [value] * 2
+
+
 def test_patterns_and_tagger_together_redact_odd_and_long_texts(spark, tagger):
     filler = "nothing of note was said here " * 50_000
     texts = {
