@@ -2,23 +2,26 @@
 
 Spaced seeds come from sequence alignment (Ma et al., "PatternHunter", 2002). A mask hashes some tokens
 of a stretch and ignores the others, so a substituted word spoils fewer hashes than it would among
-plain n-grams. Equal hashes of a document and a benchmark item align the two, and the aligned tokens
-are then compared. The masks are chosen so that no overlap within the tolerance escapes all of them.
+plain n-grams. Equal hashes of a document and a benchmark item align the two, and the tokens around the
+hit are then compared. The masks are chosen so that no overlap within the tolerance escapes all of them.
 
 A Bloom filter of the benchmark's hashes stops nearly all of the corpus's before they are shuffled. It
 has a fixed greatest size, so the benchmark itself may be of any size.
 
+A hit carries only its *context*, the few tokens that a window around it can reach, and equal contexts are
+verified once. So neither a repetitive text nor thousands of copies multiply the comparisons.
+
 A phrase that many items share, such as the wording of a prompt, would align every document that has it
 with all of them. Around such crowded seeds, masks as long as a whole window take over. They match only
 where there is an overlap, so the alignments grow with the result and not with documents times items.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.llm.corpus import DOCUMENT_KEY, attach, document_key, stored
@@ -28,11 +31,13 @@ from playtrail.operators.joins import skew_join
 _MAX_FILTER_WORDS = 1 << 22
 _FILTER_BIT_SHIFTS = (58, 52, 46)
 
-# For a seed in more items than this, trying every whole-window mask is cheaper than trying every item.
-CROWDED_ITEMS = 32
+# For a seed in more contexts of items than this, trying every whole-window mask is cheaper than trying each.
+CROWDED_CONTEXTS = 32
+
+_HIT = ("seed", "context")
 
 
-def _read_offsets(mask: str) -> list[int]:
+def _offsets(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "1"]
 
 
@@ -40,53 +45,75 @@ def _read_offsets(mask: str) -> list[int]:
 class Tolerance:
     """What counts as an overlap: ``window`` aligned tokens, of which at most ``substitutions`` differ.
 
-    An item shorter than a window must occur whole and unchanged, and one shorter than every mask is
-    too short to count. In a mask, 0 marks an ignored position.
+    An item shorter than a window must occur whole, and the same share of it may differ, rounded down. To
+    keep very short items from flagging every document that has their words, raise ``min_tokens``.
+
+    In a mask, 0 marks an ignored position. ``masks`` must find every overlap of a full window. A shorter
+    item uses the first of the ``short_masks`` that finds all of its own, or else masks of its whole length.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11110111", "1110110011", "11010010111")
+    short_masks: tuple[str, ...] = ("11110111", "11011011", "11011")
+    min_tokens: int = 1
 
     def __post_init__(self):
-        placements = [
-            {start + offset for offset in _read_offsets(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(read.isdisjoint(changed) for read in placements):
-                raise ValueError(f"the masks miss a window with substitutions at {changed}")
-
-    @property
-    def shortest(self) -> int:
-        """The fewest tokens that can overlap."""
-        return min(map(len, self.masks))
-
-    @property
-    def whole_masks(self) -> list[str]:
-        """One mask for each way in which a window, or a shorter item, can overlap."""
-        choices = combinations(range(self.window), self.substitutions)
-        windows = ["".join("0" if at in changed else "1" for at in range(self.window)) for changed in choices]
-        return windows + ["1" * length for length in range(self.shortest, self.window)]
+        if (changed := self._missed(self.masks, self.window)) is not None:
+            raise ValueError(f"the masks miss a window with substitutions at {changed}")
+
+    def masks_for(self, width: int) -> Sequence[str]:
+        """Masks of which one finds any overlap of so many tokens."""
+        families = [self.masks] if width == self.window else [(mask,) for mask in self.short_masks]
+        return next((masks for masks in families if self._missed(masks, width) is None), self.whole_masks(width))
+
+    def whole_masks(self, width: int) -> list[str]:
+        """One mask for each way in which so many tokens can overlap."""
+        return ["".join("0" if at in changed else "1" for at in range(width)) for changed in self._changes(width)]
+
+    def _changes(self, width: int) -> Iterable[tuple[int, ...]]:
+        return combinations(range(width), width * self.substitutions // self.window)
+
+    def _missed(self, masks: Sequence[str], width: int) -> tuple[int, ...] | None:
+        reads = [{at + offset for offset in _offsets(mask)} for mask in masks for at in range(width - len(mask) + 1)]
+        return next((changed for changed in self._changes(width) if all(read & set(changed) for read in reads)), None)
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """One row for each alignment of a document with an item (``item_id``, ``text``) that has an overlap.
+    """One row for each stretch of a document that overlaps with an item (``item_id``, ``text``).
 
-    Tokens are lower-cased runs of letters, marks and digits. ``first_token`` and ``end_token`` enclose
-    the overlapping windows in the document, counted from 0 with the end excluded, and ``n_substituted``
-    tokens between them differ. Items with equal tokens count as the one with the smallest id.
+    Tokens are lower-cased runs of letters, marks and digits. ``first_token`` and ``end_token`` enclose a chain
+    of overlapping windows in the document, counted from 0 with the end excluded, and ``n_substituted``
+    tokens between them differ from the item. Items with equal tokens count as the one with the smallest id.
     """
-    return _overlaps(docs, benchmark, tolerance, every_item=True)
+    hits, verified = _search(docs, benchmark, tolerance, every_item=True)
+    # Where an item repeats itself, a hit aligns with it in several ways. The longest and closest counts.
+    closest = F.min(F.struct(F.col("first") - F.col("end"), F.size("changed"), "first", "end", "changed"))
+    best = verified.groupBy(*_HIT, "passage", "item_id").agg(closest.alias("best"))
+    pair = (*DOCUMENT_KEY, "passage", "item_id")
+    placed = skew_join(hits, best, _HIT).selectExpr(
+        *pair,
+        "origin + best.first AS first_token",
+        "origin + best.end AS end_token",
+        "transform(best.changed, at -> origin + at) AS changed",
+    )
+    in_order = Window.partitionBy(*pair).orderBy("first_token")
+    reached = F.max("end_token").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = placed.distinct().withColumn("stretch", F.count_if(F.col("first_token") >= reached).over(in_order))
+    stretches = numbered.groupBy(*pair, "stretch").agg(
+        F.min("first_token").alias("first_token"),
+        F.max("end_token").alias("end_token"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("changed")))).alias("n_substituted"),
+    )
+    return stretches.drop("passage", "stretch")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """For each row: ``doc_id``, whether it is ``contaminated``, its ``item_ids`` and its ``longest_overlap``.
 
     The overlaps are those of ``find_overlaps``, measured in tokens. Null and empty texts on either side
-    overlap with nothing. A row without an id is judged like any other, an item without one is not
-    listed, and other columns are ignored.
+    overlap with nothing, and so does an empty table. A row without an id is judged like any other, an item
+    without one is not listed, and other columns are ignored.
     """
     found = find_overlaps(docs, benchmark, tolerance).groupBy(F.struct(*DOCUMENT_KEY).alias("key"))
     found = found.agg(
@@ -103,95 +130,64 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, with all their columns."""
-    contaminated = _overlaps(docs, benchmark, tolerance, every_item=False).select(*DOCUMENT_KEY).distinct()
+    hits, verified = _search(docs, benchmark, tolerance, every_item=False)
+    contaminated = skew_join(hits, verified.select(*_HIT).distinct(), _HIT).select(*DOCUMENT_KEY).distinct()
     return attach(docs, stored(contaminated, "contaminated-documents"), "left_anti")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, every_item: bool) -> DataFrame:
-    """The verified alignments. Unless ``every_item`` is wanted, one stands for a crowd with the same window."""
-    texts = docs.select("doc_id", "text")
-    passages = benchmark.groupBy(_tokens().alias("words")).agg(F.min("item_id").alias("item_id"))
-    passages = stored(passages.withColumn("passage", F.monotonically_increasing_id()), "benchmark-passages")
-    known = stored(_seeds(passages, ["passage"], F.col("words"), tolerance), "benchmark-seeds")
-    seeds = _possibly_known(_seeds(texts.select(*document_key(), "text"), DOCUMENT_KEY, _tokens(), tolerance), known)
-    seeds, known = _lengthen_crowded(seeds, known, texts, passages, tolerance, every_item)
+def _search(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, every_item: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' hits, and the verified alignments of their distinct contexts with the items.
 
-    hits = skew_join(seeds, known.withColumnRenamed("position", "item_position"), "seed")
-    hits = hits.selectExpr(*DOCUMENT_KEY, "passage", "position - item_position AS shift").distinct()
-    hits = skew_join(hits, passages.select("passage", F.size("words").alias("length")), "passage")
-    alignments = hits.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("passage", "shift", "length")).alias("hits"))
-    return _verify(_aligned_tokens(texts, stored(alignments, "seed-hits"), passages), tolerance)
+    Unless ``every_item`` is wanted, one stands for a crowd with the same window.
+    """
+    passages = benchmark.groupBy(_tokens().alias("tokens")).agg(F.min("item_id").alias("item_id"))
+    passages = passages.where(F.size("tokens") >= max(tolerance.min_tokens, 1))
+    width = F.least(F.size("tokens"), F.lit(tolerance.window))
+    passages = stored(passages.withColumns({"passage": F.monotonically_increasing_id(), "width": width}), "passages")
+    widths = {tolerance.window, *(width for (width,) in passages.select("width").distinct().collect())}
+    families = {width: tolerance.masks_for(width) for width in widths}
+    masks = sorted({mask for family in families.values() for mask in family})
+    # A context has as many tokens before its seed as a window can start before the shortest mask.
+    reach = range(min(map(len, masks)) - tolerance.window, tolerance.window)
+
+    is_own = (f"(width = {width} AND mask = {masks.index(mask)})" for width, own in families.items() for mask in own)
+    known = _with_context(_seeds(passages, masks).where(" OR ".join(is_own)), reach)
+    known = stored(known.drop("origin").withColumnRenamed("context", "expected").distinct(), "benchmark-seeds")
+    seeds = _seeds(docs.select(*document_key(), _tokens().alias("tokens")), masks)
+    hits = stored(_with_context(_possibly_known(seeds, known), reach), "seed-hits")
+
+    whole_masks = [mask for width in widths for mask in tolerance.whole_masks(width)]
+    aligned = _align(hits.select(*_HIT).distinct(), known, whole_masks, -reach.start, every_item)
+    return hits, _verify(aligned, tolerance)
 
 
 def _tokens() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _seeds(rows: DataFrame, key: Sequence[str], tokens: Column, tolerance: Tolerance) -> DataFrame:
-    """The ``seed`` of every mask at every ``position`` where it fits."""
-    hashed = rows.select(*key, F.transform(tokens, lambda token: F.xxhash64(token)).alias("hashes"))
-    last = F.size("hashes") - tolerance.shortest
+def _seeds(rows: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """Add the ``seed`` of every ``mask``, by its number, at every ``position`` of ``tokens`` where it fits."""
+    hashed = rows.withColumn("hashes", F.transform("tokens", lambda token: F.xxhash64(token)))
+    last, position = F.size("hashes") - min(map(len, masks)), F.col("position")
     placed = hashed.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    position = F.col("position")
     seeds = [
         F.when(
             position + len(mask) <= F.size("hashes"),
-            F.xxhash64(F.lit(number), *(F.col("hashes")[position + offset] for offset in _read_offsets(mask))),
+            F.xxhash64(F.lit(number), *(F.col("hashes")[position + offset] for offset in _offsets(mask))),
         )
-        for number, mask in enumerate(tolerance.masks)
+        for number, mask in enumerate(masks)
     ]
-    return placed.select(*key, "position", F.explode(F.array(*seeds)).alias("seed")).where("seed IS NOT NULL")
-
-
-def _lengthen_crowded(
-    seeds: DataFrame, known: DataFrame, texts: DataFrame, passages: DataFrame, tolerance: Tolerance, every_item: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The documents' and the items' seeds, with those of whole windows in place of the crowded ones."""
-    sizes = known.groupBy("seed").agg(F.count_distinct("passage").alias("items"))
-    crowded = stored(sizes.where(F.col("items") > CROWDED_ITEMS).select("seed"), "crowded-seeds")
-    if crowded.isEmpty():
-        return seeds, known
-
-    def crowded_positions(side: DataFrame, *key: str) -> DataFrame:
-        return skew_join(side, crowded, "seed").groupBy(*key).agg(F.collect_set("position").alias("positions"))
-
-    items = passages.join(crowded_positions(known, "passage"), "passage").withColumn("length", F.size("words"))
-    in_items = _window_seeds(items, ["passage", "length"], F.col("words"), tolerance)
-    in_items = in_items.where(F.length("mask") == F.least("length", F.lit(tolerance.window)))
-    in_items = stored(in_items.drop("length", "mask"), "benchmark-windows")
-
-    seeds = stored(seeds, "document-seeds")
-    marked = attach(texts, stored(crowded_positions(seeds, *DOCUMENT_KEY), "crowded-positions"), "inner")
-    in_texts = _window_seeds(marked.select(*document_key(), "text", "positions"), DOCUMENT_KEY, _tokens(), tolerance)
-
-    # An unchanged window matches under every mask. Seeds found at the same places become one, to align once.
-    places = in_items.groupBy("seed").agg(F.bit_xor(F.xxhash64("passage", "position")).alias("places"))
-
-    def merged(side: DataFrame, *key: str) -> DataFrame:
-        return skew_join(side, places, "seed").select(*key, "position", F.col("places").alias("seed")).distinct()
-
-    long_seeds, long_known = merged(_possibly_known(in_texts, in_items), *DOCUMENT_KEY), merged(in_items, "passage")
-    if not every_item:
-        firsts = long_known.groupBy("seed").agg(F.min(F.struct("passage", "position")).alias("first"))
-        long_known = firsts.select("seed", "first.*")
-    return seeds.unionByName(long_seeds), skew_join(known, crowded, "seed", "left_anti").unionByName(long_known)
+    seeded = placed.select(*rows.columns, "position", F.posexplode(F.array(*seeds)).alias("mask", "seed"))
+    return seeded.where("seed IS NOT NULL")
 
 
-def _window_seeds(rows: DataFrame, key: Sequence[str], tokens: Column, tolerance: Tolerance) -> DataFrame:
-    """The ``seed`` of every whole ``mask``, for each window that could hold a seed at one of the ``positions``."""
-
-    def starts_before(position: Column) -> Column:
-        return F.sequence(F.greatest(position - (tolerance.window - tolerance.shortest), F.lit(0)), position)
-
-    def window_at(start: Column) -> Column:
-        return F.struct(start.alias("position"), F.slice("tokens", start + 1, tolerance.window).alias("window"))
-
-    starts = F.array_distinct(F.flatten(F.transform("positions", starts_before)))
-    tokenized = rows.select(*key, "positions", tokens.alias("tokens"))
-    windows = tokenized.select(*key, F.inline(F.transform(starts, window_at)))
-    masked = windows.withColumn("mask", F.explode(F.lit(tolerance.whole_masks))).where("length(mask) <= size(window)")
-    read = (F.when(F.substring("mask", at + 1, 1) == "1", F.col("window")[at]) for at in range(tolerance.window))
-    return masked.select(*key, "position", "mask", F.xxhash64("mask", *read).alias("seed"))
+def _with_context(seeds: DataFrame, reach: range) -> DataFrame:
+    """Keep of ``tokens`` only the ``context`` from ``origin`` on, joined by spaces and empty beyond the text's ends."""
+    around = (F.coalesce(F.get("tokens", F.col("position") + offset), F.lit("")) for offset in reach)
+    placed = seeds.withColumns({"context": F.concat_ws(" ", *around), "origin": F.col("position") + reach.start})
+    return placed.drop("tokens", "position", "mask")
 
 
 def _possibly_known(seeds: DataFrame, known: DataFrame) -> DataFrame:
@@ -204,38 +200,51 @@ def _possibly_known(seeds: DataFrame, known: DataFrame) -> DataFrame:
     return probed.where(F.col("word").bitwiseAND(bits) == bits).drop("slot", "word")
 
 
-def _aligned_tokens(texts: DataFrame, alignments: DataFrame, passages: DataFrame) -> DataFrame:
-    """For each alignment, the document's tokens from ``start`` on and the item's tokens beside them."""
-    tokenized = attach(texts, alignments, "inner").select(*document_key(), _tokens().alias("tokens"), "hits")
+def _align(probes: DataFrame, known: DataFrame, whole_masks: list[str], lead: int, every_item: bool) -> DataFrame:
+    """Pair the documents' contexts with the ``expected`` ones of their seed, or of a window if that is crowded."""
+    sizes = known.groupBy("seed").count()
+    crowded = stored(sizes.where(F.col("count") > CROWDED_CONTEXTS).select("seed"), "crowded-seeds")
+    if crowded.isEmpty():
+        return skew_join(probes, known, "seed")
 
-    def excerpt(hit: Column) -> Column:
-        start = F.greatest(hit["shift"], F.lit(0))
-        found = F.slice("tokens", start + 1, hit["shift"] + hit["length"] - start)
-        return hit.withField("start", start).withField("found", found)
+    in_items = _window_seeds(skew_join(known, crowded, "seed"), "expected", whole_masks, lead)
+    in_items = stored(in_items.where("length(mask) = width").drop("mask"), "benchmark-windows")
+    in_texts = _window_seeds(skew_join(probes, crowded, "seed"), "context", whole_masks, lead).drop("mask")
 
-    excerpts = skew_join(tokenized.select(*DOCUMENT_KEY, F.inline(F.transform("hits", excerpt))), passages, "passage")
-    return excerpts.withColumn("expected", F.slice("words", F.col("start") - F.col("shift") + 1, F.size("found")))
+    # An unchanged window matches under every mask. Windows found in the same places become one, to align once.
+    places = in_items.groupBy("window").agg(F.bit_xor(F.xxhash64("passage", "expected")).alias("places"))
+    found, items = (skew_join(side, places, "window").drop("window") for side in (in_texts, in_items))
+    items = items.distinct() if every_item else items.dropDuplicates(["seed", "places"])
+    by_window = skew_join(found.distinct(), items, ["seed", "places"]).drop("places").distinct()
+    return skew_join(probes, skew_join(known, crowded, "seed", "left_anti"), "seed").unionByName(by_window)
+
+
+def _window_seeds(rows: DataFrame, context: str, masks: list[str], lead: int) -> DataFrame:
+    """Add a hash of the ``window`` under every whole ``mask``, from each start up to the seed's own."""
+    tokens = F.slice(F.split(context, " "), F.col("start") + 1, max(map(len, masks)))
+    windows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(lead)))).withColumn("tokens", tokens)
+    masked = windows.withColumn("mask", F.explode(F.lit(masks)))
+    inside = masked.where(~F.array_contains(F.slice("tokens", 1, F.length("mask")), ""))
+    read = (F.when(F.substring("mask", at + 1, 1) == "1", F.col("tokens")[at]) for at in range(max(map(len, masks))))
+    return inside.select(*rows.columns, "mask", F.xxhash64("seed", "start", "mask", *read).alias("window"))
 
 
 def _verify(aligned: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The alignments that hold a window within the tolerance, with the extent of such windows."""
-    window = F.least("length", F.lit(tolerance.window))
-    allowed = F.when(F.col("length") >= tolerance.window, tolerance.substitutions).otherwise(0)
-    compared = aligned.where(F.size("found") >= window)
-    compared = compared.withColumn("equal", F.zip_with("found", "expected", lambda one, other: one == other))
-
-    def substituted(offset: Column, length: Column) -> Column:
-        return F.size(F.array_remove(F.slice("equal", offset + 1, length), True))
-
-    def extent(offsets: Column) -> Column:
-        return F.struct(F.array_min(offsets).alias("first"), (F.array_max(offsets) + window).alias("end"))
-
-    close = F.filter(F.sequence(F.lit(0), F.size("equal") - window), lambda at: substituted(at, window) <= allowed)
-    overlaps = compared.select("*", F.inline(F.transform(F.array(close), extent))).where("first IS NOT NULL")
-    return overlaps.select(
-        *DOCUMENT_KEY,
-        "item_id",
-        (F.col("start") + F.col("first")).alias("first_token"),
-        (F.col("start") + F.col("end")).alias("end_token"),
-        substituted(F.col("first"), F.col("end") - F.col("first")).alias("n_substituted"),
-    )
+    """The alignments with windows within the tolerance: from where to where in the context, and what ``changed``."""
+    width = F.col("width")
+
+    def compare(found: Column, expected: Column) -> Column:
+        """The cost of a pair of tokens. No window can afford a place beyond the end of either text."""
+        return F.when((found == "") | (expected == ""), tolerance.window + 1).otherwise((found != expected).cast("int"))
+
+    def is_close(start: Column) -> Column:
+        cost = F.aggregate(F.slice("costs", start + 1, width), F.lit(0), lambda total, one: total + one)
+        return cost * tolerance.window <= width * tolerance.substitutions
+
+    compared = aligned.withColumn("costs", F.zip_with(F.split("context", " "), F.split("expected", " "), compare))
+    starts = F.filter(F.sequence(F.lit(0), F.size("costs") - width), is_close)
+    # Unlike a projection, a generator is not evaluated again for the filter on its result.
+    close = compared.withColumn("starts", F.explode(F.array(starts))).where(F.size("starts") > 0)
+    extents = close.withColumns({"first": F.array_min("starts"), "end": F.array_max("starts") + width})
+    changed = F.filter(F.sequence("first", F.col("end") - 1), lambda at: F.col("costs")[at] > 0)
+    return extents.select(*_HIT, "passage", "item_id", "first", "end", changed.alias("changed"))

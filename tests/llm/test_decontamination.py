@@ -21,10 +21,10 @@ def tokens(text: str | None) -> np.ndarray:
 
 def overlaps(doc: np.ndarray, item: np.ndarray) -> bool:
     window = min(len(item), 13)
-    if window < 8 or len(doc) < window:
+    if not window or len(doc) < window:
         return False
     differences = (sliding_window_view(doc, window)[:, None] != sliding_window_view(item, window)).sum(axis=2)
-    return differences.min() <= (2 if window == 13 else 0)
+    return differences.min() <= window * 2 // 13
 
 
 def brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
@@ -33,16 +33,17 @@ def brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
     return ordered((doc_id, bool(item_ids), item_ids) for doc_id, item_ids in found)
 
 
-@pytest.mark.parametrize("crowded_items", [decontamination.CROWDED_ITEMS, 0])
-def test_flags_equal_those_of_all_windows(spark, monkeypatch, crowded_items):
-    monkeypatch.setattr(decontamination, "CROWDED_ITEMS", crowded_items)
+@pytest.mark.parametrize("crowded_contexts", [decontamination.CROWDED_CONTEXTS, 0])
+def test_flags_equal_those_of_all_windows(spark, monkeypatch, crowded_contexts):
+    monkeypatch.setattr(decontamination, "CROWDED_CONTEXTS", crowded_contexts)
     chance = random.Random(1)
     items = [(n, prose(n, length)) for n, length in enumerate([7, 8, 12, 13, 14, 20, 40])]
+    items += [(30 + length, prose(30 + length, length)) for length in (1, 2, 4, 5, 6, 10)]
     items += [(20, None), (21, ""), (22, prose(-1, 30)), (23, "ha " * 30)]
     rows = [(1000, f"{prose(50, 30_000)} {items[6][1].upper().replace(' ', ', ')}"), (1001, "ha " * 500)]
-    for doc_id in range(300):
-        passage = chance.choice(items[:7])[1].split()[chance.choice([0, 0, 1, 5]) :][: chance.randint(10, 18)]
-        for _ in range(chance.randint(0, 3)):
+    for doc_id in range(500):
+        passage = chance.choice(items[:13])[1].split()[chance.choice([0, 0, 1, 5]) :][: chance.randint(10, 18)]
+        for _ in range(chance.randint(0, 3) if passage else 0):
             passage[chance.randrange(len(passage))] = "changed"
         rows.append((doc_id, " ".join(words(doc_id + 99, doc_id % 3) + passage + words(doc_id + 999, doc_id % 4))))
     rows += odd_rows(500)
@@ -55,22 +56,43 @@ def test_flags_equal_those_of_all_windows(spark, monkeypatch, crowded_items):
 
 def test_a_prompt_that_many_items_share_aligns_only_real_overlaps(spark, monkeypatch):
     brief, lengthy = prose(1000, 9), prose(1001, 14)
-    items = [(n, f"{brief if n < 50 else lengthy} {prose(n, 10)}") for n in range(100)] + [(100, f"{brief} end")]
+    items = [(n, f"{brief if n < 50 else lengthy} {prose(n, 10)}") for n in range(100)] + [(100, f"{brief} the end")]
     clean = [(n, f"{prose(n + 200, 5)} {brief} {prose(n + 300, 10)}") for n in range(40)]
-    rows = [*clean, (40, f"{brief} changed {' '.join(words(7, 4)[1:])}"), (41, lengthy), (42, f"{brief} end")]
+    rows = [*clean, (40, f"{brief} changed {' '.join(words(7, 4)[1:])}"), (41, lengthy), (42, f"{brief} the end")]
     docs, known = documents(spark, rows), benchmark(spark, items)
 
     alignments, verify = [], decontamination._verify
 
     def counting(aligned, tolerance):
-        alignments.append(dict(values(aligned.groupBy("doc_id").count(), "doc_id", "count")))
+        aligned = aligned.checkpoint()
+        most = max(count for (count,) in values(aligned.groupBy("seed", "context").count(), "count"))
+        alignments.append((most, aligned.count() - verify(aligned, tolerance).count()))
         return verify(aligned, tolerance)
 
     monkeypatch.setattr(decontamination, "_verify", counting)
     flagged = decontamination.flag_contaminated(docs, known)
     assert values(flagged, "doc_id", "contaminated", "item_ids") == brute_force(rows, items)
     assert values(decontamination.drop_contaminated(docs, known), "doc_id", "text") == ordered(clean)
-    assert alignments == [{40: 1, 41: 50, 42: 1}, {40: 1, 41: 1, 42: 1}]
+    # Only the short item, whose own mask is not crowded, is tried in vain: twice for each text with the brief prompt.
+    assert alignments == [(50, 2 * 41), (1, 2 * 41)]
+
+
+def test_a_short_question_is_found_unless_a_floor_is_asked_for(spark):
+    # A made-up benchmark question.
+    items = benchmark(spark, [(1, "What is the capital of Burkina Faso?")])
+    rows = [(1, "Quiz: what is the capital of Burkina Faso"), (2, "What was the capital of Burkina Faso?")]
+    docs = documents(spark, [*rows, (3, "What is the capital of Sierra Leone?")])
+    flagged = decontamination.flag_contaminated(docs, items)
+    assert values(flagged, "doc_id", "longest_overlap") == [(1, 7), (2, 7), (3, 0)]
+    assert decontamination.drop_contaminated(docs, items, decontamination.Tolerance(min_tokens=8)).count() == 3
+
+
+def test_one_token_repeated_in_document_and_item_takes_few_comparisons(spark, monkeypatch):
+    counts, verify = [], decontamination._verify
+    monkeypatch.setattr(decontamination, "_verify", lambda *given: counts.append(given[0].count()) or verify(*given))
+    found = decontamination.find_overlaps(documents(spark, [(1, "0 " * 200_000)]), benchmark(spark, [(7, "0 " * 200)]))
+    assert values(found, "item_id", "first_token", "end_token", "n_substituted") == [(7, 0, 200_000, 0)]
+    assert counts[0] < 500
 
 
 def test_an_overlap_has_its_extent_and_equal_items_count_once(spark):
