@@ -6,6 +6,8 @@ Only connectivity is wanted, so the pairs of a bucket are never listed:
 2. Every member of a bucket is compared with the bucket's first. That joins up most groups of copies.
 3. Where a bucket still spans several components, the members outside its largest one are compared
    with all others, so no link between two components is missed.
+4. Pages on one template crowd a bucket without being linked. Before such a crowd is compared, a count of the
+   shingles that each page alone has rules out, exactly, the pairs that have too many of them.
 
 Comparisons run in tiles of bounded size, each of which reports only links that join something new.
 """
@@ -25,7 +27,7 @@ from playtrail.llm.corpus import DOCUMENT_KEY, annotate, attach, document_key, s
 from playtrail.llm.hashing import gram_hashes
 from playtrail.llm.tiles import TILE, deal_into_tiles
 from playtrail.operators.components import connected_components
-from playtrail.operators.joins import skew_join
+from playtrail.operators.joins import lookup, skew_join
 
 _PAIRS_AT_ONCE = 20_000
 # Mostly a few documents probe a large group of copies, which then spreads over blocks as thin as this.
@@ -39,6 +41,7 @@ class Similarity:
     Two sets of shingles of ``shingle_words`` words are linked if they share ``percent`` of their union.
     The default bands miss a pair at exactly 75 percent about twice in a million, and closer pairs far
     less often. One side of a tile holds up to about ``block_docs`` documents or ``block_shingles`` shingles.
+    A group with more probes than ``crowd_docs`` is thinned out first, which changes no result.
     """
 
     shingle_words: int = 5
@@ -47,6 +50,7 @@ class Similarity:
     band_registers: int = 5
     block_docs: int = 512
     block_shingles: int = 250_000
+    crowd_docs: int = 64
 
 
 def cluster_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -55,14 +59,27 @@ def cluster_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
     Words are separated by ASCII white space, with A to Z lower-cased. A text with fewer words than a
     shingle is one shingle; a null or blank one has none and is linked with nothing. ``component_id``
     is the smallest id reachable over links, and that document is kept. Rows with one id are in one
-    component. A row without an id has no component and is kept. Other columns are ignored.
+    component. A row without an id has no component and is kept. Other columns are ignored, and an empty
+    table gives no rows.
     """
     return _cluster(docs, similarity).drop("text_hash")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``cluster_near_duplicates`` keeps, with all their columns."""
-    return attach(docs, _cluster(docs, similarity).where("NOT kept").select(*DOCUMENT_KEY), "left_anti")
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), originals: DataFrame | None = None
+) -> DataFrame:
+    """The rows that ``cluster_near_duplicates`` keeps, with all their columns.
+
+    If an earlier step has cut the texts, copies may have lost just what they had in common. So documents
+    are also linked by the texts that ``originals`` has for their ids. Its other documents take no part.
+    """
+    versions = docs.select("doc_id", "text")
+    if originals is not None:
+        present = stored(versions.select(*document_key()), "present-documents")
+        cut = originals.select(*document_key()).subtract(present).join(present, "doc_id", "left_semi")
+        cut_ids = stored(cut.select("doc_id"), "cut-documents")
+        versions = versions.union(lookup(originals.select("doc_id", "text"), cut_ids, "doc_id", "left_semi"))
+    return attach(docs, _cluster(versions, similarity).where("NOT kept").select(*DOCUMENT_KEY), "left_anti")
 
 
 def _cluster(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -79,6 +96,7 @@ def _cluster(docs: DataFrame, similarity: Similarity) -> DataFrame:
     components = connected_components(classed.select("doc_id", "first").union(first_links))
     strays = stored(_across_components(members, components), "open-buckets")
     if not strays.isEmpty():
+        strays = _thin_crowds(strays, candidates, similarity)
         components = connected_components(components.union(_compare(strays, candidates, similarity)))
 
     labelled = _with_component(sketches, components)
@@ -106,7 +124,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 def _against_the_first(members: DataFrame) -> DataFrame:
     """Groups in which a document probes all that share a bucket in which it is the first."""
     groups = members.select(F.col("first").alias("group_id"), "doc_id", "n_shingles").distinct()
-    return groups.withColumns({"component_id": F.col("doc_id"), "is_probe": F.col("doc_id") == F.col("group_id")})
+    return groups.selectExpr("*", "doc_id AS component_id", "doc_id = group_id AS is_probe", "false AS on_both_sides")
 
 
 def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -121,7 +139,47 @@ def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
     groups = skew_join(labelled, mixed.where("components > 1"), "bucket")
     groups = groups.select("group_id", "doc_id", "n_shingles", "component_id").distinct()
     roles = groups.withColumn("is_probe", F.explode(F.lit([False, True])))
-    return roles.where("NOT is_probe OR component_id != group_id")
+    return roles.withColumn("on_both_sides", F.expr("component_id != group_id")).where("NOT is_probe OR on_both_sides")
+
+
+def _thin_crowds(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The groups without those pairs of their crowds in which neither document is ``_close_knit``.
+
+    The close-knit probes of a crowd go on meeting all its targets. The other probes move to a group of their own,
+    where they meet the close-knit members of the largest component.
+    """
+    sizes = groups.where("is_probe").groupBy("group_id").count()
+    crowded = stored(sizes.where(F.col("count") > similarity.crowd_docs).select("group_id"), "crowded-groups")
+    if crowded.isEmpty():
+        return groups
+    crowds = lookup(groups, crowded, "group_id", "left_semi")
+    members = skew_join(texts, crowds.select("doc_id", "component_id").distinct(), "doc_id")
+    marked = lookup(crowds, _close_knit(members, similarity).withColumn("is_close", F.lit(True)), "doc_id", "left")
+    marked = marked.fillna({"is_close": False})
+    staying = marked.where("is_close OR NOT is_probe").withColumn("on_both_sides", F.expr("on_both_sides AND is_close"))
+    moving = marked.where("if(is_probe, NOT is_close, is_close AND NOT on_both_sides)")
+    moving = moving.withColumns({"group_id": F.bitwise_not("group_id"), "on_both_sides": F.lit(False)})
+    thinned = staying.union(moving).drop("is_close").unionByName(lookup(groups, crowded, "group_id", "left_anti"))
+    return stored(thinned, "thinned-groups")
+
+
+def _close_knit(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids of documents of which every link between two of the members' components has at least one.
+
+    A shingle that no other component has is in the union of such a link and not in its intersection. The document
+    with fewer of those would therefore still be linked if the other had just as few, and shared all the rest.
+    """
+
+    def hash_shingles(portion: list[bytes]) -> list:
+        return [[_shingle_hashes(text, similarity.shingle_words).view(np.int64) for text in portion]]
+
+    hashed = annotate(members, hash_shingles, "shingles array<long>", F.col("text"))
+    held = stored(hashed.selectExpr(*DOCUMENT_KEY, "component_id", "explode(shingles) AS shingle"), "crowd-shingles")
+    spread = held.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_shared"))
+    counts = skew_join(held, spread.where("is_shared"), "shingle", "left").groupBy(*DOCUMENT_KEY)
+    counts = counts.agg(F.count("*").alias("size"), F.count("is_shared").alias("shared"))
+    close = counts.where(100 * F.col("shared") >= similarity.percent * (2 * F.col("size") - F.col("shared")))
+    return stored(close.select("doc_id").distinct(), "close-knit")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -162,9 +220,10 @@ def _likely_pairs(tile: pa.Table, texts: list[bytes], similarity: Similarity) ->
     candidates = np.zeros((len(probes), len(targets)), bool)
     for keys in setsketch.band_keys(sketches, similarity.bands).T:
         candidates |= keys[probes, None] == keys[targets]
-    # Two documents outside the group's own component are each other's targets; one direction is enough.
-    is_central = components[targets] == tile["group_id"][0].as_py()
-    candidates &= is_central | (components[probes, None] < components[targets])
+    # Where a target is a probe too, one direction is enough.
+    one_way = ~tile["on_both_sides"].to_numpy()[targets]
+    own, other = components[probes, None], components[targets]
+    candidates &= (own < other) | (one_way & (own > other))
 
     rows, columns = np.nonzero(candidates)
     for start in range(0, len(rows), _PAIRS_AT_ONCE):
@@ -176,14 +235,16 @@ def _likely_pairs(tile: pa.Table, texts: list[bytes], similarity: Similarity) ->
 
 def _sketch(texts: list[bytes], similarity: Similarity) -> tuple[list[np.ndarray], np.ndarray]:
     """The sorted distinct shingle hashes of each text, and their sketches."""
-    sets = []
-    for text in texts:
-        words = text.lower().split()
-        hashes = np.sort(gram_hashes(words, min(similarity.shingle_words, len(words))))
-        sets.append(np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]]))
+    sets = [_shingle_hashes(text, similarity.shingle_words) for text in texts]
     return sets, setsketch.sketch(sets, similarity.bands * similarity.band_registers)
 
 
+def _shingle_hashes(text: bytes, width: int) -> np.ndarray:
+    words = text.lower().split()
+    hashes = np.sort(gram_hashes(words, min(width, len(words))))
+    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+
+
 def _shingles(text: bytes, width: int) -> set[bytes]:
     words = text.lower().split()
     return set(map(b" ".join, zip(*(words[offset:] for offset in range(min(width, len(words)))))))

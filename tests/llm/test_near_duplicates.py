@@ -55,7 +55,8 @@ def test_the_joint_estimate_is_close_and_rules_out_only_distant_sets(shared, lef
         assert (setsketch.band_keys(left, 48) == setsketch.band_keys(right, 48)).any(axis=1).all()
 
 
-def test_components_equal_those_of_all_pairs_even_in_tiny_tiles(spark):
+@pytest.mark.parametrize("crowd_docs", [Similarity.crowd_docs, 0])
+def test_components_equal_those_of_all_pairs_even_in_tiny_tiles(spark, crowd_docs):
     base, strip, template = words(1, 104), words(2, 400), words(3, 60)
     texts = [" ".join(base[:79]), " ".join(base).upper(), prose(4, 104), prose(4, 78), prose(5, 60_000)]
     texts += [prose(5, 59_000), *(" ".join(strip[at : at + 100]) for at in range(0, 300, 12))]
@@ -64,7 +65,8 @@ def test_components_equal_those_of_all_pairs_even_in_tiny_tiles(spark):
     texts += [" ".join(template + words(200 + n // 2, 22) + words(300 + n, 13)) for n in range(10)]
     texts += ["copy of a copy of a copy"] * 40 + ["É é", "é É"]
     rows = [((n * 37) % 211, text) for n, text in enumerate(texts)] + odd_rows(500)
-    found = near_duplicates.cluster_near_duplicates(documents(spark, rows), Similarity(block_docs=8))
+    similarity = Similarity(block_docs=8, crowd_docs=crowd_docs)
+    found = near_duplicates.cluster_near_duplicates(documents(spark, rows), similarity)
     expected = brute_force(rows)
     assert values(found, *COLUMNS) == expected
     assert {(37, 100, 0, False), (111, 74, 111, True)} <= set(expected)
@@ -78,6 +80,24 @@ def test_links_that_no_first_member_shows_are_found(spark):
     assert values(found, *COLUMNS) == brute_force(rows)
 
 
+def test_pages_on_one_template_fill_tiles_in_proportion_to_their_number(spark, monkeypatch):
+    tile_rows, deal = [], near_duplicates.deal_into_tiles
+
+    def counting(*arguments):
+        tiles = deal(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "deal_into_tiles", counting)
+    for count in (1000, 4000):
+        rows = [(n, f"{prose(-5, 160)} {prose(n, 40)}") for n in range(count)]
+        docs = documents(spark, [*rows, (count, f"{rows[-1][1]} and more")])
+        found = near_duplicates.cluster_near_duplicates(docs).where("NOT kept")
+        assert values(found, "doc_id", "component_id") == [(count, count - 1)]
+        against_firsts, across_components = tile_rows[-2:]
+        assert against_firsts < 12 * count and across_components < 12 * count
+
+
 def test_dropping_keeps_one_document_of_each_group_with_its_columns(spark):
     docs = documents(spark, [(3, prose(1, 50)), (2, prose(1, 49)), (4, None), (5, None), (None, prose(1, 50))])
     kept = near_duplicates.drop_near_duplicates(docs)
