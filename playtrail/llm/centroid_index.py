@@ -8,12 +8,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Vectors longer than any in the sample fit no centroid. They share this list, which every query reads.
+# Vectors longer than any usual one in the sample fit no centroid. They share this list, which every query reads.
 OUTSIZED = -1
 
 _CALIBRATION_QUERIES = 256
 _LONG_LINKS = 4
 _SCALE_MARGIN = 1.001
+# A usual vector is at most so many times as long as this share of the sample.
+_USUAL_FACTOR, _USUAL_SHARE = 1.25, 0.99
 _TINY_DISTANCE = 1e-9
 
 
@@ -45,7 +47,10 @@ class CentroidIndex:
 
     def __init__(self, sample: np.ndarray, total: int, k: int, settings: IndexSettings):
         self.k, self.settings = k, settings
-        self.scale = np.linalg.norm(sample, axis=1).max() * _SCALE_MARGIN
+        # Scaled to fit one outlier, all other vectors would huddle at the sphere's pole, and no list could be pruned.
+        norms = np.linalg.norm(sample, axis=1)
+        is_usual = norms <= _USUAL_FACTOR * np.quantile(norms, _USUAL_SHARE, method="higher")
+        sample, self.scale = sample[is_usual], norms[is_usual].max() * _SCALE_MARGIN
         points = self._lift(sample)
         random = np.random.default_rng(0)
         # Centroids lean towards the points that made them, so those that set the ratio are left out.

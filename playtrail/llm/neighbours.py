@@ -31,6 +31,7 @@ def nearest_neighbours(
     in double precision, ties go to the smaller id, and a query never finds its own id. A row takes no part
     if its id is null or its vector is null, zero, or has a null or non-finite component. An id with
     several rows counts once, with the greatest vector in array order. Short vectors are padded with zeros.
+    If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")

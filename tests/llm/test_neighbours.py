@@ -74,6 +74,16 @@ def test_lists_are_balanced_replicated_at_their_borders_and_pruned():
     assert np.mean([lists[0] for lists in chosen] == index.assign(asked)[:, 0]) >= 0.95
 
 
+def test_one_outsized_vector_barely_changes_the_share_that_a_query_reads():
+    def share_read(factor: float) -> float:
+        points = clustered(8000)
+        points[500] *= factor
+        index = CentroidIndex(points, len(points), 10, IndexSettings(list_size=32))
+        return np.mean([index.sizes[index.select(query)[:-1]].sum() for query in points[-100:]]) / len(points)
+
+    assert share_read(10_000) < 1.5 * share_read(1) < 0.1
+
+
 def test_recall_on_the_sample_embeddings(spark, large_dir):
     rows = queries.read_table(spark, large_dir, "embeddings")
     exact = neighbours.exact_neighbours(rows, rows.where("vec_id % 20 = 0"))
