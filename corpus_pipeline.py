@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given. Every stage ac
 very long texts, null ids and labels, repeated rows, further columns of any name, and no rows at all.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +18,22 @@ from playtrail.llm.queries import read_table
 MIN_LANGUAGE_SCORE = 0.15
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those unlike every language that the labelled ones show.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] | None = None
+) -> DataFrame:
+    """Keep the documents predicted to be in a ``wanted`` language, by default any that the labelled ones show.
 
-    If no document has a label, only those without letters go.
+    Documents without letters go, and so do those unlike every language. One without a label gets the
+    prediction as its ``lang``. If no document has a label, only those without letters go.
     """
     profiles = language.learn_profiles(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language.identify_language(_set_aside(docs), profiles)
-    return _restore(judged.where(F.col("score") >= MIN_LANGUAGE_SCORE), docs)
+    is_wanted = F.col("lang_pred").isin(list(profiles if wanted is None else wanted))
+    accepted = judged.where(is_wanted & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    labelled = F.col("others").withField("lang", F.coalesce("others.lang", "lang_pred"))
+    return _restore(accepted.withColumn("others", labelled), docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +45,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Removing lines leaves of a near copy only what differs, so the folder's uncut texts link documents too.
+    """
+    return near_duplicates.drop_near_duplicates(docs, originals=read_table(spark, sf_dir, "documents"))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
