@@ -86,7 +86,7 @@ class Vocabulary:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``token_ids`` of each whole text. A null or empty text has none."""
+    """Add the ``token_ids`` of each whole text. A null or empty text has none, and an empty table stays empty."""
     shared = share(docs, vocabulary)
 
     def compute(texts: list[bytes]) -> list:

@@ -66,6 +66,7 @@ def identify_language(docs: DataFrame, profiles: Mapping[str, Sequence[str]], si
     An n-gram costs the difference of its two ranks, or ``size`` if the language lacks it. ``score`` is
     1 for equal profiles and 0 for profiles with nothing in common. Ties go to the lowest language
     name. A text that is null or has no letter is ``und`` with score 0, as is any text without profiles.
+    An empty table stays empty, and teaches no profile.
     """
     shared = share(docs, _RankTable(profiles, size))
 

@@ -35,6 +35,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     and ``shard_docs`` are the shard's totals. A null text has no bytes, and a row without an id is
     placed by its text. Rows with one id stay together if they fit into a shard, and are scattered if they
     do not. A single text over ``max_bytes`` gets a shard of its own, the only kind that can be too large.
+    An empty table has no shards.
     """
     if max_bytes < 1:
         raise ValueError(f"max_bytes must be positive, got {max_bytes}")

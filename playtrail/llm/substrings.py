@@ -54,6 +54,7 @@ def remove_repeated_passages(
     among rows with one id, stay. ``kept_text`` joins the other words by single spaces, and the spans
     count words from 0, with the end excluded. A null text has no words, and a row without an id neither
     loses words nor costs others any. ``bucket_words`` sizes the buckets and does not change the result.
+    An empty table stays empty.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, got {window}")

@@ -1,7 +1,10 @@
 """Language identification against a plain count of n-grams, and on held-out documents."""
 
+import zlib
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import regex
 
@@ -67,3 +70,11 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
     assert 250 < len(outcomes) < 420
     assert sum(lang == predicted for lang, predicted, _ in outcomes) >= 0.97 * len(outcomes)
     assert all(0 <= score <= 1 for _, _, score in outcomes)
+
+
+def test_the_labels_of_held_out_documents_teach_nothing(spark, tmp_path):
+    held_out = [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in range(30)]
+    rows = [{"doc_id": n, "text": "z" if out else "a", "lang": "z" if out else "a"} for n, out in enumerate(held_out)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    found = values(queries.language_id(spark, str(tmp_path)), "doc_id", "held_out", "lang_pred")
+    assert found == ordered((doc_id, out, "a") for doc_id, out in enumerate(held_out))

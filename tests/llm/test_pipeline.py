@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from playtrail.llm import bpe
 from playtrail.llm.corpus import stored
-from tests.llm.samples import CLASHING_NAMES, table, values
+from tests.llm.samples import CLASHING_NAMES, ordered, table, values
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -40,22 +40,42 @@ def test_each_stage_removes_its_own_case(spark, tmp_path, lines):
         8: f"{lines[3]} and the end",
         9: lines[4],
         None: lines[5],
+        10: f"{lines[0]}\n{lines[1]}\n{lines[6][:90]}",
+        11: "",
+        12: " ".join([lines[7]] * 500),
     }
     rows = [(doc_id, text, None if doc_id in (3, 7) else "en") for doc_id, text in texts.items()]
+    rows += [rows[0], rows[7]]
     folder = write_tables(spark, tmp_path, rows, [(1, " ".join(lines[4].split()[20:45])), (2, None)])
 
     docs = first = spark.read.parquet(f"{folder}/documents.parquet")
     left = set(texts)
-    for (name, stage), gone in zip(corpus_pipeline.STAGES, [{2, 3, 4}, {6}, {8}, {9}]):
+    for (name, stage), gone in zip(corpus_pipeline.STAGES, [{2, 3, 4, 11}, {6}, {8, 10}, {9}]):
         docs = stored(stage(spark, docs, folder), name)
         left -= gone
         assert docs.dtypes == first.dtypes
         assert set(values(docs, "doc_id", "score", "kept_text")) == {(doc_id, "x", "x") for doc_id in left}
     assert values(docs.where("doc_id = 5"), "text", "n_chars") == [(lines[2], len(lines[2]))]
+    assert values(docs.where("doc_id IN (1, 7)"), "doc_id", "lang") == [(1, "en"), (1, "en"), (7, "en")]
 
     tokens = values(corpus_pipeline.tokenize(spark, docs, folder), "doc_id", "token_ids", "is_lossless")
     decoded = {doc_id: bpe.Vocabulary.load().decode(ids).decode() for doc_id, ids, is_lossless in tokens if is_lossless}
-    assert decoded == {1: texts[1], 5: lines[2], 7: lines[3], None: lines[5]}
+    assert decoded == {1: texts[1], 5: lines[2], 7: lines[3], None: lines[5], 12: texts[12]}
+
+
+def test_the_later_stages_pass_on_null_empty_and_repeated_rows(spark, tmp_path):
+    rows = [(1, None, None), (2, "", "en"), (3, "alone", None), (3, "alone", None), (None, None, None)]
+    folder = write_tables(spark, tmp_path, rows, [(None, None), (1, "")])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        assert values(stage(spark, docs, folder), "doc_id", "text", "lang") == ordered(rows)
+    assert values(corpus_pipeline.tokenize(spark, docs, folder), "is_lossless") == [(True,)] * len(rows)
+
+
+def test_only_documents_predicted_to_be_in_a_wanted_language_stay(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    kept = dict(corpus_pipeline.keep_known_languages(spark, docs, "", wanted={"fr"}).groupBy("lang").count().collect())
+    assert kept["fr"] >= 0.97 * max(sum(kept.values()), docs.where("lang = 'fr'").count())
 
 
 def test_without_labels_only_texts_without_letters_go(spark):
