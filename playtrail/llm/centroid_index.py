@@ -13,6 +13,7 @@ OUTSIZED = -1
 
 _CALIBRATION_QUERIES = 256
 _LONG_LINKS = 4
+_SAMPLE_PER_LIST = 8
 _SCALE_MARGIN = 1.001
 # A usual vector is at most so many times as long as this share of the sample.
 _USUAL_FACTOR, _USUAL_SHARE = 1.25, 0.99
@@ -41,6 +42,11 @@ class IndexSettings:
     block_queries: int = 512
     block_vectors: int = 2048
 
+    @property
+    def most_lists(self) -> int:
+        """The number of lists that one sample can yield."""
+        return max(self.sample_size // _SAMPLE_PER_LIST, 1)
+
 
 class CentroidIndex:
     """Tells which posting lists a vector joins, and which a query reads to find ``k`` neighbours."""
@@ -55,7 +61,7 @@ class CentroidIndex:
         random = np.random.default_rng(0)
         # Centroids lean towards the points that made them, so those that set the ratio are left out.
         spared = min(_CALIBRATION_QUERIES, len(points) // 4)
-        lists = max(1, min(total // settings.list_size, len(points) // 8))
+        lists = max(1, min(total // settings.list_size, len(points) // _SAMPLE_PER_LIST))
         self.centroids = np.unique(_balanced_centroids(points[spared:], lists, random), axis=0)
         self.graph = _small_world(self.centroids, settings.degree, random)
         self.entries = random.permutation(len(self.centroids))[: settings.beam]

@@ -3,23 +3,32 @@
 Only the centroids are held in memory. Vectors are filed in the lists of their nearest centroids, queries
 travel to the lists that they select, and the two meet in tiles of bounded size, so neither a list full of
 copies nor a list that every query reads lands in one task.
+
+A sample of bounded size yields only so many centroids. In a table that needs more, each oversized list gets an
+index of its own, fitted and applied by tasks, and so on down. Lists thus stay short however large the table is.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.llm.centroid_index import CentroidIndex, IndexSettings
 from playtrail.llm.corpus import arrow_schema, share, stored
 from playtrail.llm.tiles import TILE, deal_into_tiles
+from playtrail.operators.joins import every_lane, own_lane, skew_join
 from playtrail.session import empty_table
 
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
 _ROWS_AT_ONCE = 1024
+# Replicas multiply from level to level, so the lower levels make fewer.
+_INNER_REPLICAS = 2
 
 
 def nearest_neighbours(
@@ -42,7 +51,11 @@ def nearest_neighbours(
     index = share(vectors, CentroidIndex(_sample(vectors, total, width, settings.sample_size), total, k, settings))
     postings = _with_lists(vectors, width, lambda block: index.value.assign(block))
     probes = _with_lists(queries, width, lambda block: map(index.value.select, block))
-    return _search(stored(postings, "posting-lists"), stored(probes, "selected-lists"), k, width, settings)
+    members = _members(stored(postings, "posting-lists"), stored(probes, "selected-lists"))
+    capacity = settings.list_size * settings.most_lists
+    while capacity < total:
+        members, capacity = _split_lists(members, k, width, settings), capacity * max(settings.most_lists, 2)
+    return _search(members, k, width, settings)
 
 
 def exact_neighbours(
@@ -50,7 +63,7 @@ def exact_neighbours(
 ) -> DataFrame:
     """The true result that ``nearest_neighbours`` approximates, from all blocks of queries and vectors."""
     vectors, queries = (stored(_usable(side).withColumn("lists", F.lit([0])), "vectors") for side in (vectors, queries))
-    return _search(vectors, queries, k, _width(vectors, queries), settings)
+    return _search(_members(vectors, queries), k, _width(vectors, queries), settings)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -72,9 +85,16 @@ def _width(vectors: DataFrame, queries: DataFrame) -> int:
 
 def _sample(vectors: DataFrame, total: int, width: int, size: int) -> np.ndarray:
     """At most ``size`` vectors in random order, whatever the partitioning."""
-    draw = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / 2.0**53
-    drawn = vectors.select(draw.alias("draw"), "embedding").where(F.col("draw") < size / total)
-    return _matrix(drawn.toArrow().sort_by("draw")["embedding"][:size].combine_chunks(), width)
+    drawn = vectors.select(_draw("vec_id").alias("draw"), "embedding").where(F.col("draw") < size / total)
+    return _first_drawn(drawn.toArrow(), size, width)
+
+
+def _draw(*columns: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
+def _first_drawn(drawn: pa.Table, size: int, width: int) -> np.ndarray:
+    return _matrix(drawn.sort_by("draw")["embedding"][:size].combine_chunks(), width)
 
 
 def _with_lists(vectors: DataFrame, width: int, choose: Callable[[np.ndarray], Iterable[np.ndarray]]) -> DataFrame:
@@ -87,12 +107,46 @@ def _with_lists(vectors: DataFrame, width: int, choose: Callable[[np.ndarray], I
     return vectors.withColumn("lists", F.array_distinct(lists("embedding")))
 
 
-def _search(postings: DataFrame, probes: DataFrame, k: int, width: int, settings: IndexSettings) -> DataFrame:
-    def members(side: DataFrame, is_probe: bool, block: int) -> DataFrame:
-        listed = side.select("vec_id", "embedding", F.explode("lists").alias("group_id"))
-        return listed.withColumns({"is_probe": F.lit(is_probe), "load": F.lit(1 / block)})
-
-    both = members(postings, False, settings.block_vectors).union(members(probes, True, settings.block_queries))
+def _members(postings: DataFrame, probes: DataFrame) -> DataFrame:
+    """A row for each list, as ``group_id``, that a vector joins or, if it ``is_probe``, that a query reads."""
+    both = postings.withColumn("is_probe", F.lit(False)).union(probes.withColumn("is_probe", F.lit(True)))
+    return both.select("vec_id", "embedding", "is_probe", F.explode("lists").alias("group_id"))
+
+
+def _split_lists(members: DataFrame, k: int, width: int, settings: IndexSettings) -> DataFrame:
+    """Send the vectors and queries of each list that is over twice its due size on to lists within it."""
+    inner = replace(settings, replicas=min(settings.replicas, _INNER_REPLICAS))
+    sizes = members.groupBy("group_id").agg(
+        F.count_if(~F.col("is_probe")).alias("size"), F.ceil(F.count("*") / settings.block_vectors).alias("lanes")
+    )
+    oversized = stored(sizes.where(F.col("size") > 2 * settings.replicas * settings.list_size), "oversized-lists")
+    crowds = skew_join(members, oversized, "group_id")
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        index = CentroidIndex(_first_drawn(drawn, inner.sample_size, width), drawn["size"][0].as_py(), k, inner)
+        return drawn.select(["group_id", "lanes"])[:1].append_column("index", pa.array([cloudpickle.dumps(index)]))
+
+    def route(rows: pa.Table, fitted: pa.Table) -> pa.Table:
+        index, matrix = pickle.loads(fitted["index"][0].as_py()), _matrix(rows["embedding"].combine_chunks(), width)
+        roles = zip(rows["is_probe"].to_pylist(), matrix, index.assign(matrix))
+        lists = [index.select(vector) if is_probe else homes for is_probe, vector, homes in roles]
+        return rows.append_column("lists", pa.array(lists, pa.list_(pa.int64())))
+
+    drawn = crowds.where("NOT is_probe").withColumn("draw", _draw("group_id", "vec_id"))
+    drawn = drawn.where(F.col("draw") < inner.sample_size / F.col("size"))
+    indexes = drawn.groupBy("group_id").applyInArrow(fit, "group_id long, lanes long, index binary")
+    indexes = stored(indexes, "inner-indexes").withColumn("lane", every_lane(F.col("lanes")))
+    dealt = crowds.select(*members.columns, own_lane(F.col("lanes"), "vec_id").alias("lane"))
+    met = dealt.groupBy("group_id", "lane").cogroup(indexes.groupBy("group_id", "lane"))
+    routed = met.applyInArrow(route, f"{dealt.schema.toDDL()}, lists array<long>")
+    moved = routed.withColumn("list", F.explode(F.array_distinct("lists")))
+    moved = moved.withColumn("group_id", F.xxhash64("group_id", "list")).select(*members.columns)
+    return stored(moved.unionByName(skew_join(members, oversized, "group_id", "left_anti")), "inner-lists")
+
+
+def _search(members: DataFrame, k: int, width: int, settings: IndexSettings) -> DataFrame:
+    block = F.when(F.col("is_probe"), settings.block_queries).otherwise(settings.block_vectors)
+    both = members.withColumn("load", 1 / block)
     schema = "query_id long, vec_ids array<long>, scores array<double>"
     hits = deal_into_tiles(both, "vec_id").groupBy(*TILE).applyInArrow(lambda tile: _scan(tile, k, width), schema)
     by_query = hits.repartition("query_id").sortWithinPartitions("query_id")

@@ -84,6 +84,17 @@ def test_one_outsized_vector_barely_changes_the_share_that_a_query_reads():
     assert share_read(10_000) < 1.5 * share_read(1) < 0.1
 
 
+def test_lists_stay_short_in_a_table_far_larger_than_one_sample_can_index(spark, monkeypatch):
+    listed, search = [], neighbours._search
+    monkeypatch.setattr(neighbours, "_search", lambda *given: listed.append(given[0]) or search(*given))
+    rows = vectors(spark, list(enumerate(clustered(20_000).tolist())))
+    asked, settings = rows.where("vec_id % 100 = 0"), IndexSettings(sample_size=512, list_size=16)
+    found = neighbours.nearest_neighbours(rows, asked, 10, settings)
+    sizes = [size for (size,) in values(listed[0].where("NOT is_probe").groupBy("group_id").count(), "count")]
+    assert len(sizes) > 10 * settings.most_lists and np.quantile(sizes, 0.99) < 20_000 / settings.most_lists / 2
+    assert neighbours.recall(found, neighbours.exact_neighbours(rows, asked, 10)) >= 0.9
+
+
 def test_recall_on_the_sample_embeddings(spark, large_dir):
     rows = queries.read_table(spark, large_dir, "embeddings")
     exact = neighbours.exact_neighbours(rows, rows.where("vec_id % 20 = 0"))
