@@ -47,14 +47,14 @@ def on_dates(days: Iterable[str], day: str = "played_at_date") -> Column:
     return F.expr(f"{day} IN ({literals})") if literals else F.lit(False)
 
 
-def stored_rivals(history: DataFrame, incoming: DataFrame) -> DataFrame:
+def stored_rivals(history: DataFrame, incoming: DataFrame, counts: dict[str, int] | None = None) -> DataFrame:
     """A part of the history that holds every stored play with the key of an ``incoming`` one.
 
     Only the incoming dates are read. Most of those have just a few late plays; their keys are
     broadcast, up to a fixed total, so that only the busy dates' stored plays are ever shuffled.
-    Counting the dates runs ``incoming``, so materialize it first if it is costly.
+    Unless its ``date_counts`` are given, ``incoming`` is run to get them.
     """
-    counts = date_counts(incoming)
+    counts = date_counts(incoming) if counts is None else counts
     days = sorted(counts, key=counts.get)
     quiet = bisect_right(list(accumulate(map(counts.get, days))), joins.BROADCAST_ROWS)
     few_keys = incoming.where(on_dates(days[:quiet], "date(played_at_local)")).select(*PLAY_KEY)
@@ -67,9 +67,11 @@ def stored_keys(history: DataFrame, incoming: DataFrame) -> DataFrame:
     return stored_rivals(history, incoming).select(*PLAY_KEY)
 
 
-def new_plays(incoming: DataFrame, history: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
+def new_plays(
+    incoming: DataFrame, history: DataFrame, arrival: Sequence[str] = ARRIVAL, counts: dict[str, int] | None = None
+) -> DataFrame:
     """The first arrival of each key that the history lacks, however old. A stored play always wins."""
-    return first_arrivals(incoming, arrival).join(stored_keys(history, incoming), list(PLAY_KEY), "left_anti")
+    return first_arrivals(incoming, arrival).join(stored_rivals(history, incoming, counts), list(PLAY_KEY), "left_anti")
 
 
 def union_history(history: DataFrame, added: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType
 
 from playtrail.operators import joins
 
@@ -63,9 +63,14 @@ class Selection:
         rows, columns = rows.where(self.condition), self.keys.columns
         if self.ids is not None and len(columns) == 1:
             return rows
-        if self.count <= joins.BROADCAST_ROWS:
+        if self.count > joins.BROADCAST_ROWS:
+            return joins.skew_join(self._bloom_filtered(rows), self.keys, columns, "left_semi")
+        if not any(isinstance(field.dataType, StringType) for field in self.keys.schema):
             return rows.join(F.broadcast(self.keys), columns, "left_semi")
-        return joins.skew_join(self._bloom_filtered(rows), self.keys, columns, "left_semi")
+        # Counting texts does not bound their size, so 128 bits stand for each.
+        digest = {f"_digest{seed}": F.xxhash64(F.lit(seed), *columns) for seed in range(2)}
+        digests = F.broadcast(self.keys.withColumns(digest).select(*digest))
+        return rows.withColumns(digest).join(digests, list(digest), "left_semi").select(*rows.columns)
 
     def _bloom_filtered(self, rows: DataFrame) -> DataFrame:
         words = min(1 << self.count.bit_length(), _MAX_FILTER_WORDS)

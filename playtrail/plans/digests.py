@@ -56,7 +56,7 @@ def update_tails(commit: Commit, changed: Selection | None, listeners: DataFrame
     """Cut the plays kept for the ``changed`` listeners, if there are any, and the ``added`` ones to today's sizes."""
     candidates = list(added)
     if changed is not None:
-        tails = materialize(commit.read(SNAPSHOT_TAILS, changed))
+        listeners, tails = changed.narrow(listeners), materialize(commit.read(SNAPSHOT_TAILS, changed))
         candidates.append(tails)
         # Only a listener who has raised the size of a full snapshot needs older plays again.
         oldest = tails.where("recency = snapshot_size").select("listener_id", "play_id", "recency")
@@ -106,7 +106,8 @@ def _read_backwards(version: Version, outgrown: DataFrame) -> DataFrame:
     walked = walked.withColumn("stop_id", F.max(F.when(F.col("is_full"), F.col("first_id"))).over(own))
     needed = walked.where("first_id < play_id AND (stop_id IS NULL OR last_id >= stop_id)")
     places = materialize(needed.select("listener_id", "played_at_date").distinct())
-    return plays_before(version.read(HISTORY, places, where=on_dates(date_counts(places, "played_at_date"))), outgrown)
+    days = date_counts(places, "played_at_date")
+    return plays_before(version.on_days(days).read(HISTORY, places, where=on_dates(days)), outgrown)
 
 
 def _update_figures(commit: Commit, plays: DataFrame, changed: Selection | None) -> None:

@@ -19,11 +19,11 @@ from playtrail.operators.groups import side_by_side, stack
 from playtrail.operators.joins import lookup
 from playtrail.plans.folders import document_files, output_folders
 from playtrail.plans.rollups import forget_sketches
-from playtrail.plans.steps import remove_plays
+from playtrail.plans.steps import redirected, remove_plays
 from playtrail.schemas import LISTENER
 from playtrail.session import concurrently, empty_table, materialize
 from playtrail.sources import layout
-from playtrail.sources.layout import COUNTERS, HISTORY, INPUT_TABLES, POLL_PAGES, REPORTS, SNAPSHOTS
+from playtrail.sources.layout import COUNTERS, HISTORY, INPUT_TABLES, POLL_PAGES, REPORTS, RETIRED_IDS, SNAPSHOTS
 from playtrail.sources.listing import path_of
 from playtrail.sources.store import Commit, Store, Table, Version
 from playtrail.sources.tables import Tables
@@ -99,7 +99,8 @@ def _holders(version: Version, folders: Sequence[str]) -> DataFrame:
 
 def _leftovers(version: Version, tables: Sequence[Table], traces: DataFrame) -> DataFrame:
     """The ``paths`` of the traces of each listener who is in no table in force."""
-    known = stack(*(version.read(table).select("listener_id") for table in tables if "listener_id" in table.columns))
+    owners = (version.read(table).select("listener_id") for table in tables if "listener_id" in table.columns)
+    known = stack(*owners, version.read(RETIRED_IDS).selectExpr("retired_id AS listener_id"))
     unknown = traces.select("listener_id").distinct().join(known.distinct(), "listener_id", "left_anti")
     theirs = lookup(traces, materialize(unknown), "listener_id", "left_semi")
     return materialize(theirs.groupBy("listener_id").agg(F.sort_array(F.collect_set("path")).alias("paths")))
@@ -110,7 +111,10 @@ def _last_activity(version: Version, polls: DataFrame | None) -> DataFrame:
     if polls is not None:
         sources.append((polls, "fetched_at"))
     times = stack(*(rows.select("listener_id", F.col(time).alias("active_at")) for rows, time in sources))
-    return times.groupBy("listener_id").agg(F.max("active_at").alias("last_active_at"))
+    latest = redirected(version, times).groupBy("listener_id").agg(F.max("active_at").alias("last_active_at"))
+    # Backups and pages under a retired id belong to its account, and go with it.
+    retired = version.read(RETIRED_IDS).join(latest, "listener_id").select("retired_id", "last_active_at")
+    return latest.union(retired)
 
 
 def _row_counts(version: Version, name: str) -> DataFrame:

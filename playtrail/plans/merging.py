@@ -39,7 +39,8 @@ def merge_accounts(
 
     Moved plays arrive in their account's history like imported ones, but advance its counter too, and its
     documents are republished. The other plays are set aside in ``UNMERGED_PLAYS``. Retired ids lose their
-    counters, digests and documents, and ``RETIRED_IDS`` says where each has gone.
+    counters, digests and documents, and ``RETIRED_IDS`` says where each has gone. Pages that are still polled
+    under one count for its account from then on.
     """
     with store.commit() as commit:
         accounts = materialize(find_accounts(commit.read(HISTORY), min_events))

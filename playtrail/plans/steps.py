@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from playtrail.operators.counters import ledger_entries
 from playtrail.operators.groups import stack
 from playtrail.operators.history import date_counts, new_plays
-from playtrail.operators.joins import lookup
+from playtrail.operators.joins import is_small, lookup
 from playtrail.operators.pages import calendar_columns, faults
 from playtrail.operators.ranking import number_rows
 from playtrail.operators.selection import Selection
 from playtrail.operators.settings import resolve_settings
 from playtrail.schemas import ARRIVAL, PAGE
 from playtrail.session import concurrently, empty_table, materialize
-from playtrail.sources.layout import COUNTERS, HISTORY, LEDGER, REJECTED_ITEMS
+from playtrail.sources.layout import COUNTERS, HISTORY, LEDGER, REJECTED_ITEMS, RETIRED_IDS
 from playtrail.sources.partitions import DATE_FOLDER
 from playtrail.sources.store import Commit, Version
 
@@ -40,6 +40,20 @@ def check_settings(listeners: DataFrame, strict: bool = False) -> None:
         log.warning(message)
 
 
+def settings_for(rows: DataFrame, listeners: DataFrame) -> DataFrame:
+    """The settings, cut down to the listeners of ``rows`` if they are so many that a join would shuffle them."""
+    return listeners if is_small(listeners) else materialize(Selection.of(rows.select("listener_id")).narrow(listeners))
+
+
+def redirected(version: Version, rows: DataFrame) -> DataFrame:
+    """The rows with each retired ``listener_id`` replaced by that of the account into which it was merged."""
+    if not version.paths(RETIRED_IDS):
+        return rows
+    successors = version.read(RETIRED_IDS).toDF("listener_id", "_account_id")
+    routed = lookup(rows, successors, "listener_id", "left")
+    return routed.withColumn("listener_id", F.coalesce("_account_id", "listener_id")).select(*rows.columns)
+
+
 def refuse_faults(checked: DataFrame) -> None:
     """Fail if any of the ``checked`` items or their pages has a fault."""
     if example := faults(checked).first():
@@ -65,10 +79,13 @@ def last_play_id(version: Version) -> int:
 
 def add_plays(commit: Commit, incoming: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
     """Append the stored ``incoming`` plays whose key is new to the history, and return them as stored."""
-    owners, last_id = concurrently(
-        commit.spark, lambda: Selection.of(incoming.select("listener_id")), lambda: last_play_id(commit)
+    days, owners, last_id = concurrently(
+        commit.spark,
+        lambda: date_counts(incoming),
+        lambda: Selection.of(incoming.select("listener_id")),
+        lambda: last_play_id(commit),
     )
-    fresh = new_plays(incoming, commit.read(HISTORY, where=owners.condition), arrival)
+    fresh = new_plays(incoming, commit.on_days(days).read(HISTORY, where=owners.condition), arrival, days)
     return append_new(commit, fresh, arrival, last_id)
 
 

@@ -12,17 +12,26 @@ from pyspark.sql import functions as F
 from playtrail.functions.numbers import or_zero
 from playtrail.operators.groups import listener_ids, side_by_side, stack
 from playtrail.operators.history import new_plays, with_instants
-from playtrail.operators.joins import skew_join
+from playtrail.operators.joins import lookup, skew_join
 from playtrail.operators.pages import WHOLE_PAGE, check_items, normalize_plays, valid_plays
 from playtrail.operators.rolling import roll_entries
 from playtrail.operators.selection import Selection
 from playtrail.operators.snapshots import render_snapshots, snapshot_states, usable_entries
 from playtrail.plans.digests import history_sizes, update_digests
 from playtrail.plans.publish import mark_outdated, refresh_changed, save_snapshots
-from playtrail.plans.steps import add_plays, advance_counters, as_stored, check_settings, quarantine, refuse_faults
+from playtrail.plans.steps import (
+    add_plays,
+    advance_counters,
+    as_stored,
+    check_settings,
+    quarantine,
+    redirected,
+    refuse_faults,
+    settings_for,
+)
 from playtrail.schemas import ARRIVAL, CALENDAR, LISTENER
 from playtrail.session import concurrently, materialize
-from playtrail.sources.layout import COUNTERS, REJECTED_ITEMS
+from playtrail.sources.layout import COUNTERS, REJECTED_ITEMS, RETIRED_IDS
 from playtrail.sources.store import Commit, Store
 
 _PAGE_ORDER = ("batch_id", "page_file", "item_pos")
@@ -95,8 +104,8 @@ def ingest(
     """
     checked, migrated = concurrently(
         commit.spark,
-        lambda: _check_pages(pages, listeners, strict),
-        lambda: [] if snapshots is None else [_snapshot_plays(snapshots, listeners)],
+        lambda: _check_pages(commit, pages, listeners, strict),
+        lambda: [] if snapshots is None else [_snapshot_plays(_unretired(commit, snapshots), listeners)],
     )
     added = add_plays(commit, _incoming(checked, *migrated), _PAGE_ORDER)
     polled = added.where(F.col("batch_id").isNotNull())
@@ -119,14 +128,14 @@ def preview_sync(history: DataFrame, pages: DataFrame, listeners: DataFrame, sna
 def reject_items(store: Store, pages: DataFrame, listeners: DataFrame, strict: bool = False) -> DataFrame:
     """Only validate pages and quarantine their faults. Returns the whole quarantine."""
     with store.commit() as commit:
-        quarantine(commit, _check_pages(pages, listeners, strict))
+        quarantine(commit, _check_pages(commit, pages, listeners, strict))
     return commit.read(REJECTED_ITEMS)
 
 
 def append_plays(store: Store, pages: DataFrame, listeners: DataFrame, strict: bool = False) -> DataFrame:
     """Backfill the history from pages, leaving counters and documents alone. Returns the added plays."""
     with store.commit() as commit:
-        checked = _check_pages(pages, listeners, strict)
+        checked = _check_pages(commit, pages, listeners, strict)
         quarantine(commit, checked)
         added = add_plays(commit, _incoming(checked), _PAGE_ORDER)
     return added
@@ -135,7 +144,7 @@ def append_plays(store: Store, pages: DataFrame, listeners: DataFrame, strict: b
 def migrate_snapshot(store: Store, snapshots: DataFrame, listeners: DataFrame) -> DataFrame:
     """Backfill the history from snapshots, leaving the counters alone. Returns the added plays."""
     with store.commit() as commit:
-        added = add_plays(commit, _snapshot_plays(snapshots, listeners), arrival=["item_pos"])
+        added = add_plays(commit, _snapshot_plays(_unretired(commit, snapshots), listeners), arrival=["item_pos"])
     return added
 
 
@@ -166,12 +175,20 @@ def _incoming(checked: DataFrame, *migrated: DataFrame) -> DataFrame:
     return stack(valid_plays(checked).drop(*CALENDAR), *migrated)
 
 
-def _check_pages(pages: DataFrame, listeners: DataFrame, strict: bool) -> DataFrame:
-    checked = materialize(check_items(pages, listeners))
+def _check_pages(commit: Commit, pages: DataFrame, listeners: DataFrame, strict: bool) -> DataFrame:
+    pages = redirected(commit, pages)
+    checked = materialize(check_items(pages, settings_for(pages, listeners)))
     if strict:
         refuse_faults(checked)
     return checked if "page_file" in checked.columns else checked.withColumn("page_file", F.lit(""))
 
 
+def _unretired(commit: Commit, snapshots: DataFrame) -> DataFrame:
+    """The snapshot of a merged id would bring its plays back under that id, in a zone that may not be the account's."""
+    if not commit.paths(RETIRED_IDS):
+        return snapshots
+    return lookup(snapshots, commit.read(RETIRED_IDS).selectExpr("retired_id AS listener_id"), "listener_id", "anti")
+
+
 def _snapshot_plays(snapshots: DataFrame, listeners: DataFrame) -> DataFrame:
     return materialize(with_instants(usable_entries(snapshots.select("listener_id", "payload")), listeners))

@@ -33,6 +33,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
 def inputs_of(scan: DataFrame) -> list[str]:
     """The addresses of all files that a reader has listed, empty ones included, fetched in one call."""
     return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles()).split()

@@ -8,6 +8,9 @@ it from growing with old pages:
   the distance to the mark, so a late page reopens only batches of about its own age.
 - Listeners' folders may lie under ``landed_on=<date>``. Days that are over are then not entered at all.
 
+Any other folders ``<name>=<value>`` above the listeners' are listed side by side. A poller with millions of
+listeners should spread them so, since one folder can only be listed by one task.
+
 Where only Spark can open a folder, its file source lists the open days instead.
 """
 
@@ -33,6 +36,7 @@ from playtrail.sources.task_files import can_open, locate
 
 DAY_FOLDER = re.compile(r"landed_on=(\d{4}-\d\d-\d\d)")
 
+_GROUP_FOLDER = r"/(?!listener_id=|batch_id=)\w+=[^/]*$"
 _BATCH_FOLDER = re.compile(r"batch_id=(-?\d+)")
 # A file, a folder, which has no size, or the new mark of a listener's folder, which has checksums.
 _ENTRIES = "path STRING, bytes BIGINT, written_micros BIGINT, last_batch BIGINT, checksums ARRAY<BIGINT>"
@@ -90,7 +94,9 @@ def list_files(spark: SparkSession, folder: str, marks: DataFrame | None = None,
         return materialize(entries.mapInArrow(run, _ENTRIES))
 
     marks, width = empty_table(spark, schemas.LANDING_MARKS) if marks is None else marks, shuffle_width(spark)
-    tops = step(spark.range(1, numPartitions=1).select(F.lit(folder).alias("path")), _Walk.top_level)
+    tops = step(spark.range(1, numPartitions=1).select(F.lit(folder).alias("path")), _Walk.ungrouped)
+    while not tops.where(F.col("bytes").isNull() & F.col("path").rlike(_GROUP_FOLDER)).isEmpty():
+        tops = step(tops.repartition(width, "path"), _Walk.ungrouped)
     marked = tops.drop("last_batch", "checksums").join(marks, "path", "left")
     surveyed = step(marked.repartition(width, "path"), _Walk.changes)
     found = step(surveyed.where("checksums IS NULL").repartition(width, "path"), _Walk.all_files)
@@ -133,11 +139,11 @@ class _Walk:
         self.folder, self.since = folder, since
         self.system, self.base = locate(folder)
 
-    def top_level(self, root: dict) -> Iterator[dict]:
-        """The listeners' folders, and whatever lies beside them."""
-        for entry in self._inside(root):
-            if _is_open(name := _name(entry), self.since):
-                yield from self._inside(entry) if DAY_FOLDER.fullmatch(name) else [entry]
+    def ungrouped(self, entry: dict) -> list[dict]:
+        """What the root or a folder that groups listeners holds, but for past days. Any other entry stays."""
+        if entry["path"] != self.folder and not re.search(_GROUP_FOLDER, entry["path"]):
+            return [entry]
+        return [found for found in self._inside(entry) if _is_open(_name(found), self.since)]
 
     def changes(self, top: dict) -> Iterator[dict]:
         """The new mark of a listener's folder, and all in it that the old mark does not vouch for."""

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.operators.selection import MAX_BUCKETS, Selection, bucket_of
-from playtrail.session import setting
+from playtrail.session import empty_table, setting
 from playtrail.sources import files
 
 DATE_FOLDER = "/played_at_date="
@@ -25,6 +25,7 @@ BUCKET_ROWS = 25_000
 # Parquet leaves the filter out of a row group whose dictionary lists every id, since that serves as well.
 _LISTENER_INDEX = {"parquet.bloom.filter.enabled#listener_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FEW_BUCKETS = 1 / 8
 _BUCKET_COUNT = re.compile(r"_in(\d+)\Z")
 
 
@@ -55,14 +56,25 @@ def scans(spark: SparkSession, paths: Iterable[str], schema: str, only: Selectio
         table, _, write = path.rpartition("/write=")
         layouts[table if count or DATE_FOLDER in write else None, count].append(path)
 
+    touched = only.buckets if only and only.keys.columns[0] == "listener_id" else None
+
+    def partitioned(table: str, folders: list[str]) -> DataFrame:
+        # Spark would otherwise start a task for each partition just to list it.
+        with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+            return spark.read.schema(schema).option("basePath", table).parquet(*folders)
+
     def scan(table: str | None, count: int, folders: list[str]) -> DataFrame:
         if table is None:
             return spark.read.schema(schema).parquet(*folders)
-        # Spark would otherwise start a task for each partition just to list it.
-        with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-            rows = spark.read.schema(schema).option("basePath", table).parquet(*folders)
-        if count and only and only.buckets and only.keys.columns[0] == "listener_id":
-            return rows.where(f"{BUCKET} IN ({', '.join({str(bucket % count) for bucket in only.buckets})})")
-        return rows
+        if not count or not touched:
+            return partitioned(table, folders)
+        wanted = {bucket % count for bucket in touched}
+        choice = ",".join(map(str, sorted(wanted)))
+        # Spark lists all partitions before it prunes them, so it is shown only the wanted ones if those are few.
+        if len(wanted) <= count * _FEW_BUCKETS:
+            folders = [path for at in folders for path in files.matching(spark, f"{at}/{BUCKET}={{{choice}}}")]
+        if not folders:
+            return empty_table(spark, schema)
+        return partitioned(table, folders).where(f"{BUCKET} IN ({choice})")
 
     return [scan(*layout, folders) for layout, folders in layouts.items()]

@@ -92,6 +92,11 @@ class Version:
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return rows.where("_removed IS NOT TRUE") if table.key else rows
 
+    def on_days(self, days: Collection[str]) -> "Version":
+        """A view without the date folders of other than the ISO ``days``, so that a read does not even list those."""
+        folders = {name: [one for one in own if _may_hold(one, days)] for name, own in list(self.folders.items())}
+        return Version(self.spark, self.root, self.number, folders, self.marks)
+
     def paths(self, table: Table) -> list[str]:
         """Where the table's Parquet files lie."""
         return [self._absolute(folder) for folder in self.folders.get(table.name, [])]
@@ -171,8 +176,7 @@ class Commit(Version):
         """Pass the folders that may hold one of the ISO ``days`` through ``change``, but for the ``spare`` ones."""
         touched, untouched = [], []
         for folder in self.folders.get(table.name, []):
-            is_other_date = DATE_FOLDER in folder and folder.partition(DATE_FOLDER)[2] not in days
-            (untouched if is_other_date or folder in spare else touched).append(folder)
+            (touched if _may_hold(folder, days) and folder not in spare else untouched).append(folder)
         rows = change(self._scan(table.schema, touched))
         self.folders[table.name] = untouched + self._write(table, rows.select(*table.columns), by_date)
 
@@ -284,6 +288,10 @@ def _merged_mark(table: Table) -> str:
     return f"{table.name}/merged_folders"
 
 
+def _may_hold(folder: str, days: Collection[str]) -> bool:
+    return DATE_FOLDER not in folder or folder.partition(DATE_FOLDER)[2] in days
+
+
 def _commit_of(folder: str) -> int:
     return 0 if _is_adopted(folder) else int(_WRITE_FOLDER.match(folder)["commit"])
 

@@ -107,7 +107,7 @@ def test_late_added_and_growing_files_behind_the_mark_are_found(store, tmp_path)
 def test_past_days_are_entered_only_by_a_sweep(store, tmp_path, address):
     pages = tmp_path / "pages"
     for number, day in enumerate(["2024-01-01", "2024-01-02", "2024-01-03", "2999-01-01"]):
-        land_page(pages / f"landed_on={day}", 1, number, at(number))
+        land_page(pages / f"landed_on={day}/shard=1", 1, number, at(number))
     by_sync(store, address(pages))
 
     land_page(pages / "landed_on=2024-01-01", 2, 10, at(10))

@@ -5,12 +5,12 @@ from datetime import date
 
 import pytest
 
-from playtrail.plans import merging, publish
+from playtrail.plans import erasure, merging, publish, sync
 from playtrail.queries import upkeep
 from playtrail.queries.common import equivalent_sql, store_over
 from playtrail.sources import layout
 from playtrail.sources.tables import Tables
-from tests.builders import play, wall, write_tables
+from tests.builders import item, page, pages_frame, play, utc, wall, write_tables
 from tests.comparison import assert_matches_sql, rows
 
 AS_OF = date(2024, 1, 3)
@@ -70,3 +70,8 @@ def test_the_store_after_a_stopped_a_finished_a_repeated_and_a_further_merge(spa
     merging.merge_accounts(store, tables.listeners, AS_OF, min_events=2)
     assert rows(store.read(layout.RETIRED_IDS)) == [(2, 1), (3, 1), (4, 1)]
     assert rows(store.read(layout.COUNTERS)) == [(1, 24)]
+
+    polled = page(1, 4, [item("2024-01-01T10:00:00Z", "Shared"), item("2024-01-03T10:00:00Z")])
+    assert rows(sync.append_plays(store, pages_frame(polled), tables.listeners).select("listener_id")) == [(1,)]
+    erasure.erase_listeners(store, utc("2024-02-01"))
+    assert store.read(layout.SNAPSHOT_BACKUPS).isEmpty() and store.read(layout.UNMERGED_PLAYS).isEmpty()

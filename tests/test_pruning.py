@@ -120,6 +120,13 @@ def test_keys_too_many_to_broadcast_still_shuffle_only_about_their_own_rows(spar
     assert found == rows(keys) and 2 * len(found) < work.rows_shuffled < 4 * len(found)
 
 
+def test_settings_too_many_to_broadcast_are_not_shuffled_for_a_small_batch(spark, crowd, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    with metered(spark) as work:
+        sync.sync_plays(crowd, pages_frame(page(1, 7, [item("2024-10-27T10:00:00Z")])), sizes().hint("merge"))
+    assert work.rows_shuffled < LISTENERS / 2
+
+
 def test_versions_in_folders_with_different_numbers_of_buckets_supersede_each_other(spark, store, bucket_rows):
     bucket_rows(100)
     for version, count in enumerate([1600, 400, 30]):

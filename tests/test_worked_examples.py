@@ -1,6 +1,7 @@
 """Queries on a handful of rows, with every expected value worked out by hand."""
 
 from datetime import date, timedelta
+from itertools import accumulate
 
 import pytest
 
@@ -87,3 +88,14 @@ def test_a_year_has_its_own_favourites_discoveries_and_streak(spark, folder):
         (1, 2023, 1, 1, 1, 1, "Ann", "Hits", "Intro - Ann", EVE, 1),
         (1, 2024, 4, 2, 2, 1, "Ann", "Hits", "Hush - ", NEW_YEAR, 2),
     ]
+
+
+def test_listening_time_takes_lower_medians_and_falls_back_on_that_of_all_songs(spark, tmp_path):
+    steps = [("C", 0), ("A", 200), ("A", 99.9999), ("A", 300), ("A", 201), ("B", 0), ("B", 1800.0009), ("A", 1801)]
+    times = accumulate((timedelta(seconds=step) for _, step in steps), initial=utc("2024-01-31 23:55"))
+    plays = [play(n, 1, at, song) for n, ((song, _), at) in enumerate(zip(steps, list(times)[1:]))]
+    # A lasts 200 s and B 1,800 s, and the median of all five positive gaps is 201 s.
+    assert rows(habits.listening_time(spark, write_tables(tmp_path, plays=plays))) == [
+        (1, date(2024, 1, 1), 3, 201_000 + 200_000 + 99_999, 1),
+        (1, date(2024, 2, 1), 5, 200_000 + 200_000 + 0 + 1_800_000 + 200_000, 0),
+    ]
