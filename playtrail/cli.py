@@ -133,11 +133,10 @@ def _publish(run: Run) -> DataFrame:
 
 def _resize(run: Run) -> DataFrame:
     """Republish the snapshots that a changed snapshot size makes longer or shorter."""
-    with run.store.commit() as commit:
-        count = publish.resize_snapshots(commit, run.listeners())
+    resized = publish.resize_snapshots(run.store, run.listeners())
     if run.args.files:
         folders.write_documents(run.store, run.args.files)
-    return run.spark.range(1).select(F.lit(count).alias("resized_snapshots"))
+    return resized.agg(F.count_distinct("listener_id").alias("resized_snapshots"))
 
 
 def _import(run: Run) -> DataFrame:

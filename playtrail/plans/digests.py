@@ -8,7 +8,7 @@ in, and only the buckets of their listeners.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.defaults import SUMMARY_CHART_SIZE
@@ -32,7 +32,8 @@ _UNIQUE_COUNTS = {chart: f"unique_{chart}s" for chart in CHARTS}
 
 def update_digests(commit: Commit, listeners: DataFrame) -> None:
     """Merge the plays that the digests do not cover yet into those of their listeners."""
-    if not commit.paths(ARRIVAL_RUNS):
+    # Digests of which one is missing are all built afresh.
+    if not all(map(commit.paths, DIGESTS)):
         commit.marks.pop(LISTENER_FIGURES.name, None)
     plays = take_unseen_plays(commit, LISTENER_FIGURES)
     if plays is None:
@@ -48,7 +49,6 @@ def update_digests(commit: Commit, listeners: DataFrame) -> None:
         commit.spark,
         lambda: _update_figures(commit, plays, changed),
         lambda: update_tails(commit, changed, listeners, plays),
-        lambda: commit.upsert(ARRIVAL_RUNS, _arrival_runs(plays), size=changed and changed.count),
     )
 
 
@@ -88,10 +88,16 @@ def summarize(figures: DataFrame, counters: DataFrame, as_of: date) -> DataFrame
     )
 
 
-def _arrival_runs(plays: DataFrame) -> DataFrame:
-    return plays.groupBy("listener_id", "played_at_date").agg(
-        F.min("play_id").alias("first_id"), F.max("play_id").alias("last_id"), F.count("*").alias("plays")
-    )
+def _arrival_runs(plays: DataFrame) -> tuple[DataFrame, int, int]:
+    """Stored rows of ``ARRIVAL_RUNS`` with the plays in each of their ``hours``, their count, and their listeners'."""
+    bounds = F.min("play_id").alias("first_id"), F.max("play_id").alias("last_id")
+    counts = F.count("*").alias("plays"), _per_hour("count_if(played_at_hour = {hour})")
+    runs = materialize(plays.groupBy("listener_id", "played_at_date").agg(*bounds, *counts))
+    return runs, *runs.agg(F.count("*"), F.approx_count_distinct("listener_id", 0.2)).first()
+
+
+def _per_hour(element: str) -> Column:
+    return F.expr(f"array({', '.join(element.format(hour=hour) for hour in range(24))}) AS hours")
 
 
 def _read_backwards(version: Version, outgrown: DataFrame) -> DataFrame:
@@ -111,30 +117,24 @@ def _read_backwards(version: Version, outgrown: DataFrame) -> DataFrame:
 
 
 def _update_figures(commit: Commit, plays: DataFrame, changed: Selection | None) -> None:
-    totals = _raised_totals(commit, plays)
-    figures = _merged_figures(commit.read(LISTENER_FIGURES, changed), plays, totals)
-    subjects, owners = totals.agg(F.count("*"), F.approx_count_distinct("listener_id", 0.2)).first()
+    totals, (runs, run_count, listener_count) = concurrently(
+        commit.spark, lambda: _raised_totals(commit, plays), lambda: _arrival_runs(plays)
+    )
+    former = commit.read(LISTENER_FIGURES, changed)
     concurrently(
         commit.spark,
-        lambda: commit.upsert(LISTENER_FIGURES, figures, size=owners),
-        lambda: commit.upsert(SUBJECT_TOTALS, totals, size=subjects),
+        lambda: commit.upsert(LISTENER_FIGURES, _merged_figures(former, runs, totals), size=listener_count),
+        lambda: commit.upsert(SUBJECT_TOTALS, totals, size=totals.count()),
+        lambda: commit.upsert(ARRIVAL_RUNS, runs, size=run_count),
     )
 
 
-def _merged_figures(former: DataFrame, plays: DataFrame, totals: DataFrame) -> DataFrame:
+def _merged_figures(former: DataFrame, runs: DataFrame, totals: DataFrame) -> DataFrame:
     """Totals only grow, so a listener's top artists are among the former ones and those just played."""
     holders = former.select("listener_id", F.inline("top_artists").alias("artist", "plays"))
     contenders = stack(totals.where("chart = 'artist'"), holders).groupBy("listener_id", "artist")
     leaders = rank_artists(contenders.agg(F.max("plays").alias("plays")), LISTENER, SUMMARY_CHART_SIZE)
-
-    def per_hour(element: str) -> str:
-        return f"array({', '.join(element.format(hour=hour) for hour in range(24))}) AS hours"
-
-    calendar = plays.groupBy("listener_id").agg(
-        F.count("*").alias("plays"),
-        F.collect_set("played_at_date").alias("days"),
-        F.expr(per_hour("count_if(played_at_hour = {hour})")),
-    )
+    calendar = runs.select("listener_id", "plays", F.array("played_at_date").alias("days"), "hours")
     discoveries = totals.where("is_new").groupBy("listener_id").agg(
         *(F.count(in_chart(chart)).alias(name) for chart, name in _UNIQUE_COUNTS.items())
     )
@@ -143,7 +143,7 @@ def _merged_figures(former: DataFrame, plays: DataFrame, totals: DataFrame) -> D
         *(F.sum(name).alias(name) for name in ("plays", *_UNIQUE_COUNTS.values())),
         F.sort_array(F.collect_list("place"))["entry"].alias("top_artists"),
         F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
-        F.expr(per_hour("sum(hours[{hour}])")),
+        _per_hour("sum(hours[{hour}])"),
     )
 
 

@@ -13,7 +13,7 @@ from playtrail.functions.zones import today
 from playtrail.operators.reports import with_report
 from playtrail.operators.selection import Selection
 from playtrail.operators.settings import defaults_of, with_settings
-from playtrail.operators.snapshots import build_snapshots, render_snapshots
+from playtrail.operators.snapshots import build_snapshots, render_snapshots, snapshot_states
 from playtrail.operators.summary import stats_summary
 from playtrail.plans.digests import summarize, update_digests, update_tails
 from playtrail.session import concurrently, materialize
@@ -28,7 +28,7 @@ from playtrail.sources.layout import (
     SNAPSHOT_TAILS,
     SNAPSHOTS,
 )
-from playtrail.sources.store import Commit
+from playtrail.sources.store import Commit, Store
 
 
 def save_snapshots(commit: Commit, snapshots: DataFrame, size: int | None = None) -> None:
@@ -81,21 +81,23 @@ def refresh_changed(commit: Commit, listeners: DataFrame, as_of: date | None = N
     commit.clear(OUTDATED_LISTENERS)
 
 
-def resize_snapshots(commit: Commit, listeners: DataFrame) -> int:
-    """Republish the snapshots that a changed size lengthens or shortens, without waiting for a play, and count them.
+def resize_snapshots(store: Store, listeners: DataFrame) -> DataFrame:
+    """Republish the snapshots that a changed size lengthens or shortens, without waiting for a play, and return them.
 
     A longer snapshot is filled by reading the history backwards, only as far and only on the dates that it needs.
     """
-    update_digests(commit, listeners)
-    held = commit.read(SNAPSHOT_TAILS).groupBy("listener_id").agg(F.max("recency").alias("held"))
-    stored = with_settings(commit.read(LISTENER_FIGURES).select("listener_id", "plays"), listeners, "snapshot_size")
-    unfit = stored.join(held, "listener_id").where("least(plays, snapshot_size) != held")
-    resized = Selection.of(materialize(unfit.select("listener_id")))
-    if resized.count:
-        update_tails(commit, resized, listeners)
-        snapshots = render_snapshots(commit.read(SNAPSHOT_TAILS, resized), commit.read(COUNTERS, resized))
-        save_snapshots(commit, snapshots, resized.count)
-    return resized.count
+    with store.commit() as commit:
+        update_digests(commit, listeners)
+    with store.commit() as commit:
+        shown = snapshot_states(commit.read(SNAPSHOTS)).groupBy("listener_id").agg(F.sum("entries").alias("entries"))
+        due = with_settings(commit.read(LISTENER_FIGURES).select("listener_id", "plays"), listeners, "snapshot_size")
+        unfit = due.join(shown, "listener_id").where("least(plays, snapshot_size) != entries")
+        resized = Selection.of(materialize(unfit.select("listener_id")))
+        if resized.count:
+            update_tails(commit, resized, listeners)
+            snapshots = render_snapshots(commit.read(SNAPSHOT_TAILS, resized), commit.read(COUNTERS, resized))
+            save_snapshots(commit, snapshots, resized.count)
+    return commit.read(SNAPSHOTS, resized)
 
 
 def _save_reports(commit: Commit, summaries: DataFrame, size: int | None) -> None:

@@ -69,7 +69,6 @@ def sync_within(
     everyone: bool = False,
 ) -> DataFrame:
     """``sync_plays`` as a part of a given commit."""
-    check_settings(listeners, strict)
     checked, added = ingest(commit, pages, listeners, snapshots, strict, digest=publish)
     if publish:
         refresh_changed(commit, listeners, as_of)
@@ -102,10 +101,11 @@ def ingest(
 
     With ``digest``, what a following refresh needs is brought up to date while the counters advance.
     """
-    checked, migrated = concurrently(
+    checked, migrated, _ = concurrently(
         commit.spark,
         lambda: _check_pages(commit, pages, listeners, strict),
         lambda: [] if snapshots is None else [_snapshot_plays(_unretired(commit, snapshots), listeners)],
+        lambda: check_settings(listeners, strict),
     )
     added = add_plays(commit, _incoming(checked, *migrated), _PAGE_ORDER)
     polled = added.where(F.col("batch_id").isNotNull())

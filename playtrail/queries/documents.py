@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtrail.operators import backups, history, snapshots
 from playtrail.operators.reports import TEXT_COLUMNS
-from playtrail.plans import digests, publish, sync
+from playtrail.plans import publish, sync
 from playtrail.queries.common import AS_OF, new_store, store_over
 from playtrail.schemas import NAMES
 from playtrail.sources.layout import LEDGER, REPORTS, SNAPSHOTS
@@ -61,10 +61,9 @@ def resize_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = store_over(tables)
     with store.commit() as commit:
-        digests.update_digests(commit, tables.listeners.limit(0))
-    with store.commit() as commit:
-        publish.resize_snapshots(commit, tables.listeners)
-    entries = snapshots.snapshot_entries(commit.read(SNAPSHOTS))
+        publish.mark_outdated(commit, tables.plays)
+        publish.refresh_changed(commit, tables.listeners.limit(0), AS_OF)
+    entries = snapshots.snapshot_entries(publish.resize_snapshots(store, tables.listeners))
     return entries.select("listener_id", "item_pos", "total_plays", *NAMES, "played_at")
 
 

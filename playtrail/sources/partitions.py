@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.operators.selection import MAX_BUCKETS, Selection, bucket_of
-from playtrail.session import empty_table, setting
+from playtrail.session import empty_table, materialize, setting
 from playtrail.sources import files
 
 DATE_FOLDER = "/played_at_date="
@@ -35,8 +35,11 @@ def write_plain(rows: DataFrame, path: str, by_date: bool = False) -> list[str]:
     return [f"{path}/{name}" for name in files.list_names(rows.sparkSession, path)] if by_date else [path]
 
 
-def write_bucketed(rows: DataFrame, path: str, order: Sequence[str], size: int) -> str:
+def write_bucketed(rows: DataFrame, path: str, order: Sequence[str], size: int | None = None) -> str:
     """Write about ``size`` rows into buckets of listeners, each in ``order``, and return the folder's full name."""
+    if size is None:
+        rows = materialize(rows)
+        size = rows.count()
     wanted = size // int(rows.sparkSession.conf.get(BUCKET_ROWS_SETTING, str(BUCKET_ROWS)))
     count = min(1 << (wanted // 2).bit_length(), MAX_BUCKETS)
     if count == 1:

@@ -27,12 +27,14 @@ from pyspark.sql.types import StructType
 from playtrail.operators.joins import lookup
 from playtrail.operators.selection import Selection
 from playtrail.schemas import LISTENER
-from playtrail.session import empty_table, materialize
+from playtrail.session import empty_table
 from playtrail.sources import files, partitions
 from playtrail.sources.partitions import DATE_FOLDER
 
 _WRITE_FOLDER = re.compile(r"\w+/write=c(?P<commit>\d+)-\w+")
 
+Keys = DataFrame | Selection | None
+
 
 @dataclass(frozen=True)
 class Table:
@@ -67,9 +69,7 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
-    def read(
-        self, table: Table, only: DataFrame | Selection | None = None, after: int = 0, where: Column | None = None
-    ) -> DataFrame:
+    def read(self, table: Table, only: Keys = None, after: int = 0, where: Column | None = None) -> DataFrame:
         """The table's current rows; none before its first write.
 
         ``only`` is a stored table of some of the key columns. Other listeners' buckets are not opened, and
@@ -78,9 +78,7 @@ class Version:
         """
         return self._current(table, only, after, where).select(*table.columns)
 
-    def _current(
-        self, table: Table, only: DataFrame | Selection | None = None, after: int = 0, where: Column | None = None
-    ) -> DataFrame:
+    def _current(self, table: Table, only: Keys = None, after: int = 0, where: Column | None = None) -> DataFrame:
         folders = [folder for folder in self.folders.get(table.name, []) if not after or _commit_of(folder) > after]
         rows = self._scan(table.stored_schema, folders, only)
         if after and table.key:
@@ -104,7 +102,7 @@ class Version:
     def _absolute(self, folder: str) -> str:
         return folder if _is_adopted(folder) else f"{self.root}/{folder}"
 
-    def _scan(self, schema: str, folders: Sequence[str], only: DataFrame | Selection | None = None) -> DataFrame:
+    def _scan(self, schema: str, folders: Sequence[str], only: Keys = None) -> DataFrame:
         if not folders:
             return empty_table(self.spark, schema)
         selection = None if only is None else Selection.of(only)
@@ -152,7 +150,7 @@ class Commit(Version):
     ) -> None:
         """Update or insert ``rows`` by key, and drop the other keys in ``removed``.
 
-        Only the changes are written, at most once per table and commit. The ``backup`` table
+        Only the changes are written, and a commit may change a key once. The ``backup`` table
         shares the written folder, and so keeps every version of a row at no extra cost. A caller
         that knows the rough ``size`` of the changes saves the pass that counts them.
         """
@@ -207,9 +205,8 @@ class Commit(Version):
     def _write(self, table: Table, rows: DataFrame, by_date: bool = False, size: int | None = None) -> list[str]:
         path = f"{self.root}/{table.name}/write=c{self.number}-{uuid.uuid4().hex}"
         if table.key[:1] == LISTENER:
-            if size is None:
-                size = (rows := materialize(rows)).count()
-            paths = [path := partitions.write_bucketed(rows, path, table.order or table.key, size)]
+            path = partitions.write_bucketed(rows, path, table.order or table.key, size)
+            paths = [path]
         else:
             paths = partitions.write_plain(rows, path, by_date)
         self.written.add(path)

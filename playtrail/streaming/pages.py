@@ -18,7 +18,6 @@ from playtrail.operators.pages import normalize_plays, parse_pages
 from playtrail.operators.settings import with_settings
 from playtrail.plans.folders import take_pages, write_documents
 from playtrail.plans.publish import refresh_changed
-from playtrail.plans.steps import check_settings
 from playtrail.plans.sync import ingest
 from playtrail.schemas import LISTENER, NAMES, PLAY_KEY
 from playtrail.session import concurrently, materialize
@@ -97,7 +96,6 @@ def stream_folders(
 def _sync_batch(commit: Commit, pages: DataFrame, listeners: DataFrame, as_of: date | None) -> None:
     # All steps of a batch must see the same settings, even if their table is replaced meanwhile.
     listeners = materialize(listeners)
-    check_settings(listeners)
     _, added = ingest(commit, pages, listeners, digest=True)
     polls = added.select("batch_id", "listener_id").distinct()
     in_force = with_settings(polls, listeners, "zone_name", "snapshot_size", "page_size")

@@ -65,7 +65,8 @@ def digested(spark, tmp_path_factory) -> Path:
     maintenance.compact_history(store)
     spark.conf.set(BUCKET_ROWS_SETTING, 4000)
     with store.commit() as commit:
-        digests.update_digests(commit, sizes())
+        publish.mark_outdated(commit, frame("listener_id BIGINT", [(7,)]))
+        publish.refresh_changed(commit, sizes(), AS_OF)
     spark.conf.unset(BUCKET_ROWS_SETTING)
     return root
 
@@ -145,12 +146,10 @@ def test_versions_in_folders_with_different_numbers_of_buckets_supersede_each_ot
 def test_a_resized_snapshot_reads_only_the_dates_that_fill_it(spark, crowd, monkeypatch, size, dates):
     read, on_dates = [], digests.on_dates
     monkeypatch.setattr(digests, "on_dates", lambda days: read.extend(days) or on_dates(days))
-    with crowd.commit() as commit:
-        assert publish.resize_snapshots(commit, sizes(size)) == 1
+    assert publish.resize_snapshots(crowd, sizes(size)).count() == 1
     assert published_turns(crowd) == list(range(DAYS * DAILY_PLAYS))[-size:]
     assert len(read) == dates
-    with crowd.commit() as commit:
-        assert publish.resize_snapshots(commit, sizes(size)) == 0
+    assert publish.resize_snapshots(crowd, sizes(size)).isEmpty()
 
 
 def test_a_sync_after_a_raised_size_does_not_scan_everybodys_history(spark, crowd):
