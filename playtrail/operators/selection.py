@@ -11,8 +11,9 @@ from playtrail.operators import joins
 
 # Up to this many ids become a filter that Parquet checks against its statistics and Bloom filters.
 FILTER_IDS = 1000
-# Ids are hashed into this many buckets, or into fewer by a power of two, which then nest.
+# A bucket is a range of hashed ids. There are this many, or fewer by a power of two, which then nest.
 MAX_BUCKETS = 4096
+_HASH_BITS = 31
 
 # Keys that are too many to broadcast are stood for by a Bloom filter: a table of at most this many 64-bit
 # words, in one of which each key sets three bits. Up to 40 million keys, it stops over 90 percent of other rows.
@@ -20,21 +21,26 @@ _MAX_FILTER_WORDS = 1 << 22
 _FILTER_BIT_SHIFTS = (58, 52, 46)
 
 
+def hash_of(column: str) -> Column:
+    """A hash of an id, from 0 on."""
+    return F.shiftrightunsigned(F.xxhash64(F.col(column).cast("long")), 64 - _HASH_BITS).cast("int")
+
+
 def bucket_of(column: str, buckets: int = MAX_BUCKETS) -> Column:
     """The one of so many buckets to which an id belongs."""
-    return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(buckets)).cast("int")
+    return F.shiftright(hash_of(column), _HASH_BITS + 1 - buckets.bit_length())
 
 
 @dataclass(frozen=True)
 class Selection:
     """A stored table of ``keys``, summed up once for all the scans that it is to narrow.
 
-    If the first column holds integers, ``buckets`` are theirs, and ``ids`` lists them unless they are many.
+    If the first column holds ids, ``buckets`` are theirs. Unless they are many, ``ids`` has each with its hash.
     """
 
     keys: DataFrame
     count: int
-    ids: list[int] | None = None
+    ids: dict[int, int] | None = None
     buckets: set[int] | None = None
 
     @classmethod
@@ -45,9 +51,11 @@ class Selection:
         first = keys.columns[0]
         if not isinstance(keys.schema[first].dataType, IntegralType):
             return cls(keys, keys.count())
-        few = keys.dropna(subset=first).groupBy(first, bucket_of(first)).count().take(FILTER_IDS + 1)
+        few = keys.dropna(subset=first).groupBy(first, hash_of(first)).count().take(FILTER_IDS + 1)
         if len(few) <= FILTER_IDS:
-            return cls(keys, sum(row[2] for row in few), [row[0] for row in few], {row[1] for row in few})
+            ids = {value: hashed for value, hashed, _ in few}
+            buckets = {hashed * MAX_BUCKETS >> _HASH_BITS for hashed in ids.values()}
+            return cls(keys, sum(count for _, _, count in few), ids, buckets)
         count, buckets = keys.agg(F.count("*"), F.collect_set(bucket_of(first))).first()
         return cls(keys, count, None, set(buckets))
 

@@ -3,6 +3,8 @@
 The history is partitioned by date, and has Bloom filters on ``listener_id``. Tables that are keyed by
 listener are partitioned by a hash of it. The number of those buckets follows the size of each write and ends
 its folder's name, so a small update stays one file, and a large table is read only where a batch touches it.
+Within a bucket, rows lie by that hash in short pages, so a few listeners cost about their own rows even
+in a table that has outgrown the greatest number of buckets.
 """
 
 import re
@@ -11,12 +13,13 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtrail.operators.selection import MAX_BUCKETS, Selection, bucket_of
+from playtrail.operators.selection import MAX_BUCKETS, Selection, bucket_of, hash_of
 from playtrail.session import empty_table, materialize, setting
 from playtrail.sources import files
 
 DATE_FOLDER = "/played_at_date="
 BUCKET = "listener_bucket"
+HASH = "listener_hash"
 
 # A write gets a bucket for about this many rows, up to ``MAX_BUCKETS``.
 BUCKET_ROWS_SETTING = "spark.playtrail.bucketRows"
@@ -24,6 +27,10 @@ BUCKET_ROWS = 25_000
 
 # Parquet leaves the filter out of a row group whose dictionary lists every id, since that serves as well.
 _LISTENER_INDEX = {"parquet.bloom.filter.enabled#listener_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+_SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
+# Spark lets Parquet check a list of up to ten ids against every page, but of a longer one only its extremes.
+# So up to the second number of ids are passed as such short lists.
+_IDS_PER_LIST, _MOST_LISTED_IDS = 10, 250
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FEW_BUCKETS = 1 / 8
 _BUCKET_COUNT = re.compile(r"_in(\d+)\Z")
@@ -36,18 +43,20 @@ def write_plain(rows: DataFrame, path: str, by_date: bool = False) -> list[str]:
 
 
 def write_bucketed(rows: DataFrame, path: str, order: Sequence[str], size: int | None = None) -> str:
-    """Write about ``size`` rows into buckets of listeners, each in ``order``, and return the folder's full name."""
+    """Write about ``size`` rows with their ``HASH`` into buckets, each in ``order``. Returns the folder's full name."""
     if size is None:
         rows = materialize(rows)
         size = rows.count()
     wanted = size // int(rows.sparkSession.conf.get(BUCKET_ROWS_SETTING, str(BUCKET_ROWS)))
     count = min(1 << (wanted // 2).bit_length(), MAX_BUCKETS)
+    rows = rows.withColumn(HASH, hash_of("listener_id"))
     if count == 1:
         rows.sortWithinPartitions(*order).write.parquet(path)
         return path
     # Unlike a repartition, this spreads the bucket of a hot listener over several tasks.
     bucketed = rows.withColumn(BUCKET, bucket_of("listener_id", count)).hint("rebalance", BUCKET)
-    bucketed.sortWithinPartitions(BUCKET, *order).write.parquet(f"{path}_in{count}", partitionBy=BUCKET)
+    writer = bucketed.sortWithinPartitions(BUCKET, *order).write.options(**_SHORT_PAGES)
+    writer.parquet(f"{path}_in{count}", partitionBy=BUCKET)
     return f"{path}_in{count}"
 
 
@@ -64,20 +73,28 @@ def scans(spark: SparkSession, paths: Iterable[str], schema: str, only: Selectio
     def partitioned(table: str, folders: list[str]) -> DataFrame:
         # Spark would otherwise start a task for each partition just to list it.
         with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-            return spark.read.schema(schema).option("basePath", table).parquet(*folders)
+            return spark.read.schema(f"{schema}, {HASH} INT").option("basePath", table).parquet(*folders)
 
     def scan(table: str | None, count: int, folders: list[str]) -> DataFrame:
         if table is None:
             return spark.read.schema(schema).parquet(*folders)
         if not count or not touched:
             return partitioned(table, folders)
-        wanted = {bucket % count for bucket in touched}
+        wanted = {bucket * count // MAX_BUCKETS for bucket in touched}
         choice = ",".join(map(str, sorted(wanted)))
         # Spark lists all partitions before it prunes them, so it is shown only the wanted ones if those are few.
         if len(wanted) <= count * _FEW_BUCKETS:
             folders = [path for at in folders for path in files.matching(spark, f"{at}/{BUCKET}={{{choice}}}")]
         if not folders:
             return empty_table(spark, schema)
-        return partitioned(table, folders).where(f"{BUCKET} IN ({choice})")
+        return partitioned(table, folders).where(f"{BUCKET} IN ({choice}) AND ({_page_filter(only.ids)})")
 
     return [scan(*layout, folders) for layout, folders in layouts.items()]
+
+
+def _page_filter(ids: dict[int, int] | None) -> str:
+    if not ids or len(ids) > _MOST_LISTED_IDS:
+        return "true"
+    hashes = list(map(str, ids.values()))
+    lists = (",".join(hashes[at : at + _IDS_PER_LIST]) for at in range(0, len(hashes), _IDS_PER_LIST))
+    return " OR ".join(f"{HASH} IN ({some})" for some in lists)

@@ -205,7 +205,7 @@ class Commit(Version):
     def _write(self, table: Table, rows: DataFrame, by_date: bool = False, size: int | None = None) -> list[str]:
         path = f"{self.root}/{table.name}/write=c{self.number}-{uuid.uuid4().hex}"
         if table.key[:1] == LISTENER:
-            path = partitions.write_bucketed(rows, path, table.order or table.key, size)
+            path = partitions.write_bucketed(rows, path, table.order or (partitions.HASH, *table.key), size)
             paths = [path]
         else:
             paths = partitions.write_plain(rows, path, by_date)

@@ -111,6 +111,19 @@ def test_two_hundred_listeners_open_exactly_their_buckets(spark, crowd, monkeypa
     assert re.search(rf"PartitionFilters: \[{BUCKET}", theirs._jdf.queryExecution().executedPlan().toString())
 
 
+def test_two_hundred_listeners_read_no_more_from_a_table_ten_times_as_large(spark, tmp_path):
+    def rows_read(listeners: int) -> int:
+        notes = spark.range(listeners * 10).selectExpr("id div 10 AS listener_id", "id AS topic", "0 AS version")
+        with Store(spark, str(tmp_path / str(listeners))).commit() as commit:
+            commit.upsert(NOTES, notes, size=listeners * 10)
+        theirs = commit.read(NOTES, spark.range(0, listeners, listeners // 200).toDF("listener_id"))
+        with metered(spark) as work:
+            assert theirs.toArrow().num_rows == 200 * 10
+        return work.rows_read
+
+    assert max(rows_read(20_000), rows_read(200_000)) <= 200 * 500
+
+
 def test_keys_too_many_to_broadcast_still_shuffle_only_about_their_own_rows(spark, crowd, monkeypatch):
     keys = crowd.read(layout.SUBJECT_TOTALS).where("hash(subject) % 100 = 0").drop("plays").checkpoint()
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
