@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.groups import stack
+from playtrail.operators.pages import WHOLE_PAGE
 from playtrail.operators.snapshots import document_pieces
 from playtrail.plans.steps import RejectedInput
 from playtrail.plans.sync import sync_within
 from playtrail.session import empty_table
 from playtrail.sources import documents, files, landing
-from playtrail.sources.layout import LANDED_FILES, LANDING_MARKS, REPORTS, SNAPSHOTS
-from playtrail.sources.listing import DAY_FOLDER, Listing, list_files
+from playtrail.sources.layout import LANDED_FILES, LANDING_MARKS, REJECTED_ITEMS, REPORTS, SNAPSHOTS
+from playtrail.sources.listing import DAY_FOLDER, Listing, list_files, reopened
 from playtrail.sources.store import Commit, Store, Version
 
 log = logging.getLogger(__name__)
@@ -67,14 +68,18 @@ def list_past_marks(version: Version, folder: str) -> Listing:
 
 
 def advance_marks(commit: Commit, folder: str, listing: Listing) -> None:
-    """Note that the files of a listing have been dealt with. A day that lies in the future closes no other."""
+    """Note that the files of a listing have been dealt with. A day that lies in the future closes no other.
+
+    A page that this commit found unreadable may have been half written, so the next run looks at it once more.
+    """
     day = F.regexp_extract("path", f"/{DAY_FOLDER.pattern}/", 1).try_cast("date")
     count, latest = listing.files.agg(F.count("*"), F.max(F.when(day <= commit.started_at.date(), day))).first()
     if latest:
         commit.marks[f"landing/{folder}"] = max(latest.toordinal(), commit.marks.get(f"landing/{folder}", 0))
     if count and listing.marks is not None:
         elsewhere = commit.read(LANDING_MARKS).where(~F.col("path").startswith(f"{folder}/"))
-        commit.replace(LANDING_MARKS, stack(elsewhere, listing.marks).hint("rebalance"))
+        unreadable = commit.read(REJECTED_ITEMS, after=commit.number - 1).where(F.col("item_pos") == WHOLE_PAGE)
+        commit.replace(LANDING_MARKS, stack(elsewhere, reopened(listing.marks, unreadable)).hint("rebalance"))
 
 
 def take_pages(commit: Commit, listing: Listing, strict: bool = False, reread: bool = False) -> DataFrame:

@@ -3,7 +3,7 @@
 Spark's writers choose the names of their files. Where tasks can open the folder themselves, they write and
 name the documents directly. On every other Hadoop file system, Spark's text writer puts them into a draft
 folder, and each is then renamed into place, as Spark's own commit does with the files of any job. Either
-way a reader finds a whole document, the old or the new.
+way a reader never finds a part of a document.
 """
 
 from collections.abc import Iterator

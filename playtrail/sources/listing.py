@@ -1,6 +1,6 @@
 """Finding the files in a folder: all of them, or only those that may have landed since an earlier listing.
 
-Tasks do the listing, level by level, so no list of files passes through the driver. Two high-water marks keep
+Tasks do the listing, level by level, so no one process holds all names. Two high-water marks keep
 it from growing with old pages:
 
 - Each listener's folder has a mark at its highest batch, and only batches beyond the mark are opened. Checksums
@@ -98,15 +98,24 @@ def list_files(spark: SparkSession, folder: str, marks: DataFrame | None = None,
     while not tops.where(F.col("bytes").isNull() & F.col("path").rlike(_GROUP_FOLDER)).isEmpty():
         tops = step(tops.repartition(width, "path"), _Walk.ungrouped)
     marked = tops.drop("last_batch", "checksums").join(marks, "path", "left")
-    surveyed = step(marked.repartition(width, "path"), _Walk.changes)
-    found = step(surveyed.where("checksums IS NULL").repartition(width, "path"), _Walk.all_files)
+    compared = step(marked.repartition(width, "path"), _Walk.changes)
+    found = step(compared.where("checksums IS NULL").repartition(width, "path"), _Walk.all_files)
     return Listing(
         found.select("path", "bytes", F.timestamp_micros("written_micros").alias("written_at")),
         folder,
-        surveyed.where("checksums IS NOT NULL").select(*marks.columns),
+        compared.where("checksums IS NOT NULL").select(*marks.columns),
     )
 
 
+def reopened(marks: DataFrame, batches: DataFrame) -> DataFrame:
+    """The marks, no longer vouching for some ``batches`` (``listener_id``, ``batch_id``) that lie behind them."""
+    owned = marks.withColumn("listener_id", F.regexp_extract("path", r"/listener_id=(-?\d+)$", 1).try_cast("long"))
+    behind = owned.join(batches, "listener_id").where("batch_id < last_batch")
+    ages = behind.groupBy("path").agg(F.collect_set(F.length(F.bin(F.expr("last_batch - batch_id")))).alias("ages"))
+    doubted = F.expr("transform(checksums, (checksum, age) -> if(array_contains(ages, age), -1, checksum))")
+    return marks.join(ages, "path", "left").withColumn("checksums", doubted).drop("ages")
+
+
 def listing_of(scan: DataFrame, uris: DataFrame) -> Listing:
     """The listing behind rows of Spark's binary file source. It has none for an empty file, so ``uris`` names all."""
     described = scan.selectExpr("path", "length AS bytes", "modificationTime AS written_at")

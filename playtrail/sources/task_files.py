@@ -1,6 +1,6 @@
 """Single files as tasks read and write them, through Arrow's file systems.
 
-Spark's own readers skip empty files and gather every listing on the driver, and its writers cannot give a
+Spark's own readers skip empty files and gather every listing in one process, and its writers cannot give a
 file its name. Arrow does not see Hadoop's settings, though, so it is used only where that is known to do no harm.
 """
 

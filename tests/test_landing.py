@@ -104,6 +104,16 @@ def test_late_added_and_growing_files_behind_the_mark_are_found(store, tmp_path)
     assert "listener_id=1/batch_id=190/second.json" in found and len(found) == 5
 
 
+def test_a_late_page_that_was_half_written_gets_a_second_look(store, tmp_path):
+    pages = tmp_path / "pages"
+    land_page(pages, 1, 0, at(0))
+    land(pages / "listener_id=1/batch_id=6", '{"items": [')
+    land_page(pages, 1, 9, at(9))
+    by_sync(store, str(pages))
+    land_page(pages, 1, 6, at(6))
+    assert [look(store, str(pages)) for _ in range(2)] == [["listener_id=1/batch_id=6/document.json"], []]
+
+
 def test_past_days_are_entered_only_by_a_sweep(store, tmp_path, address):
     pages = tmp_path / "pages"
     for number, day in enumerate(["2024-01-01", "2024-01-02", "2024-01-03", "2999-01-01"]):
