@@ -49,8 +49,8 @@ def sync_plays(
 ) -> DataFrame:
     """The regular run: backfill ``snapshots``, merge ``pages``, count, and republish what changed.
 
-    Returns what the run added and refused, and the totals after it, for each listener whom it polled
-    or backfilled. With ``everyone`` all others have a row too, for which whole tables have to be read.
+    Returns what the run added and refused, and the totals after it, for each listener with a page
+    or a snapshot. With ``everyone`` all others have a row too, for which whole tables have to be read.
     With ``strict``, invalid settings or any fault in the pages raise ``RejectedInput`` instead.
     A run that does not ``publish`` leaves that to the next one that does.
     """
@@ -74,8 +74,8 @@ def sync_within(
         refresh_changed(commit, listeners, as_of)
 
     is_rejected_item = F.col("reason").isNotNull() & (F.col("item_pos") != WHOLE_PAGE)
-    named = [table.select("listener_id") for table in (listeners, snapshots) if everyone and table is not None]
-    involved = None if everyone else Selection.of(materialize(listener_ids(checked, added)))
+    named = [table.select("listener_id") for table in (snapshots, listeners if everyone else None) if table is not None]
+    involved = None if everyone else Selection.of(materialize(listener_ids(checked, *named)))
     figures = side_by_side(
         LISTENER,
         added.groupBy("listener_id").agg(
