@@ -78,6 +78,32 @@ def test_the_tagger_finds_the_spans_of_unseen_lines(spark, tagger):
     assert len(found & wanted) >= 0.92 * max(len(found), len(wanted))
 
 
+def test_the_tagger_on_sentences_written_by_hand(tagger):
+    announced = [
+        "Please ask Mrs. {Odile Farrow} about the invoice.",
+        "Dear {Tomas}, the parcel went to {48 Larkspur Road} yesterday.",
+        "Hello, my name is {Priya Venn} and I moved in 2019.",
+        "You can call {555-0188} after six, or fax {020 7946 0991}.",
+        "Her SSN is {000-45-6789}, according to Prof. {Ibarra}.",
+        "The old password: {sunrise42} no longer works.",
+        "Write to {kim [at] example [dot] com} for a copy.",
+    ]
+    unannounced = ["Contact {John Smith} for details.", "Send it to {221B Baker St}, London", "{Mara Oyelaran} agreed."]
+    harmless = ["The New York office sold 1,200 units in March.", "Chapter 12 covers the Second World War."]
+
+    def score(sentences: list[str]) -> tuple[int, int, int]:
+        wanted = {value for sentence in sentences for value in re.findall("{(.*?)}", sentence)}
+        text = re.sub("[{}]", "", "\n".join(sentences))
+        found = {text[start:end] for _, start, end in tagger.spans(text)}
+        return len(found & wanted), len(wanted), len(found - wanted)
+
+    hits, wanted, _ = score(announced)
+    assert hits >= 0.8 * wanted
+    # Shapes alone do not tell a name from other capitalised words, so the starter tagger leaves those without a cue.
+    hits, wanted, false_alarms = score(announced + unannounced + harmless)
+    assert hits >= 0.6 * wanted and false_alarms <= 1
+
+
 @pytest.mark.parametrize("lead, value", [("Dr.", "Alice Quill"), ("password:", "hunter22"), ("call", "555-0142")])
 def test_a_span_is_found_wherever_it_lies_in_a_long_line_or_text(tagger, monkeypatch, lead, value):
     monkeypatch.setattr(pii, "_STRETCH_CHARACTERS", 5120)

@@ -62,6 +62,8 @@ def test_an_empty_table_has_no_shards(spark, tmp_path):
 
 
 def test_the_sample_documents_fill_shards_within_the_limit(spark, large_dir):
-    placed = values(queries.hash_shards(spark, large_dir), "doc_id", "shard_id", "shard_bytes")
-    assert len(placed) == queries.read_table(spark, large_dir, "documents").count()
-    assert len({row[1] for row in placed}) > 1 and max(row[2] for row in placed) <= sharding.SHARD_BYTES
+    docs = queries.read_table(spark, large_dir, "documents").withColumn("bits", sharding.shard_hash())
+    sized = [(doc_id, len(text.encode()), bits) for doc_id, text, bits in values(docs, "doc_id", "text", "bits")]
+    placed = values(queries.hash_shards(spark, large_dir), *COLUMNS)
+    assert placed == ordered(split(sized, sharding.SHARD_BYTES))
+    assert len({row[2] for row in placed}) > 1 and max(row[4] for row in placed) <= sharding.SHARD_BYTES
