@@ -143,7 +143,11 @@ def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _thin_crowds(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The groups without those pairs of their crowds in which neither document is ``_close_knit``.
+    """The groups without those pairs of their crowds in which neither document is close-knit.
+
+    A shingle that no other component has is in the union of any new link and not in its intersection. So of two
+    linked documents, the one with fewer such shingles is *close-knit*: it would still be linked if the other had
+    just as few, and shared all the rest.
 
     The close-knit probes of a crowd go on meeting all its targets. The other probes move to a group of their own,
     where they meet the close-knit members of the largest component.
@@ -154,32 +158,27 @@ def _thin_crowds(groups: DataFrame, texts: DataFrame, similarity: Similarity) ->
         return groups
     crowds = lookup(groups, crowded, "group_id", "left_semi")
     members = skew_join(texts, crowds.select("doc_id", "component_id").distinct(), "doc_id")
-    marked = lookup(crowds, _close_knit(members, similarity).withColumn("is_close", F.lit(True)), "doc_id", "left")
-    marked = marked.fillna({"is_close": False})
+    is_close = 100 * F.col("shared") >= similarity.percent * (2 * F.col("n_shingles") - F.col("shared"))
+    marked = lookup(crowds, _shared_shingles(members, similarity), "component_id").withColumn("is_close", is_close)
     staying = marked.where("is_close OR NOT is_probe").withColumn("on_both_sides", F.expr("on_both_sides AND is_close"))
     moving = marked.where("if(is_probe, NOT is_close, is_close AND NOT on_both_sides)")
     moving = moving.withColumns({"group_id": F.bitwise_not("group_id"), "on_both_sides": F.lit(False)})
-    thinned = staying.union(moving).drop("is_close").unionByName(lookup(groups, crowded, "group_id", "left_anti"))
-    return stored(thinned, "thinned-groups")
-
+    thinned = staying.union(moving).select(*groups.columns)
+    return stored(thinned.unionByName(lookup(groups, crowded, "group_id", "left_anti")), "thinned-groups")
 
-def _close_knit(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of documents of which every link between two of the members' components has at least one.
 
-    A shingle that no other component has is in the union of such a link and not in its intersection. The document
-    with fewer of those would therefore still be linked if the other had just as few, and shared all the rest.
-    """
+def _shared_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """How many of each component's shingles another one has too. None of its documents can have more ``shared``."""
 
     def hash_shingles(portion: list[bytes]) -> list:
         return [[_shingle_hashes(text, similarity.shingle_words).view(np.int64) for text in portion]]
 
     hashed = annotate(members, hash_shingles, "shingles array<long>", F.col("text"))
-    held = stored(hashed.selectExpr(*DOCUMENT_KEY, "component_id", "explode(shingles) AS shingle"), "crowd-shingles")
-    spread = held.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_shared"))
-    counts = skew_join(held, spread.where("is_shared"), "shingle", "left").groupBy(*DOCUMENT_KEY)
-    counts = counts.agg(F.count("*").alias("size"), F.count("is_shared").alias("shared"))
-    close = counts.where(100 * F.col("shared") >= similarity.percent * (2 * F.col("size") - F.col("shared")))
-    return stored(close.select("doc_id").distinct(), "close-knit")
+    held = stored(hashed.selectExpr("component_id", "explode(shingles) AS shingle").distinct(), "crowd-shingles")
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component_id").alias("component_id"))
+    own = holders.where("holders = 1").selectExpr("component_id", "-1 AS share")
+    counts = own.union(held.selectExpr("component_id", "1")).groupBy("component_id").agg(F.sum("share").alias("shared"))
+    return stored(counts, "shared-shingles")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
