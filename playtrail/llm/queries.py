@@ -23,6 +23,7 @@ from playtrail.llm import (
     spelling,
     substrings,
     warc,
+    whitening,
 )
 from playtrail.session import scratch_path
 
@@ -117,6 +118,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *map(count, pii.PATTERNS), digest, listed("spans").alias("spans"))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along all principal components, in units of their spread."""
+    vectors = read_table(spark, folder, "embeddings")
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors)).select("vec_id", "whitened")
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main measurements, whether it fails the base policy, and the web policy's verdict."""
     ledger = quality.write_ledger(read_table(spark, folder, "documents"), scratch_path(spark, "quality-ledger"))

@@ -37,6 +37,8 @@ def test_the_sample_embeddings_get_their_principal_components(spark, sample_dir)
     expected = (matrix - matrix.mean(axis=0)) @ model.components[:8].T / np.sqrt(model.variances[:8])
     np.testing.assert_allclose(whitened_rows(embeddings, model, 8), expected, atol=1e-10)
     assert whitening.identity_error(embeddings, model) < 1e-12
+    ready_made = np.array(queries.whitened_embeddings(spark, sample_dir).toArrow()["whitened"].to_pylist())
+    np.testing.assert_allclose(np.cov(ready_made.T, bias=True), np.eye(matrix.shape[1]), atol=1e-10)
 
 
 def test_components_that_a_covariance_matrix_would_lose_are_whitened_too(spark):
