@@ -131,7 +131,9 @@ def path_of(uri: Column) -> Column:
 def _list_with_spark(spark: SparkSession, folder: str, since: date) -> Listing:
     roots = [folder]
     if since > date.min:
-        roots = [f"{folder}/{name}" for name in files.list_names(spark, folder) if _is_open(name, since)] or roots
+        # Spark reads each root as a glob pattern, which the name of a stray need not be.
+        names = (name for name in files.list_names(spark, folder) if _is_open(name, since))
+        roots = [f"{folder}/" + re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names] or roots
     scan = spark.read.format("binaryFile").load(roots, recursiveFileLookup=True)
     return listing_of(scan, spark.createDataFrame(pa.table({"uri": pa.array(files.inputs_of(scan), pa.string())})))
 

@@ -120,12 +120,13 @@ def test_past_days_are_entered_only_by_a_sweep(store, tmp_path, address):
         land_page(pages / f"landed_on={day}/shard=1", 1, number, at(number))
     by_sync(store, address(pages))
 
+    land(pages, "Pages land here.", "notes [old].txt")
     land_page(pages / "landed_on=2024-01-01", 2, 10, at(10))
     land_page(pages / "landed_on=2024-01-02", 2, 11, at(11))
     found = folders.list_past_marks(store.latest(), files.qualified(store.spark, address(pages))).files
     assert found.where("path LIKE '%2024-01-01%'").isEmpty() and found.where("path LIKE '%batch_id=11%'").count() == 1
     folders.sync_folders(store, address(pages), None, listeners_frame(), publish=False, sweep=True)
-    assert store.read(layout.HISTORY).count() == store.read(layout.LANDED_FILES).count() == 6
+    assert (store.read(layout.HISTORY).count(), store.read(layout.LANDED_FILES).count()) == (6, 7)
 
 
 def test_a_stream_lists_nothing_itself_and_passes_over_what_a_sync_took(spark, store, tmp_path, monkeypatch):
