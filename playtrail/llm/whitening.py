@@ -17,10 +17,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.llm.corpus import share
+from playtrail.llm.corpus import arrow_schema, record_batch, share
 
 # This bounds all that is collected or broadcast: square matrices of this side, of 128 MB at most.
 MAX_DIMENSIONS = 4096
@@ -29,6 +29,8 @@ MAX_PASSES = 5
 
 _EPSILON = np.finfo(float).eps
 _ENTRIES_AT_ONCE = 1 << 20
+# A saved model has a row for each place in its mean, its variances and its components.
+_SAVED = "place int, mean double, variance double, component array<double>, rows long, passes int"
 
 
 @dataclass(frozen=True)
@@ -78,11 +80,38 @@ def fit_whitening(vectors: DataFrame, column: str = "embedding") -> Whitening:
     members = _members(vectors, column, dimensions)
     mean = _summed(members, lambda block: block.sum(axis=0)) / count
     factors = _orthogonalise(members, mean, count)
-    _, singular, components = np.linalg.svd(reduce(lambda product, factor: factor @ product, factors))
-    noise = _EPSILON * dimensions * max(singular[0], np.sqrt(count) * np.linalg.norm(mean))
-    signs = np.sign(components[np.arange(dimensions), np.abs(components).argmax(axis=1)])
-    variances = np.where(singular > noise, singular**2 / count, 0)
-    return Whitening(count, mean, components * signs[:, None], variances, len(factors))
+    return _from_factor(reduce(lambda product, factor: factor @ product, factors), mean, count, len(factors))
+
+
+def merge_whitenings(first: Whitening, second: Whitening) -> Whitening:
+    """The whitening of the rows of two fits together, so that a growing table is read only where it has grown.
+
+    Their R factors are stacked with a row for the distance between their means, which again forms no
+    covariance matrix. A model without rows changes nothing, and other dimensions raise ``ValueError``.
+    """
+    if not first.rows or not second.rows:
+        return first if first.rows else second
+    if len(first.mean) != len(second.mean):
+        raise ValueError(f"cannot merge models of {len(first.mean)} and {len(second.mean)} dimensions")
+    count, gap = first.rows + second.rows, second.mean - first.mean
+    factors = (np.sqrt(model.rows * model.variances)[:, None] * model.components for model in (first, second))
+    stacked = np.vstack([*factors, np.sqrt(first.rows * second.rows / count) * gap])
+    return _from_factor(stacked, first.mean + gap * (second.rows / count), count, max(first.passes, second.passes))
+
+
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write a model as Parquet to a path that is still free, so that later vectors can be whitened alike."""
+    places = enumerate(zip(model.mean, model.variances, model.components))
+    rows = record_batch([(place, *own, model.rows, model.passes) for place, own in places], arrow_schema(_SAVED))
+    spark.createDataFrame(pa.Table.from_batches([rows])).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that was saved at a path, bit for bit."""
+    saved = spark.read.schema(_SAVED).parquet(path).toArrow().sort_by("place")
+    rows, passes = (max(saved[name].to_pylist(), default=0) for name in ("rows", "passes"))
+    components = saved["component"].combine_chunks().flatten().to_numpy().reshape(len(saved), len(saved))
+    return Whitening(rows, saved["mean"].to_numpy(), components, saved["variance"].to_numpy(), passes)
 
 
 def whiten(
@@ -131,6 +160,16 @@ def identity_error(
     return float(np.abs(means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:]) - np.eye(size)).max())
 
 
+def _from_factor(factor: np.ndarray, mean: np.ndarray, count: int, passes: int) -> Whitening:
+    """The model of rows that, once centred, have the same Gram matrix as ``factor``."""
+    dimensions = len(mean)
+    _, singular, components = np.linalg.svd(factor, full_matrices=False)
+    noise = _EPSILON * dimensions * max(singular[0], np.sqrt(count) * np.linalg.norm(mean))
+    signs = np.sign(components[np.arange(dimensions), np.abs(components).argmax(axis=1)])
+    variances = np.where(singular > noise, singular**2 / count, 0)
+    return Whitening(count, mean, components * signs[:, None], variances, passes)
+
+
 def _orthogonalise(members: DataFrame, mean: np.ndarray, count: int) -> list[np.ndarray]:
     """The factors that, divided out one after another, leave the centred rows with orthonormal columns."""
     factors = []

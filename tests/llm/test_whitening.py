@@ -101,3 +101,27 @@ def test_a_table_without_vectors_gives_a_model_without_dimensions(spark):
 def test_vectors_with_too_many_dimensions_are_refused(spark):
     with pytest.raises(ValueError, match="dimensions"):
         whitening.fit_whitening(vectors(spark, [[1.0] * (whitening.MAX_DIMENSIONS + 1)]))
+
+
+def test_a_saved_fit_merged_with_that_of_later_rows_is_the_fit_of_all(spark, tmp_path):
+    chance = np.random.default_rng(7)
+    matrix = chance.normal(size=(300, 5)) * np.logspace(0, -7, 5) @ np.linalg.qr(chance.normal(size=(5, 5)))[0]
+    matrix[297:] += 3
+    # The three later rows lie apart from the others, and span too few dimensions to be whitened by themselves.
+    earlier, later = (whitening.fit_whitening(vectors(spark, part.tolist())) for part in (matrix[:297], matrix[297:]))
+    whitening.save_whitening(spark, earlier, str(tmp_path / "model"))
+    loaded = whitening.load_whitening(spark, str(tmp_path / "model"))
+    np.testing.assert_equal(vars(loaded), vars(earlier))
+
+    merged = whitening.merge_whitenings(loaded, later)
+    assert_equals_svd(merged, matrix, 1e-6)
+    np.testing.assert_allclose(merged.mean, matrix.mean(axis=0))
+
+
+def test_an_empty_model_is_saved_and_merged_but_one_of_other_dimensions_is_refused(spark, tmp_path):
+    whitening.save_whitening(spark, whitening.fit_whitening(vectors(spark, [])), str(tmp_path / "model"))
+    empty = whitening.load_whitening(spark, str(tmp_path / "model"))
+    flat, solid = (whitening.Whitening(9, np.zeros(side), np.eye(side), np.ones(side), 2) for side in (2, 3))
+    assert whitening.merge_whitenings(empty, flat) is whitening.merge_whitenings(flat, empty) is flat
+    with pytest.raises(ValueError, match="2 and 3 dimensions"):
+        whitening.merge_whitenings(flat, solid)
