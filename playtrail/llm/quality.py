@@ -12,10 +12,12 @@ The rules hold for any language that puts spaces between words. Most thresholds
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.llm.corpus import DOCUMENT_KEY, attach, document_key
+from playtrail.llm.corpus import DOCUMENT_KEY, attach, document_key, stored
+from playtrail.session import empty_table
+from playtrail.sources import files
 
 WINDOW_WORDS = 5
 
@@ -114,6 +116,35 @@ def write_ledger(docs: DataFrame, path: str) -> DataFrame:
     return docs.sparkSession.read.schema(ledger.schema).parquet(path)
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """A stored ledger, with the rules that are newer than a row evaluated on its measurements. No text is read.
+
+    The stored bits never change. A rule that needs a measurement which a row lacks stays unevaluated there.
+    """
+    layout = build_ledger(empty_table(spark, "doc_id long, text string")).schema
+    failed, evaluated = F.col("failed_bits"), F.col("evaluated_bits")
+    late = {bit: F.when(evaluated.bitwiseAND(bit) == 0, F.expr(RULES[name])) for name, bit in BITS.items()}
+    bits = {
+        "failed_bits": sum((F.when(fails, bit).otherwise(0) for bit, fails in late.items()), failed),
+        "evaluated_bits": sum((F.when(fails.isNotNull(), bit).otherwise(0) for bit, fails in late.items()), evaluated),
+    }
+    return spark.read.schema(layout).parquet(path).withColumns(bits)
+
+
+def extend_ledger(docs: DataFrame, path: str) -> DataFrame:
+    """Measure only the documents that the ledger at ``path`` lacks, append them, and return all of it.
+
+    A document whose text has changed is a new one, and the row of its old text stays. A missing ledger is
+    empty, and a run that is repeated, be it after a stop, doubles nothing. A ledger takes one writer at a time.
+    """
+    spark = docs.sparkSession
+    if files.exists(spark, path):
+        unseen = docs.select(*document_key()).subtract(read_ledger(spark, path).select(*DOCUMENT_KEY))
+        docs = attach(docs, stored(unseen, "unmeasured"), "left_semi")
+    build_ledger(docs).write.parquet(path, mode="append")
+    return read_ledger(spark, path)
+
+
 def apply_policy(ledger: DataFrame, policy: Policy = WEB_POLICY) -> DataFrame:
     """Add ``kept``, ``policy_version``, all ``failed_rules``, and the ``decisive_rules`` among them.
 

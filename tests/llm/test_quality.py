@@ -124,3 +124,20 @@ def test_the_sample_documents_match_sql_and_their_quality_labels(spark, sample_d
     labelled = judged.where("NOT base_failed").join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.97 and kept[0] < 0.2
+
+
+def test_a_ledger_that_is_extended_equals_one_built_at_once(spark, tmp_path):
+    first = [*odd_rows(10), (1, SENTENCE)]
+    docs = documents(spark, [*first, (1, BREAKERS["symbols"]), (2, SENTENCE), (2, SENTENCE), (None, SENTENCE)])
+    for batch in (docs.limit(0), documents(spark, first), docs, docs):
+        extended = quality.extend_ledger(batch, str(tmp_path / "ledger"))
+    assert values(extended, *extended.columns) == values(quality.build_ledger(docs), *extended.columns)
+
+
+def test_rules_newer_than_a_ledger_are_evaluated_where_it_has_their_measurements(spark, ledger, tmp_path):
+    def without(*rules: str) -> dict:
+        return {name: F.col(name).bitwiseAND(~quality.mask_of(rules)) for name in ("failed_bits", "evaluated_bits")}
+
+    ledger.withColumns(without("symbols", "shouting")).drop("n_capitals").write.parquet(str(tmp_path / "old"))
+    caught_up, columns = quality.read_ledger(spark, str(tmp_path / "old")), ("doc_id", "failed_bits", "evaluated_bits")
+    assert values(caught_up, *columns) == values(ledger.withColumns(without("shouting")), *columns)
