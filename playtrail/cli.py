@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playtrail import defaults, schemas
 from playtrail.operators import charts, streaks, summary
 from playtrail.operators.settings import Defaults, with_defaults
-from playtrail.plans import erasure, folders, maintenance, merging, publish, sync, transfer, warehouse
+from playtrail.plans import erasure, folders, maintenance, merging, publish, retention, sync, transfer, warehouse
 from playtrail.plans.steps import check_settings
 from playtrail.session import empty_table, session_builder
 from playtrail.sources import exports, landing
@@ -49,10 +49,11 @@ OPTIONS = {
     "--zone": dict(default=defaults.ZONE, help="the time zone of listeners who have set none"),
     "--snapshot-size": dict(type=int, default=defaults.SNAPSHOT_SIZE, help="for listeners who have set no valid one"),
     "--page-size": dict(type=int, default=defaults.PAGE_SIZE, help="for listeners who have set no valid one"),
-    "--reread": dict(action="store_true", help="read pages that earlier runs took again, as after correcting a zone"),
+    "--reread": dict(action="store_true", help="read files that earlier runs took again, as after correcting a zone"),
     "--sweep": dict(action="store_true", help="list all landed files, and not only those past the last run's marks"),
     "--everyone": dict(action="store_true", help="report the totals of all listeners, and not only of the polled ones"),
     "--exported": dict(help="a folder of exports whose earlier versions are to be listed too"),
+    "--landed": dict(help="a folder of pages whose spent ones are to be listed too"),
     "--as-of": dict(type=date.fromisoformat, help="the date from which current streaks count back; by default today"),
     "--strict": dict(action="store_true", help="fail on bad settings, pages or items instead of setting them aside"),
     "--no-publish": dict(action="store_true", help="leave snapshots and reports to a later sync"),
@@ -98,10 +99,9 @@ def _adopt(run: Run) -> DataFrame:
 def _sync(run: Run) -> DataFrame:
     """Merge newly landed pages into the history, advance the counters and republish."""
     args = run.args
-    snapshots = landing.read_snapshot_files(run.spark, args.snapshots) if args.snapshots else None
     options = {name: getattr(args, name) for name in ("as_of", "strict", "everyone", "sweep", "reread")}
     options["publish"] = not args.no_publish
-    outcome = folders.sync_folders(run.store, args.pages, args.files, run.listeners(), snapshots, **options)
+    outcome = folders.sync_folders(run.store, args.pages, args.files, run.listeners(), args.snapshots, **options)
     figures = [name for name in outcome.columns if name != "listener_id"]
     return outcome.agg(*(F.sum(F.col(name).cast("long")).alias(name) for name in figures)).fillna(0)
 
@@ -118,8 +118,14 @@ def _migrate(run: Run) -> DataFrame:
     """Backfill the history from snapshot files, without syncing."""
     if not run.args.snapshots:
         raise ValueError("there is nothing to migrate without --snapshots")
-    snapshots = landing.read_snapshot_files(run.spark, run.args.snapshots)
-    return sync.migrate_snapshot(run.store, snapshots, run.listeners()).agg(F.count("*").alias("migrated_plays"))
+    added = folders.migrate_folder(run.store, run.args.snapshots, run.listeners(), run.args.reread)
+    return added.agg(F.count("*").alias("migrated_plays"))
+
+
+def _audit(run: Run) -> DataFrame:
+    """Count the landed files that are pending, overlooked, stray, held, spent or gone."""
+    by_state = retention.audit_landing(run.store, run.args.pages).groupBy("state")
+    return by_state.agg(F.count("*").alias("files"), F.min("path").alias("example")).orderBy("state")
 
 
 def _publish(run: Run) -> DataFrame:
@@ -210,6 +216,8 @@ def _superseded(run: Run) -> DataFrame:
     """List the folders and document files that the store no longer uses, for a retention policy to delete."""
     earlier = exports.superseded_exports(run.spark, run.args.exported) if run.args.exported else []
     unused = run.spark.createDataFrame([(path,) for path in run.store.superseded_paths() + earlier], "path STRING")
+    if run.args.landed:
+        unused = unused.union(retention.spent_pages(run.store, run.args.landed))
     return unused.union(folders.withdrawn_documents(run.store, run.args.files)) if run.args.files else unused
 
 
@@ -242,7 +250,8 @@ COMMANDS: dict[str, tuple[Callable[[Run], DataFrame], Sequence[str]]] = {
     "adopt": (_adopt, ["--plays", "--counters"]),
     "sync": (_sync, [*INGEST, "--snapshots", "--strict", "--no-publish", "--everyone", "--sweep", "--reread"]),
     "stream": (_stream, [*INGEST, "--every"]),
-    "migrate": (_migrate, ["--snapshots", *SETTINGS]),
+    "migrate": (_migrate, ["--snapshots", *SETTINGS, "--reread"]),
+    "audit": (_audit, ["--pages"]),
     "publish": (_publish, [*SETTINGS, "--as-of", "--files"]),
     "resize": (_resize, [*SETTINGS, "--files"]),
     "import": (_import, ["--exports", *SETTINGS]),
@@ -254,7 +263,7 @@ COMMANDS: dict[str, tuple[Callable[[Run], DataFrame], Sequence[str]]] = {
     "thin": (_thin, []),
     "compact": (_compact, []),
     "erase": (_erase, ["--before", "--pages", "--tables"]),
-    "superseded": (_superseded, ["--files", "--exported"]),
+    "superseded": (_superseded, ["--files", "--exported", "--landed"]),
     "stats": (_stats, ["--listener", "--as-of"]),
     "streak": (_streak, ["--listener", "--as-of"]),
     "top-artists": (_top_artists, ["--listener", "-n"]),

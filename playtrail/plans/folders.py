@@ -11,14 +11,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtrail import schemas
 from playtrail.operators.groups import stack
 from playtrail.operators.pages import WHOLE_PAGE
 from playtrail.operators.snapshots import document_pieces
 from playtrail.plans.steps import RejectedInput
-from playtrail.plans.sync import sync_within
-from playtrail.session import empty_table
+from playtrail.plans.sync import migrate_within, sync_within
+from playtrail.session import empty_table, materialize
 from playtrail.sources import documents, files, landing
-from playtrail.sources.layout import LANDED_FILES, LANDING_MARKS, REJECTED_ITEMS, REPORTS, SNAPSHOTS
+from playtrail.sources.layout import LANDED_FILES, LANDING_MARKS, REJECTED_ITEMS, REPORTS, SNAPSHOT_MARKS, SNAPSHOTS
 from playtrail.sources.listing import DAY_FOLDER, Listing, list_files, reopened
 from playtrail.sources.store import Commit, Store, Version
 
@@ -35,7 +36,7 @@ def sync_folders(
     pages_folder: str,
     output: str | None,
     listeners: DataFrame,
-    snapshots: DataFrame | None = None,
+    snapshots: DataFrame | str | None = None,
     as_of: date | None = None,
     strict: bool = False,
     publish: bool = True,
@@ -48,12 +49,15 @@ def sync_folders(
     A run lists only what lies beyond the marks of the last, or has visibly changed before them. A ``sweep``
     lists everything, and so also finds a file that was put into a past day or rewritten in an old batch. With
     ``reread``, all files are read again too, which brings in the items that a since corrected zone kept out.
+    ``snapshots`` may name a folder, which is then backfilled from as in ``migrate_folder``.
     The other arguments and the result are those of ``sync_plays``.
     """
     folder = files.qualified(store.spark, pages_folder)
     with store.commit() as commit:
         listing = list_files(store.spark, folder) if sweep or reread else list_past_marks(commit, folder)
         pages = take_pages(commit, listing, strict, reread)
+        if isinstance(snapshots, str):
+            snapshots = take_snapshots(commit, snapshots, reread)
         outcome = sync_within(commit, pages, listeners, snapshots, as_of, strict, publish, everyone)
         advance_marks(commit, folder, listing)
     if output:
@@ -61,6 +65,30 @@ def sync_folders(
     return outcome
 
 
+def migrate_folder(store: Store, snapshots_folder: str, listeners: DataFrame, reread: bool = False) -> DataFrame:
+    """Backfill the history from the snapshot files that are new or have changed, and return the added plays.
+
+    Unchanged files are not opened unless ``reread`` is set. So a run does not look up their old plays in the
+    history again, and does not bring back those of an erased listener. A missing folder has no files.
+    """
+    with store.commit() as commit:
+        return migrate_within(commit, take_snapshots(commit, snapshots_folder, reread), listeners)
+
+
+def take_snapshots(commit: Commit, folder: str, reread: bool = False) -> DataFrame:
+    """Note the listeners' folders in which a file's name, size or time has changed, and return their snapshots."""
+    if not files.exists(commit.spark, folder):
+        return empty_table(commit.spark, schemas.SNAPSHOT_FILES)
+    listing, root = list_files(commit.spark, folder), files.qualified(commit.spark, folder)
+    own_folder = F.concat_ws("/listener_id=", F.lit(root), F.col("listener_id").cast("string"))
+    listed = landing.with_ids(listing.files, "listener_id").withColumn("folder", own_folder)
+    marks = listed.groupBy("folder").agg(F.bit_xor(F.xxhash64("path", "bytes", "written_at")).alias("checksum"))
+    changed = materialize(marks.join(commit.read(SNAPSHOT_MARKS), SNAPSHOT_MARKS.columns, "left_anti"))
+    if not changed.isEmpty():
+        commit.upsert(SNAPSHOT_MARKS, changed.hint("rebalance"))
+    return landing.load_snapshot_files(listing, listed if reread else listed.join(changed, "folder", "left_semi"))
+
+
 def list_past_marks(version: Version, folder: str) -> Listing:
     """The files that may be new. The day before the latest stays open, for polls that were under way at midnight."""
     latest_day = version.marks.get(f"landing/{folder}", 0)

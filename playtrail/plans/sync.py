@@ -144,8 +144,12 @@ def append_plays(store: Store, pages: DataFrame, listeners: DataFrame, strict: b
 def migrate_snapshot(store: Store, snapshots: DataFrame, listeners: DataFrame) -> DataFrame:
     """Backfill the history from snapshots, leaving the counters alone. Returns the added plays."""
     with store.commit() as commit:
-        added = add_plays(commit, _snapshot_plays(_unretired(commit, snapshots), listeners), arrival=["item_pos"])
-    return added
+        return migrate_within(commit, snapshots, listeners)
+
+
+def migrate_within(commit: Commit, snapshots: DataFrame, listeners: DataFrame) -> DataFrame:
+    """``migrate_snapshot`` as a part of a given commit."""
+    return add_plays(commit, _snapshot_plays(_unretired(commit, snapshots), listeners), arrival=["item_pos"])
 
 
 def roll_snapshot(

@@ -10,6 +10,7 @@ the place of the first: it is another page, a copy that counts once, or a stray
 """
 
 import gzip
+import io
 import logging
 import zlib
 
@@ -29,6 +30,8 @@ log = logging.getLogger(__name__)
 PAGE_IDS = ("listener_id", "batch_id")
 # A full page takes some 100 KB. A file of this size is something else, and would exhaust a task in every run.
 MAX_PAGE_BYTES = 16 << 20
+# The same for a snapshot, of which this holds about a million entries.
+MAX_SNAPSHOT_BYTES = 256 << 20
 
 _GZIP_MAGIC = b"\x1f\x8b"
 
@@ -47,12 +50,13 @@ def load_page_files(listing: Listing, wanted: DataFrame) -> DataFrame:
 
     A stray has a ``fault``: it lies outside a batch folder, is far too large, or is unreadable beside a
     readable file. One that ``is_copy`` equals another of its batch. All others are pages, readable or not.
+    A file that has been deleted since the listing has no row.
     """
     too_large = F.when(F.col("bytes") > MAX_PAGE_BYTES, "too large for a page")
     wanted = wanted.withColumn("fault", F.coalesce("fault", too_large))
     batch = Window.partitionBy(*PAGE_IDS)
     is_readable = F.when(F.count("*").over(batch) > 1, parse_object(F.col("payload"), "error: STRING").isNotNull())
-    loaded = _with_payload(listing, wanted, *PAGE_IDS).withColumn("is_readable", is_readable)
+    loaded = _with_payload(listing, wanted, MAX_PAGE_BYTES, *PAGE_IDS).withColumn("is_readable", is_readable)
     roles = {
         "fault": F.when(~F.col("is_readable") & F.bool_or("is_readable").over(batch), "unreadable beside a page"),
         "is_copy": F.lag("payload").over(batch.orderBy("payload", "path")).eqNullSafe(F.col("payload")),
@@ -60,9 +64,14 @@ def load_page_files(listing: Listing, wanted: DataFrame) -> DataFrame:
     return materialize(stack(loaded.withColumns(roles).drop("is_readable"), wanted.where("fault IS NOT NULL")))
 
 
+def page_file(path: str) -> Column:
+    """The name of a file within its batch folder."""
+    return F.regexp_extract(path, r"(?s)/batch_id=-?\d+/(.*)", 1)
+
+
 def pages_in(loaded: DataFrame) -> DataFrame:
     """The pages among loaded files, each with its time of writing as ``fetched_at`` and its name as ``page_file``."""
-    name = F.regexp_extract("path", r"(?s)/batch_id=-?\d+/(.*)", 1)
+    name = page_file("path")
     return loaded.where("fault IS NULL AND NOT is_copy").select(
         "batch_id", "listener_id", F.col("written_at").alias("fetched_at"), "payload", name.alias("page_file")
     )
@@ -85,8 +94,24 @@ def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     if not files.exists(spark, folder):
         return empty_table(spark, schemas.SNAPSHOT_FILES)
     listing = list_files(spark, folder)
-    listed = _warn_of_strays(with_ids(listing.files, "listener_id"))
-    return _with_payload(listing, listed, "listener_id").select("listener_id", "payload")
+    return load_snapshot_files(listing, with_ids(listing.files, "listener_id"))
+
+
+def load_snapshot_files(listing: Listing, wanted: DataFrame) -> DataFrame:
+    """Read some files of a listing, with their ``listener_id``, into one snapshot for each listener.
+
+    Of several files, a readable one counts before all others, then the one written last, then the first
+    by name. The rest are logged as strays, so a report or an old version beside a snapshot does no harm.
+    """
+    too_large = F.when(F.col("bytes") > MAX_SNAPSHOT_BYTES, "too large for a snapshot")
+    wanted = wanted.withColumn("fault", F.coalesce("fault", too_large))
+    own = Window.partitionBy("listener_id")
+    is_readable = F.when(F.count("*").over(own) > 1, parse_object(F.col("payload"), "total_plays: STRING").isNotNull())
+    loaded = _with_payload(listing, wanted, MAX_SNAPSHOT_BYTES, "listener_id").withColumn("is_readable", is_readable)
+    place = F.row_number().over(own.orderBy(F.desc("is_readable"), F.desc("written_at"), "path"))
+    ranked = loaded.withColumn("fault", F.when(place > 1, "beside the listener's snapshot"))
+    judged = _warn_of_strays(materialize(stack(ranked, wanted.where("fault IS NOT NULL"))))
+    return judged.where("fault IS NULL").select("listener_id", "payload")
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +119,7 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     schema = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
     # By default Spark passes over a file that was written a week before the latest, but no page is too late.
     source = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, maxFileAge="36500d")
-    return source.load(folder, schema=schema).where(F.col("length") <= MAX_PAGE_BYTES)
+    return source.load(folder, schema=schema, ignoreMissingFiles=True).where(F.col("length") <= MAX_PAGE_BYTES)
 
 
 def _warn_of_strays(listed: DataFrame) -> DataFrame:
@@ -103,22 +128,26 @@ def _warn_of_strays(listed: DataFrame) -> DataFrame:
     return listed
 
 
-def _with_payload(listing: Listing, wanted: DataFrame, *together: str) -> DataFrame:
+def _with_payload(listing: Listing, wanted: DataFrame, max_bytes: int, *together: str) -> DataFrame:
     loaded = listing.with_content(wanted.where("fault IS NULL"), *together)
-    return loaded.withColumn("payload", _as_text(F.col("content"))).drop("content")
+    return loaded.withColumn("payload", _as_text(F.col("content"), max_bytes)).drop("content")
 
 
-def _as_text(content: Column) -> Column:
+def _as_text(content: Column, max_bytes: int) -> Column:
     @F.arrow_udf("string")
     def decode(contents: pa.Array) -> pa.Array:
-        return pa.array((_unpacked(data).decode(errors="replace") for data in contents.to_pylist()), pa.string())
+        texts = (_unpacked(data, max_bytes).decode(errors="replace") for data in contents.to_pylist())
+        return pa.array(texts, pa.string())
 
     return decode(content)
 
 
-def _unpacked(data: bytes) -> bytes:
-    """A damaged archive stays as it is, and so is unreadable like any other corrupt file."""
+def _unpacked(data: bytes, max_bytes: int) -> bytes:
+    """An archive that is damaged or holds too much stays as it is, and so is unreadable like any corrupt file."""
+    if not data.startswith(_GZIP_MAGIC):
+        return data
     try:
-        return gzip.decompress(data) if data.startswith(_GZIP_MAGIC) else data
+        content = gzip.GzipFile(fileobj=io.BytesIO(data)).read(max_bytes + 1)
     except (OSError, EOFError, zlib.error):
         return data
+    return content if len(content) <= max_bytes else data

@@ -56,6 +56,8 @@ DIGESTS = (SNAPSHOT_TAILS, SUBJECT_TOTALS, LISTENER_FIGURES, ARRIVAL_RUNS)
 LANDED_FILES = Table("landed_files", "path STRING, bytes BIGINT, fault STRING, batch_id BIGINT")
 # How far each listener's landing folder has been listed.
 LANDING_MARKS = Table("landing_marks", schemas.LANDING_MARKS)
+# A checksum of the files in each listener's snapshot folder when it was last backfilled from.
+SNAPSHOT_MARKS = Table("snapshot_marks", "folder STRING, checksum BIGINT", key=("folder",))
 # The settings under which a stream stored the plays of a page.
 PAGE_SETTINGS = Table(
     "page_settings", "batch_id BIGINT, listener_id BIGINT, zone_name STRING, snapshot_size INT, page_size INT"
@@ -113,7 +115,7 @@ INPUT_TABLES = {
 LOG_TABLES = (LEDGER, SNAPSHOT_BACKUPS, REPORT_BACKUPS, LANDED_FILES, PAGE_SETTINGS)
 KEYED_TABLES = (
     *(COUNTERS, SNAPSHOTS, REPORTS, *DIGESTS),
-    *(REJECTED_ITEMS, REJECTED_EXPORTS, ARTIST_TOTALS, DAILY_SKETCHES, RETIRED_IDS),
+    *(REJECTED_ITEMS, REJECTED_EXPORTS, ARTIST_TOTALS, DAILY_SKETCHES, RETIRED_IDS, SNAPSHOT_MARKS),
 )
 TABLES = (
     *(HISTORY, OUTDATED_LISTENERS, LANDING_MARKS),

@@ -59,16 +59,20 @@ class Listing:
     scan: DataFrame | None = None
 
     def with_content(self, wanted: DataFrame, *together: str) -> DataFrame:
-        """Add the bytes of some of the files as ``content``. Those equal in the ``together`` columns share a task."""
+        """Add the bytes of some of the files as ``content``. Those equal in the ``together`` columns share a task.
+
+        A file that has been deleted since the listing, as by a retention policy, is left out.
+        """
         if self.scan is None:
             # Paths are too small for Spark to share out the work that they stand for.
             spread = wanted.repartition(shuffle_width(wanted.sparkSession), *together)
-            return spread.withColumn("content", _content(self.folder))
+            return spread.withColumn("content", _content(self.folder)).dropna(subset="content")
         # The file source applies these two bounds without opening a file.
         since, largest = wanted.agg(F.unix_micros(F.min("written_at")), F.max("bytes")).first()
         is_recent = F.col("modificationTime") >= F.timestamp_micros(F.lit(since).cast("long"))
         contents = self.scan.where(is_recent & (F.col("length") <= largest)).select("path", "content")
-        return wanted.join(contents, "path", "left").withColumn("content", F.coalesce("content", F.lit(b"")))
+        content = F.coalesce("content", F.when(F.col("bytes") == 0, F.lit(b"")))
+        return wanted.join(contents, "path", "left").withColumn("content", content).dropna(subset="content")
 
 
 def list_files(spark: SparkSession, folder: str, marks: DataFrame | None = None, since: date = date.min) -> Listing:
@@ -134,7 +138,7 @@ def _list_with_spark(spark: SparkSession, folder: str, since: date) -> Listing:
         # Spark reads each root as a glob pattern, which the name of a stray need not be.
         names = (name for name in files.list_names(spark, folder) if _is_open(name, since))
         roots = [f"{folder}/" + re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names] or roots
-    scan = spark.read.format("binaryFile").load(roots, recursiveFileLookup=True)
+    scan = spark.read.format("binaryFile").load(roots, recursiveFileLookup=True, ignoreMissingFiles=True)
     return listing_of(scan, spark.createDataFrame(pa.table({"uri": pa.array(files.inputs_of(scan), pa.string())})))
 
 
@@ -213,18 +217,22 @@ def _age(batch: int | None, mark: int | None) -> int | None:
 
 
 def _content(folder: str) -> Column:
-    """The bytes at each ``path`` below a folder as they are stored, whatever the name suggests."""
+    """The bytes at each ``path`` below a folder as they are stored, whatever the name suggests; null if it is gone."""
 
     @F.arrow_udf("binary")
     def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         system, base = locate(folder)
 
-        def read(path: str) -> bytes:
-            with system.open_input_stream(base + path.removeprefix(folder), compression=None) as stream:
-                return stream.read()
+        def read(path: str) -> bytes | None:
+            try:
+                with system.open_input_stream(base + path.removeprefix(folder), compression=None) as stream:
+                    return stream.read()
+            except FileNotFoundError:
+                return None
 
         for paths in batches:
             for start in range(0, len(paths), _FILES_AT_ONCE):
                 yield pa.array(map(read, paths[start : start + _FILES_AT_ONCE].to_pylist()), pa.binary())
 
-    return contents("path")
+    # Otherwise Spark would read every file a second time for a filter on its content.
+    return contents.asNondeterministic()("path")

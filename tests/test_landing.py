@@ -147,3 +147,23 @@ def test_a_stream_lists_nothing_itself_and_passes_over_what_a_sync_took(spark, s
 
     assert store.read(layout.HISTORY).count() == store.read(layout.LANDED_FILES).count() == 3
     assert rows(store.read(layout.REJECTED_ITEMS).select("page_file", "item_pos")) == [("document.json", 1)]
+
+
+def test_an_archive_is_unpacked_only_up_to_the_size_of_a_page(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_PAGE_BYTES", 5000)
+    # Made-up pages, padded to the limit and to just beyond it.
+    for size in (5000, 5001):
+        land(tmp_path / f"listener_id=1/batch_id={size}", gzip.compress(b'{"items": []}'.ljust(size)), "page.gz")
+    pages = landing.read_page_files(spark, str(tmp_path))
+    assert rows(pages.select("batch_id", F.col("payload").startswith('{"items"'))) == [(5000, True), (5001, False)]
+
+
+def test_a_file_that_is_deleted_after_the_listing_is_neither_noted_nor_fatal(store, tmp_path, address):
+    pages = tmp_path / "pages"
+    for batch_id in (1, 2):
+        land_page(pages, 1, batch_id, at(batch_id))
+    found = listing.list_files(store.spark, address(pages))
+    (pages / "listener_id=1/batch_id=1/document.json").unlink()
+    with store.commit() as commit:
+        assert rows(folders.take_pages(commit, found).select("batch_id")) == [(2,)]
+    assert rows(store.read(layout.LANDED_FILES).select("batch_id")) == [(2,)]
