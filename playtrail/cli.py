@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playtrail import defaults, schemas
 from playtrail.operators import charts, streaks, summary
 from playtrail.operators.settings import Defaults, with_defaults
-from playtrail.plans import erasure, folders, maintenance, merging, publish, retention, sync, transfer, warehouse
+from playtrail.plans import erasure, folders, maintenance, merging, publish, repair, retention, transfer, warehouse
 from playtrail.plans.steps import check_settings
 from playtrail.session import empty_table, session_builder
 from playtrail.sources import exports, landing
@@ -53,6 +53,7 @@ OPTIONS = {
     "--sweep": dict(action="store_true", help="list all landed files, and not only those past the last run's marks"),
     "--everyone": dict(action="store_true", help="report the totals of all listeners, and not only of the polled ones"),
     "--exported": dict(help="a folder of exports whose earlier versions are to be listed too"),
+    "--reconcile": dict(action="store_true", help="follow the plays that were erased, merged or rezoned as well"),
     "--landed": dict(help="a folder of pages whose spent ones are to be listed too"),
     "--as-of": dict(type=date.fromisoformat, help="the date from which current streaks count back; by default today"),
     "--strict": dict(action="store_true", help="fail on bad settings, pages or items instead of setting them aside"),
@@ -145,6 +146,11 @@ def _resize(run: Run) -> DataFrame:
     return resized.agg(F.count_distinct("listener_id").alias("resized_snapshots"))
 
 
+def _repair(run: Run) -> DataFrame:
+    """Rewrite the published files that are missing or differ from the store."""
+    return repair.repair_documents(run.store, run.args.to).groupBy("state").count().orderBy("state")
+
+
 def _import(run: Run) -> DataFrame:
     """Merge tables exported from single-listener databases into the history."""
     rows = exports.read_export(run.spark, run.args.exports)
@@ -160,8 +166,11 @@ def _export(run: Run) -> DataFrame:
 
 def _warehouse(run: Run) -> DataFrame:
     """Load the plays added since the last load into a warehouse of plays, songs, albums and artists."""
-    count = warehouse.load_history(Store(run.spark, run.args.to), run.store)
-    return run.spark.range(1).select(F.lit(count).alias("loaded_plays"))
+    target = Store(run.spark, run.args.to)
+    if run.args.reconcile:
+        counts = map(F.lit, warehouse.reconcile_history(target, run.store))
+        return run.spark.range(1).select(*counts).toDF("retracted_plays", "loaded_plays")
+    return run.spark.range(1).select(F.lit(warehouse.load_history(target, run.store)).alias("loaded_plays"))
 
 
 def _restore(run: Run) -> DataFrame:
@@ -254,9 +263,10 @@ COMMANDS: dict[str, tuple[Callable[[Run], DataFrame], Sequence[str]]] = {
     "audit": (_audit, ["--pages"]),
     "publish": (_publish, [*SETTINGS, "--as-of", "--files"]),
     "resize": (_resize, [*SETTINGS, "--files"]),
+    "repair": (_repair, ["--to"]),
     "import": (_import, ["--exports", *SETTINGS]),
     "export": (_export, ["--to", "--listener"]),
-    "warehouse": (_warehouse, ["--to"]),
+    "warehouse": (_warehouse, ["--to", "--reconcile"]),
     "restore": (_restore, ["--backups", *SETTINGS]),
     "rezone": (_rezone, SETTINGS),
     "merge-accounts": (_merge_accounts, [*SETTINGS, "--as-of", "--files"]),

@@ -132,18 +132,29 @@ def take_pages(commit: Commit, listing: Listing, strict: bool = False, reread: b
     return landing.pages_in(loaded)
 
 
-def write_documents(store: Store, output: str) -> None:
-    """Bring ``output/listener_id=<id>/`` up to date with the documents published since it was last written."""
+def write_documents(store: Store, output: str, only: DataFrame | None = None) -> None:
+    """Bring ``output/listener_id=<id>/`` up to date with the documents published since it was last written.
+
+    A caller who knows better which files are out of date names them in ``only`` (``listener_id``, ``name``).
+    """
     mark = _OUTPUT_MARK + files.qualified(store.spark, output)
     with store.commit() as commit:
         written = commit.marks.get(mark, 0) if files.exists(store.spark, output) else 0
-        snapshots = document_pieces(commit.read(SNAPSHOTS, after=written))
-        reports = commit.read(REPORTS, after=written).selectExpr("listener_id", "0L AS position", "report AS text")
-        named = snapshots.withColumn("name", F.lit(SNAPSHOT_FILE)), reports.withColumn("name", F.lit(REPORT_FILE))
-        documents.write_document_files(stack(*named), output)
+        if only is None:
+            pieces = published_pieces(commit, after=written)
+        else:
+            pieces = published_pieces(commit).join(only, only.columns, "left_semi")
+        documents.write_document_files(pieces, output)
         commit.marks[mark] = commit.number
 
 
+def published_pieces(version: Version, after: int = 0) -> DataFrame:
+    """The documents published since a commit, as pieces of ``text`` by ``listener_id``, ``name`` and ``position``."""
+    snapshots = document_pieces(version.read(SNAPSHOTS, after=after))
+    reports = version.read(REPORTS, after=after).selectExpr("listener_id", "0L AS position", "report AS text")
+    return stack(snapshots.withColumn("name", F.lit(SNAPSHOT_FILE)), reports.withColumn("name", F.lit(REPORT_FILE)))
+
+
 def output_folders(version: Version) -> list[str]:
     """The folders to which documents have been written out."""
     return [mark.removeprefix(_OUTPUT_MARK) for mark in version.marks if mark.startswith(_OUTPUT_MARK)]

@@ -75,16 +75,19 @@ class Listing:
         return wanted.join(contents, "path", "left").withColumn("content", content).dropna(subset="content")
 
 
-def list_files(spark: SparkSession, folder: str, marks: DataFrame | None = None, since: date = date.min) -> Listing:
+def list_files(
+    spark: SparkSession, folder: str, marks: DataFrame | None = None, since: date = date.min, skip_corrupt: bool = False
+) -> Listing:
     """The files in and below a folder, but for those that the ``marks`` vouch for or that lie in days before ``since``.
 
     Names that start with a dot or an underscore are passed over, so a writer can use one until it is done.
+    With ``skip_corrupt``, a file that Spark fails to read, as for a wrong checksum, is treated like a deleted one.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(folder)
     folder = files.qualified(spark, folder)
     if not can_open(spark, folder):
-        return _list_with_spark(spark, folder, since)
+        return _list_with_spark(spark, folder, since, skip_corrupt)
 
     def step(entries: DataFrame, visit: Callable[[_Walk, dict], Iterable[dict]]) -> DataFrame:
         fields = to_arrow_schema(StructType.fromDDL(_ENTRIES))
@@ -132,13 +135,14 @@ def path_of(uri: Column) -> Column:
     return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"\A([^:/]+):///", "$1:/")
 
 
-def _list_with_spark(spark: SparkSession, folder: str, since: date) -> Listing:
+def _list_with_spark(spark: SparkSession, folder: str, since: date, skip_corrupt: bool) -> Listing:
     roots = [folder]
     if since > date.min:
         # Spark reads each root as a glob pattern, which the name of a stray need not be.
         names = (name for name in files.list_names(spark, folder) if _is_open(name, since))
         roots = [f"{folder}/" + re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names] or roots
-    scan = spark.read.format("binaryFile").load(roots, recursiveFileLookup=True, ignoreMissingFiles=True)
+    reader = spark.read.format("binaryFile").options(ignoreMissingFiles=True, ignoreCorruptFiles=skip_corrupt)
+    scan = reader.load(roots, recursiveFileLookup=True)
     return listing_of(scan, spark.createDataFrame(pa.table({"uri": pa.array(files.inputs_of(scan), pa.string())})))
 
 

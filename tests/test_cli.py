@@ -44,12 +44,15 @@ def test_sync_from_files_then_report(run, tmp_path):
         "total_plays": 1,
         "tracks": [entry("01/01/2024 - 09:00:00"), entry("02/01/2024 - 10:00:00", "Duet", ["Zoë", "Ann"])],
     }
+    assert run("repair", "--to", tmp_path / "out") == [{"state": "intact", "count": 4}]
+    assert [(row["state"], row["files"]) for row in run("audit", "--pages", pages)] == [("spent", 2)]
     assert run("compact") == [{"rewritten_dates": 2}]
     assert sum("/history/" in row["path"] for row in run("superseded")) == 2
     assert run("resize", "--snapshot-size", 1) == [{"resized_snapshots": 1}]
     assert run("thin") == [{"outcome": "dropped", "count": 2}, {"outcome": "kept", "count": 3}]
     assert run("restore") == [{"restored_plays": 0}]
     assert run("warehouse", "--to", tmp_path / "warehouse") == [{"loaded_plays": 3}]
+    assert run("warehouse", "--to", tmp_path / "warehouse", "--reconcile")[0]["retracted_plays"] == 0
     assert run("merge-accounts") == []
 
 
