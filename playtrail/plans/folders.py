@@ -141,6 +141,9 @@ def write_documents(store: Store, output: str, only: DataFrame | None = None) ->
     with store.commit() as commit:
         written = commit.marks.get(mark, 0) if files.exists(store.spark, output) else 0
         if only is None:
+            is_lost = not written and any(map(commit.paths, (SNAPSHOTS, REPORTS)))
+            if commit.marks.get(mark) == commit.number - 1 and not is_lost:
+                return
             pieces = published_pieces(commit, after=written)
         else:
             pieces = published_pieces(commit).join(only, only.columns, "left_semi")

@@ -88,6 +88,11 @@ def list_files(
     folder = files.qualified(spark, folder)
     if not can_open(spark, folder):
         return _list_with_spark(spark, folder, since, skip_corrupt)
+    return list_in_tasks(spark, folder, marks, since)
+
+
+def list_in_tasks(spark: SparkSession, folder: str, marks: DataFrame | None = None, since: date = date.min) -> Listing:
+    """``list_files`` for the absolute path of a folder that tasks are known to be able to open."""
 
     def step(entries: DataFrame, visit: Callable[[_Walk, dict], Iterable[dict]]) -> DataFrame:
         fields = to_arrow_schema(StructType.fromDDL(_ENTRIES))

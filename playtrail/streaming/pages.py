@@ -21,11 +21,13 @@ from playtrail.plans.publish import refresh_changed
 from playtrail.plans.sync import ingest
 from playtrail.schemas import LISTENER, NAMES, PLAY_KEY
 from playtrail.session import concurrently, materialize
+from playtrail.sources import files
 from playtrail.sources.landing import watch_folder
 from playtrail.sources.layout import PAGE_SETTINGS
-from playtrail.sources.listing import listing_of
+from playtrail.sources.listing import list_in_tasks, listing_of
 from playtrail.sources.store import Commit, Store, Table
-from playtrail.streaming.runner import batch_files, start_stream
+from playtrail.sources.task_files import can_open
+from playtrail.streaming.runner import batch_files, start_polling, start_stream
 from playtrail.streaming.spans import extend_spans, span_table
 
 DISTINCT_PLAYS = Table(
@@ -77,10 +79,19 @@ def stream_folders(
 ) -> StreamingQuery:
     """Like ``stream_ingest``, from page files to the document files in ``output``.
 
-    The file source's batch is what gets ingested, so the folder is listed once for it. Empty files are
-    quarantined, strays are reported, and files that a sync has taken are passed over. The source takes
-    each path once, so a poller must write under a hidden name until a file is complete.
+    The whole folder is listed once for each batch, so no page is too late. Empty files are quarantined, strays
+    are reported, and files that a sync has taken are passed over. A poller must write under a hidden name
+    until a file is complete.
+
+    Tasks list the files and compare them with those taken. Spark's file source gathers every name in one
+    process for that, so it serves only the folders that tasks cannot open.
     """
+    spark, folder = store.spark, files.qualified(store.spark, landing)
+
+    def sync_unseen(commit: Commit) -> None:
+        pages = take_pages(commit, list_in_tasks(spark, folder))
+        if not pages.isEmpty():
+            _sync_batch(commit, pages, listeners(), as_of)
 
     def sync_batch(commit: Commit, batch: DataFrame) -> None:
         listing = listing_of(materialize(batch), batch_files(store, "landing"))
@@ -90,7 +101,9 @@ def stream_folders(
         if output:
             write_documents(store, output)
 
-    return start_stream(watch_folder(store.spark, landing), store, "landing", sync_batch, every, then=write_files)
+    if can_open(spark, folder) and files.exists(spark, folder):
+        return start_polling(store, "landing_polls", sync_unseen, every, then=write_files)
+    return start_stream(watch_folder(spark, landing), store, "landing", sync_batch, every, then=write_files)
 
 
 def _sync_batch(commit: Commit, pages: DataFrame, listeners: DataFrame, as_of: date | None) -> None:

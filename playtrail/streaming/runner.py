@@ -39,8 +39,29 @@ def start_stream(
                 batch.write.format("noop").mode("append").save()
         then()
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(commit_batch)
+    writer = stream.writeStream.outputMode(output_mode).trigger(**_trigger(every)).foreachBatch(commit_batch)
+    return writer.start(checkpointLocation=_checkpoint(store, name))
+
+
+def start_polling(
+    store: Store,
+    name: str,
+    poll: Callable[[Commit], object],
+    every: str | None = None,
+    then: Callable[[], object] = lambda: None,
+) -> StreamingQuery:
+    """Like ``start_stream``, for micro-batches that find their own input and note in the commit what they took.
+
+    The store is then the only record of progress, so a repeated or idle batch commits nothing.
+    """
+
+    def commit_batch(*_) -> None:
+        with store.commit() as commit:
+            poll(commit)
+        then()
+
+    ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    writer = ticks.writeStream.trigger(**_trigger(every)).foreachBatch(commit_batch)
     return writer.start(checkpointLocation=_checkpoint(store, name))
 
 
@@ -57,5 +78,9 @@ def batch_files(store: Store, name: str) -> DataFrame:
     return entries.where(F.col("batchId") == offset).select("path")
 
 
+def _trigger(every: str | None) -> dict:
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 def _checkpoint(store: Store, name: str) -> str:
     return f"{store.root}/streams/{name}"

@@ -9,10 +9,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The rows read from files and checkpoints, and those written to shuffles."""
+    """The rows read from files and checkpoints, those written to shuffles with their bytes, and the tasks run."""
 
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
+    tasks: int = 0
 
 
 @contextmanager
@@ -32,3 +34,5 @@ def metered(spark: SparkSession) -> Iterator[Work]:
     for stage in stages_since(first):
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
+        work.bytes_shuffled += stage.shuffleWriteBytes()
+        work.tasks += stage.numCompleteTasks()

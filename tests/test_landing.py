@@ -167,3 +167,33 @@ def test_a_file_that_is_deleted_after_the_listing_is_neither_noted_nor_fatal(sto
     with store.commit() as commit:
         assert rows(folders.take_pages(commit, found).select("batch_id")) == [(2,)]
     assert rows(store.read(layout.LANDED_FILES).select("batch_id")) == [(2,)]
+
+
+def test_a_stream_starts_no_task_for_each_landed_file(spark, store, tmp_path):
+    for number in range(600):
+        land(tmp_path / f"pages/listener_id={number}", "Polled by hand.", "README.txt")
+    with metered(spark) as work:
+        by_stream(store, str(tmp_path / "pages"))
+    assert store.read(layout.LANDED_FILES).count() == 600 and work.tasks < 300
+
+
+def test_a_stream_lists_once_a_batch_enters_past_days_and_rests_when_idle(spark, tmp_path, address, monkeypatch):
+    walks = []
+    monkeypatch.setattr(listing, "can_open", lambda *_: pytest.fail("the folder was listed a second time"))
+    monkeypatch.setattr(
+        "playtrail.streaming.pages.list_in_tasks", lambda *place: walks.append(place) or listing.list_in_tasks(*place)
+    )
+    session, pages = spark.newSession(), tmp_path / "pages"
+    session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", 2)
+    store = Store(session, str(tmp_path / "store"))
+
+    def catch_up() -> int:
+        stream_folders(store, address(pages), str(tmp_path / "out"), listeners_frame).awaitTermination()
+        return store.latest().number
+
+    land_page(pages / "landed_on=2024-01-09", 1, 9)
+    catch_up()
+    land_page(pages / "landed_on=2024-01-01", 1, 1)
+    assert catch_up() == catch_up()
+    assert rows(store.read(layout.LEDGER).select("batch_id")) == [(1,), (9,)]
+    assert len(walks) == (3 if address is str else 0)
