@@ -99,6 +99,8 @@ def _holders(version: Version, folders: Sequence[str]) -> DataFrame:
 
 def _leftovers(version: Version, tables: Sequence[Table], traces: DataFrame) -> DataFrame:
     """The ``paths`` of the traces of each listener who is in no table in force."""
+    if traces.isEmpty():
+        return empty_table(version.spark, "listener_id BIGINT, paths ARRAY<STRING>")
     owners = (version.read(table).select("listener_id") for table in tables if "listener_id" in table.columns)
     known = stack(*owners, version.read(RETIRED_IDS).selectExpr("retired_id AS listener_id"))
     unknown = traces.select("listener_id").distinct().join(known.distinct(), "listener_id", "left_anti")

@@ -20,6 +20,7 @@ from playtrail.sources import files
 DATE_FOLDER = "/played_at_date="
 BUCKET = "listener_bucket"
 HASH = "listener_hash"
+PLACE = (BUCKET, HASH)
 
 # A write gets a bucket for about this many rows, up to ``MAX_BUCKETS``.
 BUCKET_ROWS_SETTING = "spark.playtrail.bucketRows"
@@ -42,19 +43,32 @@ def write_plain(rows: DataFrame, path: str, by_date: bool = False) -> list[str]:
     return [f"{path}/{name}" for name in files.list_names(rows.sparkSession, path)] if by_date else [path]
 
 
+def bucket_count(spark: SparkSession, size: int) -> int:
+    """The number of buckets that a write of about ``size`` rows gets."""
+    wanted = size // int(spark.conf.get(BUCKET_ROWS_SETTING, str(BUCKET_ROWS)))
+    return min(1 << (wanted // 2).bit_length(), MAX_BUCKETS)
+
+
+def placed(rows: DataFrame, size: int) -> DataFrame:
+    """Add each row's ``PLACE`` in a write of about ``size`` rows."""
+    bucket = bucket_of("listener_id", bucket_count(rows.sparkSession, size))
+    return rows.withColumns({HASH: hash_of("listener_id"), BUCKET: bucket})
+
+
 def write_bucketed(rows: DataFrame, path: str, order: Sequence[str], size: int | None = None) -> str:
-    """Write about ``size`` rows with their ``HASH`` into buckets, each in ``order``. Returns the folder's full name."""
+    """Write about ``size`` rows with their ``HASH`` into buckets, each in ``order``. Returns the folder's full name.
+
+    Rows that come ``placed`` for that size are taken to lie together by bucket, and are not shuffled.
+    """
     if size is None:
         rows = materialize(rows)
         size = rows.count()
-    wanted = size // int(rows.sparkSession.conf.get(BUCKET_ROWS_SETTING, str(BUCKET_ROWS)))
-    count = min(1 << (wanted // 2).bit_length(), MAX_BUCKETS)
-    rows = rows.withColumn(HASH, hash_of("listener_id"))
+    count = bucket_count(rows.sparkSession, size)
     if count == 1:
-        rows.sortWithinPartitions(*order).write.parquet(path)
+        placed(rows, size).drop(BUCKET).sortWithinPartitions(*order).write.parquet(path)
         return path
     # Unlike a repartition, this spreads the bucket of a hot listener over several tasks.
-    bucketed = rows.withColumn(BUCKET, bucket_of("listener_id", count)).hint("rebalance", BUCKET)
+    bucketed = rows if BUCKET in rows.columns else placed(rows, size).hint("rebalance", BUCKET)
     writer = bucketed.sortWithinPartitions(BUCKET, *order).write.options(**_SHORT_PAGES)
     writer.parquet(f"{path}_in{count}", partitionBy=BUCKET)
     return f"{path}_in{count}"

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtrail.operators.joins import lookup
+from playtrail.operators.joins import is_small, lookup
 from playtrail.operators.selection import Selection
 from playtrail.schemas import LISTENER
 from playtrail.session import empty_table
@@ -195,9 +195,17 @@ class Commit(Version):
 
     def purge(self, table: Table, keys: DataFrame) -> None:
         """Rewrite a table without the rows that the stored table ``keys`` names, if any of its folders holds one."""
-        if not self._scan(table.stored_schema, self.folders.get(table.name, []), keys).isEmpty():
-            self.folders[table.name] = self._write(table, lookup(self._current(table), keys, keys.columns, "left_anti"))
-            self.marks.pop(_merged_mark(table), None)
+        folders = self.folders.get(table.name, [])
+        if self._scan(table.stored_schema, folders, keys).isEmpty():
+            return
+        current = self._current(table)
+        kept = lookup(current, keys, keys.columns, "left_anti")
+        size = current.count() if table.key[:1] == LISTENER else None
+        # The rows of a single write lie by bucket already, and a broadcast join leaves them so.
+        if size and len(folders) == 1 and not _is_adopted(folders[0]) and is_small(keys):
+            kept = partitions.placed(kept, size)
+        self.folders[table.name] = self._write(table, kept, size=size)
+        self.marks.pop(_merged_mark(table), None)
 
     def _add(self, table: Table, folders: Sequence[str]) -> None:
         self.folders.setdefault(table.name, []).extend(folders)
