@@ -117,6 +117,24 @@ def retain_last(plays: DataFrame, listeners: DataFrame) -> DataFrame:
     return kept if unfilled.isEmpty() else kept.unionByName(last(plays_before(plays, unfilled), None, depth))
 
 
+def without_evicted(plays: DataFrame, listeners: DataFrame) -> DataFrame:
+    """The plays but for those behind a full snapshot. Only ids are ranked for this, so no name is shuffled."""
+    oldest = retain_last(plays.select("listener_id", "play_id"), listeners).where("recency = snapshot_size")
+    bounds = materialize(oldest.select("listener_id", F.col("play_id").alias("_bound")))
+    bounded = joins.lookup(plays, bounds, "listener_id", "left")
+    return bounded.where("_bound IS NULL OR play_id >= _bound").select(*plays.columns)
+
+
+def alike_together(plays: DataFrame) -> DataFrame:
+    """Each task's plays with those of an album side by side, where a shuffle compresses their repeated names."""
+    return plays.sortWithinPartitions(F.hash("album"))
+
+
+def by_listener(plays: DataFrame) -> DataFrame:
+    """Bring each listener's plays into one task, for plays that are already cut to a snapshot's size."""
+    return alike_together(plays).repartition("listener_id")
+
+
 def plays_before(plays: DataFrame, marks: DataFrame) -> DataFrame:
     """The plays that arrived before a listener's one play in the stored table ``marks``."""
     bounds = marks.select("listener_id", F.col("play_id").alias("_bound"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.numbers import or_zero
 from playtrail.functions.payloads import parse_object
 from playtrail.functions.times import parse_wall, wall_text
-from playtrail.operators.history import retain_last
+from playtrail.operators.history import by_listener, retain_last, without_evicted
 from playtrail.schemas import NAMES, PLAY_KEY
 
 # Title and album are variants, since only those tell an explicit null from an absent field.
@@ -143,4 +143,5 @@ def document_pieces(snapshots: DataFrame) -> DataFrame:
 
 def build_snapshots(plays: DataFrame, listeners: DataFrame, counters: DataFrame) -> DataFrame:
     """The snapshot of each listener in ``plays``: the lifetime total and the last plays by arrival."""
-    return render_snapshots(retain_last(plays.select(*ENTRY_COLUMNS), listeners), counters)
+    latest = by_listener(without_evicted(plays.select(*ENTRY_COLUMNS), listeners))
+    return render_snapshots(retain_last(latest, listeners), counters)

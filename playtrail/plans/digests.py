@@ -6,6 +6,7 @@ and again after rezoning. From then on an update reads only the plays added sinc
 in, and only the buckets of their listeners.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,21 +14,34 @@ from pyspark.sql import functions as F
 
 from playtrail.defaults import SUMMARY_CHART_SIZE
 from playtrail.functions.numbers import average_per_day, or_zero
+from playtrail.operators import joins
 from playtrail.operators.charts import CHARTS, SUBJECT, in_chart, rank_artists, subject_plays
 from playtrail.operators.groups import stack
-from playtrail.operators.history import date_counts, on_dates, plays_before, retain_last
+from playtrail.operators.history import (
+    alike_together,
+    date_counts,
+    on_dates,
+    plays_before,
+    retain_last,
+    without_evicted,
+)
 from playtrail.operators.joins import lookup
 from playtrail.operators.selection import Selection
 from playtrail.operators.settings import with_settings
 from playtrail.operators.snapshots import ENTRY_COLUMNS
 from playtrail.operators.streaks import activity
 from playtrail.plans.rollups import take_unseen_plays, unseen_plays
-from playtrail.schemas import LISTENER
+from playtrail.schemas import LISTENER, NAMES, SONG
 from playtrail.session import concurrently, materialize
 from playtrail.sources.layout import ARRIVAL_RUNS, DIGESTS, HISTORY, LISTENER_FIGURES, SNAPSHOT_TAILS, SUBJECT_TOTALS
+from playtrail.sources.partitions import BUCKET, bucket_count, gathered, placed
 from playtrail.sources.store import Commit, Version
 
 _UNIQUE_COUNTS = {chart: f"unique_{chart}s" for chart in CHARTS}
+# Totals are written with what the figures need to know of them, so that they need no checkpoint beside their files.
+_DESCRIBED_TOTALS = replace(
+    SUBJECT_TOTALS, schema=f"{SUBJECT_TOTALS.schema}, chart STRING, artist STRING, is_new BOOLEAN"
+)
 
 
 def update_digests(commit: Commit, listeners: DataFrame) -> None:
@@ -64,7 +78,8 @@ def update_tails(commit: Commit, changed: Selection | None, listeners: DataFrame
         if not outgrown.isEmpty():
             candidates.append(materialize(_read_backwards(commit, outgrown)))
     plays = stack(*(rows.select(*ENTRY_COLUMNS) for rows in candidates))
-    commit.upsert(SNAPSHOT_TAILS, retain_last(plays, listeners), size=plays.count())
+    size = plays.count()
+    commit.upsert(SNAPSHOT_TAILS, _cut_tails(plays, listeners, size), size=size)
 
 
 def history_sizes(version: Version, only: Selection | None = None) -> DataFrame:
@@ -88,6 +103,16 @@ def summarize(figures: DataFrame, counters: DataFrame, as_of: date) -> DataFrame
     )
 
 
+def _cut_tails(plays: DataFrame, listeners: DataFrame, size: int) -> DataFrame:
+    """The rows of ``retain_last``. If they fill several buckets, only they are shuffled, and straight into those."""
+    if bucket_count(plays.sparkSession, size) == 1:
+        return retain_last(plays, listeners)
+    latest = with_settings(without_evicted(plays, listeners), listeners, "snapshot_size")
+    recency = F.row_number().over(Window.partitionBy("listener_id", BUCKET).orderBy(F.desc("play_id")))
+    ranked = gathered(alike_together(latest), size).withColumn("recency", recency)
+    return placed(ranked.where("recency <= snapshot_size"), size)
+
+
 def _arrival_runs(plays: DataFrame) -> tuple[DataFrame, int, int]:
     """Stored rows of ``ARRIVAL_RUNS`` with the plays in each of their ``hours``, their count, and their listeners'."""
     bounds = F.min("play_id").alias("first_id"), F.max("play_id").alias("last_id")
@@ -118,13 +143,12 @@ def _read_backwards(version: Version, outgrown: DataFrame) -> DataFrame:
 
 def _update_figures(commit: Commit, plays: DataFrame, changed: Selection | None) -> None:
     totals, (runs, run_count, listener_count) = concurrently(
-        commit.spark, lambda: _raised_totals(commit, plays), lambda: _arrival_runs(plays)
+        commit.spark, lambda: _raise_totals(commit, plays), lambda: _arrival_runs(plays)
     )
     former = commit.read(LISTENER_FIGURES, changed)
     concurrently(
         commit.spark,
         lambda: commit.upsert(LISTENER_FIGURES, _merged_figures(former, runs, totals), size=listener_count),
-        lambda: commit.upsert(SUBJECT_TOTALS, totals, size=totals.count()),
         lambda: commit.upsert(ARRIVAL_RUNS, runs, size=run_count),
     )
 
@@ -147,18 +171,41 @@ def _merged_figures(former: DataFrame, runs: DataFrame, totals: DataFrame) -> Da
     )
 
 
-def _raised_totals(commit: Commit, plays: DataFrame) -> DataFrame:
-    """The new totals of the subjects of ``plays``, with whether each ``is_new`` to its listener."""
-    key = list(SUBJECT_TOTALS.key)
-    gains = materialize(
-        subject_plays(plays, LISTENER).select(
-            "listener_id",
-            F.unhex(F.md5(F.to_json(F.struct(*SUBJECT)))).alias("subject"),
-            "chart",
-            in_chart("artist", "name").alias("artist"),
-            F.col("plays").alias("gain"),
-        )
+def _raise_totals(commit: Commit, plays: DataFrame) -> DataFrame:
+    """Store the new totals of the subjects of ``plays``. Returns them with whether each ``is_new`` to its listener."""
+    size = 0 if commit.paths(SUBJECT_TOTALS) else _rough_subject_count(plays)
+    if bucket_count(commit.spark, size) > 1:
+        totals = _first_totals(plays.select("listener_id", *NAMES), size)
+    else:
+        key, gains = list(SUBJECT_TOTALS.key), materialize(_as_gains(subject_plays(plays, LISTENER)))
+        gained = Selection.of(gains.select(*key))
+        totals, size = gains.join(commit.read(SUBJECT_TOTALS, gained), key, "left"), gained.count
+        totals = totals.withColumns({"is_new": F.col("plays").isNull(), "plays": or_zero("plays") + F.col("gain")})
+    commit.upsert(_DESCRIBED_TOTALS, totals, size=size)
+    return commit.last_written(_DESCRIBED_TOTALS)
+
+
+def _rough_subject_count(plays: DataFrame) -> int:
+    subjects = (F.xxhash64("listener_id", *names) for names in (SONG, ["album"], ["artists"]))
+    return sum(plays.agg(*(F.approx_count_distinct(subject, 0.07) for subject in subjects)).first())
+
+
+def _first_totals(plays: DataFrame, size: int) -> DataFrame:
+    """Totals that are counted in the tasks that write them. Only hot listeners' plays are spread over all tasks."""
+    hot = materialize(plays.groupBy("listener_id").count().where(F.col("count") > joins.LANE_ROWS))
+    ordinary = gathered(alike_together(lookup(plays, hot, "listener_id", "left_anti")), size)
+    subjects = subject_plays(ordinary, [BUCKET, *LISTENER])
+    if not hot.isEmpty():
+        theirs = subject_plays(lookup(plays, hot, "listener_id", "left_semi"), LISTENER)
+        subjects = stack(subjects, theirs.hint("rebalance", "listener_id"))
+    return placed(_as_gains(subjects).withColumns({"is_new": F.lit(True), "plays": F.col("gain")}), size)
+
+
+def _as_gains(subjects: DataFrame) -> DataFrame:
+    return subjects.select(
+        "listener_id",
+        F.unhex(F.md5(F.to_json(F.struct(*SUBJECT)))).alias("subject"),
+        "chart",
+        in_chart("artist", "name").alias("artist"),
+        F.col("plays").alias("gain"),
     )
-    totals = gains.join(commit.read(SUBJECT_TOTALS, gains.select(*key)), key, "left")
-    totals = totals.withColumns({"is_new": F.col("plays").isNull(), "plays": or_zero("plays") + F.col("gain")})
-    return materialize(totals) if commit.paths(SUBJECT_TOTALS) else totals

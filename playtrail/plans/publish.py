@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.zones import today
+from playtrail.operators.history import alike_together
 from playtrail.operators.reports import with_report
 from playtrail.operators.selection import Selection
 from playtrail.operators.settings import defaults_of, with_settings
@@ -45,7 +46,7 @@ def publish_snapshots(commit: Commit, listeners: DataFrame) -> None:
 def publish_reports(commit: Commit, listeners: DataFrame, as_of: date | None = None) -> None:
     """Rebuild everyone's report from the history."""
     as_of, counters = as_of or today(defaults_of(listeners).zone_name), commit.read(COUNTERS)
-    summaries = stats_summary(commit.read(HISTORY), counters, listeners, as_of, charts=["artist"])
+    summaries = stats_summary(alike_together(commit.read(HISTORY)), counters, listeners, as_of, charts=["artist"])
     _save_reports(commit, summaries, counters.count() or None)
 
 

@@ -87,6 +87,6 @@ def refresh_changed(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
     is_rebuilt = F.col("backup_id") == commit.number
     gains = commit.read(LEDGER).groupBy("listener_id").agg(F.sum("new_plays").alias("new_plays"))
-    outlines = snapshots.published_outlines(commit.read(SNAPSHOTS).where(is_rebuilt))
-    reports = commit.read(REPORTS).where(is_rebuilt).select("listener_id", "top_artist", "unique_songs")
+    outlines = snapshots.published_outlines(commit.read(SNAPSHOTS, where=is_rebuilt))
+    reports = commit.read(REPORTS, where=is_rebuilt).select("listener_id", "top_artist", "unique_songs")
     return gains.join(outlines, "listener_id").join(reports, "listener_id")

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.operators.selection import MAX_BUCKETS, Selection, bucket_of, hash_of
-from playtrail.session import empty_table, materialize, setting
+from playtrail.session import empty_table, materialize, setting, shuffle_width
 from playtrail.sources import files
 
 DATE_FOLDER = "/played_at_date="
@@ -34,6 +34,7 @@ _SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
 _IDS_PER_LIST, _MOST_LISTED_IDS = 10, 250
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FEW_BUCKETS = 1 / 8
+_TASK_ROWS = 1_000_000
 _BUCKET_COUNT = re.compile(r"_in(\d+)\Z")
 
 
@@ -55,6 +56,16 @@ def placed(rows: DataFrame, size: int) -> DataFrame:
     return rows.withColumns({HASH: hash_of("listener_id"), BUCKET: bucket})
 
 
+def gathered(rows: DataFrame, size: int) -> DataFrame:
+    """Bring each ``BUCKET`` of a write of about ``size`` rows into one task. No listener may have very many rows.
+
+    Whatever is then grouped by the bucket as well needs no further shuffle, and neither does its write.
+    """
+    count = bucket_count(rows.sparkSession, size)
+    tasks = min(count, max(shuffle_width(rows.sparkSession), size // _TASK_ROWS))
+    return rows.withColumn(BUCKET, bucket_of("listener_id", count)).repartition(tasks, BUCKET)
+
+
 def write_bucketed(rows: DataFrame, path: str, order: Sequence[str], size: int | None = None) -> str:
     """Write about ``size`` rows with their ``HASH`` into buckets, each in ``order``. Returns the folder's full name.
 

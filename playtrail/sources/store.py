@@ -154,7 +154,8 @@ class Commit(Version):
         shares the written folder, and so keeps every version of a row at no extra cost. A caller
         that knows the rough ``size`` of the changes saves the pass that counts them.
         """
-        changes = rows.select(*table.columns, F.lit(False).alias("_removed"))
+        place = (name for name in partitions.PLACE if name in rows.columns)
+        changes = rows.select(*table.columns, *place, F.lit(False).alias("_removed"))
         if removed is not None:
             tombstones = removed.select(*table.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
@@ -163,6 +164,10 @@ class Commit(Version):
         if backup is not None:
             self._add(backup, written)
 
+    def last_written(self, table: Table) -> DataFrame:
+        """The rows of the table's latest folder alone."""
+        return self._scan(table.schema, self.folders[table.name][-1:])
+
     def rewrite_dates(
         self,
         table: Table,

@@ -1,15 +1,36 @@
 """Jobs over whole tables move their rows, and above all the names in them, as few times as they can."""
 
+from datetime import date, timedelta
+from hashlib import sha512
+
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from playtrail.operators import joins
+from playtrail.plans import digests, publish
+from playtrail.queries.common import store_over
+from playtrail.sources import layout
 from playtrail.sources.partitions import BUCKET_ROWS_SETTING
 from playtrail.sources.store import Store, Table
-from tests.builders import frame
+from playtrail.sources.tables import Tables
+from tests.builders import frame, play, utc, write_tables
 from tests.comparison import rows
 from tests.metering import metered
 
-LISTENERS, PLAYS = 40, 8000
+AS_OF = date(2024, 10, 27)
+LISTENERS, PLAYS, SONGS = 40, 8000, 199
+NAME_BYTES = 512
+ALL_NAME_BYTES = 3 * NAME_BYTES * PLAYS
+
+
+def name(*seed) -> str:
+    """A made-up name that is long and does not compress."""
+    return "".join(sha512(repr((seed, part)).encode()).hexdigest() for part in range(NAME_BYTES // 128))
+
+
+def names(song: int) -> tuple:
+    return name("song", song), [name("artist", song)], name("album", song)
 
 
 @pytest.fixture
@@ -20,6 +41,15 @@ def session(spark) -> SparkSession:
     return other
 
 
+@pytest.fixture
+def tables(session, tmp_path) -> Tables:
+    """Listeners with snapshots of 20 plays, who all go through the same songs at times of their own."""
+    start = utc("2024-01-01")
+    plays = [play(n, n % LISTENERS, start + timedelta(minutes=n), *names(n % SONGS)) for n in range(PLAYS)]
+    listeners = [(n, "UTC", 20, None) for n in range(LISTENERS)]
+    return Tables(session, write_tables(tmp_path / "tables", plays=plays, listeners=listeners))
+
+
 def test_a_purge_rewrites_buckets_without_shuffling_them(session, tmp_path):
     notes = Table("notes", "listener_id BIGINT, topic BIGINT", key=("listener_id", "topic"))
     written = session.range(PLAYS).selectExpr(f"id % {LISTENERS} AS listener_id", "id AS topic")
@@ -30,3 +60,31 @@ def test_a_purge_rewrites_buckets_without_shuffling_them(session, tmp_path):
     assert rows(commit.read(notes)) == rows(written.where("listener_id != 7"))
     assert rows(commit.read(notes, frame("listener_id BIGINT", [(7,), (8,)]))) == rows(written.where("listener_id = 8"))
     assert work.rows_shuffled < PLAYS / 20
+
+
+def test_publishing_and_digesting_a_history_shuffle_a_part_of_its_names(tables):
+    with store_over(tables).commit() as commit, metered(tables.spark) as work:
+        publish.publish(commit, tables.listeners, AS_OF)
+        digests.update_digests(commit, tables.listeners)
+    assert work.bytes_shuffled < 1.75 * ALL_NAME_BYTES
+
+
+def test_digests_counted_in_buckets_equal_those_counted_at_once(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "LANE_ROWS", 100)
+    credits, start = [[], ["Ann"], ["Ann", "Ann"], ["Bo", "Ann"], ["Ann", None]], utc("2024-01-01")
+    plays = [
+        play(n, n % 2 * (n % 14), start + timedelta(hours=n), f"Song {n % 11}", credits[n % 5], f"Album {n % 3}")
+        for n in range(600)
+    ]
+    listeners = [(1, None, 1, None), (3, None, 43, None), (5, None, 42, None), (7, None, 5000, None)]
+    tables = Tables(session, write_tables(tmp_path, plays=plays, listeners=listeners))
+
+    def digested(bucket_rows: int) -> list[list[tuple]]:
+        session.conf.set(BUCKET_ROWS_SETTING, bucket_rows)
+        with store_over(tables).commit() as commit:
+            digests.update_digests(commit, tables.listeners)
+        figures = commit.read(layout.LISTENER_FIGURES).withColumn("days", F.sort_array("days"))
+        tails = commit.read(layout.SNAPSHOT_TAILS, tables.plays.select("listener_id"))
+        return [rows(table) for table in (figures, tails, commit.read(layout.SUBJECT_TOTALS))]
+
+    assert digested(50) == digested(10_000)
