@@ -14,6 +14,7 @@ from playtrail.operators import joins
 from playtrail.operators.groups import stack
 from playtrail.operators.pages import calendar_columns
 from playtrail.operators.ranking import early_cut_limit, top_k
+from playtrail.operators.selection import Selection
 from playtrail.operators.settings import defaults_of, resolve_settings, with_settings
 from playtrail.schemas import ARRIVAL, CALENDAR, LISTENER, NAMES, PLAY_KEY, TIME_ORDER
 from playtrail.session import materialize
@@ -70,8 +71,22 @@ def stored_keys(history: DataFrame, incoming: DataFrame) -> DataFrame:
 def new_plays(
     incoming: DataFrame, history: DataFrame, arrival: Sequence[str] = ARRIVAL, counts: dict[str, int] | None = None
 ) -> DataFrame:
-    """The first arrival of each key that the history lacks, however old. A stored play always wins."""
-    return first_arrivals(incoming, arrival).join(stored_rivals(history, incoming, counts), list(PLAY_KEY), "left_anti")
+    """The first arrival of each key that the history lacks, however old. A stored play always wins.
+
+    Overlapping polls mostly repeat stored plays. A large batch is therefore compared by its keys alone,
+    so that those plays drop out before their names are sorted and shuffled.
+    """
+    counts = date_counts(incoming) if counts is None else counts
+    rivals, size = stored_rivals(history, incoming, counts), sum(counts.values())
+    if size <= joins.LANE_ROWS:
+        return first_arrivals(incoming, arrival).join(rivals, list(PLAY_KEY), "left_anti")
+    unstored = materialize(incoming.select(*PLAY_KEY).distinct().join(rivals, list(PLAY_KEY), "left_anti"))
+    key, hashed = F.struct(*PLAY_KEY).alias("_play_key"), F.xxhash64(*PLAY_KEY).alias("_play_hash")
+    wanted = Selection.of(unstored.select(hashed))
+    if 2 * wanted.count < size:
+        incoming = wanted.narrow(incoming.select("*", hashed)).drop("_play_hash")
+    firsts = first_arrivals(incoming, arrival).select("*", key)
+    return firsts.join(unstored.select(key), "_play_key", "left_semi").drop("_play_key")
 
 
 def union_history(history: DataFrame, added: DataFrame) -> DataFrame:

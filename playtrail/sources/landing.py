@@ -55,13 +55,24 @@ def load_page_files(listing: Listing, wanted: DataFrame) -> DataFrame:
     too_large = F.when(F.col("bytes") > MAX_PAGE_BYTES, "too large for a page")
     wanted = wanted.withColumn("fault", F.coalesce("fault", too_large))
     batch = Window.partitionBy(*PAGE_IDS)
+    counted = materialize(wanted.where("fault IS NULL").withColumn("_files", F.count("*").over(batch)))
+    alone, crowded = counted.where("_files = 1"), counted.where("_files > 1")
+    loaded = _with_payload(listing, alone, MAX_PAGE_BYTES, *PAGE_IDS).withColumn("is_copy", F.lit(False))
+    if not crowded.isEmpty():
+        loaded = stack(loaded, _compared(listing, crowded))
+    return materialize(stack(loaded.drop("_files"), wanted.where("fault IS NOT NULL")))
+
+
+def _compared(listing: Listing, wanted: DataFrame) -> DataFrame:
+    """Files that share their batch folder, read and told apart. Only their content has to be shuffled."""
+    batch = Window.partitionBy(*PAGE_IDS)
     is_readable = F.when(F.count("*").over(batch) > 1, parse_object(F.col("payload"), "error: STRING").isNotNull())
     loaded = _with_payload(listing, wanted, MAX_PAGE_BYTES, *PAGE_IDS).withColumn("is_readable", is_readable)
     roles = {
         "fault": F.when(~F.col("is_readable") & F.bool_or("is_readable").over(batch), "unreadable beside a page"),
         "is_copy": F.lag("payload").over(batch.orderBy("payload", "path")).eqNullSafe(F.col("payload")),
     }
-    return materialize(stack(loaded.withColumns(roles).drop("is_readable"), wanted.where("fault IS NOT NULL")))
+    return loaded.withColumns(roles).drop("is_readable")
 
 
 def page_file(path: str) -> Column:

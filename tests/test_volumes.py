@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.operators import joins
+from playtrail.operators import history, joins
 from playtrail.plans import digests, publish
 from playtrail.queries.common import store_over
-from playtrail.sources import layout
+from playtrail.sources import landing, layout
 from playtrail.sources.partitions import BUCKET_ROWS_SETTING
 from playtrail.sources.store import Store, Table
 from playtrail.sources.tables import Tables
-from tests.builders import frame, play, utc, write_tables
+from tests.builders import frame, item, land_page, play, plays_frame, utc, write_tables
 from tests.comparison import rows
 from tests.metering import metered
 
@@ -88,3 +88,22 @@ def test_digests_counted_in_buckets_equal_those_counted_at_once(session, tmp_pat
         return [rows(table) for table in (figures, tails, commit.read(layout.SUBJECT_TOTALS))]
 
     assert digested(50) == digested(10_000)
+
+
+def test_pages_that_are_alone_in_their_folders_are_not_shuffled(spark, tmp_path):
+    for number in range(40):
+        land_page(tmp_path, 1, number, *(item("2024-01-01T10:00:00Z", *names(20 * number + n)) for n in range(20)))
+    with metered(spark) as work:
+        assert landing.read_page_files(spark, str(tmp_path)).count() == 40
+    assert work.bytes_shuffled < 800 * NAME_BYTES / 4
+
+
+def test_a_large_batch_loses_its_stored_plays_before_their_names_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "LANE_ROWS", 100)
+    start = utc("2024-01-01")
+    plays = [play(n, n % 7, start + timedelta(minutes=n), *names(n)) for n in range(800)]
+    repeats = [play(800, 0, start), play(801, None, start), play(802, None, start)]
+    with metered(spark) as work:
+        fresh = history.new_plays(plays_frame(plays + repeats), plays_frame(plays[10:]), ["play_id"]).toArrow()
+    assert sorted(fresh["play_id"].to_pylist()) == [*range(10), 801]
+    assert work.bytes_shuffled < 800 * NAME_BYTES / 2
