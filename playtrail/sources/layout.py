@@ -32,6 +32,7 @@ SNAPSHOT_TAILS = Table(
     album STRING, recency INT, snapshot_size INT
     """,
     key=schemas.LISTENER,
+    grouped=True,
 )
 SUBJECT_TOTALS = Table(
     "subject_totals", "listener_id BIGINT, subject BINARY, plays BIGINT", key=("listener_id", "subject")

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtrail.operators import joins
 from playtrail.operators.joins import is_small, lookup
 from playtrail.operators.selection import Selection
 from playtrail.schemas import LISTENER
@@ -41,12 +42,14 @@ class Table:
     """A table of a store. In one with a ``key``, a commit's rows supersede all earlier ones with their key.
 
     If the key starts with the listener, rows lie in buckets of listeners, by key or in another ``order``.
+    A table is ``grouped`` if a key stands for many rows.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    grouped: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -80,14 +83,14 @@ class Version:
 
     def _current(self, table: Table, only: Keys = None, after: int = 0, where: Column | None = None) -> DataFrame:
         folders = [folder for folder in self.folders.get(table.name, []) if not after or _commit_of(folder) > after]
-        rows = self._scan(table.stored_schema, folders, only)
+        selection = Selection.of(only) if folders and only is not None else None
+        rows = self._scan(table.stored_schema, folders, selection)
         if after and table.key:
             rows = rows.where(F.col("_commit") > after)
         if where is not None:
             rows = rows.where(where)
         if table.key and len(folders) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_commit"), "_removed")
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+            rows = _newest(rows, table, selection)
         return rows.where("_removed IS NOT TRUE") if table.key else rows
 
     def on_days(self, days: Collection[str]) -> "Version":
@@ -294,6 +297,15 @@ class Store:
         return not files.exists(self.spark, self._commit_file(number))
 
 
+def _newest(rows: DataFrame, table: Table, selection: Selection | None) -> DataFrame:
+    """The rows of each key's last commit. Many groups are found by their keys, so that their rows stay in place."""
+    if table.grouped and selection and selection.ids is None and selection.count <= joins.BROADCAST_ROWS:
+        last = rows.groupBy(*table.key).agg(F.max("_commit").alias("_commit"))
+        return rows.join(F.broadcast(last), last.columns, "left_semi")
+    newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_commit"), "_removed")
+    return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+
+
 def _merged_mark(table: Table) -> str:
     return f"{table.name}/merged_folders"
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.operators import history, joins
+from playtrail.operators import history, joins, selection
 from playtrail.plans import digests, publish
 from playtrail.queries.common import store_over
 from playtrail.sources import landing, layout
@@ -107,3 +107,17 @@ def test_a_large_batch_loses_its_stored_plays_before_their_names_are_shuffled(sp
         fresh = history.new_plays(plays_frame(plays + repeats), plays_frame(plays[10:]), ["play_id"]).toArrow()
     assert sorted(fresh["play_id"].to_pylist()) == [*range(10), 801]
     assert work.bytes_shuffled < 800 * NAME_BYTES / 2
+
+
+def test_superseded_snapshot_plays_are_dropped_without_a_shuffle(tables, monkeypatch):
+    monkeypatch.setattr(selection, "FILTER_IDS", 0)
+    store, gone = store_over(tables), frame("listener_id BIGINT", [(0,), (1,)])
+    for size, owners in [(1, "true"), (2, "listener_id % 2 = 0")]:
+        tails = tables.plays.where(owners).withColumns({"recency": F.lit(1), "snapshot_size": F.lit(size)})
+        with store.commit() as commit:
+            commit.upsert(layout.SNAPSHOT_TAILS, tails, removed=gone, size=PLAYS)
+    columns, everyone = ("listener_id", "play_id", "snapshot_size"), tables.listeners.select("listener_id")
+    with metered(tables.spark) as work:
+        current = rows(commit.read(layout.SNAPSHOT_TAILS, everyone).select(*columns))
+    expected = tables.plays.where("listener_id != 1").withColumn("snapshot_size", F.expr("2 - listener_id % 2"))
+    assert current == rows(expected.select(*columns)) and work.rows_shuffled < PLAYS / 20
