@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.zones import today
-from playtrail.operators.history import alike_together
+from playtrail.operators.history import alike_together, by_listener
 from playtrail.operators.reports import with_report
 from playtrail.operators.selection import Selection
 from playtrail.operators.settings import defaults_of, with_settings
@@ -76,7 +76,7 @@ def refresh_changed(commit: Commit, listeners: DataFrame, as_of: date | None = N
     counters, tails, figures = (commit.read(table, outdated) for table in (COUNTERS, SNAPSHOT_TAILS, LISTENER_FIGURES))
     concurrently(
         commit.spark,
-        lambda: save_snapshots(commit, render_snapshots(tails, counters), outdated.count),
+        lambda: save_snapshots(commit, render_snapshots(by_listener(tails), counters), outdated.count),
         lambda: _save_reports(commit, summarize(figures, counters, as_of), outdated.count),
     )
     commit.clear(OUTDATED_LISTENERS)
@@ -96,8 +96,8 @@ def resize_snapshots(store: Store, listeners: DataFrame) -> DataFrame:
         resized = Selection.of(materialize(unfit.select("listener_id")))
         if resized.count:
             update_tails(commit, resized, listeners)
-            snapshots = render_snapshots(commit.read(SNAPSHOT_TAILS, resized), commit.read(COUNTERS, resized))
-            save_snapshots(commit, snapshots, resized.count)
+            tails = by_listener(commit.read(SNAPSHOT_TAILS, resized))
+            save_snapshots(commit, render_snapshots(tails, commit.read(COUNTERS, resized)), resized.count)
     return commit.read(SNAPSHOTS, resized)
 
 

@@ -121,3 +121,13 @@ def test_superseded_snapshot_plays_are_dropped_without_a_shuffle(tables, monkeyp
         current = rows(commit.read(layout.SNAPSHOT_TAILS, everyone).select(*columns))
     expected = tables.plays.where("listener_id != 1").withColumn("snapshot_size", F.expr("2 - listener_id % 2"))
     assert current == rows(expected.select(*columns)) and work.rows_shuffled < PLAYS / 20
+
+
+def test_rendering_snapshots_shuffles_their_plays_once(tables):
+    defaults = tables.listeners.limit(0)
+    with store_over(tables).commit() as commit:
+        digests.update_digests(commit, defaults)
+        publish.mark_outdated(commit, tables.plays)
+        with metered(tables.spark) as work:
+            publish.refresh_changed(commit, defaults, AS_OF)
+    assert commit.read(layout.SNAPSHOTS).count() == LISTENERS and work.bytes_shuffled < 1.2 * ALL_NAME_BYTES
