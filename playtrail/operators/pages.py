@@ -1,10 +1,11 @@
 """From raw poll pages to validated plays in local time. Every step works on streams as well."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.functions.payloads import parse_object
 from playtrail.functions.times import local_wall, parse_utc, weekday_name
+from playtrail.operators.joins import is_small
 from playtrail.operators.settings import with_settings
 from playtrail.schemas import ARRIVAL, NAMES
 
@@ -19,21 +20,35 @@ PAGE_FIELDS = """
 # The position of a row that stands for a whole page without items.
 WHOLE_PAGE = -1
 
+_PAGE_IDS = ["batch_id", "listener_id"]
+
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace ``payload`` by the struct ``page``, which is null if the payload is unreadable."""
     return pages.withColumn("page", parse_object(F.col("payload"), PAGE_FIELDS)).drop("payload")
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
+def repeated_pages(pages: DataFrame) -> DataFrame:
+    """A hash of the ids of each page that occurs more than once in a table."""
+    return pages.groupBy(_page_hash()).count().where("count > 1").drop("count")
+
+
+def distinct_pages(pages: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Parsed pages, once each however often they landed.
 
     Parsing comes first, so that only the fields in use are shuffled. A stream keeps its repeats:
     dropping them would take state for every page ever seen, and plays are deduplicated anyway.
-    Pages that name their ``page_file`` are distinct already.
+    Pages that name their ``page_file`` are distinct already. Given the stored ``repeated_pages``,
+    only those are shuffled.
     """
     parsed = parse_pages(pages)
-    return parsed if pages.isStreaming or _file_of(pages) else parsed.dropDuplicates(["batch_id", "listener_id"])
+    if pages.isStreaming or _file_of(pages):
+        return parsed
+    if repeated is None or not is_small(repeated):
+        return parsed.dropDuplicates(_PAGE_IDS)
+    hashed = pages.select("*", _page_hash())
+    single, copies = (hashed.join(F.broadcast(repeated), "_page", how).drop("_page") for how in ("anti", "semi"))
+    return parse_pages(single).unionByName(distinct_pages(copies))
 
 
 def flatten_items(parsed: DataFrame) -> DataFrame:
@@ -79,13 +94,13 @@ def calendar_columns(plays: DataFrame, local: str = "played_at_local") -> DataFr
     )
 
 
-def check_items(pages: DataFrame, listeners: DataFrame) -> DataFrame:
+def check_items(pages: DataFrame, listeners: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Every item with its times and the ``reason`` for which it is refused, null if there is none.
 
     Pages without items keep a row at ``WHOLE_PAGE``, so that one parse serves ``valid_plays``,
-    ``faults`` and the ledger of polls.
+    ``faults`` and the ledger of polls. ``repeated`` is as in ``distinct_pages``.
     """
-    items = flatten_items(with_settings(distinct_pages(pages), listeners, "zone"))
+    items = flatten_items(with_settings(distinct_pages(pages, repeated), listeners, "zone"))
     is_complete = (
         F.col("song_name").isNotNull()
         & F.col("album").isNotNull()
@@ -122,6 +137,10 @@ def normalize_plays(pages: DataFrame, listeners: DataFrame) -> DataFrame:
     return valid_plays(check_items(pages, listeners))
 
 
+def _page_hash() -> Column:
+    return F.xxhash64(*_PAGE_IDS).alias("_page")
+
+
 def _file_of(rows: DataFrame) -> list[str]:
     """The column that only pages from files have."""
     return [name for name in rows.columns if name == "page_file"]

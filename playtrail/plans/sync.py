@@ -13,7 +13,7 @@ from playtrail.functions.numbers import or_zero
 from playtrail.operators.groups import listener_ids, side_by_side, stack
 from playtrail.operators.history import new_plays, with_instants
 from playtrail.operators.joins import lookup, skew_join
-from playtrail.operators.pages import WHOLE_PAGE, check_items, normalize_plays, valid_plays
+from playtrail.operators.pages import WHOLE_PAGE, check_items, normalize_plays, repeated_pages, valid_plays
 from playtrail.operators.rolling import roll_entries
 from playtrail.operators.selection import Selection
 from playtrail.operators.snapshots import render_snapshots, snapshot_states, usable_entries
@@ -181,7 +181,8 @@ def _incoming(checked: DataFrame, *migrated: DataFrame) -> DataFrame:
 
 def _check_pages(commit: Commit, pages: DataFrame, listeners: DataFrame, strict: bool) -> DataFrame:
     pages = redirected(commit, pages)
-    checked = materialize(check_items(pages, settings_for(pages, listeners)))
+    repeated = None if "page_file" in pages.columns else materialize(repeated_pages(pages))
+    checked = materialize(check_items(pages, settings_for(pages, listeners), repeated))
     if strict:
         refuse_faults(checked)
     return checked if "page_file" in checked.columns else checked.withColumn("page_file", F.lit(""))

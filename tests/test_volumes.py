@@ -8,13 +8,24 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.operators import history, joins, selection
-from playtrail.plans import digests, publish
+from playtrail.plans import digests, publish, sync
 from playtrail.queries.common import store_over
 from playtrail.sources import landing, layout
 from playtrail.sources.partitions import BUCKET_ROWS_SETTING
 from playtrail.sources.store import Store, Table
 from playtrail.sources.tables import Tables
-from tests.builders import frame, item, land_page, play, plays_frame, utc, write_tables
+from tests.builders import (
+    frame,
+    item,
+    land_page,
+    listeners_frame,
+    page,
+    pages_frame,
+    play,
+    plays_frame,
+    utc,
+    write_tables,
+)
 from tests.comparison import rows
 from tests.metering import metered
 
@@ -131,3 +142,10 @@ def test_rendering_snapshots_shuffles_their_plays_once(tables):
         with metered(tables.spark) as work:
             publish.refresh_changed(commit, defaults, AS_OF)
     assert commit.read(layout.SNAPSHOTS).count() == LISTENERS and work.bytes_shuffled < 1.2 * ALL_NAME_BYTES
+
+
+def test_only_the_pages_that_landed_twice_are_shuffled(spark, store):
+    pages = [page(number, 1, [item("never", *names(20 * number + n)) for n in range(20)]) for number in range(40)]
+    with metered(spark) as work:
+        quarantined = sync.reject_items(store, pages_frame(*pages, pages[3], pages[3]), listeners_frame())
+    assert quarantined.count() == 800 and work.bytes_shuffled < 800 * NAME_BYTES / 2
