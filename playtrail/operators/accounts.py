@@ -13,6 +13,7 @@ from playtrail.functions.times import local_wall
 from playtrail.operators.components import connected_components
 from playtrail.operators.joins import every_lane, lookup, own_lane, skew_join
 from playtrail.operators.ranking import top_k
+from playtrail.operators.selection import Selection
 from playtrail.operators.settings import with_settings
 from playtrail.schemas import LISTENER, SONG
 from playtrail.session import materialize, shuffle_width
@@ -85,7 +86,7 @@ def _possibly_shared(heard: DataFrame) -> DataFrame:
     """The distinct rows whose event, going by its hash, has more than one listener."""
     hashed = heard.withColumn("hash", F.xxhash64("event"))
     shared = hashed.groupBy("hash").agg((F.min("listener_id") < F.max("listener_id")).alias("shared")).where("shared")
-    return lookup(hashed, materialize(shared), "hash", "left_semi").drop("hash").distinct()
+    return Selection.of(materialize(shared.select("hash"))).narrow(hashed).drop("hash").distinct()
 
 
 def _links(meetings: DataFrame, min_events: int) -> DataFrame:

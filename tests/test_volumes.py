@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.operators import history, joins, selection
+from playtrail.operators import accounts, history, joins, selection
 from playtrail.plans import digests, publish, sync
 from playtrail.queries.common import store_over
 from playtrail.sources import landing, layout
@@ -149,3 +149,13 @@ def test_only_the_pages_that_landed_twice_are_shuffled(spark, store):
     with metered(spark) as work:
         quarantined = sync.reject_items(store, pages_frame(*pages, pages[3], pages[3]), listeners_frame())
     assert quarantined.count() == 800 and work.bytes_shuffled < 800 * NAME_BYTES / 2
+
+
+def test_shared_events_too_many_to_broadcast_do_not_shuffle_the_history(tables, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(selection, "FILTER_IDS", 10)
+    tables.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    twin = tables.plays.where("listener_id = 3").withColumn("listener_id", F.lit(99))
+    with metered(tables.spark) as work:
+        assert rows(accounts.find_accounts(tables.plays.union(twin))) == [(3, 3), (99, 3)]
+    assert work.bytes_shuffled < ALL_NAME_BYTES / 2
